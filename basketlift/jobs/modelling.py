@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from basketlift.functions.frames import require_columns
 from basketlift.jobs.features import read_features
 from basketlift.models.uplift import UpliftModel
+from basketlift.models.validation import cross_validate, penalty_search
 from basketlift.operators.feature_store import TEST, TRAIN, model_inputs
 from basketlift.operators.uplift_metrics import LABELLED_CLIENT, STANDARD_SHARE, ranking_quality, top_audience
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.files import child
 from basketlift.sources.scratch import materialize
-from basketlift.sources.sinks import read_written_csv, write_csv, write_report
+from basketlift.sources.sinks import publish, read_written_csv, write_csv, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def train_and_score(
 ) -> Training:
     """Fit both arms on `train_features`, save the models, rate them in-sample, and score `test_features`.
 
-    In-sample metrics flatter a model; `cross_validate` gives an honest estimate.
+    In-sample metrics flatter a model; `validate_model` gives an honest estimate.
     """
     train, test = (read_features(spark, feature_dir, split, settings) for split in (TRAIN, TEST))
     require_columns(test, model_inputs(train), "the test features")
@@ -53,6 +54,21 @@ def train_and_score(
     return Training(model, train_scores, submission)
 
 
+def validate_model(
+    spark: SparkSession,
+    feature_dir: str,
+    report_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    n_folds: int = 5,
+    c: float = 1.0,
+) -> DataFrame:
+    """Write the reports `cross_validation` and `penalty_search` on `train_features`; return the metrics per fold."""
+    train = read_features(spark, feature_dir, TRAIN, settings)
+    folds = cross_validate(train, n_folds, c).groupBy("fold", "uplift_at_30", "auuc").agg(F.count("*").alias("n"))
+    reports = {"cross_validation": (folds, ["fold"]), "penalty_search": (penalty_search(train), ["treatment_flg", "c"])}
+    return publish(spark, reports, report_dir)["cross_validation"]
+
+
 def score_with_saved_model(
     spark: SparkSession, feature_dir: str, model_dir: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.campaign import Campaign
@@ -19,14 +18,9 @@ from basketlift.operators.experiment import COVARIATES
 from basketlift.operators.feature_store import TRAIN, split_rows, store_sample
 from basketlift.operators.purchase_features import MAIN_FEATURES, with_money_in_cents
 from basketlift.operators.segments import SEGMENTS, segment_counts
-from basketlift.session import concurrently
-from basketlift.sources.files import child
-from basketlift.sources.sinks import write_report
+from basketlift.sources.sinks import Report, publish
 from basketlift.sources.tables import SMALL_TABLES
 
-# A report and the order of its rows.
-Report = tuple[DataFrame, Sequence[Column | str]]
-
 
 def profile_raw_tables(campaign: Campaign, report_dir: str) -> DataFrame:
     """Write `table_profiles` and `data_dictionary` for all raw tables but the purchase log.
@@ -114,11 +108,5 @@ def report_features(campaign: Campaign, feature_dir: str, report_dir: str, chart
     return publish(campaign.spark, reports, report_dir)["feature_summary_stats"]
 
 
-def publish(spark: SparkSession, reports: Mapping[str, Report], report_dir: str) -> dict[str, DataFrame]:
-    """Write each report as CSV into a folder of its name, and return the written rows by name."""
-    writes = [partial(write_report, rows, child(report_dir, name), order) for name, (rows, order) in reports.items()]
-    return dict(zip(reports, concurrently(spark, writes)))
-
-
 def _correlations(table: DataFrame, names: Sequence[str]) -> Report:
     return correlation_matrix(table, names), ["feature_a", "feature_b"]

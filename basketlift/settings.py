@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from basketlift.errors import InputError
 
@@ -37,6 +38,10 @@ class ColumnNames:
         """This installation's name for a standard column; a column without a role keeps its name."""
         return self._own_names().get(standard_name, standard_name)
 
+    def own_schema(self, schema: StructType) -> StructType:
+        """A declared schema under this installation's names."""
+        return StructType([StructField(self.own_name(field.name), field.dataType) for field in schema])
+
     def to_own(self, table: DataFrame) -> DataFrame:
         """Rename standard columns to this installation's names."""
         return table.toDF(*map(self.own_name, table.columns))

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basketlift.session import concurrently
+from basketlift.sources.files import child
+
+# A report and the order of its rows.
+Report = tuple[DataFrame, Sequence[Column | str]]
+
 # Spark would otherwise escape quotes with backslashes and trim cells, which changes ids and categories.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 WRITTEN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -30,6 +37,12 @@ def write_report(report: DataFrame, path: str, order: Sequence[Column | str]) ->
     return write_csv(report.repartition(1).sortWithinPartitions(*order), path)
 
 
+def publish(spark: SparkSession, reports: Mapping[str, Report], report_dir: str) -> dict[str, DataFrame]:
+    """Write each report into a folder of its name, all at the same time, and return the written rows by name."""
+    writes = [partial(write_report, rows, child(report_dir, name), order) for name, (rows, order) in reports.items()]
+    return dict(zip(reports, concurrently(spark, writes)))
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the output of `write_csv` back exactly: empty text stays apart from null, and line breaks survive."""
     reader = spark.read.schema(schema).options(timestampNTZFormat=WRITTEN_TIME_FORMAT, **CSV_DIALECT)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from basketlift.functions.columns import or_zero
+from basketlift.functions.columns import column, or_zero
 from basketlift.session import concurrently
+from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.csv_files import FILE_SCHEMA, CsvFiles, read_lines, zero_byte_files
 from basketlift.sources.files import child
 from basketlift.sources.schemas import PURCHASES
@@ -21,8 +22,11 @@ class PurchaseCsvStream:
     Files must be moved into the landing folder complete, and each name is loaded once.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, landing_dir: str, folder: str, settings: Settings = DEFAULT_SETTINGS
+    ) -> None:
         self._spark = spark
+        self._names = settings.columns
         self._landing_dir = landing_dir
         self._folder = folder
         self._records = child(folder, "records")
@@ -36,7 +40,7 @@ class PurchaseCsvStream:
     def read(self) -> DataFrame:
         """All loaded records, with their `file_name` and `purchase_date`."""
         schema = StructType([*StructType.fromDDL("file_name string"), *PURCHASES]).add("purchase_date", "date")
-        return read_appended(self._spark, self._records, schema)
+        return self._names.to_standard(read_appended(self._spark, self._records, self._names.own_schema(schema)))
 
     def rejected_files(self) -> DataFrame:
         """The files that gave no rows, with the reason. Zero-byte files never reach a batch, so they are looked up."""
@@ -57,8 +61,9 @@ class PurchaseCsvStream:
         )
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        delivery = CsvFiles.from_lines(lines, PURCHASES)
-        dated = delivery.typed_records().withColumn("purchase_date", F.col("transaction_datetime").cast("date"))
+        delivery = CsvFiles.from_lines(lines, self._names.own_schema(PURCHASES))
+        time = column(self._names.transaction_datetime)
+        dated = delivery.typed_records().withColumn("purchase_date", time.cast("date"))
         # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
         by_day = dated.hint("rebalance", "purchase_date")
         concurrently(

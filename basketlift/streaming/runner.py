@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from basketlift.functions.frames import small_table
 from basketlift.settings import DEFAULT_SETTINGS, Settings
@@ -34,8 +34,8 @@ def parquet_stream(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared, standard-named columns."""
-    own_schema = StructType([StructField(settings.columns.own_name(field.name), field.dataType) for field in schema])
-    return file_reader(spark, files_per_batch).schema(own_schema).parquet(landing_dir).toDF(*schema.names)
+    reader = file_reader(spark, files_per_batch).schema(settings.columns.own_schema(schema))
+    return reader.parquet(landing_dir).toDF(*schema.names)
 
 
 def start_query(
