@@ -1,4 +1,4 @@
-"""Naming columns safely, and small numeric expressions."""
+"""Writing names and values safely into SQL, and small numeric expressions."""
 
 from __future__ import annotations
 
@@ -16,6 +16,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def sql_double(value: float) -> str:
+    """A SQL literal for exactly this double."""
+    return f"double('{float(value)!r}')"
+
+
+def sql_text(value: str) -> str:
+    """A SQL literal for text that comes from the data. In hex, no quote, backslash or variable needs escaping."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, otherwise 0; never null."""
     return F.when(condition, 1).otherwise(0)

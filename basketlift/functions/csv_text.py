@@ -26,17 +26,15 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a comma-separated line, still in their quotes."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+def without_return(line: Column) -> Column:
+    """A line without the carriage return of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes, and with doubled quotes made single."""
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: Column) -> Column:
+    """The cells of a comma-separated line. Only lines with a quote in them pay for the regular expression."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def null_if_missing(cell: Column) -> Column:
@@ -56,3 +54,9 @@ def parse_cell(cell: Column, data_type: DataType, time_pattern: str = PLAIN_TIME
         digits = F.regexp_extract(cell, r"\A *+([+-]?\d++)(?:\.0*+)? *+\z", 1)
         return F.nullif(digits, F.lit("")).try_cast(data_type)
     return null_if_missing(cell)
+
+
+def _unquote(field: Column) -> Column:
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
@@ -59,3 +60,14 @@ def collect_small(table: DataFrame, what: str) -> list[Row]:
     if len(rows) > MAX_COLLECTED_ROWS:
         raise TooManyGroupsError(f"more than {MAX_COLLECTED_ROWS} {what}; is an id column being used as a category?")
     return rows
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table of per-group figures and broadcast it if it turns out small; otherwise leave it to a shuffle.
+
+    Spark overestimates the size of an aggregate, and would shuffle the other side of the join before it knew better.
+    """
+    rows = table.limit(MAX_COLLECTED_ROWS + 1).toArrow()
+    if len(rows) > MAX_COLLECTED_ROWS:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))

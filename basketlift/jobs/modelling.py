@@ -49,7 +49,10 @@ def train_and_score(
     model.save(spark, child(output_dir, MODELS))
     train_scores, submission = concurrently(
         spark,
-        [lambda: _rate_in_sample(model, train, output_dir), lambda: write_submission(model, test, output_dir, settings)],
+        [
+            lambda: _rate_in_sample(model, train, output_dir),
+            lambda: write_submission(model, test, output_dir, settings),
+        ],
     )
     return Training(model, train_scores, submission)
 

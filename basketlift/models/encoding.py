@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.functions.columns import quoted
+from basketlift.functions.columns import quoted, sql_double, sql_text
 from basketlift.functions.frames import collect_small, numeric_columns, small_table, stack
 from basketlift.operators.distributions import value_counts
 from basketlift.operators.quantiles import exact_quantiles
@@ -34,15 +34,28 @@ class Encoding:
     def inputs(self) -> list[str]:
         return [*self.medians, *self.categories]
 
+    def filled(self, name: str) -> str:
+        """The SQL expression of an input with its gaps filled."""
+        if name in self.medians:
+            return f"coalesce(double({quoted(name)}), {sql_double(self.medians[name])})"
+        return f"coalesce(string({quoted(name)}), {sql_text(self.modes[name])})"
+
     def terms(self) -> dict[str, str]:
-        """Each term's name and its SQL expression, which is never null: the numbers first, then the indicators."""
-        numbers = {name: f"coalesce(double({quoted(name)}), double('{fill!r}'))" for name, fill in self.medians.items()}
+        """Each term's name and its SQL expression: the numbers first, then the indicators."""
         indicators = {
-            f"{name}={value}": f"double(coalesce(string({quoted(name)}), {_text(self.modes[name])}) = {_text(value)})"
+            f"{name}={value}": f"double({self.filled(name)} = {sql_text(value)})"
             for name, values in self.categories.items()
             for value in values
         }
-        return numbers | indicators
+        return {name: self.filled(name) for name in self.medians} | indicators
+
+    def contributions(self, weights: Mapping[str, float]) -> list[str]:
+        """Per input, the SQL expression of its terms times their weights. A category's weight is looked up."""
+        products = [f"{sql_double(weights[name])} * {self.filled(name)}" for name in self.medians]
+        for name, values in self.categories.items():
+            lookup = ", ".join(f"{sql_text(value)}, {sql_double(weights[f'{name}={value}'])}" for value in values)
+            products.append(f"coalesce(map({lookup})[{self.filled(name)}], 0D)")
+        return products
 
 
 def learn_encodings(
@@ -105,14 +118,9 @@ def imputer_statistics(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
 def design_matrix(clients: DataFrame, encodings: Mapping[int, Encoding]) -> DataFrame:
     """The model inputs in long form, for inspection: the `value` of every `term` of every arm for every client."""
     cells = ", ".join(
-        f"struct({arm} AS treatment_flg, {_text(term)} AS term, {value} AS value)"
+        f"struct({arm} AS treatment_flg, {sql_text(term)} AS term, {value} AS value)"
         for arm, encoding in encodings.items()
         for term, value in encoding.terms().items()
     )
     typed = f"CAST(array({cells}) AS array<struct<treatment_flg int, term string, value double>>)"
     return clients.selectExpr("client_id", f"inline({typed})").select("treatment_flg", "client_id", "term", "value")
-
-
-def _text(value: str) -> str:
-    """A SQL literal for text that comes from the data. In hex, no quote, backslash or variable needs escaping."""
-    return f"string(X'{value.encode().hex()}')"

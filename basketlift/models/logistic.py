@@ -1,43 +1,26 @@
-"""L2-penalised logistic regressions for several samples at once, by Newton's method.
+"""L2-penalised logistic response models, fitted for several samples of one table at once.
 
-Each fit minimises its sample's summed log loss plus the squared coefficients, the intercept's excepted, over 2c.
-Features stay unscaled, from 0/1 flags to spend in the millions, and many are nearly collinear. MLlib's L-BFGS
-needs a few hundred passes over the data for one such model. Newton's method does not mind the scales and needs
-about seven, and every pass serves all arms, folds and penalties together. Tasks sum the gradients and Hessians;
-only those sums, whose size depends on the number of terms alone, are collected.
+Each fit minimises its sample's summed log loss plus the sum of the squared weights over 2c. The intercept is not
+penalised and the features are not scaled, so a weight is in its feature's own units.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.errors import TooManyGroupsError, UnusableArmError
-from basketlift.functions.columns import column, quoted
+from basketlift.errors import UnusableArmError
+from basketlift.functions.columns import column, quoted, sql_double
 from basketlift.functions.frames import collect_small, numeric_columns
-from basketlift.models import blocks
+from basketlift.models import lbfgs, newton
 from basketlift.models.encoding import Encoding, learn_encodings
 from basketlift.session import concurrently
 
-logger = logging.getLogger(__name__)
-
-MAX_PASSES = 1000
-
-# A fit has converged when a further step promises less than this share of the objective.
-TOLERANCE = 1e-13
-
-# A Hessian has this number squared of entries.
-MAX_TERMS = 1024
-
-# No task, and no collect, receives the sums of more tasks than this.
-FAN_IN = 32
+# Up to this many terms a Hessian is cheap enough for Newton's method; wider designs go to MLlib's L-BFGS.
+MAX_NEWTON_TERMS = 512
 
 
 @dataclass(frozen=True)
@@ -56,8 +39,8 @@ class ResponseModel:
 
     def probability(self) -> Column:
         """The probability of outcome 1, as a plain Spark expression."""
-        products = [f"double('{self.weights[term]!r}') * {value}" for term, value in self.encoding.terms().items()]
-        return F.expr(f"1 / (1 + exp(-{_balanced_sum([f'{self.intercept!r}D', *products])}))")
+        log_odds = _balanced_sum([sql_double(self.intercept), *self.encoding.contributions(self.weights)])
+        return F.expr(f"1 / (1 + exp(-{log_odds}))")
 
 
 def fit_response_models(
@@ -75,83 +58,23 @@ def fit_response_models(
     every sample has both outcomes, 0 and 1, and no others.
     """
     samples = list(samples)
-    sizes, encodings = concurrently(
+    sizes, learned = concurrently(
         rows.sparkSession,
         [lambda: _checked_sizes(rows, outcome, by, samples), lambda: learn_encodings(rows, by, inputs, never_null)],
     )
-    terms = {sample: list(encodings[sample].terms()) for sample in samples}
-    if (widest := max(map(len, terms.values()))) > MAX_TERMS:
-        raise TooManyGroupsError(f"{widest} model terms exceed {MAX_TERMS}; is an id column among the inputs?")
-
-    fits = [_Fit(index, len(terms[sample]), c) for index, sample in enumerate(samples) for c in strengths]
-    packed = _packed(rows, outcome, inputs, by, {sample: encodings[sample] for sample in samples}).persist()
-    try:
-        _minimise(packed, rows.rdd.getNumPartitions(), fits)
-    finally:
-        packed.unpersist()
+    encodings = [learned[sample] for sample in samples]
+    terms = [list(encoding.terms()) for encoding in encodings]
+    fits = [(index, c) for index in range(len(samples)) for c in strengths]
+    solver = newton if max(map(len, terms)) <= MAX_NEWTON_TERMS else lbfgs
+    solutions = solver.solve(_numbered(rows, outcome, inputs, by, samples), encodings, fits)
 
     models: dict[tuple, dict[float, ResponseModel]] = {sample: {} for sample in samples}
-    for fit in fits:
-        sample = samples[fit.sample]
-        intercept, *weights = fit.best.tolist()
-        named_weights = dict(zip(terms[sample], weights))
-        models[sample][fit.c] = ResponseModel(encodings[sample], intercept, named_weights, sizes[sample])
+    for (index, c), (intercept, *weights) in zip(fits, solutions):
+        sample, named_weights = samples[index], dict(zip(terms[index], weights, strict=True))
+        models[sample][c] = ResponseModel(encodings[index], intercept, named_weights, sizes[sample])
     return models
 
 
-class _Fit:
-    """One regression's progress: the best coefficients so far, and the candidate to evaluate in the next pass."""
-
-    def __init__(self, sample: int, n_terms: int, c: float) -> None:
-        self.sample = sample
-        self.c = c
-        self.converged = False
-        self.best = np.zeros(1 + n_terms)
-        self._penalty = np.array([0.0] + [1 / c] * n_terms)
-        self._objective = math.inf
-        self._step = np.zeros(1 + n_terms)
-        self._promised_gain = math.inf
-
-    @property
-    def candidate(self) -> np.ndarray:
-        return self.best + self._step
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take the candidate and aim the next Newton step, or shorten the step if it overshot."""
-        candidate, size = self.candidate, len(self.best)
-        objective = sums[0] + self._penalty @ candidate**2 / 2
-        if objective < self._objective:
-            gradient = sums[1 : 1 + size] + self._penalty * candidate
-            hessian = sums[1 + size :].reshape(size, size) + np.diag(self._penalty)
-            # Scaling to a unit diagonal keeps the system solvable when features differ by many orders of magnitude.
-            scale = 1 / np.sqrt(np.diag(hessian))
-            step = -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), gradient * scale, rcond=1e-15)[0]
-            self.best, self._objective = candidate, objective
-            self._step, self._promised_gain = step, -gradient @ step / 2
-        else:
-            self._step, self._promised_gain = self._step / 4, self._promised_gain / 4
-        self.converged = self._promised_gain < TOLERANCE * self._objective
-
-
-def _minimise(packed: DataFrame, n_partitions: int, fits: Sequence[_Fit]) -> None:
-    """Evaluate the candidates of all unfinished fits in one pass, until none is left."""
-    for n_passes in range(MAX_PASSES):
-        candidates = {index: (fit.sample, fit.candidate) for index, fit in enumerate(fits) if not fit.converged}
-        if not candidates:
-            logger.info("%d logistic fits converged in %d passes", len(fits), n_passes)
-            return
-        sums = packed.mapInArrow(partial(blocks.loss_sums, candidates=candidates), blocks.SUMS_SCHEMA)
-        n_sums = n_partitions
-        while n_sums > FAN_IN:
-            n_sums = math.ceil(n_sums / FAN_IN)
-            sums = sums.repartition(n_sums).mapInArrow(blocks.add_sums, blocks.SUMS_SCHEMA)
-        for index, total in blocks.unpack(blocks.add_sums(sums.toArrow().to_batches())):
-            if not np.isfinite(total).all():
-                raise UnusableArmError("a model input is NaN, infinite or too large to square")
-            fits[index].advance(total)
-    logger.warning("logistic fits stopped after %d passes without converging", MAX_PASSES)
-
-
 def _checked_sizes(rows: DataFrame, outcome: str, by: Sequence[str], samples: Sequence[tuple]) -> dict[tuple, int]:
     counts = rows.groupBy(*by).agg(F.count("*"), *(F.count_if(column(outcome) == value) for value in (0, 1)))
     found = {tuple(key): (size, zeros, ones) for *key, size, zeros, ones in collect_small(counts, "samples")}
@@ -165,19 +88,17 @@ def _checked_sizes(rows: DataFrame, outcome: str, by: Sequence[str], samples: Se
     return {sample: found[sample][0] for sample in samples}
 
 
-def _packed(
-    rows: DataFrame, outcome: str, inputs: Sequence[str], by: Sequence[str], encodings: Mapping[tuple, Encoding]
+def _numbered(
+    rows: DataFrame, outcome: str, inputs: Sequence[str], by: Sequence[str], samples: Sequence[tuple]
 ) -> DataFrame:
-    """The samples' rows as blocks, numbered in the order of `encodings`."""
-    keys = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(by, key))) for key in encodings))
+    """The samples' rows as the solvers take them: the sample's position, the outcome, doubles and strings."""
+    keys = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(by, sample))) for sample in samples))
     numbers = numeric_columns(rows)
     typed = [f"{'double' if name in numbers else 'string'}({quoted(name)}) AS {quoted(name)}" for name in inputs]
-    pack = partial(blocks.pack, encodings=[asdict(encoding) for encoding in encodings.values()])
     return (
         rows.withColumn("_sample", F.array_position(keys, F.struct(*by)) - 1)
         .where("_sample >= 0")
-        .selectExpr("_sample", f"{quoted(outcome)} AS _outcome", *typed)
-        .mapInArrow(pack, blocks.BLOCK_SCHEMA)
+        .selectExpr("_sample", f"int({quoted(outcome)}) AS _outcome", *typed)
     )
 
 

@@ -14,7 +14,8 @@ from basketlift.models.logistic import ResponseModel, fit_response_models
 from basketlift.models.uplift import UpliftModel, training_rows
 from basketlift.operators.feature_store import model_inputs
 from basketlift.operators.profiling import missing_report
-from basketlift.operators.uplift_metrics import LABELLED_CLIENT, with_ranking_quality
+from basketlift.operators.uplift_metrics import LABELLED_CLIENT, ranking_quality
+from basketlift.sources.scratch import materialize
 
 ARMS = (CONTROL, TREATED)
 PENALTY_GRID = (0.001, 0.01, 0.1, 1.0)
@@ -41,9 +42,12 @@ def cross_validate(store: DataFrame, n_folds: int = 5, c: float = 1.0) -> DataFr
 
     def scores(fold: int) -> DataFrame:
         score = UpliftModel.of(models[TREATED, fold][c], models[CONTROL, fold][c]).score()
-        return train.where(own_fold == fold).select(*LABELLED_CLIENT, own_fold.alias("fold"), score.alias("uplift_score"))
+        clients = train.where(own_fold == fold)
+        return clients.select(*LABELLED_CLIENT, F.lit(fold).alias("fold"), score.alias("uplift_score"))
 
-    return with_ranking_quality(union_all(map(scores, folds)), "uplift_score", by=["fold"])
+    scored = materialize(union_all(map(scores, folds)))
+    quality = ranking_quality(scored, "uplift_score", by=["fold"]).drop("n")
+    return scored.join(F.broadcast(quality), "fold").select(*scored.columns, "uplift_at_30", "auuc")
 
 
 def penalty_search(store: DataFrame, strengths: Sequence[float] = PENALTY_GRID) -> DataFrame:

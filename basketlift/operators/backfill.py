@@ -14,7 +14,7 @@ from basketlift.functions.dates import wall_clock, whole_days, within_days
 from basketlift.operators.purchase_lines import client_history
 from basketlift.operators.quantiles import quantile_table
 from basketlift.operators.segments import SEGMENT_LEVEL, segment_measure
-from basketlift.sources.scratch import materialize
+from basketlift.sources.scratch import materialize_columnar
 
 SNAPSHOT_WINDOWS = (30, 90)
 
@@ -47,7 +47,7 @@ def feature_snapshots(purchases: DataFrame, cutoffs: Sequence[datetime]) -> Data
         counts = F.array(*(F.count_if(F.col("since") < wall_clock(cutoff)) for cutoff in cutoffs))
         return first_seen.groupBy("client_id").agg(counts.alias(name)).hint("merge")
 
-    snapshots = materialize(
+    snapshots = materialize_columnar(
         lines.groupBy("client_id")
         .agg(F.array(*map(spend_as_of, cutoffs)).alias("spend"))
         .join(distinct_as_of("transaction_id", "receipts"), "client_id", "left")

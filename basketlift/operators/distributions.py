@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.columns import or_zero
-from basketlift.functions.frames import (
-    collect_small,
-    numeric_columns,
-    small_table,
-    stack,
-    union_all,
-    with_every_feature,
-)
+from basketlift.functions.frames import broadcast_if_small, numeric_columns, stack, union_all, with_every_feature
 from basketlift.operators.quantiles import quantile_table
 from basketlift.sources.scratch import materialize
 
@@ -106,8 +99,8 @@ class Distributions:
         The bandwidth follows Scott's rule, so a constant group has no curve. Each distinct value is evaluated only
         at the points within its kernel's reach, which leaves the sums exact.
         """
-        spreads = self.summary().where("min < max").selectExpr(*self._keys, "count AS n", "std * pow(count, -0.2D) AS h")
-        bandwidths = small_table(self._counts.sparkSession, collect_small(spreads, "curves"), spreads.schema)
+        curves = self.summary().where("min < max")
+        bandwidths = broadcast_if_small(curves.selectExpr(*self._keys, "count AS n", "std * pow(count, -0.2D) AS h"))
         axes = self._axes(bins)
         x = F.expr(f"start + point * span / {points - 1}")
 
@@ -117,8 +110,7 @@ class Distributions:
 
         distance = (x - F.col("value")) / F.col("h")
         kernels = (
-            self._values.hint("rebalance")
-            .join(F.broadcast(bandwidths), self._keys)
+            self._values.join(bandwidths, self._keys)
             .join(axes, "feature")
             .withColumn("point", F.explode(F.sequence(nearest_point(-KERNEL_REACH), nearest_point(KERNEL_REACH))))
             .groupBy(*self._keys, "point")

@@ -40,31 +40,31 @@ def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
     Columns of one type, whatever their table, share an aggregation over narrow (column, value) rows. A
     `count_distinct` per column would instead shuffle rows as wide as the table once for each column.
     """
-    declared = [
-        (name, field.name, position, field.dataType.simpleString())
-        for name, table in tables.items()
-        for position, field in enumerate(table.schema, start=1)
-    ]
-    by_type = defaultdict(list)
+    declared, cells_by_type = [], defaultdict(list)
     for name, table in tables.items():
-        for data_type, values in _stacked_by_type(table, table.columns):
-            by_type[data_type].append(values.withColumn("table_name", F.lit(name)))
-    counted = [
-        union_all(values)
-        .groupBy("table_name", "feature", "value")
-        .agg(F.count_if(F.isnull("value")).alias("missing"))
-        .select("table_name", "feature", "missing", F.isnotnull("value").alias("is_value"))
-        for values in by_type.values()
+        tagged_by_type = defaultdict(list)
+        for position, field in enumerate(table.schema, start=1):
+            tagged_by_type[field.dataType].append(f"{len(declared)}, {quoted(field.name)}")
+            declared.append((len(declared), name, field.name, position, field.dataType.simpleString()))
+        for data_type, tagged in tagged_by_type.items():
+            cells = table.selectExpr(f"stack({len(tagged)}, {', '.join(tagged)}) AS (id, value)")
+            cells_by_type[data_type].append(cells)
+
+    distinct_cells = [
+        union_all(cells)
+        .groupBy("id", "value")
+        .count()
+        .selectExpr("id", "if(value IS NULL, count, 0) AS missing", "value IS NOT NULL AS is_value")
+        for cells in cells_by_type.values()
     ]
-    spark = counted[0].sparkSession
-    columns = small_table(spark, declared, "table_name string, feature string, position int, dtype string")
-    return (
-        union_all([*counted, columns])
-        .groupBy("table_name", F.col("feature").alias("column_name"))
+    schema = "id int, table_name string, column_name string, position int, dtype string"
+    columns = small_table(distinct_cells[0].sparkSession, declared, schema)
+    counts = (
+        union_all([*distinct_cells, columns.select("id")])
+        .groupBy("id")
         .agg(or_zero(F.sum("missing")).alias("missing"), F.count_if("is_value").alias("n_unique"))
-        .join(F.broadcast(columns.withColumnRenamed("feature", "column_name")), ["table_name", "column_name"])
-        .select("table_name", "column_name", "position", "dtype", "missing", "n_unique")
     )
+    return F.broadcast(columns).join(counts, "id").drop("id")
 
 
 def missing_report(table: DataFrame) -> DataFrame:

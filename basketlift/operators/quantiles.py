@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlift.functions.columns import or_zero
+from basketlift.functions.columns import or_zero, sql_double
 from basketlift.functions.frames import collect_small, small_table
 
 # A pass narrows the range around a wanted value by this factor.
@@ -82,8 +82,10 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float
         if not undecided:
             break
         ranges = [(*bucket.group, bucket.total, bucket.first, bucket.low, bucket.high) for bucket in undecided]
+        lowest, highest = min(bucket.low for bucket in undecided), max(bucket.high for bucket in undecided)
         candidates = (
-            values.join(F.broadcast(small_table(values.sparkSession, ranges, range_schema)), list(by))
+            values.where(value.between(lowest, highest))
+            .join(F.broadcast(small_table(values.sparkSession, ranges, range_schema)), list(by))
             .where("value BETWEEN low AND high")
             .withColumn("bucket", F.expr(f"floor((value - low) / (high - low) * {RESOLUTION})"))
         )
@@ -136,5 +138,5 @@ def _buckets_holding(candidates: DataFrame, by: Sequence[str], levels: Sequence[
 
 
 def _next_to_a_position(levels: Sequence[float]) -> Column:
-    positions = [f"{float(level)!r}D * (total - 1)" for level in levels]
+    positions = [f"{sql_double(level)} * (total - 1)" for level in levels]
     return F.expr(" OR ".join(f"(first <= ceil({position}) AND floor({position}) <= last)" for position in positions))

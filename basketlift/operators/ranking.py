@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlift.functions.columns import column, or_zero
+from basketlift.functions.frames import broadcast_if_small
 from basketlift.sources.scratch import materialize
 
 
@@ -56,12 +57,13 @@ def rank_by_score(
         F.sum("_size").over(all_slices).alias("_population"),
         *(or_zero(F.sum(name).over(earlier_slices)).alias(f"_before_{name}") for name in running),
     )
-    if not by:
-        # One row per shuffle partition. With groups, Spark decides by the size it measures.
-        offsets = F.broadcast(offsets)
 
+    rows = sliced.join(broadcast_if_small(offsets), ["_group", "_slice"])
+    if running:
+        # One slice per task; hashing the slice numbers would give some tasks several and others none.
+        rows = rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     so_far = Window.partitionBy("_group", "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, ["_group", "_slice"]).select(
+    return rows.select(
         *map(column, table.columns),
         (F.col("_row") + F.col("_row_to_rank")).alias("rank"),
         F.col("_population").alias("population"),

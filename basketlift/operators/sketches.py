@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.functions.columns import column, or_zero
+from basketlift.functions.columns import column, or_zero, sql_double
 from basketlift.functions.dates import within_days
 from basketlift.functions.frames import numeric_columns
 from basketlift.operators.purchase_lines import client_history
@@ -89,7 +89,8 @@ def approx_qini_curve(scored: DataFrame, score: str = "score", points: int = 100
     tied scores stay together. Clients without a score are left out.
     """
     require_two_arms(scored)
-    scored = scored.select("treatment_flg", "target", column(score).cast("double").alias("score")).dropna(subset="score")
+    scored = scored.select("treatment_flg", "target", column(score).cast("double").alias("score"))
+    scored = scored.dropna(subset="score")
     levels = [(points - point) / points for point in range(1, points + 1)]
     estimates = F.percentile_approx("score", levels, PERCENTILE_ACCURACY)
     size, thresholds = scored.agg(F.count("*"), estimates).first()
@@ -119,7 +120,7 @@ def _first_point_reaching(thresholds: Sequence[float]) -> Column:
         if first == last:
             return str(first + 1)
         middle = (first + last) // 2
-        return f"if(score >= double('{thresholds[middle]!r}'), {search(first, middle)}, {search(middle + 1, last)})"
+        return f"if(score >= {sql_double(thresholds[middle])}, {search(first, middle)}, {search(middle + 1, last)})"
 
     return F.expr(search(0, len(thresholds) - 1))
 

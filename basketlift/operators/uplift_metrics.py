@@ -12,7 +12,6 @@ from basketlift.functions.aggregates import CONTROL, TREATED, arm_comparison, in
 from basketlift.functions.columns import column, or_zero
 from basketlift.functions.frames import stack
 from basketlift.operators.ranking import in_top, rank_by_score
-from basketlift.sources.scratch import materialize
 
 # The share of clients that a campaign is usually budgeted to contact.
 STANDARD_SHARE = 0.3
@@ -73,22 +72,17 @@ def ranking_quality(scored: DataFrame, score: str = "score", by: Sequence[str] =
     return metrics.select(*map(column, by), "n", F.col("uplift_at_k").alias("uplift_at_30"), "auuc")
 
 
-def with_ranking_quality(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
-    """Add the `uplift_at_30` and `auuc` of the whole table, or of its own group, to every scored row."""
-    scored = materialize(scored.withColumn("_ranking", F.struct(F.lit(score), *map(column, by))))
-    quality = ranking_quality(scored, score, ["_ranking"]).drop("n")
-    return scored.join(quality, "_ranking").drop("_ranking")
-
-
 def top_shares(scored: DataFrame, shares: Sequence[float], score: str = "score") -> DataFrame:
     """The best-scored clients, once for each share `k` that reaches them."""
     ranked = rank_by_score(_ranking_input(scored, score), score)
-    return ranked.withColumn("k", F.explode(F.lit(sorted({float(share) for share in shares})))).where(in_top(F.col("k")))
+    distinct_shares = F.lit(sorted({float(share) for share in shares}))
+    return ranked.withColumn("k", F.explode(distinct_shares)).where(in_top(F.col("k")))
 
 
 def uplift_at_k(scored: DataFrame, shares: Sequence[float] = (STANDARD_SHARE,), score: str = "score") -> DataFrame:
     """Observed uplift among the best-scored share `k` of all clients. An arm absent from the top has rate 0."""
-    return top_shares(scored, shares, score).groupBy("k").agg(F.count("*").alias("n_top"), *arm_comparison(absent_rate=0))
+    tops = top_shares(scored, shares, score).groupBy("k")
+    return tops.agg(F.count("*").alias("n_top"), *arm_comparison(absent_rate=0))
 
 
 def uplift_by_decile(scored: DataFrame, score: str = "score") -> DataFrame:

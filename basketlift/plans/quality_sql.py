@@ -126,8 +126,8 @@ def typed_cell(name: str, schema: StructType) -> str:
     """A text cell of `records` as its declared type."""
     text = f"trim({name}, ' ')"
     if schema[name].dataType == schemas.NUMBER:
-        value = f"try_cast({text} AS DOUBLE)"
-        return rf"if(regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite({value}), {value}, NULL)"
+        pattern, value = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", f"try_cast({text} AS DOUBLE)"
+        return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
     if schema[name].dataType == schemas.TIME:
         pattern = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
         return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"

@@ -11,14 +11,22 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_DEFAULTS = {
+    # Delete a checkpoint once no DataFrame uses it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split generated code that is too long for the JVM to compile, as it can be for wide feature tables.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A feature build generates more than the default of 100 classes, so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def get_session(app_name: str = "basketlift", config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that deletes checkpoints once nothing uses them.
+    """A session with `SESSION_DEFAULTS` and the given settings.
 
-    The library works in any classic session: it depends neither on the session time zone nor on ANSI mode.
+    The library works in any classic session: its results depend neither on the time zone nor on ANSI mode.
     """
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(config or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(config or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,8 +104,9 @@ class RawTables:
     def open_all(self, roles: Iterable[str]) -> dict[str, DataFrame]:
         """Open and check several tables at once; they are returned as delivered, by file name without suffix."""
         roles = list(roles)
-        tables = concurrently(self.spark, [lambda role=role: self.as_delivered(role) for role in roles])
-        return {self._file_name(role).partition(".")[0]: table for role, table in zip(roles, tables)}
+        tables = concurrently(self.spark, [partial(self.as_delivered, role) for role in roles])
+        stems = [PurePosixPath(self._file_name(role)).name.partition(".")[0] for role in roles]
+        return dict(zip(stems if len(set(stems)) == len(stems) else roles, tables))
 
     def path(self, role: str) -> str:
         """The file or folder that holds a table."""
@@ -118,7 +120,7 @@ class RawTables:
         return getattr(self.settings.files, role)
 
     def _is_csv(self, role: str) -> bool:
-        return role not in self._given and "csv" in self.path(role).rpartition("/")[2].split(".")[1:]
+        return role not in self._given and ".csv" in PurePosixPath(self.path(role)).suffixes
 
     def _open(self, role: str) -> DataFrame:
         declaration, own_name = DECLARATIONS[role], self.settings.columns.own_name

@@ -39,6 +39,10 @@ PURCHASE_FILES = {
     "blank.csv": "\n  \n",
     "nothing.csv": "",
 }
+CLIENT_FILES = {
+    "_north/cards: 1.gz": 'age,"client_id",gender,age,first_redeem_date,first_issue_date\n4e1,007, F,9,<NA>,2024-03-10',
+    ".south": "client_id,first_issue_date,first_redeem_date,age,gender\nNA,10.03.2024,2024-03-10 02:30:00\n",
+}
 
 
 def write_table(path: Path, schema: StructType, rows: list[tuple]) -> None:
@@ -89,7 +93,10 @@ def write(folder: Path) -> None:
         "loyalty_clients": (schemas.CLIENTS, [card(HOUSE_CARD), newest_card, *map(card, CLIENT_IDS[2:-6])]),
         "products": (schemas.PRODUCTS, [product(number) for number in range(40)]),
         "purchases": (schemas.PURCHASES, lines(600)),
-        "late_purchases": (schemas.LATE_PURCHASES, [(*line, date(2024, 4, dice.randint(10, 11))) for line in lines(80)]),
+        "late_purchases": (
+            schemas.LATE_PURCHASES,
+            [(*line, date(2024, 4, dice.randint(10, 11))) for line in lines(80)],
+        ),
         "uplift_train": (
             schemas.UPLIFT_TRAIN,
             [(client, *sometimes_null(dice.randint(0, 1), dice.randint(0, 1))) for client in train],
@@ -99,6 +106,7 @@ def write(folder: Path) -> None:
             scored_schema,
             [(client, dice.randint(0, 1), dice.randint(0, 1), *pair) for client, pair in zip(CLIENT_IDS, scores)],
         ),
+        "client_files": (FILE_TABLE, list(CLIENT_FILES.items())),
         "purchase_files": (FILE_TABLE, [*PURCHASE_FILES.items(), ("lost.csv", None)]),
     }
     for name, (schema, rows) in tables.items():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlift import ColumnNames, Settings
 from basketlift.errors import InputError, TooManyGroupsError
 from basketlift.functions import frames
-from basketlift.functions.csv_text import ISO_TIME, MISSING_MARKERS, parse_cell, split_fields, unquote
+from basketlift.functions.csv_text import ISO_TIME, MISSING_MARKERS, parse_cell, split_fields
 from basketlift.functions.dates import whole_days, within_days
 from basketlift.functions.frames import collect_small, small_table
 from basketlift.sources.schemas import FLAG, NUMBER, TEXT, TIME
@@ -35,7 +35,11 @@ def test_a_seven_day_window_ends_just_short_of_eight_days(table):
 
 # Damaged cells, made up for the test.
 CELLS = [
-    (NUMBER, {" -1.5e2 ": -150.0, "+.5": 0.5, "5.": 5.0, "007": 7.0}, ["12,50", "3 pcs", "1d", "1e999", "inf", ".", " "]),
+    (
+        NUMBER,
+        {" -1.5e2 ": -150.0, "+.5": 0.5, "5.": 5.0, "007": 7.0},
+        ["12,50", "3 pcs", "1d", "1e999", "inf", ".", " "],
+    ),
     (
         TIME,
         {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), " 2024-02-29 ": datetime(2024, 2, 29)},
@@ -66,7 +70,7 @@ def test_fields_survive_a_round_trip_through_a_csv_writer(spark, records):
     csv.writer(text).writerows(records)
     csv.writer(text, quoting=csv.QUOTE_ALL).writerows(records)
     lines = small_table(spark, [(line,) for line in text.getvalue().splitlines()], "line string")
-    assert [row[0] for row in lines.select(F.transform(split_fields(F.col("line")), unquote)).collect()] == records * 2
+    assert [row[0] for row in lines.select(split_fields(F.col("line"))).collect()] == records * 2
 
 
 def test_collecting_too_many_rows_fails(spark, monkeypatch):

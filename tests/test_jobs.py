@@ -158,10 +158,10 @@ def test_feature_reports_follow_the_configured_windows(spark, odd_dir, tmp_path)
 
 def test_a_backfill_replaces_only_its_own_snapshots(spark, odd_dir, tmp_path):
     kept, redone, emptied = CUTOFF, CUTOFF - timedelta(days=7), datetime(2024, 1, 10, 6, 30)
-    campaign = Campaign(spark, odd_dir)
-    before = dict(backfill_features(campaign, [kept, redone, emptied], str(tmp_path)).groupBy("as_of").count().collect())
+    campaign, folder = Campaign(spark, odd_dir), str(tmp_path)
+    before = dict(backfill_features(campaign, [kept, redone, emptied], folder).groupBy("as_of").count().collect())
     corrected = campaign.raw.purchases.where("client_id = 'house' AND transaction_datetime > '2024-02-01'")
-    rerun = backfill_features(Campaign(spark, odd_dir, given={"purchases": corrected}), [redone, emptied], str(tmp_path))
+    rerun = backfill_features(Campaign(spark, odd_dir, given={"purchases": corrected}), [redone, emptied], folder)
     assert rerun.select("as_of", "client_id").collect() == [(redone, "house")]
     stored = spark.read.schema(rerun.schema).parquet(str(tmp_path / "feature_snapshots"))
     assert before[emptied] > 0

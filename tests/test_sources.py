@@ -45,7 +45,8 @@ def test_csv_tables_are_typed_by_name_and_keep_extra_columns(spark, tmp_path):
         "NA,41,008,2024-01-02,,n/a,12\n"
     )
     names = ColumnNames(client_id="card.no", gender="sex")
-    clients = RawTables(spark, str(tmp_path), Settings(names, FileNames(clients="cards.csv"), multiline_csv=True)).clients
+    settings = Settings(names, FileNames(clients="cards.csv"), multiline_csv=True)
+    clients = RawTables(spark, str(tmp_path), settings).clients
     assert clients.columns == [*schemas.CLIENTS.names, "income", "city"]
     assert sorted(clients.collect()) == [
         ("007", datetime(2024, 1, 1, 10), None, None, "F", 1.5, "Two\nLines"),

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketlift.errors import InvalidTreatmentError
+from basketlift.functions import frames
 from basketlift.operators import ranking, uplift_metrics
 from basketlift.operators.ranking import rank_by_score
 from basketlift.sources.schemas import SCORED_CLIENTS
@@ -53,8 +54,9 @@ def test_missing_scores_rank_last(table):
     assert ranks == {"c": 1, "d": 2, "e": 3, "a": 4, "b": 5}
 
 
-@pytest.mark.parametrize("by", [[], ["shop"]])
-def test_sliced_ranking_equals_one_window_and_splits_hot_groups(spark, spark_settings, monkeypatch, by):
+@pytest.mark.parametrize(("by", "row_limit"), [([], 1000), (["shop"], 1000), (["shop"], 5)])
+def test_sliced_ranking_equals_one_window_and_splits_hot_groups(spark, spark_settings, monkeypatch, by, row_limit):
+    monkeypatch.setattr(frames, "MAX_COLLECTED_ROWS", row_limit)
     rows = spark.range(4000, numPartitions=5).selectExpr(
         "md5(string(id)) AS client_id",
         "CASE WHEN id % 10 < 7 THEN 0.5D WHEN id % 10 < 9 THEN id % 13 END AS score",
