@@ -59,9 +59,9 @@ def rank_by_score(
     )
 
     rows = sliced.join(broadcast_if_small(offsets), ["_group", "_slice"])
-    if running:
+    if running and (n_slices := sliced.rdd.getNumPartitions()) > 1:
         # One slice per task; hashing the slice numbers would give some tasks several and others none.
-        rows = rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        rows = rows.repartitionById(n_slices, "_slice")
     so_far = Window.partitionBy("_group", "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     return rows.select(
         *map(column, table.columns),
