@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlift.operators.clients import client_features, infer_cutoff
 from basketlift.operators.experiment import experiment_frame
 from basketlift.operators.feature_store import ROW_COLUMNS, attach_features, campaign_clients, fill_gaps
-from basketlift.operators.purchase_features import purchase_feature_names, purchase_features, require_history
+from basketlift.operators.purchase_features import (
+    MIX_FEATURES,
+    purchase_feature_names,
+    purchase_features,
+    require_history,
+)
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.tables import CAMPAIGN_TABLES, RawTables
@@ -50,7 +55,8 @@ class Campaign:
         """
         if names is None:
             require_history(self.raw.purchases, self.cutoff)
-        return purchase_features(self.raw.purchases, self.raw.products, self.cutoff, self.settings.windows, names)
+        products = self.raw.products if names is None or set(names) & set(MIX_FEATURES) else None
+        return purchase_features(self.raw.purchases, products, self.cutoff, self.settings.windows, names)
 
     def feature_store(self, names: Sequence[str] | None = None, filled: bool = True) -> DataFrame:
         """A row per train and test client with labels, split and the named features, by default all.

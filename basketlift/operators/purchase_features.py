@@ -43,6 +43,9 @@ LIFETIME_FEATURES = (
 
 SPEND_TREND = "spend_trend_30_to_90"
 
+# The only features that need the product catalogue.
+MIX_FEATURES = ("category_top1_share", "own_trademark_share", "alcohol_share")
+
 # The features that the reports and charts concentrate on.
 MAIN_FEATURES = (
     "total_spent", "transaction_cnt", "unique_product_cnt",
@@ -72,7 +75,7 @@ def require_history(purchases: DataFrame, cutoff: datetime) -> None:
 
 def purchase_features(
     purchases: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     cutoff: datetime,
     windows: Sequence[int] = DEFAULT_SETTINGS.windows,
     names: Sequence[str] | None = None,

@@ -24,18 +24,17 @@ def client_history(purchases: DataFrame, cutoff: datetime) -> DataFrame:
     return before_cutoff(purchases, cutoff).where(F.isnotnull("client_id"))
 
 
-def with_product_attributes(rows: DataFrame, products: DataFrame) -> DataFrame:
+def with_product_attributes(rows: DataFrame, products: DataFrame | None) -> DataFrame:
     """Add the category and flags of each row's product; null for an unknown product or an absent attribute.
 
     The catalogue must list a product once. There is no join hint: Spark broadcasts the catalogue while its size
     allows, and beyond that shuffles and splits the partitions of best-selling products.
     """
-    present = products.columns
-    attributes = [
-        F.col(name) if name in present else F.lit(None).cast(PRODUCTS[name].dataType).alias(name)
-        for name in PRODUCT_ATTRIBUTES
-    ]
-    return rows.join(products.select("product_id", *attributes), "product_id", "left")
+    offered = [] if products is None else [name for name in PRODUCT_ATTRIBUTES if name in products.columns]
+    if offered:
+        rows = rows.join(products.select("product_id", *offered), "product_id", "left")
+    absent = [PRODUCTS[name] for name in PRODUCT_ATTRIBUTES if name not in offered]
+    return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
 
 
 def with_line_columns(lines: DataFrame, cutoff: datetime) -> DataFrame:

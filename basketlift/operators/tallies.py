@@ -91,7 +91,9 @@ def merge_tallies(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy(*TALLY_KEY).agg(*_combined_figures(stacked))
 
 
-def summarise_clients(tallies: Tallies, products: DataFrame, cutoff: datetime, windows: Sequence[int]) -> DataFrame:
+def summarise_clients(
+    tallies: Tallies, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
+) -> DataFrame:
     """One row per client: sums, first and last purchase, distinct counts, and lines per product attribute.
 
     The four parts are already partitioned by client, so joining them shuffles nothing. Spark drops the join, and

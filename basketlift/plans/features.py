@@ -11,7 +11,7 @@ from basketlift.campaign import Campaign
 from basketlift.jobs import features as feature_jobs
 from basketlift.jobs.late_purchases import merge_late_purchases
 from basketlift.operators import sketches
-from basketlift.operators.purchase_features import SPEND_TREND, window_feature_names, with_money_in_cents
+from basketlift.operators.purchase_features import MIX_FEATURES, SPEND_TREND, window_feature_names, with_money_in_cents
 from basketlift.operators.purchase_lines import enriched_lines
 from basketlift.operators.segments import SEGMENTS, segment_thresholds, with_segment_flags
 from basketlift.operators.tallies import TOTALS
@@ -21,7 +21,6 @@ ACTIVITY_FEATURES = (
     "transaction_cnt", "unique_product_cnt", "unique_store_cnt",
     "active_days", "period_days", "days_since_last_purchase",
 )
-MIX_FEATURES = ("category_top1_share", "own_trademark_share", "alcohol_share")
 RATIO_FEATURES = (
     "avg_spent_per_line", "avg_spent_per_transaction", "avg_qty_per_line", "avg_lines_per_transaction",
     "purchase_frequency_per_active_day", "category_diversity_proxy", "log_total_spent", "log_transaction_cnt",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -25,6 +25,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
+def input_files(table: DataFrame) -> list[str]:
+    """The URIs of `table.inputFiles()`, fetched from the JVM in one call instead of two per file."""
+    joined = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", table._jdf.inputFiles())
+    return joined.split("\n") if joined else []
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Size, file count and modification time of a file or folder: changes when its content is replaced."""
     file_system, location = _locate(spark, path)

@@ -46,6 +46,12 @@ def test_a_subset_of_features_reads_only_what_it_needs(spark, odd_dir, plan_of):
     assert "Join" not in plan
 
 
+def test_distinct_products_alone_need_no_catalogue(spark, odd_dir, plan_of):
+    plan = plan_of(Campaign(spark, odd_dir).purchase_features(["unique_product_cnt"]))
+    assert "products.parquet" not in plan
+    assert plan.count("Exchange") == 4
+
+
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, odd_dir, plan_of, spark_settings):
     assert "BroadcastHashJoin" in plan_of(features.enriched_purchase_lines(spark, odd_dir))
     with spark_settings({"spark.sql.autoBroadcastJoinThreshold": 100}):
