@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from basketlift.campaign import Campaign
@@ -199,7 +200,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = _read_settings(settings_file) if settings_file else DEFAULT_SETTINGS
         command(get_session(f"basketlift {command.__name__}"), settings, **options)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"basketlift: {error}", file=sys.stderr)
         return 2
     return 0

@@ -13,11 +13,14 @@ from basketlift.functions.frames import collect_small
 from basketlift.operators.purchase_features import purchase_feature_names, select_features
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.operators.segments import SEGMENTS
+from basketlift.operators.tallies import Tallies
 from basketlift.sources.files import child
 from basketlift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 class PurchaseFeatureTable:
     """The purchase features of a campaign's log plus its late deliveries, stored in `folder`.
@@ -30,12 +33,14 @@ class PurchaseFeatureTable:
 
     def __init__(self, campaign: Campaign, folder: str) -> None:
         self._campaign = campaign
-        self._state = PurchaseState(campaign.spark, child(folder, "state"), campaign.cutoff, campaign.settings.windows)
-        self._features = VersionedTable(campaign.spark, child(folder, "purchase_features"))
+        self._names = campaign.settings.columns
+        state_dir = child(folder, "merged_state")
+        self._state = PurchaseState(campaign.spark, state_dir, campaign.cutoff, campaign.settings.windows)
+        self._features = VersionedTable(campaign.spark, child(folder, "merged_features"))
 
     def read(self) -> DataFrame:
         """The stored features, and whether a client's `history_source` is the 'log', 'late' lines or 'both'."""
-        return self._features.read()
+        return self._names.to_standard(self._features.read())
 
     def load_log(self) -> None:
         """Write the initial table from the purchase log, unless an earlier run has."""
@@ -62,15 +67,22 @@ class PurchaseFeatureTable:
         version, previous = self._state.table.head().version, self._features.head()
         if previous is not None and previous.version == version:
             return
-        names = [*purchase_feature_names(self._state.windows), "history_source"]
-        if previous is None:
-            clients = self._recomputed(None)
-        else:
-            news = self._state.table.read_unmerged(after_version=previous.version)
-            changed = news.where(F.col("kind") == "days").select("client_id").distinct()
+        changed = None if previous is None else self._few_changed_clients(previous.version)
+        clients = self._recomputed(changed)
+        if changed is not None:
             carried_over = self.read().drop(*SEGMENTS).join(changed, "client_id", "left_anti")
-            clients = carried_over.unionByName(self._recomputed(changed).select(*carried_over.columns))
-        self._features.replace(select_features(clients, names), version)
+            clients = carried_over.unionByName(clients.select(*carried_over.columns))
+        names = [*purchase_feature_names(self._state.windows), "history_source"]
+        self._features.replace(self._names.to_own(select_features(clients, names)), version)
+
+    def _few_changed_clients(self, after_version: int) -> DataFrame | None:
+        """The ids of the clients with new lines, ready to broadcast, or None if they are too many for that.
+
+        All clients are then recomputed. Picking out the changed ones by a shuffle would move as many tallies as
+        that does, and send all those of the heaviest card to one task.
+        """
+        new_days = Tallies.from_stacked(self._state.table.read_unmerged(after_version)).days
+        return F.broadcast(new_days.select("client_id")) if new_days.count() <= MAX_BROADCAST_IDS else None
 
     def _recomputed(self, only: DataFrame | None) -> DataFrame:
         source = F.expr("CASE late_rows WHEN 0 THEN 'log' WHEN rows_cnt THEN 'late' ELSE 'both' END")

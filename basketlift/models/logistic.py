@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.errors import UnusableArmError
+from basketlift.errors import InputError, UnusableArmError
 from basketlift.functions.columns import column, quoted, sql_double
 from basketlift.functions.frames import collect_small, numeric_columns
 from basketlift.models import lbfgs, newton
@@ -57,6 +57,8 @@ def fit_response_models(
     `rows` is read several times, so it should be stored or checkpointed. Raises `UnusableArmError` unless
     every sample has both outcomes, 0 and 1, and no others.
     """
+    if not all(c > 0 for c in strengths):
+        raise InputError(f"the inverse penalty strength c must be positive, not {min(strengths)}")
     samples = list(samples)
     sizes, learned = concurrently(
         rows.sparkSession,

@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.errors import InputError
 from basketlift.functions.aggregates import CONTROL, TREATED
 from basketlift.functions.frames import union_all
 from basketlift.models.logistic import ResponseModel, fit_response_models
@@ -32,6 +33,8 @@ def cross_validate(store: DataFrame, n_folds: int = 5, c: float = 1.0) -> DataFr
 
     A client's `fold` is a hash of its id, so it is the same in every run.
     """
+    if n_folds < 2:
+        raise InputError(f"cross-validation needs at least two folds, not {n_folds}")
     train = training_rows(store)
     inputs, folds = model_inputs(train), range(n_folds)
     own_fold = F.pmod(F.xxhash64("client_id"), n_folds).cast("int")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.errors import InvalidTreatmentError
+from basketlift.errors import InputError, InvalidTreatmentError
 from basketlift.functions.aggregates import CONTROL, TREATED, arm_comparison, in_arm
 from basketlift.functions.columns import column, or_zero
 from basketlift.functions.frames import stack
@@ -56,7 +56,7 @@ def curve_metrics(curve: DataFrame, by: Sequence[str] = (), share: float = STAND
     it grows with `n`. As the points are evenly spaced it is their mean, with half weight on both ends.
     """
     weight = F.expr("1 - int(rank = 1) / 2 - int(rank = population) / 2")
-    top_outcome = F.when(in_top(share), F.col("target"))
+    top_outcome = F.when(in_top(_checked_share(share)), F.col("target"))
     treated_rate, control_rate = (or_zero(F.avg(in_arm(arm, top_outcome))) for arm in (TREATED, CONTROL))
     return curve.groupBy(*map(column, by)).agg(
         F.count("*").alias("n"),
@@ -74,8 +74,8 @@ def ranking_quality(scored: DataFrame, score: str = "score", by: Sequence[str] =
 
 def top_shares(scored: DataFrame, shares: Sequence[float], score: str = "score") -> DataFrame:
     """The best-scored clients, once for each share `k` that reaches them."""
+    distinct_shares = F.lit(sorted(set(map(_checked_share, shares))))
     ranked = rank_by_score(_ranking_input(scored, score), score)
-    distinct_shares = F.lit(sorted({float(share) for share in shares}))
     return ranked.withColumn("k", F.explode(distinct_shares)).where(in_top(F.col("k")))
 
 
@@ -94,8 +94,9 @@ def uplift_by_decile(scored: DataFrame, score: str = "score") -> DataFrame:
 
 def top_audience(scored: DataFrame, share: float = STANDARD_SHARE, score: str = "score") -> DataFrame:
     """The clients to contact, with their rank and score. No labels are needed."""
+    is_contacted = in_top(_checked_share(share))
     ranked = rank_by_score(scored.select("client_id", column(score)), score)
-    return ranked.where(in_top(share)).select("client_id", "rank", column(score))
+    return ranked.where(is_contacted).select("client_id", "rank", column(score))
 
 
 def compare_rankers(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
@@ -120,3 +121,9 @@ def compare_rankers(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
 
 def _ranking_input(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     return scored.select(*map(column, dict.fromkeys([*by, *LABELLED_CLIENT, score])))
+
+
+def _checked_share(share: float) -> float:
+    if not 0 < share <= 1:
+        raise InputError(f"a share of clients must be above 0 and at most 1, not {share}")
+    return float(share)

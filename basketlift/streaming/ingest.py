@@ -28,14 +28,13 @@ class PurchaseCsvStream:
         self._spark = spark
         self._names = settings.columns
         self._landing_dir = landing_dir
-        self._folder = folder
-        self._records = child(folder, "records")
-        self._rejected = child(folder, "rejected_files")
+        self._records = child(folder, "landed_purchases")
+        self._rejected = child(folder, "rejected_landings")
 
     def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Start or resume loading."""
         lines = read_lines(file_reader(self._spark, files_per_batch), self._landing_dir)
-        return start_query(lines, self._load, self._folder, every)
+        return start_query(lines, self._load, self._records, every)
 
     def read(self) -> DataFrame:
         """All loaded records, with their `file_name` and `purchase_date`."""

@@ -17,7 +17,6 @@ class MissingValueMonitor:
     """Gaps per purchase date and column, to catch a broken feed early. The state is one row per calendar day."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
         self._report = VersionedTable(spark, child(folder, "missing_by_day"))
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -34,7 +33,7 @@ class MissingValueMonitor:
             .select("purchase_date", "n_rows", F.inline("gaps"))
             .selectExpr("purchase_date", "feature", "n_rows", "missing", "missing / n_rows AS missing_ratio")
         )
-        return start_aggregation(report, self._report, self._folder, every, "complete")
+        return start_aggregation(report, self._report, every, "complete")
 
     def read(self) -> DataFrame:
         """The report as of the last finished batch."""
@@ -45,7 +44,6 @@ class ExperimentMonitor:
     """Conversion, observed uplift and age balance of a running campaign. The state is a single row of moments."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder
         self._report = VersionedTable(spark, child(folder, "experiment_status"))
 
     def start(self, outcomes: DataFrame, clients: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,7 +66,7 @@ class ExperimentMonitor:
             .select(F.inline("arms"), "observed_uplift", "age_smd")
             .where("n_clients > 0")
         )
-        return start_aggregation(report, self._report, self._folder, every, "complete")
+        return start_aggregation(report, self._report, every, "complete")
 
     def read(self) -> DataFrame:
         """The report as of the last finished batch."""

@@ -30,7 +30,6 @@ class PurchaseTotalsStream:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
         self._table = VersionedTable(spark, child(folder, "purchase_totals"), newest_per_key("client_id"))
 
     def start(self, purchases: DataFrame, cutoff: datetime, every: str | None = None) -> StreamingQuery:
@@ -47,18 +46,18 @@ class PurchaseTotalsStream:
                 F.max("transaction_datetime").alias("last_purchase"),
             )
         )
-        return start_aggregation(totals, self._table, self._folder, every, "update")
+        return start_aggregation(totals, self._table, every, "update")
 
     def read(self) -> DataFrame:
         """The live table as of the last finished batch."""
         return self._table.read().drop(BATCH_COLUMN)
 
     def _pin_cutoff(self, cutoff: datetime) -> None:
-        path = child(self._folder, "cutoff")
+        path = f"{self._table.folder}_cutoff"
         if not files.exists(self._spark, path):
             files.publish_text(self._spark, path, cutoff.isoformat())
         elif (pinned := files.read_text(self._spark, path)) != cutoff.isoformat():
-            raise StateMismatchError(f"{self._folder} holds totals up to {pinned}, not up to {cutoff.isoformat()}")
+            raise StateMismatchError(f"{self._table.folder} holds totals up to {pinned}, not {cutoff.isoformat()}")
 
 
 class PurchaseFeatureStream:
@@ -71,11 +70,13 @@ class PurchaseFeatureStream:
     def __init__(self, campaign: Campaign, folder: str) -> None:
         self._campaign = campaign
         self._folder = folder
-        self._state = PurchaseState(campaign.spark, child(folder, "state"), campaign.cutoff, campaign.settings.windows)
+        state_dir = child(folder, "purchase_state")
+        self._state = PurchaseState(campaign.spark, state_dir, campaign.cutoff, campaign.settings.windows)
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume folding batches into the state."""
-        return start_query(client_history(purchases, self._state.cutoff), self._fold, self._folder, every)
+        history = client_history(purchases, self._state.cutoff)
+        return start_query(history, self._fold, self._state.table.folder, every)
 
     def write_features(self) -> DataFrame:
         """Write the features as of the last finished batch as Parquet, and return them."""

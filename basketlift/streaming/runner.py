@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from basketlift.errors import StateMismatchError
 from basketlift.functions.frames import small_table
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources import files
-from basketlift.sources.files import child
 from basketlift.sources.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -39,14 +39,18 @@ def parquet_stream(
 
 
 def start_query(
-    rows: DataFrame, write_batch: BatchWriter, folder: str, every: str | None, output_mode: str = "append"
+    rows: DataFrame, write_batch: BatchWriter, table_path: str, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Hand each batch to `write_batch`, which must do no harm when a restart offers the same batch again.
 
-    With `every`, such as "10 minutes", the query keeps running. Otherwise it ends once it has caught up.
+    The checkpoint lies beside the table that the batches go to. With `every`, such as "10 minutes", the query
+    keeps running; otherwise it ends once it has caught up.
     """
+    checkpoint = f"{table_path}_checkpoint"
+    if files.exists(rows.sparkSession, table_path) and not files.exists(rows.sparkSession, checkpoint):
+        raise StateMismatchError(f"{table_path} has lost its checkpoint, so new batches would be taken for replays")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", child(folder, "checkpoint"))
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(write_batch).trigger(**trigger).start()
 
 
@@ -64,7 +68,7 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def start_aggregation(
-    aggregated: DataFrame, table: VersionedTable, folder: str, every: str | None, output_mode: str
+    aggregated: DataFrame, table: VersionedTable, every: str | None, output_mode: str
 ) -> StreamingQuery:
     """Keep `table` equal to a streaming aggregation: replaced in 'complete' mode, upserted in 'update' mode."""
 
@@ -77,7 +81,7 @@ def start_aggregation(
         else:
             table.add(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), batch_id)
 
-    return start_query(aggregated, write_batch, folder, every, output_mode)
+    return start_query(aggregated, write_batch, table.folder, every, output_mode)
 
 
 def newest_per_key(*key: str) -> Callable[[DataFrame], DataFrame]:

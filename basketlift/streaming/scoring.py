@@ -19,7 +19,6 @@ class UpliftScoringStream:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
         self._scores = child(folder, "scores")
 
     def start(
@@ -35,7 +34,7 @@ class UpliftScoringStream:
             scored = model.transform(fill_gaps(attach_features(clients, known)))
             append_batch(scored.select("client_id", "uplift_score"), batch_id, self._scores)
 
-        return start_query(arrivals.select("client_id").dropna(), score_batch, self._folder, every)
+        return start_query(arrivals.select("client_id").dropna(), score_batch, self._scores, every)
 
     def read(self) -> DataFrame:
         """All scores so far."""

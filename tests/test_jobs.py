@@ -187,6 +187,12 @@ def test_late_deliveries_count_once_in_any_order_and_survive_a_stop(spark, odd_d
         PurchaseFeatureTable(Campaign(spark, odd_dir, Settings(windows=(14,))), str(tmp_path))
 
 
+def test_deliveries_too_large_to_broadcast_give_the_same_table(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(late_purchases, "MAX_BROADCAST_IDS", 1)
+    merged = late_purchases.merge_late_purchases(Campaign(spark, odd_dir), str(tmp_path))
+    assert_same_rows(merged, run_sql(FEATURES_WITH_LATE_LINES, odd_dir))
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -197,3 +203,5 @@ def test_every_command_explains_itself(command, capsys):
 def test_bad_input_ends_a_command_with_one_line(spark, tmp_path, capsys):
     assert main(["profile", f"--input-dir={tmp_path}", f"--report-dir={tmp_path}/reports"]) == 2
     assert f"there is no {tmp_path}/{FileNames().clients}" in capsys.readouterr().err
+    assert main(["train", f"--feature-dir={tmp_path}", f"--output-dir={tmp_path}"]) == 2
+    assert "train_features" in capsys.readouterr().err

@@ -41,7 +41,7 @@ def bumpy_run(landing, out):
     def run(start: Callable[[], StreamingQuery], land_wave: Callable[[int], None]) -> None:
         land_wave(0)
         start().awaitTermination()
-        for commit in Path(out, "checkpoint", "commits").iterdir():
+        for commit in Path(out).glob("*_checkpoint/commits/*"):
             commit.unlink()
         land_wave(1)
         resumed = start()
@@ -127,4 +127,19 @@ def test_csv_ingest(spark, table, landing, out, bumpy_run):
         "2024-03-01": [6, 4, 1, 597],
         "None": [5, 3, 3, 30],
     }
-    assert Path(out, "records", "purchase_date=2024-03-01").is_dir()
+    assert Path(out, "landed_purchases", "purchase_date=2024-03-01").is_dir()
+
+
+def test_streams_share_a_folder_but_never_a_checkpoint(spark, landing, out, halves):
+    halves("purchases")(0)
+    purchases = parquet_stream(spark, str(landing), schemas.PURCHASES)
+    totals, monitor = PurchaseTotalsStream(spark, out), MissingValueMonitor(spark, out)
+    totals.start(purchases, CUTOFF).awaitTermination()
+    monitor.start(purchases).awaitTermination()
+    assert not totals.read().isEmpty() and not monitor.read().isEmpty()
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, landing, out):
+    Path(out, "missing_by_day").mkdir(parents=True)
+    with pytest.raises(StateMismatchError, match="lost its checkpoint"):
+        MissingValueMonitor(spark, out).start(parquet_stream(spark, str(landing), schemas.PURCHASES))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketlift.errors import InvalidTreatmentError
+from basketlift.errors import InputError, InvalidTreatmentError
 from basketlift.functions import frames
 from basketlift.operators import ranking, uplift_metrics
 from basketlift.operators.ranking import rank_by_score
@@ -36,6 +36,12 @@ def test_the_size_of_the_top_is_a_floored_double_product(spark):
     assert uplift_metrics.top_audience(clients, 0.29).count() == 28
 
 
+@pytest.mark.parametrize("share", [0, 30])
+def test_a_share_outside_zero_to_one_is_refused(scored, share):
+    with pytest.raises(InputError, match="share of clients"):
+        uplift_metrics.top_audience(scored, share)
+
+
 @pytest.mark.parametrize(("size", "expected"), [(0, (0, 0.0, 0.0, None)), (1, (1, 1.0, 0.0, 0.0))])
 def test_fewer_than_two_clients_have_no_area(scored, size, expected):
     assert uplift_metrics.curve_metrics(uplift_metrics.qini_curve(scored.limit(size))).collect() == [expected]
