@@ -31,9 +31,12 @@ def numeric_columns(table: DataFrame) -> list[str]:
 
 
 def stack(table: DataFrame, names: Sequence[str], keep: Sequence[str] = (), as_type: str = "double") -> DataFrame:
-    """Turn the named columns into (`feature`, `value`) rows, so that one narrow aggregation serves them all."""
-    kept = [quoted(name) for name in keep]
-    values = [f"CAST({quoted(name)} AS {as_type}) AS {quoted(name)}" for name in names]
+    """Turn the named columns into (`feature`, `value`) rows, so that one narrow aggregation serves them all.
+
+    NaN becomes null, since Spark would take it for the largest number.
+    """
+    typed = "nanvl(double({0}), NULL) AS {0}" if as_type == "double" else f"CAST({{0}} AS {as_type}) AS {{0}}"
+    kept, values = [quoted(name) for name in keep], [typed.format(quoted(name)) for name in names]
     return table.selectExpr(*kept, *values).unpivot(kept, None, "feature", "value")
 
 

@@ -19,7 +19,7 @@ def correlation_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
     serves all pairs, and each task sends on only one partial result per pair.
     """
     pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(range(len(names)), 2))
-    rows = table.select(F.array(*(column(name).cast("double") for name in names)).alias("row"))
+    rows = table.select(F.array(*(F.nanvl(column(name).cast("double"), F.lit(None)) for name in names)).alias("row"))
     # A row without values gives every pair its line in the result, even for an empty table.
     rows = rows.union(small_table(table.sparkSession, [(None,)], "row array<double>"))
     complete = rows.selectExpr("row", f"inline(array({pairs}))").selectExpr(

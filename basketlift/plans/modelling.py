@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.campaign import Campaign
 from basketlift.functions.frames import numeric_columns
-from basketlift.jobs.features import write_splits
-from basketlift.jobs.modelling import Training, train_and_score, write_submission
+from basketlift.jobs.end_to_end import raw_to_submission
+from basketlift.jobs.features import read_features, write_splits
+from basketlift.jobs.modelling import Training, read_submission, train_and_score, write_submission
 from basketlift.models import encoding, propensity, validation
 from basketlift.models.logistic import ResponseModel
 from basketlift.models.uplift import UpliftModel, training_rows
@@ -85,6 +86,15 @@ def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir).train_scores
 
 
+def raw_to_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all stages in two sittings, pausing after the features; return the submission with receipts and spend."""
+    output_dir = new_folder(spark, "run")
+    raw_to_submission(Campaign(spark, data_dir), output_dir, stop_after="features")
+    raw_to_submission(Campaign(spark, data_dir), output_dir)
+    scored = attach_features(read_submission(spark, output_dir), split_rows(read_features(spark, output_dir), TEST))
+    return scored.select("client_id", "transaction_cnt", "total_spent", "uplift_score")
+
+
 def cross_validated_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of the train clients, with the metrics of each of five folds."""
     return validation.cross_validate(Campaign(spark, data_dir).feature_store())

@@ -109,7 +109,8 @@ WITH split AS (
             if(regexp_full_match(cell, '".*"'), replace(cell[2:-2], '""', '"'), cell)
             FOR cell IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ]
-        FOR line IN regexp_split_to_array(coalesce(content, ''), '\r?\n') IF regexp_matches(line, '\S')
+        FOR line IN regexp_split_to_array(ltrim(coalesce(content, ''), chr(65279)), '\r?\n')
+        IF regexp_matches(line, '\S')
     ] AS lines
     FROM {table}
 ), files AS (

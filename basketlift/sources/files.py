@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,13 +15,13 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob pattern, if any does."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location)
     return matches[-1].getPath().toString() if matches else None
 
@@ -33,7 +34,7 @@ def input_files(table: DataFrame) -> list[str]:
 
 def signature(spark: SparkSession, path: str) -> str:
     """Size, file count and modification time of a file or folder: changes when its content is replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     content = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return f"{path}: {content.getLength()} bytes in {content.getFileCount()} files, modified {modified}"
@@ -41,7 +42,7 @@ def signature(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -51,7 +52,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing the content of an earlier one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -63,11 +64,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small file that appears complete or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"could not create {path}; is another job writing to the same folder?")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` and `Path` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

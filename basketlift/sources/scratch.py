@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.errors import InputError
-from basketlift.sources.files import child
+from basketlift.sources.files import child, locate
 
 _choosing_folder = threading.Lock()
 
@@ -38,7 +38,12 @@ def materialize(table: DataFrame) -> DataFrame:
 
 
 def materialize_columnar(table: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: for large tables whose readers each need only a few columns."""
+    """Like `materialize`, but as Parquet: for large tables whose readers each need only a few columns.
+
+    The copy goes to a folder made for it here, which is removed when the application ends.
+    """
     path = new_folder(table.sparkSession, "table")
     table.write.parquet(path)
+    file_system, location = locate(table.sparkSession, path)
+    file_system.deleteOnExit(location)
     return table.sparkSession.read.schema(table.schema).parquet(path)

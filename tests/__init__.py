@@ -1,0 +1,5 @@
+"""Tests. Their matrices are tiny, and NumPy's worker threads would only compete with Spark's."""
+
+import os
+
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

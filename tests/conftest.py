@@ -15,12 +15,16 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session in a time zone with daylight saving, on which no result may depend.
+
+    The tables are too small for the JVM's optimising compiler to pay off, so only the quick one runs.
+    """
     session = get_session(
         "basketlift tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -34,6 +34,7 @@ PURCHASE_FILES = {
     "damaged.csv": f"{PURCHASE_HEADER}\n" + 'c3,t3,2024-02-30,"12,50",3 pcs,1e999,null, 1.5e1 ,007,"",.5,5.,0x10\n' * 2,
     "joined.csv": f"{PURCHASE_HEADER}\n{PURCHASE_RECORD}\n{PURCHASE_HEADER}\n{PURCHASE_HEADER}\n",
     "header only.csv": PURCHASE_HEADER,
+    "byte order mark.csv": f"\ufeff{PURCHASE_HEADER}\n",
     "narrow.csv": "store_id,client_id\ns1,c1\ns2,c2\n",
     "headless.csv": PURCHASE_RECORD,
     "blank.csv": "\n  \n",

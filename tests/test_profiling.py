@@ -59,7 +59,8 @@ def test_first_rows_skips_absent_columns(spark):
 
 
 def test_summary_keeps_precision_far_from_zero_and_lists_groups_without_values(table):
-    rows = table("arm int, x double", *((1, 1e12 + x) for x in (1, 2, 3, 10)), (0, None), (2, 0.1), (None, 5))
+    far_away = [(1, 1e12 + x) for x in (1, 2, 3, 10)]
+    rows = table("arm int, x double", *far_away, (1, np.nan), (0, None), (2, 0.1), (None, 5))
     none, far, one = sorted(Distributions(rows, ["x"], by=["arm"]).summary().collect())
     assert none == ("x", 0, 0, *[None] * 7)
     assert (far.mean, far.std, far.p75) == (1e12 + 4, pytest.approx(np.std([1, 2, 3, 10], ddof=1)), 1e12 + 4.75)
