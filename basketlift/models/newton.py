@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
 from basketlift.models import blocks
@@ -94,5 +95,7 @@ def _one_pass(packed: DataFrame, n_tasks: int, descents: Mapping[int, _Descent])
     sums = packed.mapInArrow(partial(blocks.loss_sums, candidates=candidates), blocks.SUMS_SCHEMA)
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
-        sums = sums.repartition(n_tasks).mapInArrow(blocks.add_sums, blocks.SUMS_SCHEMA)
+        # Routed by sender rather than dealt out in turn, so that a retried task's sums go where they went before.
+        routed = sums.withColumn("receiver", F.spark_partition_id() % n_tasks).repartitionById(n_tasks, "receiver")
+        sums = routed.mapInArrow(blocks.add_sums, blocks.SUMS_SCHEMA)
     return dict(blocks.unpack(blocks.add_sums(sums.toArrow().to_batches())))

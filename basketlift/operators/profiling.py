@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.columns import column, or_zero, quoted
-from basketlift.functions.frames import numeric_columns, small_table, stack, union_all, with_every_feature
+from basketlift.functions.frames import numeric_columns, small_table, stack, union_all
 
 
 def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,15 +41,17 @@ def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
     Columns of one type, whatever their table, share an aggregation over narrow (column, value) rows. A
     `count_distinct` per column would instead shuffle rows as wide as the table once for each column.
     """
-    declared, cells_by_type = [], defaultdict(list)
-    for name, table in tables.items():
-        tagged_by_type = defaultdict(list)
-        for position, field in enumerate(table.schema, start=1):
-            tagged_by_type[field.dataType].append(f"{len(declared)}, {quoted(field.name)}")
-            declared.append((len(declared), name, field.name, position, field.dataType.simpleString()))
-        for data_type, tagged in tagged_by_type.items():
-            cells = table.selectExpr(f"stack({len(tagged)}, {', '.join(tagged)}) AS (id, value)")
-            cells_by_type[data_type].append(cells)
+    declared = [
+        (table_name, name, position, data_type)
+        for table_name, table in tables.items()
+        for position, (name, data_type) in enumerate(table.dtypes, start=1)
+    ]
+    ids = {(table_name, name): number for number, (table_name, name, *_) in enumerate(declared)}
+    cells_by_type = defaultdict(list)
+    for table_name, table in tables.items():
+        for data_type, names in _by_type(table, table.columns).items():
+            tagged = ", ".join(f"{ids[table_name, name]}, {quoted(name)}" for name in names)
+            cells_by_type[data_type].append(table.selectExpr(f"stack({len(names)}, {tagged}) AS (id, value)"))
 
     distinct_cells = [
         union_all(cells)
@@ -58,7 +61,7 @@ def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
         for cells in cells_by_type.values()
     ]
     schema = "id int, table_name string, column_name string, position int, dtype string"
-    columns = small_table(distinct_cells[0].sparkSession, declared, schema)
+    columns = small_table(distinct_cells[0].sparkSession, [(ids[row[:2]], *row) for row in declared], schema)
     counts = (
         union_all([*distinct_cells, columns.select("id")])
         .groupBy("id")
@@ -94,23 +97,19 @@ def constant_columns(table: DataFrame, scopes: Mapping[str, Column] | None = Non
     """
     scopes = scopes or {"all": F.lit(True)}
     names = numeric_columns(table)
-    membership = {f"_in_{index}": rows for index, rows in enumerate(scopes.values())}
-
-    def verdict(member: str) -> Column:
-        low, high = F.min(F.when(F.col(member), F.col("low"))), F.max(F.when(F.col(member), F.col("high")))
-        varies = (low < high) | (low.isNotNull() & F.bool_or(F.col(member) & F.col("has_null")))
-        return F.coalesce(varies, F.lit(False)).alias(member)
-
-    varying = union_all(
-        values.groupBy("feature", *membership)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.bool_or(F.isnull("value")).alias("has_null"))
-        .transform(with_every_feature, [name for name in names if table.schema[name].dataType == data_type])
-        .groupBy("feature")
-        .agg(*map(verdict, membership))
-        for data_type, values in _stacked_by_type(table.withColumns(membership), names, keep=list(membership))
+    own_scopes = F.array_compact(F.array(*(F.when(rows, scope) for scope, rows in scopes.items())))
+    scoped = table.withColumn("_scope", F.explode(own_scopes))
+    varies = F.expr("min(value) < max(value) OR count(value) NOT IN (0, count(*))").alias("varies")
+    verdicts = [
+        stack(scoped, same_type, ["_scope"], data_type).groupBy("_scope", "feature").agg(varies)
+        for data_type, same_type in _by_type(table, names).items()
+    ]
+    every_pair = small_table(table.sparkSession, product(scopes, names), "_scope string, feature string")
+    return (
+        union_all([*verdicts, every_pair.withColumn("varies", F.lit(False))])
+        .groupBy(F.col("_scope").alias("scope"), "feature")
+        .agg((~F.bool_or("varies")).alias("is_constant"))
     )
-    constant = [(~F.col(member)).alias(scope) for scope, member in zip(scopes, membership)]
-    return varying.unpivot("feature", constant, "scope", "is_constant").select("scope", "feature", "is_constant")
 
 
 def first_rows(table: DataFrame, order: Sequence[Column | str], names: Sequence[str], size: int) -> DataFrame:
@@ -121,9 +120,9 @@ def first_rows(table: DataFrame, order: Sequence[Column | str], names: Sequence[
     return numbered.select((F.col("pos") + 1).alias("position"), "col.row.*")
 
 
-def _stacked_by_type(table: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> Iterator[tuple]:
-    """Each data type among the named columns, with those columns stacked; values keep their type."""
-    schema = table.schema
-    for data_type in dict.fromkeys(schema[name].dataType for name in names):
-        same_type = [name for name in names if schema[name].dataType == data_type]
-        yield data_type, stack(table, same_type, keep, data_type.simpleString())
+def _by_type(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
+    """The named columns by SQL type name. Stacked type by type, values are compared without any conversion."""
+    types, groups = dict(table.dtypes), defaultdict(list)
+    for name in names:
+        groups[types[name]].append(name)
+    return groups

@@ -19,10 +19,13 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 BATCH_COLUMN = "batch_id"
 
+# By default Spark passes over a new file that was last modified a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes all new files in one batch, or at most `files_per_batch` of them."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 

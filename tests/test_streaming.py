@@ -1,5 +1,6 @@
 """Every stream ends up equal to its batch counterpart, although it is stopped, restarted and made to replay."""
 
+import os
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -130,6 +131,16 @@ def test_csv_ingest(spark, table, landing, out, bumpy_run):
     assert Path(out, "landed_purchases", "purchase_date=2024-03-01").is_dir()
 
 
+def test_a_file_written_long_ago_is_loaded_when_it_lands(spark, landing, out):
+    job = PurchaseCsvStream(spark, str(landing), out)
+    (landing / "new.csv").write_text(PURCHASE_FILES["plain.csv"])
+    job.start().awaitTermination()
+    (landing / "old.csv").write_text(PURCHASE_FILES["plain.csv"])
+    os.utime(landing / "old.csv", (1e9, 1e9))
+    job.start().awaitTermination()
+    assert dict(job.read().groupBy("file_name").count().collect()) == {"new.csv": 2, "old.csv": 2}
+
+
 def test_streams_share_a_folder_but_never_a_checkpoint(spark, landing, out, halves):
     halves("purchases")(0)
     purchases = parquet_stream(spark, str(landing), schemas.PURCHASES)
