@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -46,4 +47,5 @@ def publish(spark: SparkSession, reports: Mapping[str, Report], report_dir: str)
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the output of `write_csv` back exactly: empty text stays apart from null, and line breaks survive."""
     reader = spark.read.schema(schema).options(timestampNTZFormat=WRITTEN_TIME_FORMAT, **CSV_DIALECT)
-    return reader.csv(path, nullValue="\0", multiLine=True, mode="FAILFAST")
+    # Unquoted empty cells are null in any case. With a null marker that never occurs, quoted ones stay empty text.
+    return reader.csv(path, nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")

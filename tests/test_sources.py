@@ -80,7 +80,8 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_written_csv_reads_back_exactly(table, tmp_path):
-    rows = table("id string, score double", *((text, 0.1 + 0.2) for text in ["", None, " a ", "NA", 'x,"y"\n\\']))
+    ids = ["", None, " a ", "NA", 'x,"y"\n\\', "a\r\nb", "\0", "#1"]
+    rows = table("id string, score double", *((text, 0.1 + 0.2) for text in ids))
     assert_same_rows(write_csv(rows, str(tmp_path / "out")), rows, atol=0)
 
 
