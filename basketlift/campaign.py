@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.operators.clients import client_features, infer_cutoff
 from basketlift.operators.experiment import experiment_frame
 from basketlift.operators.feature_store import ROW_COLUMNS, attach_features, campaign_clients, fill_gaps
-from basketlift.operators.purchase_features import (
-    MIX_FEATURES,
-    purchase_feature_names,
-    purchase_features,
-    require_history,
-)
+from basketlift.operators.purchase_features import MIX_FEATURES, purchase_feature_names, purchase_features
+from basketlift.operators.purchase_lines import require_history, require_unique_products
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.tables import CAMPAIGN_TABLES, RawTables
@@ -51,12 +47,15 @@ class Campaign:
     def purchase_features(self, names: Sequence[str] | None = None) -> DataFrame:
         """The named behavioural features of every client with history.
 
-        Without names this is the full set, meant for storing, and raises `EmptyHistoryError` if it would be empty.
+        Without names this is the full set, meant for storing, and the input is checked first: there must be some
+        history, and the catalogue must list each product once.
         """
-        if names is None:
-            require_history(self.raw.purchases, self.cutoff)
+        purchases, cutoff = self.raw.purchases, self.cutoff
         products = self.raw.products if names is None or set(names) & set(MIX_FEATURES) else None
-        return purchase_features(self.raw.purchases, products, self.cutoff, self.settings.windows, names)
+        if names is None:
+            checks = [partial(require_history, purchases, cutoff), partial(require_unique_products, products)]
+            concurrently(self.spark, checks)
+        return purchase_features(purchases, products, cutoff, self.settings.windows, names)
 
     def feature_store(self, names: Sequence[str] | None = None, filled: bool = True) -> DataFrame:
         """A row per train and test client with labels, split and the named features, by default all.

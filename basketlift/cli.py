@@ -44,6 +44,7 @@ OPTIONS = {
     "charts": {"action": "store_true", "help": "also write histograms, densities, box plots and correlations"},
     "c": {"type": float, "default": 1.0, "help": "inverse strength of the penalty"},
     "folds": {"type": int, "default": 5, "help": "number of cross-validation folds"},
+    "score_column": {"default": "score", "help": "column to rank by, highest first"},
     "share": {"type": float, "default": STANDARD_SHARE, "help": "share of clients to contact"},
     "stop_after": {"choices": end_to_end.STAGE_NAMES, "help": "last stage to run"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
@@ -72,6 +73,11 @@ def profile(spark: SparkSession, settings: Settings, input_dir, report_dir) -> N
     reports.profile_raw_tables(Campaign(spark, input_dir, settings), report_dir)
 
 
+def audit(spark: SparkSession, settings: Settings, input_dir, report_dir) -> None:
+    """Profile the purchase log, and audit its keys, the cutoff and the receipt amounts."""
+    reports.audit_purchases(Campaign(spark, input_dir, settings), report_dir).show(truncate=False)
+
+
 def report_experiment(spark: SparkSession, settings: Settings, input_dir, report_dir, charts) -> None:
     """Publish the reports on arm sizes, conversion and balance."""
     reports.report_experiment(Campaign(spark, input_dir, settings), report_dir, charts).show()
@@ -117,6 +123,12 @@ def score(spark: SparkSession, settings: Settings, feature_dir, model_dir, outpu
     modelling.score_with_saved_model(spark, feature_dir, model_dir, output_dir, settings)
 
 
+def report_ranking(spark: SparkSession, settings: Settings, input_dir, report_dir, score_column) -> None:
+    """Publish how well a score in the scored clients table ranks them."""
+    scored = Campaign(spark, input_dir, settings).raw.standard("scored_clients")
+    reports.report_ranking(scored, report_dir, score_column).show()
+
+
 def audience(spark: SparkSession, settings: Settings, output_dir, share) -> None:
     """Write the contact list from the submission in the same folder."""
     modelling.export_audience(modelling.read_submission(spark, output_dir), output_dir, share, "uplift_score", settings)
@@ -170,9 +182,9 @@ def monitor_experiment(
 
 
 COMMANDS = (
-    run_all, ingest_csv, validate_csv, profile, report_experiment,
+    run_all, ingest_csv, validate_csv, profile, audit, report_experiment,
     build_features, report_features, split_features, backfill, merge_late,
-    train, validate_model, score, audience,
+    train, validate_model, score, report_ranking, audience,
     stream_csv, stream_features, stream_totals, stream_scores, monitor_missing, monitor_experiment,
 )
 

@@ -28,7 +28,7 @@ class PurchaseFeatureTable:
     A delivery is first committed to the tallies under its name, which is what makes it count once. The features
     then catch up: the delivery's clients are recomputed from their tallies, all others are carried over, and every
     segment flag is set against the new thresholds. A stop at any point leaves the last feature table readable,
-    and the next call finishes the work.
+    and the next call finishes the work. The catalogue is taken to stay the same throughout.
     """
 
     def __init__(self, campaign: Campaign, folder: str) -> None:
@@ -81,7 +81,7 @@ class PurchaseFeatureTable:
         All clients are then recomputed. Picking out the changed ones by a shuffle would move as many tallies as
         that does, and send all those of the heaviest card to one task.
         """
-        new_days = Tallies.from_stacked(self._state.table.read_unmerged(after_version)).days
+        new_days = Tallies.from_stacked(self._state.table.written_after(after_version)).days
         return F.broadcast(new_days.select("client_id")) if new_days.count() <= MAX_BROADCAST_IDS else None
 
     def _recomputed(self, only: DataFrame | None) -> DataFrame:

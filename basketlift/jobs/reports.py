@@ -1,4 +1,4 @@
-"""The published reports: on the raw tables, on the experiment, and on the feature store."""
+"""The published reports: on the raw tables, the experiment, the feature store, and a ranking of clients."""
 
 from __future__ import annotations
 
@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from basketlift.campaign import Campaign
 from basketlift.functions.aggregates import CONTROL, TREATED, in_arm
+from basketlift.functions.frames import numeric_columns, require_columns
 from basketlift.jobs.features import build_feature_store
-from basketlift.operators import experiment, profiling
-from basketlift.operators.bootstrap import conversion_interval
+from basketlift.operators import audits, experiment, profiling, uplift_metrics
+from basketlift.operators.bootstrap import conversion_interval, uplift_at_k_interval
 from basketlift.operators.correlation import correlation_matrix
 from basketlift.operators.distributions import Distributions
 from basketlift.operators.experiment import COVARIATES
 from basketlift.operators.feature_store import TRAIN, split_rows, store_sample
 from basketlift.operators.purchase_features import MAIN_FEATURES, with_money_in_cents
+from basketlift.operators.purchase_lines import client_history
 from basketlift.operators.segments import SEGMENTS, segment_counts
-from basketlift.sources.sinks import Report, publish
-from basketlift.sources.tables import SMALL_TABLES
+from basketlift.operators.sketches import approx_qini_curve
+from basketlift.operators.uplift_metrics import BUDGETS, LABELLED_CLIENT
+from basketlift.sources.files import child
+from basketlift.sources.sinks import Report, publish, write_parquet
+from basketlift.sources.tables import CAMPAIGN_TABLES, SMALL_TABLES
 
 
 def profile_raw_tables(campaign: Campaign, report_dir: str) -> DataFrame:
@@ -39,6 +44,26 @@ def profile_raw_tables(campaign: Campaign, report_dir: str) -> DataFrame:
     return written["data_dictionary"].drop("position").join(written["table_profiles"], "table_name")
 
 
+def audit_purchases(campaign: Campaign, report_dir: str) -> DataFrame:
+    """Profile the purchase log and check what the features assume of it; returns the key coverage.
+
+    Besides the CSV reports, `receipt_spend_audit` is written as Parquet, since it has a row per client.
+    """
+    raw = campaign.raw
+    raw.open_all(CAMPAIGN_TABLES)
+    purchases, cutoff = raw.purchases, campaign.cutoff
+    coverage = audits.campaign_key_coverage(raw.clients, raw.products, purchases, raw.uplift_train, raw.uplift_test)
+    reports: dict[str, Report] = {
+        "key_coverage": (coverage, ["relation"]),
+        "cutoff_audit": (audits.cutoff_audit(raw.clients, purchases, cutoff), ["cutoff"]),
+        "purchase_dictionary": (profiling.data_dictionary({"purchases": purchases}), ["position"]),
+        "purchase_summary": (Distributions(purchases, numeric_columns(purchases)).summary(), ["feature"]),
+    }
+    spend = audits.receipt_spend_audit(client_history(purchases, cutoff))
+    write_parquet(campaign.settings.columns.to_own(spend), child(report_dir, "receipt_spend_audit"))
+    return publish(campaign.spark, reports, report_dir)["key_coverage"]
+
+
 def report_experiment(campaign: Campaign, report_dir: str, charts: bool = False) -> DataFrame:
     """Write the reports on data quality, arm sizes, conversion and balance; with `charts`, also the chart data.
 
@@ -108,5 +133,17 @@ def report_features(campaign: Campaign, feature_dir: str, report_dir: str, chart
     return publish(campaign.spark, reports, report_dir)["feature_summary_stats"]
 
 
+def report_ranking(scored: DataFrame, report_dir: str, score: str = "score") -> DataFrame:
+    """Write how well a score ranks the clients of a finished campaign; returns its uplift at 30% and AUUC."""
+    require_columns(scored, [*LABELLED_CLIENT, score], "the scored clients")
+    reports: dict[str, Report] = {
+        "ranking_quality": (uplift_metrics.ranking_quality(scored, score), ["n"]),
+        "uplift_at_k": (uplift_at_k_interval(scored, BUDGETS, score), ["k"]),
+        "uplift_by_decile": (uplift_metrics.uplift_by_decile(scored, score), ["decile"]),
+        "qini_points": (approx_qini_curve(scored, score), ["point"]),
+    }
+    return publish(scored.sparkSession, reports, report_dir)["ranking_quality"]
+
+
 def _correlations(table: DataFrame, names: Sequence[str]) -> Report:
     return correlation_matrix(table, names), ["feature_a", "feature_b"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
 from basketlift.functions.aggregates import CONTROL, TREATED
-from basketlift.functions.frames import union_all
+from basketlift.functions.frames import broadcast_if_small, union_all
 from basketlift.models.logistic import ResponseModel, fit_response_models
 from basketlift.models.uplift import UpliftModel, training_rows
 from basketlift.operators.feature_store import model_inputs
@@ -50,7 +50,7 @@ def cross_validate(store: DataFrame, n_folds: int = 5, c: float = 1.0) -> DataFr
 
     scored = materialize(union_all(map(scores, folds)))
     quality = ranking_quality(scored, "uplift_score", by=["fold"]).drop("n")
-    return scored.join(F.broadcast(quality), "fold").select(*scored.columns, "uplift_at_30", "auuc")
+    return scored.join(broadcast_if_small(quality), "fold").select(*scored.columns, "uplift_at_30", "auuc")
 
 
 def penalty_search(store: DataFrame, strengths: Sequence[float] = PENALTY_GRID) -> DataFrame:

@@ -12,6 +12,16 @@ from basketlift.functions.columns import cents, or_zero
 from basketlift.functions.dates import wall_clock
 from basketlift.functions.frames import union_all
 
+# The (source, target) pairs of tables that the feature store combines by client.
+CLIENT_RELATIONS = (
+    ("purchases", "clients"),
+    ("train", "clients"),
+    ("test", "clients"),
+    ("train", "purchases"),
+    ("test", "purchases"),
+    ("train", "test"),
+)
+
 
 def key_coverage(tables: Mapping[str, DataFrame], key: str, relations: Sequence[tuple[str, str]]) -> DataFrame:
     """For each (source, target) pair of table names, how many source rows find their key in the target.
@@ -41,6 +51,17 @@ def key_coverage(tables: Mapping[str, DataFrame], key: str, relations: Sequence[
     return per_key.agg(report.alias("report")).select(F.inline("report"))
 
 
+def campaign_key_coverage(
+    clients: DataFrame, products: DataFrame, purchases: DataFrame, train: DataFrame, test: DataFrame
+) -> DataFrame:
+    """`key_coverage` of every join that the feature store makes, and of train against test."""
+    by_product = {"purchases": purchases, "products": products}
+    by_client = {"purchases": purchases, "clients": clients, "train": train, "test": test}
+    return key_coverage(by_product, "product_id", [("purchases", "products")]).unionByName(
+        key_coverage(by_client, "client_id", CLIENT_RELATIONS)
+    )
+
+
 def cutoff_audit(clients: DataFrame, purchases: DataFrame, cutoff: datetime) -> DataFrame:
     """One row: the lines on either side of the cutoff, and the redemption dates that are late or impossible."""
     time, redeemed, moment = F.col("transaction_datetime"), F.col("first_redeem_date"), wall_clock(cutoff)

@@ -8,10 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.errors import EmptyHistoryError
 from basketlift.functions.columns import cents
 from basketlift.functions.dates import wall_clock, whole_days
-from basketlift.operators.purchase_lines import client_history
 from basketlift.operators.segments import SEGMENTS, segment_thresholds, with_segment_flags
 from basketlift.operators.tallies import summarise_clients, tally_lines
 from basketlift.settings import DEFAULT_SETTINGS
@@ -65,14 +63,6 @@ def purchase_feature_names(windows: Sequence[int]) -> list[str]:
     return [*LIFETIME_FEATURES, *window_feature_names(windows), *logs, *trend, *SEGMENTS]
 
 
-def require_history(purchases: DataFrame, cutoff: datetime) -> None:
-    """Raise `EmptyHistoryError` unless some client bought before the cutoff. Stops reading at the first such line."""
-    if client_history(purchases, cutoff).isEmpty():
-        raise EmptyHistoryError(
-            f"no client has a purchase before the cutoff {cutoff}; is the cutoff too early, or are times unreadable?"
-        )
-
-
 def purchase_features(
     purchases: DataFrame,
     products: DataFrame | None,

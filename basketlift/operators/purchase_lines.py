@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.errors import EmptyHistoryError, InputError
 from basketlift.functions.columns import or_zero
 from basketlift.functions.dates import wall_clock, whole_days
 from basketlift.sources.schemas import PRODUCTS
@@ -24,6 +25,21 @@ def client_history(purchases: DataFrame, cutoff: datetime) -> DataFrame:
     return before_cutoff(purchases, cutoff).where(F.isnotnull("client_id"))
 
 
+def require_history(purchases: DataFrame, cutoff: datetime) -> None:
+    """Raise `EmptyHistoryError` unless some client bought before the cutoff. Stops reading at the first such line."""
+    if client_history(purchases, cutoff).select("client_id").first() is None:
+        raise EmptyHistoryError(
+            f"no client has a purchase before the cutoff {cutoff}; is the cutoff too early, or are times unreadable?"
+        )
+
+
+def require_unique_products(products: DataFrame) -> None:
+    """Raise `InputError` if the catalogue lists a product twice, which would count its lines twice."""
+    repeated = products.groupBy("product_id").count().where("count > 1 AND product_id IS NOT NULL").first()
+    if repeated is not None:
+        raise InputError(f"the products table lists {repeated.product_id!r} {repeated['count']} times")
+
+
 def with_product_attributes(rows: DataFrame, products: DataFrame | None) -> DataFrame:
     """Add the category and flags of each row's product; null for an unknown product or an absent attribute.
 

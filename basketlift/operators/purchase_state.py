@@ -38,10 +38,10 @@ class PurchaseState:
         """Store a batch's tallies. A version that is already stored changes nothing."""
         self.table.add(tallies.stacked(), version, {"definition": self._definition, **note})
 
-    def clients(self, products: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    def clients(self, products: DataFrame | None, only: DataFrame | None = None) -> DataFrame:
         """Every feature except the segment flags, for all clients or `only` those whose ids are given."""
-        stored = self.table.read_unmerged()
+        stored = self.table.read()
         if only is not None:
             stored = stored.join(only, "client_id", "left_semi")
-        summary = summarise_clients(Tallies.from_stacked(merge_tallies(stored)), products, self.cutoff, self.windows)
+        summary = summarise_clients(Tallies.from_stacked(stored), products, self.cutoff, self.windows)
         return with_derived_features(summary, self.cutoff)

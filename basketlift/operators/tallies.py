@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketlift.functions.columns import or_zero
@@ -70,11 +70,11 @@ def tally_lines(purchases: DataFrame, cutoff: datetime, windows: Sequence[int])
         f"spent_last_{days}d": F.when(within_days(time, cutoff, days), F.col("purchase_sum")) for days in windows
     }
 
-    def per(member: str):
+    def per(member: str) -> GroupedData:
         return lines.where(F.isnotnull(member)).groupBy("client_id", F.col(member).alias("member"))
 
     return Tallies(
-        days=per("date_only").agg(
+        days=lines.groupBy("client_id", F.col("date_only").alias("member")).agg(
             line_count,
             F.min(time).alias("first_purchase"),
             last_purchase,

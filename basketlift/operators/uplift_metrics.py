@@ -16,6 +16,9 @@ from basketlift.operators.ranking import in_top, rank_by_score
 # The share of clients that a campaign is usually budgeted to contact.
 STANDARD_SHARE = 0.3
 
+# The contact budgets that reports compare.
+BUDGETS = (0.1, 0.2, 0.3, 0.5, 1.0)
+
 LABELLED_CLIENT = ("client_id", "treatment_flg", "target")
 
 

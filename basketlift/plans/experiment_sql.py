@@ -10,6 +10,7 @@ from basketlift.plans.statistics_sql import (
     box_stats,
     correlations,
     densities,
+    every_feature,
     histograms,
     smd,
     stacked,
@@ -39,7 +40,7 @@ GROUP BY treatment_flg"""
 
 OBSERVED_UPLIFT = f"SELECT {ARM_COMPARISON} FROM ({LABELLED_CLIENTS})"
 
-COVARIATE_VALUES = stacked(EXPERIMENT_FRAME, COVARIATES, ["treatment_flg"])
+COVARIATE_VALUES = every_feature(EXPERIMENT_FRAME, COVARIATES, ["treatment_flg"])
 
 COVARIATE_VALUES_BY_ARM = f"FROM ({COVARIATE_VALUES}) WHERE treatment_flg IS NOT NULL"
 

@@ -9,6 +9,7 @@ from basketlift.plans.statistics_sql import (
     box_stats,
     correlations,
     densities,
+    every_feature,
     histograms,
     smd,
     stacked,
@@ -23,31 +24,36 @@ NUMERIC_INPUTS = (*CLIENT_NUMBERS, *purchase_feature_names(DEFAULT_SETTINGS.wind
 STORE_NUMBERS = ("treatment_flg", "target", *NUMERIC_INPUTS)
 
 MAIN_FEATURE_SUMMARY = f"""
-SELECT feature, {SUMMARY_FIGURES} FROM ({stacked(FEATURE_STORE, MAIN_FEATURES)}) GROUP BY feature"""
+SELECT feature, {SUMMARY_FIGURES} FROM ({every_feature(FEATURE_STORE, MAIN_FEATURES)}) GROUP BY feature"""
 
 CLIENT_FEATURE_SUMMARY = f"""
-SELECT feature, sum(copies)::BIGINT AS count, count(*) AS n_unique, first(value ORDER BY copies DESC, value) AS top,
-    max(copies) AS freq
+SELECT feature, sum(copies)::BIGINT AS count, count(value) AS n_unique,
+    first(value ORDER BY copies DESC, value) AS top, nullif(max(copies), 0) AS freq
 FROM (
-    SELECT feature, value, count(*) AS copies
-    FROM ({stacked(CLIENT_FEATURES, ["client_id", "gender"], as_type="VARCHAR")})
+    SELECT feature, value, count(value) AS copies
+    FROM ({every_feature(CLIENT_FEATURES, ["client_id", "gender"], as_type="VARCHAR")})
     GROUP BY ALL
 )
 GROUP BY feature
 UNION ALL BY NAME
-SELECT feature, {SUMMARY_FIGURES} FROM ({stacked(CLIENT_FEATURES, CLIENT_NUMBERS)}) GROUP BY feature"""
+SELECT feature, {SUMMARY_FIGURES} FROM ({every_feature(CLIENT_FEATURES, CLIENT_NUMBERS)}) GROUP BY feature"""
 
 TOP_MISSING_FEATURES = f"""
+WITH store AS ({UNFILLED_FEATURE_STORE})
 SELECT row_number() OVER (ORDER BY count(value), feature)::INT AS position, feature,
-    count(*) - count(value) AS missing, missing / count(*) AS missing_ratio
-FROM ({stacked(UNFILLED_FEATURE_STORE, ["client_id", "dataset_split", "gender", *STORE_NUMBERS], as_type="VARCHAR")})
+    (SELECT count(*) FROM store) - count(value) AS missing,
+    1 - count(value) / (SELECT nullif(count(*), 0) FROM store) AS missing_ratio
+FROM ({every_feature("FROM store", ["client_id", "dataset_split", "gender", *STORE_NUMBERS], as_type="VARCHAR")})
 GROUP BY feature
 QUALIFY position <= 20"""
 
-CONSTANT_FEATURES = f"""
-SELECT coalesce(dataset_split, 'all') AS scope, feature, count(DISTINCT value) <= 1 AS is_constant
-FROM ({stacked(FEATURE_STORE, STORE_NUMBERS, ["dataset_split"])})
-GROUP BY feature, ROLLUP (dataset_split)"""
+CONSTANT_FEATURES = f"WITH store AS ({FEATURE_STORE})" + " UNION ALL ".join(
+    f"""
+SELECT '{scope}' AS scope, feature, count(DISTINCT value) <= 1 AS is_constant
+FROM ({every_feature(f"FROM store WHERE '{scope}' IN ('all', dataset_split)", STORE_NUMBERS)})
+GROUP BY feature"""
+    for scope in ("all", "train", "test")
+)
 
 FEATURE_CORRELATIONS = f"SELECT * EXCLUDE (n) FROM ({correlations(FEATURE_STORE, [*MAIN_FEATURES, *SEGMENTS])})"
 
@@ -76,8 +82,7 @@ FEATURE_BALANCE = f"""
 SELECT feature, avg(value) FILTER (treatment_flg = 1) AS mean_treated,
     avg(value) FILTER (treatment_flg = 0) AS mean_control,
     {smd("value", "treatment_flg = 1", "treatment_flg = 0")} AS smd, coalesce(abs(smd) > 0.1, false) AS imbalanced
-FROM ({stacked(FEATURE_STORE, NUMERIC_INPUTS, ["dataset_split", "treatment_flg"])})
-WHERE dataset_split = 'train'
+FROM ({every_feature(f"FROM ({FEATURE_STORE}) WHERE dataset_split = 'train'", NUMERIC_INPUTS, ["treatment_flg"])})
 GROUP BY feature"""
 
 TRAIN_TEST_BALANCE = f"""
@@ -85,5 +90,5 @@ SELECT feature, avg(value) FILTER (dataset_split = 'train') AS mean_train,
     avg(value) FILTER (dataset_split = 'test') AS mean_test,
     {smd("value", "dataset_split = 'test'", "dataset_split = 'train'")} AS smd,
     coalesce(abs(smd) > 0.1, false) AS shifted
-FROM ({stacked(FEATURE_STORE, NUMERIC_INPUTS, ["dataset_split"])})
+FROM ({every_feature(FEATURE_STORE, NUMERIC_INPUTS, ["dataset_split"])})
 GROUP BY feature"""

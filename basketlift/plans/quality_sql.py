@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from basketlift.functions.csv_text import MISSING_MARKERS
 from basketlift.plans.features_sql import CUTOFF, HISTORY
-from basketlift.plans.statistics_sql import SUMMARY_FIGURES, stacked
+from basketlift.plans.statistics_sql import SUMMARY_FIGURES, every_feature
 from basketlift.sources import schemas
 
 TABLES = {
@@ -47,7 +47,7 @@ SELECT table_name, column_name AS feature, missing / nullif(n_rows, 0) AS missin
 FROM ({DATA_DICTIONARY}) JOIN ({TABLE_OVERVIEW}) USING (table_name)
 WHERE table_name <> 'uplift_test'"""
 
-PURCHASE_NUMBERS = stacked("FROM purchases", [f.name for f in schemas.PURCHASES if f.dataType == schemas.NUMBER])
+PURCHASE_NUMBERS = every_feature("FROM purchases", [f.name for f in schemas.PURCHASES if f.dataType == schemas.NUMBER])
 
 PURCHASE_NUMERIC_SUMMARY = f"SELECT feature, {SUMMARY_FIGURES} FROM ({PURCHASE_NUMBERS}) GROUP BY feature"
 

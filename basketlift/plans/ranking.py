@@ -8,13 +8,10 @@ from basketlift.jobs.modelling import export_audience
 from basketlift.operators import bootstrap, sketches, uplift_metrics
 from basketlift.operators.clients import with_gender_flags
 from basketlift.operators.feature_store import MISSING_TEXT, attach_features
-from basketlift.operators.uplift_metrics import STANDARD_SHARE
+from basketlift.operators.uplift_metrics import BUDGETS, STANDARD_SHARE
 from basketlift.sources.scratch import new_folder
 from basketlift.sources.tables import RawTables
 
-# The contact budgets to compare, as shares of all clients.
-BUDGETS = (0.1, 0.2, 0.3, 0.5, 1.0)
-
 
 def qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra conversions gained by contacting clients in score order, one point per client."""

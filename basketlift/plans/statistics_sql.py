@@ -19,6 +19,11 @@ def stacked(rows: str, names: Sequence[str], keep: Sequence[str] = (), as_type:
     return f"SELECT {''.join(f'{name}, ' for name in keep)}unnest([{cells}], recursive := true) FROM ({rows})"
 
 
+def every_feature(rows: str, names: Sequence[str], keep: Sequence[str] = (), as_type: str = "DOUBLE") -> str:
+    """`stacked` plus a null row per feature, so that grouping lists each feature even if there are no rows."""
+    return f"{stacked(rows, names, keep, as_type)} UNION ALL BY NAME SELECT unnest({list(names)}) AS feature"
+
+
 def smd(value: str, first: str, second: str) -> str:
     """The standardised mean difference between the rows that meet two conditions."""
     return f"""

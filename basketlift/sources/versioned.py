@@ -31,9 +31,10 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table in `folder`, written by one job at a time.
 
-    `merge` reduces rows from several parts to one row per key. It is applied on reading, and on writing once
-    there are `max_parts` parts, so that an update usually costs as much as its own rows. Nothing is ever
-    deleted: folders that the newest commit does not list can be left to a retention rule.
+    `merge` reduces rows from several parts to one row per key, and is applied on reading. To keep the parts few,
+    every 16th update (`fan_in`) also merges the last 16, every 256th the last 256, and so on; a row is thus
+    rewritten only a few times however long the table lives. Nothing is ever deleted: folders that the newest commit
+    does not list can be left to a retention rule.
     """
 
     def __init__(
@@ -41,12 +42,12 @@ class VersionedTable:
         spark: SparkSession,
         folder: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_parts: int = 32,
+        fan_in: int = 16,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._merge = merge
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def head(self) -> Commit | None:
         """The newest commit, if there is one."""
@@ -64,10 +65,10 @@ class VersionedTable:
         rows = self._read_parts(head, head.parts)
         return rows if len(head.parts) == 1 else self._merge(rows)
 
-    def read_unmerged(self, after_version: int = -1) -> DataFrame:
-        """The rows of the current parts, or only of those written after a version."""
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of the parts written after a version, unmerged. Every key changed since then is among them."""
         head = self._required_head()
-        return self._read_parts(head, [part for part in head.parts if part > after_version])
+        return self._read_parts(head, [part for part in head.parts if part > version])
 
     def replace(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
         """Make `rows` the whole table, unless the version is already committed."""
@@ -79,10 +80,14 @@ class VersionedTable:
         head = self.head()
         if head is not None and head.version >= version:
             return
-        earlier_parts = head.parts if head else []
-        if len(earlier_parts) >= self._max_parts:
-            rows, earlier_parts = self._merge(self._read_parts(head, earlier_parts).unionByName(rows)), []
-        self._commit(rows, version, earlier_parts, note)
+        span = 1
+        while (version + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        parts = head.parts if head else []
+        kept = [part for part in parts if part <= version - span]
+        if absorbed := parts[len(kept) :]:
+            rows = self._merge(self._read_parts(head, absorbed).unionByName(rows))
+        self._commit(rows, version, kept, note)
 
     def _commit(self, rows: DataFrame, version: int, earlier_parts: list[int], note: dict | None) -> None:
         rows.write.mode("overwrite").parquet(self._part(version))

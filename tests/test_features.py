@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from basketlift import Campaign, ColumnNames, Settings
-from basketlift.errors import EmptyHistoryError, MissingColumnsError
+from basketlift.errors import EmptyHistoryError, InputError, MissingColumnsError
 from basketlift.operators.audits import receipt_spend_audit
 from basketlift.operators.clients import FALLBACK_CUTOFF, client_features, infer_cutoff
 from basketlift.operators.purchase_features import purchase_feature_names, purchase_features
@@ -160,6 +160,12 @@ def test_a_cutoff_before_all_purchases_fails_clearly(spark, tables):
         Campaign(spark, "unused", Settings(cutoff=datetime(2000, 1, 1)), tables).feature_store()
 
 
+def test_a_product_listed_twice_fails_clearly(spark, tables, products):
+    doubled = products.union(products.where("product_id = 'p2'"))
+    with pytest.raises(InputError, match="'p2' 2 times"):
+        Campaign(spark, "unused", given=tables | {"products": doubled}).purchase_features()
+
+
 def test_receipt_spend_audit(table):
     amounts = [("t1", 10), ("t1", 10), ("t2", 5), ("t2", 7), ("t3", None), (None, 4), (None, 4)]
     lines = table(schemas.PURCHASES, *(line("a", receipt, "2019-03-01", amount) for receipt, amount in amounts))

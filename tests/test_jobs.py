@@ -156,6 +156,18 @@ def test_feature_reports_follow_the_configured_windows(spark, odd_dir, tmp_path)
     }
 
 
+@pytest.mark.parametrize(
+    ("command", "sizes"),
+    [
+        ("audit", {"key_coverage": 7, "cutoff_audit": 1, "purchase_dictionary": 13, "purchase_summary": 8}),
+        ("report-ranking", {"ranking_quality": 1, "uplift_at_k": 5, "uplift_by_decile": 10, "qini_points": 100}),
+    ],
+)
+def test_report_commands(spark, odd_dir, tmp_path, command, sizes):
+    assert main([command, f"--input-dir={odd_dir}", f"--report-dir={tmp_path}"]) == 0
+    assert {name: len(read_csv(tmp_path / name)) for name in sizes} == sizes
+
+
 def test_a_backfill_replaces_only_its_own_snapshots(spark, odd_dir, tmp_path):
     kept, redone, emptied = CUTOFF, CUTOFF - timedelta(days=7), datetime(2024, 1, 10, 6, 30)
     campaign, folder = Campaign(spark, odd_dir), str(tmp_path)

@@ -1,12 +1,15 @@
 """The physical plans have the shape that a large, skewed purchase log needs."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketlift import Campaign
 from basketlift.operators.purchase_features import LIFETIME_FEATURES
+from basketlift.operators.purchase_state import PurchaseState
 from basketlift.plans import features, ranking
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_set", "collect_list", "percentile(")
@@ -58,6 +61,17 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, odd_dir, plan_
         assert "Broadcast" not in plan_of(features.enriched_purchase_lines(spark, odd_dir))
 
 
+def test_recomputing_a_few_clients_shuffles_only_their_tallies(spark, odd_dir, table, tmp_path, plan_of):
+    campaign = Campaign(spark, odd_dir)
+    state = PurchaseState(spark, str(tmp_path), campaign.cutoff, [7])
+    for version in (0, 1):
+        state.add(state.tally(campaign.raw.purchases), version)
+    few = F.broadcast(table("client_id string", ("house",)))
+    steps = re.findall(r"LeftSemi|Exchange hash|FileScan", plan_of(state.clients(None, few)))
+    before_scans = [step for step, below in pairwise(steps) if below == "FileScan"]
+    assert before_scans == ["LeftSemi"] * 4
+
+
 def test_the_qini_curve_never_passes_through_one_task(spark, odd_dir, plan_of):
     plan = plan_of(ranking.qini_curve(spark, odd_dir))
     assert not [name for name in (*UNSCALABLE, "SinglePartition") if name in plan]

@@ -144,10 +144,12 @@ def test_validation_quarantines_every_bad_record(spark, landing_dir, tmp_path):
 
 def test_a_versioned_table_merges_compacts_and_ignores_replays(spark, table, tmp_path):
     counts = VersionedTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
-    for version in (0, 1, 1, 2, 0, 3):
+    parts = []
+    for version in (0, 1, 1, 2, 0, 3, 4, 5):
         counts.add(table("key string, n bigint", ("all", 1), (f"v{version}", 1)), version)
-    assert dict(counts.read().collect()) == {"all": 4, "v0": 1, "v1": 1, "v2": 1, "v3": 1}
-    assert counts.head().parts == [2, 3]
+        parts.append(counts.head().parts)
+    assert dict(counts.read().collect()) == {"all": 6} | {f"v{version}": 1 for version in range(6)}
+    assert parts == [[0], [1], [1], [1, 2], [1, 2], [3], [3, 4], [3, 5]]
 
 
 def test_an_uncommitted_version_is_invisible_and_can_be_written_again(spark, tmp_path, monkeypatch):
