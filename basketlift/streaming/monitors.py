@@ -8,37 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlift.functions.aggregates import CONTROL, TREATED, conversion, in_arm, standardized_mean_difference
 from basketlift.functions.columns import column
+from basketlift.functions.frames import union_all
 from basketlift.sources.files import child
 from basketlift.sources.versioned import VersionedTable
-from basketlift.streaming.runner import start_aggregation
+from basketlift.streaming.runner import start_aggregation, start_query
 
 
 class MissingValueMonitor:
-    """Gaps per purchase date and column, to catch a broken feed early. The state is one row per calendar day."""
+    """Gaps per purchase date and column, to catch a broken feed early.
+
+    The stored report is its own state, to which each batch's counts are added. A streaming aggregation would keep
+    these few rows in as many state stores as the cluster has shuffle partitions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._report = VersionedTable(spark, child(folder, "missing_by_day"))
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Lines without a time form one group with a null date."""
-        gaps = F.array(
-            *(
-                F.struct(F.lit(name).alias("feature"), F.count_if(column(name).isNull()).alias("missing"))
-                for name in purchases.columns
-            )
-        )
-        report = (
-            purchases.groupBy(F.col("transaction_datetime").cast("date").alias("purchase_date"))
-            .agg(F.count("*").alias("n_rows"), gaps.alias("gaps"))
-            .select("purchase_date", "n_rows", F.inline("gaps"))
-            .selectExpr("purchase_date", "feature", "n_rows", "missing", "missing / n_rows AS missing_ratio")
-        )
-        return start_aggregation(report, self._report, every, "complete")
+        return start_query(purchases, self._count, self._report.folder, every)
 
     def read(self) -> DataFrame:
         """The report as of the last finished batch."""
         return self._report.read()
 
+    def _count(self, lines: DataFrame, batch_id: int) -> None:
+        gaps = [F.count_if(column(name).isNull()).alias(name) for name in lines.columns]
+        counts = (
+            lines.groupBy(F.col("transaction_datetime").cast("date").alias("purchase_date"))
+            .agg(F.count("*").alias("n_rows"), *gaps)
+            .unpivot(["purchase_date", "n_rows"], None, "feature", "missing")
+        )
+        earlier = [self.read()] if self._report.head() else []
+        report = (
+            union_all([counts, *earlier])
+            .groupBy("purchase_date", "feature")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("missing").alias("missing"))
+        )
+        self._report.replace(report.withColumn("missing_ratio", F.expr("missing / n_rows")), batch_id)
+
 
 class ExperimentMonitor:
     """Conversion, observed uplift and age balance of a running campaign. The state is a single row of moments."""
