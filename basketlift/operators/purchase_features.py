@@ -41,8 +41,9 @@ LIFETIME_FEATURES = (
 
 SPEND_TREND = "spend_trend_30_to_90"
 
-# The only features that need the product catalogue.
+# The only features that need the product catalogue, and the only ones that need distinct dates.
 MIX_FEATURES = ("category_top1_share", "own_trademark_share", "alcohol_share")
+DAY_FEATURES = ("active_days", "purchase_frequency_per_active_day")
 
 # The features that the reports and charts concentrate on.
 MAIN_FEATURES = (
@@ -71,8 +72,9 @@ def purchase_features(
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """`client_id` and the named features, by default all. Only the parts of the log that these need are read."""
-    summary = summarise_clients(tally_lines(purchases, cutoff, windows), products, cutoff, windows)
     names = purchase_feature_names(windows) if names is None else names
+    tallies = tally_lines(purchases, cutoff, windows, by_day=any(name in DAY_FEATURES for name in names))
+    summary = summarise_clients(tallies, products, cutoff, windows)
     return select_features(with_derived_features(summary, cutoff), names)
 
 

@@ -56,11 +56,12 @@ class Tallies(NamedTuple):
         return cls(*(stacked.where(F.col("kind") == kind).drop("kind") for kind in cls._fields))
 
 
-def tally_lines(purchases: DataFrame, cutoff: datetime, windows: Sequence[int]) -> Tallies:
+def tally_lines(purchases: DataFrame, cutoff: datetime, windows: Sequence[int], by_day: bool = True) -> Tallies:
     """Tally the lines before the cutoff.
 
     Receipt amounts and points are added on every line that carries them, not once per receipt;
-    `receipt_spend_audit` measures the effect.
+    `receipt_spend_audit` measures the effect. Without `by_day` the sums go straight to the client, which saves a
+    shuffle but leaves no days to count.
     """
     require_columns(purchases, PURCHASES.names, "the purchases table")
     lines = with_line_columns(client_history(purchases, cutoff), cutoff)
@@ -74,7 +75,7 @@ def tally_lines(purchases: DataFrame, cutoff: datetime, windows: Sequence[int])
         return lines.where(F.isnotnull(member)).groupBy("client_id", F.col(member).alias("member"))
 
     return Tallies(
-        days=lines.groupBy("client_id", F.col("date_only").alias("member")).agg(
+        days=lines.groupBy("client_id", (F.col("date_only") if by_day else F.lit(None)).alias("member")).agg(
             line_count,
             F.min(time).alias("first_purchase"),
             last_purchase,
@@ -118,7 +119,8 @@ def summarise_clients(
     top_category = F.max(F.when(F.isnotnull("level_1"), F.col("lines"))).alias("top_category_lines")
     receipt_counts = {"transaction_cnt": F.count("*"), **recent("trx")}
 
-    summary = tallies.days.groupBy("client_id").agg(F.count("*").alias("active_days"), *_combined_figures(tallies.days))
+    active_days = F.count("member").alias("active_days")
+    summary = tallies.days.groupBy("client_id").agg(active_days, *_combined_figures(tallies.days))
     for part in (
         tallies.receipts.groupBy("client_id").agg(*_named(receipt_counts)),
         tallies.stores.groupBy("client_id").agg(F.count("*").alias("unique_store_cnt")),

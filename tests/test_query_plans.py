@@ -47,12 +47,13 @@ def test_a_subset_of_features_reads_only_what_it_needs(spark, odd_dir, plan_of):
     (scan,) = purchase_scans(plan)
     assert columns_read(scan) == {"client_id", "transaction_datetime", "purchase_sum"}
     assert "Join" not in plan
+    assert plan.count("Exchange") == 1
 
 
 def test_distinct_products_alone_need_no_catalogue(spark, odd_dir, plan_of):
     plan = plan_of(Campaign(spark, odd_dir).purchase_features(["unique_product_cnt"]))
     assert "products.parquet" not in plan
-    assert plan.count("Exchange") == 4
+    assert plan.count("Exchange") == 3
 
 
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, odd_dir, plan_of, spark_settings):
