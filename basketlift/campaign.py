@@ -66,9 +66,9 @@ class Campaign:
         self.raw.open_all(CAMPAIGN_TABLES)
         cutoff, behavioural = self.cutoff, purchase_feature_names(self.settings.windows)
         wanted = None if names is None else [name for name in names if name in behavioural]
-        builders = [lambda: self.purchase_features(wanted)]
-        if names is None or len(wanted) < len(names):
-            builders.insert(0, lambda: client_features(self.raw.clients, cutoff))
+        needs_cards = names is None or len(wanted) < len(names)
+        builders = [partial(client_features, self.raw.clients, cutoff)] if needs_cards else []
+        builders.append(partial(self.purchase_features, wanted))
         rows = campaign_clients(self.raw.uplift_train, self.raw.uplift_test)
         store = attach_features(rows, *concurrently(self.spark, builders))
         if names is not None:

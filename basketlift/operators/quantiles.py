@@ -3,7 +3,7 @@
 Spark's `percentile` gathers every distinct value of a group in one task. Here the values are instead counted in
 narrow buckets, which map tasks do on their own. The counts tell which bucket holds a wanted rank, and only that
 bucket is divided further in the next pass. A rank is settled as soon as it is its bucket's first or last, or the
-bucket holds a single value, however often. One or two passes are usual, and no doubles need more than five.
+bucket holds a single value, however often. One or two passes are usual; five suffice for any doubles.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float
 
     A `weight` column, if present, says how often each row counts. Rows with a null or NaN value or a null key are
     ignored, and a group without values is absent from the result. The groups, of which `by` names at least one
-    key, may be of any size but must be few. The input may be read more than once.
+    key, may be of any size but must be few. The input is read once per pass and must not change in between.
     """
     value = F.col("value")
     weight = F.col("weight") if "weight" in values.columns else F.lit(1)

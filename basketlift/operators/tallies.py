@@ -4,6 +4,9 @@ The first step tallies lines per client and member, a member being a day, receip
 counts each client's members. No set of ids is ever held for a client: a house card with a third of all lines is
 spread over every task by its members, and reaches the second shuffle as one partial row per task.
 
+Each kind of member is tallied from its own scan of just the columns it needs. Grouping sets would scan once, but
+carry every figure for every kind through the shuffle, which is slower.
+
 Tallies of separate batches can be merged, so they are also the state of the incremental jobs.
 """
 
@@ -100,34 +103,44 @@ def summarise_clients(
     The four parts are already partitioned by client, so joining them shuffles nothing. Spark drops the join, and
     the scan behind it, of any part whose columns are not selected later.
     """
+    active_days = F.count("member").alias("active_days")
+    receipt_counts = {"transaction_cnt": F.count("*"), **_recent_counts("trx", cutoff, windows)}
+    summary = tallies.days.groupBy("client_id").agg(active_days, *_combined_figures(tallies.days))
+    for part in (
+        tallies.receipts.groupBy("client_id").agg(*_named(receipt_counts)),
+        tallies.stores.groupBy("client_id").agg(F.count("*").alias("unique_store_cnt")),
+        _product_summary(tallies.products, products, cutoff, windows),
+    ):
+        summary = summary.join(part.hint("merge"), "client_id", "left")
+    return summary.fillna(0, [name for name in summary.columns if name != "top_category_lines"])
 
-    def recent(prefix: str) -> dict[str, Column]:
-        last_purchase = F.col("last_purchase")
-        return {f"{prefix}_last_{days}d": F.count_if(within_days(last_purchase, cutoff, days)) for days in windows}
 
-    product_counts = {
+def _product_summary(
+    bought: DataFrame, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
+) -> DataFrame:
+    """Per client: distinct products, lines with each flag, and lines in the top category, null if none is known."""
+    bought = with_product_attributes(bought.withColumnRenamed("member", "product_id"), products)
+    counts = {
         "unique_product_cnt": F.count("*"),
-        **recent("unique_products"),
+        **_recent_counts("unique_products", cutoff, windows),
         "own_trademark_lines": F.expr("sum(rows_cnt * is_own_trademark)"),
         "alcohol_lines": F.expr("sum(rows_cnt * is_alcohol)"),
     }
-    per_category = (
-        with_product_attributes(tallies.products.withColumnRenamed("member", "product_id"), products)
-        .groupBy("client_id", "level_1")
-        .agg(F.sum("rows_cnt").alias("lines"), *_named(product_counts))
+    category_lines = F.sum(F.when(F.isnotnull("level_1"), F.col("rows_cnt"))).alias("category_lines")
+    # Without a catalogue there is one null category, which is not worth a shuffle.
+    keys = ["client_id"] if products is None else ["client_id", "level_1"]
+    return (
+        bought.groupBy(*keys)
+        .agg(category_lines, *_named(counts))
+        .groupBy("client_id")
+        .agg(F.max("category_lines").alias("top_category_lines"), *(F.sum(name).alias(name) for name in counts))
     )
-    top_category = F.max(F.when(F.isnotnull("level_1"), F.col("lines"))).alias("top_category_lines")
-    receipt_counts = {"transaction_cnt": F.count("*"), **recent("trx")}
 
-    active_days = F.count("member").alias("active_days")
-    summary = tallies.days.groupBy("client_id").agg(active_days, *_combined_figures(tallies.days))
-    for part in (
-        tallies.receipts.groupBy("client_id").agg(*_named(receipt_counts)),
-        tallies.stores.groupBy("client_id").agg(F.count("*").alias("unique_store_cnt")),
-        per_category.groupBy("client_id").agg(top_category, *(F.sum(name).alias(name) for name in product_counts)),
-    ):
-        summary = summary.join(part.hint("merge"), "client_id", "left")
-    return summary.fillna(0, [*receipt_counts, "unique_store_cnt", *product_counts])
+
+def _recent_counts(prefix: str, cutoff: datetime, windows: Sequence[int]) -> dict[str, Column]:
+    """The number of members in each look-back: a member is in it if its last purchase is."""
+    last_purchase = F.col("last_purchase")
+    return {f"{prefix}_last_{days}d": F.count_if(within_days(last_purchase, cutoff, days)) for days in windows}
 
 
 def _combined_figures(tallies: DataFrame) -> list[Column]:
