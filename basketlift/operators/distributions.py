@@ -99,7 +99,7 @@ class Distributions:
         The bandwidth follows Scott's rule, so a constant group has no curve. Each distinct value is evaluated only
         at the points within its kernel's reach, which leaves the sums exact.
         """
-        curves = self.summary().where("min < max")
+        curves = self.summary().where("std > 0")
         bandwidths = broadcast_if_small(curves.selectExpr(*self._keys, "count AS n", "std * pow(count, -0.2D) AS h"))
         axes = self._axes(bins)
         x = F.expr(f"start + point * span / {points - 1}")
