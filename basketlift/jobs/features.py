@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketlift.campaign import Campaign
 from basketlift.functions.columns import or_zero
 from basketlift.functions.dates import wall_clock
-from basketlift.functions.frames import union_all
+from basketlift.functions.frames import collect_small, union_all
 from basketlift.operators.backfill import feature_snapshots
 from basketlift.operators.feature_store import SPLITS, split_rows
 from basketlift.session import concurrently
@@ -81,7 +81,7 @@ def backfill_features(campaign: Campaign, cutoffs: Sequence[datetime], feature_d
     snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
 
     # A dynamic overwrite leaves out partitions without rows, where an earlier run's snapshot would live on.
-    filled = {row.as_of for row in snapshots.select("as_of").distinct().collect()}
+    filled = {row.as_of for row in collect_small(snapshots.select("as_of").distinct(), "cutoffs")}
     for cutoff in set(cutoffs) - filled:
         label = f"{cutoff:%Y-%m-%d %H:%M:%S.%f}".rstrip("0").rstrip(".")
         write_parquet(snapshots.drop("as_of").limit(0), child(path, f"as_of={quote(label, safe=' ')}"))

@@ -70,7 +70,10 @@ class UpliftModel:
         path = files.child(folder, MODEL_FILE)
         if not files.exists(spark, path):
             raise InputError(f"there is no saved model in {folder}")
-        saved = json.loads(files.read_text(spark, path))
+        try:
+            saved = json.loads(files.read_text(spark, path))
+        except json.JSONDecodeError as error:
+            raise InputError(f"{path} is incomplete; was the job that saved it stopped?") from error
         treated, control = (
             ResponseModel(**(saved[arm] | {"encoding": Encoding(**saved[arm]["encoding"])}))
             for arm in ("treated", "control")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
 from basketlift.functions.aggregates import CONTROL, TREATED
-from basketlift.functions.frames import broadcast_if_small, union_all
+from basketlift.functions.frames import broadcast_if_small, collect_small, union_all
 from basketlift.models.logistic import ResponseModel, fit_response_models
 from basketlift.models.uplift import UpliftModel, training_rows
 from basketlift.operators.feature_store import model_inputs
@@ -93,4 +93,4 @@ def _log_loss(model: ResponseModel) -> Column:
 
 def _never_null(train: DataFrame) -> list[str]:
     """The complete columns. Models that only ever score this table need no fill values for them."""
-    return [row.feature for row in missing_report(train).where("missing = 0").collect()]
+    return [row.feature for row in collect_small(missing_report(train).where("missing = 0"), "columns")]
