@@ -11,6 +11,7 @@ from basketlift.campaign import Campaign
 from basketlift.errors import InputError
 from basketlift.functions.frames import collect_small
 from basketlift.operators.purchase_features import purchase_feature_names, select_features
+from basketlift.operators.purchase_lines import require_unique_products
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.operators.segments import SEGMENTS
 from basketlift.operators.tallies import Tallies
@@ -32,6 +33,7 @@ class PurchaseFeatureTable:
     """
 
     def __init__(self, campaign: Campaign, folder: str) -> None:
+        require_unique_products(campaign.raw.products)
         self._campaign = campaign
         self._names = campaign.settings.columns
         state_dir = child(folder, "merged_state")

@@ -18,6 +18,9 @@ from basketlift.sources import files
 
 COMMIT_FILE = "_commit.json"
 
+# How many parts of one size are merged into one of the next.
+FAN_IN = 16
+
 
 class Commit(NamedTuple):
     """A version, the folders it consists of, their schema, and whatever the writer wants remembered."""
@@ -32,22 +35,17 @@ class VersionedTable:
     """A table in `folder`, written by one job at a time.
 
     `merge` reduces rows from several parts to one row per key, and is applied on reading. To keep the parts few,
-    every 16th update (`fan_in`) also merges the last 16, every 256th the last 256, and so on; a row is thus
+    every 16th update also merges the last 16, every 256th the last 256, and so on; a row is thus
     rewritten only a few times however long the table lives. Nothing is ever deleted: folders that the newest commit
     does not list can be left to a retention rule.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        fan_in: int = 16,
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._merge = merge
-        self._fan_in = fan_in
 
     def head(self) -> Commit | None:
         """The newest commit, if there is one."""
@@ -81,8 +79,8 @@ class VersionedTable:
         if head is not None and head.version >= version:
             return
         span = 1
-        while (version + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
+        while (version + 1) % (span * FAN_IN) == 0:
+            span *= FAN_IN
         parts = head.parts if head else []
         kept = [part for part in parts if part <= version - span]
         if absorbed := parts[len(kept) :]:

@@ -12,7 +12,7 @@ from basketlift.campaign import Campaign
 from basketlift.errors import StateMismatchError
 from basketlift.functions.columns import or_zero
 from basketlift.operators.purchase_features import purchase_feature_names, select_features
-from basketlift.operators.purchase_lines import client_history
+from basketlift.operators.purchase_lines import client_history, require_unique_products
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.sources import files
 from basketlift.sources.files import child
@@ -80,6 +80,7 @@ class PurchaseFeatureStream:
 
     def write_features(self) -> DataFrame:
         """Write the features as of the last finished batch as Parquet, and return them."""
+        require_unique_products(self._campaign.raw.products)
         names, clients = self._campaign.settings.columns, self._state.clients(self._campaign.raw.products)
         features = select_features(clients, purchase_feature_names(self._state.windows))
         return names.to_standard(write_parquet(names.to_own(features), child(self._folder, "purchase_features")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlift import ColumnNames, FileNames, Settings
 from basketlift.errors import InputError, MissingColumnsError
 from basketlift.jobs.ingest import ingest_csv, validate_csv
-from basketlift.sources import files, schemas, scratch
+from basketlift.sources import files, schemas, scratch, versioned
 from basketlift.sources.csv_files import CsvFiles
 from basketlift.sources.sinks import write_csv, write_report
 from basketlift.sources.tables import CAMPAIGN_TABLES, RawTables
@@ -142,8 +142,9 @@ def test_validation_quarantines_every_bad_record(spark, landing_dir, tmp_path):
     assert list(report["damaged.csv"].values()) == ["damaged.csv", "ok", "", "2", "0", "4", "10", "2"]
 
 
-def test_a_versioned_table_merges_compacts_and_ignores_replays(spark, table, tmp_path):
-    counts = VersionedTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+def test_a_versioned_table_merges_compacts_and_ignores_replays(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+    counts = VersionedTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     parts = []
     for version in (0, 1, 1, 2, 0, 3, 4, 5):
         counts.add(table("key string, n bigint", ("all", 1), (f"v{version}", 1)), version)

@@ -13,7 +13,7 @@ from basketlift import Campaign
 from basketlift.errors import StateMismatchError
 from basketlift.plans import experiment_sql, features_sql, modelling_sql
 from basketlift.plans.modelling import CARD_SCORECARD
-from basketlift.sources import schemas
+from basketlift.sources import schemas, versioned
 from basketlift.sources.csv_files import CsvFiles
 from basketlift.streaming.ingest import PurchaseCsvStream
 from basketlift.streaming.monitors import ExperimentMonitor, MissingValueMonitor
@@ -58,11 +58,22 @@ def halves(odd_dir, landing):
 
     def of(name: str) -> Callable[[int], None]:
         rows = pq.read_table(f"{odd_dir}/{name}.parquet")
-        return lambda wave: pq.write_table(rows[wave::2], landing / f"wave-{wave}.parquet")
+
+        def land(wave: int) -> None:
+            pq.write_table(rows[wave::2], landing / "_uploading")
+            (landing / "_uploading").rename(landing / f"wave-{wave}.parquet")
+
+        return land
 
     return of
 
 
+@pytest.fixture(params=[16, 2], ids=["merged on reading", "merged on writing"])
+def either_merging(request, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", request.param)
+
+
+@pytest.mark.usefixtures("either_merging")
 def test_purchase_features(spark, odd_dir, landing, out, bumpy_run, halves):
     campaign, purchases = Campaign(spark, odd_dir), parquet_stream(spark, str(landing), schemas.PURCHASES)
     bumpy_run(lambda: PurchaseFeatureStream(campaign, out).start(purchases), halves("purchases"))
@@ -70,6 +81,7 @@ def test_purchase_features(spark, odd_dir, landing, out, bumpy_run, halves):
     assert_same_rows(spark.read.parquet(f"{out}/purchase_features"), run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
 
 
+@pytest.mark.usefixtures("either_merging")
 def test_purchase_totals(spark, odd_dir, landing, out, bumpy_run, halves):
     job, purchases = PurchaseTotalsStream(spark, out), parquet_stream(spark, str(landing), schemas.PURCHASES)
     bumpy_run(lambda: job.start(purchases, CUTOFF), halves("purchases"))
@@ -131,6 +143,21 @@ def test_csv_ingest(spark, table, landing, out, bumpy_run):
     assert Path(out, "landed_purchases", "purchase_date=2024-03-01").is_dir()
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, landing, out, halves):
+    job, land_wave = MissingValueMonitor(spark, out), halves("purchases")
+    query = job.start(parquet_stream(spark, str(landing), schemas.PURCHASES), every="200 milliseconds")
+    try:
+        for wave in (0, 1):
+            land_wave(wave)
+            # The first wait may end on a folder listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    counted = job.read().where("feature = 'client_id'").groupBy().sum("n_rows").first()[0]
+    assert counted == pq.read_metadata(f"{odd_dir}/purchases.parquet").num_rows
+
+
 def test_a_file_written_long_ago_is_loaded_when_it_lands(spark, landing, out):
     job = PurchaseCsvStream(spark, str(landing), out)
     (landing / "new.csv").write_text(PURCHASE_FILES["plain.csv"])
