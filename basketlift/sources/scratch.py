@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,14 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    """This application's folder under `spark.checkpoint.dir`; a local session without one uses its warehouse."""
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None and context.master.partition("[")[0] != "local":
                 raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="basketlift-"))
+            context.setCheckpointDir(folder or child(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints"))
     return context.getCheckpointDir()
 
 
@@ -42,7 +43,22 @@ def materialize_columnar(table: DataFrame) -> DataFrame:
 
     The copy goes to a folder made for it here, which is removed when the application ends.
     """
+    return _copy(table, new_folder(table.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_copy(table: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize_columnar`, but the copy ends with the block: for steps that a stream repeats without end."""
     path = new_folder(table.sparkSession, "table")
+    try:
+        yield _copy(table, path)
+    finally:
+        file_system, location = locate(table.sparkSession, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _copy(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
     file_system, location = locate(table.sparkSession, path)
     file_system.deleteOnExit(location)

@@ -14,7 +14,7 @@ from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a time zone with daylight saving, on which no result may depend.
 
     The tables are too small for the JVM's optimising compiler to pay off, so only the quick one runs.
@@ -25,6 +25,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -72,3 +74,16 @@ def spark_settings(spark):
                 spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture
+def lose_executor_data(spark):
+    """Drops everything that executors hold: shuffle output and cached blocks."""
+
+    def lose() -> None:
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    return lose

@@ -1,7 +1,5 @@
 """Results stay the same when everything that executors hold, shuffle output and cached blocks, is lost midway."""
 
-import pytest
-
 from basketlift import Campaign
 from basketlift.models import newton
 from basketlift.plans import modelling, ranking
@@ -10,17 +8,6 @@ from basketlift.plans.ranking_sql import QINI_CURVE
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def lose_executor_data(spark):
-    def lose() -> None:
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in list(spark._jsc.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(rdd_id, True)
-
-    return lose
-
-
 def test_the_feature_store(spark, odd_dir, lose_executor_data):
     store = Campaign(spark, odd_dir).feature_store()
     lose_executor_data()
