@@ -61,7 +61,9 @@ def move_to_best_class(totals: np.ndarray, current: int, after: np.ndarray, befo
     own = totals.diagonal()
     gains = growth(totals, after).sum(axis=1) + growth(totals.T, before).sum(axis=1)
     gains += growth(own, after + before + doubled) - growth(own, after) - growth(own, before)
-    gains -= growth(totals.sum(axis=1), after.sum() + doubled) + growth(totals.sum(axis=0), before.sum() + doubled)
+    # A class's size includes its bigrams with this word, which have just been taken out of the totals.
+    gains -= growth(totals.sum(axis=1) + before, after.sum() + doubled)
+    gains -= growth(totals.sum(axis=0) + after, before.sum() + doubled)
     best = 1 + int(np.argmax(gains[1:]))
     add(best, 1)
     return best
