@@ -9,7 +9,7 @@ import numpy as np
 from basketlift.llm.arrays import offsets, owners, ranges, runs
 from basketlift.llm.terms import Vectors
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 32
 # Cosines are compared at this many decimals, so that the order of summing cannot break a tie.
 DECIMALS = 12
 
@@ -61,7 +61,7 @@ class BlockMaxIndex:
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, cosines, batch_size = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
-            batch, waiting, batch_size = waiting[:batch_size], waiting[batch_size:], batch_size * 4
+            batch, waiting, batch_size = waiting[:batch_size], waiting[batch_size:], batch_size * 2
             read = np.isin(blocks, batch)
             found, found_cosines = self._score(pieces[read], query_weights[read])
             best, cosines = np.append(best, found), np.append(cosines, found_cosines)

@@ -18,9 +18,10 @@ from basketlift.llm.words import Words, hash_repetitive_strings, hash_strings, t
 
 EVIDENCE = "array<struct<doc_id long, label int, cosine double>>"
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
-STEM_LENGTHS = (4, 6)
-# A term is telling if its G statistic reaches this, and at least this share of its examples is toxic.
-MIN_G, MIN_TOXIC_SHARE = 12.0, 0.6
+STEM_LENGTHS = (3, 5, 7)
+# A term is telling if at least this share of its examples is toxic, and its G statistic is one that chance gives
+# to fewer than one term in 100,000.
+MIN_TOXIC_SHARE, MIN_G = 0.8, 20.0
 MAX_POSTINGS = 4_000_000
 # The weight of an imagined clean neighbour, which keeps a few distant neighbours from deciding a vote.
 DOUBT = 0.1
