@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.columns import column
 from basketlift.functions.frames import require_columns
-from basketlift.llm.page_tree import Node, Page, name_hash, parse_page
+from basketlift.llm.page_tree import PARAGRAPHS, Node, Page, name_hash, parse_page
 from basketlift.llm.words import readable, text_chunks
 from basketlift.sources.scratch import materialize_columnar
 
@@ -143,23 +143,23 @@ def _important_nodes(nodes: list[Node], site: Mapping[int, Importance], threshol
     own text stays if either that text or the node's layout varies enough. The plain parts of an element that is
     marked as the article always stay.
     """
-    furniture, own, composite, peak = _furniture(nodes), {}, {}, {}
-    chars = _branch_sums(nodes, [node.chars for node in nodes])
-    for number in reversed(range(len(nodes))):
-        node = nodes[number]
+    furniture, articles = _furniture(nodes), [node.element.tag == "article" for node in nodes]
+    chars, in_article = _branch_sums(nodes, [node.chars for node in nodes]), _inherited(nodes, articles)
+    own, composite, peak = ([0.0] * len(nodes) for _ in range(3))
+    for number, node in reversed(list(enumerate(nodes))):
+        if furniture[number] or not chars[number]:
+            continue
         content, presentation, n_layouts = site.get(node.key, Importance())
-        content *= 1 - node.link_chars / node.chars if node.chars else 0
-        below = content * node.chars + sum(composite[child] * chars[child] for child in node.children)
-        share = ATTENUATION**n_layouts if node.children else 1
-        composite[number] = 0 if furniture[number] else share * below / max(chars[number], 1) + (1 - share) * presentation
+        links_are_prose = in_article[number] and node.element.tag in PARAGRAPHS
+        content *= (node.chars - (0 if links_are_prose else node.link_chars)) / max(node.chars, 1)
+        below = (content * node.chars + sum(composite[child] * chars[child] for child in node.children)) / chars[number]
+        share_below = ATTENUATION**n_layouts if node.children else 1
+        composite[number] = share_below * below + (1 - share_below) * presentation
         own[number] = max(content, presentation)
-        peak[number] = 0 if furniture[number] else max(content, composite[number], *(peak[c] for c in node.children))
+        peak[number] = max(content, composite[number], *(peak[child] for child in node.children))
 
-    kept, in_article = [], []
-    for number, node in enumerate(nodes):
-        in_article.append(node.element.tag == "article" or number > 0 and in_article[node.parent] and not node.element.names)
-        kept.append(not furniture[number] and (in_article[number] or min(peak[number], own[number]) >= threshold))
-    return kept
+    plain = _inherited(nodes, articles, unless=[bool(node.element.names) for node in nodes])
+    return [not furniture[n] and (plain[n] or min(peak[n], own[n]) >= threshold) for n in range(len(nodes))]
 
 
 def _furniture(nodes: list[Node]) -> list[bool]:
@@ -170,17 +170,18 @@ def _furniture(nodes: list[Node]) -> list[bool]:
     """
     chars = _branch_sums(nodes, [node.chars for node in nodes])
     titles = _branch_sums(nodes, [node.has_title for node in nodes])
-    is_main = [_is_main(node) or node.element.tag == "article" and titles[i] > 0 for i, node in enumerate(nodes)]
-    mains = _branch_sums(nodes, is_main)
-    marked, in_content = [False], [False]
-    for number, node in enumerate(nodes[1:], 1):
-        in_content.append(in_content[node.parent] or node.element.tag == "article" or _is_main(node))
-        is_header = (node.element.tag == "header" or "header" in node.element.names) and not in_content[number]
-        holds_only_title = 0 < titles[number] == titles[0] and node.parent > 0
+    is_content = [_is_main(node) or node.element.tag == "article" for node in nodes]
+    in_content = _inherited(nodes, is_content)
+    mains = _branch_sums(nodes, [_is_main(node) or is_content[n] and titles[n] > 0 for n, node in enumerate(nodes)])
+
+    def is_marked(number: int) -> bool:
+        node = nodes[number]
+        is_header = "header" in (node.element.tag, *node.element.names)
+        heads_content = in_content[number] or node.parent > 0 and 0 < titles[number] == titles[0]
         wraps_content = mains[number] if mains[0] else titles[number] and 2 * chars[number] > chars[0]
-        is_marked = node.element.is_furniture or is_header and not holds_only_title
-        marked.append(marked[node.parent] or is_marked and not wraps_content)
-    return marked
+        return (node.element.is_furniture or is_header and not heads_content) and not wraps_content
+
+    return _inherited(nodes, list(map(is_marked, range(len(nodes)))))
 
 
 def _within_article(nodes: list[Node], kept: list[bool]) -> list[bool]:
@@ -201,9 +202,7 @@ def _within_article(nodes: list[Node], kept: list[bool]) -> list[bool]:
         or titled - {nodes[number].parent for number in titled}
         or {0}
     )
-    inside = []
-    for number, node in enumerate(nodes):
-        inside.append(number in roots or number > 0 and inside[node.parent])
+    inside = _inherited(nodes, [number in roots for number in range(len(nodes))])
     return [keep and within for keep, within in zip(kept, inside)]
 
 
@@ -211,6 +210,14 @@ def _is_main(node: Node) -> bool:
     return node.element.tag == "main" or node.element.names == ("main",)
 
 
+def _inherited(nodes: list[Node], flags: list[bool], unless: list[bool] | None = None) -> list[bool]:
+    """For each node, whether it or one above it is flagged. A node in `unless` takes nothing from above."""
+    flags = list(flags)
+    for number in range(1, len(nodes)):
+        flags[number] = flags[number] or flags[nodes[number].parent] and not (unless and unless[number])
+    return flags
+
+
 def _branch_sums(nodes: list[Node], values: list[int]) -> list[int]:
     """For each node, the sum of the values of it and all below it."""
     sums = list(values)
