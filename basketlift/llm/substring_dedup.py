@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketlift.errors import InputError
@@ -48,7 +49,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     search = _Search(window, HolderCounts(bundles.n_buckets), FirstHolders(bundles.n_buckets))
     shared_anchors = search.anchor_holders.answers(bundles.apply(search.report_anchors, HolderCounts.SCHEMA))
     suspects = bundles.apply_with(shared_anchors, search.report_suspect_windows, FirstHolders.SCHEMA)
-    cut = bundles.apply_with(search.window_holders.answers(suspects), search.cut_repeats, schema)
+    first_holders = search.window_holders.answers(suspects)
+    # Carried timestamps arrive labelled with the session's time zone, but must go back labelled as UTC.
+    cut = bundles.apply_with(first_holders, lambda *both: search.cut_repeats(*both).cast(to_arrow_schema(schema)), schema)
 
     names = dict.fromkeys([*(name if name in carried else name.lower() for name in docs.columns), *RESULT_COLUMNS])
     return cut.select(*(F.col(carried.get(name, name)).alias(name) for name in names))
