@@ -27,7 +27,9 @@ SEQUENCES = """
     nodes array<struct<start int, end int, n_conversations int, ancestors array<struct<start int, end int>>>>,
     conversations array<struct<conv_id long, part long, last_node int>>
 """
-CONVERSATIONS = "conv_id long, part long, formatted string, turns array<struct<role string, text string>>, loss_text string"
+CONVERSATIONS = """
+    conv_id long, part long, formatted string, turns array<struct<role string, text string>>, loss_text string
+"""
 LEARNED_ROLE = "assistant"
 ROWS_PER_BATCH = 32
 
@@ -73,7 +75,8 @@ def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFr
     def decode_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches((one for sequence in _records(batches) for one in _decoded(sequence, shared.value)), schema)
 
-    return sequences.select("input_ids", "loss_mask", "nodes", "conversations").mapInArrow(decode_sequences, CONVERSATIONS)
+    needed = sequences.select("input_ids", "loss_mask", "nodes", "conversations")
+    return needed.mapInArrow(decode_sequences, CONVERSATIONS)
 
 
 def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -117,7 +120,8 @@ class _Sequence:
             self._append_node(turn, tokens, text_tokens)
         for _, number in self.path:
             self.nodes[number]["n_conversations"] += 1
-        self.conversations.append({"conv_id": conversation["conv_id"], "part": conversation["part"], "last_node": number})
+        names = {"conv_id": conversation["conv_id"], "part": conversation["part"]}
+        self.conversations.append(names | {"last_node": self.path[-1][1]})
         return True
 
     def _append_node(self, turn: Turn, tokens: list[int], text_tokens: range) -> None:

@@ -113,7 +113,7 @@ class ClassModel:
         key = F.unhex(F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))))
         scored = materialize_columnar(docs.select("doc_id", key.alias("key"), parts.alias("parts")))
 
-        rare_words = scored.select("key", "parts.rare_words").distinct().select("key", F.explode("rare_words").alias("word"))
+        rare_words = scored.select("key", "parts.rare_words").distinct().withColumn("word", F.explode("rare_words"))
         rare = rare_words.join(self.word_counts, "word").groupBy("key")
         # The parts take every rare word for unseen; here those that were seen get what their counts add.
         rare = rare.agg(F.count("*").alias("n_seen"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("added"))
@@ -177,7 +177,8 @@ def _bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            pairs, counts = tally(np.concatenate([pairs_in(batch["text"][rows]) for rows in text_chunks(batch["text"])]))
+            chunks = [pairs_in(batch["text"][rows]) for rows in text_chunks(batch["text"])]
+            pairs, counts = tally(np.concatenate(chunks))
             yield pa.record_batch({"pair": pairs, "count": counts})
 
     pairs = _totals(texts.mapInArrow(count_pairs, "pair int, count long"), "pair")

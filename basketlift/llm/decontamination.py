@@ -114,4 +114,5 @@ def _search(texts: pa.Array, index: PassageIndex, passages: pa.Table) -> pa.Arra
         best = best[:, runs(best[0], best[1])[0]]
     rows, numbers, edits, ends = best
     matched = {name: passages[name].chunk(0).take(numbers) for name in ("item_id", "item_offset")}
-    return to_lists(to_structs(**matched, edits=edits.astype(np.int32), text_end=ends), np.bincount(rows, minlength=len(texts)))
+    matches = to_structs(**matched, edits=edits.astype(np.int32), text_end=ends)
+    return to_lists(matches, np.bincount(rows, minlength=len(texts)))

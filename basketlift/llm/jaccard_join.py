@@ -98,7 +98,8 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     share_of_pack = F.greatest("size", F.lit(PACK_TOKENS // PACK_SETS))
     families = nodes.groupBy("family").agg(F.ceil(F.sum(share_of_pack) / PACK_TOKENS).alias("n_packs"))
     pack = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.coalesce("n_packs", F.lit(1))))
-    return nodes.join(families.where("n_packs > 1"), "family", "left").select(*DIGEST, "node", "copies", pack.alias("pack"))
+    sized = nodes.join(families.where("n_packs > 1"), "family", "left")
+    return sized.select(*DIGEST, "node", "copies", pack.alias("pack"))
 
 
 def _index_entries(packs: DataFrame, threshold: Fraction) -> DataFrame:

@@ -88,7 +88,8 @@ def letter_share(text: Column | str) -> Column:
 def _ticket(quality: Column, seed: int) -> Column:
     """A document's place in its source's order. It comes from a hash, so reruns and retried tasks agree."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2**52
-    weight = F.least(F.greatest(F.nanvl(quality.cast("double"), F.lit(0)), F.lit(LOWEST_QUALITY)), F.lit(HIGHEST_QUALITY))
+    number = F.nanvl(quality.cast("double"), F.lit(0))
+    weight = F.least(F.greatest(number, F.lit(LOWEST_QUALITY)), F.lit(HIGHEST_QUALITY))
     return F.struct((-F.log(uniform) / weight).alias("key"), "doc_id")
 
 
@@ -98,7 +99,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: fl
     If the sources that fill up first are taken as full, the rest of the budget gives a level for the others. That
     level is too low when too few or too many are taken as full, so the true one is the highest.
     """
-    positive = weights.select("source", F.nanvl(F.col("weight").cast("double"), F.lit(0)).alias("weight")).where("weight > 0")
+    positive = weights.selectExpr("source", "nanvl(double(weight), 0) AS weight").where("weight > 0")
     weighted = _by_source(sizes, positive.groupBy("source").agg(F.sum("weight").alias("weight")))
     weight, cap = F.coalesce("weight", F.lit(0)), F.col("source_size") * float(max_epochs)
     filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
@@ -119,7 +120,8 @@ def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
     sliced = _by_source(draws, targets).where(remainder > 0)
     sliced = sliced.select("source", "ticket", "size", remainder.alias("remainder"), key_slice.alias("slice"))
 
-    slices = sliced.groupBy("source", "slice", "remainder").agg(F.sum("size").alias("size"), F.max("ticket").alias("ticket"))
+    totals = F.sum("size").alias("size"), F.max("ticket").alias("ticket")
+    slices = sliced.groupBy("source", "slice", "remainder").agg(*totals)
     before = F.sum("size").over(Window.partitionBy("source").orderBy("slice")) - F.col("size")
     slices = materialize_columnar(slices.withColumn("room", F.col("remainder") - before).where("room > 0"))
 

@@ -51,7 +51,7 @@ class PassageIndex:
         n_slots = 8 << len(rows).bit_length()
         slots = _slots(characters, n_slots)[rows * width + positions]
         order, sizes = np.argsort(slots), np.bincount(slots, minlength=n_slots)
-        table = (sizes > 0, offsets(sizes).astype(np.int32), rows[order].astype(np.int32), positions[order].astype(np.int32))
+        table = [sizes > 0, *(part.astype(np.int32) for part in (offsets(sizes), rows[order], positions[order]))]
         return cls(characters.reshape(-1, width), lengths, budgets, *table)
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

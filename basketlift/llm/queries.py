@@ -113,10 +113,11 @@ def chat_format_audit(turns: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Format conversations, read them back from the tokens, and give sizes and digests to compare with the source."""
     parts = read_conversations(format_conversations(turns, tokenizer), tokenizer)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    part = F.struct("part", F.array_join(lines, "").alias("said"), "loss_text")
     whole = parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("part", F.array_join(lines, "").alias("said"), "loss_text"))).alias("parts"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
     )
     learned = F.array_join("parts.loss_text", "")
     return whole.select(

@@ -51,7 +51,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     suspects = bundles.apply_with(shared_anchors, search.report_suspect_windows, FirstHolders.SCHEMA)
     first_holders = search.window_holders.answers(suspects)
     # Carried timestamps arrive labelled with the session's time zone, but must go back labelled as UTC.
-    cut = bundles.apply_with(first_holders, lambda *both: search.cut_repeats(*both).cast(to_arrow_schema(schema)), schema)
+    returned = to_arrow_schema(schema)
+    cut = bundles.apply_with(first_holders, lambda *both: search.cut_repeats(*both).cast(returned), schema)
 
     names = dict.fromkeys([*(name if name in carried else name.lower() for name in docs.columns), *RESULT_COLUMNS])
     return cut.select(*(F.col(carried.get(name, name)).alias(name) for name in names))

@@ -64,7 +64,8 @@ def term_statistics(examples: DataFrame, find_terms: TermFinder) -> DataFrame:
             rows = np.concatenate([kind.rows for kind in kinds])
             held = Holdings.of(rows, np.concatenate([kind.hashes[kind.codes] for kind in kinds]))
             positive = held.codes[chunk["label"].to_numpy()[held.rows] == 1]
-            counts = {"n_examples": np.bincount(held.codes), "n_positive": np.bincount(positive, minlength=len(held.keys))}
+            n_examples = np.bincount(held.codes)
+            counts = {"n_examples": n_examples, "n_positive": np.bincount(positive, minlength=len(n_examples))}
             yield pa.record_batch({"term": held.keys.view(np.int64), **counts})
 
     partial = examples.select("text", "label").mapInArrow(count_terms, "term long, n_examples long, n_positive long")
@@ -115,7 +116,8 @@ class TfIdf:
         order = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
         first = examples.select(order.alias("order")).orderBy("order").limit(max_examples)
         chosen = examples.withColumn("order", order).join(F.broadcast(first), "order", "left_semi")
-        table = chosen.select("order.*", "label", vector.alias("vector")).select("*", "vector.*").drop("vector").toArrow()
+        vectorised = chosen.select("order", "label", vector.alias("vector"))
+        table = vectorised.select("order.*", "label", "vector.*").toArrow()
         table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
         terms, lengths = from_lists(table["terms"])
         vectors = Vectors(terms.astype(np.int64), from_lists(table["weights"])[0], lengths)

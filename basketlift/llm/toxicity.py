@@ -138,4 +138,5 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> DataFrame:
     telling = terms.where((F.col("g") >= MIN_G) & (toxic >= total * max(MIN_TOXIC_SHARE, base_rate)))
     order = [F.desc("g"), "term"]
     best = telling.orderBy(*order).limit(max_terms)
-    return best.withColumn("postings", F.sum(total).over(Window.orderBy(*order))).where(F.col("postings") <= MAX_POSTINGS)
+    postings = F.sum(total).over(Window.orderBy(*order))
+    return best.withColumn("fits_index", postings <= MAX_POSTINGS).where("fits_index")

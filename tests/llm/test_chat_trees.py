@@ -14,7 +14,8 @@ from tests.llm.corpora import prose
 
 TURNS = "conv_id long, turn long, role string, text string"
 # Made-up turns, which try to pass for the template's own control strings and escapes.
-HOSTILE = st.lists(st.sampled_from([START, END, "<", "|", "\\", "\\n", "\n", "<\\|", "assistant", " "]) | st.text()).map("".join)
+FRAGMENTS = st.sampled_from([START, END, "<", "|", "\\", "\\n", "\n", "<\\|", "assistant", " "])
+HOSTILE = st.lists(FRAGMENTS | st.text()).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,9 @@ def test_odd_rows_read_back_in_their_defined_order(table, tokenizer):
 
 
 def test_a_huge_conversation_goes_on_in_parts_but_sparse_turn_numbers_split_nothing(spark, tokenizer):
-    turns = spark.range(105).selectExpr("id DIV 100 AS conv_id", "if(id < 100, id, id * 1000) AS turn", "'user' AS role")
+    turns = spark.range(105).selectExpr(
+        "id DIV 100 AS conv_id", "if(id < 100, id, id * 1000) AS turn", "'user' AS role"
+    )
     sequences = format_conversations(turns.selectExpr("*", "string(turn) AS text"), tokenizer, max_turns=30)
     parts = read_conversations(sequences, tokenizer).orderBy("conv_id", "part").collect()
     assert [len(part.turns) for part in parts] == [30, 30, 30, 10, 5]

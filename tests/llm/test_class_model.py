@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,10 @@ def test_the_kinds_of_words_become_the_classes(model):
 
 
 def test_scores_follow_from_plain_counts(table, model, training):
-    rows = [*enumerate([*training[140:], "THE Émeu unheard", " \n", "the cat " * 100_000]), (None, "a ka"), (None, "a ka")]
+    rows = [*enumerate([*training[140:], "THE Émeu unheard", " \n", "the cat " * 100_000]), *[(None, "a ka")] * 2]
     counts = Counter(token for text in training for token in tokens_of(text))
     classes = classes_of(model, list({*counts, *(token for _, text in rows for token in tokens_of(text))}))
-    steps = Counter((classes[a], classes[b]) for text in training for a, b in zip(["", *tokens_of(text)], tokens_of(text)))
+    steps = Counter((classes[a], classes[b]) for text in training for a, b in pairwise(["", *tokens_of(text)]))
     tokens, types, total = Counter(b for _, b in steps.elements()), Counter(map(classes.get, counts)), counts.total()
 
     def probability(previous: str, word: str) -> float:
@@ -64,7 +65,8 @@ def test_scores_follow_from_plain_counts(table, model, training):
         unigram = sum(math.log10((counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))) for word in text)
         score = sum(map(math.log10, map(probability, ["", *text], text)))
         assert (row.n_tokens, row.n_known) == (len(text), sum(word in counts for word in text))
-        assert (row.score, row.unigram_score, row.perplexity) == pytest.approx((score, unigram, 10 ** (-score / len(text))))
+        assert (row.score, row.unigram_score) == pytest.approx((score, unigram))
+        assert row.perplexity == pytest.approx(10 ** (-score / len(text)))
 
 
 def test_word_order_matters_on_unseen_text(table, model):
@@ -76,7 +78,8 @@ def test_word_order_matters_on_unseen_text(table, model):
 
 def test_an_exchange_picks_the_class_that_a_full_recount_would():
     dice = np.random.default_rng(0)
-    bigrams, classes = dice.integers(0, 30, (12, 12)) * dice.integers(0, 2, (12, 12)), np.append(0, dice.integers(1, 4, 11))
+    bigrams = dice.integers(0, 30, (12, 12)) * dice.integers(0, 2, (12, 12))
+    classes = np.append(0, dice.integers(1, 4, 11))
 
     def totals(assignment: np.ndarray) -> np.ndarray:
         return np.eye(4)[assignment].T @ bigrams @ np.eye(4)[assignment]

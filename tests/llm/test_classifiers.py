@@ -80,7 +80,8 @@ def test_evidence_names_labelled_examples_with_the_same_insult(corpus, table, mo
     (row,) = models["toxic"].score(table(DOCS, (-1, f"you {INSULTS[0].upper()}!"))).collect()
     texts = dict(corpus.select("doc_id", "text").collect())
     assert len(row.evidence) == 15 and row.evidence[0].cosine == pytest.approx(1)
-    assert all(one.doc_id < N_TRAINING and one.label == 1 and INSULTS[0] in texts[one.doc_id].lower() for one in row.evidence)
+    for example in row.evidence:
+        assert example.doc_id < N_TRAINING and example.label == 1 and INSULTS[0] in texts[example.doc_id].lower()
 
 
 def test_quality_is_the_weighted_vote_of_the_truly_nearest(corpus, models):

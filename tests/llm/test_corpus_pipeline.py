@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from basketlift.llm.queries import read_table
+from basketlift.sources.scratch import materialize_columnar
 from tests.llm.corpora import edited, prose
 
 DOCUMENTS = "doc_id long, text string, source string, n_chars long, score string, row int, n_removed int"
@@ -14,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, source string, n_chars long, score string
 @pytest.fixture
 def write_tables(table, tmp_path):
     def write(texts: list[tuple], labels: list[tuple], benchmark: list[tuple]) -> str:
-        rows = [(key, text, f"s{key % 3}" if key else None, text and len(text) or 0, "mine", 1, 2) for key, text in texts]
+        rows = [(key, text, f"s{key % 3}" if key else None, len(text or ""), "mine", 1, 2) for key, text in texts]
         table(DOCUMENTS, *rows).write.parquet(f"{tmp_path}/documents.parquet")
         table("doc_id long, quality int", *labels).write.parquet(f"{tmp_path}/labels.parquet")
         table("item_id long, text string", *benchmark).write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -23,7 +24,9 @@ def write_tables(table, tmp_path):
     return write
 
 
-def test_planted_cases_go_at_their_stages_although_executors_are_lost(spark, write_tables, monkeypatch, lose_executor_data):
+def test_planted_cases_go_at_their_stages_although_executors_are_lost(
+    spark, write_tables, monkeypatch, lose_executor_data
+):
     dice = random.Random(0)
     texts, passage, item = {key: prose(dice, 150) for key in range(100)}, prose(dice, 60), prose(dice, 30)
     junk = {key: texts[key].upper().replace(" ", "!! ") for key in range(80, 100)}
@@ -31,12 +34,17 @@ def test_planted_cases_go_at_their_stages_although_executors_are_lost(spark, wri
         100: texts[1], 101: edited(dice, texts[2], 1), 102: f"{passage}\n{prose(dice, 99)}", 103: f"{passage}\nrest",
         104: passage, 105: f"{prose(dice, 99)} {item}", 106: None, 107: "", None: prose(dice, 30_000),
     }
-    folder = write_tables([*texts.items(), (3, texts[3])], [(key, int(key not in junk)) for key in range(100)], [(1, item)])
+    labels = [(key, int(key not in junk)) for key in range(100)]
+    folder = write_tables([*texts.items(), (3, texts[3])], labels, [(1, item)])
 
-    stored, store = [read_table(spark, folder, "documents")], corpus_pipeline.materialize_columnar
-    monkeypatch.setattr(
-        corpus_pipeline, "materialize_columnar", lambda docs: lose_executor_data() or stored.append(store(docs)) or stored[-1]
-    )
+    stored = [read_table(spark, folder, "documents")]
+
+    def store_after_a_loss(docs):
+        lose_executor_data()
+        stored.append(materialize_columnar(docs))
+        return stored[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize_columnar", store_after_a_loss)
     mixed = corpus_pipeline.run(spark, folder)
 
     steps = [{row.doc_id: row for row in docs.collect()} for docs in stored[:-1]]

@@ -42,14 +42,14 @@ def test_the_search_equals_a_full_alignment_however_the_text_is_divided(seed, le
         return "".join(dice.choices(letters, k=dice.randint(least, most)))
 
     passages = [noise(8, 60) for _ in range(3)] + [letters[0] * 30]
-    texts = [noise(0, 2) + misspelt(dice, passage, dice.randrange(7), letters) + noise(0, 40) for passage in passages * 2]
+    texts = [noise(0, 2) + misspelt(dice, text, dice.randrange(7), letters) + noise(0, 40) for text in passages * 2]
     index, found = PassageIndex.of(passages, edit_rate), {}
     with pytest.MonkeyPatch.context() as patch:
         for limit, value in {"CHARS_AT_ONCE": 300, "HITS_AT_ONCE": 100, "ALIGNMENTS_AT_ONCE": 50}.items():
             patch.setattr(qgram_filter, limit, value)
         for row, number, edits, _ in (one for batch in index.search(texts) for one in zip(*batch)):
             found[row, number] = min(edits, found.get((row, number), edits))
-    aligned = {(i, j): fewest_edits(passage, text) for i, text in enumerate(texts) for j, passage in enumerate(passages)}
+    aligned = {(i, j): fewest_edits(passages[j], texts[i]) for i in range(len(texts)) for j in range(len(passages))}
     assert found == {pair: edits for pair, edits in aligned.items() if edits <= index.budgets[pair[1]]}
 
 
@@ -67,7 +67,8 @@ def test_changed_and_partial_copies_are_found_and_clean_documents_are_not(table,
 
 def test_odd_rows_and_clashing_columns(table):
     item, filler = "what is the capital of the made-up land", prose(random.Random(0), 300_000)
-    rows = [(1, item), (1, item), (1, "clean"), (None, item), (None, "clean"), (2, None), (3, ""), (4, f"{filler} {item}")]
+    rows = [(1, item), (1, item), (1, "clean"), (None, item), (None, "clean"), (2, None), (3, "")]
+    rows.append((4, f"{filler} {item}"))
     docs, benchmark = table(DOCS, *rows).selectExpr("*", "7 AS row_key", "8 AS matches"), table(ITEMS, (9, item))
     assert decontaminate(docs, benchmark).orderBy("doc_id").collect() == [
         (None, "clean", 7, 8), (1, "clean", 7, 8), (2, None, 7, 8), (3, "", 7, 8),

@@ -56,7 +56,8 @@ def test_an_empty_table(table):
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(table):
     chain = random.Random(0).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1100)), (3000, 3000), (None, 5), (2000, 1000)]
+    edges = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(1000, 1100))]
+    edges += [(3000, 3000), (None, 5), (2000, 1000)]
     expected = dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 1100), 2000], 1000)
     assert sorted(connected_components(table("a long, b long", *edges)).collect()) == sorted(expected.items())
 

@@ -78,7 +78,8 @@ def test_odd_rows_and_a_pair_right_on_the_threshold(table):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(table):
     docs = table(f"component_id string, {DOCS}", ("x", 2, "a b"), ("y", 1, "A b"), ("z", 3, None), ("w", None, "a b"))
-    assert drop_near_duplicates(docs).orderBy("doc_id").collect() == [("w", None, "a b"), ("y", 1, "A b"), ("z", 3, None)]
+    kept = drop_near_duplicates(docs).orderBy("doc_id")
+    assert kept.collect() == [("w", None, "a b"), ("y", 1, "A b"), ("z", 3, None)]
 
 
 def test_an_empty_table(table):

@@ -16,9 +16,10 @@ SOURCED, WEIGHTS = f"{DOCS}, source string", "source string, weight double"
 def reshared_targets(sizes: dict, weights: dict, budget: float, max_epochs: float) -> dict:
     full = {}
     while True:
-        rest, open_weight = budget * sum(sizes.values()) - sum(full.values()), sum(weights[s] for s in sizes if s not in full)
+        rest = budget * sum(sizes.values()) - sum(full.values())
+        open_weight = sum(weights[source] for source in sizes if source not in full)
         targets = {source: rest * weights[source] / open_weight for source in sizes if source not in full}
-        over = {source: max_epochs * sizes[source] for source in targets if targets[source] > max_epochs * sizes[source]}
+        over = {source: cap for source in targets if targets[source] > (cap := max_epochs * sizes[source])}
         if not over:
             return full | targets
         full |= over
@@ -27,7 +28,7 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, max_epochs: floa
 def test_the_mix_equals_one_sort_and_running_sum_per_source(table):
     dice = random.Random(0)
     sources = dice.choices(["B", "a", "b", "é", "ü", None], [40, 2, 25, 10, 15, 8], k=2000)
-    docs = table(SOURCED, *((key, prose(dice, dice.randrange(40)) + " !", source) for key, source in enumerate(sources)))
+    docs = table(SOURCED, *((key, prose(dice, dice.randrange(40)) + " !", name) for key, name in enumerate(sources)))
     mix = standard_mix(docs)
     rows = mix.allot(docs.withColumn("order", mix.ticket)).orderBy("order").collect()
 
@@ -48,7 +49,7 @@ def test_the_mix_equals_one_sort_and_running_sum_per_source(table):
 
 
 def test_better_documents_are_taken_more_often(spark, table):
-    docs = spark.range(6000).selectExpr("id AS doc_id", "'one word' AS text", "'s' AS source", "1 + id % 2 * 3 AS stars")
+    docs = spark.range(6000).selectExpr("id AS doc_id", "'a b' AS text", "'s' AS source", "1 + id % 2 * 3 AS stars")
     mix = Mix.plan(docs, table(WEIGHTS, ("s", 1)), budget=0.1, quality=F.col("stars"))
     taken = dict(mix.sample(docs).groupBy("stars").count().collect())
     assert taken[1] + taken[4] == 600
@@ -56,7 +57,7 @@ def test_better_documents_are_taken_more_often(spark, table):
 
 
 def test_odd_rows_and_clashing_columns(table):
-    rows = [(1, "a b", "twice"), (1, "a b", "twice"), (None, "c " * 100_000, None), (2, None, "blank"), (3, "", "blank")]
+    rows = [*[(1, "a b", "twice")] * 2, (None, "c " * 100_000, None), (2, None, "blank"), (3, "", "blank")]
     rows += [(4, "d", "unlisted"), (5, "e", "negative"), (6, "!!", "twice")]
     docs = table(SOURCED, *rows).selectExpr("*", "'x' AS size", "'y' AS ticket", "'z' AS row", "9 AS epochs")
     weights = table(WEIGHTS, ("twice", 1), ("twice", 1), (None, 1), ("blank", 1), ("negative", -1), ("absent", 5))

@@ -52,7 +52,8 @@ def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(spark, sampl
 def test_each_page_yields_the_text_of_its_article(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     expected = {page.page_id: article(page.html) for page in read_table(spark, sample_dir, "pages").collect()}
     assert dict(queries.page_main_text(spark, sample_dir).select("page_id", "text").collect()) == expected

@@ -21,17 +21,19 @@ def alone(html: str) -> str:
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no --><P>a\n <b>b</b>c<br>d", "a bc d"),
-        ("<p>1 &lt; 2 &amp;amp; 3 < 4 &eacute;&#x1F600;&nbsp;x</p><p> </p><p title='a>b'>y", "1 < 2 &amp; 3 < 4 é😀 x\ny"),
+        ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", "yes"),
+        ("<P>a\n <b>b</b>c<br>d", "a bc d"),
+        ("<p>1 &lt; 2 &amp;amp; 3 < 4 &eacute;&#x1F600;&nbsp;x", "1 < 2 &amp; 3 < 4 é😀 x"),
+        ("<p>x</p><p> </p><p title='a>b'>y", "x\ny"),
         ("<ul><li>one<li>two<ol><li>three</ol>four</ul><table><tr><td>a<td>b</table>", "one\ntwo\nthree\nfour\na\nb"),
         ("<header><h1>Site</h1></header><nav>Home</nav><div class='cookieNotice'>OK?</div><p>story<footer>c", "story"),
-        ("<p>teaser<article><header><h1>T</h1></header><p>see <a href=x>this</a><ul><li><a>link</a></ul>", "T\nsee this\nlink"),
+        ("<p>teaser<article><header><h1>T</h1></header><p>see <a>this</a><ul><li><a>link</a>", "T\nsee this\nlink"),
         ("<article><h1>T</h1><p>a<span class=ad>buy</span>b<aside>no</aside><p>c<form>no</form></article>", "T\nab\nc"),
         ("<main><h1>T</h1><p>a</p><div id=comments><article><p>a far longer remark</article></div></main>", "T\na"),
         ("<div class='with-sidebar'><h1>T</h1><p>the story</p><div class=sidebar>no</div></div>", "T\nthe story"),
-        ("<form><div><a>Home</a> <a>Shop</a></div><div><h1>T</h1><p>the whole long story</div></form>", "T\nthe whole long story"),
+        ("<form><div><a>Home</a> <a>Shop</a></div><div><h1>T</h1><p>the whole story</div>", "T\nthe whole story"),
         ("<p hidden>no<p style='display: none'>no<p>yes<button>no</button><svg/><select><option>no</select>!", "yes!"),
-        ("<article><p><a href=x>only a link</a><p class=lead><a href=y>and another</a></article>", "only a link\nand another"),
+        ("<article><p><a href=x>a link</a><p class=lead><a href=y>and another</a></article>", "a link\nand another"),
         ("plain text</div></p>", "plain text"),
         ("<p>cut <script>var x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
@@ -43,7 +45,7 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ /> <!-- --> <div <p <a <li <td <svg </div> </p> </a> class=ad \" = & x".split() + [" "])))
+@given(st.lists(st.sampled_from('<,>,</,/>,<!--,-->,<div,<p,<a,<li,<td,<svg,</div>,</p>,id=ad,",=,&,x, '.split(","))))
 def test_any_markup_gives_tidy_lines(pieces):
     assert all(line == " ".join(line.split()) != "" for line in alone("".join(pieces)).splitlines())
 
@@ -58,7 +60,8 @@ def test_an_unmarked_template_is_removed_by_entropy_and_only_on_its_own_host(tab
         body = story.replace("\n", "<p>")
         return f"<div>{slogan}</div><div><div class=x1>{offers[number % 3]}</div>{body}</div><div>Visit {number}</div>"
 
-    rows = [(key, f"https://{'Big' if key % 2 else 'me@big'}.example:80/{key}", page(key, s)) for key, s in enumerate(stories)]
+    hosts = ["https://Big.example", "http://me@big.example:80"]
+    rows = [(key, f"{hosts[key % 2]}/{key}", page(key, story)) for key, story in enumerate(stories)]
     pages = table(PAGES, *rows, (-1, "http://other.example/", f"<div>{slogan}</div>"))
     for broadcast_limit in ("10m", "-1"):
         with spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
@@ -67,7 +70,8 @@ def test_an_unmarked_template_is_removed_by_entropy_and_only_on_its_own_host(tab
 
 
 def test_importances_are_scaled_entropies(table):
-    pages = table(PAGES, *((key, "//a", f"<div>same</div><div>{'<p>x' * (key % 2)}{'abcdef'[key]}</div>") for key in range(6)))
+    stories = ["a", "<p>b", "c", "<p>d", "e", "<p>f"]
+    pages = table(PAGES, *((1, "//host", f"<div>same</div><div>{story}</div>") for story in stories))
     tree = site_style_tree(pages).orderBy("content", "n_layouts").select("content", "presentation", "n_layouts")
     assert [value for row in tree.collect() for value in row] == pytest.approx(
         [1 - math.log(6, 8), 0, 1, 1, 0, 1, 1, math.log(2, 8), 2]
@@ -77,10 +81,12 @@ def test_importances_are_scaled_entropies(table):
 def test_odd_rows_and_clashing_columns(table):
     long, copied = prose(random.Random(0), 300_000), (5, "http://copies.example", "<div>the only story</div>")
     rows = [(1, None, "<p>a"), (None, "no url", "<p>b"), (2, "http://x", None), (3, "http://x", ""), *[copied] * 9]
-    pages = table(PAGES, *rows, (4, "http://x", "<div>" * 5000 + long)).selectExpr("*", "1 AS host", "2 AS site", "3 AS text")
+    rows.append((4, "http://x", "<div>" * 5000 + long))
+    pages = table(PAGES, *rows).selectExpr("*", "1 AS host", "2 AS site", "3 AS text")
     found = extract_main_text(pages).orderBy("page_id")
     assert found.columns == ["page_id", "url", "host", "site", "text"]
-    assert [row[2:] for row in found.collect()] == [(1, 2, text) for text in ["b", "a", "", "", long, *["the only story"] * 9]]
+    expected = ["b", "a", "", "", long, *["the only story"] * 9]
+    assert [row[2:] for row in found.collect()] == [(1, 2, text) for text in expected]
 
 
 def test_an_empty_table(table):

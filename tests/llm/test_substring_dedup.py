@@ -15,6 +15,8 @@ from basketlift.llm.recompression import anchors
 from basketlift.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import DOCS, edited, prose, words_of
 
+WORD = st.integers(1, 4)
+
 
 def kept_words(docs: dict[int, str], window: int) -> dict[int, list[str]]:
     first, kept = {}, {}
@@ -28,7 +30,7 @@ def kept_words(docs: dict[int, str], window: int) -> dict[int, list[str]]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(1, 4), min_size=1, max_size=60), st.lists(st.lists(st.integers(1, 4), max_size=9), min_size=3))
+@given(st.lists(WORD, min_size=1, max_size=60), st.lists(st.lists(WORD, max_size=9), min_size=3))
 def test_a_window_has_the_same_anchor_in_any_surroundings(passage, surroundings):
     text, starts = [], []
     for before in surroundings:
