@@ -40,6 +40,12 @@ class Campaign:
         """The start of the campaign: purchases from then on are unknown to all features."""
         return self.settings.cutoff or infer_cutoff(self.raw.clients)
 
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        """The products, checked to be safe to join: one that is listed twice would count its lines twice."""
+        require_unique_products(self.raw.products)
+        return self.raw.products
+
     def client_features(self) -> DataFrame:
         """Tenure, age and gender features of every card holder."""
         return client_features(self.raw.clients, self.cutoff)
@@ -47,14 +53,12 @@ class Campaign:
     def purchase_features(self, names: Sequence[str] | None = None) -> DataFrame:
         """The named behavioural features of every client with history.
 
-        Without names this is the full set, meant for storing, and the input is checked first: there must be some
-        history, and the catalogue must list each product once.
+        Without names this is the full set, meant for storing, and there must be some history.
         """
         purchases, cutoff = self.raw.purchases, self.cutoff
-        products = self.raw.products if names is None or set(names) & set(MIX_FEATURES) else None
         if names is None:
-            checks = [partial(require_history, purchases, cutoff), partial(require_unique_products, products)]
-            concurrently(self.spark, checks)
+            concurrently(self.spark, [partial(require_history, purchases, cutoff), lambda: self.catalogue])
+        products = self.catalogue if names is None or set(names) & set(MIX_FEATURES) else None
         return purchase_features(purchases, products, cutoff, self.settings.windows, names)
 
     def feature_store(self, names: Sequence[str] | None = None, filled: bool = True) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, TimestampNTZType
 
+from basketlift.functions.time_layouts import PLAIN_TIME, TimeLayout, parse_time
+
 # Cell texts that mean "no value" in exports from spreadsheets and data frame tools.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Spark's casts also accept texts such as "1d", "0x1p3", "2024" or "10:15", so cells must match a pattern first.
+# Spark's casts also accept texts such as "1d" or "0x1p3", so cells must match a pattern first.
 DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-PLAIN_TIME = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)? *+\z"
-ISO_TIME = r"\A *+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?)? *+\z"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a quoted field is.
 FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -42,10 +44,10 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
-def parse_cell(cell: Column, data_type: DataType, time_pattern: str = PLAIN_TIME) -> Column:
+def parse_cell(cell: Column, data_type: DataType, time_layouts: Sequence[TimeLayout] = PLAIN_TIME) -> Column:
     """Read a text cell as the given type. Text stays unchanged unless it marks a missing value."""
     if isinstance(data_type, (TimestampNTZType, DateType)):
-        return F.when(cell.rlike(time_pattern), cell.try_cast(data_type))
+        return parse_time(cell, time_layouts).cast(data_type)
     if isinstance(data_type, DoubleType):
         number = F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast("double"))
         return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))

@@ -26,3 +26,9 @@ def whole_days(start: Column, end: Column) -> Column:
 def within_days(time: Column, cutoff: datetime, days: int) -> Column:
     """Whether `whole_days(time, cutoff) <= days`, as a single comparison. Seven days reach back 7 days 23:59:59."""
     return time > wall_clock(cutoff - timedelta(days=days + 1))
+
+
+def local_time(instant: Column, zone: str) -> Column:
+    """What the clocks of a zone showed at an instant. A cast would take the session's zone instead."""
+    utc = wall_clock(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -38,7 +38,7 @@ def raw_to_submission(campaign: Campaign, output_dir: str, stop_after: str | Non
     if stop_after not in (None, *STAGE_NAMES):
         raise InputError(f"there is no stage {stop_after!r}; the stages are {', '.join(STAGE_NAMES)}")
     spark, raw = campaign.spark, campaign.raw
-    raw.open_all(CAMPAIGN_TABLES)
+    raw.check_columns(CAMPAIGN_TABLES)
     basis = "\n".join([repr(campaign.settings), *(files.signature(spark, raw.path(role)) for role in CAMPAIGN_TABLES)])
     stages = _stages(campaign, output_dir)
     markers = {name: child(output_dir, "_finished", name) for name in STAGE_NAMES}

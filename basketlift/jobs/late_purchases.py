@@ -10,45 +10,39 @@ from pyspark.sql import functions as F
 from basketlift.campaign import Campaign
 from basketlift.errors import InputError
 from basketlift.functions.frames import collect_small
-from basketlift.operators.purchase_features import purchase_feature_names, select_features
-from basketlift.operators.purchase_lines import require_unique_products
+from basketlift.jobs.live_features import LiveFeatures
 from basketlift.operators.purchase_state import PurchaseState
-from basketlift.operators.segments import SEGMENTS
-from basketlift.operators.tallies import Tallies
 from basketlift.sources.files import child
-from basketlift.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
-MAX_BROADCAST_IDS = 2_000_000
-
 
 class PurchaseFeatureTable:
     """The purchase features of a campaign's log plus its late deliveries, stored in `folder`.
 
     A delivery is first committed to the tallies under its name, which is what makes it count once. The features
-    then catch up: the delivery's clients are recomputed from their tallies, all others are carried over, and every
-    segment flag is set against the new thresholds. A stop at any point leaves the last feature table readable,
-    and the next call finishes the work. The catalogue is taken to stay the same throughout.
+    then catch up, as `LiveFeatures` describes, which also says what `new_catalogue` does. A stop at any point leaves
+    the last feature table readable, and the next call finishes the work.
     """
 
-    def __init__(self, campaign: Campaign, folder: str) -> None:
-        require_unique_products(campaign.raw.products)
-        self._campaign = campaign
-        self._names = campaign.settings.columns
-        state_dir = child(folder, "merged_state")
-        self._state = PurchaseState(campaign.spark, state_dir, campaign.cutoff, campaign.settings.windows)
-        self._features = VersionedTable(campaign.spark, child(folder, "merged_features"))
+    def __init__(self, campaign: Campaign, folder: str, new_catalogue: bool = False) -> None:
+        self._campaign, settings = campaign, campaign.settings
+        state_dir, features_dir = child(folder, "merged_state"), child(folder, "merged_features")
+        self._state = PurchaseState(
+            campaign.spark, state_dir, campaign.cutoff, settings.windows, settings.keep_versions
+        )
+        source = F.expr("CASE late_rows WHEN 0 THEN 'log' WHEN rows_cnt THEN 'late' ELSE 'both' END")
+        self._features = LiveFeatures(campaign, self._state, features_dir, {"history_source": source}, new_catalogue)
 
     def read(self) -> DataFrame:
         """The stored features, and whether a client's `history_source` is the 'log', 'late' lines or 'both'."""
-        return self._names.to_standard(self._features.read())
+        return self._features.read()
 
     def load_log(self) -> None:
         """Write the initial table from the purchase log, unless an earlier run has."""
         if not self._state.table.has(0):
             self._record(self._campaign.raw.purchases, version=0, deliveries=[])
-        self._catch_up()
+        self._features.refresh()
 
     def merge(self, delivery: str, lines: DataFrame) -> None:
         """Add a delivery's lines. A delivery whose name is already known changes nothing."""
@@ -58,46 +52,21 @@ class PurchaseFeatureTable:
             logger.info("delivery %s is already merged", delivery)
             return
         self._record(lines, head.version + 1, [*head.note["deliveries"], delivery])
-        self._catch_up()
+        self._features.refresh()
 
     def _record(self, lines: DataFrame, version: int, deliveries: list[str]) -> None:
         tallies = self._state.tally(lines)
         days = tallies.days.withColumn("late_rows", F.col("rows_cnt") if deliveries else F.lit(0).cast("long"))
         self._state.add(tallies._replace(days=days), version, deliveries=deliveries)
 
-    def _catch_up(self) -> None:
-        version, previous = self._state.table.head().version, self._features.head()
-        if previous is not None and previous.version == version:
-            return
-        changed = None if previous is None else self._few_changed_clients(previous.version)
-        clients = self._recomputed(changed)
-        if changed is not None:
-            carried_over = self.read().drop(*SEGMENTS).join(changed, "client_id", "left_anti")
-            clients = carried_over.unionByName(clients.select(*carried_over.columns))
-        names = [*purchase_feature_names(self._state.windows), "history_source"]
-        self._features.replace(self._names.to_own(select_features(clients, names)), version)
-
-    def _few_changed_clients(self, after_version: int) -> DataFrame | None:
-        """The ids of the clients with new lines, ready to broadcast, or None if they are too many for that.
-
-        All clients are then recomputed. Picking out the changed ones by a shuffle would move as many tallies as
-        that does, and send all those of the heaviest card to one task.
-        """
-        new_days = Tallies.from_stacked(self._state.table.written_after(after_version)).days
-        return F.broadcast(new_days.select("client_id")) if new_days.count() <= MAX_BROADCAST_IDS else None
-
-    def _recomputed(self, only: DataFrame | None) -> DataFrame:
-        source = F.expr("CASE late_rows WHEN 0 THEN 'log' WHEN rows_cnt THEN 'late' ELSE 'both' END")
-        return self._state.clients(self._campaign.raw.products, only).withColumn("history_source", source)
-
 
-def merge_late_purchases(campaign: Campaign, output_dir: str) -> DataFrame:
+def merge_late_purchases(campaign: Campaign, output_dir: str, new_catalogue: bool = False) -> DataFrame:
     """Merge every new `delivery_date` of the late purchases into the stored features, oldest first; return them."""
     late = campaign.raw.standard("late_purchases")
     dates = [row[0] for row in collect_small(late.select("delivery_date").distinct(), "delivery dates")]
     if None in dates:
         raise InputError("every late purchase needs a delivery_date")
-    table = PurchaseFeatureTable(campaign, output_dir)
+    table = PurchaseFeatureTable(campaign, output_dir, new_catalogue)
     table.load_log()
     for date in sorted(dates):
         table.merge(date.isoformat(), late.where(F.col("delivery_date") == date))

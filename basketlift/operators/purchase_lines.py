@@ -40,6 +40,12 @@ def require_unique_products(products: DataFrame) -> None:
         raise InputError(f"the products table lists {repeated.product_id!r} {repeated['count']} times")
 
 
+def catalogue_fingerprint(products: DataFrame) -> str:
+    """A checksum of what the features use of a catalogue, in whatever order its rows lie."""
+    used = F.to_json(F.struct(*(name for name in ("product_id", *PRODUCT_ATTRIBUTES) if name in products.columns)))
+    return "{} products, checksum {}".format(*products.agg(F.count("*"), F.bit_xor(F.xxhash64(used))).first())
+
+
 def with_product_attributes(rows: DataFrame, products: DataFrame | None) -> DataFrame:
     """Add the category and flags of each row's product; null for an unknown product or an absent attribute.
 

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlift.errors import StateMismatchError
 from basketlift.operators.purchase_features import with_derived_features
-from basketlift.operators.tallies import Tallies, merge_tallies, summarise_clients, tally_lines
+from basketlift.operators.tallies import TALLY_KEY, Tallies, merge_tallies, summarise_clients, tally_lines
+from basketlift.settings import DEFAULT_SETTINGS
 from basketlift.sources.versioned import VersionedTable
 
 
@@ -21,10 +23,17 @@ class PurchaseState:
     one set of look-backs; opening them with others raises `StateMismatchError`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, cutoff: datetime, windows: Sequence[int]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        cutoff: datetime,
+        windows: Sequence[int],
+        keep_versions: int = DEFAULT_SETTINGS.keep_versions,
+    ) -> None:
         self.cutoff = cutoff
         self.windows = list(windows)
-        self.table = VersionedTable(spark, folder, merge_tallies)
+        self.table = VersionedTable(spark, folder, merge_tallies, keep_versions)
         self._definition = {"cutoff": cutoff.isoformat(), "windows": self.windows}
         head = self.table.head()
         if head is not None and head.note["definition"] != self._definition:
@@ -36,12 +45,22 @@ class PurchaseState:
 
     def add(self, tallies: Tallies, version: int, **note) -> None:
         """Store a batch's tallies. A version that is already stored changes nothing."""
-        self.table.add(tallies.stacked(), version, {"definition": self._definition, **note})
+        days = tallies.days.withColumn("last_version", F.lit(version).cast("long"))
+        self.table.add(tallies._replace(days=days).stacked(), version, {"definition": self._definition, **note})
+
+    def changed_clients(self, after_version: int) -> DataFrame:
+        """The distinct ids of the clients with lines in later versions, even if those were merged with older ones."""
+        days = Tallies.from_stacked(self.table.unmerged(after_version)).days
+        return days.where(F.col("last_version") > after_version).select("client_id").distinct()
 
     def clients(self, products: DataFrame | None, only: DataFrame | None = None) -> DataFrame:
         """Every feature except the segment flags, for all clients or `only` those whose ids are given."""
-        stored = self.table.read()
-        if only is not None:
-            stored = stored.join(only, "client_id", "left_semi")
+        if only is None:
+            stored = self.table.read()
+        else:
+            # If the ids are too many to broadcast, the join shuffles by client. Dealing the rows anew afterwards
+            # leaves Spark free to split the heaviest card in the join, and spreads it again for the merge.
+            picked = self.table.unmerged().join(only, "client_id", "left_semi")
+            stored = merge_tallies(picked.repartition(*TALLY_KEY))
         summary = summarise_clients(Tallies.from_stacked(stored), products, self.cutoff, self.windows)
         return with_derived_features(summary, self.cutoff)

@@ -1,4 +1,4 @@
-"""Estimates in a single shuffle and bounded memory, for when the exact operators cost too much."""
+"""Estimates from a single scan and in bounded memory, for when the exact operators cost too much."""
 
 from __future__ import annotations
 
@@ -26,12 +26,17 @@ PERCENTILE_ACCURACY = 10_000
 
 # Table-wide sketches are first merged in this many groups, so that no task merges those of every input split.
 MERGE_GROUPS = 256
+# The same for a client's sketches. The groups are fewer, as every client has a row for each of them.
+CLIENT_MERGE_GROUPS = 32
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def approx_distinct_counts(purchases: DataFrame, cutoff: datetime, windows: Sequence[int]) -> DataFrame:
-    """Per client with history: the exact `rows_cnt`, and an estimate of each distinct-count feature."""
+    """Per client with history: the exact `rows_cnt`, and an estimate of each distinct-count feature.
+
+    A card that is in every input split sends sketches from each, so they are merged in two levels.
+    """
     time = F.col("transaction_datetime")
     lines = client_history(purchases, cutoff).select(
         "client_id",
@@ -48,9 +53,13 @@ def approx_distinct_counts(purchases: DataFrame, cutoff: datetime, windows: Sequ
     for days in windows:
         members[f"trx_last_{days}d"] = F.when(within_days(time, cutoff, days), F.col("transaction_id"))
         members[f"unique_products_last_{days}d"] = F.when(within_days(time, cutoff, days), F.col("product_id"))
-    return lines.groupBy("client_id").agg(
+    grouped = lines.withColumn("merge_group", F.pmod(F.spark_partition_id(), CLIENT_MERGE_GROUPS))
+    parts = grouped.groupBy("client_id", "merge_group").agg(
         F.count("*").alias("rows_cnt"),
-        *(_estimate(F.hll_sketch_agg(member, CLIENT_SKETCH_BITS)).alias(name) for name, member in members.items()),
+        *(F.hll_sketch_agg(member, CLIENT_SKETCH_BITS).alias(name) for name, member in members.items()),
+    )
+    return parts.groupBy("client_id").agg(
+        F.sum("rows_cnt").alias("rows_cnt"), *(_estimate(F.hll_union_agg(name)).alias(name) for name in members)
     )
 
 

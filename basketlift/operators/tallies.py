@@ -144,8 +144,8 @@ def _recent_counts(prefix: str, cutoff: datetime, windows: Sequence[int]) -> dic
 
 
 def _combined_figures(tallies: DataFrame) -> list[Column]:
-    """Aggregates that combine tally rows: the two times are extremes, and every other figure adds up."""
-    extremes = {"first_purchase": F.min, "last_purchase": F.max}
+    """Aggregates that combine tally rows: times and versions are extremes, and every other figure adds up."""
+    extremes = {"first_purchase": F.min, "last_purchase": F.max, "last_version": F.max}
     return [extremes.get(name, F.sum)(name).alias(name) for name in tallies.columns if name not in TALLY_KEY]
 
 

@@ -42,7 +42,7 @@ def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-campaign lines with product attributes, age in days and combined points."""
     campaign = Campaign(spark, data_dir)
-    return enriched_lines(campaign.raw.purchases, campaign.raw.products, campaign.cutoff)
+    return enriched_lines(campaign.raw.purchases, campaign.catalogue, campaign.cutoff)
 
 
 def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:

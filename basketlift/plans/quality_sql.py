@@ -152,3 +152,34 @@ SELECT file_name,
     if(status = 'missing_columns', array_to_string(lacking, ','), NULL) AS missing_columns,
     len(body) AS records, short_records, missing_cells, bad_cells, bad_records
 FROM files LEFT JOIN totals USING (file_name)"""
+
+# Each time layout as the texts that it takes, and as a format for DuckDB.
+_LAYOUTS = {
+    "iso": (r"\d{4}-\d\d-\d\d \d\d?:\d\d:\d\d", "%Y-%m-%d %H:%M:%S"),
+    "date": (r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+    "iso_t": (r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ?", "%Y-%m-%dT%H:%M:%S"),
+    "slashed": (r"\d{4}/\d\d/\d\d \d\d?:\d\d:\d\d", "%Y/%m/%d %H:%M:%S"),
+    "dotted": (r"\d\d\.\d\d\.\d{4} \d\d?:\d\d", "%d.%m.%Y %H:%M"),
+}
+
+_TIME_READING = " ".join(
+    f"WHEN regexp_full_match(trim(cell, ' '), '{texts}') "
+    f"THEN struct_pack(name := '{name}', moment := try_strptime(trim(cell, ' Z'), '{layout}'))"
+    for name, (texts, layout) in _LAYOUTS.items()
+)
+
+_TIME_CELLS = " UNION ALL ".join(
+    f"({parsed_files(table, schema)} "
+    f"SELECT file_name, '{field.name}' AS column_name, {field.name} AS cell FROM records)"
+    for table, schema in [("client_files", schemas.CLIENTS), ("purchase_files", schemas.PURCHASES)]
+    for field in schema
+    if field.dataType == schemas.TIME
+)
+
+TIME_LAYOUTS_PER_FILE = f"""
+SELECT file_name, column_name,
+    CASE WHEN coalesce(cell IN ({_MARKERS}), true) THEN 'missing'
+        WHEN reading.moment IS NULL THEN 'unreadable' ELSE reading.name END AS layout,
+    count(*) AS cells, min(reading.moment) AS earliest, max(reading.moment) AS latest
+FROM (SELECT *, CASE {_TIME_READING} END AS reading FROM ({_TIME_CELLS}))
+GROUP BY ALL"""

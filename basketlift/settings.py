@@ -1,15 +1,17 @@
-"""What differs between installations: file names, column names, look-backs and the campaign date."""
+"""What differs between installations: names, formats, look-backs, the campaign date and the solver."""
 
 from __future__ import annotations
 
 import tomllib
 from dataclasses import dataclass, fields
 from datetime import datetime
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from basketlift.errors import InputError
+from basketlift.functions.time_layouts import TimeLayout
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,10 @@ class Settings:
         windows: Look-backs in days; each adds a spend, a receipt and a product feature.
         cutoff: Start of the campaign as wall-clock time. If unset, it is inferred from the newest card.
         multiline_csv: Whether quoted CSV cells may hold line breaks. Such files cannot be split between tasks.
+        time_layouts: How times are written in CSV, in the order in which the layouts are tried. If empty, as in ISO.
+        time_zone: The zone whose clocks give the time of day where Parquet tables hold instants.
+        solver: How response models are fitted, 'newton' or 'lbfgs'; see `models.logistic`.
+        keep_versions: How many versions of a table that is updated batch by batch stay readable.
     """
 
     columns: ColumnNames = ColumnNames()
@@ -83,6 +89,10 @@ class Settings:
     windows: tuple[int, ...] = (7, 30, 90)
     cutoff: datetime | None = None
     multiline_csv: bool = False
+    time_layouts: tuple[TimeLayout, ...] = ()
+    time_zone: str = "UTC"
+    solver: str = "newton"
+    keep_versions: int = 16
 
     def __post_init__(self) -> None:
         whole_days = all(isinstance(days, int) and days >= 0 for days in self.windows)
@@ -90,6 +100,10 @@ class Settings:
             raise InputError(f"windows must be distinct whole numbers of days, not {self.windows}")
         if self.cutoff is not None and self.cutoff.tzinfo is not None:
             raise InputError("the cutoff is a wall-clock time and must not have a time zone")
+        if self.time_zone != "UTC" and self.time_zone not in available_timezones():
+            raise InputError(f"there is no time zone {self.time_zone!r}; name one like 'Europe/Paris'")
+        if self.keep_versions < 1:
+            raise InputError("at least the newest version of a table must be kept")
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
@@ -99,6 +113,7 @@ class Settings:
             given["columns"] = ColumnNames(**given.get("columns", {}))
             given["files"] = FileNames(**given.get("files", {}))
             given["windows"] = tuple(given.get("windows", cls.windows))
+            given["time_layouts"] = tuple(TimeLayout(*pair) for pair in dict(given.get("time_layouts", {})).items())
             if "cutoff" in given:
                 given["cutoff"] = datetime.fromisoformat(str(given["cutoff"]))
             return cls(**given)

@@ -26,10 +26,14 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
-def input_files(table: DataFrame) -> list[str]:
-    """The URIs of `table.inputFiles()`, fetched from the JVM in one call instead of two per file."""
-    joined = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", table._jdf.inputFiles())
-    return joined.split("\n") if joined else []
+def input_files(table: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for a table. The list goes from the JVM straight to the tasks."""
+    spark, jvm = table.sparkSession, table.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    n_tasks = spark.sparkContext.defaultParallelism
+    dealt = spark._jsc.sc().parallelize(paths, n_tasks, jvm.scala.reflect.ClassTag.AnyRef())
+    listed = spark._jsparkSession.createDataset(dealt, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
 
 
 def signature(spark: SparkSession, path: str) -> str:
@@ -69,6 +73,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"could not create {path}; is another job writing to the same folder?")
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file by renaming a finished draft, so that a failed write leaves the old content."""
+    draft, hadoop = f"{path}.{uuid.uuid4().hex}.draft", spark._jvm.org.apache.hadoop.fs
+    write_text(spark, draft, text)
+    file_system, location = locate(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(locate(spark, draft)[1], location, options)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import cached_property, partial
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
 from basketlift.errors import InputError
 from basketlift.functions.columns import column
-from basketlift.functions.csv_text import ISO_TIME, null_if_missing, parse_cell
+from basketlift.functions.csv_text import null_if_missing, parse_cell
+from basketlift.functions.dates import local_time
 from basketlift.functions.frames import require_columns
+from basketlift.functions.time_layouts import ISO_TIME
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources import files, schemas
 from basketlift.sources.scratch import materialize_columnar
 from basketlift.sources.sinks import CSV_DIALECT
 
+logger = logging.getLogger(__name__)
+
 
 class Declaration(NamedTuple):
     """A raw table's columns, those it cannot do without, and whether further columns are of interest."""
@@ -49,6 +54,9 @@ class RawTables:
 
     Tables are known by their role, a key of `DECLARATIONS`. `given` supplies DataFrames for roles that do not
     come from the folder, such as catalog tables.
+
+    A table with text to parse, as in CSV, is parsed into Parquet once. Cells that cannot be read as their type
+    become null; they are logged as a warning, and counted in `unreadable` by role and column.
     """
 
     def __init__(
@@ -63,6 +71,7 @@ class RawTables:
         self.settings = settings
         self._given = dict(given or {})
         self._opened: dict[str, DataFrame] = {}
+        self.unreadable: dict[str, dict[str, int]] = {}
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -74,9 +83,7 @@ class RawTables:
 
     @cached_property
     def purchases(self) -> DataFrame:
-        """The purchase log. Features read it a few columns at a time, so CSV is parsed into Parquet once."""
-        lines = self.standard("purchases")
-        return materialize_columnar(lines) if self._is_csv("purchases") else lines
+        return self.standard("purchases")
 
     @cached_property
     def uplift_train(self) -> DataFrame:
@@ -108,6 +115,10 @@ class RawTables:
         stems = [PurePosixPath(self._file_name(role)).name.partition(".")[0] for role in roles]
         return dict(zip(stems if len(set(stems)) == len(stems) else roles, tables))
 
+    def check_columns(self, roles: Iterable[str]) -> None:
+        """Raise unless the tables are there and have their required columns. No rows are parsed."""
+        concurrently(self.spark, [partial(self._untyped, role) for role in roles])
+
     def path(self, role: str) -> str:
         """The file or folder that holds a table."""
         stem = files.child(self.folder, self._file_name(role))
@@ -122,31 +133,48 @@ class RawTables:
     def _is_csv(self, role: str) -> bool:
         return role not in self._given and ".csv" in PurePosixPath(self.path(role)).suffixes
 
-    def _open(self, role: str) -> DataFrame:
-        declaration, own_name = DECLARATIONS[role], self.settings.columns.own_name
-        from_csv = self._is_csv(role)
-        if from_csv:
+    def _untyped(self, role: str) -> DataFrame:
+        if self._is_csv(role):
             # Without enforceSchema, a file whose header differs from the others fails instead of being misread.
             reader = self.spark.read.options(enforceSchema=False, multiLine=self.settings.multiline_csv, **CSV_DIALECT)
             table = reader.csv(self.path(role))
         else:
             table = self._given[role] if role in self._given else self.spark.read.parquet(self.path(role))
-        require_columns(table, map(own_name, declaration.required), f"the {role} table")
+        require_columns(table, map(self.settings.columns.own_name, DECLARATIONS[role].required), f"the {role} table")
+        return table
 
-        types = {own_name(field.name): field.dataType for field in declaration.schema}
+    def _open(self, role: str) -> DataFrame:
+        declaration, table, from_csv = DECLARATIONS[role], self._untyped(role), self._is_csv(role)
+        types = {field.name: field.dataType for field in self.settings.columns.own_schema(declaration.schema)}
         kept = [field for field in table.schema if field.name in types or declaration.keeps_extra_columns]
         if from_csv:
+            table = table.select(*(null_if_missing(column(field.name)).alias(field.name) for field in kept))
             types |= _numbers_among(table, [field.name for field in kept if field.name not in types])
-        return table.select(*(_typed(field, types.get(field.name, field.dataType), from_csv) for field in kept))
-
-
-def _typed(field: StructField, declared: DataType, from_csv: bool) -> Column:
+        types = {field.name: field.dataType for field in kept} | types
+        typed = [typed_column(field, types[field.name], self.settings) for field in kept]
+        parsed = [field.name for field in kept if field.dataType == StringType() != types[field.name]]
+        return self._parse_once(role, table, typed, parsed) if parsed else table.select(*typed)
+
+    def _parse_once(self, role: str, texts: DataFrame, typed: list[Column], parsed: list[str]) -> DataFrame:
+        """Store the typed table, and count on the way the cells that had a value before parsing but none after."""
+        before, after, counts = Observation(), Observation(), [F.count(column(name)).alias(name) for name in parsed]
+        table = materialize_columnar(texts.observe(before, *counts).select(*typed).observe(after, *counts))
+        written, read = before.get, after.get
+        self.unreadable[role] = {name: written[name] - read[name] for name in parsed if written[name] > read[name]}
+        if self.unreadable[role]:
+            logger.warning("the %s table has unreadable cells, which count as missing: %s", role, self.unreadable[role])
+        return table
+
+
+def typed_column(field: StructField, declared: DataType, settings: Settings) -> Column:
     """A column in its declared type, with null for every kind of missing or unreadable value."""
     value = column(field.name)
-    if from_csv or (field.dataType == StringType() and declared != StringType()):
-        value = parse_cell(value, declared, ISO_TIME)
+    if field.dataType == StringType() != declared:
+        value = parse_cell(value, declared, settings.time_layouts or ISO_TIME)
     elif isinstance(field.dataType, (DoubleType, FloatType)):
         value = F.nanvl(value, F.lit(None)).cast(declared)
+    elif field.dataType == TimestampType() != declared:
+        value = local_time(value, settings.time_zone).cast(declared)
     elif field.dataType != declared:
         value = value.cast(declared)
     return value.alias(field.name)
@@ -157,6 +185,6 @@ def _numbers_among(texts: DataFrame, names: list[str]) -> dict[str, DataType]:
     if not names:
         return {}
     unreadable = texts.select(
-        *(F.count(null_if_missing(column(name))) - F.count(parse_cell(column(name), DoubleType())) for name in names)
+        *(F.count(column(name)) - F.count(parse_cell(column(name), DoubleType())) for name in names)
     ).first()
     return {name: DoubleType() for name, count in zip(names, unreadable) if count == 0}

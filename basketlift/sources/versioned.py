@@ -7,13 +7,17 @@ middle leaves the previous version readable, and an update that is offered again
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlift.errors import InputError
+from basketlift.functions.columns import column
+from basketlift.settings import DEFAULT_SETTINGS
 from basketlift.sources import files
 
 COMMIT_FILE = "_commit.json"
@@ -21,6 +25,9 @@ COMMIT_FILE = "_commit.json"
 # How many parts of one size are merged into one of the next.
 FAN_IN = 16
 
+# What a writer wants remembered with a version, or a function that derives it from the table's new rows.
+Note = dict | Callable[[DataFrame], dict]
+
 
 class Commit(NamedTuple):
     """A version, the folders it consists of, their schema, and whatever the writer wants remembered."""
@@ -36,20 +43,30 @@ class VersionedTable:
 
     `merge` reduces rows from several parts to one row per key, and is applied on reading. To keep the parts few,
     every 16th update also merges the last 16, every 256th the last 256, and so on; a row is thus
-    rewritten only a few times however long the table lives. Nothing is ever deleted: folders that the newest commit
-    does not list can be left to a retention rule.
+    rewritten only a few times however long the table lives.
+
+    The last `keep_versions` versions stay readable, for readers that are under way. A part that none of them needs
+    is removed if this very object wrote it; parts from earlier runs are left to a retention rule.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        keep_versions: int = DEFAULT_SETTINGS.keep_versions,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self._merge = merge
+        self._recent: deque[Commit] = deque(maxlen=keep_versions)
+        self._written_here: set[int] = set()
 
     def head(self) -> Commit | None:
-        """The newest commit, if there is one."""
-        path = files.last_match(self.spark, files.child(self.folder, "version-*", COMMIT_FILE))
+        """The newest commit, if there is one. The versions are listed only if the file that names it is absent."""
+        path = files.child(self.folder, COMMIT_FILE)
+        if not files.exists(self.spark, path):
+            path = files.last_match(self.spark, files.child(self.folder, "version-*", COMMIT_FILE))
         return Commit(**json.loads(files.read_text(self.spark, path))) if path else None
 
     def has(self, version: int) -> bool:
@@ -57,23 +74,23 @@ class VersionedTable:
         head = self.head()
         return head is not None and head.version >= version
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        head = self._required_head()
-        rows = self._read_parts(head, head.parts)
-        return rows if len(head.parts) == 1 else self._merge(rows)
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows as of a commit, by default the newest."""
+        commit = commit or self.required_head()
+        rows = self._read_parts(commit, commit.parts)
+        return rows if len(commit.parts) == 1 else self._merge(rows)
 
-    def written_after(self, version: int) -> DataFrame:
-        """The rows of the parts written after a version, unmerged. Every key changed since then is among them."""
-        head = self._required_head()
-        return self._read_parts(head, [part for part in head.parts if part > version])
+    def unmerged(self, after_version: int = -1) -> DataFrame:
+        """The rows of the parts written after a version, as stored. Every key changed since then is among them."""
+        head = self.required_head()
+        return self._read_parts(head, [part for part in head.parts if part > after_version])
 
-    def replace(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int, note: Note | None = None) -> None:
         """Make `rows` the whole table, unless the version is already committed."""
         if not self.has(version):
             self._commit(rows, version, [], note)
 
-    def add(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
+    def add(self, rows: DataFrame, version: int, note: Note | None = None) -> None:
         """Merge `rows`, which hold each key once, into the table, unless the version is already committed."""
         head = self.head()
         if head is not None and head.version >= version:
@@ -87,19 +104,42 @@ class VersionedTable:
             rows = self._merge(self._read_parts(head, absorbed).unionByName(rows))
         self._commit(rows, version, kept, note)
 
-    def _commit(self, rows: DataFrame, version: int, earlier_parts: list[int], note: dict | None) -> None:
-        rows.write.mode("overwrite").parquet(self._part(version))
-        commit = Commit(version, [*earlier_parts, version], rows.schema.jsonValue(), note or {})
-        files.publish_text(self.spark, files.child(self._part(version), COMMIT_FILE), json.dumps(commit._asdict()))
-
-    def _required_head(self) -> Commit:
+    def required_head(self) -> Commit:
+        """The newest commit; raises `InputError` if there is none."""
         head = self.head()
         if head is None:
             raise InputError(f"nothing has been written to {self.folder} yet")
         return head
 
+    def _commit(self, rows: DataFrame, version: int, earlier_parts: list[int], note: Note | None) -> None:
+        rows.write.mode("overwrite").parquet(self._part(version))
+        commit = Commit(version, [*earlier_parts, version], rows.schema.jsonValue(), {})
+        commit = commit._replace(note=note(self.read(commit)) if callable(note) else note or {})
+        text = json.dumps(commit._asdict())
+        files.publish_text(self.spark, files.child(self._part(version), COMMIT_FILE), text)
+        files.replace_text(self.spark, files.child(self.folder, COMMIT_FILE), text)
+        self._recent.append(commit)
+        self._written_here.add(version)
+        self._expire()
+
+    def _expire(self) -> None:
+        for part in self._written_here.difference(*(commit.parts for commit in self._recent)):
+            file_system, location = files.locate(self.spark, self._part(part))
+            file_system.delete(location, True)
+            self._written_here.remove(part)
+
     def _read_parts(self, head: Commit, parts: list[int]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*map(self._part, parts))
 
     def _part(self, version: int) -> str:
         return files.child(self.folder, f"version-{version:010d}")
+
+
+def newest_per_key(key: str, order: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge rule of a table that is upserted into: of a key's rows, the one with the highest `order` holds."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [F.max_by(column(name), order).alias(name) for name in rows.columns if name != key]
+        return rows.groupBy(column(key)).agg(*values)
+
+    return merge

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketlift.functions.columns import column, or_zero
+from basketlift.functions.time_layouts import PLAIN_TIME
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.csv_files import FILE_SCHEMA, CsvFiles, read_lines, zero_byte_files
@@ -27,6 +28,7 @@ class PurchaseCsvStream:
     ) -> None:
         self._spark = spark
         self._names = settings.columns
+        self._time_layouts = settings.time_layouts or PLAIN_TIME
         self._landing_dir = landing_dir
         self._records = child(folder, "landed_purchases")
         self._rejected = child(folder, "rejected_landings")
@@ -60,15 +62,15 @@ class PurchaseCsvStream:
         )
 
     def _load(self, lines: DataFrame, batch_id: int) -> None:
-        delivery = CsvFiles.from_lines(lines, self._names.own_schema(PURCHASES))
-        time = column(self._names.transaction_datetime)
-        dated = delivery.typed_records().withColumn("purchase_date", time.cast("date"))
-        # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
-        by_day = dated.hint("rebalance", "purchase_date")
-        concurrently(
-            self._spark,
-            [
-                lambda: append_batch(by_day, batch_id, self._records, ["purchase_date"]),
-                lambda: append_batch(delivery.rejected(), batch_id, self._rejected),
-            ],
-        )
+        with CsvFiles.from_batch(lines, self._names.own_schema(PURCHASES)) as delivery:
+            time = column(self._names.transaction_datetime)
+            dated = delivery.typed_records(self._time_layouts).withColumn("purchase_date", time.cast("date"))
+            # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
+            by_day = dated.hint("rebalance", "purchase_date")
+            concurrently(
+                self._spark,
+                [
+                    lambda: append_batch(by_day, batch_id, self._records, ["purchase_date"]),
+                    lambda: append_batch(delivery.rejected(), batch_id, self._rejected),
+                ],
+            )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlift.functions.aggregates import CONTROL, TREATED, conversion, in_arm, standardized_mean_difference
-from basketlift.functions.columns import column
+from basketlift.functions.aggregates import CONTROL, TREATED, in_arm
+from basketlift.functions.columns import column, or_zero
 from basketlift.functions.frames import union_all
+from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.files import child
 from basketlift.sources.versioned import VersionedTable
-from basketlift.streaming.runner import start_aggregation, start_query
+from basketlift.streaming.runner import look_up, start_query
 
 
 class MissingValueMonitor:
@@ -21,8 +22,8 @@ class MissingValueMonitor:
     these few rows in as many state stores as the cluster has shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._report = VersionedTable(spark, child(folder, "missing_by_day"))
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+        self._report = VersionedTable(spark, child(folder, "missing_by_day"), keep_versions=settings.keep_versions)
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Lines without a time form one group with a null date."""
@@ -49,33 +50,70 @@ class MissingValueMonitor:
 
 
 class ExperimentMonitor:
-    """Conversion, observed uplift and age balance of a running campaign. The state is a single row of moments."""
+    """Conversion and mean age of every arm of a running campaign, with the uplift and age balance of arm 1 over arm 0.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._report = VersionedTable(spark, child(folder, "experiment_status"))
+    The stored report also has the spread of each arm's ages, and so is its own state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+        self._report = VersionedTable(spark, child(folder, "experiment_status"), keep_versions=settings.keep_versions)
 
     def start(self, outcomes: DataFrame, clients: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. `outcomes` is a stream of client, arm and outcome; `clients` is a static table."""
-        age, target = F.col("age"), F.col("target")
 
-        def status(arm: int) -> Column:
-            rate, count, positives = conversion(in_arm(arm, target))
-            size = F.count_if(F.col("treatment_flg") == arm).alias("n_clients")
-            mean_age = F.avg(in_arm(arm, age)).alias("mean_age")
-            return F.struct(F.lit(arm).alias("treatment_flg"), size, count, positives, rate, mean_age)
+        def update(batch: DataFrame, batch_id: int) -> None:
+            arms = _arm_figures(look_up(batch, clients.select("client_id", "age")))
+            earlier = [self._report.read()] if self._report.head() else []
+            self._report.replace(_compared(_pooled(union_all([arms, *earlier]))), batch_id)
 
-        report = (
-            outcomes.join(clients.select("client_id", "age"), "client_id", "left")
-            .agg(
-                F.array(status(CONTROL), status(TREATED)).alias("arms"),
-                (F.avg(in_arm(TREATED, target)) - F.avg(in_arm(CONTROL, target))).alias("observed_uplift"),
-                standardized_mean_difference(in_arm(TREATED, age), in_arm(CONTROL, age)).alias("age_smd"),
-            )
-            .select(F.inline("arms"), "observed_uplift", "age_smd")
-            .where("n_clients > 0")
-        )
-        return start_aggregation(report, self._report, every, "complete")
+        return start_query(outcomes.dropna(subset="treatment_flg"), update, self._report.folder, every)
 
     def read(self) -> DataFrame:
         """The report as of the last finished batch."""
-        return self._report.read()
+        return self._report.read().drop("n_ages", "age_squares", "youngest", "oldest")
+
+
+def _arm_figures(clients: DataFrame) -> DataFrame:
+    """Counts per arm, and the mean of its ages with the sum of their squared distances from it."""
+    return clients.groupBy("treatment_flg").agg(
+        F.count("*").alias("n_clients"),
+        F.count("target").alias("count"),
+        or_zero(F.sum("target")).alias("positives"),
+        F.avg("age").alias("mean_age"),
+        F.count("age").alias("n_ages"),
+        (F.var_pop("age") * F.count("age")).alias("age_squares"),
+        F.min("age").alias("youngest"),
+        F.max("age").alias("oldest"),
+    )
+
+
+def _pooled(parts: DataFrame) -> DataFrame:
+    """The `_arm_figures` of several sets of clients taken together, with the conversion rate."""
+    arm = Window.partitionBy("treatment_flg")
+    mean = F.try_divide(F.sum(F.expr("mean_age * n_ages")).over(arm), F.sum("n_ages").over(arm))
+    return (
+        parts.withColumn("pooled_mean", mean)
+        .groupBy("treatment_flg")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_clients", "count", "positives")),
+            F.try_divide(F.sum("positives"), F.sum("count")).alias("conversion_rate"),
+            F.max("pooled_mean").alias("mean_age"),
+            F.sum("n_ages").alias("n_ages"),
+            F.expr("sum(age_squares + n_ages * pow(mean_age - pooled_mean, 2))").alias("age_squares"),
+            F.min("youngest").alias("youngest"),
+            F.max("oldest").alias("oldest"),
+        )
+    )
+
+
+def _compared(arms: DataFrame) -> DataFrame:
+    """Add the two comparisons of the treated with the control arm, as the batch reports define them."""
+
+    def of_both(figure: str) -> list[Column]:
+        return [F.max(in_arm(arm, F.expr(figure))).over(Window.partitionBy()) for arm in (TREATED, CONTROL)]
+
+    rates, means = of_both("conversion_rate"), of_both("mean_age")
+    variances = of_both("if(n_ages < 2, NULL, if(youngest = oldest, 0, age_squares / (n_ages - 1)))")
+    gap = means[0] - means[1]
+    smd = F.when(gap.isNotNull(), or_zero(F.try_divide(gap, F.sqrt((variances[0] + variances[1]) / 2))))
+    return arms.withColumns({"observed_uplift": rates[0] - rates[1], "age_smd": smd})

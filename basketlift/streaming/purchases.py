@@ -11,14 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlift.campaign import Campaign
 from basketlift.errors import StateMismatchError
 from basketlift.functions.columns import or_zero
-from basketlift.operators.purchase_features import purchase_feature_names, select_features
-from basketlift.operators.purchase_lines import client_history, require_unique_products
+from basketlift.jobs.live_features import LiveFeatures
+from basketlift.operators.purchase_lines import client_history
 from basketlift.operators.purchase_state import PurchaseState
+from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources import files
 from basketlift.sources.files import child
 from basketlift.sources.sinks import write_parquet
-from basketlift.sources.versioned import VersionedTable
-from basketlift.streaming.runner import BATCH_COLUMN, newest_per_key, start_aggregation, start_query
+from basketlift.sources.versioned import VersionedTable, newest_per_key
+from basketlift.streaming.runner import BATCH_COLUMN, start_query, start_upserts
 
 
 class PurchaseTotalsStream:
@@ -28,9 +29,10 @@ class PurchaseTotalsStream:
     clients that it changed are written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> None:
         self._spark = spark
-        self._table = VersionedTable(spark, child(folder, "purchase_totals"), newest_per_key("client_id"))
+        merge = newest_per_key("client_id", BATCH_COLUMN)
+        self._table = VersionedTable(spark, child(folder, "purchase_totals"), merge, settings.keep_versions)
 
     def start(self, purchases: DataFrame, cutoff: datetime, every: str | None = None) -> StreamingQuery:
         """Start, or resume with the same cutoff as before."""
@@ -46,7 +48,7 @@ class PurchaseTotalsStream:
                 F.max("transaction_datetime").alias("last_purchase"),
             )
         )
-        return start_aggregation(totals, self._table, every, "update")
+        return start_upserts(totals, self._table, every)
 
     def read(self) -> DataFrame:
         """The live table as of the last finished batch."""
@@ -64,29 +66,35 @@ class PurchaseFeatureStream:
     """All purchase features from a stream, equal to the batch job's for any batching and order of arrival.
 
     Streaming aggregations cannot count distinct values exactly, so each batch is tallied into a `PurchaseState`.
-    Segment thresholds depend on all clients, so the features are derived from that state on request.
+    The features follow on request, for the clients with new lines; `LiveFeatures` says what `new_catalogue` does.
     """
 
-    def __init__(self, campaign: Campaign, folder: str) -> None:
-        self._campaign = campaign
-        self._folder = folder
-        state_dir = child(folder, "purchase_state")
-        self._state = PurchaseState(campaign.spark, state_dir, campaign.cutoff, campaign.settings.windows)
+    def __init__(self, campaign: Campaign, folder: str, new_catalogue: bool = False) -> None:
+        self._folder, self._names, settings = folder, campaign.settings.columns, campaign.settings
+        state_dir, features_dir = child(folder, "purchase_state"), child(folder, "live_features")
+        self._state = PurchaseState(
+            campaign.spark, state_dir, campaign.cutoff, settings.windows, settings.keep_versions
+        )
+        self._features = LiveFeatures(campaign, self._state, features_dir, new_catalogue=new_catalogue)
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume folding batches into the state."""
         history = client_history(purchases, self._state.cutoff)
         return start_query(history, self._fold, self._state.table.folder, every)
 
+    def features(self) -> DataFrame:
+        """Bring the stored features up to the last finished batch, and return them."""
+        self._features.refresh()
+        return self._features.read()
+
     def write_features(self) -> DataFrame:
-        """Write the features as of the last finished batch as Parquet, and return them."""
-        require_unique_products(self._campaign.raw.products)
-        names, clients = self._campaign.settings.columns, self._state.clients(self._campaign.raw.products)
-        features = select_features(clients, purchase_feature_names(self._state.windows))
-        return names.to_standard(write_parquet(names.to_own(features), child(self._folder, "purchase_features")))
+        """Export `features` as one plain Parquet table for other tools, and return its rows."""
+        path = child(self._folder, "purchase_features")
+        return self._names.to_standard(write_parquet(self._names.to_own(self.features()), path))
 
     def _fold(self, lines: DataFrame, batch_id: int) -> None:
         # A batch cannot be pruned to some columns, so without the cache each of the four tallies would read it whole.
+        # The stream's reader bounds the size of a batch, and so of this cache.
         lines.persist()
         try:
             self._state.add(self._state.tally(lines), batch_id)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from basketlift.errors import StateMismatchError
+from basketlift.functions.columns import column
 from basketlift.functions.frames import small_table
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources import files
+from basketlift.sources.tables import typed_column
 from basketlift.sources.versioned import VersionedTable
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -22,11 +24,24 @@ BATCH_COLUMN = "batch_id"
 # By default Spark passes over a new file that was last modified a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
+# A backlog is worked off in batches of files of this size, which delays rows but drops none.
+BYTES_PER_BATCH = 8 << 30
+
+# Values that no real row has, by type. Spark puts them in place of a column that a file does not have.
+ABSENT_MARKS = {
+    "string": "'<no such column in this file>'",
+    "double": "-1.2345678E300D",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE '0001-01-02'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-02 03:04:05'",
+}
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes all new files in one batch, or at most `files_per_batch` of them."""
-    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    """A stream reader that takes at most `files_per_batch` new files at a time, or else `BYTES_PER_BATCH`."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge=MAX_FILE_AGE, **limit)
 
 
 def parquet_stream(
@@ -36,9 +51,22 @@ def parquet_stream(
     files_per_batch: int | None = None,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared, standard-named columns."""
-    reader = file_reader(spark, files_per_batch).schema(settings.columns.own_schema(schema))
-    return reader.parquet(landing_dir).toDF(*schema.names)
+    """The Parquet files that arrive in a folder, as a stream with the declared, standard-named columns.
+
+    As in a batch read, NaN counts as missing. A file that lacks a column which the job uses stops the stream, rather
+    than passing for one full of nulls; replace it under the same name and start again.
+    """
+    own = settings.columns.own_schema(schema)
+    marks = [ABSENT_MARKS[field.dataType.simpleString()] for field in own]
+    marked = [StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": m}) for field, m in zip(own, marks)]
+
+    def required(name: str, mark: str) -> Column:
+        complaint = F.raise_error(F.concat("_metadata.file_path", F.lit(f" lacks the column {name}")))
+        return F.when(column(name) == F.expr(mark), complaint).otherwise(column(name)).alias(name)
+
+    landed = file_reader(spark, files_per_batch).schema(StructType(marked)).parquet(landing_dir)
+    checked = landed.select(*map(required, own.names, marks))
+    return checked.select(*(typed_column(field, field.dataType, settings) for field in own)).toDF(*schema.names)
 
 
 def start_query(
@@ -70,28 +98,22 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def start_aggregation(
-    aggregated: DataFrame, table: VersionedTable, every: str | None, output_mode: str
-) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregation: replaced in 'complete' mode, upserted in 'update' mode."""
+def start_upserts(aggregated: DataFrame, table: VersionedTable, every: str | None) -> StreamingQuery:
+    """Keep `table` equal to a streaming aggregation, by adding the rows that each batch changes with its id."""
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             # Spark saves its own aggregation state only while the rows are read, so a replay must read them too.
             rows.write.format("noop").mode("append").save()
-        elif output_mode == "complete":
-            table.replace(rows, batch_id)
         else:
             table.add(rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), batch_id)
 
-    return start_query(aggregated, write_batch, table.folder, every, output_mode)
+    return start_query(aggregated, write_batch, table.folder, every, "update")
 
 
-def newest_per_key(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """The merge rule of a table that `start_aggregation` upserts into: a key's row from the latest batch wins."""
+def look_up(batch: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add the columns of a large table with a row per client to a batch; null for a client that it lacks.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in key))
-        return rows.groupBy(*key).agg(F.max_by(values, BATCH_COLUMN).alias("newest")).select(*key, "newest.*")
-
-    return merge
+    A plain left join would shuffle the whole table. Picking the batch's rows first lets Spark broadcast the batch.
+    """
+    return batch.join(clients.join(batch.select("client_id"), "client_id", "left_semi"), "client_id", "left")

@@ -7,19 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from basketlift.functions.columns import column
-from basketlift.functions.frames import require_columns
+from basketlift.functions.frames import require_columns, small_table
 from basketlift.models.uplift import UpliftModel
-from basketlift.operators.feature_store import attach_features, fill_gaps
+from basketlift.operators.feature_store import fill_gaps
 from basketlift.sources.files import child
-from basketlift.streaming.runner import append_batch, read_appended, start_query
+from basketlift.sources.sinks import write_parquet
+from basketlift.streaming.runner import append_batch, look_up, read_appended, start_query
 
 
 class UpliftScoringStream:
-    """Looks up the stored features of arriving client ids, scores them, and appends the scores to a table."""
+    """Appends the uplift score of each arriving client id to a table.
+
+    Neither features nor models change while the stream runs. All clients are therefore scored once when it starts,
+    and a batch reads two columns instead of every input.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._scores = child(folder, "scores")
+        self._prepared = child(folder, "prepared_scores")
 
     def start(
         self, arrivals: DataFrame, features: DataFrame, model: UpliftModel, every: str | None = None
@@ -27,12 +33,13 @@ class UpliftScoringStream:
         """Start or resume. `features` has a row per client; an id without one is scored as a client without data."""
         require_columns(features, ["client_id", *model.features], "the stored features")
         inputs = features.select("client_id", *map(column, model.features))
+        without_data = small_table(self._spark, [[None] * len(inputs.columns)], inputs.schema.toNullable())
+        default_score = model.transform(fill_gaps(without_data)).first().uplift_score
+        known = write_parquet(model.transform(fill_gaps(inputs)).select("client_id", "uplift_score"), self._prepared)
 
         def score_batch(clients: DataFrame, batch_id: int) -> None:
-            # Picking the batch's rows first lets Spark broadcast a small batch instead of shuffling all features.
-            known = inputs.join(clients, "client_id", "left_semi")
-            scored = model.transform(fill_gaps(attach_features(clients, known)))
-            append_batch(scored.select("client_id", "uplift_score"), batch_id, self._scores)
+            scored = look_up(clients, known).fillna({"uplift_score": default_score})
+            append_batch(scored, batch_id, self._scores)
 
         return start_query(arrivals.select("client_id").dropna(), score_batch, self._scores, every)
 

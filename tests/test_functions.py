@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from basketlift import ColumnNames, Settings
 from basketlift.errors import InputError, TooManyGroupsError
 from basketlift.functions import frames
-from basketlift.functions.csv_text import ISO_TIME, MISSING_MARKERS, parse_cell, split_fields
+from basketlift.functions.csv_text import MISSING_MARKERS, parse_cell, split_fields
 from basketlift.functions.dates import whole_days, within_days
 from basketlift.functions.frames import collect_small, small_table
+from basketlift.functions.time_layouts import ISO_TIME, TimeLayout
 from basketlift.sources.schemas import FLAG, NUMBER, TEXT, TIME
 
 
@@ -96,3 +97,30 @@ def test_mistaken_settings_are_refused(text):
 def test_a_cutoff_must_not_have_a_time_zone():
     with pytest.raises(InputError, match="time zone"):
         Settings(cutoff=datetime(2024, 3, 1, tzinfo=UTC))
+
+
+@pytest.mark.parametrize(
+    ("pattern", "expected"),
+    [
+        (
+            "dd.MM.yyyy[ H:mm]",
+            {" 10.03.2024 2:30 ": datetime(2024, 3, 10, 2, 30), "29.02.2024": datetime(2024, 2, 29)}
+            | dict.fromkeys(["30.02.2024", "1.03.2024", "10x03x2024", "10.03.2024 24:00", "10.03.2024 2:30:00"]),
+        ),
+        ("M/d/yyyy HH:mm:ss.S", {"3/4/2024 05:06:07.25": datetime(2024, 3, 4, 5, 6, 7, 250_000)}),
+        (
+            "yyyy-MM-ddTHH:mm:ss[Z]",
+            {"2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30)}
+            | dict.fromkeys(["2024-03-10t02:30:00", "2024-03-10T23:59:60", "2024-03-10T02:30:00+01:00"]),
+        ),
+    ],
+)
+def test_a_time_layout_reads_whole_real_times_only(table, pattern, expected):
+    cells = table("cell string", *((cell,) for cell in expected))
+    assert dict(cells.select("cell", TimeLayout("own", pattern).parse(F.col("cell"))).collect()) == expected
+
+
+@pytest.mark.parametrize("pattern", ["", "HH:mm", "yy-MM-dd", "yyyy-MMM-dd", "yyyy-MM-dd[ HH", "yyyy-MM-dd hh"])
+def test_an_unusable_time_layout_is_refused(pattern):
+    with pytest.raises(InputError, match="no time layout"):
+        TimeLayout("own", pattern)

@@ -9,13 +9,15 @@ import pytest
 
 from basketlift import Campaign, ColumnNames, FileNames, Settings
 from basketlift.cli import COMMANDS, main
-from basketlift.errors import MissingColumnsError, StateMismatchError
-from basketlift.jobs import end_to_end, late_purchases, modelling
+from basketlift.errors import InputError, MissingColumnsError, StateMismatchError
+from basketlift.jobs import end_to_end, late_purchases, live_features, modelling
 from basketlift.jobs.end_to_end import raw_to_submission
 from basketlift.jobs.features import backfill_features, read_features
 from basketlift.jobs.late_purchases import PurchaseFeatureTable
 from basketlift.jobs.reports import report_experiment, report_features
+from basketlift.operators.purchase_state import PurchaseState
 from basketlift.plans.features_sql import FEATURE_STORE, FEATURES_WITH_LATE_LINES, PURCHASE_FEATURES
+from basketlift.sources import versioned
 from basketlift.sources.sinks import write_csv
 from basketlift.sources.tables import CAMPAIGN_TABLES, RawTables
 from tests import brute_force
@@ -187,7 +189,7 @@ def test_late_deliveries_count_once_in_any_order_and_survive_a_stop(spark, odd_d
     features = PurchaseFeatureTable(campaign, str(tmp_path))
     features.load_log()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(late_purchases, "select_features", stop)
+        patch.setattr(live_features, "segment_thresholds", stop)
         features.merge("second", second)
     assert_same_rows(features.read().drop("history_source"), run_sql(PURCHASE_FEATURES, odd_dir))
 
@@ -199,12 +201,42 @@ def test_late_deliveries_count_once_in_any_order_and_survive_a_stop(spark, odd_d
         PurchaseFeatureTable(Campaign(spark, odd_dir, Settings(windows=(14,))), str(tmp_path))
 
 
-def test_deliveries_too_large_to_broadcast_give_the_same_table(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(late_purchases, "MAX_BROADCAST_IDS", 1)
-    merged = late_purchases.merge_late_purchases(Campaign(spark, odd_dir), str(tmp_path))
+def test_deliveries_too_large_to_broadcast_give_the_same_table(spark, odd_dir, tmp_path, spark_settings):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        merged = late_purchases.merge_late_purchases(Campaign(spark, odd_dir), str(tmp_path))
     assert_same_rows(merged, run_sql(FEATURES_WITH_LATE_LINES, odd_dir))
 
 
+def test_a_one_client_delivery_writes_one_row_and_a_new_catalogue_must_be_accepted(spark, odd_dir, tmp_path):
+    campaign, folder = Campaign(spark, odd_dir), str(tmp_path)
+    delivery = campaign.raw.purchases.where("client_id = 'house'")
+    features = PurchaseFeatureTable(campaign, folder)
+    features.merge("again", delivery)
+    assert pd.read_parquet(tmp_path / "merged_features" / "version-0000000001").client_id.tolist() == ["house"]
+
+    tables = {"purchases": campaign.raw.purchases.union(delivery), "products": campaign.raw.products.drop("is_alcohol")}
+    changed = Campaign(spark, odd_dir, given=tables)
+    with pytest.raises(StateMismatchError, match="another catalogue"):
+        PurchaseFeatureTable(changed, folder)
+    accepted = PurchaseFeatureTable(changed, folder, new_catalogue=True)
+    accepted.load_log()
+    assert_same_rows(accepted.read(), changed.purchase_features())
+
+
+def test_merging_old_parts_does_not_make_their_clients_look_changed(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+    purchases, state = Campaign(spark, odd_dir).raw.purchases, PurchaseState(spark, str(tmp_path), CUTOFF, [7])
+    state.add(state.tally(purchases), 0)
+    state.add(state.tally(purchases.where("client_id = 'house'")), 1)
+    assert state.table.head().parts == [1] and state.changed_clients(0).collect() == [("house",)]
+
+
+def test_any_feature_that_joins_the_catalogue_refuses_repeated_products(spark, odd_dir):
+    products = Campaign(spark, odd_dir).raw.products
+    with pytest.raises(InputError, match="2 times"):
+        Campaign(spark, odd_dir, given={"products": products.union(products)}).purchase_features(["alcohol_share"])
+
+
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

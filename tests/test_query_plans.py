@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from basketlift import Campaign
 from basketlift.operators.purchase_features import LIFETIME_FEATURES
+from basketlift.operators.purchase_lines import with_product_attributes
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.plans import features, ranking
+from basketlift.sources import csv_files, schemas
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_set", "collect_list", "percentile(")
 
@@ -73,6 +75,34 @@ def test_recomputing_a_few_clients_shuffles_only_their_tallies(spark, odd_dir, t
     assert before_scans == ["LeftSemi"] * 4
 
 
+def test_a_heavy_cards_sketches_are_merged_in_two_levels(spark, odd_dir, plan_of):
+    plan = plan_of(features.approx_distinct_counts(spark, odd_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert [re.sub(r"#\d+", "", keys) for keys in shuffles] == ["client_id", "client_id, merge_group"]
+
+
+def test_csv_headers_are_found_without_sorting_the_lines(spark, tmp_path, plan_of):
+    plan = plan_of(csv_files._headers(csv_files.read_lines(spark.read, str(tmp_path)), schemas.PURCHASES))
+    before_first_shuffle = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
+def test_a_best_selling_product_is_split_when_the_catalogue_cannot_be_broadcast(spark, plan_of, spark_settings):
+    product = F.expr("string(if(id % 3 = 0, 0, id % 999)) AS product_id")
+    lines = spark.range(60_000, numPartitions=8).select(product, F.expr("md5(string(id))"))
+    products = spark.range(999).selectExpr("string(id) AS product_id", "'A' AS level_1")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with spark_settings(scaled_down):
+        enriched = with_product_attributes(lines, products)
+        assert len(enriched.toArrow()) == 60_000
+    assert "skew=true" in plan_of(enriched)
+
+
 def test_the_qini_curve_never_passes_through_one_task(spark, odd_dir, plan_of):
     plan = plan_of(ranking.qini_curve(spark, odd_dir))
     assert not [name for name in (*UNSCALABLE, "SinglePartition") if name in plan]

@@ -2,7 +2,7 @@
 
 import csv
 import gzip
-from datetime import datetime
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -70,6 +70,33 @@ def test_given_tables_are_brought_to_the_declared_types(spark, table):
     assert typed.collect() == [("1", None, datetime(2024, 1, 2), None, "NA")]
 
 
+def test_unreadable_cells_are_counted_and_other_time_layouts_can_be_set(spark, tmp_path, caplog):
+    times = ["2019-01-01 10:00:00", "2019/01/02 10:00:00", "2019-01-03T10:00:00Z", "2019-01-04 9:00:00", "NA"]
+    lines = [PURCHASE_RECORD.replace("2024-03-01 10:00:00", time) for time in times]
+    (tmp_path / "purchases.csv").write_text("\n".join([PURCHASE_HEADER, *lines]).replace(",2,99,", ",2 kg,99,", 1))
+    iso = RawTables(spark, str(tmp_path))
+    assert iso.purchases.where("transaction_datetime IS NOT NULL").count() == 3
+    assert iso.unreadable == {"purchases": {"transaction_datetime": 1, "product_quantity": 1}}
+    assert "purchases table has unreadable cells" in caplog.text
+
+    slashed = RawTables(spark, str(tmp_path), Settings.from_toml('[time_layouts]\nslashed = "yyyy/MM/dd H:mm:ss"'))
+    assert slashed.purchases.select("transaction_datetime").dropna().collect() == [(datetime(2019, 1, 2, 10),)]
+
+
+def test_a_csv_table_without_records_has_nothing_unreadable(spark, tmp_path):
+    (tmp_path / "purchases.csv").write_text(PURCHASE_HEADER)
+    raw = RawTables(spark, str(tmp_path))
+    assert raw.purchases.isEmpty() and raw.unreadable == {"purchases": {}}
+
+
+@pytest.mark.parametrize(("zone", "shown"), [("UTC", (2024, 3, 9, 17)), ("Asia/Tokyo", (2024, 3, 10, 2))])
+def test_instants_are_read_in_the_configured_zone_not_the_sessions(spark, table, zone, shown):
+    schema = "client_id string, first_issue_date timestamp, first_redeem_date timestamp, age double, gender string"
+    clients = table(schema, ("a", datetime(2024, 3, 9, 17, 30, 0, 123457, UTC), None, 30, "F"))
+    raw = RawTables(spark, "unused", Settings(time_zone=zone), given={"clients": clients})
+    assert raw.clients.first().first_issue_date == datetime(*shown, 30, 0, 123457)
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     (tmp_path / "uplift_train.csv").write_text("id,target\na,1\n")
     raw = RawTables(spark, str(tmp_path))
@@ -159,13 +186,23 @@ def test_an_uncommitted_version_is_invisible_and_can_be_written_again(spark, tmp
         numbers.read()
     numbers.replace(spark.range(1), 0)
     with monkeypatch.context() as patch:
-        patch.setattr(files, "publish_text", lambda *_: None)
+        patch.setattr(files, "replace_text", lambda *_: None)
         numbers.replace(spark.range(100), 1)
     assert numbers.read().count() == 1
     numbers.replace(spark.range(2), 1)
     assert numbers.read().count() == 2
 
 
+def test_only_superseded_versions_of_the_same_run_expire(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1), 0)
+    numbers = VersionedTable(spark, str(tmp_path), keep_versions=2)
+    for version in range(1, 5):
+        numbers.replace(spark.range(version), version)
+    assert sorted(int(path.name[-2:]) for path in tmp_path.glob("version-*")) == [0, 3, 4]
+    (tmp_path / versioned.COMMIT_FILE).unlink()
+    assert numbers.read().count() == 4
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):

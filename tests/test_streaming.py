@@ -7,21 +7,23 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlift import Campaign
+from basketlift import Campaign, Settings
 from basketlift.errors import StateMismatchError
 from basketlift.plans import experiment_sql, features_sql, modelling_sql
 from basketlift.plans.modelling import CARD_SCORECARD
-from basketlift.sources import schemas, versioned
+from basketlift.sources import files, schemas, scratch, versioned
 from basketlift.sources.csv_files import CsvFiles
+from basketlift.streaming import runner
 from basketlift.streaming.ingest import PurchaseCsvStream
 from basketlift.streaming.monitors import ExperimentMonitor, MissingValueMonitor
 from basketlift.streaming.purchases import PurchaseFeatureStream, PurchaseTotalsStream
 from basketlift.streaming.runner import parquet_stream
 from basketlift.streaming.scoring import UpliftScoringStream
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import CUTOFF, FILE_TABLE, PURCHASE_FILES
+from tests.odd_tables import CUTOFF, FILE_TABLE, PURCHASE_FILES, write_table
 
 
 @pytest.fixture
@@ -132,7 +134,10 @@ def test_csv_ingest(spark, table, landing, out, bumpy_run):
             (landing / name).write_bytes(PURCHASE_FILES[name].encode())
 
     job = PurchaseCsvStream(spark, str(landing), out)
+    scratch_folder = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    scratch_tables = set(scratch_folder.glob("table-*"))
     bumpy_run(job.start, land_wave)
+    assert set(scratch_folder.glob("table-*")) == scratch_tables
     batch = CsvFiles.from_contents(table(FILE_TABLE, *PURCHASE_FILES.items()), schemas.PURCHASES)
     assert_same_rows(job.read().drop("purchase_date"), batch.typed_records())
     assert_same_rows(job.rejected_files(), batch.rejected())
@@ -143,6 +148,40 @@ def test_csv_ingest(spark, table, landing, out, bumpy_run):
     assert Path(out, "landed_purchases", "purchase_date=2024-03-01").is_dir()
 
 
+def test_raw_files_are_checked_and_cleaned_as_in_a_batch_read(spark, landing, out):
+    line = dict.fromkeys(schemas.PURCHASES.names) | {"client_id": "a", "transaction_datetime": CUTOFF - timedelta(1)}
+    lines = [tuple((line | {"purchase_sum": amount}).values()) for amount in (10, float("nan"), None)]
+    write_table(landing / "first.parquet", schemas.PURCHASES, lines)
+    job, purchases = PurchaseTotalsStream(spark, out), parquet_stream(spark, str(landing), schemas.PURCHASES)
+    job.start(purchases, CUTOFF).awaitTermination()
+    assert job.read().first().total_spent == 10
+
+    whole = pq.read_table(landing / "first.parquet")
+    pq.write_table(whole.drop_columns("purchase_sum"), landing / "second.parquet")
+    with pytest.raises(StreamingQueryException, match="second.parquet lacks the column purchase_sum"):
+        job.start(purchases, CUTOFF).awaitTermination()
+    pq.write_table(whole, landing / "second.parquet")
+    job.start(purchases, CUTOFF).awaitTermination()
+    assert job.read().first().total_spent == 20
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_and_leaves_few_versions(spark, table, landing, out, monkeypatch):
+    for number in range(40):
+        write_table(landing / f"{number}.parquet", schemas.UPLIFT_TRAIN, [(str(number), number % 3, 1)])
+    clients, listings = table("client_id string, age double", *((str(number), number) for number in range(39))), []
+    monkeypatch.setattr(runner, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(files, "last_match", lambda *_: listings.append(1))
+
+    job = ExperimentMonitor(spark, out, Settings(keep_versions=3))
+    job.start(parquet_stream(spark, str(landing), schemas.UPLIFT_TRAIN), clients).awaitTermination()
+    assert sorted(path.name[-2:] for path in Path(out).glob("experiment_status/version-*")) == ["37", "38", "39"]
+    assert len(listings) <= 2
+    figures = job.read().orderBy("treatment_flg").select("treatment_flg", "n_clients", "mean_age", "age_smd").collect()
+    assert list(map(tuple, figures)) == [
+        pytest.approx((arm, size, mean, 1 / 136.5**0.5)) for arm, size, mean in [(0, 14, 18), (1, 13, 19), (2, 13, 20)]
+    ]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, landing, out, halves):
     job, land_wave = MissingValueMonitor(spark, out), halves("purchases")
     query = job.start(parquet_stream(spark, str(landing), schemas.PURCHASES), every="200 milliseconds")
