@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 from basketlift.campaign import Campaign
 from basketlift.errors import InputError
-from basketlift.jobs import end_to_end, features, ingest, late_purchases, modelling, reports
+from basketlift.functions.time_layouts import PLAIN_TIME
+from basketlift.jobs import end_to_end, features, ingest, late_purchases, modelling, reports, targeting
 from basketlift.models.uplift import UpliftModel
 from basketlift.operators.feature_store import TEST
 from basketlift.operators.uplift_metrics import STANDARD_SHARE
@@ -47,6 +48,7 @@ OPTIONS = {
     "score_column": {"default": "score", "help": "column to rank by, highest first"},
     "share": {"type": float, "default": STANDARD_SHARE, "help": "share of clients to contact"},
     "stop_after": {"choices": end_to_end.STAGE_NAMES, "help": "last stage to run"},
+    "new_catalogue": {"action": "store_true", "help": "accept a changed catalogue, and recompute all clients"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
     "every": {"help": "keep running at this interval, such as '10 minutes', instead of ending when caught up"},
 }
@@ -57,15 +59,28 @@ def run_all(spark: SparkSession, settings: Settings, input_dir, output_dir, stop
     end_to_end.raw_to_submission(Campaign(spark, input_dir, settings), output_dir, stop_after)
 
 
+def target_campaign(spark: SparkSession, settings: Settings, input_dir, output_dir, folds, c) -> None:
+    """Choose how many clients to contact from cross-validated scores, and write the contact list."""
+    targeting.target_campaign(Campaign(spark, input_dir, settings), output_dir, folds, c)
+
+
 def ingest_csv(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
     """Turn a delivery of CSV files into one typed Parquet table."""
-    ingest.ingest_csv(spark, landing_dir, output_dir, settings.columns.own_schema(DELIVERY_SCHEMAS[table]))
+    schema = settings.columns.own_schema(DELIVERY_SCHEMAS[table])
+    ingest.ingest_csv(spark, landing_dir, output_dir, schema, settings.time_layouts or PLAIN_TIME)
+
+
+def report_time_layouts(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
+    """Load a delivery, and report per file which of the time layouts occur and how many times are unreadable."""
+    delivery = CsvFiles.from_folder(spark, landing_dir, settings.columns.own_schema(DELIVERY_SCHEMAS[table]))
+    ingest.ingest_with_time_report({table: delivery}, output_dir, settings.time_layouts or PLAIN_TIME)
 
 
 def validate_csv(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
     """Check each file of a delivery, and quarantine unreadable records."""
     schema = settings.columns.own_schema(DELIVERY_SCHEMAS[table])
-    ingest.validate_csv(CsvFiles.from_folder(spark, landing_dir, schema), output_dir)
+    delivery = CsvFiles.from_folder(spark, landing_dir, schema)
+    ingest.validate_csv(delivery, output_dir, settings.time_layouts or PLAIN_TIME)
 
 
 def profile(spark: SparkSession, settings: Settings, input_dir, report_dir) -> None:
@@ -103,9 +118,9 @@ def backfill(spark: SparkSession, settings: Settings, input_dir, feature_dir, as
     features.backfill_features(Campaign(spark, input_dir, settings), as_of, feature_dir)
 
 
-def merge_late(spark: SparkSession, settings: Settings, input_dir, output_dir) -> None:
+def merge_late(spark: SparkSession, settings: Settings, input_dir, output_dir, new_catalogue) -> None:
     """Merge new late deliveries into the stored purchase features."""
-    late_purchases.merge_late_purchases(Campaign(spark, input_dir, settings), output_dir)
+    late_purchases.merge_late_purchases(Campaign(spark, input_dir, settings), output_dir, new_catalogue)
 
 
 def train(spark: SparkSession, settings: Settings, feature_dir, output_dir, c) -> None:
@@ -114,10 +129,15 @@ def train(spark: SparkSession, settings: Settings, feature_dir, output_dir, c) -
 
 
 def validate_model(spark: SparkSession, settings: Settings, feature_dir, report_dir, folds, c) -> None:
-    """Publish cross-validated metrics and a comparison of penalty strengths."""
+    """Publish cross-validated metrics, calibration and a comparison of penalty strengths."""
     modelling.validate_model(spark, feature_dir, report_dir, settings, folds, c).show()
 
 
+def explain_model(spark: SparkSession, settings: Settings, feature_dir, model_dir, report_dir) -> None:
+    """Publish how far each input moves the scores of the saved models."""
+    modelling.explain_saved_model(spark, feature_dir, model_dir, report_dir, settings).show(truncate=False)
+
+
 def score(spark: SparkSession, settings: Settings, feature_dir, model_dir, output_dir) -> None:
     """Write the submission from saved models."""
     modelling.score_with_saved_model(spark, feature_dir, model_dir, output_dir, settings)
@@ -140,10 +160,10 @@ def stream_csv(spark: SparkSession, settings: Settings, landing_dir, output_dir,
 
 
 def stream_features(
-    spark: SparkSession, settings: Settings, input_dir, landing_dir, output_dir, files_per_batch
+    spark: SparkSession, settings: Settings, input_dir, landing_dir, output_dir, files_per_batch, new_catalogue
 ) -> None:
     """Fold newly landed purchases into the per-client state, then write the purchase features."""
-    job = PurchaseFeatureStream(Campaign(spark, input_dir, settings), output_dir)
+    job = PurchaseFeatureStream(Campaign(spark, input_dir, settings), output_dir, new_catalogue)
     job.start(parquet_stream(spark, landing_dir, schemas.PURCHASES, files_per_batch, settings)).awaitTermination()
     job.write_features()
 
@@ -154,7 +174,7 @@ def stream_totals(
     """Keep each client's running purchase totals up to date."""
     purchases = parquet_stream(spark, landing_dir, schemas.PURCHASES, files_per_batch, settings)
     cutoff = Campaign(spark, input_dir, settings).cutoff
-    PurchaseTotalsStream(spark, output_dir).start(purchases, cutoff, every).awaitTermination()
+    PurchaseTotalsStream(spark, output_dir, settings).start(purchases, cutoff, every).awaitTermination()
 
 
 def stream_scores(
@@ -169,7 +189,7 @@ def stream_scores(
 def monitor_missing(spark: SparkSession, settings: Settings, landing_dir, output_dir, files_per_batch, every) -> None:
     """Keep a report of missing values per day and column of the landing purchases."""
     purchases = parquet_stream(spark, landing_dir, schemas.PURCHASES, files_per_batch, settings)
-    MissingValueMonitor(spark, output_dir).start(purchases, every).awaitTermination()
+    MissingValueMonitor(spark, output_dir, settings).start(purchases, every).awaitTermination()
 
 
 def monitor_experiment(
@@ -178,13 +198,13 @@ def monitor_experiment(
     """Keep a report of conversion, uplift and age balance as outcomes land."""
     outcomes = parquet_stream(spark, landing_dir, schemas.UPLIFT_TRAIN, files_per_batch, settings)
     clients = Campaign(spark, input_dir, settings).raw.clients
-    ExperimentMonitor(spark, output_dir).start(outcomes, clients, every).awaitTermination()
+    ExperimentMonitor(spark, output_dir, settings).start(outcomes, clients, every).awaitTermination()
 
 
 COMMANDS = (
-    run_all, ingest_csv, validate_csv, profile, audit, report_experiment,
+    run_all, target_campaign, ingest_csv, validate_csv, report_time_layouts, profile, audit, report_experiment,
     build_features, report_features, split_features, backfill, merge_late,
-    train, validate_model, score, report_ranking, audience,
+    train, validate_model, explain_model, score, report_ranking, audience,
     stream_csv, stream_features, stream_totals, stream_scores, monitor_missing, monitor_experiment,
 )
 
@@ -196,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        sub.add_argument("--settings", type=Path, help="TOML file with file names, column names, windows and cutoff")
+        sub.add_argument("--settings", type=Path, help="TOML file with names, formats, windows, cutoff and solver")
         for name in inspect.signature(command).parameters:
             if name in OPTIONS:
                 sub.add_argument("--" + name.replace("_", "-"), **OPTIONS[name])

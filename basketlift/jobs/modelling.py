@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.frames import require_columns
 from basketlift.jobs.features import read_features
+from basketlift.models.importance import input_importance
 from basketlift.models.uplift import UpliftModel
-from basketlift.models.validation import cross_validate, penalty_search
+from basketlift.models.validation import out_of_fold_scores, penalty_search, with_calibration, with_fold_quality
 from basketlift.operators.feature_store import TEST, TRAIN, model_inputs
 from basketlift.operators.uplift_metrics import LABELLED_CLIENT, STANDARD_SHARE, ranking_quality, top_audience
 from basketlift.session import concurrently
@@ -45,7 +46,7 @@ def train_and_score(
     """
     train, test = (read_features(spark, feature_dir, split, settings) for split in (TRAIN, TEST))
     require_columns(test, model_inputs(train), "the test features")
-    model = UpliftModel.fit(train, c)
+    model = UpliftModel.fit(train, c, settings.solver, stored=True)
     model.save(spark, child(output_dir, MODELS))
     train_scores, submission = concurrently(
         spark,
@@ -65,13 +66,32 @@ def validate_model(
     n_folds: int = 5,
     c: float = 1.0,
 ) -> DataFrame:
-    """Write the reports `cross_validation` and `penalty_search` on `train_features`; return the metrics per fold."""
+    """Write `cross_validation`, `calibration` and `penalty_search` on `train_features`; return the first."""
     train = read_features(spark, feature_dir, TRAIN, settings)
-    folds = cross_validate(train, n_folds, c).groupBy("fold", "uplift_at_30", "auuc").agg(F.count("*").alias("n"))
-    reports = {"cross_validation": (folds, ["fold"]), "penalty_search": (penalty_search(train), ["treatment_flg", "c"])}
+    scores = out_of_fold_scores(train, n_folds, c, settings.solver, stored=True)
+    report_calibration(scores, report_dir)
+    folds = with_fold_quality(scores).groupBy("fold", "uplift_at_30", "auuc").agg(F.count("*").alias("n"))
+    penalties = penalty_search(train, solver=settings.solver, stored=True)
+    reports = {"cross_validation": (folds, ["fold"]), "penalty_search": (penalties, ["treatment_flg", "c"])}
     return publish(spark, reports, report_dir)["cross_validation"]
 
 
+def report_calibration(scores: DataFrame, report_dir: str) -> DataFrame:
+    """Write `calibration`, a row per arm and decile of out-of-fold scores; return the clients with their deciles."""
+    clients = with_calibration(scores)
+    deciles = clients.drop("client_id", "target", "fold", "probability").distinct()
+    write_report(deciles, child(report_dir, "calibration"), ["treatment_flg", "decile"])
+    return clients
+
+
+def explain_saved_model(
+    spark: SparkSession, feature_dir: str, model_dir: str, report_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Write and return `input_importance`: how far each input moves the scores of `train_features`."""
+    report = input_importance(UpliftModel.load(spark, model_dir), read_features(spark, feature_dir, TRAIN, settings))
+    return write_report(report, child(report_dir, "input_importance"), ["rank"])
+
+
 def score_with_saved_model(
     spark: SparkSession, feature_dir: str, model_dir: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The part of a logistic fit that runs inside tasks: NumPy over one block of rows at a time.
 
-A block is a matrix of encoded rows, led by a column for the intercept. Rows with outcome 0 are negated, so that
-a row times the coefficients is the log-odds of its own outcome and no labels need to be kept.
+A block holds rows of one cell, such as an arm or one fold of it, before any filling or encoding: the outcome, the
+numbers, and each category as its position in a list of all, with NaN for gaps. Every sample that includes the cell
+encodes the same block in its own way, so no row is kept twice.
 """
 
 from __future__ import annotations
@@ -14,45 +15,54 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-BLOCK_SCHEMA = "sample int, block binary"
+BLOCK_SCHEMA = "cell int, block binary"
 SUMS_SCHEMA = "fit int, sums binary"
-CELLS_PER_BLOCK = 1 << 19
+VALUES_PER_BLOCK = 1 << 19
 
 # These functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(batches: Iterable[pa.RecordBatch], encodings: Sequence[Mapping]) -> Iterator[pa.RecordBatch]:
-    """Encode rows of `_sample`, `_outcome` and the inputs into blocks, each sample by its own encoding."""
+def pack(batches: Iterable[pa.RecordBatch], categories: Mapping[str, Sequence[str]]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `_cell`, `_outcome` and the inputs into blocks, which hold a column after another."""
     for batch in batches:
-        for sample in pc.unique(batch["_sample"]).to_pylist():
-            encoding = encodings[sample]
-            rows = batch.filter(pc.equal(batch["_sample"], sample))
-            terms = [np.ones(len(rows))]
-            terms += [pc.fill_null(rows[name], fill).to_numpy() for name, fill in encoding["medians"].items()]
-            for name, values in encoding["categories"].items():
-                position = pc.index_in(pc.fill_null(rows[name], encoding["modes"][name]), pa.array(values))
-                terms.append(position.to_numpy()[:, None] == np.arange(len(values)))
-            design = np.column_stack(terms) * (2.0 * rows["_outcome"].to_numpy() - 1)[:, None]
-            for block in np.array_split(design, 1 + design.size // CELLS_PER_BLOCK):
-                yield _keyed_arrays("sample", "block", {sample: block})
+        for cell in pc.unique(batch["_cell"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["_cell"], cell))
+            columns = [
+                pc.index_in(rows[name], pa.array(categories[name], pa.string())) if name in categories else rows[name]
+                for name in rows.schema.names[1:]
+            ]
+            matrix = np.array([values.to_numpy(zero_copy_only=False) for values in columns], float)
+            for block in np.array_split(matrix, 1 + matrix.size // VALUES_PER_BLOCK, axis=1):
+                yield _keyed_arrays("cell", "block", {cell: block})
+
+
+def encode(block: np.ndarray, n_inputs: int, recipe: Sequence[tuple]) -> Iterator[np.ndarray]:
+    """The design matrix of a block, in pieces, led by a column for the intercept.
+
+    Each entry of the recipe is an input's position, its fill value and, for a category, the codes with an indicator.
+    Rows with outcome 0 are negated, so that a row times the coefficients is the log-odds of its own outcome.
+    """
+    columns = block.reshape(1 + n_inputs, -1)
+    n_terms = sum(1 if codes is None else len(codes) for _, _, codes in recipe)
+    for outcome, *inputs in np.array_split(columns, 1 + columns.shape[1] * n_terms // VALUES_PER_BLOCK, axis=1):
+        terms = [np.ones(len(outcome))]
+        for position, fill, codes in recipe:
+            filled = np.where(np.isnan(inputs[position]), fill, inputs[position])
+            terms.append(filled if codes is None else np.equal.outer(codes, filled))
+        yield (np.vstack(terms) * (2 * outcome - 1)).T
 
 
 def loss_sums(
-    batches: Iterable[pa.RecordBatch], candidates: Mapping[int, tuple[int, np.ndarray]]
+    batches: Iterable[pa.RecordBatch], n_inputs: int, samples: Sequence[tuple[set, list, Mapping[int, np.ndarray]]]
 ) -> Iterator[pa.RecordBatch]:
-    """Per fit, the summed log loss, gradient and Hessian of its sample's blocks at its candidate coefficients."""
+    """Per fit, the summed log loss, gradient and Hessian. A sample is its cells, its recipe and its candidates."""
     totals: dict[int, np.ndarray] = {}
-    for block_sample, cells in unpack(batches):
-        for fit, (sample, coefficients) in candidates.items():
-            if sample == block_sample:
-                block = cells.reshape(-1, len(coefficients))
-                margin = block @ coefficients
-                loss = np.logaddexp(0, -margin)
-                p_own, p_other = np.exp(-loss), np.exp(-np.logaddexp(0, margin))
-                weighted = block * np.sqrt(p_own * p_other)[:, None]
-                sums = np.concatenate([[loss.sum()], -p_other @ block, (weighted.T @ weighted).ravel()])
-                totals[fit] = totals.get(fit, 0) + sums
+    for cell, raw in unpack(batches):
+        for _, recipe, candidates in (sample for sample in samples if cell in sample[0]):
+            for block in encode(raw, n_inputs, recipe):
+                for fit, coefficients in candidates.items():
+                    totals[fit] = totals.get(fit, 0) + _block_sums(block, coefficients)
     yield _keyed_arrays("fit", "sums", totals)
 
 
@@ -71,6 +81,14 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
             yield key, np.frombuffer(cells.as_buffer())
 
 
+def _block_sums(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    margin = block @ coefficients
+    loss = np.logaddexp(0, -margin)
+    p_own, p_other = np.exp(-loss), np.exp(-np.logaddexp(0, margin))
+    weighted = block * np.sqrt(p_own * p_other)[:, None]
+    return np.concatenate([[loss.sum()], -p_other @ block, (weighted.T @ weighted).ravel()])
+
+
 def _keyed_arrays(key: str, value: str, arrays: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     content = pa.array([array.tobytes() for array in arrays.values()], pa.binary())
     return pa.record_batch({key: pa.array(list(arrays), pa.int32()), value: content})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class Encoding:
     def filled(self, name: str) -> str:
         """The SQL expression of an input with its gaps filled."""
         if name in self.medians:
-            return f"coalesce(double({quoted(name)}), {sql_double(self.medians[name])})"
+            return f"coalesce(nanvl(double({quoted(name)}), NULL), {sql_double(self.medians[name])})"
         return f"coalesce(string({quoted(name)}), {sql_text(self.modes[name])})"
 
     def terms(self) -> dict[str, str]:
@@ -58,6 +59,13 @@ class Encoding:
         return products
 
 
+class Sample(NamedTuple):
+    """The rows that one model is fitted on, as the numbers of the cells that they lie in, and their encoding."""
+
+    cells: set[int]
+    encoding: Encoding
+
+
 def learn_encodings(
     rows: DataFrame, by: Sequence[str], inputs: Sequence[str], never_null: Sequence[str] = ()
 ) -> dict[tuple, Encoding]:

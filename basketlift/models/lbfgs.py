@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -10,15 +12,19 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.models.encoding import Encoding
+from basketlift.models.encoding import Encoding, Sample
+from basketlift.session import concurrently
+
+logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-12
 
 
-def solve(rows: DataFrame, encodings: Sequence[Encoding], fits: Sequence[tuple[int, float]]) -> list[list[float]]:
-    """The intercept and weights for each (sample, c), from rows of `_sample`, `_outcome` and the inputs."""
-    return [_fit(rows.where(F.col("_sample") == sample), encodings[sample], c) for sample, c in fits]
+def solve(rows: DataFrame, samples: Sequence[Sample], fits: Sequence[tuple[int, float]]) -> list[list[float]]:
+    """The intercept and weights for each (sample, c), from rows of `_cell`, `_outcome` and the inputs."""
+    own_rows = [rows.where(F.col("_cell").isin(sample.cells)) for sample in samples]
+    return concurrently(rows.sparkSession, [partial(_fit, own_rows[i], samples[i].encoding, c) for i, c in fits])
 
 
 def _fit(rows: DataFrame, encoding: Encoding, c: float) -> list[float]:
@@ -36,4 +42,6 @@ def _fit(rows: DataFrame, encoding: Encoding, c: float) -> list[float]:
     )
     pipeline = Pipeline(stages=[*stages, VectorAssembler(inputCols=parts, outputCol="features"), regression])
     model = pipeline.fit(filled).stages[-1]
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("a logistic fit stopped after %d iterations without converging", MAX_ITERATIONS)
     return [model.intercept, *model.coefficients.toArray().tolist()]

@@ -2,6 +2,9 @@
 
 Each fit minimises its sample's summed log loss plus the sum of the squared weights over 2c. The intercept is not
 penalised and the features are not scaled, so a weight is in its feature's own units.
+
+The caller chooses the solver, and the data never changes that choice. 'newton' is the faster by far, and takes up
+to about a thousand terms. 'lbfgs' is MLlib's, for categories with more values than that.
 """
 
 from __future__ import annotations
@@ -16,11 +19,10 @@ from basketlift.errors import InputError, UnusableArmError
 from basketlift.functions.columns import column, quoted, sql_double
 from basketlift.functions.frames import collect_small, numeric_columns
 from basketlift.models import lbfgs, newton
-from basketlift.models.encoding import Encoding, learn_encodings
+from basketlift.models.encoding import Encoding, Sample, learn_encodings
 from basketlift.session import concurrently
 
-# Up to this many terms a Hessian is cheap enough for Newton's method; wider designs go to MLlib's L-BFGS.
-MAX_NEWTON_TERMS = 512
+SOLVERS = {"newton": newton, "lbfgs": lbfgs}
 
 
 @dataclass(frozen=True)
@@ -37,10 +39,18 @@ class ResponseModel:
         """A model that was fitted elsewhere, on numeric inputs whose gaps count as 0."""
         return cls(Encoding(medians=dict.fromkeys(weights, 0.0)), intercept, dict(weights))
 
+    def log_odds(self) -> Column:
+        """The log-odds of outcome 1, as a plain Spark expression."""
+        return F.expr(_balanced_sum([sql_double(self.intercept), *self.encoding.contributions(self.weights)]))
+
     def probability(self) -> Column:
-        """The probability of outcome 1, as a plain Spark expression."""
-        log_odds = _balanced_sum([sql_double(self.intercept), *self.encoding.contributions(self.weights)])
-        return F.expr(f"1 / (1 + exp(-{log_odds}))")
+        """The probability of outcome 1."""
+        return logistic(self.log_odds())
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability that has the given log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def fit_response_models(
@@ -51,24 +61,38 @@ def fit_response_models(
     samples: Iterable[tuple],
     strengths: Sequence[float] = (1.0,),
     never_null: Sequence[str] = (),
+    solver: str = "newton",
+    n_folds: int | None = None,
 ) -> dict[tuple, dict[float, ResponseModel]]:
     """A model for each sample and each inverse penalty strength c. A sample is the rows with those `by` values.
 
+    With `n_folds`, the last `by` column numbers folds from 0, and a sample is the rows of all folds but its own.
+
     `rows` is read several times, so it should be stored or checkpointed. Raises `UnusableArmError` unless
     every sample has both outcomes, 0 and 1, and no others.
     """
     if not all(c > 0 for c in strengths):
         raise InputError(f"the inverse penalty strength c must be positive, not {min(strengths)}")
+    if solver not in SOLVERS:
+        raise InputError(f"there is no solver {solver!r}; the solvers are {', '.join(SOLVERS)}")
     samples = list(samples)
+    by_sample, members = rows, [[sample] for sample in samples]
+    if n_folds is not None:
+        # These repeated rows only stream into counts; the solver gets each row once.
+        by_sample = rows.withColumn(by[-1], F.explode(F.array_remove(F.lit(list(range(n_folds))), F.col(by[-1]))))
+        members = [[(*key, fold) for fold in range(n_folds) if fold != own] for *key, own in samples]
     sizes, learned = concurrently(
         rows.sparkSession,
-        [lambda: _checked_sizes(rows, outcome, by, samples), lambda: learn_encodings(rows, by, inputs, never_null)],
+        [
+            lambda: _checked_sizes(by_sample, outcome, by, samples),
+            lambda: learn_encodings(by_sample, by, inputs, never_null),
+        ],
     )
-    encodings = [learned[sample] for sample in samples]
+    encodings, cells = [learned[sample] for sample in samples], sorted({cell for own in members for cell in own})
     terms = [list(encoding.terms()) for encoding in encodings]
     fits = [(index, c) for index in range(len(samples)) for c in strengths]
-    solver = newton if max(map(len, terms)) <= MAX_NEWTON_TERMS else lbfgs
-    solutions = solver.solve(_numbered(rows, outcome, inputs, by, samples), encodings, fits)
+    numbered = [Sample(set(map(cells.index, own)), encoding) for own, encoding in zip(members, encodings)]
+    solutions = SOLVERS[solver].solve(_numbered(rows, outcome, inputs, by, cells), numbered, fits)
 
     models: dict[tuple, dict[float, ResponseModel]] = {sample: {} for sample in samples}
     for (index, c), (intercept, *weights) in zip(fits, solutions):
@@ -91,16 +115,16 @@ def _checked_sizes(rows: DataFrame, outcome: str, by: Sequence[str], samples: Se
 
 
 def _numbered(
-    rows: DataFrame, outcome: str, inputs: Sequence[str], by: Sequence[str], samples: Sequence[tuple]
+    rows: DataFrame, outcome: str, inputs: Sequence[str], by: Sequence[str], cells: Sequence[tuple]
 ) -> DataFrame:
-    """The samples' rows as the solvers take them: the sample's position, the outcome, doubles and strings."""
-    keys = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(by, sample))) for sample in samples))
+    """Rows as the solvers take them: the position of their `by` values in `cells`, the outcome, doubles and strings."""
+    keys = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(by, cell))) for cell in cells))
     numbers = numeric_columns(rows)
     typed = [f"{'double' if name in numbers else 'string'}({quoted(name)}) AS {quoted(name)}" for name in inputs]
     return (
-        rows.withColumn("_sample", F.array_position(keys, F.struct(*by)) - 1)
-        .where("_sample >= 0")
-        .selectExpr("_sample", f"int({quoted(outcome)}) AS _outcome", *typed)
+        rows.withColumn("_cell", F.array_position(keys, F.struct(*by)) - 1)
+        .where("_cell >= 0")
+        .selectExpr("_cell", f"int({quoted(outcome)}) AS _outcome", *typed)
     )
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
 from functools import partial
 
 import numpy as np
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
 from basketlift.models import blocks
-from basketlift.models.encoding import Encoding
+from basketlift.models.encoding import Encoding, Sample
 
 logger = logging.getLogger(__name__)
 
 MAX_PASSES = 1000
 
+# A Hessian of this many terms takes 8 MB, and every task sends one per fit in every pass.
+MAX_TERMS = 1024
+
 # A fit has converged when a further step promises less than this share of the objective. It is this strict because
 # a single client thousands of times larger than the rest makes progress look finished for a few passes.
 TOLERANCE = 1e-13
@@ -34,18 +37,25 @@ TOLERANCE = 1e-13
 FAN_IN = 32
 
 
-def solve(rows: DataFrame, encodings: Sequence[Encoding], fits: Sequence[tuple[int, float]]) -> list[list[float]]:
-    """The intercept and weights for each (sample, c), from rows of `_sample`, `_outcome` and the inputs."""
-    descents = [_Descent(sample, len(encodings[sample].terms()), c) for sample, c in fits]
-    pack = partial(blocks.pack, encodings=[asdict(encoding) for encoding in encodings])
-    packed, n_tasks = rows.mapInArrow(pack, blocks.BLOCK_SCHEMA).persist(), rows.rdd.getNumPartitions()
+def solve(rows: DataFrame, samples: Sequence[Sample], fits: Sequence[tuple[int, float]]) -> list[list[float]]:
+    """The intercept and weights for each (sample, c), from rows of `_cell`, `_outcome` and the inputs."""
+    widths = [len(sample.encoding.terms()) for sample in samples]
+    if max(widths) > MAX_TERMS:
+        raise InputError(f"{max(widths)} terms are too many for Newton's method; choose the solver 'lbfgs'")
+    descents = [_Descent(sample, widths[sample], c) for sample, c in fits]
+    inputs, texts = rows.columns[2:], [name for name, data_type in rows.dtypes if data_type == "string"]
+    categories = {name: sorted({v for s in samples for v in s.encoding.categories.get(name, ())}) for name in texts}
+    recipes = [(sample.cells, _recipe(sample.encoding, inputs, categories)) for sample in samples]
+
+    packed = rows.mapInArrow(partial(blocks.pack, categories=categories), blocks.BLOCK_SCHEMA).persist()
+    n_tasks = rows.rdd.getNumPartitions()
     try:
         for n_passes in range(MAX_PASSES):
             unfinished = {index: descent for index, descent in enumerate(descents) if not descent.converged}
             if not unfinished:
                 logger.info("%d logistic fits converged in %d passes", len(fits), n_passes)
                 break
-            for index, sums in _one_pass(packed, n_tasks, unfinished).items():
+            for index, sums in _one_pass(packed, n_tasks, len(inputs), recipes, unfinished).items():
                 descents[index].advance(sums)
         else:
             logger.warning("logistic fits stopped after %d passes without converging", MAX_PASSES)
@@ -73,7 +83,7 @@ class _Descent:
     def advance(self, sums: np.ndarray) -> None:
         """Take the candidate and aim the next Newton step, or shorten the step if it overshot."""
         if not np.isfinite(sums).all():
-            raise InputError("a model input is NaN, infinite or too large to square")
+            raise InputError("a model input is infinite or too large to square")
         candidate, size = self.candidate, len(self.best)
         objective = sums[0] + self._penalty @ candidate**2 / 2
         if objective < self._objective:
@@ -89,10 +99,24 @@ class _Descent:
         self.converged = self._promised_gain < TOLERANCE * self._objective
 
 
-def _one_pass(packed: DataFrame, n_tasks: int, descents: Mapping[int, _Descent]) -> dict[int, np.ndarray]:
+def _recipe(encoding: Encoding, inputs: list[str], categories: Mapping[str, list[str]]) -> list[tuple]:
+    """An encoding in the form that `blocks.encode` takes."""
+    recipe = [(inputs.index(name), fill, None) for name, fill in encoding.medians.items()]
+    for name, values in encoding.categories.items():
+        code = categories[name].index
+        recipe.append((inputs.index(name), code(encoding.modes[name]), list(map(code, values))))
+    return recipe
+
+
+def _one_pass(
+    packed: DataFrame, n_tasks: int, n_inputs: int, recipes: Sequence[tuple], descents: Mapping[int, _Descent]
+) -> dict[int, np.ndarray]:
     """The loss, gradient and Hessian at every candidate, added up over all tasks in a tree."""
-    candidates = {index: (descent.sample, descent.candidate) for index, descent in descents.items()}
-    sums = packed.mapInArrow(partial(blocks.loss_sums, candidates=candidates), blocks.SUMS_SCHEMA)
+    candidates = defaultdict(dict)
+    for index, descent in descents.items():
+        candidates[descent.sample][index] = descent.candidate
+    samples = [(*recipes[sample], fits) for sample, fits in candidates.items()]
+    sums = packed.mapInArrow(partial(blocks.loss_sums, n_inputs=n_inputs, samples=samples), blocks.SUMS_SCHEMA)
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         # Routed by sender rather than dealt out in turn, so that a retried task's sums go where they went before.

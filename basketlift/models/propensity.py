@@ -7,14 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlift.functions.aggregates import CONTROL, TREATED, arm_comparison, in_arm
 from basketlift.models.logistic import fit_response_models
 from basketlift.sources.scratch import materialize
 
+# Propensities are kept this far from 0 and 1, so that no client weighs more than a hundred others.
+PROPENSITY_MARGIN = 0.01
 
-def treatment_propensity(clients: DataFrame, inputs: Sequence[str], c: float = 1.0) -> DataFrame:
+
+def treatment_propensity(
+    clients: DataFrame, inputs: Sequence[str], c: float = 1.0, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per client with a known arm: its `propensity` under a logistic model of the numeric inputs, null as 0.
 
-    If only one arm occurs there is nothing to fit, and the propensity is that arm's flag.
+    If only one arm occurs there is nothing to fit, and the propensity is that arm's flag. The columns named in
+    `keep` are passed on.
     """
     assigned = clients.dropna(subset="treatment_flg").fillna(0, list(inputs))
     rows = materialize(assigned.withColumn("whole_experiment", F.lit(True)))
@@ -24,4 +31,22 @@ def treatment_propensity(clients: DataFrame, inputs: Sequence[str], c: float = 1
     else:
         models = fit_response_models(rows, "treatment_flg", inputs, ["whole_experiment"], [(True,)], [c], inputs)
         propensity = models[(True,)][c].probability()
-    return rows.select("client_id", "treatment_flg", propensity.alias("propensity"))
+    return rows.select("client_id", "treatment_flg", *keep, propensity.alias("propensity"))
+
+
+def adjusted_uplift(clients: DataFrame, inputs: Sequence[str], c: float = 1.0) -> DataFrame:
+    """One row with the observed uplift, and the arms' rates and the uplift after reweighting by the propensity.
+
+    Each client weighs the inverse of its chance of being in its own arm, which makes both arms resemble the whole
+    experiment in `inputs`. Clients without an outcome help to fit the propensity, but are in neither rate.
+    """
+    scored = treatment_propensity(clients, inputs, c, keep=["target"]).dropna(subset="target")
+    limited = F.least(F.greatest("propensity", F.lit(PROPENSITY_MARGIN)), F.lit(1 - PROPENSITY_MARGIN))
+    treated, control = (
+        F.sum(in_arm(arm, F.col("target") / chance)) / F.sum(in_arm(arm, 1 / chance))
+        for arm, chance in ((TREATED, limited), (CONTROL, 1 - limited))
+    )
+    adjusted = {"adjusted_rate_treated": treated, "adjusted_rate_control": control}
+    adjusted["adjusted_uplift"] = treated - control
+    figures = scored.agg(*arm_comparison(), *(figure.alias(name) for name, figure in adjusted.items()))
+    return figures.select("n_treated", "n_control", F.col("uplift").alias("observed_uplift"), *adjusted)

@@ -29,11 +29,11 @@ class UpliftModel:
     features: list[str]
 
     @classmethod
-    def fit(cls, store: DataFrame, c: float = 1.0) -> UpliftModel:
+    def fit(cls, store: DataFrame, c: float = 1.0, solver: str = "newton", stored: bool = False) -> UpliftModel:
         """Fit `target` on all features within each arm. Each arm learns its own fill values and categories."""
-        train = training_rows(store)
-        features = model_inputs(train)
-        models = fit_response_models(train, "target", features, ["treatment_flg"], [(TREATED,), (CONTROL,)], [c])
+        train = training_rows(store, stored)
+        features, arms = model_inputs(train), [(TREATED,), (CONTROL,)]
+        models = fit_response_models(train, "target", features, ["treatment_flg"], arms, [c], solver=solver)
         return cls(models[(TREATED,)][c], models[(CONTROL,)][c], features)
 
     @classmethod
@@ -61,8 +61,11 @@ class UpliftModel:
         return small_table(spark, rows, "treatment_flg int, term string, coefficient double, n_rows bigint")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write both models as one readable JSON file, so that the arms can never come from different runs."""
-        files.write_text(spark, files.child(folder, MODEL_FILE), json.dumps(asdict(self), indent=2))
+        """Write both models as one readable JSON file, so that the arms can never come from different runs.
+
+        An earlier model stays in place until the new one is complete.
+        """
+        files.replace_text(spark, files.child(folder, MODEL_FILE), json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> UpliftModel:
@@ -73,7 +76,7 @@ class UpliftModel:
         try:
             saved = json.loads(files.read_text(spark, path))
         except json.JSONDecodeError as error:
-            raise InputError(f"{path} is incomplete; was the job that saved it stopped?") from error
+            raise InputError(f"{path} is incomplete; was a copy of it cut short?") from error
         treated, control = (
             ResponseModel(**(saved[arm] | {"encoding": Encoding(**saved[arm]["encoding"])}))
             for arm in ("treated", "control")
@@ -81,7 +84,11 @@ class UpliftModel:
         return cls(treated, control, saved["features"])
 
 
-def training_rows(store: DataFrame) -> DataFrame:
-    """The train rows of a feature store, checkpointed. Test rows would pass for control clients who did not buy."""
+def training_rows(store: DataFrame, stored: bool = False) -> DataFrame:
+    """The train rows of a feature store. Test rows would pass for control clients who did not buy.
+
+    A fit reads them several times, so they are checkpointed unless they come straight from `stored` files.
+    """
     require_columns(store, ["treatment_flg", "target"], "the training table")
-    return materialize(split_rows(store, TRAIN) if "dataset_split" in store.columns else store)
+    train = split_rows(store, TRAIN) if "dataset_split" in store.columns else store
+    return train if stored else materialize(train)

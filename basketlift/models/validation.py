@@ -15,6 +15,7 @@ from basketlift.models.logistic import ResponseModel, fit_response_models
 from basketlift.models.uplift import UpliftModel, training_rows
 from basketlift.operators.feature_store import model_inputs
 from basketlift.operators.profiling import missing_report
+from basketlift.operators.ranking import decile, rank_by_score
 from basketlift.operators.uplift_metrics import LABELLED_CLIENT, ranking_quality
 from basketlift.sources.scratch import materialize
 
@@ -28,42 +29,68 @@ HOLDOUT_ONE_IN = 5
 PROBABILITY_MARGIN = 1e-15
 
 
-def cross_validate(store: DataFrame, n_folds: int = 5, c: float = 1.0) -> DataFrame:
-    """Score every train client with models fitted on the other folds, and rate each fold's ranking.
+def out_of_fold_scores(
+    store: DataFrame, n_folds: int = 5, c: float = 1.0, solver: str = "newton", stored: bool = False
+) -> DataFrame:
+    """Each train client's `fold`, and `p_treated`, `p_control` and `uplift_score` from models of the other folds.
 
-    A client's `fold` is a hash of its id, so it is the same in every run.
+    A client's fold is a hash of its id, so it is the same in every run.
     """
     if n_folds < 2:
         raise InputError(f"cross-validation needs at least two folds, not {n_folds}")
-    train = training_rows(store)
-    inputs, folds = model_inputs(train), range(n_folds)
-    own_fold = F.pmod(F.xxhash64("client_id"), n_folds).cast("int")
-    samples = train.withColumn("left_out_fold", F.explode(F.array_remove(F.lit(list(folds)), own_fold)))
+    train = training_rows(store, stored)
+    inputs, folds, by = model_inputs(train), range(n_folds), ["treatment_flg", "left_out_fold"]
+    dealt = train.withColumn("left_out_fold", F.pmod(F.xxhash64("client_id"), n_folds).cast("int"))
     models = fit_response_models(
-        samples, "target", inputs, ["treatment_flg", "left_out_fold"], product(ARMS, folds), [c], _never_null(train)
+        dealt, "target", inputs, by, product(ARMS, folds), [c], _never_null(train), solver, n_folds
     )
 
     def scores(fold: int) -> DataFrame:
-        score = UpliftModel.of(models[TREATED, fold][c], models[CONTROL, fold][c]).score()
-        clients = train.where(own_fold == fold)
-        return clients.select(*LABELLED_CLIENT, F.lit(fold).alias("fold"), score.alias("uplift_score"))
+        model = UpliftModel.of(models[TREATED, fold][c], models[CONTROL, fold][c])
+        scored = model.transform(dealt.where(F.col("left_out_fold") == fold))
+        return scored.select(*LABELLED_CLIENT, F.lit(fold).alias("fold"), "p_treated", "p_control", "uplift_score")
 
-    scored = materialize(union_all(map(scores, folds)))
-    quality = ranking_quality(scored, "uplift_score", by=["fold"]).drop("n")
-    return scored.join(broadcast_if_small(quality), "fold").select(*scored.columns, "uplift_at_30", "auuc")
+    return materialize(union_all(map(scores, folds)))
 
 
-def penalty_search(store: DataFrame, strengths: Sequence[float] = PENALTY_GRID) -> DataFrame:
+def with_fold_quality(scores: DataFrame) -> DataFrame:
+    """Out-of-fold scores with `uplift_at_30` and `auuc` of their fold's ranking."""
+    quality = ranking_quality(scores, "uplift_score", by=["fold"])
+    rated = scores.join(broadcast_if_small(quality), "fold")
+    return rated.select(*LABELLED_CLIENT, "fold", "uplift_score", "uplift_at_30", "auuc")
+
+
+def with_calibration(scores: DataFrame) -> DataFrame:
+    """Each client's out-of-fold `probability` under its own arm's model, its `decile` of the arm, and how that did.
+
+    The decile's figures are `n_clients`, `mean_probability`, `conversion_rate` and their difference `gap`.
+    """
+    own = F.when(F.col("treatment_flg") == TREATED, F.col("p_treated")).otherwise(F.col("p_control"))
+    clients = scores.select(*LABELLED_CLIENT, "fold", own.alias("probability"))
+    placed = rank_by_score(clients, "probability", by=["treatment_flg"]).withColumn("decile", decile())
+    deciles = placed.groupBy("treatment_flg", "decile").agg(
+        F.count("*").alias("n_clients"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("target").alias("conversion_rate"),
+        (F.avg("probability") - F.avg("target")).alias("gap"),
+    )
+    joined = placed.join(broadcast_if_small(deciles), ["treatment_flg", "decile"])
+    return joined.select(*clients.columns, *deciles.columns[1:])
+
+
+def penalty_search(
+    store: DataFrame, strengths: Sequence[float] = PENALTY_GRID, solver: str = "newton", stored: bool = False
+) -> DataFrame:
     """Per arm and inverse penalty strength `c`: the mean log loss on held-out clients, and whether it is `chosen`.
 
     The lowest loss is chosen; on a tie, or without held-out clients, the strongest penalty.
     """
-    train = training_rows(store)
+    train = training_rows(store, stored)
     strengths = sorted({float(c) for c in strengths})
     held_out = F.crc32(F.col("client_id").cast("string").cast("binary")) % HOLDOUT_ONE_IN == 0
-    samples = [(arm,) for arm in ARMS]
+    inputs, samples = model_inputs(train), [(arm,) for arm in ARMS]
     models = fit_response_models(
-        train.where(~held_out), "target", model_inputs(train), ["treatment_flg"], samples, strengths, _never_null(train)
+        train.where(~held_out), "target", inputs, ["treatment_flg"], samples, strengths, _never_null(train), solver
     )
 
     def losses(arm: int) -> DataFrame:

@@ -74,3 +74,8 @@ def rank_by_score(
 def in_top(share: Column | float) -> Column:
     """Whether a ranked row is among the best `share` of its group: that many rows rounded down, but at least one."""
     return F.col("rank") <= F.greatest(F.floor(F.col("population") * F.lit(share).cast("double")), F.lit(1))
+
+
+def decile() -> Column:
+    """The tenth of its group, from 1 for the best, in which a ranked row lies."""
+    return F.expr("int(10 * (rank - 1) DIV population + 1)")

@@ -11,7 +11,7 @@ from basketlift.errors import InputError, InvalidTreatmentError
 from basketlift.functions.aggregates import CONTROL, TREATED, arm_comparison, in_arm
 from basketlift.functions.columns import column, or_zero
 from basketlift.functions.frames import stack
-from basketlift.operators.ranking import in_top, rank_by_score
+from basketlift.operators.ranking import decile, in_top, rank_by_score
 
 # The share of clients that a campaign is usually budgeted to contact.
 STANDARD_SHARE = 0.3
@@ -69,6 +69,14 @@ def curve_metrics(curve: DataFrame, by: Sequence[str] = (), share: float = STAND
     )
 
 
+def curve_peak(curve: DataFrame, score: str = "score") -> DataFrame:
+    """The first highest point of a Qini curve, after which contacts gain nothing, and the curve's end `final_qini`."""
+    point = F.struct("client_id", "rank", "population_share", column(score), "qini")
+    peak = F.max_by(point, F.struct("qini", -F.col("rank"))).alias("peak")
+    ends = curve.agg(peak, F.max_by("qini", "rank").alias("final_qini"))
+    return ends.where("peak IS NOT NULL").select("peak.*", "final_qini")
+
+
 def ranking_quality(scored: DataFrame, score: str = "score", by: Sequence[str] = ()) -> DataFrame:
     """`n`, `uplift_at_30` and `auuc` of a score, overall or within each group, from a single ranking."""
     metrics = curve_metrics(qini_curve(scored, score, by), by)
@@ -91,8 +99,7 @@ def uplift_at_k(scored: DataFrame, shares: Sequence[float] = (STANDARD_SHARE,),
 def uplift_by_decile(scored: DataFrame, score: str = "score") -> DataFrame:
     """Mean score and observed uplift in ten equal slices of the ranking, `decile` 1 holding the best scores."""
     ranked = rank_by_score(_ranking_input(scored, score), score)
-    decile = F.expr("int(10 * (rank - 1) DIV population + 1)").alias("decile")
-    return ranked.groupBy(decile).agg(F.avg(column(score)).alias("mean_score"), *arm_comparison())
+    return ranked.groupBy(decile().alias("decile")).agg(F.avg(column(score)).alias("mean_score"), *arm_comparison())
 
 
 def top_audience(scored: DataFrame, share: float = STANDARD_SHARE, score: str = "score") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.campaign import Campaign
 from basketlift.jobs.reports import report_experiment
-from basketlift.operators import bootstrap, experiment
+from basketlift.operators import bootstrap, experiment, sales
 from basketlift.operators.correlation import correlation_matrix
 from basketlift.operators.distributions import Distributions
 from basketlift.operators.experiment import COVARIATES, labelled
@@ -109,5 +109,11 @@ def uplift_by_home_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.observed_uplift(labelled(campaign.raw.uplift_train).join(homes, "client_id"), ["store_id"])
 
 
+def sales_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra money, goods and visits per contacted client, also after allowing for earlier shopping."""
+    campaign = Campaign(spark, data_dir)
+    return sales.sales_uplift(campaign.raw.uplift_train, campaign.raw.purchases, campaign.cutoff)
+
+
 def _covariates_by_arm(spark: SparkSession, data_dir: str) -> Distributions:
     return Distributions(experiment_frame(spark, data_dir), COVARIATES, by=["treatment_flg"])

@@ -103,3 +103,31 @@ WITH homes AS (
     QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY count(*) DESC, store_id) = 1
 )
 SELECT store_id, {ARM_COMPARISON} FROM ({LABELLED_CLIENTS}) JOIN homes USING (client_id) GROUP BY store_id"""
+
+_SALES_MEASURES = {
+    "total_trn_sum_from_iss": "sum(trn_sum_from_iss)",
+    "total_quantity": "sum(product_quantity)",
+    "transaction_cnt": "count(DISTINCT transaction_id)",
+}
+
+_SALES_PER_CLIENT = " UNION ALL ".join(
+    f"""
+    SELECT '{measure}' AS measure, treatment_flg,
+        coalesce({total} FILTER (transaction_datetime < ({cutoff_of("loyalty_clients")})), 0) AS x,
+        coalesce({total} FILTER (transaction_datetime >= ({cutoff_of("loyalty_clients")})), 0) AS y
+    FROM uplift_train LEFT JOIN purchases USING (client_id)
+    WHERE treatment_flg IS NOT NULL GROUP BY client_id, treatment_flg"""
+    for measure, total in _SALES_MEASURES.items()
+)
+
+SALES_UPLIFT = f"""
+SELECT measure, count(*) FILTER (treated) AS n_treated, count(*) FILTER (NOT treated) AS n_control,
+    avg(y) FILTER (treated) AS mean_treated, avg(y) FILTER (NOT treated) AS mean_control,
+    mean_treated - mean_control AS effect, avg(z) FILTER (treated) - avg(z) FILTER (NOT treated) AS adjusted_effect,
+    sqrt(var_samp(z) FILTER (treated) / n_treated + var_samp(z) FILTER (NOT treated) / n_control) AS std_error
+FROM (
+    SELECT measure, treatment_flg = 1 AS treated, y,
+        y - x * coalesce(covar_pop(x, y) OVER everybody / nullif(var_pop(x) OVER everybody, 0), 0) AS z
+    FROM ({_SALES_PER_CLIENT}) WINDOW everybody AS (PARTITION BY measure)
+)
+GROUP BY measure"""

@@ -8,8 +8,9 @@ from basketlift.campaign import Campaign
 from basketlift.functions.frames import numeric_columns
 from basketlift.jobs.end_to_end import raw_to_submission
 from basketlift.jobs.features import read_features, write_splits
-from basketlift.jobs.modelling import Training, read_submission, train_and_score, write_submission
-from basketlift.models import encoding, propensity, validation
+from basketlift.jobs.modelling import Training, read_submission, report_calibration, train_and_score, write_submission
+from basketlift.jobs.targeting import target_campaign
+from basketlift.models import encoding, importance, propensity, validation
 from basketlift.models.logistic import ResponseModel
 from basketlift.models.uplift import UpliftModel, training_rows
 from basketlift.operators.clients import with_tenure
@@ -97,7 +98,24 @@ def raw_to_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of the train clients, with the metrics of each of five folds."""
-    return validation.cross_validate(Campaign(spark, data_dir).feature_store())
+    return validation.with_fold_quality(validation.out_of_fold_scores(Campaign(spark, data_dir).feature_store()))
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train client's out-of-fold probability, beside the observed conversion of its arm's decile."""
+    scores = validation.out_of_fold_scores(Campaign(spark, data_dir).feature_store())
+    return report_calibration(scores, new_folder(spark, "reports"))
+
+
+def uplift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs, ranked by how far each moves the train clients' scores."""
+    train = training_rows(Campaign(spark, data_dir).feature_store())
+    return importance.input_importance(UpliftModel.fit(train, stored=True), train)
+
+
+def campaign_targeting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose how many clients to contact, write the contact list, and return every client's rank and selection."""
+    return target_campaign(Campaign(spark, data_dir), new_folder(spark, "targeting"))
 
 
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +131,13 @@ def treatment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.treatment_propensity(clients, numeric_columns(features))
 
 
+def propensity_adjusted_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign's average effect, corrected for an assignment that leaned on the card attributes."""
+    campaign = Campaign(spark, data_dir)
+    features = campaign.client_features()
+    return propensity.adjusted_uplift(attach_features(campaign.raw.uplift_train, features), numeric_columns(features))
+
+
 def _train(spark: SparkSession, data_dir: str) -> Training:
     folder = new_folder(spark, "training")
     write_splits(Campaign(spark, data_dir).feature_store(), folder)

@@ -25,6 +25,11 @@ def auuc(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift_metrics.curve_metrics(curve).select("n", "auuc", "final_qini")
 
 
+def best_contact_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to stop contacting: the rank, share and score at which the Qini curve peaks."""
+    return uplift_metrics.curve_peak(uplift_metrics.qini_curve(_scored_clients(spark, data_dir)))
+
+
 def approx_qini_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-point Qini curve with the score threshold of each point."""
     return sketches.approx_qini_curve(_scored_clients(spark, data_dir))

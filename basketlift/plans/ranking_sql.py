@@ -80,3 +80,7 @@ FROM scored_clients AS scored LEFT JOIN loyalty_clients AS card ON scored.client
 RANKING_QUALITY_BY_GENDER = f"SELECT * EXCLUDE (final_qini) FROM ({quality_of(SCORES_WITH_GENDER, 'gender')})"
 
 TOP_AUDIENCE = f"SELECT client_id, rank, score FROM ({RANKED_CLIENTS}) WHERE {in_top('0.3')}"
+
+QINI_PEAK = f"""
+SELECT client_id, rank, population_share, score, qini, arg_max(qini, rank) OVER () AS final_qini
+FROM ({curve_of("FROM scored_clients")}) ORDER BY qini DESC, rank LIMIT 1"""
