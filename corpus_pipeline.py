@@ -6,6 +6,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from basketlift.llm.jaccard_join import drop_near_duplicates
 from basketlift.llm.quality import QualityModel
 from basketlift.llm.queries import GOOD_FROM, in_fold, read_table, standard_mix
 from basketlift.llm.substring_dedup import remove_repeated_passages
+from basketlift.session import get_session
 from basketlift.sources.scratch import materialize_columnar
 
 
@@ -76,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_columnar(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the mixed corpus")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.input_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
