@@ -220,7 +220,7 @@ def test_a_one_client_delivery_writes_one_row_and_a_new_catalogue_must_be_accept
         PurchaseFeatureTable(changed, folder)
     accepted = PurchaseFeatureTable(changed, folder, new_catalogue=True)
     accepted.load_log()
-    assert_same_rows(accepted.read(), changed.purchase_features())
+    assert_same_rows(accepted.read().drop("history_source"), changed.purchase_features())
 
 
 def test_merging_old_parts_does_not_make_their_clients_look_changed(spark, odd_dir, tmp_path, monkeypatch):
