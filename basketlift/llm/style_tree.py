@@ -34,15 +34,16 @@ _DIGITS = re.compile(r"[0-9]+")
 
 
 class Importance(NamedTuple):
-    """How much a node's own text and its layout vary over a site, each from 0 to 1, and how many layouts it has."""
+    """How much a node's text and layout vary over a site, each from 0 to 1; its layouts and usual text length."""
 
     content: float = 1.0
     presentation: float = 0.0
     n_layouts: int = 0
+    mean_chars: float = 0.0
 
 
 def site_style_tree(pages: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Per `host` and `node`: `n_pages`, the importance of its `content` and `presentation`, and `n_layouts`.
+    """Per `host` and `node`: `n_pages`, the importances `content` and `presentation`, `n_layouts` and `mean_chars`.
 
     A node on a single page, or on less than `min_share` of a host's pages, is no part of a template and has no
     row. That bounds a host's tree at `1 / min_share` times the nodes of its average page.
@@ -62,6 +63,7 @@ def site_style_tree(pages: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.count_if(is_layout).alias("n_layouts"),
         F.sum(F.when(is_layout, repetition)).alias("layout_repetition"),
         F.try_divide(F.sum(F.col("chars") * repetition), F.sum(F.col("chars") * F.col("n"))).alias("text_spread"),
+        F.sum(F.col("chars") * F.col("n")).alias("all_chars"),
     )
     nodes = materialize_columnar(nodes.where("n_pages > 1"))
     roots = nodes.where("node = 0").select("host", F.col("n_pages").alias("host_pages"))
@@ -77,6 +79,7 @@ def site_style_tree(pages: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.round(1 - F.coalesce("text_spread", F.lit(0)) / most_entropy, 9).alias("content"),
             F.round(layout_entropy / most_entropy, 9).alias("presentation"),
             "n_layouts",
+            (F.col("all_chars") / F.col("n_pages")).alias("mean_chars"),
         )
     )
 
@@ -94,7 +97,7 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
     """
     require_columns(pages, ["url", "html"], "the pages")
     tree = site_style_tree(pages) if tree is None else tree
-    node = F.struct("node", "content", "presentation", "n_layouts")
+    node = F.struct("node", *Importance._fields)
     sites = materialize_columnar(tree.groupBy("host").agg(F.collect_list(node).alias("site")))
 
     def extract(hosts: pa.Array, htmls: pa.Array, site_nodes: pa.Array) -> pa.Array:
@@ -118,7 +121,7 @@ def host_of(url: Column | str) -> Column:
 
 def main_text(page: Page, site: Mapping[int, Importance], threshold: float) -> str:
     """The text of a page's important nodes, within its article if it has one."""
-    kept = _within_article(page.nodes, _important_nodes(page.nodes, site, threshold))
+    kept = _within_article(page.nodes, site, _important_nodes(page.nodes, site, threshold))
     text = "\n".join(text for number, text in page.blocks if kept[number])
     return text if text or not site else main_text(page, {}, threshold)
 
@@ -149,7 +152,7 @@ def _important_nodes(nodes: list[Node], site: Mapping[int, Importance], threshol
     for number, node in reversed(list(enumerate(nodes))):
         if furniture[number] or not chars[number]:
             continue
-        content, presentation, n_layouts = site.get(node.key, Importance())
+        content, presentation, n_layouts, _ = site.get(node.key, Importance())
         links_are_prose = in_article[number] and node.element.tag in PARAGRAPHS
         content *= (node.chars - (0 if links_are_prose else node.link_chars)) / max(node.chars, 1)
         below = (content * node.chars + sum(composite[child] * chars[child] for child in node.children)) / chars[number]
@@ -176,36 +179,45 @@ def _furniture(nodes: list[Node]) -> list[bool]:
 
     def is_marked(number: int) -> bool:
         node = nodes[number]
-        is_header = "header" in (node.element.tag, *node.element.names)
         heads_content = in_content[number] or node.parent > 0 and 0 < titles[number] == titles[0]
         wraps_content = mains[number] if mains[0] else titles[number] and 2 * chars[number] > chars[0]
-        return (node.element.is_furniture or is_header and not heads_content) and not wraps_content
+        return (node.element.is_furniture or _is_header(node) and not heads_content) and not wraps_content
 
     return _inherited(nodes, list(map(is_marked, range(len(nodes)))))
 
 
-def _within_article(nodes: list[Node], kept: list[bool]) -> list[bool]:
-    """Narrow the kept nodes to the article.
+def _within_article(nodes: list[Node], site: Mapping[int, Importance], kept: list[bool]) -> list[bool]:
+    """Narrow the kept nodes to the article, by the first of several ever weaker signs that the page shows.
 
-    That is the `article` or else the `main` elements which hold a title or a third of the kept text, or else the
-    innermost branches which hold both.
+    A node counts with the text that it usually has on its site, so that a short story does not lose to long comments.
     """
-    chars = _branch_sums(nodes, [node.chars * keep for node, keep in zip(nodes, kept)])
-    titles = _branch_sums(nodes, [node.has_title and keep for node, keep in zip(nodes, kept)])
-    large = [3 * count >= chars[0] > 0 for count in chars]
-    articles = [number for number, node in enumerate(nodes) if node.element.tag == "article"]
-    titled = {number for number in range(len(nodes)) if titles[number] and large[number]}
+    own = [keep * (site[node.key].mean_chars if node.key in site else node.chars) for node, keep in zip(nodes, kept)]
+    chars, titles = _branch_sums(nodes, own), _branch_sums(nodes, [n.has_title and k for n, k in zip(nodes, kept)])
+
+    def where(test: Callable[[int, Node], bool]) -> set[int]:
+        return {number for number, node in enumerate(nodes) if test(number, node)}
+
+    articles, mains = where(lambda _, node: node.element.tag == "article"), where(lambda _, node: _is_main(node))
+    titled, large = where(lambda n, _: titles[n] > 0), where(lambda n, _: 3 * chars[n] >= chars[0] > 0)
+    wordiest = {own.index(max(own))} - where(lambda _, node: _is_header(node))
+    likely = titled & (large | wordiest)
+    holds_likely = _branch_sums(nodes, [number in likely for number in range(len(nodes))])
     roots = (
-        {number for number in articles if titles[number]}
-        or (set(articles) if 3 * sum(chars[number] for number in articles) >= chars[0] else None)
-        or {number for number, node in enumerate(nodes) if _is_main(node) and (titles[number] or large[number])}
-        or titled - {nodes[number].parent for number in titled}
+        titled & articles
+        or titled & mains
+        or (articles if 3 * sum(chars[number] for number in articles) >= chars[0] else None)
+        or large & mains
+        or {number for number in likely if holds_likely[number] == 1}
         or {0}
     )
     inside = _inherited(nodes, [number in roots for number in range(len(nodes))])
     return [keep and within for keep, within in zip(kept, inside)]
 
 
+def _is_header(node: Node) -> bool:
+    return "header" in (node.element.tag, *node.element.names)
+
+
 def _is_main(node: Node) -> bool:
     return node.element.tag == "main" or node.element.names == ("main",)
 

@@ -34,6 +34,7 @@ def alone(html: str) -> str:
         ("<form><div><a>Home</a> <a>Shop</a></div><div><h1>T</h1><p>the whole story</div>", "T\nthe whole story"),
         ("<p hidden>no<p style='display: none'>no<p>yes<button>no</button><svg/><select><option>no</select>!", "yes!"),
         ("<article><p><a href=x>a link</a><p class=lead><a href=y>and another</a></article>", "a link\nand another"),
+        ("<p>teaser<main><h1>T</h1><article>story</article></main>", "T\nstory"),
         ("plain text</div></p>", "plain text"),
         ("<p>cut <script>var x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
@@ -69,6 +70,18 @@ def test_an_unmarked_template_is_removed_by_entropy_and_only_on_its_own_host(tab
         assert found == dict(enumerate(stories)) | {-1: slogan}
 
 
+def test_a_short_story_is_told_from_long_unmarked_comments_by_the_rest_of_its_site(table):
+    dice = random.Random(0)
+    stories = [f"{prose(dice, 4)}\n{prose(dice, 300 if key else 3)}" for key in range(12)]
+
+    def page(story: str) -> str:
+        remarks = "".join(f"<div>{prose(dice, 100)}</div>" for _ in range(9))
+        return f"<div><div><div><h1>{story.replace('\n', '</h1><p>')}</div></div><div>{remarks}</div></div>"
+
+    pages = table(PAGES, *((key, "//host", page(story)) for key, story in enumerate(stories)))
+    assert dict(extract_main_text(pages).select("page_id", "text").collect()) == dict(enumerate(stories))
+
+
 def test_importances_are_scaled_entropies(table):
     stories = ["a", "<p>b", "c", "<p>d", "e", "<p>f"]
     pages = table(PAGES, *((1, "//host", f"<div>same</div><div>{story}</div>") for story in stories))
