@@ -35,6 +35,8 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Siblings of one class are told apart up to this place. The later ones are items of a list, and count as one node.
+NAMED_PLACES = 3
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -49,7 +51,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _DESCRIBING_ATTRIBUTE = re.compile(r"(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to read a number of thousands of digits, which no character has anyway.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
@@ -131,7 +134,7 @@ class _PageBuilder:
     def text(self, text: str) -> None:
         if not self.open[-1][2]:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = unescape(_OVERLONG_ENTITY.sub("\ufffd", text))
             self.pieces.append(text)
             if self.in_link:
                 self.link_chars += len(text.strip())
@@ -141,7 +144,7 @@ class _PageBuilder:
         if tag in CONTAINERS or tag in PARAGRAPHS:
             self._start_block(element)
         elif tag == "br":
-            self.text(" ")
+            self.end_block()
         elif tag not in VOID and not (self_closing and tag != "a"):
             self.in_link |= tag == "a"
             unread = tag in UNREAD or element.hidden or bool(element.names) and element.is_furniture
@@ -178,9 +181,10 @@ class _PageBuilder:
         parent, label = self.nodes[number], " ".join((element.tag, *element.names))
         parent.layout.append(label)
         if element.tag in CONTAINERS or element.names:
-            self.siblings[number, label] += 1
+            place = self.siblings[number, label] = self.siblings[number, label] + 1
+            key = name_hash(f"{label} {min(place, NAMED_PLACES) if element.names else place}", parent.key)
             parent.children.append(len(self.nodes))
-            self.nodes.append(Node(name_hash(f"{label} {self.siblings[number, label]}", parent.key), number, element))
+            self.nodes.append(Node(key, number, element))
             number = len(self.nodes) - 1
         self._push(element.tag, number, unread or element.hidden)
 

@@ -93,7 +93,7 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
 
     Null or empty html gives an empty text. A page without a host is judged by its markup alone, and so is one of
     which nothing would be left, as when a site has only copies of it. Repeated rows are all returned. Other columns
-    pass through, but for one named `text`.
+    pass through, but for one named `text`. Pages of any length and depth are read whole; no rows give no rows.
     """
     require_columns(pages, ["url", "html"], "the pages")
     tree = site_style_tree(pages) if tree is None else tree
@@ -127,7 +127,7 @@ def main_text(page: Page, site: Mapping[int, Importance], threshold: float) -> s
 
 
 def _count_variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages each node has each layout (with 0 `chars`) and each block of text."""
+    """How often each node has each layout (with 0 `chars`) and each block of text."""
     for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["html"])):
         counts = Counter()
         for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
@@ -199,21 +199,27 @@ def _within_article(nodes: list[Node], site: Mapping[int, Importance], kept: lis
 
     articles, mains = where(lambda _, node: node.element.tag == "article"), where(lambda _, node: _is_main(node))
     titled, large = where(lambda n, _: titles[n] > 0), where(lambda n, _: 3 * chars[n] >= chars[0] > 0)
-    wordiest = {own.index(max(own))} - where(lambda _, node: _is_header(node))
-    likely = titled & (large | wordiest)
+    wordiest = own.index(max(own))
+    likely = titled & (large if _is_header(nodes[wordiest]) else large | {wordiest})
     holds_likely = _branch_sums(nodes, [number in likely for number in range(len(nodes))])
+    sections = where(lambda _, node: _are_sections_of_one_text(node, nodes[wordiest]))
     roots = (
         titled & articles
         or titled & mains
         or (articles if 3 * sum(chars[number] for number in articles) >= chars[0] else None)
         or large & mains
         or {number for number in likely if holds_likely[number] == 1}
+        or (sections if wordiest in large and nodes[wordiest].key in site else None)
         or {0}
     )
     inside = _inherited(nodes, [number in roots for number in range(len(nodes))])
     return [keep and within for keep, within in zip(kept, inside)]
 
 
+def _are_sections_of_one_text(one: Node, other: Node) -> bool:
+    return (one.parent, one.element) == (other.parent, other.element) and "p" in one.layout and "p" in other.layout
+
+
 def _is_header(node: Node) -> bool:
     return "header" in (node.element.tag, *node.element.names)
 

@@ -22,7 +22,7 @@ def alone(html: str) -> str:
     ("html", "text"),
     [
         ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", "yes"),
-        ("<P>a\n <b>b</b>c<br>d", "a bc d"),
+        ("<P>a\n <b>b</b>c<br>d", "a bc\nd"),
         ("<p>1 &lt; 2 &amp;amp; 3 < 4 &eacute;&#x1F600;&nbsp;x", "1 < 2 &amp; 3 < 4 é😀 x"),
         ("<p>x</p><p> </p><p title='a>b'>y", "x\ny"),
         ("<ul><li>one<li>two<ol><li>three</ol>four</ul><table><tr><td>a<td>b</table>", "one\ntwo\nthree\nfour\na\nb"),
@@ -82,6 +82,36 @@ def test_a_short_story_is_told_from_long_unmarked_comments_by_the_rest_of_its_si
     assert dict(extract_main_text(pages).select("page_id", "text").collect()) == dict(enumerate(stories))
 
 
+TEMPLATES = {
+    "marked": "<header>{site}<nav>{menu}</nav></header><main><article><h1>{title}</h1>{body}<div class=ad>{offer}</div>"
+    "</article><section id=comments>{remarks}</section></main><aside>{teaser}</aside><footer>{site}</footer>",
+    "unmarked": "<div class=a><h1>{site}</h1>{menu}</div><div class=b><div class=c><h1>{title}</h1>{body}<div class=d>"
+    "{site}</div></div><div class=e>{remarks}</div></div><div class=f>{teaser}</div><div class=g>{offer}</div>",
+    "tabular": "<table><tr><td>{site}<tr><td>{menu}<td><h2>{title}</h2>{body}<tr><td>{remarks}</table>",
+    "untitled": "<div class=a>{menu}</div><div class=b><p>{title}{body}</div><div class=c>{remarks}</div>{site}",
+    "classed": "<div>{site}</div><div class=a><h1>{title}</h1>{classed_body}</div><div>{menu}</div>",
+}
+
+
+def test_every_kind_of_template_yields_its_stories_although_some_are_copies(table):
+    dice, rows, expected = random.Random(0), [], []
+    for host, template in TEMPLATES.items():
+        stories = [[prose(dice, 50) for _ in range(dice.randrange(2, 9))] for _ in range(15)]
+        site = {"site": prose(dice, 12), "menu": "".join(f"<a href=/>{word}</a> " for word in prose(dice, 6).split())}
+        for title, *lines in [*stories, *[[prose(dice, 50) for _ in range(12)]] * 4]:
+            html = template.format(
+                title=title,
+                body="".join(f"<p>{line}</p>" for line in lines),
+                classed_body="".join(f"<div class=p>{line}</div>" for line in lines),
+                remarks="".join(f"<div class=r><p>{prose(dice, 30)}</div>" for _ in range(dice.randrange(6))),
+                **site | {"offer": prose(dice, 10), "teaser": prose(dice, 40)},
+            )
+            rows.append((len(rows), f"//{host}", html))
+            expected.append("\n".join([title, *lines]))
+    found = extract_main_text(table(PAGES, *rows)).collect()
+    assert {row.url for row in found if row.text != expected[row.page_id]} == set()
+
+
 def test_importances_are_scaled_entropies(table):
     stories = ["a", "<p>b", "c", "<p>d", "e", "<p>f"]
     pages = table(PAGES, *((1, "//host", f"<div>same</div><div>{story}</div>") for story in stories))
