@@ -51,7 +51,7 @@ def format_conversations(
     conversation of more than about `max_turns` goes on in further parts, each without the earlier ones as context.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
-    repeated turns. Rows without an id are one conversation. Other columns are ignored.
+    repeated turns. Rows without an id are one conversation. Other columns are ignored; no rows give no rows.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversations")
     shared, schema = turns.sparkSession.sparkContext.broadcast(tokenizer), _arrow_schema(SEQUENCES)

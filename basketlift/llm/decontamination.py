@@ -49,7 +49,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     first `text_end` at which it does so. Offsets count characters of the normalised texts.
 
     Null and empty texts match nothing, on either side, and so an empty benchmark finds nothing. Ids may be null or
-    repeated: every row is judged by its own text. Other columns are ignored.
+    repeated: every row is judged by its own whole text, however long. Other columns are ignored, and no documents
+    give no rows.
     """
     matches = _matches(docs, benchmark, rule)
     report = docs.select("doc_id", _row_key(docs).alias("row_key")).join(matches, "row_key", "left")

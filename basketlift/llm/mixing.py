@@ -49,7 +49,8 @@ class Mix:
 
         A null source is a source of its own. A source without a positive weight gives nothing, and the weights of
         a source that is listed twice add up. A null text has no words. A quality that is null, NaN or not positive
-        counts as very low. Equal keys go by id, and repeated rows are taken or left together.
+        counts as very low. Equal keys go by id, and repeated rows are taken or left together. A text counts
+        with all its words, however many, and no documents give an empty mix.
         """
         require_columns(docs, ["doc_id", "source", "text"], "the documents")
         require_columns(weights, ["source", "weight"], "the source weights")

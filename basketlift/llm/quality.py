@@ -60,9 +60,10 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with `score`: the share of good ones among its nearest examples, weighted by their cosines.
 
-        The score depends on the text alone, and all examples that tie for the last place vote. A null or empty
-        text, like any without a known term, gets the examples' smoothed average label, which is 0.5 if there are
-        none. Other columns pass through, but for one named `score`.
+        The score depends on the whole text, however long, and on nothing else, so repeated rows score alike. All
+        examples that tie for the last place vote. A null or empty text, like any without a known term, gets the
+        examples' smoothed average label, which is 0.5 if there are none. Other columns pass through, but for one
+        named `score`, and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         return docs.withColumn("score", text_function(lambda texts: shared.value.votes(texts), "double")(F.col("text")))

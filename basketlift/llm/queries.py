@@ -46,7 +46,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and the examples behind it. A third of the labels is held out to judge the scores."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
     model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return model.score(docs).select("doc_id", *_verdict(held_out, TOXIC_FROM), F.to_json("evidence").alias("evidence"))
+    evidence = F.to_json("evidence").alias("evidence")
+    return model.score(docs).select("doc_id", *_prediction(held_out, TOXIC_FROM), evidence)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality. A fifth of the labels is held out to judge the scores."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return model.score(docs).select("doc_id", *_verdict(held_out, GOOD_FROM))
+    return model.score(docs).select("doc_id", *_prediction(held_out, GOOD_FROM))
 
 
 def chat_format_audit(turns: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
@@ -130,5 +131,5 @@ def chat_format_audit(turns: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     )
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column]:
+def _prediction(held_out: Column, threshold: float) -> list[Column]:
     return [held_out.alias("held_out"), F.col("score"), (F.col("score") >= threshold).cast("int").alias("predicted")]

@@ -70,9 +70,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with `score`, the probability that its text is toxic, and `evidence`, the nearest examples.
 
-        The result depends on the text alone. A null or empty text, like any without a telling term, has no
-        evidence and the score of no toxic votes. Among equally near examples, smaller ids count. Other columns
-        pass through, unless a result has their name.
+        The result depends on the whole text, however long, and on nothing else, so repeated rows score alike. A
+        null or empty text, like any without a telling term, has no evidence and the score of no toxic votes. Among
+        equally near examples, smaller ids count. Other columns pass through, unless a result has their name, and no
+        rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         evidence = text_function(lambda texts: shared.value.nearest_examples(texts), EVIDENCE)(F.col("text"))
