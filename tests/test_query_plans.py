@@ -13,6 +13,7 @@ from basketlift.operators.purchase_lines import with_product_attributes
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.plans import features, ranking
 from basketlift.sources import csv_files, schemas
+from basketlift.streaming.runner import look_up
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_set", "collect_list", "percentile(")
 
@@ -103,6 +104,12 @@ def test_a_best_selling_product_is_split_when_the_catalogue_cannot_be_broadcast(
     assert "skew=true" in plan_of(enriched)
 
 
+def test_a_batch_picks_its_clients_out_of_a_large_table_before_any_shuffle(spark, table, plan_of):
+    clients = spark.range(10**9).selectExpr("string(id) AS client_id", "id % 90 AS age")
+    steps = re.findall(r"Exchange hash|LeftSemi|Range", plan_of(look_up(table("client_id string", ("7",)), clients)))
+    assert steps[-2:] == ["LeftSemi", "Range"]
+
+
 def test_the_qini_curve_never_passes_through_one_task(spark, odd_dir, plan_of):
     plan = plan_of(ranking.qini_curve(spark, odd_dir))
     assert not [name for name in (*UNSCALABLE, "SinglePartition") if name in plan]
