@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.llm.arrays import find, from_lists, owners, runs, tally, to_lists
+from basketlift.sources.scratch import materialize_columnar
 
 BUNDLE_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 16 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -70,34 +72,36 @@ class Holdings:
 
 @dataclass(frozen=True)
 class HolderCounts:
-    """In how many documents each key occurs.
+    """How common each key is: the binary logarithm, rounded down, of the number of documents in which it occurs.
 
     Within its bucket a key is known by 32 bits only. A count is therefore too high for about one key in a
     thousand, but never too low, and it is the same for everyone who asks.
     """
 
-    SCHEMA = "bundle int, bucket int, keys array<int>, values array<long>"
+    SCHEMA = "bundle int, bucket int, keys array<int>, values array<int>"
+    ANSWER_SCHEMA = "bundle int, bucket int, keys array<int>, values array<byte>"
 
     n_buckets: int
 
     def report(self, docs: pa.Table, held: Holdings) -> pa.Table:
         """A bundle's own counts."""
-        short = self._shorten(held.keys)
-        return _report(docs, short >> 32, short.astype(np.int32), np.bincount(held.codes, minlength=len(short)))
+        short, counts = self._shorten(held.keys), np.bincount(held.codes)
+        return _report(docs, short >> 32, short.astype(np.int32), counts.astype(np.int32))
 
     def answers(self, reports: DataFrame) -> DataFrame:
-        """The totals, left out for the keys with one holder, which are the great majority."""
+        """The commonness of keys, left out for the keys with one holder, which are the great majority."""
 
         def add_up(blocks: pa.Table) -> pa.Table:
-            return _answer(blocks, np.add, lambda totals: totals > 1)
+            totals = _combined(blocks, np.add)
+            return _answer(blocks, np.log2(totals).astype(np.int8), totals > 1)
 
-        return reports.groupBy("bucket").applyInArrow(add_up, self.SCHEMA)
+        return reports.groupBy("bucket").applyInArrow(add_up, self.ANSWER_SCHEMA)
 
     def look_up(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
-        """The number of holders of each of the keys that the bundle reported."""
+        """The commonness of each of the keys that the bundle reported; 0 means a single holder."""
         names, lengths = from_lists(answers["keys"])
         answered = np.repeat(answers["bucket"].to_numpy().astype(np.int64), lengths) << 32 | names.view(np.uint32)
-        return _look_up(answered, from_lists(answers["values"])[0], self._shorten(keys), default=1)
+        return _look_up(answered, from_lists(answers["values"])[0], self._shorten(keys), default=0)
 
     def _shorten(self, keys: np.ndarray) -> np.ndarray:
         """Scale hashes down, in order, to a bucket number followed by 32 bits."""
@@ -129,7 +133,8 @@ class FirstHolders:
         """The first holder of every reported key."""
 
         def take_smallest(blocks: pa.Table) -> pa.Table:
-            return _answer(blocks, np.minimum, lambda firsts: firsts < self.NOBODY)
+            firsts = _combined(blocks, np.minimum)
+            return _answer(blocks, firsts, firsts < self.NOBODY)
 
         return reports.groupBy("bucket").applyInArrow(take_smallest, self.SCHEMA)
 
@@ -139,6 +144,20 @@ class FirstHolders:
         return _look_up(answered, firsts, names.view(np.int64), default=self.NOBODY)
 
 
+def store_and_release(result: DataFrame) -> DataFrame:
+    """Store a result of bundles, and have Spark delete their corpus-sized shuffles at once.
+
+    It would otherwise keep those files until a garbage collection happens to notice that nothing refers to them.
+    """
+    settings = result.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, True)
+    try:
+        return materialize_columnar(result)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def _report(docs: pa.Table, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
     """One row per bucket, from entries that are ordered by bucket."""
     starts, lengths = runs(buckets)
@@ -152,16 +171,20 @@ def _report(docs: pa.Table, buckets: np.ndarray, keys: np.ndarray, values: np.nd
     )
 
 
-def _answer(blocks: pa.Table, combine: np.ufunc, worth_telling: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-    """The reports of one bucket, with each value replaced by the combined value of its key."""
-    (keys, lengths), (values, _) = from_lists(blocks["keys"]), from_lists(blocks["values"])
+def _combined(blocks: pa.Table, combine: np.ufunc) -> np.ndarray:
+    """For each entry in the reports of one bucket, the combined value of all entries with its key."""
+    keys, values = from_lists(blocks["keys"])[0], from_lists(blocks["values"])[0].astype(np.int64)
     order = np.argsort(keys)
     starts, reporters = runs(keys[order])
-    combined = np.empty_like(values)
-    combined[order] = np.repeat(combine.reduceat(values[order], starts), reporters)
-    told = worth_telling(combined)
+    values[order] = np.repeat(combine.reduceat(values[order], starts), reporters)
+    return values
+
+
+def _answer(blocks: pa.Table, values: np.ndarray, told: np.ndarray) -> pa.Table:
+    """The reports of one bucket with new values, and with only the entries that are to be `told`."""
+    keys, lengths = from_lists(blocks["keys"])
     lengths = np.bincount(owners(lengths)[told], minlength=len(blocks))
-    answers = {"keys": to_lists(keys[told], lengths), "values": to_lists(combined[told], lengths)}
+    answers = {"keys": to_lists(keys[told], lengths), "values": to_lists(values[told], lengths)}
     return pa.table({"bundle": blocks["bundle"], "bucket": blocks["bucket"], **answers}).filter(lengths > 0)
 
 

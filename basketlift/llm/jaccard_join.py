@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basketlift.errors import InputError
 from basketlift.functions.frames import require_columns
 from basketlift.llm.arrays import from_lists, offsets, owners, portions, ranges, scramble, tally, to_lists
-from basketlift.llm.bundles import Bundles, HolderCounts, Holdings
+from basketlift.llm.bundles import Bundles, HolderCounts, Holdings, store_and_release
 from basketlift.llm.components import SUMMARY_SCHEMA, Links, summarise_links, with_groups
 from basketlift.llm.set_relations import derive_overlaps, probe_lists
 from basketlift.llm.tiles import tiled, whole_tiles
@@ -59,7 +59,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     join = _Join(shingle_words, Fraction(threshold).limit_denominator(10**6), HolderCounts(bundles.n_buckets))
 
     counts = join.holders.answers(bundles.apply(join.report_shingles, HolderCounts.SCHEMA))
-    sets = materialize_columnar(bundles.apply_with(counts, join.order_sets, SETS_SCHEMA))
+    sets = store_and_release(bundles.apply_with(counts, join.order_sets, SETS_SCHEMA))
     takes_part = F.col("family").isNotNull() & F.col("doc_id").isNotNull()
     nodes = materialize_columnar(_distinct_sets(sets.where(takes_part)))
     members = sets.where(takes_part).join(nodes, DIGEST)
@@ -128,13 +128,12 @@ class _Join:
     def order_sets(self, docs: pa.Table, counts: pa.Table) -> pa.Table:
         """Every document's set size and digests and, if it can have a partner, its shared tokens and family."""
         held = self._shingles(docs)
-        holders = self.holders.look_up(counts, held.keys)
-        is_shared = (holders > 1)[held.codes]
+        commonness = self.holders.look_up(counts, held.keys)
+        is_shared = (commonness > 0)[held.codes]
         sizes = np.bincount(held.rows, minlength=len(docs))
         n_shared = np.bincount(held.rows[is_shared], minlength=len(docs))
         can_match = (sizes > 0) & (n_shared * self.threshold.denominator >= sizes * self.threshold.numerator)
 
-        commonness = np.log2(holders).astype(np.int64)
         token_of_key = commonness << HASH_BITS | (held.keys >> np.uint64(64 - HASH_BITS)).astype(np.int64)
         needed = is_shared & can_match[held.rows]
         ordered = Holdings.of(held.rows[needed], token_of_key[held.codes[needed]])

@@ -77,7 +77,7 @@ class _Search:
         anchors = recompression.anchors(hashes, starts, self.window)
         heads, n_windows = runs(anchors)
         distinct, codes = np.unique(anchors[heads], return_inverse=True)
-        suspect = np.repeat((self.anchor_holders.look_up(shared_anchors, distinct) > 1)[codes], n_windows)
+        suspect = np.repeat((self.anchor_holders.look_up(shared_anchors, distinct) > 0)[codes], n_windows)
         routes = hash_windows(hashes, starts[suspect], self.window, SECOND_SEQUENCE_BASE)
         names = hash_windows(hashes, starts[suspect], self.window)
         return self.window_holders.report(docs, routes, names, _ids(docs)[rows[suspect]])

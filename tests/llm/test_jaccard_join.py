@@ -1,7 +1,9 @@
 """The Jaccard join finds every link and no other, however sets are packed and lists are cut."""
 
 import random
+import time
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketlift.llm import jaccard_join
+from basketlift.llm.bundles import store_and_release
 from basketlift.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from basketlift.llm.set_relations import derive_overlaps, probe_lists
 from tests.llm.corpora import DOCS, edited, linked_groups, lower_ascii, prose, words_of
@@ -82,5 +85,19 @@ def test_one_document_of_each_group_stays_with_all_its_columns(table):
     assert kept.collect() == [("w", None, "a b"), ("y", 1, "A b"), ("z", 3, None)]
 
 
+def test_the_shuffle_files_behind_a_stored_result_are_released(spark):
+    local_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in local_folders for path in Path(folder).glob("*/shuffle_*")}
+
+    before, counts = shuffle_files(), spark.range(1000).groupBy("id").count()
+    stored = store_and_release(counts)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before and stored.count() == 1000
+
+
 def test_an_empty_table(table):
     assert jaccard_groups(table(DOCS)).collect() == []
