@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -13,33 +14,26 @@ from pyspark.sql import functions as F
 from basketlift.sources.scratch import materialize_columnar
 
 SUMMARY_SCHEMA = "node long, n_links long, leader long"
-LINKS_PER_SUMMARY = 1 << 18
+BLOCKS_PER_BATCH = 256
 
 
 class Links(NamedTuple):
-    """Linked pairs of nodes. A node stands for a number of identical items, its copies."""
+    """Which of some nodes are `linked` with which of some others. A node stands for identical items, its copies."""
 
-    left: np.ndarray
-    right: np.ndarray
-    left_copies: np.ndarray
-    right_copies: np.ndarray
+    linked: np.ndarray
+    nodes: np.ndarray
+    copies: np.ndarray
+    other_nodes: np.ndarray
+    other_copies: np.ndarray
 
 
-def summarise_links(found: Iterable[Links]) -> Iterator[pa.RecordBatch]:
-    """Condense a task's links to a row per node: its linked items, and the smallest node that these links reach.
+def summarise_links(blocks: Iterable[Links]) -> Iterator[pa.RecordBatch]:
+    """Condense each block of links to a row per node: its linked items, and the smallest node that the block reaches.
 
     The rows connect the same nodes as the links, but a clique yields as many rows as members, not as pairs.
     """
-    pending, size = [], 0
-    for links in found:
-        if len(links.left):
-            pending.append(links)
-            size += len(links.left)
-        if size >= LINKS_PER_SUMMARY:
-            yield _summary(Links(*map(np.concatenate, zip(*pending))))
-            pending, size = [], 0
-    if pending:
-        yield _summary(Links(*map(np.concatenate, zip(*pending))))
+    for summaries in batched((_summary(links) for links in blocks if links.linked.any()), BLOCKS_PER_BATCH):
+        yield pa.record_batch(list(np.hstack(summaries)), ["node", "n_links", "leader"])
 
 
 def with_groups(items: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -91,15 +85,29 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where("is_high AND degree > 1").isEmpty()
 
 
-def _summary(links: Links) -> pa.RecordBatch:
-    nodes, ends = np.unique(np.concatenate([links.left, links.right]), return_inverse=True)
-    n_links = np.bincount(ends, np.concatenate([links.right_copies, links.left_copies])).astype(np.int64)
-    left, right = np.split(ends, 2)
-    leader = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(leader, further := leader[leader]):
-            leader = further
-        apart = leader[left] != leader[right]
-        left, right = leader[left[apart]], leader[right[apart]]
-    return pa.record_batch({"node": nodes, "n_links": n_links, "leader": nodes[leader]})
+def _summary(links: Links) -> np.ndarray:
+    """Three rows: the nodes with a link, their numbers of linked items, and their leaders."""
+    nodes, numbers = np.unique(np.concatenate([links.nodes, links.other_nodes]), return_inverse=True)
+    counts = [_linked_items(links.linked, links.other_copies), _linked_items(links.linked.T, links.copies)]
+    n_links = np.bincount(numbers, np.concatenate(counts)).astype(np.int64)
+    leaders = _leaders(links.linked, *np.split(numbers, [len(links.nodes)]), len(nodes))
+    return np.array([nodes, n_links, nodes[leaders]])[:, n_links > 0]
+
+
+def _linked_items(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    copied = np.flatnonzero(copies > 1)
+    return np.count_nonzero(linked, axis=1) + linked[:, copied] @ (copies[copied] - 1)
+
+
+def _leaders(linked: np.ndarray, row_nodes: np.ndarray, column_nodes: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The smallest node that each node reaches. In a round, each follows just one link that leaves its group."""
+    leader = np.arange(n_nodes)
+    while (leaving := linked & (leader[row_nodes, None] != leader[column_nodes])).any():
+        rows, columns = np.flatnonzero(leaving.any(axis=1)), np.flatnonzero(leaving.any(axis=0))
+        one = row_nodes[np.append(rows, leaving.argmax(axis=0)[columns])]
+        other = column_nodes[np.append(leaving.argmax(axis=1)[rows], columns)]
+        while not np.array_equal(one := leader[one], other := leader[other]):
+            np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(leader, further := leader[leader]):
+                leader = further
+    return leader

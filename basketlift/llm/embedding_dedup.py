@@ -21,7 +21,7 @@ from basketlift.sources.scratch import materialize_columnar
 
 BUCKET = ("dimensions", "table", "code")
 TYPICAL_BUCKET_ROWS = 256
-PART_ROWS = 768
+PART_ROWS = 2048
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.999, seed: int = 0) -> DataFrame:
@@ -108,16 +108,16 @@ def _links_in_tile(tile: pa.RecordBatch, tables: SignTables, threshold: float) -
     table, low_part, high_part = (tile[name][0].as_py() for name in ("table", "low_part", "high_part"))
     low, high = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
 
+    is_new = nodes[low, None] < nodes[high] if low_part == high_part else np.ones((len(low), len(high)), bool)
+    for earlier in tables.codes(vectors).T[:table].astype(np.min_scalar_type(2**tables.n_bits - 1)):
+        is_new &= earlier[low, None] != earlier[high]
+    rows, columns = is_new.any(axis=1), is_new.any(axis=0)
+    low, high, is_new = low[rows], high[columns], is_new[rows][:, columns]
+
     scaled = _scaled(vectors)
-    norms = np.linalg.norm(scaled, axis=1)
-    close = scaled[low] @ scaled[high].T / np.outer(norms[low], norms[high]) >= threshold
-    if low_part == high_part:
-        close = np.triu(close, 1)
-    if table and close.any():
-        for earlier in tables.codes(vectors).T[:table]:
-            close &= earlier[low, None] != earlier[high]
-    left, right = np.nonzero(close)
-    return Links(nodes[low[left]], nodes[high[right]], copies[low[left]], copies[high[right]])
+    units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    linked = is_new & (units[low] @ units[high].T >= threshold)
+    return Links(linked, nodes[low], copies[low], nodes[high], copies[high])
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:

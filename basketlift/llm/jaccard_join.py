@@ -2,10 +2,11 @@
 
 1. Shingles are counted over the corpus and ordered from rare to common. A document with too many shingles of its
    own can resemble no other and takes no further part. Identical sets go on as one.
-2. Sets that are likely near copies of each other form a family, which is cut into packs of bounded size.
+2. Sets that are likely near copies of each other form a family, which is cut into packs of bounded size. A pack
+   is stored as one set, its leader, and the differences of the others from it.
 3. Similar sets share a token among their rarest few. Index lists of these prefixes, with an entry per pack and set
    size rather than per set, yield the pairs of packs worth comparing.
-4. A pack's leader is intersected with the other pack's sets, and its fellows' answers are derived from the leader's.
+4. Only the leaders of two packs are intersected. All other answers are derived from theirs and the differences.
 
 Families only save work: whichever way sets are packed, every similar pair is compared exactly once.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +26,27 @@ from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
 from basketlift.functions.frames import require_columns
-from basketlift.llm.arrays import from_lists, offsets, owners, portions, ranges, scramble, tally, to_lists
+from basketlift.llm.arrays import from_lists, offsets, owners, portions, ranges, runs, scramble, tally, to_lists
 from basketlift.llm.bundles import Bundles, HolderCounts, Holdings, store_and_release
 from basketlift.llm.components import SUMMARY_SCHEMA, Links, summarise_links, with_groups
-from basketlift.llm.set_relations import derive_overlaps, probe_lists
+from basketlift.llm.set_relations import RelatedSets, derive_overlaps, probe_lists
 from basketlift.llm.tiles import tiled, whole_tiles
 from basketlift.llm.words import Words, hash_windows
 from basketlift.sources.scratch import materialize_columnar
 
 SETS_SCHEMA = "doc_id long, size long, digest long, second_digest long, family long, tokens array<long>"
+PACKS_SCHEMA = """
+    pack long, nodes array<long>, copies array<long>, sizes array<long>,
+    leader array<long>, changes array<long>, signs array<byte>, lengths array<long>,
+    entry_tokens array<long>, entry_sizes array<long>, entry_positions array<long>
+"""
+PACK_CONTENT = ("nodes", "copies", "sizes", *RelatedSets._fields)
+PACK_ENTRIES = ("entry_tokens", "entry_sizes", "entry_positions")
 DIGEST = ["digest", "second_digest"]
 
-PACK_SETS, PACK_TOKENS = 512, 1 << 17
+PACK_SETS, PACK_TOKENS = 2048, 1 << 20
+# A family that would fit in a few packs is still spread over up to this many, if each gets at least this many sets.
+SPREAD_PACKS, SPREAD_SETS = 16, 64
 LIST_PART_ROWS = 512
 PROBES_AT_ONCE = 1 << 20
 # A token is a shingle's hash in these low bits, below the binary logarithm of the number of its documents.
@@ -63,22 +74,9 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     takes_part = F.col("family").isNotNull() & F.col("doc_id").isNotNull()
     nodes = materialize_columnar(_distinct_sets(sets.where(takes_part)))
     members = sets.where(takes_part).join(nodes, DIGEST)
-    packs = materialize_columnar(
-        members.where("doc_id = node")
-        .groupBy("pack")
-        .agg(F.collect_set(F.struct("node", "copies", "size", "tokens")).alias("sets"))
-    )
-
-    candidates = tiled(_index_entries(packs, join.threshold), ["token"], ["pack", "size"], LIST_PART_ROWS)
-    between = (
-        candidates.mapInArrow(join.candidate_packs, "pack long, other_pack long")
-        .distinct()
-        .join(packs, "pack")
-        .join(packs.toDF("other_pack", "other_sets"), "other_pack")
-        .repartition("pack", "other_pack")
-    )
-    comparisons = between.unionByName(packs.where(F.size("sets") > 1), allowMissingColumns=True)
-    summaries = comparisons.select("sets", "other_sets").mapInArrow(join.verify, SUMMARY_SCHEMA)
+    set_row = F.struct("node", "copies", "size", "tokens")
+    gathered = members.where("doc_id = node").groupBy("pack").agg(F.collect_set(set_row).alias("sets"))
+    summaries = _compare_packs(materialize_columnar(gathered.mapInArrow(join.relate_sets, PACKS_SCHEMA)), join)
 
     loners = sets.where(~takes_part).select("doc_id", "size", F.col("doc_id").alias("node"), F.lit(1).alias("copies"))
     grouped = with_groups(members.select(*loners.columns).unionByName(loners), summaries)
@@ -96,22 +94,27 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     """Per distinct set: its digests, its smallest id as `node`, its `copies` and its `pack`."""
     nodes = sets.groupBy(*DIGEST, "family", "size").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     share_of_pack = F.greatest("size", F.lit(PACK_TOKENS // PACK_SETS))
-    families = nodes.groupBy("family").agg(F.ceil(F.sum(share_of_pack) / PACK_TOKENS).alias("n_packs"))
+    spread = F.least(F.floor(F.count("*") / SPREAD_SETS), F.lit(SPREAD_PACKS))
+    n_packs = F.greatest(F.ceil(F.sum(share_of_pack) / PACK_TOKENS), spread)
+    families = nodes.groupBy("family").agg(n_packs.alias("n_packs"))
     pack = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.coalesce("n_packs", F.lit(1))))
     sized = nodes.join(families.where("n_packs > 1"), "family", "left")
     return sized.select(*DIGEST, "node", "copies", pack.alias("pack"))
 
 
-def _index_entries(packs: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each token in a prefix, the earliest `position` that it has in a pack's sets of each size."""
-    sets = packs.select("pack", F.inline("sets"))
-    least_overlap = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) DIV {threshold.denominator}")
-    prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
-    # The shingles that no other document has come first in the order, but are not among the tokens.
-    n_own = (F.col("size") - F.size("tokens")).alias("n_own")
-    entries = sets.select("pack", "size", n_own, prefix.alias("prefix"))
-    entries = entries.select("pack", "size", "n_own", F.posexplode("prefix").alias("place", "token"))
-    return entries.groupBy("token", "pack", "size").agg(F.min(F.col("n_own") + F.col("place")).alias("position"))
+def _compare_packs(packs: DataFrame, join: _Join) -> DataFrame:
+    """Summaries of the links within each pack, and between those that meet in an index list."""
+    entries = packs.select("pack", F.inline(F.arrays_zip(*PACK_ENTRIES)).alias("token", "size", "position"))
+    lists = tiled(entries, ["token"], ["pack", "size"], LIST_PART_ROWS)
+    contents = packs.select("pack", F.struct(*PACK_CONTENT).alias("sets"))
+    between = (
+        lists.mapInArrow(join.candidate_packs, "pack long, other_pack long")
+        .distinct()
+        .join(contents, "pack")
+        .join(contents.toDF("other_pack", "other_sets"), "other_pack")
+    )
+    comparisons = between.unionByName(contents.where(F.size("sets.nodes") > 1), allowMissingColumns=True)
+    return comparisons.select("sets", "other_sets").mapInArrow(join.verify, SUMMARY_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -132,7 +135,7 @@ class _Join:
         is_shared = (commonness > 0)[held.codes]
         sizes = np.bincount(held.rows, minlength=len(docs))
         n_shared = np.bincount(held.rows[is_shared], minlength=len(docs))
-        can_match = (sizes > 0) & (n_shared * self.threshold.denominator >= sizes * self.threshold.numerator)
+        can_match = (sizes > 0) & (n_shared >= self._least_overlaps(sizes))
 
         token_of_key = commonness << HASH_BITS | (held.keys >> np.uint64(64 - HASH_BITS)).astype(np.int64)
         needed = is_shared & can_match[held.rows]
@@ -144,11 +147,17 @@ class _Join:
                 "size": sizes,
                 "digest": _sums(held.keys[held.codes], sizes),
                 "second_digest": _sums(scramble(held.keys)[held.codes], sizes),
-                "family": pa.array(self._families(tokens, lengths, sizes), mask=~can_match),
+                "family": pa.array(_families(tokens, lengths), mask=~can_match),
                 "tokens": to_lists(tokens, lengths),
             }
         )
 
+    def relate_sets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            columns = zip(*(self._pack(*sets.values.flatten()) for sets in batch["sets"]))
+            lists = [to_lists(np.concatenate(parts), list(map(len, parts))) for parts in columns]
+            yield pa.record_batch([batch["pack"], *lists], ["pack", *PACK_CONTENT, *PACK_ENTRIES])
+
     def candidate_packs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, tile_sizes in whole_tiles(batches, ["token"]):
             bounds = offsets(tile_sizes)
@@ -163,20 +172,35 @@ class _Join:
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return summarise_links(
-            self._links(sets.values, other_sets.values)
+            self._links(pack, other_pack)
             for batch in batches
-            for sets, other_sets in zip(batch["sets"], batch["other_sets"])
+            for pack, other_pack in zip(_unpacked(batch["sets"]), _unpacked(batch["other_sets"]))
         )
 
-    def _links(self, pack: pa.StructArray, other_pack: pa.StructArray | None) -> Links:
+    def _pack(self, nodes: pa.Array, copies: pa.Array, sizes: pa.Array, sets: pa.Array) -> list[np.ndarray]:
+        """A pack's content, and its index entries: the earliest position of each prefix token in sets of each size."""
+        sizes, (tokens, lengths) = sizes.to_numpy(), from_lists(sets)
+        prefix_lengths = lengths - self._least_overlaps(sizes) + 1
+        # The shingles that no other document has come first in the order, but are not among the tokens.
+        positions = ranges(sizes - lengths, prefix_lengths)
+        prefixes = tokens[ranges(offsets(lengths)[:-1], prefix_lengths)]
+        entries = np.array([prefixes, np.repeat(sizes, prefix_lengths), positions])
+        entries = entries[:, np.lexsort(entries[::-1])]
+        earliest = entries[:, runs(entries[0], entries[1])[0]]
+        return [nodes.to_numpy(), copies.to_numpy(), sizes, *RelatedSets.of(tokens, lengths), *earliest]
+
+    def _links(self, pack: _Pack, other_pack: _Pack | None) -> Links:
         """The similar pairs between two packs, or within one."""
-        nodes, copies, sizes, tokens = _unpacked(pack)
-        other_nodes, other_copies, other_sizes, other_tokens = _unpacked(pack if other_pack is None else other_pack)
-        overlaps = derive_overlaps(*tokens, *other_tokens)
-        unions = sizes[:, None] + other_sizes - overlaps
-        similar = overlaps * self.threshold.denominator >= unions * self.threshold.numerator
-        left, right = np.nonzero(np.triu(similar, 1) if other_pack is None else similar)
-        return Links(nodes[left], other_nodes[right], copies[left], other_copies[right])
+        other = other_pack or pack
+        # overlap / (size + other size - overlap) >= shared / whole, without dividing.
+        shared, whole = self.threshold.as_integer_ratio()
+        surplus = derive_overlaps(pack.sets, other.sets) * np.int64(shared + whole)
+        surplus -= shared * other.sizes
+        similar = surplus >= shared * pack.sizes[:, None]
+        return Links(similar if other_pack else np.triu(similar, 1), pack.nodes, pack.copies, other.nodes, other.copies)
+
+    def _least_overlaps(self, sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
     def _shingles(self, docs: pa.Table) -> Holdings:
         """Each document's distinct shingles. Zeros fill a short text up to one shingle."""
@@ -188,24 +212,30 @@ class _Join:
         counts = np.maximum(padded_lengths - self.shingle_words + 1, 0)
         return Holdings.of(owners(counts), hash_windows(hashes, ranges(text_starts[:-1], counts), self.shingle_words))
 
-    def _families(self, tokens: np.ndarray, lengths: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Each set's first token that is as common as the last one of its prefix.
 
-        The edits of near copies are rarer than the text they have in common, so nearly all agree on this token.
-        """
-        rows, commonness = owners(lengths), tokens >> HASH_BITS
-        with_tokens = np.flatnonzero(lengths)
-        least_overlap = -(-sizes[with_tokens] * self.threshold.numerator // self.threshold.denominator)
-        last_of_prefix = offsets(lengths)[with_tokens + 1] - least_overlap
-        keys = rows << 8 | commonness
-        families = np.zeros(len(lengths), np.int64)
-        families[with_tokens] = tokens[np.searchsorted(keys, keys[last_of_prefix])]
-        return families
+def _families(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each set's first token that is as common as the one two fifths into the set.
+
+    The edits of near copies are rarer than the text they have in common, so nearly all agree on this token.
+    """
+    keys, with_tokens = owners(lengths) << 8 | tokens >> HASH_BITS, np.flatnonzero(lengths)
+    typical = offsets(lengths)[with_tokens] + lengths[with_tokens] * 2 // 5
+    families = np.zeros(len(lengths), np.int64)
+    families[with_tokens] = tokens[np.searchsorted(keys, keys[typical])]
+    return families
+
+
+class _Pack(NamedTuple):
+    nodes: np.ndarray
+    copies: np.ndarray
+    sizes: np.ndarray
+    sets: RelatedSets
 
 
-def _unpacked(pack: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-    nodes, copies, sizes, tokens = pack.flatten()
-    return nodes.to_numpy(), copies.to_numpy(), sizes.to_numpy(), from_lists(tokens)
+def _unpacked(contents: pa.StructArray) -> Iterator[_Pack | None]:
+    fields = [np.split(values, offsets(lengths)[1:-1]) for values, lengths in map(from_lists, contents.flatten())]
+    for is_valid, nodes, copies, sizes, *sets in zip(contents.is_valid().to_pylist(), *fields):
+        yield _Pack(nodes, copies, sizes, RelatedSets(*sets)) if is_valid else None
 
 
 def _sums(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:

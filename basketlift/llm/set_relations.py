@@ -6,6 +6,7 @@ Both are from Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exac
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,42 @@ from basketlift.llm.arrays import find, owners, ranges, runs, tally
 TOKENS_PER_PRODUCT = 2048
 
 
+class RelatedSets(NamedTuple):
+    """Highly similar sets, as the tokens of one, the `leader`, and each set's differences from it.
+
+    A set has `lengths[i]` of the `changes`, which are tokens, each with the sign 1 if added and -1 if lacking.
+    """
+
+    leader: np.ndarray
+    changes: np.ndarray
+    signs: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, lengths: np.ndarray) -> RelatedSets:
+        """Relate sets, given one after another, to the smallest, so that none has more changes than twice its size."""
+        rows = owners(lengths)
+        leader = np.sort(tokens[rows == lengths.argmin()])
+        places = find(leader, tokens)
+        lacks = np.ones((len(lengths), len(leader)), bool)
+        lacks[rows[places >= 0], places[places >= 0]] = False
+        lacking_rows, lacked = np.nonzero(lacks)
+        changed_rows, changes = np.append(rows[places < 0], lacking_rows), np.append(tokens[places < 0], leader[lacked])
+        signs = np.repeat(np.array([1, -1], np.int8), [len(changes) - len(lacked), len(lacked)])
+        order = np.argsort(changed_rows, kind="stable")
+        return cls(leader, changes[order], signs[order], np.bincount(changed_rows, minlength=len(lengths)))
+
+    def gains(self, tokens: np.ndarray) -> np.ndarray:
+        """How many more of some ascending tokens each set has than the leader."""
+        return np.bincount(owners(self.lengths), self.signs * (find(tokens, self.changes) >= 0), len(self.lengths))
+
+    def change_matrix(self, tokens: np.ndarray) -> np.ndarray:
+        """The sign of each set's change, if it has one, in each of some ascending tokens."""
+        columns, matrix = find(tokens, self.changes), np.zeros((len(self.lengths), len(tokens)), np.float32)
+        matrix[owners(self.lengths)[columns >= 0], columns[columns >= 0]] = self.signs[columns >= 0]
+        return matrix
+
+
 def probe_lists(
     lists: np.ndarray, sizes: np.ndarray, positions: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -42,32 +79,17 @@ def probe_lists(
     return order[np.repeat(probes, n_read)], order[ranges(block_starts[blocks], n_read)]
 
 
-def derive_overlaps(
-    tokens: np.ndarray, lengths: np.ndarray, other_tokens: np.ndarray, other_lengths: np.ndarray
-) -> np.ndarray:
-    """The size of the intersection of each of some highly similar sets with each of some other sets.
+def derive_overlaps(ours: RelatedSets, theirs: RelatedSets) -> np.ndarray:
+    """The size of the intersection of each of our sets with each of theirs.
 
-    Only the first set, the leader, is intersected in full. Each further set starts from the leader's answers and
-    corrects them for the few tokens that it adds to the leader or lacks.
+    Only the two leaders are intersected in full. Our leader's other answers follow from their changes. Each of our
+    sets then starts from our leader's answers, and corrects them for the few tokens that it adds or lacks.
     """
-    ours, theirs = tally(tokens)[0], tally(other_tokens)[0]
-    common = ours[find(theirs, ours) >= 0]
-    columns, other_columns = find(common, tokens), find(common, other_tokens)
-    overlaps = np.zeros((len(lengths), len(other_lengths)), np.int64)
-    for first in range(0, len(common), TOKENS_PER_PRODUCT):
-        width = min(TOKENS_PER_PRODUCT, len(common) - first)
-        holds = _incidence(columns - first, lengths, width)
-        others_hold = _incidence(other_columns - first, other_lengths, width)
-        differences = holds[1:] - holds[0]
-        differing = differences.any(axis=0)
-        overlaps += (others_hold @ holds[0]).astype(np.int64)
-        overlaps[1:] += (differences[:, differing] @ others_hold[:, differing].T).astype(np.int64)
+    leaders_answers = np.count_nonzero(find(ours.leader, theirs.leader) >= 0) + theirs.gains(ours.leader)
+    overlaps = np.add.outer(ours.gains(theirs.leader).astype(np.int32), leaders_answers.astype(np.int32))
+    our_changes = tally(ours.changes)[0]
+    changed_in_both = our_changes[find(np.sort(theirs.changes), our_changes) >= 0]
+    for first in range(0, len(changed_in_both), TOKENS_PER_PRODUCT):
+        tokens = changed_in_both[first : first + TOKENS_PER_PRODUCT]
+        overlaps += (ours.change_matrix(tokens) @ theirs.change_matrix(tokens).T).astype(np.int32)
     return overlaps
-
-
-def _incidence(columns: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """A row per set with 1 in those of its columns that lie in `range(width)`."""
-    inside = (columns >= 0) & (columns < width)
-    matrix = np.zeros((len(lengths), width), np.float32)
-    matrix[owners(lengths)[inside], columns[inside]] = 1
-    return matrix

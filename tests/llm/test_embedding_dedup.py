@@ -63,11 +63,22 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(table):
 
 
 def test_a_clique_is_summarised_in_a_row_per_member():
-    left, right = np.triu_indices(50, 1)
-    (summary,) = summarise_links([Links(left, right, np.full(len(left), 2), np.full(len(left), 2))])
+    members = np.arange(50), np.full(50, 2)
+    (summary,) = summarise_links([Links(np.triu(np.ones((50, 50), bool), 1), *members, *members)])
     assert summary.to_pydict() == {"node": list(range(50)), "n_links": [98] * 50, "leader": [0] * 50}
 
 
+@pytest.mark.parametrize("density", [0.005, 0.02, 0.3])
+def test_a_summary_has_the_link_counts_and_components_of_its_block(density):
+    dice = np.random.default_rng(0)
+    linked, (rows, columns) = dice.random((60, 90)) < density, np.split(dice.permutation(150), [60])
+    pairs = set(zip(rows[linked.nonzero()[0]], columns[linked.nonzero()[1]]))
+    expected = linked_groups({node: node for node in range(150)}, lambda a, b: (a, b) in pairs or (b, a) in pairs)
+    (summary,) = summarise_links([Links(linked, rows, np.ones(60, int), columns, np.ones(90, int))])
+    found = {row["node"]: (row["n_links"], row["leader"]) for row in summary.to_pylist()}
+    assert found == {node: group for node, group in expected.items() if group[0]}
+
+
 def test_no_tile_holds_much_of_a_hot_group(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 1000, 0, id) AS key")
     sizes = tiled(rows, ["key"], ["id"], 100).groupBy("key", "low_part", "high_part").count()

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from basketlift.llm import jaccard_join
 from basketlift.llm.bundles import store_and_release
 from basketlift.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from basketlift.llm.set_relations import derive_overlaps, probe_lists
+from basketlift.llm.set_relations import RelatedSets, derive_overlaps, probe_lists
 from tests.llm.corpora import DOCS, edited, linked_groups, lower_ascii, prose, words_of
 
 SETS = st.lists(st.frozensets(st.integers(0, 30), min_size=1), min_size=1, max_size=6)
@@ -27,10 +27,10 @@ def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
 @settings(deadline=None)
 @given(SETS, SETS)
 def test_derived_overlaps_are_the_intersections(ours, theirs):
-    def flat(sets):
-        return np.array([token for tokens in sets for token in tokens]), np.array(list(map(len, sets)))
+    def related(sets):
+        return RelatedSets.of(np.array([token for tokens in sets for token in tokens]), np.array(list(map(len, sets))))
 
-    assert derive_overlaps(*flat(ours), *flat(theirs)).tolist() == [[len(a & b) for b in theirs] for a in ours]
+    assert derive_overlaps(related(ours), related(theirs)).tolist() == [[len(a & b) for b in theirs] for a in ours]
 
 
 @settings(deadline=None)
