@@ -17,6 +17,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from basketlift.operators.sales import MEASURES, sales_uplift
+from basketlift.operators.uplift_metrics import curve_peak, qini_curve
 from basketlift.plans import experiment, feature_reports, features, modelling, quality, ranking
 from basketlift.sources import schemas
 from tests.odd_tables import FILE_TABLE, write_table
@@ -216,3 +218,14 @@ def test_times_are_counted_by_layout(spark, folder):
         ("first_redeem_date", "missing", 2, None, None),
         ("first_redeem_date", "unreadable", 1, None, None),
     )
+
+
+def test_without_clients_there_are_no_effects_and_no_peak(table):
+    nobody = sales_uplift(table(schemas.UPLIFT_TRAIN), table(schemas.PURCHASES), CUTOFF)
+    assert_rows(nobody, *((measure, 0, 0, *[None] * 5) for measure in sorted(MEASURES)))
+    assert_rows(curve_peak(qini_curve(table(schemas.SCORED_CLIENTS))))
+
+
+def test_a_curve_that_never_rises_peaks_at_its_first_client(table):
+    scored = table(schemas.SCORED_CLIENTS, ("b", 0, 1, None), ("a", 0, 1, None), ("c", 1, 0, None))
+    assert_rows(curve_peak(qini_curve(scored)), ("a", 1, 1 / 3, None, 0, -1))
