@@ -46,7 +46,7 @@ def with_groups(items: DataFrame, summaries: DataFrame) -> DataFrame:
         "component_id": F.coalesce("component_id", "node"),
     }
     per_node = linked.join(components, "node", "left")
-    return items.join(per_node, "node", "left").withColumns(groups).drop("node", "copies", "n_linked")
+    return attach_to_hubs(items, "node", per_node).withColumns(groups).drop("node", "copies", "n_linked")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,18 +64,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "component_id")
 
 
+def attach_to_hubs(rows: DataFrame, key: str, per_node: DataFrame) -> DataFrame:
+    """Add the figures of the `node` that each row names in `key`, where one node may have most of the rows.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate by the join key
+    does not. Wrapping the keys in structs makes it shuffle that side once more.
+    """
+    figures = per_node.withColumn("wrapped_node", F.struct("node")).drop("node")
+    return rows.join(figures, F.struct(F.col(key).alias("node")) == F.col("wrapped_node"), "left").drop("wrapped_node")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to its smallest neighbour."""
-    smallest = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("smallest"))
-    handed = edges.join(smallest, F.col("low") == F.col("via"), "left")
+    handed = attach_to_hubs(edges, "low", _smallest_neighbours(edges))
     return handed.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps the edge to its smallest neighbour, and hands it its other smaller neighbours."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    handed = attach_to_hubs(edges, "high", _smallest_neighbours(edges))
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(high.alias("high"), F.col("smallest").alias("low")).distinct()
+    return handed.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from basketlift.llm import embedding_dedup
-from basketlift.llm.components import Links, connected_components, summarise_links
+from basketlift.llm.components import Links, attach_to_hubs, connected_components, summarise_links
 from basketlift.llm.embedding_dedup import SignTables, embedding_groups
 from basketlift.llm.tiles import tiled
 from tests.llm.corpora import linked_groups
@@ -62,6 +62,20 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(table):
     assert sorted(connected_components(table("a long, b long", *edges)).collect()) == sorted(expected.items())
 
 
+def test_the_edges_of_a_hub_are_split_between_tasks(spark, spark_settings):
+    edges = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS high", "if(id % 3 = 0, 0, id) AS low")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with spark_settings(scaled_down):
+        attached = attach_to_hubs(edges, "low", edges.selectExpr("low AS node").groupBy("node").count())
+        assert len(attached.toArrow()) == 60_000
+    assert "skew=true" in attached._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_clique_is_summarised_in_a_row_per_member():
     members = np.arange(50), np.full(50, 2)
     (summary,) = summarise_links([Links(np.triu(np.ones((50, 50), bool), 1), *members, *members)])
