@@ -61,7 +61,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
 
     A to Z are lower-cased. A text with fewer words than a shingle is one shingle; a null or blank text has none and
     links with nothing. Repeated rows are copies like any others. A row without an id links with nothing and has no
-    component. Other columns are ignored.
+    component. Texts of any length count whole. Other columns are ignored, and no rows give no rows.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     if shingle_words < 1 or not 0.001 <= threshold <= 1:
@@ -72,14 +72,17 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     counts = join.holders.answers(bundles.apply(join.report_shingles, HolderCounts.SCHEMA))
     sets = store_and_release(bundles.apply_with(counts, join.order_sets, SETS_SCHEMA))
     takes_part = F.col("family").isNotNull() & F.col("doc_id").isNotNull()
-    nodes = materialize_columnar(_distinct_sets(sets.where(takes_part)))
-    members = sets.where(takes_part).join(nodes, DIGEST)
-    set_row = F.struct("node", "copies", "size", "tokens")
-    gathered = members.where("doc_id = node").groupBy("pack").agg(F.collect_set(set_row).alias("sets"))
-    summaries = _compare_packs(materialize_columnar(gathered.mapInArrow(join.relate_sets, PACKS_SCHEMA)), join)
+    distinct = (
+        sets.where(takes_part)
+        .groupBy(*DIGEST, "family", "size")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("tokens").alias("tokens"))
+    )
+    nodes = materialize_columnar(distinct.drop("tokens"))
+    packs = materialize_columnar(_gather_packs(distinct, nodes).mapInArrow(join.relate_sets, PACKS_SCHEMA))
 
+    members = sets.where(takes_part).join(nodes.drop("size"), DIGEST)
     loners = sets.where(~takes_part).select("doc_id", "size", F.col("doc_id").alias("node"), F.lit(1).alias("copies"))
-    grouped = with_groups(members.select(*loners.columns).unionByName(loners), summaries)
+    grouped = with_groups(members.select(*loners.columns).unionByName(loners), _compare_packs(packs, join))
     return grouped.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
 
 
@@ -90,16 +93,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
-def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """Per distinct set: its digests, its smallest id as `node`, its `copies` and its `pack`."""
-    nodes = sets.groupBy(*DIGEST, "family", "size").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+def _gather_packs(distinct: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `sets` of each `pack`. `nodes` are the same distinct sets without their tokens."""
     share_of_pack = F.greatest("size", F.lit(PACK_TOKENS // PACK_SETS))
     spread = F.least(F.floor(F.count("*") / SPREAD_SETS), F.lit(SPREAD_PACKS))
     n_packs = F.greatest(F.ceil(F.sum(share_of_pack) / PACK_TOKENS), spread)
-    families = nodes.groupBy("family").agg(n_packs.alias("n_packs"))
+    split = materialize_columnar(nodes.groupBy("family").agg(n_packs.alias("n_packs")).where("n_packs > 1"))
     pack = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.coalesce("n_packs", F.lit(1))))
-    sized = nodes.join(families.where("n_packs > 1"), "family", "left")
-    return sized.select(*DIGEST, "node", "copies", pack.alias("pack"))
+    sets = F.collect_list(F.struct("node", "copies", "size", "tokens"))
+    return distinct.join(split, "family", "left").groupBy(pack.alias("pack")).agg(sets.alias("sets"))
 
 
 def _compare_packs(packs: DataFrame, join: _Join) -> DataFrame:
