@@ -37,6 +37,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text stays null, and texts shorter than the window stay whole. A null id counts as the largest. Rows
     with the same id take nothing from each other. Other columns pass through, unless a result has their name.
+    Texts of any length are searched whole, and no rows give no rows.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     if window < 1:
