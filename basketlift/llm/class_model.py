@@ -106,6 +106,7 @@ class ClassModel:
 
         Returns `doc_id`, `n_tokens`, `n_known` (tokens seen in training), `score` (the text's log10 probability),
         `perplexity` (per token) and, for comparison, `unigram_score` under the smoothed word counts alone.
+        Texts of any length are scored whole, repeated rows are all returned, and no rows give no rows.
         """
         require_columns(docs, ["doc_id", "text"], "the documents")
         shared = docs.sparkSession.sparkContext.broadcast((self.lexicon, self.classes, self.class_scores))
@@ -153,14 +154,19 @@ def _lexicon(word_counts: DataFrame, own_units: int, size: int) -> tuple[Lexicon
     ending = 1 + F.pmod(F.xxhash64(F.right("word", F.lit(ENDING_LETTERS))), F.lit(N_ENDINGS))
     unit = F.when(F.col("word") == END, 0).otherwise(ending)
     words = word_counts.select(F.xxhash64("word").alias("hash"), "count", unit.alias("unit"))
-    commonest = words.orderBy(F.desc("count"), "hash").limit(size).toArrow()
+    census = words.groupBy("unit", (F.length(F.bin("count")) - 1).alias("magnitude")).count().toArrow()
+    census_units, magnitudes, n_words = (values.to_numpy() for values in census.columns)
+
+    # Without a floor on the counts, every partition would send its own `size` commonest words to a single task.
+    at_least = np.bincount(magnitudes, n_words)[::-1].cumsum()[::-1]
+    floor = 2 ** int(np.flatnonzero(at_least >= size).max(initial=0))
+    commonest = words.where(F.col("count") >= floor).orderBy(F.desc("count"), "hash").limit(size).toArrow()
     hashes, counts, shared_units = (values.to_numpy() for values in commonest.columns)
-    by_ending = words.groupBy("unit").count().toArrow()
 
     alone = np.flatnonzero((counts >= MIN_OWN_COUNT) & (shared_units > 0))[:own_units]
     units = np.full(len(hashes), -1)
     units[alone] = 1 + N_ENDINGS + np.arange(len(alone))
-    sizes = np.bincount(by_ending["unit"].to_numpy(), by_ending["count"].to_numpy(), 1 + N_ENDINGS)
+    sizes = np.bincount(census_units, n_words, 1 + N_ENDINGS)
     sizes = np.append(sizes - np.bincount(shared_units[alone], minlength=len(sizes)), np.ones(len(alone)))
     order = np.argsort(hashes.view(np.uint64))
     return Lexicon(hashes.view(np.uint64)[order], counts[order], units[order]), sizes
