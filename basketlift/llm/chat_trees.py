@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched, compress
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,7 +74,8 @@ def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFr
     shared, schema = sequences.sparkSession.sparkContext.broadcast(tokenizer), _arrow_schema(CONVERSATIONS)
 
     def decode_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((one for sequence in _records(batches) for one in _decoded(sequence, shared.value)), schema)
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        return _batches((conversation for row in rows for conversation in _decoded(shared.value, *row)), schema)
 
     needed = sequences.select("input_ids", "loss_mask", "nodes", "conversations")
     return needed.mapInArrow(decode_sequences, CONVERSATIONS)
@@ -127,10 +129,10 @@ class _Sequence:
     def _append_node(self, turn: Turn, tokens: list[int], text_tokens: range) -> None:
         ancestors = _visible(self.nodes[self.path[-1][1]]) if self.path else []
         start, depth = len(self.input_ids), sum(interval["end"] - interval["start"] for interval in ancestors)
-        learned = text_tokens if turn[0] == LEARNED_ROLE else ()
+        learned = text_tokens if turn[0] == LEARNED_ROLE else range(0)
         self.input_ids += tokens
         self.position_ids += range(depth, depth + len(tokens))
-        self.loss_mask += [place in learned for place in range(len(tokens))]
+        self.loss_mask += [False] * learned.start + [True] * len(learned) + [False] * (len(tokens) - learned.stop)
         self.path.append((turn, len(self.nodes)))
         self.nodes.append({"start": start, "end": start + len(tokens), "n_conversations": 0, "ancestors": ancestors})
 
@@ -153,13 +155,13 @@ def _visible(node: dict) -> list[dict]:
     return [*earlier, last, {"start": node["start"], "end": node["end"]}]
 
 
-def _decoded(sequence: dict, tokenizer: ChatTokenizer) -> Iterator[dict]:
-    for conversation in sequence["conversations"]:
-        tokens, mask = [], []
-        for interval in _visible(sequence["nodes"][conversation["last_node"]]):
-            tokens += sequence["input_ids"][interval["start"] : interval["end"]]
-            mask += sequence["loss_mask"][interval["start"] : interval["end"]]
-        formatted, learned = tokenizer.decode(tokens), tokenizer.decode(list(compress(tokens, mask)))
+def _decoded(tokenizer: ChatTokenizer, *sequence: pa.ListScalar) -> Iterator[dict]:
+    input_ids, loss_mask = (cell.values.to_numpy(zero_copy_only=False) for cell in sequence[:2])
+    nodes, conversations = (cell.as_py() for cell in sequence[2:])
+    for conversation in conversations:
+        intervals = _visible(nodes[conversation["last_node"]])
+        seen = np.concatenate([np.arange(interval["start"], interval["end"]) for interval in intervals])
+        formatted, learned = (tokenizer.decode(input_ids[places].tolist()) for places in (seen, seen[loss_mask[seen]]))
         yield conversation | {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": unescape(learned)}
 
 
