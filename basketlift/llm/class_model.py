@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ ENDING_LETTERS, N_ENDINGS = 3, 1024
 # A word needs this many occurrences for its own neighbours to say more about its class than its ending does.
 MIN_OWN_COUNT = 30
 PSEUDO_COUNT = 0.5
+# Counting the bigrams of several chunks together leaves Spark fewer partial counts to add up.
+CHUNKS_PER_TALLY = 4
 
 PARTS = "n_tokens long, n_known long, count_score double, class_score double, rare_words array<string>"
 
@@ -182,9 +185,9 @@ def _bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         return np.roll(units, 1) * n_units + units
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            chunks = [pairs_in(batch["text"][rows]) for rows in text_chunks(batch["text"])]
-            pairs, counts = tally(np.concatenate(chunks))
+        chunks = (pairs_in(batch["text"][rows]) for batch in batches for rows in text_chunks(batch["text"]))
+        for some in batched(chunks, CHUNKS_PER_TALLY):
+            pairs, counts = tally(np.concatenate(some))
             yield pa.record_batch({"pair": pairs, "count": counts})
 
     pairs = _totals(texts.mapInArrow(count_pairs, "pair int, count long"), "pair")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from basketlift.sources.scratch import materialize
 
-N_SHARDS = 8
+# With the default numbers of words, a shard then has 30 MB if every bigram occurs, and usually far less.
+N_SHARDS = 24
 # Each round tries one word in this many. Were all to move at once on the same totals, they would overshoot.
 ROUNDS_PER_SWEEP = 2
 
