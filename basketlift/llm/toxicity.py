@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from basketlift.llm.arrays import offsets, owners, to_lists, to_structs
 from basketlift.llm.block_max import BlockMaxIndex
 from basketlift.llm.terms import Occurrences, TfIdf, labelled_examples, term_statistics
-from basketlift.llm.words import Words, hash_repetitive_strings, hash_strings, text_function
+from basketlift.llm.words import Words, hash_strings, text_function
 
 EVIDENCE = "array<struct<doc_id long, label int, cosine double>>"
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
 STEM_LENGTHS = (3, 5, 7)
 # A term is telling if at least this share of its examples is toxic, and its G statistic is one that chance gives
 # to fewer than one term in 100,000.
-MIN_TOXIC_SHARE, MIN_G = 0.8, 20.0
+MIN_TOXIC_SHARE, MIN_G = 0.5, 20.0
+# The bit of a term's hash that tells a stem's repeats within a text from the stem itself.
+REPEAT = 1
 MAX_POSTINGS = 4_000_000
 # The weight of an imagined clean neighbour, which keeps a few distant neighbours from deciding a vote.
 DOUBT = 0.1
@@ -51,8 +53,10 @@ class ToxicityModel:
         """Learn from at most `max_examples` of the documents to which `labels` gives a 0 or 1.
 
         A few words make a text toxic, and under a full vocabulary its neighbours would merely share its topic. The
-        vectors therefore span only the `max_terms` words and stems that are most typical of toxic examples.
-        Document frequencies come from all of `docs`. The index holds at most `MAX_POSTINGS` postings.
+        vectors therefore span only the `max_terms` words and stems that are most typical of toxic examples. Where
+        clean texts use such a stem too, but seldom twice, its repeats are a term as well, so that a passing mention
+        finds clean neighbours. Document frequencies come from all of `docs`. The index holds at most `MAX_POSTINGS`
+        postings.
 
         The curve is fitted to the votes that each example gets from the others. Without examples every score is 0.5.
         """
@@ -95,11 +99,17 @@ class ToxicityModel:
 
 
 def words_and_stems(words: Words) -> list[Occurrences]:
-    """Words in lower case without surrounding punctuation, and their first letters, which inflected forms share."""
+    """Words in lower case without surrounding punctuation, the stems that inflected forms share, and their repeats."""
     plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION)
-    stems = [hash_repetitive_strings(pc.utf8_slice_codeunits(plain, 0, n)) + np.uint64(n) for n in STEM_LENGTHS]
     rows = owners(words.lengths)
-    return [Occurrences(rows, words.codes, hashes) for hashes in (hash_strings(plain), *stems)]
+    kinds = [Occurrences(rows, words.codes, hash_strings(plain) << 1)]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(plain, 0, length).dictionary_encode()
+        codes, hashes = stems.indices.to_numpy()[words.codes], (hash_strings(stems.dictionary) + length) << 1
+        uses = np.sort(rows << 32 | codes)
+        repeats = uses[1:][uses[1:] == uses[:-1]]
+        kinds += [Occurrences(rows, codes, hashes), Occurrences(repeats >> 32, repeats & 0xFFFFFFFF, hashes | REPEAT)]
+    return kinds
 
 
 def platt_curve(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -126,7 +136,10 @@ def _vote(evidence: Column) -> Column:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> DataFrame:
-    """The terms whose examples are toxic far more often than examples in general, by the G test."""
+    """The terms whose examples are toxic far more often than examples in general, by the G test.
+
+    A stem's repeats count only if they point to toxic examples more surely than the stem does.
+    """
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (n_toxic + 1) / (n_examples + 2)
     total, toxic = F.col("n_examples"), F.col("n_positive")
@@ -137,6 +150,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> DataFrame:
     g = 2 * (surprise(toxic, base_rate) + surprise(total - toxic, 1 - base_rate))
     terms = term_statistics(examples, words_and_stems).withColumn("g", g)
     telling = terms.where((F.col("g") >= MIN_G) & (toxic >= total * max(MIN_TOXIC_SHARE, base_rate)))
+    is_repeat, share = F.col("term").bitwiseAND(REPEAT) != 0, toxic / total
+    stem_share = F.max(F.when(is_repeat, 0).otherwise(share)).over(Window.partitionBy(F.shiftright("term", 1)))
+    telling = telling.withColumn("adds_evidence", ~is_repeat | (share > stem_share)).where("adds_evidence")
     order = [F.desc("g"), "term"]
     best = telling.orderBy(*order).limit(max_terms)
     postings = F.sum(total).over(Window.orderBy(*order))

@@ -84,6 +84,16 @@ def test_evidence_names_labelled_examples_with_the_same_insult(corpus, table, mo
         assert example.doc_id < N_TRAINING and example.label == 1 and INSULTS[0] in texts[example.doc_id].lower()
 
 
+def test_a_word_that_clean_texts_mention_once_is_toxic_only_when_repeated(table):
+    dice = random.Random(2)
+    uses = [3] * 60 + [1] * 25 + [0] * 215
+    rows = [(key, prose(dice, 40) + f" {INSULTS[0]}" * count, int(count > 1)) for key, count in enumerate(uses)]
+    docs = table(f"{DOCS}, toxic int", *rows)
+    unseen = table(DOCS, *((count, prose(dice, 40) + f" {INSULTS[0]}" * count) for count in (0, 1, 4)))
+    never, once, often = (row.score for row in ToxicityModel.fit(docs, docs).score(unseen).orderBy("doc_id").collect())
+    assert max(never, once) < 0.3 and often > 0.7
+
+
 def test_quality_is_the_weighted_vote_of_the_truly_nearest(corpus, models):
     model = models["quality"]
     texts = pa.array([f"{row.text} {'| ka ' * (row.doc_id % 30)}" for row in corpus.collect()])
