@@ -1,8 +1,9 @@
 """Formatting conversations as training sequences in which shared opening turns appear only once.
 
-Conversations are sorted by their turns, which puts those with the same opening next to each other, in the order of
-a depth-first walk of their prefix tree. The sort is by ranges, so an opening that a third of all conversations
-share is spread over many tasks, and a task holds only the sequence that it is filling.
+Conversations that share their first turn are sorted by their turns, which puts them next to each other, in the order
+of a depth-first walk of their prefix tree. The sort is by ranges, so an opening that a third of all conversations
+share is spread over many tasks, and a task holds only the sequence that it is filling. Any other conversation is a
+tree of its own, and is formatted where its turns were gathered.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketlift.functions.frames import require_columns
+from basketlift.functions.frames import require_columns, union_all
 from basketlift.llm.chat_template import ChatTokenizer, parse_turns, unescape
 from basketlift.llm.words import readable
 from basketlift.sources.scratch import materialize_columnar
@@ -26,10 +27,11 @@ from basketlift.sources.scratch import materialize_columnar
 SEQUENCES = """
     input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, n_conversations int, ancestors array<struct<start int, end int>>>>,
-    conversations array<struct<conv_id long, part long, last_node int>>
+    conversations array<struct<conv_id long, part long, is_whole boolean, last_node int>>
 """
 CONVERSATIONS = """
-    conv_id long, part long, formatted string, turns array<struct<role string, text string>>, loss_text string
+    conv_id long, part long, is_whole boolean, formatted string, turns array<struct<role string, text string>>,
+    loss_text string
 """
 LEARNED_ROLE = "assistant"
 ROWS_PER_BATCH = 32
@@ -46,7 +48,7 @@ def format_conversations(
     - `position_ids` count along a token's own conversation, and `loss_mask` is true on the assistant's texts.
     - `nodes` are the turns, as intervals of tokens. A token attends to its node's `ancestors` intervals and to its
       own node up to itself. `n_conversations` is the weight that restores the loss of the unmerged conversations.
-    - `conversations` name the node at which each one ends.
+    - `conversations` name the node at which each one ends, and say whether it `is_whole` or one `part` of several.
 
     A sequence has at most `max_tokens`, unless a single conversation is longer: nothing is ever truncated. A
     conversation of more than about `max_turns` goes on in further parts, each without the earlier ones as context.
@@ -61,15 +63,15 @@ def format_conversations(
         return _batches(_sequences(_records(batches), shared.value, max_tokens), schema)
 
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    conversations = _conversations(turns, max_turns).withColumn("path", path)
-    in_tree_order = conversations.orderBy("path", "conv_id", "part").select("conv_id", "part", "turns")
-    return in_tree_order.mapInArrow(fill_sequences, SEQUENCES)
+    alone, sharing = _split_by_opening(_conversations(turns, max_turns).withColumn("path", path))
+    in_tree_order = (alone, sharing.orderBy("path", "name"))
+    return union_all(trees.select("name", "turns").mapInArrow(fill_sequences, SEQUENCES) for trees in in_tree_order)
 
 
 def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Decode what the last token of each conversation attends to: the inverse of `format_conversations`.
 
-    Returns `conv_id`, `part`, the `formatted` text, its `turns`, and the unescaped `loss_text` under the mask.
+    Returns `conv_id`, `part`, `is_whole`, the `formatted` text, its `turns`, and the masked `loss_text`, unescaped.
     """
     shared, schema = sequences.sparkSession.sparkContext.broadcast(tokenizer), _arrow_schema(CONVERSATIONS)
 
@@ -82,7 +84,7 @@ def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFr
 
 
 def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
-    """One row per `conv_id` and `part`, with its `turns` in order.
+    """One row per `name`, which is a `conv_id` and `part`, with its `turns` in order.
 
     Parts are cut between bands of turn numbers, from the bands' counts, so a huge conversation is never sorted whole.
     """
@@ -91,9 +93,24 @@ def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
     rows = turns.select(place.alias("place"), F.struct(F.isnull("turn").alias("last"), "turn", *texts).alias("turn"))
     earlier = F.sum("count").over(Window.partitionBy("place.conv_id").orderBy(F.asc_nulls_last("place.band")))
     bands = rows.groupBy("place").count().select("place", F.floor((earlier - F.col("count")) / max_turns).alias("part"))
-    parts = rows.join(materialize_columnar(bands.where("part > 0")), "place", "left")
+    is_cut = F.max("part").over(Window.partitionBy("place.conv_id")) > 0
+    cut_bands = materialize_columnar(bands.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut"))
+    name = F.struct("place.conv_id", F.coalesce("part", F.lit(0)).alias("part"), F.isnull("part").alias("is_whole"))
+    parts = rows.join(cut_bands, "place", "left").select(name.alias("name"), "turn")
     ordered = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: turn.dropFields("last", "turn"))
-    return parts.groupBy("place.conv_id", F.coalesce("part", F.lit(0)).alias("part")).agg(ordered.alias("turns"))
+    return parts.groupBy("name").agg(ordered.alias("turns"))
+
+
+def _split_by_opening(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The conversations whose first turn no other has, and the rest.
+
+    Only hashes travel to be counted. The answers come back by `name`, by which the turns are already partitioned.
+    """
+    openings = conversations.select("name", F.col("path")[0].alias("opening"))
+    counted = openings.groupBy("opening").agg(F.count("*").alias("n_conversations"), F.min("name").alias("name"))
+    lone = counted.where("n_conversations = 1").select("name", F.lit(True).alias("is_alone"))
+    marked = conversations.join(lone.hint("shuffle_hash"), "name", "left")
+    return marked.where("is_alone"), marked.where("is_alone IS NULL")
 
 
 @dataclass
@@ -122,8 +139,7 @@ class _Sequence:
             self._append_node(turn, tokens, text_tokens)
         for _, number in self.path:
             self.nodes[number]["n_conversations"] += 1
-        names = {"conv_id": conversation["conv_id"], "part": conversation["part"]}
-        self.conversations.append(names | {"last_node": self.path[-1][1]})
+        self.conversations.append(conversation["name"] | {"last_node": self.path[-1][1]})
         return True
 
     def _append_node(self, turn: Turn, tokens: list[int], text_tokens: range) -> None:

@@ -49,3 +49,10 @@ def linked_groups(items: Mapping[int, object], are_linked: Callable[..., bool])
                 component[key] = start
                 waiting += neighbours[key]
     return {key: (len(neighbours[key]), component[key]) for key in items}
+
+
+def shuffled_bytes(spark) -> int:
+    """How many bytes the local session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from basketlift.llm.chat_template import END, START, ChatTokenizer, parse_turns, unescape
 from basketlift.llm.chat_trees import format_conversations, read_conversations
 from basketlift.llm.queries import chat_format_audit
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, shuffled_bytes
 
 TURNS = "conv_id long, turn long, role string, text string"
 # Made-up turns, which try to pass for the template's own control strings and escapes.
@@ -85,5 +85,24 @@ def test_a_huge_conversation_goes_on_in_parts_but_sparse_turn_numbers_split_noth
     assert [int(turn.text) for part in parts for turn in part.turns] == [*range(100), *range(100_000, 105_000, 1000)]
 
 
+def test_a_conversation_in_parts_has_the_digests_of_all_its_turns(spark, tokenizer):
+    turns = spark.range(2503).selectExpr("id DIV 2500 AS conv_id", "id AS turn", "'assistant' role", "string(id) text")
+    audit = chat_format_audit(turns, tokenizer).orderBy("conv_id").collect()
+    for row, numbers in zip(audit, [range(2500), range(2500, 2503)], strict=True):
+        said, learned = "".join(f"assistant\n{number}\n" for number in numbers), "".join(map(str, numbers))
+        assert (row.n_turns, row.loss_chars) == (len(numbers), len(learned))
+        assert row.turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_conversations_with_openings_of_their_own_are_shuffled_once(spark, tokenizer):
+    # Made-up turns of 1,024 hexadecimal digits, which hardly compress.
+    text = "array_join(transform(sequence(1, 8), piece -> sha2(concat(id, ' ', piece), 512)), '') AS text"
+    turns = spark.range(2000, numPartitions=2).selectExpr("id DIV 4 AS conv_id", "id AS turn", "'assistant' role", text)
+    before = shuffled_bytes(spark)
+    assert len(chat_format_audit(turns, tokenizer).collect()) == 500
+    assert 0.5 < (shuffled_bytes(spark) - before) / (2000 * 1024) < 1.3
+
+
 def test_an_empty_table(table, tokenizer):
     assert chat_format_audit(table(TURNS), tokenizer).collect() == []
