@@ -13,18 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
-from basketlift.functions.frames import require_columns
+from basketlift.functions.frames import require_columns, union_all
 from basketlift.llm.arrays import from_lists, offsets, to_lists
+from basketlift.llm.bundles import store_and_release
 from basketlift.llm.components import SUMMARY_SCHEMA, Links, summarise_links, with_groups
 from basketlift.llm.tiles import tiled, whole_tiles
-from basketlift.sources.scratch import materialize_columnar
 
 BUCKET = ("dimensions", "table", "code")
 TYPICAL_BUCKET_ROWS = 256
 PART_ROWS = 2048
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.999, seed: int = 0) -> DataFrame:
+def embedding_groups(
+    embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.999, seed: int = 0, tables_per_pass: int = 2
+) -> DataFrame:
     """Link vectors whose cosine is at least `threshold`, and keep the smallest `vec_id` of each connected group.
 
     Returns for every row `vec_id`, `n_links` (other rows linked directly), `component_id` and `kept`.
@@ -33,6 +35,9 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, recall: flo
     for a pair right at the threshold to meet with probability `recall`, at any corpus size; closer pairs are
     missed far less often. Every link is verified in double precision, so none is false.
 
+    Each table shuffles a copy of the vectors, so the tables are searched `tables_per_pass` at a time, and a pass
+    frees its disk before the next begins. More tables per pass take fewer jobs and give the same result.
+
     Identical vectors, repeated rows included, are always linked, and are compared with others only once. A vector
     that is null, empty, zero or has a null or non-finite component links with nothing, nor do vectors of different
     lengths. A row without an id links with nothing, has no component and is kept. Other columns are ignored.
@@ -40,28 +45,24 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, recall: flo
     require_columns(embeddings, ["vec_id", "embedding"], "the embeddings")
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise InputError(f"threshold and recall must lie strictly between 0 and 1, not {threshold} and {recall}")
+    if tables_per_pass < 1:
+        raise InputError(f"tables_per_pass must be at least 1, not {tables_per_pass}")
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     if dict(rows.dtypes)["embedding"] != "array<float>":
         rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
-    distinct = materialize_columnar(
-        rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    fingerprint = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")))
+    named = rows.where(usable).withColumn("fingerprint", fingerprint)
+    distinct = store_and_release(
+        named.groupBy("fingerprint", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
 
     tables = SignTables.reaching(recall, threshold, distinct.count(), seed)
-    codes = F.arrow_udf(tables.codes_of_column, "array<long>")("embedding")
-    entries = distinct.select("*", F.size("embedding").alias("dimensions"), F.posexplode(codes).alias("table", "code"))
+    numbers, vectors = range(tables.n_tables), distinct.drop("fingerprint")
+    passes = (numbers[first : first + tables_per_pass] for first in numbers[::tables_per_pass])
+    summaries = union_all(store_and_release(_search(vectors, tables, chosen, threshold)) for chosen in passes)
 
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summarise_links(
-            _links_in_tile(tiles.slice(start, size), tables, threshold)
-            for tiles, sizes in whole_tiles(batches, BUCKET)
-            for start, size in zip(offsets(sizes), sizes)
-            if size > 1
-        )
-
-    summaries = tiled(entries, BUCKET, ["node"], PART_ROWS).mapInArrow(verify, SUMMARY_SCHEMA)
-    members = rows.where(usable).join(distinct, "embedding").select("vec_id", "node", "copies")
+    members = named.join(distinct, "fingerprint").select("vec_id", "node", "copies")
     loners = rows.where(~usable).select("vec_id", F.col("vec_id").alias("node"), F.lit(1).alias("copies"))
     grouped = with_groups(members.unionByName(loners), summaries)
     return grouped.select("vec_id", "n_links", "component_id", F.expr("vec_id <=> component_id").alias("kept"))
@@ -82,23 +83,46 @@ class SignTables:
         meets_in_one = (1 - math.acos(cosine) / math.pi) ** n_bits
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-meets_in_one)), n_bits, seed)
 
-    def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """The code of each row of a matrix in each table.
+    def codes(self, vectors: np.ndarray, chosen: range | None = None) -> np.ndarray:
+        """The code of each row of a matrix in each of the `chosen` tables, by default in all.
 
         Vectors and planes are rounded to whole numbers, whose products add up without error. A vector thus has the
         same codes in every task, in whatever order the matrix library sums.
         """
+        chosen = range(self.n_tables) if chosen is None else chosen
         planes = _planes(vectors.shape[1], self.n_tables * self.n_bits, self.seed)
-        sides = np.rint(_scaled(vectors) * 2**20) @ planes >= 0
-        return sides.reshape(len(vectors), self.n_tables, self.n_bits) @ (1 << np.arange(self.n_bits))
+        own = slice(chosen.start * self.n_bits, chosen.stop * self.n_bits)
+        sides = np.rint(_scaled(vectors) * 2**20) @ planes[:, own] >= 0
+        return sides.reshape(len(vectors), len(chosen), self.n_bits) @ (1 << np.arange(self.n_bits))
 
-    def codes_of_column(self, embeddings: pa.Array) -> pa.Array:
+    def codes_of_column(self, embeddings: pa.Array, chosen: range) -> pa.Array:
         """The codes of vectors of any lengths."""
         values, lengths = from_lists(embeddings)
-        codes = np.empty((len(lengths), self.n_tables), np.int64)
+        codes = np.empty((len(lengths), len(chosen)), np.int64)
         for length in np.unique(lengths):
-            codes[lengths == length] = self.codes(values[np.repeat(lengths == length, lengths)].reshape(-1, length))
-        return to_lists(codes.ravel(), np.full(len(lengths), self.n_tables))
+            vectors = values[np.repeat(lengths == length, lengths)].reshape(-1, length)
+            codes[lengths == length] = self.codes(vectors, chosen)
+        return to_lists(codes.ravel(), np.full(len(lengths), len(chosen)))
+
+
+def _search(vectors: DataFrame, tables: SignTables, chosen: range, threshold: float) -> DataFrame:
+    """Summaries of the links between the vectors that first meet in one of the `chosen` tables."""
+
+    def codes(embeddings: pa.Array) -> pa.Array:
+        return tables.codes_of_column(embeddings, chosen)
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return summarise_links(
+            _links_in_tile(tiles.slice(start, size), tables, threshold)
+            for tiles, sizes in whole_tiles(batches, BUCKET)
+            for start, size in zip(offsets(sizes), sizes)
+            if size > 1
+        )
+
+    places = F.posexplode(F.arrow_udf(codes, "array<long>")("embedding")).alias("table", "code")
+    bucket = {"dimensions": F.size("embedding"), "table": F.col("table") + chosen.start}
+    entries = vectors.select("*", places).withColumns(bucket)
+    return tiled(entries, BUCKET, ["node"], PART_ROWS).mapInArrow(verify, SUMMARY_SCHEMA)
 
 
 def _links_in_tile(tile: pa.RecordBatch, tables: SignTables, threshold: float) -> Links:
@@ -109,7 +133,7 @@ def _links_in_tile(tile: pa.RecordBatch, tables: SignTables, threshold: float) -
     low, high = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
 
     is_new = nodes[low, None] < nodes[high] if low_part == high_part else np.ones((len(low), len(high)), bool)
-    for earlier in tables.codes(vectors).T[:table].astype(np.min_scalar_type(2**tables.n_bits - 1)):
+    for earlier in tables.codes(vectors, range(table)).T.astype(np.min_scalar_type(2**tables.n_bits - 1)):
         is_new &= earlier[low, None] != earlier[high]
     rows, columns = is_new.any(axis=1), is_new.any(axis=0)
     low, high, is_new = low[rows], high[columns], is_new[rows][:, columns]

@@ -39,6 +39,12 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_at_any_size(n_vectors)
     assert (tables.codes(ones) == tables.codes(across)).mean() < 0.01
 
 
+def test_a_table_has_the_same_codes_in_whichever_pass_it_is_searched():
+    vectors, tables = np.random.default_rng(2).normal(size=(50, 16)), SignTables(n_tables=7, n_bits=9, seed=0)
+    in_passes = [tables.codes(vectors, chosen) for chosen in (range(0), range(3), range(3, 6), range(6, 7))]
+    assert np.array_equal(np.hstack(in_passes), tables.codes(vectors))
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(1, [1e300, 2e300]), (2, [1e-300, 2e-300]), (2, [1e-300, 2e-300]), (3, [1.0, 2.0, 0.0]), (4, [-1.0, -2.0])]
