@@ -62,8 +62,10 @@ class BlockMaxIndex:
         best, cosines, batch_size = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
             batch, waiting, batch_size = waiting[:batch_size], waiting[batch_size:], batch_size * 2
-            read = np.isin(blocks, batch)
-            found, found_cosines = self._score(pieces[read], query_weights[read])
+            place_in_batch = np.full(len(bounds), -1)
+            place_in_batch[batch] = np.arange(len(batch))
+            read = np.flatnonzero(place_in_batch[blocks] >= 0)
+            found, found_cosines = self._score(pieces[read], query_weights[read], batch, place_in_batch[blocks[read]])
             best, cosines = np.append(best, found), np.append(cosines, found_cosines)
             top = np.lexsort((best, -cosines))[:k]
             best, cosines = best[top], cosines[top]
@@ -71,8 +73,14 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= cosines[-1]]
         return best, cosines
 
-    def _score(self, pieces: np.ndarray, query_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = ranges(self.piece_start[pieces], self.piece_length[pieces])
-        slots, places = np.unique(self.slots[postings], return_inverse=True)
-        products = self.weights[postings] * np.repeat(query_weights, self.piece_length[pieces])
-        return self.vector_of_slot[slots], np.bincount(places, products).round(DECIMALS)
+    def _score(
+        self, pieces: np.ndarray, query_weights: np.ndarray, blocks: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors in some pieces, and their cosines. `places` says in which of the `blocks` each piece lies."""
+        lengths = self.piece_length[pieces]
+        postings = ranges(self.piece_start[pieces], lengths)
+        cells = (places * BLOCK_SIZE).repeat(lengths) + self.slots[postings] % BLOCK_SIZE
+        sums = np.bincount(cells, self.weights[postings] * query_weights.repeat(lengths))
+        filled = np.flatnonzero(sums)
+        slots = blocks[filled // BLOCK_SIZE] * BLOCK_SIZE + filled % BLOCK_SIZE
+        return self.vector_of_slot[slots], sums[filled].round(DECIMALS)

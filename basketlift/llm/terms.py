@@ -20,11 +20,28 @@ from basketlift.sources.scratch import materialize_columnar
 
 
 class Occurrences(NamedTuple):
-    """Occurrences of one kind of term: the row of each, and its term as a place in `hashes`."""
+    """Occurrences of one kind of term: the row of each, and its term as a place in `hashes`.
+
+    With `only_repeats`, a term's first occurrence in a row does not count.
+    """
 
     rows: np.ndarray
     codes: np.ndarray
     hashes: np.ndarray
+    only_repeats: bool = False
+
+    def among(self, wanted: np.ndarray) -> Occurrences:
+        """The occurrences of the terms that a mask over `hashes` marks."""
+        chosen = np.flatnonzero(wanted.take(self.codes))
+        return self._replace(rows=self.rows[chosen], codes=self.codes[chosen])
+
+    def counted(self) -> Occurrences:
+        """The occurrences that count. Finding repeats takes a sort, so narrow the terms down first."""
+        if not self.only_repeats:
+            return self
+        uses = np.sort(self.rows << 32 | self.codes)
+        repeats = uses[1:][uses[1:] == uses[:-1]]
+        return Occurrences(repeats >> 32, repeats & 0xFFFFFFFF, self.hashes)
 
 
 class Vectors(NamedTuple):
@@ -60,7 +77,7 @@ def term_statistics(examples: DataFrame, find_terms: TermFinder) -> DataFrame:
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
-            kinds = find_terms(Words.of(chunk["text"]))
+            kinds = [kind.counted() for kind in find_terms(Words.of(chunk["text"]))]
             rows = np.concatenate([kind.rows for kind in kinds])
             held = Holdings.of(rows, np.concatenate([kind.hashes[kind.codes] for kind in kinds]))
             positive = held.codes[chunk["label"].to_numpy()[held.rows] == 1]
@@ -127,9 +144,9 @@ class TfIdf:
 def _count(texts: pa.Array, find_terms: TermFinder, vocabulary: np.ndarray) -> Vectors:
     """How often each text contains each term of the vocabulary."""
     pairs = []
-    for rows, codes, hashes in find_terms(Words.of(texts)):
-        terms = find(vocabulary, hashes)[codes]
-        known = np.flatnonzero(terms >= 0)
-        pairs.append(rows[known] << 32 | terms[known])
+    for kind in find_terms(Words.of(texts)):
+        terms = find(vocabulary, kind.hashes)
+        known = kind.among(terms >= 0).counted()
+        pairs.append(known.rows << 32 | terms[known.codes])
     distinct, counts = tally(np.concatenate(pairs))
     return Vectors(distinct & 0xFFFFFFFF, counts, np.bincount(distinct >> 32, minlength=len(texts)))

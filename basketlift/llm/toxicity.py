@@ -105,10 +105,8 @@ def words_and_stems(words: Words) -> list[Occurrences]:
     kinds = [Occurrences(rows, words.codes, hash_strings(plain) << 1)]
     for length in STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(plain, 0, length).dictionary_encode()
-        codes, hashes = stems.indices.to_numpy()[words.codes], (hash_strings(stems.dictionary) + length) << 1
-        uses = np.sort(rows << 32 | codes)
-        repeats = uses[1:][uses[1:] == uses[:-1]]
-        kinds += [Occurrences(rows, codes, hashes), Occurrences(repeats >> 32, repeats & 0xFFFFFFFF, hashes | REPEAT)]
+        codes, hashes = stems.indices.to_numpy().take(words.codes), (hash_strings(stems.dictionary) + length) << 1
+        kinds += [Occurrences(rows, codes, hashes), Occurrences(rows, codes, hashes | REPEAT, only_repeats=True)]
     return kinds
 
 

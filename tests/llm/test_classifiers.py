@@ -1,6 +1,7 @@
 """The two nearest-neighbour classifiers: exact neighbours, held-out accuracy and odd input."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from basketlift.llm.block_max import BlockMaxIndex
 from basketlift.llm.quality import DOUBT, QualityModel
-from basketlift.llm.terms import Vectors, labelled_examples
-from basketlift.llm.toxicity import ToxicityModel, platt_curve
+from basketlift.llm.terms import TfIdf, Vectors, labelled_examples
+from basketlift.llm.toxicity import STEM_LENGTHS, ToxicityModel, platt_curve, words_and_stems
+from basketlift.llm.words import Words
 from tests.llm.corpora import DOCS, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -94,6 +96,22 @@ def test_a_word_that_clean_texts_mention_once_is_toxic_only_when_repeated(table)
     assert max(never, once) < 0.3 and often > 0.7
 
 
+def test_a_vector_counts_the_known_words_stems_and_repeats_of_its_own_text_only():
+    def terms_of(text: str) -> Counter:
+        stems = Counter((length, word[:length]) for word in text.split() for length in STEM_LENGTHS)
+        return Counter(text.split()) + stems + Counter({("again", stem): count - 1 for stem, count in stems.items()})
+
+    dice = random.Random(3)
+    texts = [prose(dice, n_words) for n_words in (60, 0, 1, 1, 30, 500)]
+    kinds = [kind.counted() for kind in words_and_stems(Words.of(pa.array(texts[:1])))]
+    vocabulary = np.unique(np.concatenate([kind.hashes[kind.codes] for kind in kinds]))
+    vectors = TfIdf(words_and_stems, vocabulary, np.ones(len(vocabulary))).vectors(pa.array(texts))
+    known = terms_of(texts[0])
+    for text, weights in zip(texts, np.split(vectors.weights, vectors.lengths.cumsum()[:-1]), strict=True):
+        counts = sorted(count for term, count in terms_of(text).items() if term in known)
+        assert sorted(weights**2) == pytest.approx([count / sum(counts) for count in counts])
+
+
 def test_quality_is_the_weighted_vote_of_the_truly_nearest(corpus, models):
     model = models["quality"]
     texts = pa.array([f"{row.text} {'| ka ' * (row.doc_id % 30)}" for row in corpus.collect()])
