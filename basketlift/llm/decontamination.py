@@ -19,34 +19,41 @@ from basketlift.llm.words import text_function
 from basketlift.sources.scratch import materialize_columnar
 
 MATCHES = "array<struct<item_id long, item_offset int, edits int, text_end long>>"
-# The most passage characters that are indexed and broadcast together, which makes an index of about 100 MB at most.
+# The most benchmark characters that are indexed and broadcast together, which makes an index of about 100 MB.
 CHARS_PER_INDEX = 1 << 19
+# A longer item is indexed in pieces, which overlap so far that every passage lies whole in one of them.
+CHARS_PER_PIECE = 1 << 13
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a document counts as containing a benchmark item.
 
-    Items are cut into passages of `passage_chars` that overlap by half, the last one ending with the item; a shorter
-    item is one passage. A document matches if it contains a passage with at most `edit_rate` insertions, deletions
-    and substitutions per character, and with fewer than one per eight. Case and the amount of white space are
-    ignored. Items under `min_chars` would occur by chance, and match nothing.
+    Any `passage_chars` consecutive characters of an item are a passage, wherever they start; a shorter item is one
+    passage. A document matches if it contains a passage with at most `edit_rate` insertions, deletions and
+    substitutions per character, and with fewer than one per eight. Any `quote_words` consecutive words are a passage
+    too, which must occur unchanged. Case and the amount of white space are ignored. Items and quotes under
+    `min_chars` would occur by chance, and match nothing.
     """
 
     passage_chars: int = 100
     edit_rate: float = 0.1
     min_chars: int = 24
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         if not (Q <= self.min_chars <= self.passage_chars and 0 <= self.edit_rate <= 1 / Q):
             raise InputError(f"need {Q} <= min_chars <= passage_chars and an edit rate from 0 to {1 / Q}, not {self}")
+        if self.quote_words < 1:
+            raise InputError(f"a quote needs one word at least, not {self.quote_words}")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """For every row: `doc_id`, `contaminated`, the number of matched items `n_items`, and the `matches`.
 
     A match has the `item_id`, the `item_offset` of the passage, the fewest `edits` with which it occurs, and the
-    first `text_end` at which it does so. Offsets count characters of the normalised texts.
+    first `text_end` at which it does so. Offsets count characters of the normalised texts. Matched passages that
+    overlap in a piece of an item are one match, given by the first of those with the fewest edits.
 
     Null and empty texts match nothing, on either side, and so an empty benchmark finds nothing. Ids may be null or
     repeated: every row is judged by its own whole text, however long. Other columns are ignored, and no documents
@@ -79,9 +86,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     key = _row_key(docs).alias("row_key")
     found = [docs.limit(0).select(key, F.explode(F.array().cast(MATCHES)).alias("match"))]
-    for passages in _passage_shards(benchmark, rule):
-        index = PassageIndex.of(passages["passage"].to_pylist(), rule.edit_rate)
-        shared = docs.sparkSession.sparkContext.broadcast((index, passages.drop_columns("passage")))
+    for pieces in _piece_shards(benchmark, rule):
+        windows = [_windows(rule, **piece) for piece in pieces.select(["piece", "is_first", "is_last"]).to_pylist()]
+        index = PassageIndex.of(pieces["piece"].to_pylist(), rule.edit_rate, windows)
+        shared = docs.sparkSession.sparkContext.broadcast((index, pieces.select(["item_id", "item_offset"])))
         search = text_function(lambda texts, shared=shared: _search(texts, *shared.value), MATCHES)
         searched = docs.select(key, search(F.col("text")).alias("matches"))
         found.append(materialize_columnar(searched.select("row_key", F.explode("matches").alias("match"))))
@@ -90,30 +98,65 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
     return materialize_columnar(matches)
 
 
-def _passage_shards(benchmark: DataFrame, rule: MatchRule) -> Iterator[pa.Table]:
-    """All passages, fetched one shard of about `CHARS_PER_INDEX` at a time."""
+def _piece_shards(benchmark: DataFrame, rule: MatchRule) -> Iterator[pa.Table]:
+    """The pieces of all items, fetched one shard of about `CHARS_PER_INDEX` at a time."""
     normalised = text_function(lambda texts: pa.array(map(normalise, texts.to_pylist()), pa.string()), "string")
     items = benchmark.select(F.col("item_id").cast("long"), normalised(F.col("text")).alias("text"))
-    last = F.greatest(F.length("text") - rule.passage_chars, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(rule.passage_chars // 2)), F.array(last))
+    last = F.greatest(F.length("text") - rule.passage_chars - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last, F.lit(CHARS_PER_PIECE))
     cut = items.where(F.length("text") >= rule.min_chars).select("*", F.explode(starts).alias("item_offset"))
-    passage = F.substring("text", F.col("item_offset") + 1, rule.passage_chars).alias("passage")
-    passages = materialize_columnar(cut.select("item_id", "item_offset", passage).distinct())
+    offset, width = F.col("item_offset"), CHARS_PER_PIECE + rule.passage_chars
+    piece = F.substring("text", offset + 1, width).alias("piece")
+    edges = (offset == 0).alias("is_first"), (offset + width >= F.length("text")).alias("is_last")
+    pieces = materialize_columnar(cut.select("item_id", "item_offset", piece, *edges).distinct())
 
-    n_shards = math.ceil(passages.count() * rule.passage_chars / CHARS_PER_INDEX)
+    n_shards = math.ceil((pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) / CHARS_PER_INDEX)
     for shard in range(n_shards):
-        if len(rows := passages.where(F.pmod(F.xxhash64("*"), F.lit(n_shards)) == shard).toArrow()):
+        if len(rows := pieces.where(F.pmod(F.xxhash64("*"), F.lit(n_shards)) == shard).toArrow()):
             yield rows.combine_chunks()
 
 
-def _search(texts: pa.Array, index: PassageIndex, passages: pa.Table) -> pa.Array:
-    """For each text, the best occurrence of each passage that it contains."""
-    best = np.empty((4, 0), np.int64)
+def _windows(rule: MatchRule, piece: str, is_first: bool, is_last: bool) -> np.ndarray:
+    """The offset and length of every passage in a piece, and whether it may have edits.
+
+    A quote of `passage_chars` or more needs no window of its own, as it holds a whole passage.
+    """
+    width = min(len(piece), rule.passage_chars)
+    starts = np.arange(len(piece) - width + 1)
+    blanks = [place for place, character in enumerate(piece) if character == " "]
+    bounds = np.array([-1] * is_first + blanks + [len(piece)] * is_last, np.int64)
+    quotes = bounds[: -rule.quote_words] + 1
+    lengths = bounds[rule.quote_words :] - quotes
+    short = (rule.min_chars <= lengths) & (lengths < width)
+    return np.hstack([np.broadcast_arrays(starts, width, 1), np.broadcast_arrays(quotes[short], lengths[short], 0)])
+
+
+def _search(texts: pa.Array, index: PassageIndex, pieces: pa.Table) -> pa.Array:
+    """For each text, the best occurrence in each stretch of overlapping passages that it contains."""
+    found = [np.empty((4, 0), np.int64)]
     for occurrences in index.search([normalise(text) for text in texts.to_pylist()]):
-        best = np.hstack([best, occurrences])
-        best = best[:, np.lexsort(best[::-1])]
-        best = best[:, runs(best[0], best[1])[0]]
-    rows, numbers, edits, ends = best
-    matched = {name: passages[name].chunk(0).take(numbers) for name in ("item_id", "item_offset")}
-    matches = to_structs(**matched, edits=edits.astype(np.int32), text_end=ends)
-    return to_lists(matches, np.bincount(rows, minlength=len(texts)))
+        found.append(np.array(occurrences))
+        if sum(some.size for some in found) >= 2 * found[0].size:
+            found = [_best_occurrences(found)]
+    rows, numbers, edits, ends = _best_occurrences(found)
+
+    starts = rows << 32 | index.starts[numbers]
+    covered = np.append(0, np.maximum.accumulate(starts + index.lengths[numbers]))[:-1]
+    stretches = np.cumsum(starts >= covered)
+    best = np.lexsort((edits, stretches))[runs(stretches)[0]]
+    piece = index.items[numbers[best]]
+    item_offsets = pieces["item_offset"].to_numpy()[piece] + index.starts[numbers[best]] - index.item_starts[piece]
+    matches = to_structs(
+        item_id=pieces["item_id"].chunk(0).take(piece),
+        item_offset=item_offsets.astype(np.int32),
+        edits=edits[best].astype(np.int32),
+        text_end=ends[best],
+    )
+    return to_lists(matches, np.bincount(rows[best], minlength=len(texts)))
+
+
+def _best_occurrences(found: list[np.ndarray]) -> np.ndarray:
+    """Of columns of text, passage, edits and end, the least for each text and passage, in order."""
+    occurrences = np.hstack(found)
+    occurrences = occurrences[:, np.lexsort(occurrences[::-1])]
+    return occurrences[:, runs(occurrences[0], occurrences[1])[0]]

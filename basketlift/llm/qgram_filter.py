@@ -4,6 +4,9 @@ An edit spoils at most `Q` of a passage's q-grams, so a passage of `n` character
 at least `n - Q + 1 - k * Q` of them with the text, all on `k + 1` neighbouring diagonals. Only the bands of diagonals
 with that many hits are aligned, and no occurrence is lost (Rasmussen, Stoye and Myers, "Efficient q-gram filters for
 finding all epsilon-matches over a given length", 2006).
+
+Passages are windows of longer items and may start at every character. An item's q-grams are indexed only once, and
+the bound is applied to each window along a band.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from basketlift.llm.arrays import offsets, owners, ranges, tally
+from basketlift.llm.arrays import find, offsets, owners, portions, ranges, tally
 from basketlift.llm.words import SEQUENCE_BASE
 
 # Eight characters, one byte of each, are read as one 64-bit number.
@@ -30,29 +33,46 @@ def normalise(text: str) -> str:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages as rows of code points, with their edit budgets, and a hash table of where their q-grams lie."""
+    """The code points of items, one after another, and a hash table of where their q-grams lie.
+
+    Passages are numbered by their `starts` among these characters, and have `items`, `lengths` and edit `budgets`.
+    `least_hits` is the lowest q-gram bound among each item's passages.
+    """
 
     characters: np.ndarray
+    item_starts: np.ndarray
+    least_hits: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
     occupied: np.ndarray
     slot_starts: np.ndarray
-    gram_passages: np.ndarray
+    gram_items: np.ndarray
     gram_positions: np.ndarray
 
     @classmethod
-    def of(cls, passages: Sequence[str], edit_rate: float) -> PassageIndex:
-        """Index normalised passages of at least `Q` characters. A budget always leaves one q-gram intact."""
-        lengths = np.array([len(passage) for passage in passages])
-        width = lengths.max()
-        characters = _code_points("".join(passage.ljust(width, GAP) for passage in passages))
-        budgets = np.minimum(np.floor(lengths * edit_rate + 1e-9).astype(np.int64), lengths // Q - 1)
-        rows, positions = owners(lengths - Q + 1), ranges(np.zeros_like(lengths), lengths - Q + 1)
+    def of(cls, texts: Sequence[str], edit_rate: float, windows: Sequence[np.ndarray] | None = None) -> PassageIndex:
+        """Index normalised items. Passages have at least `Q` characters, and a budget always leaves one q-gram intact.
+
+        An item's `windows` are three rows: the offsets of its passages, their lengths, and whether they may have
+        edits. By default each item is one passage.
+        """
+        sizes, characters = np.array([len(text) for text in texts]), _code_points("".join(texts))
+        windows = windows or [np.array([[0], [size], [True]]) for size in sizes]
+        item_starts, items = offsets(sizes)[:-1], owners([some.shape[1] for some in windows])
+        starts, lengths, editable = np.hstack([some[:, np.lexsort(some[::-1])] for some in windows])
+        budgets = editable * np.minimum(np.floor(lengths * edit_rate + 1e-9).astype(np.int64), lengths // Q - 1)
+        least_hits = sizes.copy()
+        np.minimum.at(least_hits, items, _needed_hits(lengths, budgets))
+        passages = (part.astype(np.int32) for part in (items, item_starts[items] + starts, lengths, budgets))
+
+        rows, positions = owners(sizes - Q + 1), ranges(item_starts, sizes - Q + 1)
         n_slots = 8 << len(rows).bit_length()
-        slots = _slots(characters, n_slots)[rows * width + positions]
-        order, sizes = np.argsort(slots), np.bincount(slots, minlength=n_slots)
-        table = [sizes > 0, *(part.astype(np.int32) for part in (offsets(sizes), rows[order], positions[order]))]
-        return cls(characters.reshape(-1, width), lengths, budgets, *table)
+        slots = _slots(characters, n_slots)[positions]
+        order, counts = np.argsort(slots), np.bincount(slots, minlength=n_slots)
+        table = [counts > 0, *(part.astype(np.int32) for part in (offsets(counts), rows[order], positions[order]))]
+        return cls(characters, item_starts, least_hits, *passages, *table)
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Occurrences in normalised texts, in batches: the text, the passage, the edits, and where it ends.
@@ -61,7 +81,7 @@ class PassageIndex:
         """
         step = int(self.budgets.max()) + 1
         # Wider than a band, so that no alignment sees two texts, and long enough for a band to hang over the ends.
-        gap = GAP * (self.characters.shape[1] + 3 * step)
+        gap = GAP * (int(self.lengths.max()) + 3 * step)
         stream = _code_points(gap + gap.join(texts) + gap)
         text_starts = offsets([len(gap) + len(text) for text in texts]) + len(gap)
         for passages, diagonals in _regrouped(self._bands(stream, 0, len(stream), step), ALIGNMENTS_AT_ONCE):
@@ -76,7 +96,7 @@ class PassageIndex:
         A band is two neighbouring bins of `step` diagonals, so bands overlap by half. A stretch that is too long,
         or too repetitive, for its hits to be held at once is halved.
         """
-        reach = self.characters.shape[1] + step
+        reach = int(self.lengths.max()) + step
         if stop - start <= CHARS_AT_ONCE:
             slots = _slots(stream[start : stop + reach], len(self.occupied))
             places = np.flatnonzero(self.occupied[slots])
@@ -85,29 +105,59 @@ class PassageIndex:
             n_hits = self.slot_starts[slots + 1] - firsts
             if n_hits.sum() <= HITS_AT_ONCE or stop - start <= reach:
                 grams = ranges(firsts, n_hits)
-                diagonals = np.repeat(places + reach, n_hits) - self.gram_positions[grams]
-                bins, hits = tally(self.gram_passages[grams].astype(np.int64) << 32 | diagonals // step)
-                hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
-                bands = bins[hits >= (self.lengths - Q + 1 - self.budgets * Q)[bins >> 32]]
-                yield np.array([bands >> 32, (bands & 0xFFFFFFFF) * step + start - reach])
+                diagonals = np.repeat(places + len(self.characters), n_hits) - self.gram_positions[grams]
+                bins = self.gram_items[grams].astype(np.int64) << 32 | diagonals // step
+                for passages, bands in self._slide(bins, self.gram_positions[grams]):
+                    yield np.array([passages, bands * step + start - len(self.characters) + self.starts[passages]])
                 return
         middle = (start + stop) // 2
         yield from self._bands(stream, start, middle, step)
         yield from self._bands(stream, middle, stop, step)
 
+    def _slide(self, bins: np.ndarray, positions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages and bands that meet the q-gram bound, given each hit's item and bin, and its position."""
+        bands, n_hits = tally(bins)
+        n_hits[:-1] += np.where(np.diff(bands) == 1, n_hits[1:], 0)
+        bands = bands[n_hits >= self.least_hits[bands >> 32]]
+        in_bands = (find(bands, bins), find(bands, bins - 1))
+        hits = np.unique(np.concatenate([band[band >= 0] << 32 | positions[band >= 0] for band in in_bands]))
+        numbers, positions = hits >> 32, hits & 0xFFFFFFFF
+        items = bands[numbers] >> 32
+
+        # Each hit proposes the passages of which it is the band's first, if they start late enough to reach the rest.
+        last = np.minimum(np.arange(len(hits)) + self.least_hits[items] - 1, len(hits) - 1)
+        room = np.minimum(self.lengths.max() - Q - (hits[last] - hits), np.diff(hits, prepend=-1) - 1)
+        firsts = np.searchsorted(self.starts, np.maximum(positions - room, self.item_starts[items]))
+        counts = np.maximum(np.searchsorted(self.starts, positions, "right") - firsts, 0)
+        for some in portions(counts, HITS_AT_ONCE):
+            passages, hit = ranges(firsts[some], counts[some]), some.start + owners(counts[some])
+            ends = numbers[hit] << 32 | self.starts[passages] + self.lengths[passages] - Q
+            needed = _needed_hits(self.lengths[passages], self.budgets[passages])
+            enough = np.searchsorted(hits, ends, "right") - hit >= needed
+            yield passages[enough], bands[numbers[hit[enough]]] & 0xFFFFFFFF
+
     def _align(
         self, stream: np.ndarray, passages: np.ndarray, first_diagonals: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits with which each whole passage fits within its band, and where that alignment ends."""
-        lengths, lanes = self.lengths[passages], np.arange(width, dtype=np.int32)[:, None]
-        wanted = self.characters[passages].T
+        lengths = self.lengths[passages]
+        wanted = self.characters.take(self.starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
         window = stream.take(first_diagonals + np.arange(len(wanted) + width)[:, None], mode="clip")
-        edits = np.zeros((width, len(passages)), np.int32)
+        edits, final = np.zeros((2, width, len(passages)), np.min_scalar_type(len(wanted) + width))
+        shifts = [1 << power for power in range((width - 1).bit_length())]
         for row, character in enumerate(wanted):
-            below = edits + (window[row : row + width] != character)
-            below[:-1] = np.minimum(below[:-1], edits[1:] + 1)
-            edits = np.where(row < lengths, np.minimum.accumulate(below - lanes) + lanes, edits)
-        return edits.min(axis=0), first_diagonals + edits.argmin(axis=0) + lengths
+            above, edits = edits, edits + (window[row : row + width] != character)
+            np.minimum(edits[:-1], above[1:] + 1, out=edits[:-1])
+            # Doubling shifts add up to every number of inserted characters.
+            for shift in shifts:
+                np.minimum(edits[shift:], edits[:-shift] + shift, out=edits[shift:])
+            ended = np.flatnonzero(lengths == row + 1)
+            final[:, ended] = edits[:, ended]
+        return final.min(axis=0).astype(np.int64), first_diagonals + final.argmin(axis=0) + lengths
+
+
+def _needed_hits(lengths: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    return lengths - Q + 1 - budgets * Q
 
 
 def _regrouped(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:

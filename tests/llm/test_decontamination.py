@@ -65,6 +65,41 @@ def test_changed_and_partial_copies_are_found_and_clean_documents_are_not(table,
     assert report.select("contaminated", "n_items").collect() == [(True, 1)] * 4 + [(True, 2)] + [(False, 0)] * 2
 
 
+@pytest.mark.parametrize("chars_per_piece", [1 << 13, 70])
+def test_partial_quotes_are_found_at_every_offset(table, monkeypatch, chars_per_piece):
+    monkeypatch.setattr(decontamination, "CHARS_PER_PIECE", chars_per_piece, raising=False)
+    # A made-up item, and quotes of it, some deliberately corrupted for the test.
+    dice = random.Random(1)
+    item = prose(dice, 70)
+    words, passages = item.split(), [item[start : start + 100] for start in range(len(item) - 99)]
+    quotes = [" ".join(words[start : start + 13]) for start in range(len(words) - 12)]
+    quotes += passages + [misspelt(dice, passage, 10) for passage in passages]
+    quotes = [quote for quote in quotes if "  " not in quote]
+    too_short = [" ".join(words[start : start + 12]) for start in range(len(words) - 11)]
+    docs = table(DOCS, *((key, f"{'#' * 30}{text}{'#' * 30}") for key, text in enumerate(quotes + too_short)))
+    report = find_contamination(docs, table(ITEMS, (1, item))).orderBy("doc_id").collect()
+    assert [row.contaminated for row in report] == [True] * len(quotes) + [False] * len(too_short)
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdefghijklmnop"])
+def test_the_matched_items_equal_a_full_alignment_of_every_window(table, letters):
+    # Made-up items, and deliberately corrupted parts of them.
+    dice, rule = random.Random(0), MatchRule(passage_chars=30)
+    items = ["".join(dice.choices(letters, k=70)) for _ in range(2)] + [letters[:2] * 35]
+    texts = [misspelt(dice, item[at : at + 31], dice.randrange(7), letters) for item in items for at in range(45)]
+    report = find_contamination(table(DOCS, *enumerate(texts)), table(ITEMS, *enumerate(items)), rule).collect()
+    for row in report:
+        aligned = [min(fewest_edits(item[at : at + 30], texts[row.doc_id]) for at in range(41)) for item in items]
+        found = {match.item_id: match.edits for match in sorted(row.matches, key=lambda match: -match.edits)}
+        assert found == {number: edits for number, edits in enumerate(aligned) if edits < 30 // qgram_filter.Q}
+
+
+def test_separate_quotes_of_an_item_are_separate_matches(table):
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=500))
+    docs = table(DOCS, (1, f"{item[23:123]} and {item[371:471]}"))
+    assert find_contamination(docs, table(ITEMS, (7, item))).first().matches == [(7, 23, 0, 100), (7, 371, 0, 205)]
+
+
 def test_odd_rows_and_clashing_columns(table):
     item, filler = "what is the capital of the made-up land", prose(random.Random(0), 300_000)
     rows = [(1, item), (1, item), (1, "clean"), (None, item), (None, "clean"), (2, None), (3, "")]
