@@ -10,7 +10,7 @@ The tree is a table that is built by aggregation, so no task ever holds the page
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -30,6 +30,9 @@ UNSEEN_PAGES = 2
 ATTENUATION = 0.9
 # Dates and counters do not make a line of up to this length a different one.
 SHORT_LINE = 160
+# Nodes on this share of a host's pages travel in one list, which thus has at most 200 times the nodes of an average
+# page. The others are joined to the pages that have them, which makes no difference to a text.
+LISTED_SHARE = 0.005
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -42,11 +45,10 @@ class Importance(NamedTuple):
     mean_chars: float = 0.0
 
 
-def site_style_tree(pages: DataFrame, min_share: float = 0.005) -> DataFrame:
+def site_style_tree(pages: DataFrame) -> DataFrame:
     """Per `host` and `node`: `n_pages`, the importances `content` and `presentation`, `n_layouts` and `mean_chars`.
 
-    A node on a single page, or on less than `min_share` of a host's pages, is no part of a template and has no
-    row. That bounds a host's tree at `1 / min_share` times the nodes of its average page.
+    A node on a single page is no part of a template and has no row. All others have one, however large their host.
     """
     require_columns(pages, ["url", "html"], "the pages")
     hosted = pages.select(host_of("url").alias("host"), readable("html").alias("html")).where("host != ''")
@@ -66,22 +68,17 @@ def site_style_tree(pages: DataFrame, min_share: float = 0.005) -> DataFrame:
         F.sum(F.col("chars") * F.col("n")).alias("all_chars"),
     )
     nodes = materialize_columnar(nodes.where("n_pages > 1"))
-    roots = nodes.where("node = 0").select("host", F.col("n_pages").alias("host_pages"))
     most_entropy = F.log(F.col("n_pages") + UNSEEN_PAGES)
     layout_entropy = F.log("n_pages") - F.col("layout_repetition") / F.col("n_pages")
-    return (
-        nodes.join(roots, "host")
-        .where(F.col("n_pages") >= F.col("host_pages") * min_share)
-        .select(
-            "host",
-            "node",
-            "n_pages",
-            F.round(1 - F.coalesce("text_spread", F.lit(0)) / most_entropy, 9).alias("content"),
-            F.round(layout_entropy / most_entropy, 9).alias("presentation"),
-            "n_layouts",
-            (F.col("all_chars") / F.col("n_pages")).alias("mean_chars"),
-        )
-    )
+    return nodes.select(
+        "host",
+        "node",
+        "n_pages",
+        F.round(1 - F.coalesce("text_spread", F.lit(0)) / most_entropy, 9).alias("content"),
+        F.round(layout_entropy / most_entropy, 9).alias("presentation"),
+        "n_layouts",
+        (F.col("all_chars") / F.col("n_pages")).alias("mean_chars"),
+    ).join(nodes.where("node = 0").select("host"), "host", "left_semi")
 
 
 def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
@@ -97,21 +94,30 @@ def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold
     """
     require_columns(pages, ["url", "html"], "the pages")
     tree = site_style_tree(pages) if tree is None else tree
-    node = F.struct("node", *Importance._fields)
-    sites = materialize_columnar(tree.groupBy("host").agg(F.collect_list(node).alias("site")))
+    roots = tree.where("node = 0").select("host", F.col("n_pages").alias("host_pages"))
+    is_listed = F.coalesce(F.col("n_pages") >= F.col("host_pages") * LISTED_SHARE, F.lit(False)).alias("is_listed")
+    entry = F.struct("node", *Importance._fields).alias("entry")
+    nodes = materialize_columnar(tree.join(roots, "host", "left").select("host", "node", entry, is_listed))
+    sites = materialize_columnar(nodes.where("is_listed").groupBy("host").agg(F.collect_list("entry").alias("site")))
+
+    def importances(entries: pa.ListScalar) -> dict[int, Importance]:
+        return {node.pop("node"): Importance(**node) for node in entries.as_py() or ()}
 
-    def extract(hosts: pa.Array, htmls: pa.Array, site_nodes: pa.Array) -> pa.Array:
+    def extract(hosts: pa.Array, htmls: pa.Array, site_nodes: pa.Array, rare_nodes: pa.Array) -> pa.Array:
         known, texts = {}, []
         for row, host in enumerate(hosts.to_pylist()):
             if host not in known:
-                known[host] = {node.pop("node"): Importance(**node) for node in site_nodes[row].as_py() or ()}
-            texts.append(main_text(parse_page(htmls[row].as_py()), known[host], threshold))
+                known[host] = importances(site_nodes[row])
+            site = ChainMap(known[host], rare) if (rare := importances(rare_nodes[row])) else known[host]
+            texts.append(main_text(parse_page(htmls[row].as_py()), site, threshold))
         return pa.array(texts, pa.string())
 
     carried = F.struct(*map(column, pages.drop("html", "text").columns)).alias("row")
     rows = pages.select(carried, host_of("url").alias("host"), readable("html").alias("html"))
-    text = F.arrow_udf(extract, "string")("host", "html", "site")
-    return rows.join(sites, "host", "left").select("row.*", text.alias("text"))
+    rows = rows.withColumn("page", F.unhex(F.sha2("html", 256)))
+    rare = _nodes_by_page(rows, nodes.where("NOT is_listed"))
+    text = F.arrow_udf(extract, "string")("host", "html", "site", "rare")
+    return rows.join(rare, ["host", "page"], "left").join(sites, "host", "left").select("row.*", text.alias("text"))
 
 
 def host_of(url: Column | str) -> Column:
@@ -126,6 +132,19 @@ def main_text(page: Page, site: Mapping[int, Importance], threshold: float) -> s
     return text if text or not site else main_text(page, {}, threshold)
 
 
+def _nodes_by_page(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per `host` and `page`, the entries of those `nodes` that it has, as `rare`. Other hosts' pages are not parsed."""
+
+    def node_keys(htmls: pa.Array) -> pa.Array:
+        keys = (list({node.key for node in parse_page(html.as_py()).nodes}) for html in htmls)
+        return pa.array(keys, pa.list_(pa.int64()))
+
+    affected = rows.join(materialize_columnar(nodes.select("host").distinct()), "host", "left_semi")
+    own = affected.select("host", "page", F.explode_outer(F.arrow_udf(node_keys, "array<long>")("html")).alias("node"))
+    found = own.join(nodes, ["host", "node"]).groupBy("host", "page")
+    return materialize_columnar(found.agg(F.collect_set("entry").alias("rare")))
+
+
 def _count_variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each node has each layout (with 0 `chars`) and each block of text."""
     for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["html"])):

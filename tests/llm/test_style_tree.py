@@ -70,6 +70,21 @@ def test_an_unmarked_template_is_removed_by_entropy_and_only_on_its_own_host(tab
         assert found == dict(enumerate(stories)) | {-1: slogan}
 
 
+def test_a_small_section_loses_its_template_on_a_host_of_any_size(table, spark_settings):
+    # Made-up pages with a made-up legal line.
+    dice, legal = random.Random(0), "<div class=legal>No part of this story may be copied</div>"
+    stories = [prose(dice, 30) for _ in range(6)]
+    section = [(key, f"<article><p>{stories[key]}</p>{legal}</article>") for key in (*range(6), 0)]
+    rows = [(key, host, html) for host in ("//large", "//small") for key, html in section]
+    others = [(None, "//large", f"<div>{prose(dice, 5)}</div>") for _ in range(2000)]
+    expected = sorted((key, host, stories[key]) for key, host, _ in rows)
+    for broadcast_limit in ("10m", "-1"):
+        with spark_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            found = extract_main_text(table(PAGES, *rows, *others)).collect()
+        assert len(found) == len(rows) + len(others)
+        assert sorted(row for row in found if row.page_id is not None) == expected
+
+
 def test_a_short_story_is_told_from_long_unmarked_comments_by_the_rest_of_its_site(table):
     dice = random.Random(0)
     stories = [f"{prose(dice, 4)}\n{prose(dice, 300 if key else 3)}" for key in range(12)]
