@@ -63,7 +63,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. `word_counts` grows with the corpus and stays a table; the rest is bounded and is broadcast.
+    """A fitted model. `word_counts` grows with the corpus and stays a table; the rest is broadcast.
 
     `class_scores[a, b]` is the log10 of P(b | a) divided by the smoothed number of tokens in class `b`. Adding the
     log10 of a word's smoothed count gives the word's log probability.
@@ -78,24 +78,33 @@ class ClassModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, n_classes: int = 48, sweeps: int = 5, own_units: int = 3072, lexicon_size: int = 1 << 17
+        cls,
+        docs: DataFrame,
+        n_classes: int = 48,
+        sweeps: int = 5,
+        own_units: int | None = None,
+        lexicon_size: int = 1 << 17,
     ) -> ClassModel:
         """Count all words and bigrams of the texts, and cluster the words into `n_classes` classes.
 
-        The `own_units` commonest words are clustered one by one. All others are clustered in groups with the same
-        last letters, which gives a class to unseen words too. Every word keeps its own count, with `PSEUDO_COUNT`
-        added, and every class reserves as much for an unseen word. Transitions are smoothed towards the classes'
-        shares. `lexicon_size` counts are broadcast and the others joined, which makes no difference to a score.
+        Every word that occurs `MIN_OWN_COUNT` times is clustered by itself, unless the caller asks for only the
+        `own_units` commonest. All others are clustered in groups with the same last letters, which gives a class to
+        unseen words too. Every word keeps its own count, with `PSEUDO_COUNT` added, and every class reserves as much
+        for an unseen word. Transitions are smoothed towards the classes' shares. The counts of the `lexicon_size`
+        commonest words, and of all that are clustered by themselves, are broadcast and the others joined, which makes
+        no difference to a score.
 
         A null text is an empty one, and repeated rows count repeatedly. No rows at all give a uniform model.
         """
         require_columns(docs, ["text"], "the documents")
-        if n_classes < 2 or not 0 <= own_units <= min(lexicon_size, 40_000):
-            raise InputError("need two classes at least, and no more own units than 40,000 or the lexicon's size")
+        if n_classes < 2 or not 0 <= (own_units or 0) <= lexicon_size:
+            raise InputError("need two classes at least, and no more own units than the lexicon's size")
         texts = docs.select(readable("text").alias("text"))
         word_counts = materialize_columnar(_totals(texts.mapInArrow(_count_words, "word string, count long"), "word"))
         lexicon, words_per_unit = _lexicon(word_counts, own_units, lexicon_size)
-        classes, totals = exchange.cluster(_bigrams(texts, lexicon), lexicon.n_units, n_classes, sweeps)
+        # A word begins no more distinct bigrams than it has occurrences, nor than there are units.
+        n_bigrams = word_counts.agg(F.sum(F.least("count", F.lit(int(lexicon.n_units))))).first()[0] or 0
+        classes, totals = exchange.cluster(_bigrams(texts, lexicon), n_bigrams, lexicon.n_units, n_classes, sweeps)
 
         class_tokens, class_words = totals.sum(axis=0), np.bincount(classes, words_per_unit, n_classes)
         shares = (class_tokens + PSEUDO_COUNT) / (class_tokens + PSEUDO_COUNT).sum()
@@ -152,8 +161,10 @@ def _totals(partial_counts: DataFrame, *keys: str | Column) -> DataFrame:
     return partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def _lexicon(word_counts: DataFrame, own_units: int, size: int) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon of the `size` commonest words, and the number of distinct words in each unit."""
+def _lexicon(word_counts: DataFrame, own_units: int | None, size: int) -> tuple[Lexicon, np.ndarray]:
+    """The lexicon of the `size` commonest words and all with their own unit, and each unit's number of words."""
+    if own_units is None:
+        size = max(size, word_counts.where(F.col("count") >= MIN_OWN_COUNT).count())
     ending = 1 + F.pmod(F.xxhash64(F.right("word", F.lit(ENDING_LETTERS))), F.lit(N_ENDINGS))
     unit = F.when(F.col("word") == END, 0).otherwise(ending)
     words = word_counts.select(F.xxhash64("word").alias("hash"), "count", unit.alias("unit"))
@@ -181,7 +192,7 @@ def _bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def pairs_in(texts: pa.Array) -> np.ndarray:
         tokens = _tokens(texts)
-        units = shared.value.look_up(tokens.vocabulary)[0].astype(np.int32)[tokens.codes]
+        units = shared.value.look_up(tokens.vocabulary)[0][tokens.codes]
         return np.roll(units, 1) * n_units + units
 
     def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +201,8 @@ def _bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             pairs, counts = tally(np.concatenate(some))
             yield pa.record_batch({"pair": pairs, "count": counts})
 
-    pairs = _totals(texts.mapInArrow(count_pairs, "pair int, count long"), "pair")
-    return pairs.selectExpr(f"int(pair DIV {n_units}) AS first", f"pair % {n_units} AS second", "count")
+    pairs = _totals(texts.mapInArrow(count_pairs, "pair long, count long"), "pair")
+    return pairs.selectExpr(f"int(pair DIV {n_units}) AS first", f"int(pair % {n_units}) AS second", "count")
 
 
 def _score_parts(texts: pa.Array, lexicon: Lexicon, classes: np.ndarray, class_scores: np.ndarray) -> pa.Array:

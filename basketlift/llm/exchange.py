@@ -7,6 +7,7 @@ modeling in machine translation" (2008). Only the classes and their totals trave
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,23 +17,26 @@ from pyspark.sql import functions as F
 
 from basketlift.sources.scratch import materialize
 
-# With the default numbers of words, a shard then has 30 MB if every bigram occurs, and usually far less.
-N_SHARDS = 24
+# Shards grow in number with the bigrams, so that the average one has at most 32 MB.
+MIN_SHARDS, BIGRAMS_PER_SHARD = 24, 1 << 20
 # Each round tries one word in this many. Were all to move at once on the same totals, they would overshoot.
 ROUNDS_PER_SWEEP = 2
 
 
-def cluster(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+def cluster(
+    bigrams: DataFrame, n_bigrams: int, n_words: int, n_classes: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word, and the counts of class bigrams, from rows of `first`, `second` and `count`.
 
     Words are numbers below `n_words`. Word 0 marks the ends of texts and keeps class 0 to itself. Of the
-    assignments that the rounds go through, the likeliest is returned.
+    assignments that the rounds go through, the likeliest is returned. `n_bigrams` is an upper bound on the rows.
     """
-    shards = _shards(bigrams)
-    classes = np.append(0, 1 + np.arange(n_words - 1) % (n_classes - 1))
+    n_shards = max(MIN_SHARDS, math.ceil(n_bigrams / BIGRAMS_PER_SHARD))
+    shards = _shards(bigrams, n_shards)
+    classes = np.append(0, 1 + np.arange(n_words - 1) % (n_classes - 1)).astype(np.min_scalar_type(n_classes))
     tried = [(classes, _class_bigrams(shards, classes, n_classes))]
     for turn in range(sweeps * ROUNDS_PER_SWEEP):
-        classes = _exchange_round(shards, *tried[-1], turn % ROUNDS_PER_SWEEP)
+        classes = _exchange_round(shards, n_shards, *tried[-1], turn % ROUNDS_PER_SWEEP)
         tried.append((classes, _class_bigrams(shards, classes, n_classes)))
         if turn >= ROUNDS_PER_SWEEP - 1 and np.array_equal(classes, tried[-1 - ROUNDS_PER_SWEEP][0]):
             break
@@ -70,30 +74,35 @@ def move_to_best_class(totals: np.ndarray, current: int, after: np.ndarray, befo
     return best
 
 
-def _shards(bigrams: DataFrame) -> DataFrame:
-    """One row per shard, with a matrix whose rows are word, neighbour, whether the word leads, and count."""
+def _shards(bigrams: DataFrame, n_shards: int) -> DataFrame:
+    """One row per shard: its `words`, a matrix of `pairs` whose rows are side and neighbour, and their `counts`.
+
+    A side is twice the word's place among `words`, plus one if the word leads.
+    """
 
     def pack(rows: pa.Table) -> pa.Table:
-        matrix = np.array([rows[name].to_numpy() for name in ("word", "neighbour", "leads")], np.int32)
-        return pa.table({"pairs": [matrix.tobytes()], "counts": [rows["count"].to_numpy().tobytes()]})
+        words, places = np.unique(rows["word"].to_numpy().astype(np.int32), return_inverse=True)
+        matrix = np.array([2 * places + rows["leads"].to_numpy(), rows["neighbour"].to_numpy()], np.int32)
+        packed = {"words": words, "pairs": matrix, "counts": rows["count"].to_numpy()}
+        return pa.table({name: [values.tobytes()] for name, values in packed.items()})
 
     sides = bigrams.selectExpr("stack(2, first, second, 1, second, first, 0) AS (word, neighbour, leads)", "count")
-    dealt = sides.withColumn("shard", F.col("word") % N_SHARDS).repartitionById(N_SHARDS, "shard")
-    return materialize(dealt.groupBy("shard").applyInArrow(pack, "pairs binary, counts binary"))
+    dealt = sides.withColumn("shard", F.col("word") % n_shards).repartitionById(n_shards, "shard")
+    return materialize(dealt.groupBy("shard").applyInArrow(pack, "words binary, pairs binary, counts binary"))
 
 
 def _contexts(batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
     """For each shard: its words, their other neighbours by class, after and before, and their doublings."""
     for batch in batches:
-        for pairs, counts in zip(batch["pairs"], batch["counts"]):
-            words, neighbours, leads = np.frombuffer(pairs.as_buffer(), np.int32).reshape(3, -1)
-            counts, is_doubling = np.frombuffer(counts.as_buffer(), np.int64), words == neighbours
-            cells = (words * 2 + leads) * n_classes + classes[neighbours]
-            context = np.bincount(cells, np.where(is_doubling, 0, counts), len(classes) * 2 * n_classes)
-            context = context.reshape(len(classes), 2, n_classes)
-            doubled = np.bincount(words[is_doubling], counts[is_doubling], len(classes)) / 2
-            present = np.flatnonzero(context.any(axis=(1, 2)) | (doubled > 0))
-            yield present, context[present, 1], context[present, 0], doubled[present]
+        for words, pairs, counts in zip(batch["words"], batch["pairs"], batch["counts"]):
+            words, counts = np.frombuffer(words.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.int64)
+            sides, neighbours = np.frombuffer(pairs.as_buffer(), np.int32).reshape(2, -1)
+            is_doubling = words[sides >> 1] == neighbours
+            cells = sides.astype(np.int64) * n_classes + classes[neighbours]
+            context = np.bincount(cells, np.where(is_doubling, 0, counts), len(words) * 2 * n_classes)
+            context = context.reshape(len(words), 2, n_classes)
+            doubled = np.bincount(sides[is_doubling] >> 1, counts[is_doubling], len(words)) / 2
+            yield words, context[:, 1], context[:, 0], doubled
 
 
 def _class_bigrams(shards: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -107,15 +116,15 @@ def _class_bigrams(shards: DataFrame, classes: np.ndarray, n_classes: int) -> np
     return sum((np.frombuffer(part.totals) for part in parts), np.zeros(n_classes**2)).reshape(n_classes, n_classes)
 
 
-def _exchange_round(shards: DataFrame, classes: np.ndarray, totals: np.ndarray, turn: int) -> np.ndarray:
+def _exchange_round(shards: DataFrame, n_shards: int, classes: np.ndarray, totals: np.ndarray, turn: int) -> np.ndarray:
     def try_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, after, before, doubled in _contexts(batches, classes, len(totals)):
             own_totals = totals.copy()
-            due = np.flatnonzero((words > 0) & (words // N_SHARDS % ROUNDS_PER_SWEEP == turn))
+            due = np.flatnonzero((words > 0) & (words // n_shards % ROUNDS_PER_SWEEP == turn))
             moves = [move_to_best_class(own_totals, classes[words[i]], after[i], before[i], doubled[i]) for i in due]
-            yield pa.record_batch({"word": words[due], "best": pa.array(moves, pa.int64())})
+            yield pa.record_batch({"word": words[due], "best": pa.array(moves, pa.int32())})
 
-    moves = shards.mapInArrow(try_words, "word long, best long").toArrow()
+    moves = shards.mapInArrow(try_words, "word int, best int").toArrow()
     updated = classes.copy()
     updated[moves["word"].to_numpy()] = moves["best"].to_numpy()
     return updated

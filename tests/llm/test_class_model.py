@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from basketlift.llm.class_model import ClassModel
+from basketlift.llm.class_model import MIN_OWN_COUNT, N_ENDINGS, ClassModel
 from basketlift.llm.exchange import log_likelihood, move_to_best_class
 from tests.llm.corpora import DOCS, lower_ascii, prose, words_of
 
@@ -46,6 +46,17 @@ def test_the_kinds_of_words_become_the_classes(model):
     assert [len(classes) for classes in found] == [1, 1, 1] and len(set.union(*found)) == 3
 
 
+def test_every_frequent_word_is_clustered_by_itself(spark):
+    # Made-up words with one ending, so many that a pair of their numbers needs more than 32 bits.
+    n_words = 66_000
+    docs = spark.range(n_words).selectExpr(f"repeat(concat(id, 'ing '), {MIN_OWN_COUNT} - int(id = 0)) AS text")
+    model = ClassModel.fit(docs, n_classes=4, sweeps=1, lexicon_size=15)
+    units, _ = model.lexicon.look_up(pa.array([f"{number}ing" for number in range(n_words)]))
+    assert len(set(units)) == n_words and units[0] <= N_ENDINGS < units[1:].min()
+    assert model.n_tokens == n_words * (MIN_OWN_COUNT + 1) - 1
+    assert set(model.classes[units]) == {1, 2, 3}
+
+
 def test_scores_follow_from_plain_counts(table, model, training):
     rows = [*enumerate([*training[140:], "THE Émeu unheard", " \n", "the cat " * 100_000]), *[(None, "a ka")] * 2]
     counts = Counter(token for text in training for token in tokens_of(text))
