@@ -8,13 +8,16 @@ tree of its own, and is formatted where its turns were gathered.
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,14 +28,15 @@ from basketlift.llm.words import readable
 from basketlift.sources.scratch import materialize_columnar
 
 SEQUENCES = """
-    input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    input_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
     nodes array<struct<start int, end int, n_conversations int, ancestors array<struct<start int, end int>>>>,
-    conversations array<struct<conv_id long, part long, is_whole boolean, last_node int>>
+    conversations array<struct<conv_id long, part long, is_whole boolean, last_node int, previous_part long>>
 """
 CONVERSATIONS = """
     conv_id long, part long, is_whole boolean, formatted string, turns array<struct<role string, text string>>,
     loss_text string
 """
+DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 LEARNED_ROLE = "assistant"
 ROWS_PER_BATCH = 32
 
@@ -51,7 +55,9 @@ def format_conversations(
     - `conversations` name the node at which each one ends, and say whether it `is_whole` or one `part` of several.
 
     A sequence has at most `max_tokens`, unless a single conversation is longer: nothing is ever truncated. A
-    conversation of more than about `max_turns` goes on in further parts, each without the earlier ones as context.
+    conversation of more than about `max_turns` goes on in further parts, each in a sequence of its own. There the
+    `position_ids` count on, and `previous_part` names the part before: besides its `ancestors`, every token attends
+    to that part's last node and to all that this node attends to.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows are
     repeated turns. Rows without an id are one conversation. Other columns are ignored; no rows give no rows.
@@ -63,15 +69,19 @@ def format_conversations(
         return _batches(_sequences(_records(batches), shared.value, max_tokens), schema)
 
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    alone, sharing = _split_by_opening(_conversations(turns, max_turns).withColumn("path", path))
-    in_tree_order = (alone, sharing.orderBy("path", "name"))
-    return union_all(trees.select("name", "turns").mapInArrow(fill_sequences, SEQUENCES) for trees in in_tree_order)
+    parts = _conversations(turns, max_turns)
+    alone, sharing = _split_by_opening(parts.where("name.part = 0").withColumn("path", path))
+    start = F.lit(0).alias("first_position"), F.lit(None).cast("long").alias("previous_part")
+    in_tree_order = [trees.select("name", "turns", *start) for trees in (alone, sharing.orderBy("path", "name"))]
+    later = _later_parts(parts.where("NOT name.is_whole"), shared)
+    return union_all(trees.mapInArrow(fill_sequences, SEQUENCES) for trees in (*in_tree_order, later))
 
 
 def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Decode what the last token of each conversation attends to: the inverse of `format_conversations`.
 
     Returns `conv_id`, `part`, `is_whole`, the `formatted` text, its `turns`, and the masked `loss_text`, unescaped.
+    A conversation in parts has a row for each, with that part's own turns.
     """
     shared, schema = sequences.sparkSession.sparkContext.broadcast(tokenizer), _arrow_schema(CONVERSATIONS)
 
@@ -83,6 +93,32 @@ def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFr
     return needed.mapInArrow(decode_sequences, CONVERSATIONS)
 
 
+def digest_conversations(parts: DataFrame) -> DataFrame:
+    """Per `conv_id` of `read_conversations`: its sizes, and the SHA-256 of its turns and of its loss text.
+
+    A whole conversation is digested where it is read. The parts of any other stream through the hash in order, so
+    its text is never held at once.
+    """
+    schema = _arrow_schema(DIGESTS)
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    measured = parts.select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+        digest_if_whole(F.array_join(lines, "")).alias("said"),
+        digest_if_whole(F.col("loss_text")).alias("learned"),
+    )
+    in_order = measured.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(lambda batches: _batches(_digests(_records(batches)), schema), DIGESTS)
+
+
 def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
     """One row per `name`, which is a `conv_id` and `part`, with its `turns` in order.
 
@@ -101,6 +137,26 @@ def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
     return parts.groupBy("name").agg(ordered.alias("turns"))
 
 
+def _later_parts(parts: DataFrame, tokenizer: Broadcast[ChatTokenizer]) -> DataFrame:
+    """All parts but the first of each conversation, with their `first_position` and `previous_part`.
+
+    Only the parts' token counts are brought together to be summed.
+    """
+
+    def count_tokens(cells: pa.Array) -> pa.Array:
+        sizes = (sum(len(tokenizer.value.encode_turn(**turn)[0]) for turn in cell.as_py()) for cell in cells)
+        return pa.array(sizes, pa.int64())
+
+    sizes = materialize_columnar(parts.select("name", F.arrow_udf(count_tokens, "long")("turns").alias("n_tokens")))
+    in_order = Window.partitionBy("name.conv_id").orderBy("name.part")
+    starts = sizes.select(
+        "name",
+        (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("first_position"),
+        F.lag("name.part").over(in_order).alias("previous_part"),
+    )
+    return parts.join(starts.where("previous_part IS NOT NULL"), "name")
+
+
 def _split_by_opening(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The conversations whose first turn no other has, and the rest.
 
@@ -126,6 +182,9 @@ class _Sequence:
 
     def add(self, conversation: dict, tokenizer: ChatTokenizer, max_tokens: int) -> bool:
         """Branch a conversation off the latest one where they first differ; false if there is no room for it."""
+        # A later part has a context of its own, so it shares no node even with a part that has the same turns.
+        if self.conversations and (self.conversations[0]["part"] or conversation["name"]["part"]):
+            return False
         turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
         both = min(len(turns), len(self.path))
         n_shared = next((depth for depth in range(both) if turns[depth] != self.path[depth][0]), both)
@@ -136,18 +195,19 @@ class _Sequence:
             return False
         del self.path[n_shared:]
         for turn, tokens, text_tokens in branch:
-            self._append_node(turn, tokens, text_tokens)
+            self._append_node(turn, tokens, text_tokens, conversation["first_position"])
         for _, number in self.path:
             self.nodes[number]["n_conversations"] += 1
-        self.conversations.append(conversation["name"] | {"last_node": self.path[-1][1]})
+        links = {"last_node": self.path[-1][1], "previous_part": conversation["previous_part"]}
+        self.conversations.append(conversation["name"] | links)
         return True
 
-    def _append_node(self, turn: Turn, tokens: list[int], text_tokens: range) -> None:
+    def _append_node(self, turn: Turn, tokens: list[int], text_tokens: range, first_position: int) -> None:
         ancestors = _visible(self.nodes[self.path[-1][1]]) if self.path else []
         start, depth = len(self.input_ids), sum(interval["end"] - interval["start"] for interval in ancestors)
         learned = text_tokens if turn[0] == LEARNED_ROLE else range(0)
         self.input_ids += tokens
-        self.position_ids += range(depth, depth + len(tokens))
+        self.position_ids += range(first_position + depth, first_position + depth + len(tokens))
         self.loss_mask += [False] * learned.start + [True] * len(learned) + [False] * (len(tokens) - learned.stop)
         self.path.append((turn, len(self.nodes)))
         self.nodes.append({"start": start, "end": start + len(tokens), "n_conversations": 0, "ancestors": ancestors})
@@ -181,6 +241,17 @@ def _decoded(tokenizer: ChatTokenizer, *sequence: pa.ListScalar) -> Iterator[dic
         yield conversation | {"formatted": formatted, "turns": parse_turns(formatted), "loss_text": unescape(learned)}
 
 
+def _digests(parts: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own_parts in groupby(parts, lambda part: part["conv_id"]):
+        sizes, hashes = Counter(), {"said": hashlib.sha256(), "learned": hashlib.sha256()}
+        for part in own_parts:
+            sizes.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+            for name, running in hashes.items():
+                running.update(part[name].encode())
+        said, learned = (part[name] if part["is_whole"] else running.hexdigest() for name, running in hashes.items())
+        yield {"conv_id": conv_id, "turns_sha256": said, "loss_sha256": learned, **sizes}
+
+
 def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlift.llm.chat_template import ChatTokenizer
-from basketlift.llm.chat_trees import format_conversations, read_conversations
+from basketlift.llm.chat_trees import digest_conversations, format_conversations, read_conversations
 from basketlift.llm.class_model import ClassModel
 from basketlift.llm.decontamination import find_contamination
 from basketlift.llm.embedding_dedup import embedding_groups
@@ -111,31 +111,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_format_audit(turns: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
-    """Format conversations, read them back from the tokens, and give sizes and digests to compare with the source.
-
-    A whole conversation is digested where it is read. Only the texts of those in several parts are brought together.
-    """
-    parts, is_whole = read_conversations(format_conversations(turns, tokenizer), tokenizer), F.col("is_whole")
-
-    def digest_if(condition: Column, text: Column) -> Column:
-        return F.when(condition, F.sha2(text, 256)).otherwise(text)
-
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    said, learned = digest_if(is_whole, F.array_join(lines, "")), digest_if(is_whole, F.col("loss_text"))
-    joined = parts.groupBy("conv_id", "is_whole").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("part", said.alias("said"), learned.alias("learned")))).alias("parts"),
-    )
-    return joined.select(
-        "conv_id",
-        "n_turns",
-        digest_if(~is_whole, F.array_join("parts.said", "")).alias("turns_sha256"),
-        "loss_chars",
-        digest_if(~is_whole, F.array_join("parts.learned", "")).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    """Format conversations, read them back from the tokens, and give sizes and digests to compare with the source."""
+    return digest_conversations(read_conversations(format_conversations(turns, tokenizer), tokenizer))
 
 
 def _prediction(held_out: Column, threshold: float) -> list[Column]:

@@ -85,6 +85,25 @@ def test_a_huge_conversation_goes_on_in_parts_but_sparse_turn_numbers_split_noth
     assert [int(turn.text) for part in parts for turn in part.turns] == [*range(100), *range(100_000, 105_000, 1000)]
 
 
+def test_later_parts_count_on_and_name_the_part_before(table, tokenizer):
+    # Made-up conversations that differ only in their first turn. Repeated turn numbers make one skip a part number.
+    numbers = {None: range(10), 1: range(10), 2: [0, *[1] * 7, 4, 5, 9], 3: range(2)}
+    talks = {key: [("user", f"I am {key}"), *[("assistant", "yes")] * (len(some) - 1)] for key, some in numbers.items()}
+    rows = [(key, number, *turn) for key in talks for number, turn in zip(numbers[key], talks[key])]
+    sequences = format_conversations(table(TURNS, *rows), tokenizer, max_turns=3).collect()
+
+    for key, turns in talks.items():
+        parts = {talk.part: (talk, one) for one in sequences for talk in one.conversations if talk.conv_id == key}
+        found = []
+        for _, (talk, sequence) in sorted(parts.items()):
+            node = sequence.nodes[talk.last_node]
+            seen = [place for interval in [*node.ancestors, node] for place in range(interval.start, interval.end)]
+            found += [(sequence.position_ids[at], sequence.input_ids[at]) for at in seen]
+        assert found == list(enumerate(token for turn in turns for token in tokenizer.encode_turn(*turn)[0]))
+        assert [parts[part][0].previous_part for part in sorted(parts)] == [None, *sorted(parts)[:-1]]
+        assert all(len(sequence.conversations) == 1 for talk, sequence in parts.values() if talk.part)
+
+
 def test_a_conversation_in_parts_has_the_digests_of_all_its_turns(spark, tokenizer):
     turns = spark.range(2503).selectExpr("id DIV 2500 AS conv_id", "id AS turn", "'assistant' role", "string(id) text")
     audit = chat_format_audit(turns, tokenizer).orderBy("conv_id").collect()
