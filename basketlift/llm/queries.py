@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlift.llm.centroids import cluster_embeddings
 from basketlift.llm.chat_template import ChatTokenizer
 from basketlift.llm.chat_trees import digest_conversations, format_conversations, read_conversations
 from basketlift.llm.class_model import ClassModel
 from basketlift.llm.decontamination import find_contamination
 from basketlift.llm.embedding_dedup import embedding_groups
+from basketlift.llm.fill_in_middle import fill_in_middle, restored
 from basketlift.llm.jaccard_join import jaccard_groups
 from basketlift.llm.mixing import Mix
 from basketlift.llm.quality import QualityModel
 from basketlift.llm.style_tree import extract_main_text
 from basketlift.llm.substring_dedup import remove_repeated_passages
+from basketlift.llm.top_k import top_k_search
 from basketlift.llm.toxicity import ToxicityModel
 from basketlift.llm.words import SPACE_PATTERN
 from basketlift.sources.files import child
@@ -115,5 +118,38 @@ def chat_format_audit(turns: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     return digest_conversations(read_conversations(format_conversations(turns, tokenizer), tokenizer))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place among 16 clusters after three rounds, with the inertias and a digest of its centroid."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_embeddings(embeddings, dimensions=64, n_clusters=16, rounds=3, scale=64, seed=1)
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with which it has the highest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_k_search(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5, scale=256)
+
+
+def infilling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the result and of the text read back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(docs, percent=50, spm_percent=80, unit="word", seed=42).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _prediction(held_out: Column, threshold: float) -> list[Column]:
     return [held_out.alias("held_out"), F.col("score"), (F.col("score") >= threshold).cast("int").alias("predicted")]

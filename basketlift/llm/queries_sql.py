@@ -1,4 +1,4 @@
-"""The three duplicate reports stated by brute force in DuckDB SQL, for the tests to compare with."""
+"""The reports that SQL can state, by brute force in DuckDB's dialect, for the tests to compare with."""
 
 WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -54,3 +54,68 @@ links AS (
     WHERE 100 * common >= 90 * (a.size + b.size - common)),
 {LINKED_GROUPS}
 SELECT id AS doc_id, size AS n_shingles, component_id, n_links FROM items JOIN groups USING (id)"""
+
+
+# Each `vector` of floor(scale * x) whose embedding has only finite components.
+INTEGER_VECTORS = """
+vectors AS MATERIALIZED (
+    SELECT vec_id, [floor({scale} * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding))"""
+
+# From `centroids_{this}` (cluster, place, value) to `members_{this}`, and on to `centroids_{next}`.
+CLUSTERING_ROUND = """
+members_{this} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - value) * (x - value))::BIGINT AS distance
+    FROM components JOIN centroids_{this} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1),
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, place, coalesce((total - (total % n + n) % n) // n, value)::BIGINT AS value
+    FROM centroids_{this} LEFT JOIN (
+        SELECT cluster, place, sum(x) AS total, count(*) AS n FROM components JOIN members_{this} USING (vec_id)
+        GROUP BY ALL) USING (cluster, place))"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH {INTEGER_VECTORS.format(scale=64)},
+components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(vector, 1) AS place, unnest(vector) AS x FROM vectors WHERE len(vector) = 64),
+centroids_0 AS MATERIALIZED (
+    SELECT (dense_rank() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster, place, x AS value
+    FROM components QUALIFY cluster < 16),
+{", ".join(CLUSTERING_ROUND.format(this=number, next=number + 1) for number in range(4))},
+digests AS (
+    SELECT cluster, sha256(string_agg(value, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_3 GROUP BY ALL)
+SELECT vec_id, cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM members_3 JOIN digests USING (cluster)"""
+
+NEAREST_EMBEDDINGS = f"""
+WITH {INTEGER_VECTORS.format(scale=256)},
+scores AS (
+    SELECT a.vec_id AS query_id, b.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(a.vector, b.vector)]), 0)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id WHERE a.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5"""
+
+INFILLING_AUDIT = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+        [('0x' || sha256('42:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+            WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+parts AS (
+    SELECT *, coalesce(array_to_string(units[1 : low], ''), '') AS head,
+        coalesce(array_to_string(units[low + 1 : high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1 : n], ''), '') AS tail
+    FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle) ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts"""

@@ -14,6 +14,9 @@ STATEMENTS = {
     queries.embedding_near_duplicates: queries_sql.EMBEDDING_NEAR_DUPLICATES,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
     queries.shingle_near_duplicates: queries_sql.SHINGLE_NEAR_DUPLICATES,
+    queries.embedding_clusters: queries_sql.EMBEDDING_CLUSTERS,
+    queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
+    queries.infilling_audit: queries_sql.INFILLING_AUDIT,
 }
 
 
