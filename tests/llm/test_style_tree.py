@@ -37,7 +37,7 @@ def alone(html: str) -> str:
         ("<p>teaser<main><h1>T</h1><article>story</article></main>", "T\nstory"),
         ("plain text</div></p>", "plain text"),
         ("<p>cut <script>var x", "cut"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
     ids=lambda value: value[:30],
 )
