@@ -11,12 +11,13 @@ their rows, so a task that is run again reports exactly what it reported before.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.llm.arrays import find, from_lists, owners, runs, tally, to_lists
@@ -26,6 +27,10 @@ BUNDLE_BYTES = 4 << 20
 TEXT_BYTES_PER_BUCKET = 16 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how many calls of `store_and_release` are running, and what the setting was before the first.
+_releases: dict[SparkSession, tuple[int, str]] = {}
+_counting_releases = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Bundles:
@@ -112,8 +117,8 @@ class HolderCounts:
 class FirstHolders:
     """The smallest id among the documents in which a key occurs.
 
-    A key is two independent 64-bit hashes: its `route` picks the bucket, and its `name` tells it from the few
-    million others there.
+    A key's `route` is one hash, which only picks its bucket. Its `name` is another, whose 64 bits tell it from the
+    few million other keys of that bucket, and of a bundle.
     """
 
     SCHEMA = "bundle int, bucket int, keys array<long>, values array<long>"
@@ -145,17 +150,26 @@ class FirstHolders:
 
 
 def store_and_release(result: DataFrame) -> DataFrame:
-    """Store a result of bundles, and have Spark delete their corpus-sized shuffles at once.
+    """Store a result of corpus-sized shuffles, and have Spark delete their files at once.
 
-    It would otherwise keep those files until a garbage collection happens to notice that nothing refers to them.
+    It would otherwise keep them until a garbage collection happens to notice that nothing refers to them. Spark has
+    only a setting of the whole session for this. It is restored when the last of any overlapping calls ends; a query
+    that another thread starts meanwhile also frees its shuffle files as it ends, which changes no result.
     """
-    settings = result.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, True)
+    spark = result.sparkSession
+    with _counting_releases:
+        n_running, before = _releases.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        _releases[spark] = n_running + 1, before
+        spark.conf.set(SHUFFLE_CLEANUP, True)
     try:
         return materialize_columnar(result)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        with _counting_releases:
+            n_running, _ = _releases.pop(spark)
+            if n_running > 1:
+                _releases[spark] = n_running - 1, before
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def _report(docs: pa.Table, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
