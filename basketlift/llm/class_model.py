@@ -2,6 +2,9 @@
 
 The model is that of Brown et al., "Class-based n-gram models of natural language" (1992). Tokens are the words of a
 text, with A to Z lower-cased, followed by one end token.
+
+What the model knows of each word grows with the corpus, and stays in tables. Only a lexicon of bounded size is
+broadcast. Tasks first take every other word for unseen, and joins then put right what that got wrong.
 """
 
 from __future__ import annotations
@@ -17,10 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
-from basketlift.functions.frames import require_columns
+from basketlift.functions.frames import require_columns, union_all
 from basketlift.llm import exchange
 from basketlift.llm.arrays import find, offsets, owners, tally, to_lists, to_structs
+from basketlift.llm.bundles import store_and_release
+from basketlift.llm.packed_counts import PACKED_SCHEMA, add_up
 from basketlift.llm.words import Words, hash_repetitive_strings, hash_strings, readable, text_chunks, text_function
+from basketlift.operators.ranking import rank_by_score
 from basketlift.sources.scratch import materialize_columnar
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -29,10 +35,15 @@ ENDING_LETTERS, N_ENDINGS = 3, 1024
 # A word needs this many occurrences for its own neighbours to say more about its class than its ending does.
 MIN_OWN_COUNT = 30
 PSEUDO_COUNT = 0.5
-# Counting the bigrams of several chunks together leaves Spark fewer partial counts to add up.
+# Counting the bigrams of several chunks together leaves fewer partial counts to add up.
 CHUNKS_PER_TALLY = 4
 
-PARTS = "n_tokens long, n_known long, count_score double, class_score double, rare_words array<string>"
+# Two neighbouring tokens, each as its hash and as the unit or class that it has unless a join finds a better one.
+STEP = "first_hash long, first long, second_hash long, second long"
+PARTS = f"""
+    n_tokens long, n_known long, count_score double, class_score double, rare_words array<long>,
+    open_steps array<struct<{STEP}>>
+"""
 
 
 @dataclass(frozen=True)
@@ -40,33 +51,67 @@ class Lexicon:
     """The commonest words' hashes, ascending, with their counts and units.
 
     A unit is what clustering moves as one: the end token (0), all words with one hashed ending (1 to `N_ENDINGS`),
-    or a frequent word by itself. `units` is -1 for a word that goes by its ending.
+    or a frequent word by itself. The lexicon `is_complete` if it has all of those frequent words.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
     units: np.ndarray
+    is_complete: bool
+
+    def read(self, texts: pa.Array) -> Reading:
+        """What the lexicon can tell of the tokens of some texts."""
+        tokens = _tokens(texts)
+        hashes = hash_strings(tokens.vocabulary)
+        places = find(self.hashes, hashes)
+        endings = hash_repetitive_strings(pc.utf8_slice_codeunits(tokens.vocabulary, -ENDING_LETTERS))
+        units, counts = 1 + (endings % np.uint64(N_ENDINGS)).astype(np.int64), np.zeros(len(hashes), np.int64)
+        units[-1], known = 0, places >= 0
+        units[known], counts[known] = self.units[places[known]], self.counts[places[known]]
+        return Reading(tokens, hashes.view(np.int64), units, counts, ~known & (units > 0) & (not self.is_complete))
 
-    @property
-    def n_units(self) -> int:
-        return max(N_ENDINGS, self.units.max(initial=0)) + 1
 
-    def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count, which is 0 for words outside the lexicon."""
-        places = find(self.hashes, hash_strings(vocabulary))
-        endings = hash_repetitive_strings(pc.utf8_slice_codeunits(vocabulary, -ENDING_LETTERS)) % np.uint64(N_ENDINGS)
-        units = np.append(self.units, -1)[places]
-        units = np.where(units < 0, 1 + endings.astype(np.int64), units)
-        units[pc.equal(vocabulary, END).to_numpy(zero_copy_only=False)] = 0
-        return units, np.append(self.counts, 0)[places]
+@dataclass(frozen=True)
+class Reading:
+    """Tokens, and for each word of their vocabulary its hash, unit and count; 0 if it is not in the lexicon.
+
+    A word `is_doubtful` if it may have a unit of its own, although it is given that of its ending here.
+    """
+
+    tokens: Words
+    hashes: np.ndarray
+    units: np.ndarray
+    counts: np.ndarray
+    is_doubtful: np.ndarray
+
+    def steps(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A value per word, for each token's predecessor and for itself. A text starts as if after an end token."""
+        own = values[self.tokens.codes]
+        return np.roll(own, 1), own
+
+    def is_open(self) -> np.ndarray:
+        """For each token, whether it or its predecessor is doubtful."""
+        return np.logical_or(*self.steps(self.is_doubtful))
+
+    def open_steps(self, values: np.ndarray) -> pa.StructArray:
+        """The open steps as in `STEP`."""
+        places = np.flatnonzero(self.is_open())
+        first, second = self.tokens.codes[places - 1], self.tokens.codes[places]
+        return to_structs(
+            first_hash=self.hashes[first], first=values[first], second_hash=self.hashes[second], second=values[second]
+        )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. `word_counts` grows with the corpus and stays a table; the rest is broadcast.
-
-    `class_scores[a, b]` is the log10 of P(b | a) divided by the smoothed number of tokens in class `b`. Adding the
-    log10 of a word's smoothed count gives the word's log probability.
+    """A fitted model.
+
+    Attributes:
+        word_counts: The `count` of every training word, by its `hash`.
+        classes: The class of each unit of the lexicon.
+        other_classes: By `hash`, the class `own` of each frequent word beyond the lexicon; None if there is none.
+        class_scores: `[a, b]` is the log10 of P(b | a) divided by the smoothed number of tokens in class `b`. Adding
+            the log10 of a word's smoothed count gives the word's log probability.
     """
 
     word_counts: DataFrame
@@ -74,44 +119,50 @@ class ClassModel:
     n_words: int
     lexicon: Lexicon
     classes: np.ndarray
+    other_classes: DataFrame | None
     class_scores: np.ndarray
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        n_classes: int = 48,
-        sweeps: int = 5,
-        own_units: int | None = None,
-        lexicon_size: int = 1 << 17,
-    ) -> ClassModel:
+    def fit(cls, docs: DataFrame, n_classes: int = 48, sweeps: int = 5, lexicon_size: int = 1 << 20) -> ClassModel:
         """Count all words and bigrams of the texts, and cluster the words into `n_classes` classes.
 
-        Every word that occurs `MIN_OWN_COUNT` times is clustered by itself, unless the caller asks for only the
-        `own_units` commonest. All others are clustered in groups with the same last letters, which gives a class to
-        unseen words too. Every word keeps its own count, with `PSEUDO_COUNT` added, and every class reserves as much
-        for an unseen word. Transitions are smoothed towards the classes' shares. The counts of the `lexicon_size`
-        commonest words, and of all that are clustered by themselves, are broadcast and the others joined, which makes
-        no difference to a score.
+        Every word that occurs `MIN_OWN_COUNT` times is clustered by itself. All others are clustered in groups with
+        the same last letters, which gives a class to unseen words too. Of equally good classes, a word takes the one
+        with the smallest number. Every word keeps its own count, with `PSEUDO_COUNT` added, and every class reserves
+        as much for an unseen word. Transitions are smoothed towards the classes' shares.
+
+        At most `lexicon_size` words are broadcast, at 25 bytes each. The others are joined, which is slower, but
+        makes no difference to a class or a score.
 
         A null text is an empty one, and repeated rows count repeatedly. No rows at all give a uniform model.
         """
         require_columns(docs, ["text"], "the documents")
-        if n_classes < 2 or not 0 <= (own_units or 0) <= lexicon_size:
-            raise InputError("need two classes at least, and no more own units than the lexicon's size")
+        if n_classes < 2 or lexicon_size < 0:
+            raise InputError("need two classes at least, and a lexicon size that is not negative")
         texts = docs.select(readable("text").alias("text"))
-        word_counts = materialize_columnar(_totals(texts.mapInArrow(_count_words, "word string, count long"), "word"))
-        lexicon, words_per_unit = _lexicon(word_counts, own_units, lexicon_size)
+        words = _word_counts(texts)
+        is_frequent = (F.col("count") >= MIN_OWN_COUNT) & (F.col("ending") > 0)
+        ranked = rank_by_score(words.where(is_frequent), "count", key="hash")
+        frequent = ranked.select("hash", "count", (F.col("rank") + N_ENDINGS).alias("own"))
+        n_units = 1 + N_ENDINGS + frequent.count()
         # A word begins no more distinct bigrams than it has occurrences, nor than there are units.
-        n_bigrams = word_counts.agg(F.sum(F.least("count", F.lit(int(lexicon.n_units))))).first()[0] or 0
-        classes, totals = exchange.cluster(_bigrams(texts, lexicon), n_bigrams, lexicon.n_units, n_classes, sweeps)
-
-        class_tokens, class_words = totals.sum(axis=0), np.bincount(classes, words_per_unit, n_classes)
-        shares = (class_tokens + PSEUDO_COUNT) / (class_tokens + PSEUDO_COUNT).sum()
-        transitions = (totals + n_classes * shares) / (totals.sum(axis=1, keepdims=True) + n_classes)
-        emitted = class_tokens + PSEUDO_COUNT * np.append(1, class_words[1:] + 1)
-        sizes = int(class_tokens.sum()), int(words_per_unit.sum())
-        return cls(word_counts, *sizes, lexicon, classes, np.log10(transitions / emitted))
+        n_words, n_bigrams = words.agg(F.count("*"), F.sum(F.least("count", F.lit(n_units)))).first()
+        sharding = exchange.Sharding.of(n_units, min(n_units, 1 + N_ENDINGS + lexicon_size), n_bigrams or 0)
+
+        end, is_listed = words.where("ending = 0").select("hash", "count", "ending"), F.col("own") < sharding.n_common
+        lexicon = _lexicon(frequent.where(is_listed).union(end), is_complete=sharding.n_common == n_units)
+        unlisted = frequent.where(~is_listed).drop("count")
+        bigrams = _bigrams(texts, lexicon, unlisted, sharding)
+        (classes, others), totals = exchange.cluster(bigrams, sharding, n_classes, sweeps)
+
+        endings, sizes = words.where(~is_frequent).groupBy("ending").count().toArrow().columns
+        class_words = np.bincount(classes[1 + N_ENDINGS :], minlength=n_classes)
+        np.add.at(class_words, classes[endings.to_numpy()], sizes.to_numpy())
+        if others is not None:
+            others = store_and_release(unlisted.join(others, F.expr("own = word")).selectExpr("hash", "class AS own"))
+            np.add.at(class_words, *(values.to_numpy() for values in others.groupBy("own").count().toArrow().columns))
+        scores = _class_scores(totals, class_words)
+        return cls(words.drop("ending"), int(totals.sum()), n_words, lexicon, classes, others, scores)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row's text. A null or empty text is one end token, and other columns are ignored.
@@ -126,96 +177,121 @@ class ClassModel:
         key = F.unhex(F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))))
         scored = materialize_columnar(docs.select("doc_id", key.alias("key"), parts.alias("parts")))
 
-        rare_words = scored.select("key", "parts.rare_words").distinct().withColumn("word", F.explode("rare_words"))
-        rare = rare_words.join(self.word_counts, "word").groupBy("key")
-        # The parts take every rare word for unseen; here those that were seen get what their counts add.
-        rare = rare.agg(F.count("*").alias("n_seen"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("added"))
+        def corrected(name: str) -> Column:
+            return F.col("parts")[name] + F.coalesce(name, F.lit(0))
 
-        n_tokens, count_score = F.col("parts.n_tokens"), F.col("parts.count_score") + F.coalesce("added", F.lit(0))
-        score = count_score + F.col("parts.class_score")
+        n_tokens, score = F.col("parts.n_tokens"), corrected("count_score") + corrected("class_score")
         all_counts = self.n_tokens + PSEUDO_COUNT * (self.n_words + 1)
-        return scored.join(rare, "key", "left").select(
+        return scored.join(self._corrections(scored), "key", "left").select(
             "doc_id",
             n_tokens.alias("n_tokens"),
-            (F.col("parts.n_known") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
+            corrected("n_known").alias("n_known"),
             score.alias("score"),
             F.pow(10, -score / n_tokens).alias("perplexity"),
-            (count_score - n_tokens * float(np.log10(all_counts))).alias("unigram_score"),
+            (corrected("count_score") - n_tokens * float(np.log10(all_counts))).alias("unigram_score"),
         )
 
+    def _corrections(self, scored: DataFrame) -> DataFrame:
+        """Per `key` of a text, what the words beyond the lexicon add to its parts."""
+
+        def listed(name: str) -> DataFrame:
+            return scored.select("key", f"parts.{name}").distinct()
+
+        seen = listed("rare_words").select("key", F.explode("rare_words").alias("hash")).join(self.word_counts, "hash")
+        gain = F.log10(1 + F.col("count") / PSEUDO_COUNT).alias("count_score")
+        added = [seen.select("key", F.lit(1).alias("n_known"), gain, F.lit(0.0).alias("class_score"))]
+        if self.other_classes is not None:
+            steps = _resolved(listed("open_steps").select("key", F.inline("open_steps")), self.other_classes)
+            cell = (F.col("first") * len(self.class_scores) + F.col("second")).cast("int")
+            added.append(steps.select("key", F.get(F.lit(self.class_scores.ravel()), cell).alias("class_score")))
+        return union_all(added).groupBy("key").agg(*(F.sum(name).alias(name) for name in added[0].columns[1:]))
+
 
 def _tokens(texts: pa.Array) -> Words:
+    """The texts' tokens. The end token is the last word of the vocabulary."""
     words = Words.of(pc.ascii_lower(texts))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
     return Words(vocabulary, np.insert(words.codes, offsets(words.lengths)[1:], len(vocabulary) - 1), words.lengths + 1)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in text_chunks(batch["text"]):
-            tokens = _tokens(batch["text"][rows])
-            yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"]))
 
 
-def _totals(partial_counts: DataFrame, *keys: str | Column) -> DataFrame:
-    return partial_counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """The `hash` and `count` of every distinct token, and the unit of its `ending`."""
 
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in map(_tokens, _chunks(batches)):
+            yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
-def _lexicon(word_counts: DataFrame, own_units: int | None, size: int) -> tuple[Lexicon, np.ndarray]:
-    """The lexicon of the `size` commonest words and all with their own unit, and each unit's number of words."""
-    if own_units is None:
-        size = max(size, word_counts.where(F.col("count") >= MIN_OWN_COUNT).count())
+    counts = texts.mapInArrow(count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
     ending = 1 + F.pmod(F.xxhash64(F.right("word", F.lit(ENDING_LETTERS))), F.lit(N_ENDINGS))
     unit = F.when(F.col("word") == END, 0).otherwise(ending)
-    words = word_counts.select(F.xxhash64("word").alias("hash"), "count", unit.alias("unit"))
-    census = words.groupBy("unit", (F.length(F.bin("count")) - 1).alias("magnitude")).count().toArrow()
-    census_units, magnitudes, n_words = (values.to_numpy() for values in census.columns)
-
-    # Without a floor on the counts, every partition would send its own `size` commonest words to a single task.
-    at_least = np.bincount(magnitudes, n_words)[::-1].cumsum()[::-1]
-    floor = 2 ** int(np.flatnonzero(at_least >= size).max(initial=0))
-    commonest = words.where(F.col("count") >= floor).orderBy(F.desc("count"), "hash").limit(size).toArrow()
-    hashes, counts, shared_units = (values.to_numpy() for values in commonest.columns)
-
-    alone = np.flatnonzero((counts >= MIN_OWN_COUNT) & (shared_units > 0))[:own_units]
-    units = np.full(len(hashes), -1)
-    units[alone] = 1 + N_ENDINGS + np.arange(len(alone))
-    sizes = np.bincount(census_units, n_words, 1 + N_ENDINGS)
-    sizes = np.append(sizes - np.bincount(shared_units[alone], minlength=len(sizes)), np.ones(len(alone)))
+    return store_and_release(counts.select(F.xxhash64("word").alias("hash"), "count", unit.alias("ending")))
+
+
+def _lexicon(listed: DataFrame, is_complete: bool) -> Lexicon:
+    hashes, counts, units = (values.to_numpy() for values in listed.toArrow().columns)
     order = np.argsort(hashes.view(np.uint64))
-    return Lexicon(hashes.view(np.uint64)[order], counts[order], units[order]), sizes
+    return Lexicon(hashes.view(np.uint64)[order], counts[order], units[order], is_complete)
 
 
-def _bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The `count` of each pair of a `first` and a `second` unit. A text starts as if after an end token."""
-    shared, n_units = texts.sparkSession.sparkContext.broadcast(lexicon), int(lexicon.n_units)
+def _bigrams(texts: DataFrame, lexicon: Lexicon, unlisted: DataFrame, sharding: exchange.Sharding) -> DataFrame:
+    """Partial counts of all pairs of neighbouring units, packed."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
-    def pairs_in(texts: pa.Array) -> np.ndarray:
-        tokens = _tokens(texts)
-        units = shared.value.look_up(tokens.vocabulary)[0][tokens.codes]
-        return np.roll(units, 1) * n_units + units
+    def settled_pairs(texts: pa.Array) -> np.ndarray:
+        reading = shared.value.read(texts)
+        return sharding.pair_keys(*reading.steps(reading.units))[~reading.is_open()]
+
+    def count_settled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(map(settled_pairs, _chunks(batches)), CHUNKS_PER_TALLY):
+            yield sharding.packed(*tally(np.concatenate(some)))
+
+    def list_open(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for reading in map(shared.value.read, _chunks(batches)):
+            yield pa.RecordBatch.from_struct_array(reading.open_steps(reading.units))
+
+    def pack_resolved(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, seconds, counts = (values.to_numpy() for values in batch.columns)
+            yield sharding.packed(*add_up(sharding.pair_keys(firsts, seconds), counts))
+
+    settled = texts.mapInArrow(count_settled, PACKED_SCHEMA)
+    if lexicon.is_complete:
+        return settled
+    steps = texts.mapInArrow(list_open, STEP)
+    resolved = _resolved(steps.groupBy(*steps.columns).count(), unlisted).select("first", "second", "count")
+    return settled.union(resolved.mapInArrow(pack_resolved, PACKED_SCHEMA))
+
+
+def _resolved(steps: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """Steps in which a word has its `own` value, if the table of words beyond the lexicon has its hash."""
+    for side in ("first", "second"):
+        joined = steps.join(unlisted.withColumnRenamed("hash", f"{side}_hash"), f"{side}_hash", "left")
+        steps = joined.withColumn(side, F.coalesce("own", side)).drop("own", f"{side}_hash")
+    return steps
 
-    def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (pairs_in(batch["text"][rows]) for batch in batches for rows in text_chunks(batch["text"]))
-        for some in batched(chunks, CHUNKS_PER_TALLY):
-            pairs, counts = tally(np.concatenate(some))
-            yield pa.record_batch({"pair": pairs, "count": counts})
 
-    pairs = _totals(texts.mapInArrow(count_pairs, "pair long, count long"), "pair")
-    return pairs.selectExpr(f"int(pair DIV {n_units}) AS first", f"int(pair % {n_units}) AS second", "count")
+def _class_scores(totals: np.ndarray, class_words: np.ndarray) -> np.ndarray:
+    n_classes, class_tokens = len(totals), totals.sum(axis=0)
+    shares = (class_tokens + PSEUDO_COUNT) / (class_tokens + PSEUDO_COUNT).sum()
+    transitions = (totals + n_classes * shares) / (totals.sum(axis=1, keepdims=True) + n_classes)
+    return np.log10(transitions / (class_tokens + PSEUDO_COUNT * np.append(1, class_words[1:] + 1)))
 
 
 def _score_parts(texts: pa.Array, lexicon: Lexicon, classes: np.ndarray, class_scores: np.ndarray) -> pa.Array:
-    """What the broadcast part of the model knows about each text, and the words whose counts it lacks."""
-    tokens = _tokens(texts)
-    rows = owners(tokens.lengths)
-    units, counts = lexicon.look_up(tokens.vocabulary)
-    token_classes, rare = classes[units][tokens.codes], np.flatnonzero((counts == 0)[tokens.codes])
+    """What the broadcast part of the model knows about each text, and the words and steps that it leaves open."""
+    reading = lexicon.read(texts)
+    tokens, word_classes, is_open = reading.tokens, classes[reading.units].astype(np.int64), reading.is_open()
+    rows, rare = owners(tokens.lengths), np.flatnonzero((reading.counts == 0)[tokens.codes])
     n_rare = np.bincount(rows[rare], minlength=len(texts))
     return to_structs(
         n_tokens=tokens.lengths,
         n_known=tokens.lengths - n_rare,
-        count_score=np.bincount(rows, np.log10(counts + PSEUDO_COUNT)[tokens.codes]),
-        class_score=np.bincount(rows, class_scores[np.roll(token_classes, 1), token_classes]),
-        rare_words=to_lists(tokens.vocabulary.take(tokens.codes[rare]), n_rare),
+        count_score=np.bincount(rows, np.log10(reading.counts + PSEUDO_COUNT)[tokens.codes]),
+        class_score=np.bincount(rows, class_scores[reading.steps(word_classes)] * ~is_open),
+        rare_words=to_lists(reading.hashes[tokens.codes[rare]], n_rare),
+        open_steps=to_lists(reading.open_steps(word_classes), np.bincount(rows[is_open], minlength=len(texts))),
     )

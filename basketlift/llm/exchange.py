@@ -2,45 +2,116 @@
 
 The words' bigram counts are dealt into shards. In every round, each task tries a part of its shard's words against
 the same class totals, as in Uszkoreit and Brants, "Distributed word clustering for large scale class-based language
-modeling in machine translation" (2008). Only the classes and their totals travel to and from the tasks.
+modeling in machine translation" (2008).
+
+Words are numbered, the commonest first. The classes of a bounded number of them travel to every task. Those of all
+others stay a table, from which a join brings each shard the ones that it needs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlift.sources.scratch import materialize
+from basketlift.llm.arrays import owners, scramble
+from basketlift.llm.bundles import store_and_release
+from basketlift.llm.packed_counts import PACKED_SCHEMA, add_up, from_bytes, pack_counts, to_bytes, with_totals
 
-# Shards grow in number with the bigrams, so that the average one has at most 32 MB.
+# Shards grow in number with the bigrams, so that the average one has at most a million to a side.
 MIN_SHARDS, BIGRAMS_PER_SHARD = 24, 1 << 20
 # Each round tries one word in this many. Were all to move at once on the same totals, they would overshoot.
 ROUNDS_PER_SWEEP = 2
 
+# A shard has, for the neighbours after and before its words: how many each word has, which, and how often.
+SIDES = {side: [f"{side}_{part}" for part in ("lengths", "neighbours", "counts")] for side in ("after", "before")}
+PACKED_COLUMNS = ["words", "places", "doubled", *SIDES["after"], *SIDES["before"]]
+
+
+class Assignment(NamedTuple):
+    """The classes of the commonest words by number, and the `word` and `class` of all others, if there are any."""
+
+    common: np.ndarray
+    others: DataFrame | None
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """How the bigrams of words numbered below `n_words` are dealt. The first `n_common` words are known everywhere."""
+
+    n_words: int
+    n_common: int
+    n_shards: int
+
+    @classmethod
+    def of(cls, n_words: int, n_common: int, most_bigrams: int) -> Sharding:
+        return cls(n_words, n_common, max(MIN_SHARDS, math.ceil(most_bigrams / BIGRAMS_PER_SHARD)))
+
+    def pair_keys(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        return firsts * self.n_words + seconds
+
+    def packed(self, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Counts of ascending `pair_keys`, as `cluster` takes them. They go by pair, which spreads a frequent word."""
+        return pack_counts(pairs, counts, scramble(pairs.view(np.uint64)) % np.uint64(self.n_shards))
+
+    def shards(self, packed: DataFrame) -> DataFrame:
+        """Sum the counts, and then bring each distinct bigram to the shards of its two words. A shard is one row."""
+        by_word = with_totals(packed, self.n_shards, self._both_sides, PACKED_SCHEMA)
+        schema = ", ".join(["shard int, others array<long>", *(f"{name} binary" for name in PACKED_COLUMNS)])
+        return store_and_release(with_totals(by_word, self.n_shards, self._shard_row, schema))
+
+    def _both_sides(self, _: int, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        firsts, seconds = np.divmod(pairs, self.n_words)
+        turned, turned_counts = add_up(self.pair_keys(self.n_words + seconds, firsts), counts)
+        keys = np.append(pairs, turned)
+        return pack_counts(keys, np.append(counts, turned_counts), keys // self.n_words % self.n_words % self.n_shards)
 
-def cluster(
-    bigrams: DataFrame, n_bigrams: int, n_words: int, n_classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word, and the counts of class bigrams, from rows of `first`, `second` and `count`.
+    def _shard_row(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Within a shard, a word has its place among the common words followed by the shard's own `others`."""
+        rows, neighbours = np.divmod(keys, self.n_words)
+        sides, words = np.divmod(rows, self.n_words)
+        own, is_doubling = np.unique(words), words == neighbours
+        owner = np.searchsorted(own, words)
+        others = np.union1d(own[own >= self.n_common], neighbours[neighbours >= self.n_common])
 
-    Words are numbers below `n_words`. Word 0 marks the ends of texts and keeps class 0 to itself. Of the
-    assignments that the rounds go through, the likeliest is returned. `n_bigrams` is an upper bound on the rows.
+        def places(numbers: np.ndarray) -> np.ndarray:
+            return np.where(numbers < self.n_common, numbers, self.n_common + np.searchsorted(others, numbers))
+
+        doubled = np.zeros(len(own), np.int64)
+        doubled[owner[is_doubling]] = counts[is_doubling]
+        arrays = [own, places(own), doubled]
+        for side in range(len(SIDES)):
+            taken = (sides == side) & ~is_doubling
+            arrays += [np.bincount(owner[taken], minlength=len(own)), places(neighbours[taken]), counts[taken]]
+        cells = {name: [to_bytes(values)] for name, values in zip(PACKED_COLUMNS, arrays)}
+        return pa.record_batch({"shard": pa.array([shard], pa.int32()), "others": [others], **cells})
+
+
+def cluster(packed: DataFrame, sharding: Sharding, n_classes: int, sweeps: int) -> tuple[Assignment, np.ndarray]:
+    """The words' classes, and the counts of class bigrams, from partial counts that `sharding` has packed.
+
+    Word 0 marks the ends of texts and keeps class 0 to itself. Of the assignments that the rounds go through, the
+    likeliest is returned, the earliest on a tie.
     """
-    n_shards = max(MIN_SHARDS, math.ceil(n_bigrams / BIGRAMS_PER_SHARD))
-    shards = _shards(bigrams, n_shards)
-    classes = np.append(0, 1 + np.arange(n_words - 1) % (n_classes - 1)).astype(np.min_scalar_type(n_classes))
-    tried = [(classes, _class_bigrams(shards, classes, n_classes))]
+    shards, assignment = sharding.shards(packed), _dealt_in_turn(packed.sparkSession, sharding, n_classes)
+    informed = _with_classes(shards, assignment)
+    best, idle_rounds = (assignment, totals := _class_bigrams(informed, assignment.common, n_classes)), 0
     for turn in range(sweeps * ROUNDS_PER_SWEEP):
-        classes = _exchange_round(shards, n_shards, *tried[-1], turn % ROUNDS_PER_SWEEP)
-        tried.append((classes, _class_bigrams(shards, classes, n_classes)))
-        if turn >= ROUNDS_PER_SWEEP - 1 and np.array_equal(classes, tried[-1 - ROUNDS_PER_SWEEP][0]):
+        moves = store_and_release(_moves(informed, sharding.n_shards, assignment.common, totals, turn))
+        idle_rounds = idle_rounds + 1 if moves.isEmpty() else 0
+        if idle_rounds == ROUNDS_PER_SWEEP:
             break
-    return max(tried, key=lambda assignment: log_likelihood(assignment[1]))
+        assignment = _after(assignment, moves)
+        informed = _with_classes(shards, assignment)
+        totals = _class_bigrams(informed, assignment.common, n_classes)
+        best = max(best, (assignment, totals), key=lambda tried: log_likelihood(tried[1]))
+    return best
 
 
 def log_likelihood(totals: np.ndarray) -> float:
@@ -52,6 +123,7 @@ def move_to_best_class(totals: np.ndarray, current: int, after: np.ndarray, befo
     """Take a word out of its class, put it where the likelihood gains most, and update `totals` in place.
 
     `after` and `before` count the word's other neighbours by class, and `doubled` how often it follows itself.
+    Of equally good classes, the one with the smallest number is taken.
     """
 
     def add(chosen: int, sign: int) -> None:
@@ -74,60 +146,78 @@ def move_to_best_class(totals: np.ndarray, current: int, after: np.ndarray, befo
     return best
 
 
-def _shards(bigrams: DataFrame, n_shards: int) -> DataFrame:
-    """One row per shard: its `words`, a matrix of `pairs` whose rows are side and neighbour, and their `counts`.
+def _dealt_in_turn(spark: SparkSession, sharding: Sharding, n_classes: int) -> Assignment:
+    common = np.append(0, 1 + np.arange(sharding.n_common - 1) % (n_classes - 1)).astype(np.min_scalar_type(n_classes))
+    others = spark.range(sharding.n_common, sharding.n_words)
+    others = others.selectExpr("id AS word", f"1 + (id - 1) % {n_classes - 1} AS class")
+    return Assignment(common, others if sharding.n_words > sharding.n_common else None)
 
-    A side is twice the word's place among `words`, plus one if the word leads.
-    """
 
-    def pack(rows: pa.Table) -> pa.Table:
-        words, places = np.unique(rows["word"].to_numpy().astype(np.int32), return_inverse=True)
-        matrix = np.array([2 * places + rows["leads"].to_numpy(), rows["neighbour"].to_numpy()], np.int32)
-        packed = {"words": words, "pairs": matrix, "counts": rows["count"].to_numpy()}
-        return pa.table({name: [values.tobytes()] for name, values in packed.items()})
+def _after(assignment: Assignment, moves: DataFrame) -> Assignment:
+    common, others = assignment.common.copy(), assignment.others
+    words, chosen = moves.where(F.col("word") < len(common)).toArrow().columns
+    common[words.to_numpy()] = chosen.to_numpy()
+    if others is not None:
+        moved = others.join(moves, "word", "left")
+        others = store_and_release(moved.select("word", F.coalesce("best", "class").alias("class")))
+    return Assignment(common, others)
+
+
+def _with_classes(shards: DataFrame, assignment: Assignment) -> DataFrame:
+    """Replace each shard's list of `others` by the list of their classes."""
+    if assignment.others is None:
+        return shards
+    needed = shards.select("shard", F.explode("others").alias("word")).join(assignment.others, "word")
+    classes = F.sort_array(F.collect_list(F.struct("word", "class")))["class"].alias("others")
+    return shards.drop("others").join(store_and_release(needed.groupBy("shard").agg(classes)), "shard", "left")
+
+
+class _Shard:
+    """A shard's row under one assignment."""
+
+    def __init__(self, cells: dict[str, pa.Scalar], common: np.ndarray, n_classes: int) -> None:
+        self._cells, self._n_classes = cells, n_classes
+        self._known = np.append(common, np.array(cells["others"].values or [], common.dtype))
+        self.words, self.doubled = from_bytes(cells["words"]), from_bytes(cells["doubled"])
+        self.classes = self._known[from_bytes(cells["places"])].astype(np.int64)
 
-    sides = bigrams.selectExpr("stack(2, first, second, 1, second, first, 0) AS (word, neighbour, leads)", "count")
-    dealt = sides.withColumn("shard", F.col("word") % n_shards).repartitionById(n_shards, "shard")
-    return materialize(dealt.groupBy("shard").applyInArrow(pack, "words binary, pairs binary, counts binary"))
+    @classmethod
+    def each(cls, batches: Iterable[pa.RecordBatch], common: np.ndarray, n_classes: int) -> Iterator[_Shard]:
+        for batch in batches:
+            yield from (cls(dict(zip(batch.schema.names, row)), common, n_classes) for row in zip(*batch.columns))
 
+    def neighbours_by_class(self, side: str) -> np.ndarray:
+        """For each word and class, how often another word of that class stands on this side of it."""
+        lengths, neighbours, counts = (from_bytes(self._cells[name]) for name in SIDES[side])
+        cells = owners(lengths) * self._n_classes + self._known[neighbours]
+        return np.bincount(cells, counts, len(lengths) * self._n_classes).reshape(len(lengths), -1)
 
-def _contexts(batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int) -> Iterator[tuple]:
-    """For each shard: its words, their other neighbours by class, after and before, and their doublings."""
-    for batch in batches:
-        for words, pairs, counts in zip(batch["words"], batch["pairs"], batch["counts"]):
-            words, counts = np.frombuffer(words.as_buffer(), np.int32), np.frombuffer(counts.as_buffer(), np.int64)
-            sides, neighbours = np.frombuffer(pairs.as_buffer(), np.int32).reshape(2, -1)
-            is_doubling = words[sides >> 1] == neighbours
-            cells = sides.astype(np.int64) * n_classes + classes[neighbours]
-            context = np.bincount(cells, np.where(is_doubling, 0, counts), len(words) * 2 * n_classes)
-            context = context.reshape(len(words), 2, n_classes)
-            doubled = np.bincount(sides[is_doubling] >> 1, counts[is_doubling], len(words)) / 2
-            yield words, context[:, 1], context[:, 0], doubled
 
+def _class_bigrams(shards: DataFrame, common: np.ndarray, n_classes: int) -> np.ndarray:
+    def add_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((n_classes, n_classes))
+        for shard in _Shard.each(batches, common, n_classes):
+            np.add.at(totals, shard.classes, shard.neighbours_by_class("after"))
+            np.add.at(totals, (shard.classes, shard.classes), shard.doubled)
+        yield pa.record_batch({"cell": np.arange(totals.size), "count": totals.ravel()})
 
-def _class_bigrams(shards: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, after, _, doubled in _contexts(batches, classes, n_classes):
-            totals = np.diag(np.bincount(classes[words], doubled, n_classes)).astype(float)
-            np.add.at(totals, classes[words], after)
-            yield pa.record_batch({"totals": [totals.tobytes()]})
+    partial = shards.drop(*SIDES["before"]).mapInArrow(add_shards, "cell long, count double")
+    cells, counts = partial.groupBy("cell").agg(F.sum("count")).toArrow().columns
+    return np.bincount(cells.to_numpy(), counts.to_numpy(), n_classes**2).astype(float).reshape(n_classes, n_classes)
 
-    parts = shards.mapInArrow(add_up, "totals binary").collect()
-    return sum((np.frombuffer(part.totals) for part in parts), np.zeros(n_classes**2)).reshape(n_classes, n_classes)
 
+def _moves(shards: DataFrame, n_shards: int, common: np.ndarray, totals: np.ndarray, turn: int) -> DataFrame:
+    """Each `word` that is tried in this round and finds a `best` class other than its own."""
 
-def _exchange_round(shards: DataFrame, n_shards: int, classes: np.ndarray, totals: np.ndarray, turn: int) -> np.ndarray:
     def try_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, after, before, doubled in _contexts(batches, classes, len(totals)):
-            own_totals = totals.copy()
-            due = np.flatnonzero((words > 0) & (words // n_shards % ROUNDS_PER_SWEEP == turn))
-            moves = [move_to_best_class(own_totals, classes[words[i]], after[i], before[i], doubled[i]) for i in due]
-            yield pa.record_batch({"word": words[due], "best": pa.array(moves, pa.int32())})
-
-    moves = shards.mapInArrow(try_words, "word int, best int").toArrow()
-    updated = classes.copy()
-    updated[moves["word"].to_numpy()] = moves["best"].to_numpy()
-    return updated
+        for shard in _Shard.each(batches, common, len(totals)):
+            due = (shard.words > 0) & ((shard.words // n_shards - turn) % ROUNDS_PER_SWEEP == 0)
+            facts = [shard.classes, *map(shard.neighbours_by_class, SIDES), shard.doubled]
+            own_totals, tried = totals.copy(), zip(*(values[due] for values in facts))
+            best = np.array([move_to_best_class(own_totals, *word) for word in tried], np.int64)
+            yield pa.record_batch({"word": shard.words[due], "best": best}).filter(best != shard.classes[due])
+
+    return shards.mapInArrow(try_words, "word long, best long")
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

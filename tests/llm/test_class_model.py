@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from basketlift.llm import exchange, packed_counts
 from basketlift.llm.class_model import MIN_OWN_COUNT, N_ENDINGS, ClassModel
 from basketlift.llm.exchange import log_likelihood, move_to_best_class
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCS, lower_ascii, prose, words_of
 
 # A made-up grammar: each sentence has one word of each kind, in this order.
@@ -25,8 +27,13 @@ def tokens_of(text: str | None) -> list[str]:
     return [*words_of(lower_ascii(text)), ""]
 
 
+def units_of(model: ClassModel, words: list[str]) -> np.ndarray:
+    reading = model.lexicon.read(pa.array(words))
+    return np.array(list(map(dict(zip(reading.tokens.vocabulary.to_pylist(), reading.units)).get, words)))
+
+
 def classes_of(model: ClassModel, words: list[str]) -> dict[str, int]:
-    return dict(zip(words, model.classes[model.lexicon.look_up(pa.array(words))[0]]))
+    return dict(zip(words, model.classes[units_of(model, words)]))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +45,7 @@ def training() -> list[str | None]:
 @pytest.fixture(scope="module")
 def model(spark, training) -> ClassModel:
     docs = spark.createDataFrame(list(enumerate(training)), DOCS)
-    return ClassModel.fit(docs, n_classes=5, own_units=12, lexicon_size=15)
+    return ClassModel.fit(docs, n_classes=5)
 
 
 def test_the_kinds_of_words_become_the_classes(model):
@@ -50,8 +57,8 @@ def test_every_frequent_word_is_clustered_by_itself(spark):
     # Made-up words with one ending, so many that a pair of their numbers needs more than 32 bits.
     n_words = 66_000
     docs = spark.range(n_words).selectExpr(f"repeat(concat(id, 'ing '), {MIN_OWN_COUNT} - int(id = 0)) AS text")
-    model = ClassModel.fit(docs, n_classes=4, sweeps=1, lexicon_size=15)
-    units, _ = model.lexicon.look_up(pa.array([f"{number}ing" for number in range(n_words)]))
+    model = ClassModel.fit(docs, n_classes=4, sweeps=1)
+    units = units_of(model, [f"{number}ing" for number in range(n_words)])
     assert len(set(units)) == n_words and units[0] <= N_ENDINGS < units[1:].min()
     assert model.n_tokens == n_words * (MIN_OWN_COUNT + 1) - 1
     assert set(model.classes[units]) == {1, 2, 3}
@@ -80,6 +87,30 @@ def test_scores_follow_from_plain_counts(table, model, training):
         assert row.perplexity == pytest.approx(10 ** (-score / len(text)))
 
 
+def test_words_beyond_the_lexicon_get_the_same_classes_and_scores_by_joins(table, monkeypatch):
+    monkeypatch.setattr(exchange, "MIN_SHARDS", 3)
+    dice = random.Random(0)
+    texts = [*(prose(dice, 80) for _ in range(150)), "ka ka ka", "", None]
+    docs = table(DOCS, *enumerate(texts), (0, texts[0])).coalesce(2)
+    whole, small = (ClassModel.fit(docs, n_classes=6, sweeps=1, lexicon_size=size) for size in (1000, 7))
+    assert len(small.lexicon.hashes) == 8 and small.other_classes.count() == len(whole.lexicon.hashes) - 8 > 40
+    assert_same_rows(small.score(docs), whole.score(docs))
+
+
+def test_packed_counts_keep_keys_and_counts_of_any_width():
+    keys, counts = np.array([0, 3, 2**40, 2**62]), np.array([1, 2**33, 255, 256])
+    rows = packed_counts.pack_counts(keys, counts, np.array([7, 300, 7, 7]))
+    gaps, totals = ([packed_counts.from_bytes(cell) for cell in rows[name]] for name in ("gaps", "counts"))
+    assert [own.cumsum().tolist() for own in gaps] == [[0, 2**40, 2**62], [3]]
+    assert [own.tolist() for own in totals] == [[1, 255, 256], [2**33]] and rows["part"].to_pylist() == [7, 300]
+
+
+def test_of_equally_good_classes_the_smallest_wins():
+    totals, after_the_end = np.zeros((4, 4)), np.array([5.0, 0, 0, 0])
+    totals[0, 3] = totals[3, 0] = 5
+    assert move_to_best_class(totals, 3, after_the_end, after_the_end, 0) == 1
+
+
 def test_word_order_matters_on_unseen_text(table, model):
     fluent = sentences(random.Random(1), 30)
     scrambled = " ".join(random.Random(2).sample(fluent.split(), 90))
