@@ -9,6 +9,10 @@ class MissingColumnsError(InputError):
     """A table lacks columns that the job needs."""
 
 
+class AmbiguousDatesError(InputError):
+    """A file's dates make as much sense with the day first as with the month first."""
+
+
 class EmptyHistoryError(InputError):
     """No client has a purchase before the cutoff."""
 

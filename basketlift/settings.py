@@ -13,6 +13,12 @@ from pyspark.sql.types import StructField, StructType
 from basketlift.errors import InputError
 from basketlift.functions.time_layouts import TimeLayout
 
+# Unless the settings say otherwise, stored tables get a bucket for this many card holders, and at least this many.
+CLIENTS_PER_BUCKET, MIN_CLIENT_BUCKETS = 50_000, 8
+
+# What may become of a CSV file whose dates make as much sense with the day first as with the month first.
+REFUSE, MONTH_FIRST = "refuse", "month_first"
+
 
 @dataclass(frozen=True)
 class ColumnNames:
@@ -59,7 +65,7 @@ class ColumnNames:
 
 @dataclass(frozen=True)
 class FileNames:
-    """Where each raw table lies in the input folder. The suffix `.parquet` or `.csv` may be left out."""
+    """Where each raw table lies: in the input folder, or at a full path. `.parquet` or `.csv` may be left out."""
 
     clients: str = "loyalty_clients"
     products: str = "products"
@@ -78,10 +84,14 @@ class Settings:
         windows: Look-backs in days; each adds a spend, a receipt and a product feature.
         cutoff: Start of the campaign as wall-clock time. If unset, it is inferred from the newest card.
         multiline_csv: Whether quoted CSV cells may hold line breaks. Such files cannot be split between tasks.
-        time_layouts: How times are written in CSV, in the order in which the layouts are tried. If empty, as in ISO.
+        time_layouts: How times are written in CSV, in the order in which the layouts are tried. If empty, the raw
+            tables' layouts are inferred per file and column.
+        ambiguous_dates: Whether to 'refuse' a file whose inferred dates could be either, or read them 'month_first'.
         time_zone: The zone whose clocks give the time of day where Parquet tables hold instants.
         solver: How response models are fitted, 'newton' or 'lbfgs'; see `models.logistic`.
         keep_versions: How many versions of a table that is updated batch by batch stay readable.
+        client_buckets: Into how many buckets new stored state and client tables are dealt. If unset, one for
+            every 50,000 card holders.
     """
 
     columns: ColumnNames = ColumnNames()
@@ -93,6 +103,8 @@ class Settings:
     time_zone: str = "UTC"
     solver: str = "newton"
     keep_versions: int = 16
+    ambiguous_dates: str = REFUSE
+    client_buckets: int | None = None
 
     def __post_init__(self) -> None:
         whole_days = all(isinstance(days, int) and days >= 0 for days in self.windows)
@@ -104,6 +116,10 @@ class Settings:
             raise InputError(f"there is no time zone {self.time_zone!r}; name one like 'Europe/Paris'")
         if self.keep_versions < 1:
             raise InputError("at least the newest version of a table must be kept")
+        if self.ambiguous_dates not in (REFUSE, MONTH_FIRST):
+            raise InputError(f"ambiguous_dates must be {REFUSE!r} or {MONTH_FIRST!r}, not {self.ambiguous_dates!r}")
+        if self.client_buckets is not None and self.client_buckets < 1:
+            raise InputError("there must be at least one bucket of clients")
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlift.errors import InputError
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder in which something lies, and its name there."""
+    _, location = locate(spark, qualified(spark, path))
+    if location.isRoot():
+        raise InputError(f"{path} is the top of its file system; name a folder within it")
+    return location.getParent().toString(), location.getName()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
@@ -68,9 +90,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small file that appears complete or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    file_system, location = locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
-        raise FileExistsError(f"could not create {path}; is another job writing to the same folder?")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet."""
+    file_system, location = locate(spark, target)
+    if not file_system.exists(location.getParent()):
+        file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise FileExistsError(f"could not create {target}; is another job writing to the same folder?")
 
 
 def replace_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,4 +1,4 @@
-"""Writing results. Every sink replaces the result of an earlier run."""
+"""Writing results. Every sink replaces the result of an earlier run, but only once its own is complete."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from basketlift.session import concurrently
 from basketlift.sources.files import child
+from basketlift.sources.staging import Release, published
 
 # A report and the order of its rows.
 Report = tuple[DataFrame, Sequence[Column | str]]
@@ -22,30 +23,59 @@ WRITTEN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Write a table as Parquet and return the written rows."""
-    table.write.mode("overwrite").parquet(path)
+    with Release(table.sparkSession) as release:
+        table.write.parquet(release.draft(path))
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a table of any size as a folder of headed CSV files and return the written rows."""
-    writer = table.write.mode("overwrite").options(timestampNTZFormat=WRITTEN_TIME_FORMAT, **CSV_DIALECT)
-    writer.csv(path)
+    with Release(table.sparkSession) as release:
+        save_csv(table, release.draft(path))
     return read_written_csv(table.sparkSession, path, table.schema)
 
 
 def write_report(report: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
     """Write a report for people to read, with a row per table, column, arm or bin, as one ordered CSV file."""
-    return write_csv(report.repartition(1).sortWithinPartitions(*order), path)
+    return write_csv(in_one_file(report, order), path)
+
+
+def write_together(
+    spark: SparkSession,
+    folder: str,
+    parquet: Mapping[str, DataFrame] | None = None,
+    csv: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Write tables into folders of their names, all at the same time, and return the written rows by name.
+
+    If one of them fails, none replaces its predecessor. A table may be computed from any of those predecessors.
+    """
+    parquet, csv = parquet or {}, csv or {}
+    with Release(spark) as release:
+        writes = [partial(rows.write.parquet, release.draft(child(folder, name))) for name, rows in parquet.items()]
+        writes += [partial(save_csv, rows, release.draft(child(folder, name))) for name, rows in csv.items()]
+        concurrently(spark, writes)
+    written = {name: spark.read.schema(rows.schema).parquet(child(folder, name)) for name, rows in parquet.items()}
+    return written | {name: read_written_csv(spark, child(folder, name), rows.schema) for name, rows in csv.items()}
 
 
 def publish(spark: SparkSession, reports: Mapping[str, Report], report_dir: str) -> dict[str, DataFrame]:
-    """Write each report into a folder of its name, all at the same time, and return the written rows by name."""
-    writes = [partial(write_report, rows, child(report_dir, name), order) for name, (rows, order) in reports.items()]
-    return dict(zip(reports, concurrently(spark, writes)))
+    """Write reports together, each as one ordered CSV file, and return the written rows by name."""
+    return write_together(spark, report_dir, csv={name: in_one_file(*report) for name, report in reports.items()})
+
+
+def in_one_file(report: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """A small report, arranged to be written as a single ordered file."""
+    return report.repartition(1).sortWithinPartitions(*order)
+
+
+def save_csv(table: DataFrame, new_folder: str) -> None:
+    """Write headed CSV files to a folder that does not exist yet, such as the draft of a `Release`."""
+    table.write.options(timestampNTZFormat=WRITTEN_TIME_FORMAT, **CSV_DIALECT).csv(new_folder)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the output of `write_csv` back exactly: empty text stays apart from null, and line breaks survive."""
     reader = spark.read.schema(schema).options(timestampNTZFormat=WRITTEN_TIME_FORMAT, **CSV_DIALECT)
     # Unquoted empty cells are null in any case. With a null marker that never occurs, quoted ones stay empty text.
-    return reader.csv(path, nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")
+    return reader.csv(published(spark, path), nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")

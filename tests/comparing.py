@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """A folder of headed CSV files, as a tool other than Spark reads it."""
+    return pd.concat(pd.read_csv(part, dtype={"client_id": str}) for part in sorted(folder.glob("*.csv")))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, atol: float = 1e-9) -> None:
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 
 from basketlift.functions.frames import small_table
 from basketlift.session import get_session
@@ -76,6 +79,42 @@ def spark_settings(spark):
     return changed
 
 
+@pytest.fixture
+def plan_of(capsys, spark_settings):
+    """Gives a DataFrame's physical plan as text, with nothing abbreviated."""
+
+    def explain(table: DataFrame) -> str:
+        with spark_settings({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000}):
+            table.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def metered(spark):
+    """Adds up the task metrics of all jobs that run inside a `with` block."""
+    context = spark.sparkContext
+
+    @contextmanager
+    def meter():
+        tag, totals = uuid.uuid4().hex, SimpleNamespace()
+        context.setJobGroup(tag, "metered")
+        try:
+            yield totals
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        numbers = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+        totals.rows_read = sum(stage.inputRecords() for stage in stages)
+        totals.bytes_read = sum(stage.inputBytes() for stage in stages)
+        totals.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+    return meter
+
+
 @pytest.fixture
 def lose_executor_data(spark):
     """Drops everything that executors hold: shuffle output and cached blocks."""

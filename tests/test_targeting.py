@@ -10,11 +10,7 @@ from basketlift.jobs.targeting import target_campaign
 from basketlift.models.uplift import UpliftModel
 from basketlift.plans.features_sql import FEATURE_STORE
 from tests import brute_force
-from tests.comparing import run_sql
-
-
-def read_csv(folder) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(part, dtype={"client_id": str}) for part in folder.glob("*.csv"))
+from tests.comparing import read_csv_folder, run_sql
 
 
 def test_the_contact_list_ends_where_the_out_of_fold_curve_peaks(spark, sample_dir, tmp_path):
@@ -40,9 +36,9 @@ def test_the_contact_list_ends_where_the_out_of_fold_curve_peaks(spark, sample_d
     for rows in (held_out, to_contact):
         assert rows["rank"].tolist() == list(range(1, len(rows) + 1))
         assert rows.selected.equals(rows["rank"] * len(train) <= n_best * len(rows))
-    listed = read_csv(tmp_path / "contact_list").sort_values("rank")
+    listed = read_csv_folder(tmp_path / "contact_list").sort_values("rank")
     assert listed.client_id.tolist() == to_contact.client_id[to_contact.selected].tolist()
-    assert read_csv(tmp_path / "contact_share").contact_share.tolist() == pytest.approx([n_best / len(train)])
+    assert read_csv_folder(tmp_path / "contact_share").contact_share.tolist() == pytest.approx([n_best / len(train)])
 
 
 def test_each_arm_is_calibrated_on_its_own_models_probabilities(table, tmp_path):
@@ -56,4 +52,4 @@ def test_each_arm_is_calibrated_on_its_own_models_probabilities(table, tmp_path)
         ("t02", 1, 0, 0, 0.75, 2, 2, 0.5, 0.5, 0),
         ("t03", 1, 1, 0, 0.25, 2, 2, 0.5, 0.5, 0),
     ]
-    assert read_csv(tmp_path / "calibration").decile.tolist() == [1, *range(1, 11)]
+    assert read_csv_folder(tmp_path / "calibration").decile.tolist() == [1, *range(1, 11)]
