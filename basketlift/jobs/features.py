@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,10 @@ from basketlift.functions.dates import wall_clock
 from basketlift.functions.frames import collect_small, union_all
 from basketlift.operators.backfill import feature_snapshots
 from basketlift.operators.feature_store import SPLITS, split_rows
-from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.files import child
-from basketlift.sources.sinks import write_parquet
+from basketlift.sources.sinks import write_parquet, write_together
+from basketlift.sources.staging import published
 
 FULL = "full"
 SNAPSHOTS = "feature_snapshots"
@@ -27,14 +26,14 @@ SNAPSHOTS = "feature_snapshots"
 
 def features_path(feature_dir: str, part: str = FULL) -> str:
     """Where the whole store ('full') or one of its splits ('train', 'test') lies."""
-    return child(feature_dir, f"{part}_features")
+    return child(feature_dir, _table_name(part))
 
 
 def read_features(
     spark: SparkSession, feature_dir: str, part: str = FULL, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """A stored feature table, under the standard column names."""
-    return settings.columns.to_standard(spark.read.parquet(features_path(feature_dir, part)))
+    return settings.columns.to_standard(spark.read.parquet(published(spark, features_path(feature_dir, part))))
 
 
 def write_features(
@@ -69,15 +68,17 @@ def split_feature_store(spark: SparkSession, feature_dir: str, settings: Setting
 
 
 def write_splits(store: DataFrame, feature_dir: str, settings: Settings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
-    """Store each split of a feature store, and return the stored rows by split."""
-    writes = [partial(write_features, split_rows(store, split), feature_dir, split, settings) for split in SPLITS]
-    return dict(zip(SPLITS, concurrently(store.sparkSession, writes)))
+    """Store both splits of a feature store or neither, and return the stored rows by split."""
+    tables = {_table_name(split): settings.columns.to_own(split_rows(store, split)) for split in SPLITS}
+    written = write_together(store.sparkSession, feature_dir, parquet=tables)
+    return {split: settings.columns.to_standard(written[_table_name(split)]) for split in SPLITS}
 
 
 def backfill_features(campaign: Campaign, cutoffs: Sequence[datetime], feature_dir: str) -> DataFrame:
     """Write a snapshot per cutoff into a table partitioned by `as_of`, and return them. Other snapshots stay."""
     names, path = campaign.settings.columns, child(feature_dir, SNAPSHOTS)
-    snapshots = names.to_own(feature_snapshots(campaign.raw.purchases, cutoffs))
+    purchases = campaign.raw.purchases_until(max(cutoffs)) if cutoffs else campaign.raw.purchases
+    snapshots = names.to_own(feature_snapshots(purchases, cutoffs))
     snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
 
     # A dynamic overwrite leaves out partitions without rows, where an earlier run's snapshot would live on.
@@ -88,3 +89,7 @@ def backfill_features(campaign: Campaign, cutoffs: Sequence[datetime], feature_d
 
     stored = campaign.spark.read.schema(snapshots.schema).parquet(path).to(snapshots.schema.toNullable())
     return names.to_standard(stored.where(F.col("as_of").isin(*map(wall_clock, cutoffs))))
+
+
+def _table_name(part: str) -> str:
+    return f"{part}_features"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from functools import cached_property, partial
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -12,20 +13,25 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
-from basketlift.errors import InputError
+from basketlift.errors import AmbiguousDatesError, InputError
 from basketlift.functions.columns import column
 from basketlift.functions.csv_text import null_if_missing, parse_cell
 from basketlift.functions.dates import local_time
-from basketlift.functions.frames import require_columns
+from basketlift.functions.frames import collect_small, require_columns
 from basketlift.functions.time_layouts import ISO_TIME
 from basketlift.session import concurrently
-from basketlift.settings import DEFAULT_SETTINGS, Settings
+from basketlift.settings import DEFAULT_SETTINGS, REFUSE, Settings
 from basketlift.sources import files, schemas
+from basketlift.sources.daily_log import days_before, is_laid_out_by_day
 from basketlift.sources.scratch import materialize_columnar
 from basketlift.sources.sinks import CSV_DIALECT
+from basketlift.sources.time_inference import ANY_WIDTH
 
 logger = logging.getLogger(__name__)
 
+# While a table's time layouts are inferred, this column tells from which file a row comes.
+FILE_COLUMN = "_source_file"
+
 
 class Declaration(NamedTuple):
     """A raw table's columns, those it cannot do without, and whether further columns are of interest."""
@@ -57,6 +63,10 @@ class RawTables:
 
     A table with text to parse, as in CSV, is parsed into Parquet once. Cells that cannot be read as their type
     become null; they are logged as a warning, and counted in `unreadable` by role and column.
+
+    Unless the settings name time layouts, those of the time columns are inferred per file, as `time_inference`
+    describes, and `inferred_layouts` has the votes by role. A file that leaves the order of day and month open
+    raises `AmbiguousDatesError`, or is read month first with a warning if the settings say so.
     """
 
     def __init__(
@@ -72,6 +82,7 @@ class RawTables:
         self._given = dict(given or {})
         self._opened: dict[str, DataFrame] = {}
         self.unreadable: dict[str, dict[str, int]] = {}
+        self.inferred_layouts: dict[str, DataFrame] = {}
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -95,17 +106,22 @@ class RawTables:
 
     def standard(self, role: str) -> DataFrame:
         """A table under the standard column names: the declared columns first, then any others."""
-        table = self.as_delivered(role)
-        own_name = self.settings.columns.own_name
-        declared = [name for name in DECLARATIONS[role].schema.names if own_name(name) in table.columns]
-        taken = {*declared, *map(own_name, declared)}
-        extra = [column(name) for name in table.columns if name not in taken]
-        return table.select(*(column(own_name(name)).alias(name) for name in declared), *extra)
+        return self._renamed(role, self.as_delivered(role))
+
+    def purchases_until(self, cutoff: datetime) -> DataFrame:
+        """The purchases for a job that needs none from the cutoff on. The job must still filter them by time.
+
+        Of a log that is laid out by day, the folders of later days and of lines without a time are left out.
+        """
+        role = "purchases"
+        if role in self._given or not is_laid_out_by_day(self.spark, self.path(role)):
+            return self.purchases
+        return self._renamed(role, self._typed(role, self._untyped(role).where(days_before(cutoff))))
 
     def as_delivered(self, role: str) -> DataFrame:
         """A table in its declared types, under its own column names and in its own column order."""
         if role not in self._opened:
-            self._opened[role] = self._open(role)
+            self._opened[role] = self._typed(role, self._untyped(role))
         return self._opened[role]
 
     def open_all(self, roles: Iterable[str]) -> dict[str, DataFrame]:
@@ -119,13 +135,21 @@ class RawTables:
         """Raise unless the tables are there and have their required columns. No rows are parsed."""
         concurrently(self.spark, [partial(self._untyped, role) for role in roles])
 
+    def has(self, role: str) -> bool:
+        """Whether there is such a table."""
+        return role in self._given or any(files.exists(self.spark, path) for path in self._possible_paths(role))
+
     def path(self, role: str) -> str:
         """The file or folder that holds a table."""
-        stem = files.child(self.folder, self._file_name(role))
-        for path in (f"{stem}.parquet", f"{stem}.csv", stem):
+        for path in self._possible_paths(role):
             if files.exists(self.spark, path):
                 return path
-        raise InputError(f"the {role} table was not found: there is no {stem}, with or without .parquet or .csv")
+        raise InputError(f"the {role} table was not found: there is no {path}, with or without .parquet or .csv")
+
+    def _possible_paths(self, role: str) -> list[str]:
+        name = self._file_name(role)
+        stem = name if name.startswith("/") or ":/" in name else files.child(self.folder, name)
+        return [f"{stem}.parquet", f"{stem}.csv", stem]
 
     def _file_name(self, role: str) -> str:
         return getattr(self.settings.files, role)
@@ -143,28 +167,63 @@ class RawTables:
         require_columns(table, map(self.settings.columns.own_name, DECLARATIONS[role].required), f"the {role} table")
         return table
 
-    def _open(self, role: str) -> DataFrame:
-        declaration, table, from_csv = DECLARATIONS[role], self._untyped(role), self._is_csv(role)
+    def _renamed(self, role: str, table: DataFrame) -> DataFrame:
+        own_name = self.settings.columns.own_name
+        declared = [name for name in DECLARATIONS[role].schema.names if own_name(name) in table.columns]
+        taken = {*declared, *map(own_name, declared)}
+        extra = [column(name) for name in table.columns if name not in taken]
+        return table.select(*(column(own_name(name)).alias(name) for name in declared), *extra)
+
+    def _typed(self, role: str, table: DataFrame) -> DataFrame:
+        declaration = DECLARATIONS[role]
         types = {field.name: field.dataType for field in self.settings.columns.own_schema(declaration.schema)}
         kept = [field for field in table.schema if field.name in types or declaration.keeps_extra_columns]
-        if from_csv:
+        if self._is_csv(role):
             table = table.select(*(null_if_missing(column(field.name)).alias(field.name) for field in kept))
             types |= _numbers_among(table, [field.name for field in kept if field.name not in types])
         types = {field.name: field.dataType for field in kept} | types
-        typed = [typed_column(field, types[field.name], self.settings) for field in kept]
+        typed = {field.name: typed_column(field, types[field.name], self.settings) for field in kept}
         parsed = [field.name for field in kept if field.dataType == StringType() != types[field.name]]
-        return self._parse_once(role, table, typed, parsed) if parsed else table.select(*typed)
+        undecided = [name for name in parsed if types[name] == schemas.TIME and not self.settings.time_layouts]
+        if not undecided:
+            return self._parse_once(role, table, typed.values(), parsed) if parsed else table.select(*typed.values())
 
-    def _parse_once(self, role: str, texts: DataFrame, typed: list[Column], parsed: list[str]) -> DataFrame:
+        typed |= {name: ANY_WIDTH.readings(column(name)).alias(name) for name in undecided}
+        source = F.lit(f"the {role} table") if role in self._given else F.col("_metadata.file_path")
+        stored = self._parse_once(role, table, [*typed.values(), source.alias(FILE_COLUMN)], parsed)
+        return ANY_WIDTH.settle(stored, undecided, self._vote(role, stored, undecided), FILE_COLUMN).drop(FILE_COLUMN)
+
+    def _parse_once(self, role: str, texts: DataFrame, typed: Iterable[Column], parsed: list[str]) -> DataFrame:
         """Store the typed table, and count on the way the cells that had a value before parsing but none after."""
-        before, after, counts = Observation(), Observation(), [F.count(column(name)).alias(name) for name in parsed]
-        table = materialize_columnar(texts.observe(before, *counts).select(*typed).observe(after, *counts))
-        written, read = before.get, after.get
-        self.unreadable[role] = {name: written[name] - read[name] for name in parsed if written[name] > read[name]}
-        if self.unreadable[role]:
-            logger.warning("the %s table has unreadable cells, which count as missing: %s", role, self.unreadable[role])
+        written = {name: f"_has_text_{number}" for number, name in enumerate(parsed)}
+        marked = texts.select(*typed, *(column(name).isNotNull().alias(mark) for name, mark in written.items()))
+        lost = [F.count_if(F.col(mark) & column(name).isNull()).alias(name) for name, mark in written.items()]
+        seen = Observation()
+        table = materialize_columnar(marked.observe(seen, *lost).drop(*written.values()))
+        self._note_unreadable(role, seen.get)
         return table
 
+    def _vote(self, role: str, stored: DataFrame, names: list[str]) -> DataFrame:
+        """The layout of each file's time columns, checked for ambiguous dates."""
+        votes = materialize_columnar(ANY_WIDTH.vote(stored, names, FILE_COLUMN))
+        self.inferred_layouts[role] = votes.withColumnRenamed(FILE_COLUMN, "file")
+        disputed = F.when(F.col("ambiguous"), F.col(FILE_COLUMN))
+        totals = votes.groupBy("column_name").agg(F.sum("unreadable"), F.count(disputed), F.min(disputed))
+        for name, n_unreadable, n_disputed, example in collect_small(totals, "time columns"):
+            if n_disputed:
+                problem = f"day and month of {name} cannot be told apart in {n_disputed} file(s), such as {example}"
+                if self.settings.ambiguous_dates == REFUSE:
+                    raise AmbiguousDatesError(f"{problem}; set time_layouts, or ambiguous_dates to 'month_first'")
+                logger.warning("%s; the month is taken to come first", problem)
+            self._note_unreadable(role, {name: n_unreadable})
+        return votes
+
+    def _note_unreadable(self, role: str, counts: Mapping[str, int]) -> None:
+        found = {name: count for name, count in counts.items() if count}
+        self.unreadable[role] = self.unreadable.get(role, {}) | found
+        if found:
+            logger.warning("the %s table has unreadable cells, which count as missing: %s", role, found)
+
 
 def typed_column(field: StructField, declared: DataType, settings: Settings) -> Column:
     """A column in its declared type, with null for every kind of missing or unreadable value."""

@@ -7,20 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from basketlift.functions.columns import column, or_zero
+from basketlift.functions.columns import or_zero
+from basketlift.functions.frames import collect_small
 from basketlift.functions.time_layouts import PLAIN_TIME
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
-from basketlift.sources.csv_files import FILE_SCHEMA, CsvFiles, read_lines, zero_byte_files
+from basketlift.sources.csv_files import FILE_SCHEMA, CsvFiles, zero_byte_files
+from basketlift.sources.daily_log import DAY_COLUMN, dealt_by_day
 from basketlift.sources.files import child
 from basketlift.sources.schemas import PURCHASES
 from basketlift.streaming.runner import append_batch, file_reader, read_appended, start_query
 
+# A backlog is worked off in batches of this many files, which delays files but drops none.
+FILES_PER_BATCH = 10_000
+# The columns of Spark's source of whole files. It opens no file unless the content is selected.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class PurchaseCsvStream:
     """Types the records of each new file in `landing_dir` and appends them to a Parquet table laid out by day.
 
-    Files must be moved into the landing folder complete, and each name is loaded once.
+    Files must be moved into the landing folder complete, and each name is loaded once. The stream itself carries
+    only the files' paths, so that a batch can read their headers first and their bodies once.
     """
 
     def __init__(
@@ -35,8 +43,9 @@ class PurchaseCsvStream:
 
     def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Start or resume loading."""
-        lines = read_lines(file_reader(self._spark, files_per_batch), self._landing_dir)
-        return start_query(lines, self._load, self._records, every)
+        reader = file_reader(self._spark, files_per_batch or FILES_PER_BATCH)
+        arrivals = reader.load(self._landing_dir, format="binaryFile", schema=FILE_LISTING).select("path")
+        return start_query(arrivals, self._load, self._records, every)
 
     def read(self) -> DataFrame:
         """All loaded records, with their `file_name` and `purchase_date`."""
@@ -61,16 +70,14 @@ class PurchaseCsvStream:
             )
         )
 
-    def _load(self, lines: DataFrame, batch_id: int) -> None:
-        with CsvFiles.from_batch(lines, self._names.own_schema(PURCHASES)) as delivery:
-            time = column(self._names.transaction_datetime)
-            dated = delivery.typed_records(self._time_layouts).withColumn("purchase_date", time.cast("date"))
-            # Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
-            by_day = dated.hint("rebalance", "purchase_date")
+    def _load(self, arrivals: DataFrame, batch_id: int) -> None:
+        paths = [row.path for row in collect_small(arrivals, "files in one batch")]
+        with CsvFiles.from_paths(self._spark, paths, self._names.own_schema(PURCHASES)) as delivery:
+            by_day = dealt_by_day(delivery.typed_records(self._time_layouts), self._names.transaction_datetime)
             concurrently(
                 self._spark,
                 [
-                    lambda: append_batch(by_day, batch_id, self._records, ["purchase_date"]),
+                    lambda: append_batch(by_day, batch_id, self._records, [DAY_COLUMN]),
                     lambda: append_batch(delivery.rejected(), batch_id, self._rejected),
                 ],
             )

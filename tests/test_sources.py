@@ -143,13 +143,13 @@ def test_a_delivery_is_read_by_each_files_own_header(spark, landing_dir, tmp_pat
     }
 
 
-def test_files_cut_into_many_splits_read_like_whole_files(spark, table, landing_dir, spark_settings):
+def test_files_cut_into_many_splits_read_like_whole_files(spark, table, landing_dir, tmp_path, spark_settings):
     whole = CsvFiles.from_contents(table(FILE_TABLE, *PURCHASE_FILES.items()), schemas.PURCHASES)
     with spark_settings({"spark.sql.files.maxPartitionBytes": 150}):
         split = CsvFiles.from_folder(spark, landing_dir, schemas.PURCHASES)
     with spark_settings({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_same_rows(split.typed_records(), whole.typed_records())
-        assert_same_rows(split.files, whole.files)
+        assert_same_rows(validate_csv(split, f"{tmp_path}/split"), validate_csv(whole, f"{tmp_path}/whole"))
 
 
 def test_compressed_files_and_byte_order_marks_are_read(spark, tmp_path):
