@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property, partial
@@ -13,8 +14,9 @@ from basketlift.operators.experiment import experiment_frame
 from basketlift.operators.feature_store import ROW_COLUMNS, attach_features, campaign_clients, fill_gaps
 from basketlift.operators.purchase_features import MIX_FEATURES, purchase_feature_names, purchase_features
 from basketlift.operators.purchase_lines import require_history, require_unique_products
+from basketlift.operators.purchase_state import PurchaseState
 from basketlift.session import concurrently
-from basketlift.settings import DEFAULT_SETTINGS, Settings
+from basketlift.settings import CLIENTS_PER_BUCKET, DEFAULT_SETTINGS, MIN_CLIENT_BUCKETS, Settings
 from basketlift.sources.tables import CAMPAIGN_TABLES, RawTables
 
 
@@ -46,6 +48,22 @@ class Campaign:
         require_unique_products(self.raw.products)
         return self.raw.products
 
+    @cached_property
+    def past_purchases(self) -> DataFrame:
+        """The purchase log as far as features need it: where it is laid out by day, later days are not opened."""
+        return self.raw.purchases_until(self.cutoff)
+
+    @cached_property
+    def client_buckets(self) -> int:
+        """Into how many buckets new stored tables deal the clients."""
+        chosen = self.settings.client_buckets
+        return chosen or max(MIN_CLIENT_BUCKETS, math.ceil(self.raw.clients.count() / CLIENTS_PER_BUCKET))
+
+    def purchase_state(self, folder: str) -> PurchaseState:
+        """The lasting tallies in a folder, for this campaign's cutoff and look-backs."""
+        windows, keep_versions = self.settings.windows, self.settings.keep_versions
+        return PurchaseState(self.spark, folder, self.cutoff, windows, keep_versions, self.client_buckets)
+
     def client_features(self) -> DataFrame:
         """Tenure, age and gender features of every card holder."""
         return client_features(self.raw.clients, self.cutoff)
@@ -55,7 +73,7 @@ class Campaign:
 
         Without names this is the full set, meant for storing, and there must be some history.
         """
-        purchases, cutoff = self.raw.purchases, self.cutoff
+        purchases, cutoff = self.past_purchases, self.cutoff
         if names is None:
             concurrently(self.spark, [partial(require_history, purchases, cutoff), lambda: self.catalogue])
         products = self.catalogue if names is None or set(names) & set(MIX_FEATURES) else None

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.campaign import Campaign
 from basketlift.errors import InputError
-from basketlift.functions.frames import collect_small
+from basketlift.functions.frames import collect_small, small_table
 from basketlift.jobs.live_features import LiveFeatures
-from basketlift.operators.purchase_state import PurchaseState
 from basketlift.sources.files import child
+from basketlift.sources.sinks import read_written_csv, write_report
 
 logger = logging.getLogger(__name__)
 
+THRESHOLD_HISTORY = "threshold_history"
+HISTORY_SCHEMA = "delivery_date date, segment string, n_clients bigint, threshold double"
+
 
 class PurchaseFeatureTable:
     """The purchase features of a campaign's log plus its late deliveries, stored in `folder`.
@@ -26,11 +29,8 @@ class PurchaseFeatureTable:
     """
 
     def __init__(self, campaign: Campaign, folder: str, new_catalogue: bool = False) -> None:
-        self._campaign, settings = campaign, campaign.settings
         state_dir, features_dir = child(folder, "merged_state"), child(folder, "merged_features")
-        self._state = PurchaseState(
-            campaign.spark, state_dir, campaign.cutoff, settings.windows, settings.keep_versions
-        )
+        self._campaign, self._state = campaign, campaign.purchase_state(state_dir)
         source = F.expr("CASE late_rows WHEN 0 THEN 'log' WHEN rows_cnt THEN 'late' ELSE 'both' END")
         self._features = LiveFeatures(campaign, self._state, features_dir, {"history_source": source}, new_catalogue)
 
@@ -38,21 +38,26 @@ class PurchaseFeatureTable:
         """The stored features, and whether a client's `history_source` is the 'log', 'late' lines or 'both'."""
         return self._features.read()
 
+    def thresholds(self) -> list[tuple[str, int, float | None]]:
+        """Each segment, the number of clients in the stored table, and the threshold of that segment."""
+        return self._features.thresholds()
+
     def load_log(self) -> None:
         """Write the initial table from the purchase log, unless an earlier run has."""
         if not self._state.table.has(0):
-            self._record(self._campaign.raw.purchases, version=0, deliveries=[])
+            self._record(self._campaign.past_purchases, version=0, deliveries=[])
         self._features.refresh()
 
-    def merge(self, delivery: str, lines: DataFrame) -> None:
-        """Add a delivery's lines. A delivery whose name is already known changes nothing."""
+    def merge(self, delivery: str, lines: DataFrame) -> bool:
+        """Add a delivery's lines, and tell whether it was new. One whose name is already known changes nothing."""
         self.load_log()
         head = self._state.table.head()
         if delivery in head.note["deliveries"]:
             logger.info("delivery %s is already merged", delivery)
-            return
+            return False
         self._record(lines, head.version + 1, [*head.note["deliveries"], delivery])
         self._features.refresh()
+        return True
 
     def _record(self, lines: DataFrame, version: int, deliveries: list[str]) -> None:
         tallies = self._state.tally(lines)
@@ -61,13 +66,26 @@ class PurchaseFeatureTable:
 
 
 def merge_late_purchases(campaign: Campaign, output_dir: str, new_catalogue: bool = False) -> DataFrame:
-    """Merge every new `delivery_date` of the late purchases into the stored features, oldest first; return them."""
+    """Merge every new `delivery_date` of the late purchases into the stored features, oldest first; return them.
+
+    The report `threshold_history` shows the segment thresholds that this run found, without a date, and those after
+    each delivery that it merged.
+    """
     late = campaign.raw.standard("late_purchases")
     dates = [row[0] for row in collect_small(late.select("delivery_date").distinct(), "delivery dates")]
     if None in dates:
         raise InputError("every late purchase needs a delivery_date")
     table = PurchaseFeatureTable(campaign, output_dir, new_catalogue)
     table.load_log()
+    history = [(None, *figures) for figures in table.thresholds()]
     for date in sorted(dates):
-        table.merge(date.isoformat(), late.where(F.col("delivery_date") == date))
+        if table.merge(date.isoformat(), late.where(F.col("delivery_date") == date)):
+            history += [(date, *figures) for figures in table.thresholds()]
+    report = small_table(campaign.spark, history, HISTORY_SCHEMA)
+    write_report(report, child(output_dir, THRESHOLD_HISTORY), ["delivery_date", "segment"])
     return table.read()
+
+
+def read_threshold_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The report that the last run of `merge_late_purchases` wrote."""
+    return read_written_csv(spark, child(output_dir, THRESHOLD_HISTORY), HISTORY_SCHEMA)

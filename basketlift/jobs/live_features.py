@@ -1,8 +1,9 @@
-"""Stored purchase features that follow a growing purchase state, rewriting only the clients with new lines."""
+"""Stored purchase features that follow a growing purchase state, at a cost that follows the clients with new lines."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,27 @@ from basketlift.errors import StateMismatchError
 from basketlift.operators.purchase_features import purchase_feature_names
 from basketlift.operators.purchase_lines import catalogue_fingerprint
 from basketlift.operators.purchase_state import PurchaseState
-from basketlift.operators.segments import SEGMENTS, segment_thresholds, with_segment_flags
-from basketlift.sources.scratch import temporary_copy
-from basketlift.sources.versioned import VersionedTable, newest_per_key
+from basketlift.operators.running_quantiles import ValueCounts, weighted_values, write_differences
+from basketlift.operators.segments import SEGMENT_LEVEL, SEGMENTS, segment_measures, with_segment_flags
+from basketlift.sources.bucketed import BucketedTable, Picked
+from basketlift.sources.files import child
+from basketlift.sources.versioned import Commit, newest_per_key
 
 REFRESH_COLUMN = "refresh"
+# The folder within each part for its differences in the counts of the segment measures. Readers of the part skip it.
+MEASURE_COUNTS = "_counts/segment_measures"
 
 
 class LiveFeatures:
     """The features of the clients in `state`, and any `extra` columns derived from their tallies, kept in `folder`.
 
+    Features lie in the same buckets of clients as the state. A refresh opens, in both, only the buckets of the
+    clients with new lines, and writes only those clients' rows.
+
     Any new line can move the segment thresholds, and with them anybody's flags. So the flags are not stored: each
-    commit holds the four thresholds, and reading applies them.
+    commit holds the four thresholds, and reading applies them. The thresholds come from stored counts of each
+    measure's values, in which a refresh exchanges its clients' old values for their new ones. These counts lie
+    inside the part that they describe, so both are committed, merged and expired as one.
 
     Rows written at different times must agree on the catalogue, and opening the table with another one raises
     `StateMismatchError`. With `new_catalogue`, the next refresh recomputes all clients from the tallies instead.
@@ -37,11 +47,12 @@ class LiveFeatures:
         extra: Mapping[str, Column] | None = None,
         new_catalogue: bool = False,
     ) -> None:
-        self._state, self._extra = state, dict(extra or {})
+        self._spark, self._state, self._extra = campaign.spark, state, dict(extra or {})
         self._names, self._catalogue = campaign.settings.columns, campaign.catalogue
         self._fingerprint = catalogue_fingerprint(self._catalogue)
-        merge = newest_per_key(self._names.client_id, REFRESH_COLUMN)
-        self._table = VersionedTable(campaign.spark, folder, merge, campaign.settings.keep_versions)
+        key, keep_versions = self._names.client_id, campaign.settings.keep_versions
+        self._newest = newest_per_key(key, REFRESH_COLUMN)
+        self._table = BucketedTable(self._spark, folder, self._newest, keep_versions, key, state.table.n_buckets)
         head = self._table.head()
         if head is not None and head.note["catalogue"] != self._fingerprint and not new_catalogue:
             raise StateMismatchError(
@@ -55,24 +66,47 @@ class LiveFeatures:
         flagged = with_segment_flags(self._names.to_standard(self._table.read(head)), head.note["thresholds"])
         return flagged.select("client_id", *purchase_feature_names(self._state.windows), *self._extra)
 
+    def thresholds(self) -> list[tuple[str, int, float | None]]:
+        """Each segment, the number of clients and its threshold as of the last finished refresh. No row is read."""
+        note = self._table.required_head().note
+        return [(segment, note["n_clients"], threshold) for segment, threshold in note["thresholds"].items()]
+
     def refresh(self) -> None:
         """Catch up with the state. A stop at any point leaves the table as it was."""
         state_version, head = self._state.table.required_head().version, self._table.head()
         version = 0 if head is None else head.version + 1
-
-        def note(features: DataFrame) -> dict:
-            thresholds = segment_thresholds(features)
-            return {"state_version": state_version, "catalogue": self._fingerprint, "thresholds": thresholds}
-
         if head is None or head.note["catalogue"] != self._fingerprint:
-            self._table.replace(self._rows(None, version), version, note)
+            self._table.replace(self._rows(None, version), version, partial(self._conclude, state_version, None))
         elif head.note["state_version"] < state_version:
-            # Stored ids have a known size, by which Spark decides whether to broadcast them.
-            with temporary_copy(self._state.changed_clients(head.note["state_version"])) as changed:
-                self._table.add(self._rows(changed, version), version, note)
+            with self._state.table.picking(self._state.changed_clients(head.note["state_version"])) as changed:
+                self._table.add(self._rows(changed, version), version, partial(self._conclude, state_version, changed))
 
-    def _rows(self, only: DataFrame | None, version: int) -> DataFrame:
+    def _rows(self, only: Picked | None, version: int) -> DataFrame:
         names = [name for name in purchase_feature_names(self._state.windows) if name not in SEGMENTS]
         added = self._extra | {REFRESH_COLUMN: F.lit(version)}
         clients = self._state.clients(self._catalogue, only).withColumns(added)
         return self._names.to_own(clients.select("client_id", *names, *added))
+
+    def _conclude(self, state_version: int, changed: Picked | None, draft: Commit) -> dict:
+        """Count the measures of a part that is written but not yet committed, and return the note for its commit."""
+        written = self._table.newest_part(draft).where(F.col(REFRESH_COLUMN) == draft.version)
+        changes = [weighted_values(segment_measures(written), 1)]
+        if changed is not None:
+            replaced = self._newest(self._table.unmerged_of(changed))
+            absorbed = set(self._table.required_head().parts).difference(draft.parts)
+            changes += [weighted_values(segment_measures(replaced), -1), self._counts(absorbed).differences()]
+        write_differences(changes, self._counts_folder(draft.version))
+
+        found = self._counts(draft.parts).quantile(SEGMENT_LEVEL)
+        return {
+            "state_version": state_version,
+            "catalogue": self._fingerprint,
+            "n_clients": max((quantiles.count for quantiles in found.values()), default=0),
+            "thresholds": {segment: found[segment].values[0] if segment in found else None for segment in SEGMENTS},
+        }
+
+    def _counts(self, parts: Iterable[int]) -> ValueCounts:
+        return ValueCounts(self._spark, list(map(self._counts_folder, parts)))
+
+    def _counts_folder(self, part: int) -> str:
+        return child(self._table.part_folder(part), MEASURE_COUNTS)

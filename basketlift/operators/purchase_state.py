@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from basketlift.errors import StateMismatchError
 from basketlift.operators.purchase_features import with_derived_features
 from basketlift.operators.tallies import TALLY_KEY, Tallies, merge_tallies, summarise_clients, tally_lines
-from basketlift.settings import DEFAULT_SETTINGS
+from basketlift.settings import DEFAULT_SETTINGS, MIN_CLIENT_BUCKETS
+from basketlift.sources.bucketed import BucketedTable, Picked
 from basketlift.sources.versioned import VersionedTable
 
 
@@ -21,6 +22,9 @@ class PurchaseState:
     Exact distinct counts need every receipt, product, store and day that a client has had. Each is a row of its
     own, so the state of even the heaviest card is spread over the cluster. The tallies hold for one cutoff and
     one set of look-backs; opening them with others raises `StateMismatchError`.
+
+    The rows lie in hash buckets of their client, so that a few clients are recomputed from their own buckets alone.
+    New state gets `n_buckets` of them, and existing state keeps the number that it began with.
     """
 
     def __init__(
@@ -30,12 +34,15 @@ class PurchaseState:
         cutoff: datetime,
         windows: Sequence[int],
         keep_versions: int = DEFAULT_SETTINGS.keep_versions,
+        n_buckets: int = MIN_CLIENT_BUCKETS,
     ) -> None:
         self.cutoff = cutoff
         self.windows = list(windows)
-        self.table = VersionedTable(spark, folder, merge_tallies, keep_versions)
-        self._definition = {"cutoff": cutoff.isoformat(), "windows": self.windows}
-        head = self.table.head()
+        head = VersionedTable(spark, folder).head()
+        if head is not None:
+            n_buckets = head.note["definition"].get("buckets", n_buckets)
+        self.table = BucketedTable(spark, folder, merge_tallies, keep_versions, "client_id", n_buckets, ["kind"])
+        self._definition = {"cutoff": cutoff.isoformat(), "windows": self.windows, "buckets": n_buckets}
         if head is not None and head.note["definition"] != self._definition:
             raise StateMismatchError(f"{folder} was built for {head.note['definition']}, not for {self._definition}")
 
@@ -53,14 +60,13 @@ class PurchaseState:
         days = Tallies.from_stacked(self.table.unmerged(after_version)).days
         return days.where(F.col("last_version") > after_version).select("client_id").distinct()
 
-    def clients(self, products: DataFrame | None, only: DataFrame | None = None) -> DataFrame:
-        """Every feature except the segment flags, for all clients or `only` those whose ids are given."""
+    def clients(self, products: DataFrame | None, only: Picked | None = None) -> DataFrame:
+        """Every feature except the segment flags, for all clients or `only` some that the table has picked."""
         if only is None:
             stored = self.table.read()
         else:
             # If the ids are too many to broadcast, the join shuffles by client. Dealing the rows anew afterwards
             # leaves Spark free to split the heaviest card in the join, and spreads it again for the merge.
-            picked = self.table.unmerged().join(only, "client_id", "left_semi")
-            stored = merge_tallies(picked.repartition(*TALLY_KEY))
+            stored = merge_tallies(self.table.unmerged_of(only).repartition(*TALLY_KEY))
         summary = summarise_clients(Tallies.from_stacked(stored), products, self.cutoff, self.windows)
         return with_derived_features(summary, self.cutoff)

@@ -64,9 +64,8 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float
     values = values.select(*by, "value", weight.alias("weight")).dropna(subset=[*by, "value"])
     range_schema = StructType([*values.select(*by).schema, *StructType.fromDDL(_RANGE_COLUMNS)])
 
-    magnitude = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * RESOLUTION)
     candidates = values.withColumns(
-        {"bucket": or_zero(F.signum(value) * magnitude), "skipped": F.lit(0), "total": F.lit(None).cast("long")}
+        {"bucket": logarithmic_bucket(value, RESOLUTION), "skipped": F.lit(0), "total": F.lit(None).cast("long")}
     )
     totals: dict[tuple, int] = {}
     settled: dict[tuple[tuple, int], float] = {}
@@ -90,16 +89,25 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float
             .withColumn("bucket", F.expr(f"floor((value - low) / (high - low) * {RESOLUTION})"))
         )
 
-    def interpolate(group: tuple, position: float) -> float:
-        below, above = settled[group, math.floor(position)], settled[group, math.ceil(position)]
-        return below if below == above else below + (above - below) * (position - math.floor(position))
+    def value_at(group: tuple, position: float) -> float:
+        return interpolate(settled[group, math.floor(position)], settled[group, math.ceil(position)], position)
 
     return {
-        group: Quantiles(total, tuple(interpolate(group, level * (total - 1)) for level in levels))
+        group: Quantiles(total, tuple(value_at(group, level * (total - 1)) for level in levels))
         for group, total in totals.items()
     }
 
 
+def interpolate(below: float, above: float, position: float) -> float:
+    """The value at a fractional position, from those at the whole ranks below and above it."""
+    return below if below == above else below + (above - below) * (position - math.floor(position))
+
+
+def logarithmic_bucket(value: Column, resolution: int) -> Column:
+    """A number that never falls as the value rises, and changes `resolution` times as its magnitude grows e-fold."""
+    return or_zero(F.signum(value) * F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * resolution))
+
+
 def quantile_table(values: DataFrame, by: Sequence[str], levels: dict[str, float]) -> DataFrame:
     """`exact_quantiles` as a table to join back: the keys, the count `n` and a column per named level."""
     schema = StructType([*values.select(*by).schema]).add("n", "long")

@@ -28,6 +28,11 @@ def segment_measure(segment: str) -> Column:
     return cents(feature) if feature == "total_spent" else F.col(feature)
 
 
+def segment_measures(features: DataFrame, segments: Iterable[str] = SEGMENTS) -> DataFrame:
+    """Each row's measures, in a column per segment."""
+    return features.select(*(segment_measure(segment).cast("double").alias(segment) for segment in segments))
+
+
 def segment_thresholds(
     features: DataFrame, segments: Iterable[str] = SEGMENTS, accuracy: int | None = None
 ) -> dict[str, float | None]:
@@ -36,7 +41,7 @@ def segment_thresholds(
     The percentiles are exact. With `accuracy` they are estimated in one pass, to a rank error of 1 / accuracy.
     """
     segments = list(segments)
-    measures = features.select(*(segment_measure(segment).cast("double").alias(segment) for segment in segments))
+    measures = segment_measures(features, segments)
     if accuracy is not None:
         estimates = [F.percentile_approx(segment, SEGMENT_LEVEL, accuracy).alias(segment) for segment in segments]
         return measures.agg(*estimates).first().asDict()

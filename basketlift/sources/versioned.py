@@ -25,9 +25,6 @@ COMMIT_FILE = "_commit.json"
 # How many parts of one size are merged into one of the next.
 FAN_IN = 16
 
-# What a writer wants remembered with a version, or a function that derives it from the table's new rows.
-Note = dict | Callable[[DataFrame], dict]
-
 
 class Commit(NamedTuple):
     """A version, the folders it consists of, their schema, and whatever the writer wants remembered."""
@@ -38,6 +35,10 @@ class Commit(NamedTuple):
     note: dict
 
 
+# What a writer wants remembered with a version, or a function that derives it once the new part is written.
+Note = dict | Callable[[Commit], dict]
+
+
 class VersionedTable:
     """A table in `folder`, written by one job at a time.
 
@@ -85,6 +86,14 @@ class VersionedTable:
         head = self.required_head()
         return self._read_parts(head, [part for part in head.parts if part > after_version])
 
+    def newest_part(self, commit: Commit) -> DataFrame:
+        """The rows that a commit wrote: its own, merged with those of any parts that it absorbed."""
+        return self._read_parts(commit, [commit.version])
+
+    def part_folder(self, version: int) -> str:
+        """The folder of the part that a version wrote."""
+        return files.child(self.folder, f"version-{version:010d}")
+
     def replace(self, rows: DataFrame, version: int, note: Note | None = None) -> None:
         """Make `rows` the whole table, unless the version is already committed."""
         if not self.has(version):
@@ -112,27 +121,27 @@ class VersionedTable:
         return head
 
     def _commit(self, rows: DataFrame, version: int, earlier_parts: list[int], note: Note | None) -> None:
-        rows.write.mode("overwrite").parquet(self._part(version))
+        self._write(rows, self.part_folder(version))
         commit = Commit(version, [*earlier_parts, version], rows.schema.jsonValue(), {})
-        commit = commit._replace(note=note(self.read(commit)) if callable(note) else note or {})
+        commit = commit._replace(note=note(commit) if callable(note) else note or {})
         text = json.dumps(commit._asdict())
-        files.publish_text(self.spark, files.child(self._part(version), COMMIT_FILE), text)
+        files.publish_text(self.spark, files.child(self.part_folder(version), COMMIT_FILE), text)
         files.replace_text(self.spark, files.child(self.folder, COMMIT_FILE), text)
         self._recent.append(commit)
         self._written_here.add(version)
         self._expire()
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+
     def _expire(self) -> None:
         for part in self._written_here.difference(*(commit.parts for commit in self._recent)):
-            file_system, location = files.locate(self.spark, self._part(part))
+            file_system, location = files.locate(self.spark, self.part_folder(part))
             file_system.delete(location, True)
             self._written_here.remove(part)
 
     def _read_parts(self, head: Commit, parts: list[int]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*map(self._part, parts))
-
-    def _part(self, version: int) -> str:
-        return files.child(self.folder, f"version-{version:010d}")
+        return self.spark.read.schema(StructType.fromJson(head.schema)).parquet(*map(self.part_folder, parts))
 
 
 def newest_per_key(key: str, order: str) -> Callable[[DataFrame], DataFrame]:

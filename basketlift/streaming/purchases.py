@@ -13,7 +13,6 @@ from basketlift.errors import StateMismatchError
 from basketlift.functions.columns import or_zero
 from basketlift.jobs.live_features import LiveFeatures
 from basketlift.operators.purchase_lines import client_history
-from basketlift.operators.purchase_state import PurchaseState
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources import files
 from basketlift.sources.files import child
@@ -70,11 +69,9 @@ class PurchaseFeatureStream:
     """
 
     def __init__(self, campaign: Campaign, folder: str, new_catalogue: bool = False) -> None:
-        self._folder, self._names, settings = folder, campaign.settings.columns, campaign.settings
+        self._folder, self._names = folder, campaign.settings.columns
         state_dir, features_dir = child(folder, "purchase_state"), child(folder, "live_features")
-        self._state = PurchaseState(
-            campaign.spark, state_dir, campaign.cutoff, settings.windows, settings.keep_versions
-        )
+        self._state = campaign.purchase_state(state_dir)
         self._features = LiveFeatures(campaign, self._state, features_dir, new_catalogue=new_catalogue)
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:

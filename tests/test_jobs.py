@@ -19,6 +19,7 @@ from basketlift.operators.purchase_state import PurchaseState
 from basketlift.plans.features_sql import FEATURE_STORE, FEATURES_WITH_LATE_LINES, PURCHASE_FEATURES
 from basketlift.sources import versioned
 from basketlift.sources.sinks import write_csv
+from basketlift.sources.staging import SUPERSEDED
 from basketlift.sources.tables import CAMPAIGN_TABLES, RawTables
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
@@ -48,7 +49,7 @@ def read_csv(folder: Path) -> pd.DataFrame:
 
 
 def written(folder: Path) -> set[str]:
-    return {path.name for path in folder.iterdir()}
+    return {path.name for path in folder.iterdir()} - {SUPERSEDED}
 
 
 @pytest.fixture(scope="module")
@@ -189,7 +190,7 @@ def test_late_deliveries_count_once_in_any_order_and_survive_a_stop(spark, odd_d
     features = PurchaseFeatureTable(campaign, str(tmp_path))
     features.load_log()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(live_features, "segment_thresholds", stop)
+        patch.setattr(live_features.ValueCounts, "quantile", stop)
         features.merge("second", second)
     assert_same_rows(features.read().drop("history_source"), run_sql(PURCHASE_FEATURES, odd_dir))
 

@@ -3,8 +3,6 @@
 import re
 from itertools import pairwise
 
-import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlift import Campaign
@@ -13,21 +11,12 @@ from basketlift.operators.purchase_lines import with_product_attributes
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.plans import features, ranking
 from basketlift.sources import csv_files, schemas
+from basketlift.sources.bucketed import Picked
 from basketlift.streaming.runner import look_up
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "collect_set", "collect_list", "percentile(")
 
 
-@pytest.fixture
-def plan_of(capsys, spark_settings):
-    def explain(table: DataFrame) -> str:
-        with spark_settings({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 1000}):
-            table.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 def purchase_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "purchases.parquet" in line]
 
@@ -70,7 +59,7 @@ def test_recomputing_a_few_clients_shuffles_only_their_tallies(spark, odd_dir, t
     state = PurchaseState(spark, str(tmp_path), campaign.cutoff, [7])
     for version in (0, 1):
         state.add(state.tally(campaign.raw.purchases), version)
-    few = F.broadcast(table("client_id string", ("house",)))
+    few = Picked(F.broadcast(table("client_id string", ("house",))), buckets=[0, 1])
     steps = re.findall(r"LeftSemi|Exchange hash|FileScan", plan_of(state.clients(None, few)))
     before_scans = [step for step, below in pairwise(steps) if below == "FileScan"]
     assert before_scans == ["LeftSemi"] * 4
@@ -83,7 +72,7 @@ def test_a_heavy_cards_sketches_are_merged_in_two_levels(spark, odd_dir, plan_of
 
 
 def test_csv_headers_are_found_without_sorting_the_lines(spark, tmp_path, plan_of):
-    plan = plan_of(csv_files._headers(csv_files.read_lines(spark.read, str(tmp_path)), schemas.PURCHASES))
+    plan = plan_of(csv_files._scanned_headers(spark, [str(tmp_path)], schemas.PURCHASES))
     before_first_shuffle = plan.rpartition("Exchange")[2]
     assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
 
