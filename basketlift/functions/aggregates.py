@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.columns import column, or_zero
 
 TREATED, CONTROL = 1, 0
+ARM_NAMES = {TREATED: "treated", CONTROL: "control"}
 
 
 def in_arm(arm: int, value: Column, treatment: str = "treatment_flg") -> Column:

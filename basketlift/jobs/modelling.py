@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.frames import require_columns
 from basketlift.jobs.features import read_features
 from basketlift.models.importance import input_importance
+from basketlift.models.saved import AnyUpliftModel, load_model
 from basketlift.models.uplift import UpliftModel
 from basketlift.models.validation import out_of_fold_scores, penalty_search, with_calibration, with_fold_quality
 from basketlift.operators.feature_store import TEST, TRAIN, model_inputs
@@ -95,13 +96,13 @@ def explain_saved_model(
 def score_with_saved_model(
     spark: SparkSession, feature_dir: str, model_dir: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Write and return the submission for `test_features`. No training data is needed."""
+    """Write and return the submission for `test_features`, from saved models of any kind, without training data."""
     clients = read_features(spark, feature_dir, TEST, settings)
-    return write_submission(UpliftModel.load(spark, model_dir), clients, output_dir, settings)
+    return write_submission(load_model(spark, model_dir), clients, output_dir, settings)
 
 
 def write_submission(
-    model: UpliftModel, clients: DataFrame, output_dir: str, settings: Settings = DEFAULT_SETTINGS
+    model: AnyUpliftModel, clients: DataFrame, output_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Write each client's id and `uplift_score` as CSV, and return the written rows."""
     names, scores = settings.columns, model.transform(clients).select("client_id", "uplift_score")

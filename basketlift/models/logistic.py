@@ -4,7 +4,8 @@ Each fit minimises its sample's summed log loss plus the sum of the squared weig
 penalised and the features are not scaled, so a weight is in its feature's own units.
 
 The caller chooses the solver, and the data never changes that choice. 'newton' is the faster by far, and takes up
-to about a thousand terms. 'lbfgs' is MLlib's, for categories with more values than that.
+to about a thousand terms. 'lbfgs' is MLlib's, for up to a hundred thousand. Categories of any size are
+fitted by `category_weights`.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def fit_response_models(
     sizes, learned = concurrently(
         rows.sparkSession,
         [
-            lambda: _checked_sizes(by_sample, outcome, by, samples),
+            lambda: checked_sizes(by_sample, outcome, by, samples),
             lambda: learn_encodings(by_sample, by, inputs, never_null),
         ],
     )
@@ -92,7 +93,7 @@ def fit_response_models(
     terms = [list(encoding.terms()) for encoding in encodings]
     fits = [(index, c) for index in range(len(samples)) for c in strengths]
     numbered = [Sample(set(map(cells.index, own)), encoding) for own, encoding in zip(members, encodings)]
-    solutions = SOLVERS[solver].solve(_numbered(rows, outcome, inputs, by, cells), numbered, fits)
+    solutions = SOLVERS[solver].solve(solver_rows(rows, outcome, inputs, _cell_number(by, cells)), numbered, fits)
 
     models: dict[tuple, dict[float, ResponseModel]] = {sample: {} for sample in samples}
     for (index, c), (intercept, *weights) in zip(fits, solutions):
@@ -101,7 +102,8 @@ def fit_response_models(
     return models
 
 
-def _checked_sizes(rows: DataFrame, outcome: str, by: Sequence[str], samples: Sequence[tuple]) -> dict[tuple, int]:
+def checked_sizes(rows: DataFrame, outcome: str, by: Sequence[str], samples: Sequence[tuple]) -> dict[tuple, int]:
+    """Each sample's number of rows. Raises `UnusableArmError` unless it has both outcomes, 0 and 1, and no others."""
     counts = rows.groupBy(*by).agg(F.count("*"), *(F.count_if(column(outcome) == value) for value in (0, 1)))
     found = {tuple(key): (size, zeros, ones) for *key, size, zeros, ones in collect_small(counts, "samples")}
     for sample in samples:
@@ -114,18 +116,18 @@ def _checked_sizes(rows: DataFrame, outcome: str, by: Sequence[str], samples: Se
     return {sample: found[sample][0] for sample in samples}
 
 
-def _numbered(
-    rows: DataFrame, outcome: str, inputs: Sequence[str], by: Sequence[str], cells: Sequence[tuple]
-) -> DataFrame:
-    """Rows as the solvers take them: the position of their `by` values in `cells`, the outcome, doubles and strings."""
-    keys = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(by, cell))) for cell in cells))
+def solver_rows(rows: DataFrame, outcome: str, inputs: Sequence[str], cell: Column) -> DataFrame:
+    """Rows as the solvers take them: their cell, the outcome, doubles and strings. A negative cell is left out."""
     numbers = numeric_columns(rows)
     typed = [f"{'double' if name in numbers else 'string'}({quoted(name)}) AS {quoted(name)}" for name in inputs]
-    return (
-        rows.withColumn("_cell", F.array_position(keys, F.struct(*by)) - 1)
-        .where("_cell >= 0")
-        .selectExpr("_cell", f"int({quoted(outcome)}) AS _outcome", *typed)
-    )
+    in_cells = rows.withColumn("_cell", cell).where("_cell >= 0")
+    return in_cells.selectExpr("_cell", f"int({quoted(outcome)}) AS _outcome", *typed)
+
+
+def _cell_number(by: Sequence[str], cells: Sequence[tuple]) -> Column:
+    """The position of a row's `by` values in `cells`, or -1."""
+    keys = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(by, cell))) for cell in cells))
+    return F.array_position(keys, F.struct(*by)) - 1
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

@@ -42,40 +42,52 @@ def solve(rows: DataFrame, samples: Sequence[Sample], fits: Sequence[tuple[int,
     widths = [len(sample.encoding.terms()) for sample in samples]
     if max(widths) > MAX_TERMS:
         raise InputError(f"{max(widths)} terms are too many for Newton's method; choose the solver 'lbfgs'")
-    descents = [_Descent(sample, widths[sample], c) for sample, c in fits]
+    descents = [Descent.from_zero(sample, widths[sample], c) for sample, c in fits]
+    logger.info("%d logistic fits took %d passes", len(fits), descend(rows, samples, descents))
+    return [descent.best.tolist() for descent in descents]
+
+
+def descend(rows: DataFrame, samples: Sequence[Sample], descents: Sequence[Descent]) -> int:
+    """Advance regressions on the rows that `solve` takes until all have converged; returns the number of passes."""
     inputs, texts = rows.columns[2:], [name for name, data_type in rows.dtypes if data_type == "string"]
     categories = {name: sorted({v for s in samples for v in s.encoding.categories.get(name, ())}) for name in texts}
     recipes = [(sample.cells, _recipe(sample.encoding, inputs, categories)) for sample in samples]
 
     packed = rows.mapInArrow(partial(blocks.pack, categories=categories), blocks.BLOCK_SCHEMA).persist()
-    n_tasks = rows.rdd.getNumPartitions()
     try:
+        n_tasks = packed.rdd.getNumPartitions()
         for n_passes in range(MAX_PASSES):
             unfinished = {index: descent for index, descent in enumerate(descents) if not descent.converged}
             if not unfinished:
-                logger.info("%d logistic fits converged in %d passes", len(fits), n_passes)
-                break
+                return n_passes
             for index, sums in _one_pass(packed, n_tasks, len(inputs), recipes, unfinished).items():
                 descents[index].advance(sums)
-        else:
-            logger.warning("logistic fits stopped after %d passes without converging", MAX_PASSES)
     finally:
         packed.unpersist()
-    return [descent.best.tolist() for descent in descents]
+    logger.warning("logistic fits stopped after %d passes without converging", MAX_PASSES)
+    return MAX_PASSES
+
 
+class Descent:
+    """One regression's progress: the best coefficients so far, and the candidate to evaluate in the next pass.
 
-class _Descent:
-    """One regression's progress: the best coefficients so far, and the candidate to evaluate in the next pass."""
+    The objective is the sample's summed log loss plus half the quadratic form of the `penalty` matrix.
+    """
 
-    def __init__(self, sample: int, n_terms: int, c: float) -> None:
+    def __init__(self, sample: int, start: np.ndarray, penalty: np.ndarray, tolerance: float = TOLERANCE) -> None:
         self.sample = sample
         self.converged = False
-        self.best = np.zeros(1 + n_terms)
-        self._penalty = np.array([0.0] + [1 / c] * n_terms)
+        self.best = start
+        self._penalty, self._tolerance = penalty, tolerance
         self._objective = math.inf
-        self._step = np.zeros(1 + n_terms)
+        self._step = np.zeros(len(start))
         self._promised_gain = math.inf
 
+    @classmethod
+    def from_zero(cls, sample: int, n_terms: int, c: float) -> Descent:
+        """The usual regression: all weights but the intercept are penalised alike."""
+        return cls(sample, np.zeros(1 + n_terms), np.diag([0.0] + [1 / c] * n_terms))
+
     @property
     def candidate(self) -> np.ndarray:
         return self.best + self._step
@@ -85,18 +97,18 @@ class _Descent:
         if not np.isfinite(sums).all():
             raise InputError("a model input is infinite or too large to square")
         candidate, size = self.candidate, len(self.best)
-        objective = sums[0] + self._penalty @ candidate**2 / 2
+        objective = sums[0] + candidate @ self._penalty @ candidate / 2
         if objective < self._objective:
-            gradient = sums[1 : 1 + size] + self._penalty * candidate
-            hessian = sums[1 + size :].reshape(size, size) + np.diag(self._penalty)
+            gradient = sums[1 : 1 + size] + self._penalty @ candidate
+            hessian = sums[1 + size :].reshape(size, size) + self._penalty
             # Scaling to a unit diagonal keeps the system solvable when features differ by many orders of magnitude.
-            scale = 1 / np.sqrt(np.diag(hessian))
+            scale = 1 / np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
             step = -scale * np.linalg.lstsq(hessian * np.outer(scale, scale), gradient * scale, rcond=1e-15)[0]
             self.best, self._objective = candidate, objective
             self._step, self._promised_gain = step, -gradient @ step / 2
         else:
             self._step, self._promised_gain = self._step / 4, self._promised_gain / 4
-        self.converged = self._promised_gain < TOLERANCE * self._objective
+        self.converged = self._promised_gain < self._tolerance * self._objective
 
 
 def _recipe(encoding: Encoding, inputs: list[str], categories: Mapping[str, list[str]]) -> list[tuple]:
@@ -109,7 +121,7 @@ def _recipe(encoding: Encoding, inputs: list[str], categories: Mapping[str, list
 
 
 def _one_pass(
-    packed: DataFrame, n_tasks: int, n_inputs: int, recipes: Sequence[tuple], descents: Mapping[int, _Descent]
+    packed: DataFrame, n_tasks: int, n_inputs: int, recipes: Sequence[tuple], descents: Mapping[int, Descent]
 ) -> dict[int, np.ndarray]:
     """The loss, gradient and Hessian at every candidate, added up over all tasks in a tree."""
     candidates = defaultdict(dict)

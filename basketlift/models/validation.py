@@ -22,7 +22,7 @@ from basketlift.sources.scratch import materialize
 ARMS = (CONTROL, TREATED)
 PENALTY_GRID = (0.001, 0.01, 0.1, 1.0)
 
-# One client in this many is held out of the penalty search's fits.
+# One client in this many is held out wherever fits are compared.
 HOLDOUT_ONE_IN = 5
 
 # Probabilities are kept this far from 0 and 1, so that one confident miss cannot make a loss infinite.
@@ -78,6 +78,11 @@ def with_calibration(scores: DataFrame) -> DataFrame:
     return joined.select(*clients.columns, *deciles.columns[1:])
 
 
+def is_held_out() -> Column:
+    """Whether a client only checks fits. This goes by a checksum of its id, so it is the same in every job and run."""
+    return F.crc32(F.col("client_id").cast("string").cast("binary")) % HOLDOUT_ONE_IN == 0
+
+
 def penalty_search(
     store: DataFrame, strengths: Sequence[float] = PENALTY_GRID, solver: str = "newton", stored: bool = False
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def penalty_search(
     """
     train = training_rows(store, stored)
     strengths = sorted({float(c) for c in strengths})
-    held_out = F.crc32(F.col("client_id").cast("string").cast("binary")) % HOLDOUT_ONE_IN == 0
+    held_out = is_held_out()
     inputs, samples = model_inputs(train), [(arm,) for arm in ARMS]
     models = fit_response_models(
         train.where(~held_out), "target", inputs, ["treatment_flg"], samples, strengths, _never_null(train), solver
