@@ -102,11 +102,16 @@ def uplift_by_decile(scored: DataFrame, score: str = "score") -> DataFrame:
     return ranked.groupBy(decile().alias("decile")).agg(F.avg(column(score)).alias("mean_score"), *arm_comparison())
 
 
-def top_audience(scored: DataFrame, share: float = STANDARD_SHARE, score: str = "score") -> DataFrame:
-    """The clients to contact, with their rank and score. No labels are needed."""
+def ranked_audience(scored: DataFrame, share: float = STANDARD_SHARE, score: str = "score") -> DataFrame:
+    """All clients with their rank and score, and whether they are `listed` among the best `share`."""
     is_contacted = in_top(_checked_share(share))
     ranked = rank_by_score(scored.select("client_id", column(score)), score)
-    return ranked.where(is_contacted).select("client_id", "rank", column(score))
+    return ranked.select("client_id", "rank", column(score), is_contacted.alias("listed"))
+
+
+def top_audience(scored: DataFrame, share: float = STANDARD_SHARE, score: str = "score") -> DataFrame:
+    """The clients to contact, with their rank and score. No labels are needed."""
+    return ranked_audience(scored, share, score).where("listed").drop("listed")
 
 
 def compare_rankers(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
