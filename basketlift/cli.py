@@ -16,13 +16,28 @@ from pyspark.sql import SparkSession
 from basketlift.campaign import Campaign
 from basketlift.errors import InputError
 from basketlift.functions.time_layouts import PLAIN_TIME
-from basketlift.jobs import end_to_end, features, ingest, late_purchases, modelling, reports, targeting
+from basketlift.jobs import (
+    challenger,
+    client_tables,
+    design,
+    end_to_end,
+    features,
+    ingest,
+    late_purchases,
+    modelling,
+    reports,
+    rules,
+    targeting,
+    wide_model,
+)
+from basketlift.jobs import audience as audiences
 from basketlift.models.uplift import UpliftModel
+from basketlift.operators.assignment import STANDARD_SEED, STANDARD_STRATA
 from basketlift.operators.feature_store import TEST
 from basketlift.operators.uplift_metrics import STANDARD_SHARE
 from basketlift.session import get_session
 from basketlift.settings import DEFAULT_SETTINGS, Settings
-from basketlift.sources import schemas
+from basketlift.sources import schemas, staging
 from basketlift.sources.csv_files import CsvFiles
 from basketlift.streaming.ingest import PurchaseCsvStream
 from basketlift.streaming.monitors import ExperimentMonitor, MissingValueMonitor
@@ -30,8 +45,6 @@ from basketlift.streaming.purchases import PurchaseFeatureStream, PurchaseTotals
 from basketlift.streaming.runner import parquet_stream
 from basketlift.streaming.scoring import UpliftScoringStream
 
-DELIVERY_SCHEMAS = {"clients": schemas.CLIENTS, "purchases": schemas.PURCHASES}
-
 # Every option of every command. A command takes those that its function names as parameters.
 OPTIONS = {
     "input_dir": {"required": True, "help": "folder with the raw tables, as Parquet or headed CSV"},
@@ -40,8 +53,14 @@ OPTIONS = {
     "model_dir": {"required": True, "help": "folder of the saved models"},
     "report_dir": {"required": True, "help": "folder for the CSV reports"},
     "output_dir": {"required": True, "help": "folder for the results"},
-    "table": {"required": True, "choices": list(DELIVERY_SCHEMAS), "help": "what the files hold"},
+    "table": {"required": True, "choices": list(ingest.DELIVERY_SCHEMAS), "help": "what the files hold"},
     "as_of": {"required": True, "nargs": "+", "type": datetime.fromisoformat, "help": "cutoffs, such as 2024-03-01"},
+    "cutoff": {"required": True, "type": datetime.fromisoformat, "help": "the new cutoff, such as 2024-04-10"},
+    "result": {"required": True, "help": "a folder that a job has replaced, such as out/submission"},
+    "strata": {"nargs": "*", "default": STANDARD_STRATA, "help": "columns of the feature store to balance exactly"},
+    "seed": {"default": STANDARD_SEED, "help": "text that decides the draw"},
+    "depth": {"type": int, "default": 4, "help": "most conditions in a rule"},
+    "min_arm_rows": {"type": int, "default": 100, "help": "fewest clients of each arm in a group"},
     "charts": {"action": "store_true", "help": "also write histograms, densities, box plots and correlations"},
     "c": {"type": float, "default": 1.0, "help": "inverse strength of the penalty"},
     "folds": {"type": int, "default": 5, "help": "number of cross-validation folds"},
@@ -66,19 +85,29 @@ def target_campaign(spark: SparkSession, settings: Settings, input_dir, output_d
 
 def ingest_csv(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
     """Turn a delivery of CSV files into one typed Parquet table."""
-    schema = settings.columns.own_schema(DELIVERY_SCHEMAS[table])
+    schema = ingest.delivery_schema(table, settings)
     ingest.ingest_csv(spark, landing_dir, output_dir, schema, settings.time_layouts or PLAIN_TIME)
 
 
+def ingest_any_dates(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
+    """Load a delivery whose date layouts are inferred per file and column, and report those layouts."""
+    ingest.ingest_inferring_times(spark, {table: landing_dir}, output_dir, settings)
+
+
+def lay_out_by_day(spark: SparkSession, settings: Settings, input_dir, output_dir) -> None:
+    """Copy the purchase log into a folder per day, so that jobs open only the days before their cutoff."""
+    print(ingest.lay_out_by_day(Campaign(spark, input_dir, settings).raw, output_dir))
+
+
 def report_time_layouts(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
     """Load a delivery, and report per file which of the time layouts occur and how many times are unreadable."""
-    delivery = CsvFiles.from_folder(spark, landing_dir, settings.columns.own_schema(DELIVERY_SCHEMAS[table]))
+    delivery = CsvFiles.from_folder(spark, landing_dir, ingest.delivery_schema(table, settings))
     ingest.ingest_with_time_report({table: delivery}, output_dir, settings.time_layouts or PLAIN_TIME)
 
 
 def validate_csv(spark: SparkSession, settings: Settings, table, landing_dir, output_dir) -> None:
     """Check each file of a delivery, and quarantine unreadable records."""
-    schema = settings.columns.own_schema(DELIVERY_SCHEMAS[table])
+    schema = ingest.delivery_schema(table, settings)
     delivery = CsvFiles.from_folder(spark, landing_dir, schema)
     ingest.validate_csv(delivery, output_dir, settings.time_layouts or PLAIN_TIME)
 
@@ -103,6 +132,17 @@ def build_features(spark: SparkSession, settings: Settings, input_dir, feature_d
     features.build_feature_store(Campaign(spark, input_dir, settings), feature_dir)
 
 
+def store_client_tables(spark: SparkSession, settings: Settings, input_dir, feature_dir) -> None:
+    """Write the campaign lists and all card holders' features into the same buckets of clients."""
+    client_tables.store_client_tables(Campaign(spark, input_dir, settings), feature_dir)
+
+
+def assemble_features(spark: SparkSession, settings: Settings, feature_dir) -> None:
+    """Write the feature store from the stored client tables, without a shuffle."""
+    store = client_tables.assemble_feature_store(spark, feature_dir, settings)
+    features.write_features(store, feature_dir, settings=settings)
+
+
 def report_features(spark: SparkSession, settings: Settings, input_dir, feature_dir, report_dir, charts) -> None:
     """Write the feature store and publish its quality reports."""
     reports.report_features(Campaign(spark, input_dir, settings), feature_dir, report_dir, charts).show()
@@ -128,6 +168,26 @@ def train(spark: SparkSession, settings: Settings, feature_dir, output_dir, c) -
     modelling.train_and_score(spark, feature_dir, output_dir, settings, c)
 
 
+def train_wide(spark: SparkSession, settings: Settings, input_dir, output_dir, c) -> None:
+    """From raw tables, fit models that also know each client's main store, product and brand, and score with them."""
+    wide_model.train_with_favourites(Campaign(spark, input_dir, settings), output_dir, c)
+
+
+def challenge(spark: SparkSession, settings: Settings, feature_dir, output_dir, c) -> None:
+    """Compare boosted trees with the logistic models on held-out clients, and save and score with the better."""
+    challenger.challenge_baseline(spark, feature_dir, output_dir, settings, c)
+
+
+def learn_rules(spark: SparkSession, settings: Settings, input_dir, report_dir, depth, min_arm_rows) -> None:
+    """Publish readable rules for the groups in which the campaign's effect differs."""
+    rules.learn_targeting_rules(Campaign(spark, input_dir, settings), report_dir, depth, min_arm_rows)
+
+
+def design_experiment(spark: SparkSession, settings: Settings, input_dir, output_dir, strata, seed) -> None:
+    """Assign the test clients to the arms of a new experiment, and report the balance of all features."""
+    design.design_experiment(Campaign(spark, input_dir, settings), output_dir, strata, seed)
+
+
 def validate_model(spark: SparkSession, settings: Settings, feature_dir, report_dir, folds, c) -> None:
     """Publish cross-validated metrics, calibration and a comparison of penalty strengths."""
     modelling.validate_model(spark, feature_dir, report_dir, settings, folds, c).show()
@@ -154,6 +214,21 @@ def audience(spark: SparkSession, settings: Settings, output_dir, share) -> None
     modelling.export_audience(modelling.read_submission(spark, output_dir), output_dir, share, "uplift_score", settings)
 
 
+def launch_audience(spark: SparkSession, settings: Settings, input_dir, output_dir, share, c) -> None:
+    """Fit and save both models, and publish a first contact list that can be refreshed."""
+    audiences.launch_audience(Campaign(spark, input_dir, settings), output_dir, share, c)
+
+
+def refresh_audience(spark: SparkSession, settings: Settings, input_dir, output_dir, cutoff, share) -> None:
+    """Rescore as of a later date with the saved models, replace the contact list, and report who joins and leaves."""
+    audiences.refresh_audience(spark, input_dir, output_dir, cutoff, settings, share)
+
+
+def roll_back(spark: SparkSession, settings: Settings, result) -> None:
+    """Put back the result that the last run replaced."""
+    staging.roll_back(spark, result)
+
+
 def stream_csv(spark: SparkSession, settings: Settings, landing_dir, output_dir, files_per_batch, every) -> None:
     """Load purchase CSV files as they land."""
     PurchaseCsvStream(spark, landing_dir, output_dir, settings).start(files_per_batch, every).awaitTermination()
@@ -202,9 +277,11 @@ def monitor_experiment(
 
 
 COMMANDS = (
-    run_all, target_campaign, ingest_csv, validate_csv, report_time_layouts, profile, audit, report_experiment,
-    build_features, report_features, split_features, backfill, merge_late,
-    train, validate_model, explain_model, score, report_ranking, audience,
+    run_all, target_campaign, ingest_csv, ingest_any_dates, validate_csv, report_time_layouts, lay_out_by_day,
+    profile, audit, report_experiment, design_experiment,
+    build_features, store_client_tables, assemble_features, report_features, split_features, backfill, merge_late,
+    train, train_wide, challenge, learn_rules, validate_model, explain_model, score, report_ranking,
+    audience, launch_audience, refresh_audience, roll_back,
     stream_csv, stream_features, stream_totals, stream_scores, monitor_missing, monitor_experiment,
 )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.campaign import Campaign
+from basketlift.jobs.design import design_experiment
 from basketlift.jobs.reports import report_experiment
 from basketlift.operators import bootstrap, experiment, sales
 from basketlift.operators.correlation import correlation_matrix
@@ -105,7 +106,7 @@ def uplift_by_feature_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 def uplift_by_home_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed uplift per store, each client counting for the store it used most."""
     campaign = Campaign(spark, data_dir)
-    homes = home_stores(campaign.raw.purchases, campaign.cutoff)
+    homes = home_stores(campaign.past_purchases, campaign.cutoff)
     return experiment.observed_uplift(labelled(campaign.raw.uplift_train).join(homes, "client_id"), ["store_id"])
 
 
@@ -117,3 +118,8 @@ def sales_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _covariates_by_arm(spark: SparkSession, data_dir: str) -> Distributions:
     return Distributions(experiment_frame(spark, data_dir), COVARIATES, by=["treatment_flg"])
+
+
+def experiment_design_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign the test clients to the arms of a new experiment within strata, and write and check that assignment."""
+    return design_experiment(Campaign(spark, data_dir), new_folder(spark, "design"))

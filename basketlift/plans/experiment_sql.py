@@ -3,7 +3,8 @@
 from basketlift.operators.experiment import COVARIATES
 from basketlift.operators.purchase_features import MAIN_FEATURES
 from basketlift.operators.segments import SEGMENTS
-from basketlift.plans.features_sql import HISTORY, PURCHASE_FEATURES, cutoff_of, days_between
+from basketlift.plans.feature_reports_sql import NUMERIC_INPUTS
+from basketlift.plans.features_sql import FEATURE_STORE, HISTORY, PURCHASE_FEATURES, cutoff_of, days_between
 from basketlift.plans.statistics_sql import (
     ARM_COMPARISON,
     SUMMARY_FIGURES,
@@ -131,3 +132,17 @@ FROM (
     FROM ({_SALES_PER_CLIENT}) WINDOW everybody AS (PARTITION BY measure)
 )
 GROUP BY measure"""
+
+STRATIFIED_ASSIGNMENT = f"""
+WITH assigned AS MATERIALIZED (
+    SELECT *, count(*) OVER stratum AS stratum_size, row_number() OVER (stratum ORDER BY ticket) AS position,
+        ((('0x' || right(min(ticket) OVER stratum, 1))::INT + position - 1) % 2)::INT AS assigned_flg
+    FROM (SELECT *, sha256('next:' || client_id) AS ticket FROM ({FEATURE_STORE}) WHERE dataset_split = 'test')
+    WINDOW stratum AS (PARTITION BY gender, has_redeem_history, {", ".join(SEGMENTS)})
+), balance AS (
+    SELECT {smd("value", "assigned_flg = 1", "assigned_flg = 0")} AS smd
+    FROM ({stacked("FROM assigned", NUMERIC_INPUTS, ["assigned_flg"])})
+    GROUP BY feature
+)
+SELECT client_id, stratum_size, position, assigned_flg, (SELECT max(abs(smd)) FROM balance) AS max_abs_smd
+FROM assigned"""

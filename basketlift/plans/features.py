@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 
 from basketlift.campaign import Campaign
 from basketlift.jobs import features as feature_jobs
-from basketlift.jobs.late_purchases import merge_late_purchases
+from basketlift.jobs.client_tables import assemble_feature_store, store_client_tables
+from basketlift.jobs.ingest import lay_out_by_day
+from basketlift.jobs.late_purchases import merge_late_purchases, read_threshold_history
 from basketlift.operators import sketches
-from basketlift.operators.purchase_features import MIX_FEATURES, SPEND_TREND, window_feature_names, with_money_in_cents
+from basketlift.operators.purchase_features import (
+    MIX_FEATURES,
+    SPEND_TREND,
+    purchase_feature_names,
+    window_feature_names,
+    with_money_in_cents,
+)
 from basketlift.operators.purchase_lines import enriched_lines
 from basketlift.operators.segments import SEGMENTS, segment_thresholds, with_segment_flags
 from basketlift.operators.tallies import TOTALS
+from basketlift.settings import FileNames, Settings
 from basketlift.sources.scratch import materialize, new_folder
 
 ACTIVITY_FEATURES = (
@@ -42,7 +51,7 @@ def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-campaign lines with product attributes, age in days and combined points."""
     campaign = Campaign(spark, data_dir)
-    return enriched_lines(campaign.raw.purchases, campaign.catalogue, campaign.cutoff)
+    return enriched_lines(campaign.past_purchases, campaign.catalogue, campaign.cutoff)
 
 
 def purchase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +119,32 @@ def late_purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_late_purchases(Campaign(spark, data_dir), new_folder(spark, "late-purchases"))
 
 
+def segment_threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact segment thresholds of the closed log, and how each late delivery moves them."""
+    output_dir = new_folder(spark, "late-purchases")
+    merge_late_purchases(Campaign(spark, data_dir), output_dir)
+    return read_threshold_history(spark, output_dir)
+
+
+def colocated_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store lists and features in the same buckets of clients, and join them into the store without a shuffle."""
+    feature_dir = new_folder(spark, "features")
+    store_client_tables(Campaign(spark, data_dir), feature_dir)
+    return assemble_feature_store(spark, feature_dir)
+
+
+def daily_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the log out by day, and build the purchase features of eight weeks before the campaign from those days."""
+    campaign = Campaign(spark, data_dir)
+    by_day = FileNames(purchases=lay_out_by_day(campaign.raw, new_folder(spark, "log")))
+    earlier = Settings(files=by_day, cutoff=campaign.cutoff - timedelta(weeks=BACKFILL_WEEKS))
+    return Campaign(spark, data_dir, earlier).purchase_features(purchase_feature_names(earlier.windows))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of each client's ten distinct counts."""
     campaign = Campaign(spark, data_dir)
-    return sketches.approx_distinct_counts(campaign.raw.purchases, campaign.cutoff, campaign.settings.windows)
+    return sketches.approx_distinct_counts(campaign.past_purchases, campaign.cutoff, campaign.settings.windows)
 
 
 def approx_quantile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,17 @@ JOIN (
     FROM ({HISTORY_WITH_LATE_LINES})
     GROUP BY client_id
 ) USING (client_id)"""
+
+THRESHOLDS_AFTER_EACH_DELIVERY = f"""
+WITH steps AS (SELECT NULL::DATE AS merged_up_to UNION SELECT delivery_date FROM late_purchases),
+clients AS (
+    SELECT merged_up_to, round(coalesce(sum(purchase_sum), 0), 2) AS high_value_user, min(age)::DOUBLE AS inactive_user,
+        count(DISTINCT transaction_id)::DOUBLE AS frequent_user, count(DISTINCT product_id)::DOUBLE AS diverse_user
+    FROM steps JOIN ({HISTORY_WITH_LATE_LINES}) ON delivery_date IS NULL OR delivery_date <= merged_up_to
+    GROUP BY merged_up_to, client_id
+)
+SELECT merged_up_to AS delivery_date, segment, count(*) AS n_clients, quantile_cont(measure, 0.75) AS threshold
+FROM (UNPIVOT clients ON COLUMNS('_user$') INTO NAME segment VALUE measure)
+GROUP BY ALL"""
+
+FEATURES_EIGHT_WEEKS_EARLIER = features_of(history_before(f"SELECT ({CUTOFF}) - INTERVAL 56 DAY AS cutoff"))

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.campaign import Campaign
 from basketlift.functions.frames import numeric_columns
+from basketlift.jobs.audience import launch_audience, refresh_audience
+from basketlift.jobs.challenger import challenge_baseline
 from basketlift.jobs.end_to_end import raw_to_submission
-from basketlift.jobs.features import read_features, write_splits
+from basketlift.jobs.features import build_feature_store, read_features, write_splits
 from basketlift.jobs.modelling import Training, read_submission, report_calibration, train_and_score, write_submission
+from basketlift.jobs.rules import learn_targeting_rules
 from basketlift.jobs.targeting import target_campaign
+from basketlift.jobs.wide_model import train_with_favourites
 from basketlift.models import encoding, importance, propensity, validation
 from basketlift.models.logistic import ResponseModel
 from basketlift.models.uplift import UpliftModel, training_rows
 from basketlift.operators.clients import with_tenure
+from basketlift.operators.favourites import FAVOURITES
 from basketlift.operators.feature_store import TEST, attach_features, model_inputs, split_rows
 from basketlift.sources.scratch import materialize, new_folder
 
@@ -118,6 +125,33 @@ def campaign_targeting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_campaign(Campaign(spark, data_dir), new_folder(spark, "targeting"))
 
 
+def wide_category_uplift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and apply models with a weight for every main store, product and brand; return the test scores."""
+    scored = train_with_favourites(Campaign(spark, data_dir), new_folder(spark, "wide-models"))
+    return scored.select("client_id", *FAVOURITES, "unseen_treated", "unseen_control", "uplift_score")
+
+
+def audience_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a contact list, refresh it a week later with the same models, and show how each test client moves."""
+    campaign, output_dir = Campaign(spark, data_dir), new_folder(spark, "audience")
+    launch_audience(campaign, output_dir)
+    features, comparison = refresh_audience(spark, data_dir, output_dir, campaign.cutoff + timedelta(weeks=1))
+    shown = ["days_since_first_issue", "transaction_cnt", "spent_last_30d", "high_value_user"]
+    return attach_features(features.select("client_id", *shown), comparison.drop("old_rank"))
+
+
+def boosted_challenger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let boosted trees challenge the logistic models on held-out clients, and score everyone with both."""
+    folder = new_folder(spark, "challenge")
+    build_feature_store(Campaign(spark, data_dir), folder)
+    return challenge_baseline(spark, folder, folder)
+
+
+def targeting_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write readable targeting rules, and return the nodes of their tree with the uplift of held-out clients."""
+    return learn_targeting_rules(Campaign(spark, data_dir), new_folder(spark, "rules")).drop("rule")
+
+
 def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out log loss of four penalty strengths per arm, and the best of each."""
     return validation.penalty_search(Campaign(spark, data_dir).feature_store())

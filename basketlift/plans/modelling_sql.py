@@ -1,7 +1,7 @@
 """The results of `plans.modelling` that need no fit, stated in DuckDB SQL over views named like the raw tables."""
 
 from basketlift.plans.feature_reports_sql import NUMERIC_INPUTS
-from basketlift.plans.features_sql import CLIENT_FEATURES, UNFILLED_FEATURE_STORE
+from basketlift.plans.features_sql import CLIENT_FEATURES, FEATURE_STORE, HISTORY, UNFILLED_FEATURE_STORE
 from basketlift.plans.statistics_sql import stacked
 
 
@@ -62,3 +62,21 @@ SELECT client_id,
         + 0.05 * gender_is_female))) AS p_control,
     p_treated - p_control AS uplift_score
 FROM inputs"""
+
+_BRANDED_HISTORY = f"FROM ({HISTORY}) LEFT JOIN products USING (product_id)"
+
+FAVOURITE_CATEGORIES = f"""
+SELECT client_id, max(value) FILTER (feature = 'store_id') AS top_store,
+    max(value) FILTER (feature = 'product_id') AS top_product, max(value) FILTER (feature = 'brand_id') AS top_brand
+FROM (
+    SELECT client_id, feature, value
+    FROM ({stacked(_BRANDED_HISTORY, ["store_id", "product_id", "brand_id"], ["client_id"], "VARCHAR")})
+    WHERE value IS NOT NULL
+    GROUP BY client_id, feature, value
+    QUALIFY row_number() OVER (PARTITION BY client_id, feature ORDER BY count(*) DESC, value) = 1
+)
+GROUP BY client_id"""
+
+STORE_WITH_FAVOURITES = f"""
+SELECT store.*, coalesce(COLUMNS('^top_'), 'missing')
+FROM ({FEATURE_STORE}) AS store LEFT JOIN ({FAVOURITE_CATEGORIES}) USING (client_id)"""

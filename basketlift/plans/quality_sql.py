@@ -96,7 +96,7 @@ SELECT client_id, count(*) AS receipts, count(*) FILTER (amounts > 1) AS conflic
 FROM per_receipt
 GROUP BY client_id"""
 
-_MARKERS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+MARKERS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
 def parsed_files(table: str, schema: StructType) -> str:
@@ -132,10 +132,10 @@ def typed_cell(name: str, schema: StructType) -> str:
     if schema[name].dataType == schemas.TIME:
         pattern = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
         return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
-    return f"if({name} IN ({_MARKERS}), NULL, {name})"
+    return f"if({name} IN ({MARKERS}), NULL, {name})"
 
 
-_MISSING_CELLS = " + ".join(f"coalesce({name} IN ({_MARKERS}), true)::INT" for name in schemas.PURCHASES.names)
+_MISSING_CELLS = " + ".join(f"coalesce({name} IN ({MARKERS}), true)::INT" for name in schemas.PURCHASES.names)
 _NULL_CELLS = " + ".join(f"({typed_cell(name, schemas.PURCHASES)} IS NULL)::INT" for name in schemas.PURCHASES.names)
 
 PURCHASE_FILE_VALIDATION = f"""{parsed_files("purchase_files", schemas.PURCHASES)}, checked AS (
@@ -168,7 +168,7 @@ _TIME_READING = " ".join(
     for name, (texts, layout) in _LAYOUTS.items()
 )
 
-_TIME_CELLS = " UNION ALL ".join(
+TIME_CELLS = " UNION ALL ".join(
     f"({parsed_files(table, schema)} "
     f"SELECT file_name, '{field.name}' AS column_name, {field.name} AS cell FROM records)"
     for table, schema in [("client_files", schemas.CLIENTS), ("purchase_files", schemas.PURCHASES)]
@@ -178,8 +178,8 @@ _TIME_CELLS = " UNION ALL ".join(
 
 TIME_LAYOUTS_PER_FILE = f"""
 SELECT file_name, column_name,
-    CASE WHEN coalesce(cell IN ({_MARKERS}), true) THEN 'missing'
+    CASE WHEN coalesce(cell IN ({MARKERS}), true) THEN 'missing'
         WHEN reading.moment IS NULL THEN 'unreadable' ELSE reading.name END AS layout,
     count(*) AS cells, min(reading.moment) AS earliest, max(reading.moment) AS latest
-FROM (SELECT *, CASE {_TIME_READING} END AS reading FROM ({_TIME_CELLS}))
+FROM (SELECT *, CASE {_TIME_READING} END AS reading FROM ({TIME_CELLS}))
 GROUP BY ALL"""
