@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlift.llm.arrays import offsets, owners, scramble
-from basketlift.llm.terms import Occurrences, TfIdf, Vectors, labelled_examples, term_statistics
+from basketlift.llm.arrays import owners
+from basketlift.llm.latent import main_directions, multiply
+from basketlift.llm.terms import TfIdf, Vectors, at_most, labelled_examples
 from basketlift.llm.words import Words, hash_repetitive_strings, hash_strings, text_function
 
 BLOCK_ROWS = 64
@@ -20,7 +20,26 @@ BLOCK_ROWS = 64
 TIE = 1e-9
 # The weight of an imagined neighbour with the average label, which alone decides when nothing is similar.
 DOUBT = 0.01
-REPEATED_WORD = np.array([1], np.uint64)
+# Every word is hashed to one of this many terms, and every shape to one of a few others.
+WORD_TERMS, SHAPE_TERMS = 1 << 16, 1 << 10
+# A text's handful of shapes count this many times, or its hundreds of words would drown them.
+SHAPE_EMPHASIS = 4
+
+
+class WordsAndShapes:
+    """Three terms: the word in lower case; its case and closing punctuation; and whether it repeats the last word."""
+
+    size = WORD_TERMS + SHAPE_TERMS + 1
+
+    def occurrences(self, words: Words) -> np.ndarray:
+        vocabulary, rows = words.vocabulary, owners(words.lengths) << 32
+        last = pc.utf8_slice_codeunits(vocabulary, -1)
+        shapes = hash_repetitive_strings(pc.if_else(pc.utf8_is_alnum(last), "", last))
+        for test in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_title):
+            shapes = 2 * shapes + test(vocabulary).to_numpy(zero_copy_only=False)
+        kinds = hash_strings(pc.utf8_lower(vocabulary)) % WORD_TERMS, WORD_TERMS + shapes % SHAPE_TERMS
+        repeats = rows[1:][(words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])] | self.size - 1
+        return np.concatenate([*(rows | terms.astype(np.int64)[words.codes] for terms in kinds), repeats])
 
 
 @dataclass(frozen=True)
@@ -42,26 +61,25 @@ class QualityModel:
         neighbours: int = 9,
         dimensions: int = 32,
         max_examples: int = 12_000,
-        max_terms: int = 1024,
     ) -> QualityModel:
         """Learn from at most `max_examples` of the documents to which `labels` gives a 0 or 1.
 
-        The vocabulary is the `max_terms` terms that the most examples contain, and document frequencies come from
-        all of `docs`. The space is spanned by the leading singular vectors of the examples' matrix. The model that
-        is broadcast has at most `(max_examples + max_terms) * dimensions` numbers.
+        Every word counts, and document frequencies come from all of `docs`. The space is spanned by the leading
+        singular vectors of the examples' matrix. The model that is broadcast has `dimensions` numbers for each
+        example and each hashed term, however many words there are.
         """
-        examples = labelled_examples(docs, labels, label, max_examples)
-        common = term_statistics(examples, words_and_shapes).orderBy(F.desc("n_examples"), "term").limit(max_terms)
-        tf_idf = TfIdf.fit(docs, words_and_shapes, common)
-        _, example_labels, vectors = tf_idf.collect(examples, max_examples)
-        directions = _main_directions(vectors, len(tf_idf.vocabulary), dimensions)
+        examples = at_most(labelled_examples(docs, labels, label, max_examples), max_examples)
+        tf_idf = TfIdf.fit(docs, WordsAndShapes())
+        tf_idf.weights[WORD_TERMS:] *= SHAPE_EMPHASIS
+        _, example_labels, vectors = tf_idf.collect(examples)
+        directions = main_directions(vectors, tf_idf.space.size, dimensions)
         return cls(tf_idf, directions, _project(vectors, directions), example_labels, neighbours)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with `score`: the share of good ones among its nearest examples, weighted by their cosines.
 
         The score depends on the whole text, however long, and on nothing else, so repeated rows score alike. All
-        examples that tie for the last place vote. A null or empty text, like any without a known term, gets the
+        examples that tie for the last place vote. A null or empty text, like any that resembles no example, gets the
         examples' smoothed average label, which is 0.5 if there are none. Other columns pass through, but for one
         named `score`, and no rows give no rows.
         """
@@ -69,7 +87,7 @@ class QualityModel:
         return docs.withColumn("score", text_function(lambda texts: shared.value.votes(texts), "double")(F.col("text")))
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        """The unit vector of each text in the latent space; zero for a text without a known term."""
+        """The unit vector of each text in the latent space; zero for a text without words."""
         return _project(self.tf_idf.vectors(texts), self.directions)
 
     def votes(self, texts: pa.Array) -> pa.Array:
@@ -89,41 +107,7 @@ class QualityModel:
         return pa.array(scores.round(9))
 
 
-def words_and_shapes(words: Words) -> list[Occurrences]:
-    """Three terms: the word in lower case; its case and closing punctuation; and whether it repeats the last word."""
-    vocabulary, rows = words.vocabulary, owners(words.lengths)
-    last = pc.utf8_slice_codeunits(vocabulary, -1)
-    shapes = hash_repetitive_strings(pc.if_else(pc.utf8_is_alnum(last), "", last))
-    for test in (pc.utf8_is_upper, pc.utf8_is_lower, pc.utf8_is_title):
-        shapes = scramble(shapes + test(vocabulary).to_numpy(zero_copy_only=False))
-    repeats = rows[1:][(words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])]
-    return [
-        Occurrences(rows, words.codes, hash_strings(pc.utf8_lower(vocabulary))),
-        Occurrences(rows, words.codes, shapes),
-        Occurrences(repeats, np.zeros_like(repeats), REPEATED_WORD),
-    ]
-
-
-def _main_directions(vectors: Vectors, n_terms: int, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors of the matrix of the vectors, as columns."""
-    gram = np.zeros((n_terms, n_terms))
-    for block in _dense_blocks(vectors, n_terms):
-        gram += block.T @ block
-    energies, directions = np.linalg.eigh(gram)
-    return np.ascontiguousarray(directions[:, energies > 1e-9][:, ::-1][:, :dimensions])
-
-
 def _project(vectors: Vectors, directions: np.ndarray) -> np.ndarray:
-    points = np.concatenate([block @ directions for block in _dense_blocks(vectors, len(directions))])
+    points = multiply(vectors, directions)
     norms = np.linalg.norm(points, axis=1, keepdims=True)
-    return np.divide(points, norms, out=np.zeros_like(points), where=norms > 1e-9)
-
-
-def _dense_blocks(vectors: Vectors, n_terms: int, block_rows: int = 1024) -> Iterator[np.ndarray]:
-    bounds = offsets(vectors.lengths)
-    for start in range(0, max(len(vectors.lengths), 1), block_rows):
-        lengths = vectors.lengths[start : start + block_rows]
-        entries = slice(bounds[start], bounds[start + len(lengths)])
-        block = np.zeros((len(lengths), n_terms))
-        block[owners(lengths), vectors.terms[entries]] = vectors.weights[entries]
-        yield block
+    return np.divide(points, norms, out=np.zeros_like(points), where=norms > 1e-6)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -13,35 +13,13 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.columns import column
 from basketlift.functions.frames import require_columns
-from basketlift.llm.arrays import find, from_lists, owners, tally, to_lists, to_structs
-from basketlift.llm.bundles import Holdings
+from basketlift.llm.arrays import from_lists, owners, tally, to_lists, to_structs
+from basketlift.llm.packed_counts import PACKED_SCHEMA, pack_counts, with_totals
 from basketlift.llm.words import Words, readable, text_chunks, text_function
 from basketlift.sources.scratch import materialize_columnar
 
-
-class Occurrences(NamedTuple):
-    """Occurrences of one kind of term: the row of each, and its term as a place in `hashes`.
-
-    With `only_repeats`, a term's first occurrence in a row does not count.
-    """
-
-    rows: np.ndarray
-    codes: np.ndarray
-    hashes: np.ndarray
-    only_repeats: bool = False
-
-    def among(self, wanted: np.ndarray) -> Occurrences:
-        """The occurrences of the terms that a mask over `hashes` marks."""
-        chosen = np.flatnonzero(wanted.take(self.codes))
-        return self._replace(rows=self.rows[chosen], codes=self.codes[chosen])
-
-    def counted(self) -> Occurrences:
-        """The occurrences that count. Finding repeats takes a sort, so narrow the terms down first."""
-        if not self.only_repeats:
-            return self
-        uses = np.sort(self.rows << 32 | self.codes)
-        repeats = uses[1:][uses[1:] == uses[:-1]]
-        return Occurrences(repeats >> 32, repeats & 0xFFFFFFFF, self.hashes)
+# The tasks' document frequencies are added up in this many parts.
+FREQUENCY_PARTS = 16
 
 
 class Vectors(NamedTuple):
@@ -52,7 +30,13 @@ class Vectors(NamedTuple):
     lengths: np.ndarray
 
 
-TermFinder = Callable[[Words], list[Occurrences]]
+class TermSpace(Protocol):
+    """A way to number the terms of any text below `size`. Words are numbered by a hash, so that none is left out."""
+
+    size: int
+
+    def occurrences(self, words: Words) -> np.ndarray:
+        """Each occurrence of a term, as the number of its text shifted left by 32 bits, plus that of the term."""
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
@@ -72,81 +56,64 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     )
 
 
-def term_statistics(examples: DataFrame, find_terms: TermFinder) -> DataFrame:
-    """For each `term`, the number of examples that contain it, `n_examples`, and of those with label 1."""
-
-    def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
-            kinds = [kind.counted() for kind in find_terms(Words.of(chunk["text"]))]
-            rows = np.concatenate([kind.rows for kind in kinds])
-            held = Holdings.of(rows, np.concatenate([kind.hashes[kind.codes] for kind in kinds]))
-            positive = held.codes[chunk["label"].to_numpy()[held.rows] == 1]
-            n_examples = np.bincount(held.codes)
-            counts = {"n_examples": n_examples, "n_positive": np.bincount(positive, minlength=len(n_examples))}
-            yield pa.record_batch({"term": held.keys.view(np.int64), **counts})
-
-    partial = examples.select("text", "label").mapInArrow(count_terms, "term long, n_examples long, n_positive long")
-    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_examples", "n_positive")))
+def at_most(examples: DataFrame, count: int) -> DataFrame:
+    """The `count` stored examples with the smallest hashes. Only these hashes are ranked; no text is moved."""
+    ticket = F.xxhash64("doc_id", "text").alias("ticket")
+    drawn = F.broadcast(examples.select(ticket).orderBy("ticket").limit(count))
+    return examples.select("*", ticket).join(drawn, "ticket", "left_semi").drop("ticket")
 
 
 @dataclass(frozen=True)
 class TfIdf:
-    """Turns texts into unit vectors over a fixed vocabulary: root of the count times inverse document frequency."""
+    """Turns texts into unit vectors: the root of each term's count, times the weight of that term."""
 
-    find_terms: TermFinder
-    vocabulary: np.ndarray
-    idf: np.ndarray
+    space: TermSpace
+    weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, find_terms: TermFinder, terms: DataFrame) -> TfIdf:
-        """Count, over all documents, those that contain each `term` of a bounded table."""
-        vocabulary = np.sort(terms.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    def fit(cls, docs: DataFrame, space: TermSpace) -> TfIdf:
+        """Weigh each term by its inverse frequency among all documents."""
 
         def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The entry after the last term counts all documents.
-            counts = np.zeros(len(vocabulary) + 1, np.int64)
+            counts = np.zeros(space.size + 1, np.int64)
             for texts in (batch["text"][rows] for batch in batches for rows in text_chunks(batch["text"])):
-                counts += np.bincount(_count(texts, find_terms, vocabulary).terms, minlength=len(counts))
+                np.add.at(counts, _count(texts, space).terms, 1)
                 counts[-1] += len(texts)
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"term": seen, "n_docs": counts[seen]})
+            yield pack_counts(seen, counts[seen], seen % FREQUENCY_PARTS)
+
+        def as_rows(_: int, terms: np.ndarray, n_docs: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch({"term": terms.astype(np.int32), "n_docs": n_docs})
 
-        partial = docs.select(readable("text").alias("text")).mapInArrow(count_documents, "term long, n_docs long")
-        totals = partial.groupBy("term").agg(F.sum("n_docs").alias("n_docs")).toArrow()
-        counts = np.bincount(totals["term"].to_numpy(), totals["n_docs"].to_numpy(), len(vocabulary) + 1)
-        return cls(find_terms, vocabulary, 1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
+        partial = docs.select(readable("text").alias("text")).mapInArrow(count_documents, PACKED_SCHEMA)
+        totals = with_totals(partial, FREQUENCY_PARTS, as_rows, "term int, n_docs long").toArrow()
+        counts = np.bincount(totals["term"].to_numpy(), totals["n_docs"].to_numpy(), space.size + 1)
+        return cls(space, 1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
 
     def vectors(self, texts: pa.Array) -> Vectors:
-        """The vector of each text. It is empty if the text has no term of the vocabulary."""
-        terms, counts, lengths = _count(texts, self.find_terms, self.vocabulary)
-        weights, rows = np.sqrt(counts) * self.idf[terms], owners(lengths)
+        """The vector of each text. It is empty if the text has no words."""
+        terms, counts, lengths = _count(texts, self.space)
+        weights, rows = np.sqrt(counts) * self.weights[terms], owners(lengths)
         return Vectors(terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows], lengths)
 
-    def collect(self, examples: DataFrame, max_examples: int) -> tuple[np.ndarray, np.ndarray, Vectors]:
-        """The ids, labels and vectors of at most `max_examples` examples, in the order of the ids."""
+    def collect(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray, Vectors]:
+        """The ids, labels and vectors of examples that `at_most` has bounded, in the order of the ids."""
 
         def vectorise(texts: pa.Array) -> pa.Array:
             terms, weights, lengths = self.vectors(texts)
             return to_structs(terms=to_lists(terms.astype(np.int32), lengths), weights=to_lists(weights, lengths))
 
         vector = text_function(vectorise, "terms array<int>, weights array<double>")(F.col("text"))
-        order = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-        first = examples.select(order.alias("order")).orderBy("order").limit(max_examples)
-        chosen = examples.withColumn("order", order).join(F.broadcast(first), "order", "left_semi")
-        vectorised = chosen.select("order", "label", vector.alias("vector"))
-        table = vectorised.select("order.*", "label", "vector.*").toArrow()
+        vectorised = examples.select("doc_id", F.xxhash64("text").alias("text_hash"), "label", vector.alias("vector"))
+        table = vectorised.select("doc_id", "text_hash", "label", "vector.*").toArrow()
         table = table.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
         terms, lengths = from_lists(table["terms"])
-        vectors = Vectors(terms.astype(np.int64), from_lists(table["weights"])[0], lengths)
+        vectors = Vectors(terms, from_lists(table["weights"])[0], lengths)
         return table["doc_id"].to_numpy(), table["label"].to_numpy(), vectors
 
 
-def _count(texts: pa.Array, find_terms: TermFinder, vocabulary: np.ndarray) -> Vectors:
-    """How often each text contains each term of the vocabulary."""
-    pairs = []
-    for kind in find_terms(Words.of(texts)):
-        terms = find(vocabulary, kind.hashes)
-        known = kind.among(terms >= 0).counted()
-        pairs.append(known.rows << 32 | terms[known.codes])
-    distinct, counts = tally(np.concatenate(pairs))
+def _count(texts: pa.Array, space: TermSpace) -> Vectors:
+    """How often each text contains each term."""
+    distinct, counts = tally(space.occurrences(Words.of(texts)))
     return Vectors(distinct & 0xFFFFFFFF, counts, np.bincount(distinct >> 32, minlength=len(texts)))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlift.llm.arrays import offsets, owners, to_lists, to_structs
+from basketlift.llm.arrays import find, offsets, owners, to_lists, to_structs
 from basketlift.llm.block_max import BlockMaxIndex
-from basketlift.llm.terms import Occurrences, TfIdf, labelled_examples, term_statistics
-from basketlift.llm.words import Words, hash_strings, text_function
+from basketlift.llm.bundles import Holdings
+from basketlift.llm.terms import TfIdf, at_most, labelled_examples
+from basketlift.llm.words import Words, hash_strings, text_chunks, text_function
+from basketlift.sources.scratch import materialize_columnar
 
 EVIDENCE = "array<struct<doc_id long, label int, cosine double>>"
 PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…–—"
@@ -22,13 +26,65 @@ STEM_LENGTHS = (3, 5, 7)
 # A term is telling if at least this share of its examples is toxic, and its G statistic is one that chance gives
 # to fewer than one term in 100,000.
 MIN_TOXIC_SHARE, MIN_G = 0.5, 20.0
+# A telling term counts this many times, so that it outweighs the other words even of a text with a million.
+EMPHASIS = 1000
+# Every word, telling or not, is hashed to one of this many terms.
+WORD_TERMS = 1 << 18
 # The bit of a term's hash that tells a stem's repeats within a text from the stem itself.
 REPEAT = 1
-MAX_POSTINGS = 4_000_000
 # The weight of an imagined clean neighbour, which keeps a few distant neighbours from deciding a vote.
 DOUBT = 0.1
 
 
+class Occurrences(NamedTuple):
+    """Occurrences of one kind of term: the row of each, and its term as a place in `hashes`.
+
+    With `only_repeats`, a term's first occurrence in a row does not count.
+    """
+
+    rows: np.ndarray
+    codes: np.ndarray
+    hashes: np.ndarray
+    only_repeats: bool = False
+
+    def among(self, wanted: np.ndarray) -> Occurrences:
+        """The occurrences of the terms that a mask over `hashes` marks."""
+        chosen = np.flatnonzero(wanted.take(self.codes))
+        return self._replace(rows=self.rows[chosen], codes=self.codes[chosen])
+
+    def counted(self) -> Occurrences:
+        """The occurrences that count. Finding repeats takes a sort, so narrow the terms down first."""
+        if not self.only_repeats:
+            return self
+        uses = np.sort(self.rows << 32 | self.codes)
+        repeats = uses[1:][uses[1:] == uses[:-1]]
+        return Occurrences(repeats >> 32, repeats & 0xFFFFFFFF, self.hashes)
+
+
+@dataclass(frozen=True)
+class WordsAndTellingTerms:
+    """All words by their hash, followed by the `telling` words, stems and repeats, whose hashes are ascending."""
+
+    telling: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return WORD_TERMS + len(self.telling)
+
+    def occurrences(self, words: Words) -> np.ndarray:
+        kinds = words_and_stems(words)
+        found = [kinds[0].rows << 32 | ((kinds[0].hashes >> 1) % WORD_TERMS).astype(np.int64)[words.codes]]
+        for kind in kinds:
+            places = find(self.telling, kind.hashes)
+            known = kind.among(places >= 0).counted()
+            found.append(known.rows << 32 | WORD_TERMS + places[known.codes])
+        return np.concatenate(found)
+
+    def has_telling_term(self, texts: pa.Array) -> pa.Array:
+        rows, terms = np.divmod(self.occurrences(Words.of(texts)), 1 << 32)
+        return pa.array(np.bincount(rows[terms >= WORD_TERMS], minlength=len(texts)) > 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """An index of labelled examples, and the logistic curve that turns their votes into probabilities."""
@@ -48,22 +104,26 @@ class ToxicityModel:
         label: str = "toxic",
         neighbours: int = 15,
         max_examples: int = 50_000,
-        max_terms: int = 16_384,
+        max_indexed: tuple[int, int] = (2048, 256),
     ) -> ToxicityModel:
         """Learn from at most `max_examples` of the documents to which `labels` gives a 0 or 1.
 
-        A few words make a text toxic, and under a full vocabulary its neighbours would merely share its topic. The
-        vectors therefore span only the `max_terms` words and stems that are most typical of toxic examples. Where
-        clean texts use such a stem too, but seldom twice, its repeats are a term as well, so that a passing mention
-        finds clean neighbours. Document frequencies come from all of `docs`. The index holds at most `MAX_POSTINGS`
-        postings.
+        A vector has all words of its text, with document frequencies from all of `docs`. But a few words make a text
+        toxic, and under plain weights its neighbours would merely share its topic. So every word and stem that is
+        typical of the toxic examples is a further term, with `EMPHASIS` times the weight. Where clean texts use such
+        a stem too, but seldom twice, its repeats are such a term as well, so that a passing mention finds clean
+        neighbours.
 
-        The curve is fitted to the votes that each example gets from the others. Without examples every score is 0.5.
+        The index is broadcast. It has at most `max_indexed` examples with and without a telling term, drawn whatever
+        their labels, each with all its terms. The curve is fitted to the votes that all examples get from the indexed
+        ones other than themselves. Without examples every score is 0.5.
         """
         examples = labelled_examples(docs, labels, label, max_examples)
-        tf_idf = TfIdf.fit(docs, words_and_stems, _telling_terms(examples, max_terms))
-        ids, example_labels, vectors = tf_idf.collect(examples, max_examples)
-        model = cls(tf_idf, BlockMaxIndex.of(vectors, len(tf_idf.vocabulary)), ids, example_labels, neighbours)
+        space = WordsAndTellingTerms(np.sort(_telling_terms(examples).toArrow()["term"].to_numpy().view(np.uint64)))
+        tf_idf = TfIdf.fit(docs, space)
+        tf_idf.weights[WORD_TERMS:] *= EMPHASIS
+        ids, example_labels, vectors = tf_idf.collect(_indexed_examples(examples, space, max_indexed))
+        model = cls(tf_idf, BlockMaxIndex.of(vectors, space.size), ids, example_labels, neighbours)
 
         with_self = replace(model, neighbours=neighbours + 1).score(examples)
         others = F.slice(F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id")), 1, neighbours)
@@ -75,7 +135,7 @@ class ToxicityModel:
         """Every row with `score`, the probability that its text is toxic, and `evidence`, the nearest examples.
 
         The result depends on the whole text, however long, and on nothing else, so repeated rows score alike. A
-        null or empty text, like any without a telling term, has no evidence and the score of no toxic votes. Among
+        null or empty text, like any that shares no term with an example, has no evidence and no toxic votes. Among
         equally near examples, smaller ids count. Other columns pass through, unless a result has their name, and no
         rows give no rows.
         """
@@ -133,8 +193,32 @@ def _vote(evidence: Column) -> Column:
     return toxic / F.aggregate(evidence, F.lit(DOUBT), lambda total, one: total + one["cosine"] ** 2)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> DataFrame:
-    """The terms whose examples are toxic far more often than examples in general, by the G test.
+def _indexed_examples(examples: DataFrame, space: WordsAndTellingTerms, sizes: tuple[int, int]) -> DataFrame:
+    is_telling = text_function(space.has_telling_term, "boolean")(F.col("text"))
+    telling = F.broadcast(materialize_columnar(examples.where(is_telling).select("doc_id")))
+    with_terms, without = (examples.join(telling, "doc_id", kind) for kind in ("left_semi", "left_anti"))
+    return at_most(with_terms, sizes[0]).union(at_most(without, sizes[1]))
+
+
+def _term_statistics(examples: DataFrame) -> DataFrame:
+    """For each `term`, the number of examples that contain it, `n_examples`, and of those with label 1."""
+
+    def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
+            kinds = [kind.counted() for kind in words_and_stems(Words.of(chunk["text"]))]
+            rows = np.concatenate([kind.rows for kind in kinds])
+            held = Holdings.of(rows, np.concatenate([kind.hashes[kind.codes] for kind in kinds]))
+            positive = held.codes[chunk["label"].to_numpy()[held.rows] == 1]
+            n_examples = np.bincount(held.codes)
+            counts = {"n_examples": n_examples, "n_positive": np.bincount(positive, minlength=len(n_examples))}
+            yield pa.record_batch({"term": held.keys.view(np.int64), **counts})
+
+    partial = examples.select("text", "label").mapInArrow(count_terms, "term long, n_examples long, n_positive long")
+    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_examples", "n_positive")))
+
+
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Every `term` whose examples are toxic far more often than examples in general, by the G test.
 
     A stem's repeats count only if they point to toxic examples more surely than the stem does.
     """
@@ -146,12 +230,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> DataFrame:
         return F.coalesce(seen * F.log(seen / (total * rate)), F.lit(0))
 
     g = 2 * (surprise(toxic, base_rate) + surprise(total - toxic, 1 - base_rate))
-    terms = term_statistics(examples, words_and_stems).withColumn("g", g)
+    terms = _term_statistics(examples).withColumn("g", g)
     telling = terms.where((F.col("g") >= MIN_G) & (toxic >= total * max(MIN_TOXIC_SHARE, base_rate)))
     is_repeat, share = F.col("term").bitwiseAND(REPEAT) != 0, toxic / total
     stem_share = F.max(F.when(is_repeat, 0).otherwise(share)).over(Window.partitionBy(F.shiftright("term", 1)))
-    telling = telling.withColumn("adds_evidence", ~is_repeat | (share > stem_share)).where("adds_evidence")
-    order = [F.desc("g"), "term"]
-    best = telling.orderBy(*order).limit(max_terms)
-    postings = F.sum(total).over(Window.orderBy(*order))
-    return best.withColumn("fits_index", postings <= MAX_POSTINGS).where("fits_index")
+    adds_evidence = (~is_repeat | (share > stem_share)).alias("adds_evidence")
+    return telling.select("term", adds_evidence).where("adds_evidence").select("term")

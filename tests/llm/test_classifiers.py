@@ -4,15 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from basketlift.llm import quality, toxicity
 from basketlift.llm.block_max import BlockMaxIndex
-from basketlift.llm.quality import DOUBT, QualityModel
-from basketlift.llm.terms import TfIdf, Vectors, labelled_examples
-from basketlift.llm.toxicity import STEM_LENGTHS, ToxicityModel, platt_curve, words_and_stems
-from basketlift.llm.words import Words
+from basketlift.llm.latent import main_directions
+from basketlift.llm.quality import QualityModel
+from basketlift.llm.terms import Vectors, at_most, labelled_examples
+from basketlift.llm.toxicity import ToxicityModel, platt_curve
 from tests.llm.corpora import DOCS, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -70,18 +71,13 @@ def test_the_sample_is_bounded_and_has_each_text_once(table):
     labels = table(LABELS, (1, 0, 0), (2, 0, 0), (2, 1, 0), (3, 0, 0), (4, None, 0), (5, 1, 0))
     assert sorted(labelled_examples(docs, labels, "quality", 10).collect()) == [("", 3, 0), ("a", 1, 1)]
     assert labelled_examples(docs, labels, "quality", 1).count() == 1
-
-
-def test_document_frequencies_count_unlabelled_documents_too(corpus, models):
-    tf_idf, texts = models["toxic"].tf_idf, pa.array([row.text for row in corpus.collect()])
-    frequencies = np.bincount(tf_idf.vectors(texts).terms)
-    assert tf_idf.idf == pytest.approx(1 + np.log((1 + len(texts)) / (1 + frequencies)))
+    assert at_most(labelled_examples(docs, labels, "quality", 10), 1).count() == 1
 
 
 def test_evidence_names_labelled_examples_with_the_same_insult(corpus, table, models):
     (row,) = models["toxic"].score(table(DOCS, (-1, f"you {INSULTS[0].upper()}!"))).collect()
     texts = dict(corpus.select("doc_id", "text").collect())
-    assert len(row.evidence) == 15 and row.evidence[0].cosine == pytest.approx(1)
+    assert len(row.evidence) == 15 and row.evidence[0].cosine == pytest.approx(1, abs=1e-3)
     for example in row.evidence:
         assert example.doc_id < N_TRAINING and example.label == 1 and INSULTS[0] in texts[example.doc_id].lower()
 
@@ -96,30 +92,95 @@ def test_a_word_that_clean_texts_mention_once_is_toxic_only_when_repeated(table)
     assert max(never, once) < 0.3 and often > 0.7
 
 
-def test_a_vector_counts_the_known_words_stems_and_repeats_of_its_own_text_only():
-    def terms_of(text: str) -> Counter:
-        stems = Counter((length, word[:length]) for word in text.split() for length in STEM_LENGTHS)
-        return Counter(text.split()) + stems + Counter({("again", stem): count - 1 for stem, count in stems.items()})
+def plain_vectors(counts: list[Counter], emphasis: dict | None = None) -> np.ndarray:
+    """The dense TF-IDF matrix of texts that are given as counts of terms. All of them count as documents."""
+    terms = list({term for own in counts for term in own})
+    matrix = np.array([[own[term] for term in terms] for own in counts], float)
+    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(matrix, axis=0)))
+    return unit_rows(np.sqrt(matrix) * idf * [(emphasis or {}).get(term, 1) for term in terms])
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
+
+
+def hashed(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode(), 42)
+
 
+def test_toxicity_equals_a_plain_search_from_the_raw_texts_also_among_ties(table):
     dice = random.Random(3)
-    texts = [prose(dice, n_words) for n_words in (60, 0, 1, 1, 30, 500)]
-    kinds = [kind.counted() for kind in words_and_stems(Words.of(pa.array(texts[:1])))]
-    vocabulary = np.unique(np.concatenate([kind.hashes[kind.codes] for kind in kinds]))
-    vectors = TfIdf(words_and_stems, vocabulary, np.ones(len(vocabulary))).vectors(pa.array(texts))
-    known = terms_of(texts[0])
-    for text, weights in zip(texts, np.split(vectors.weights, vectors.lengths.cumsum()[:-1]), strict=True):
-        counts = sorted(count for term, count in terms_of(text).items() if term in known)
-        assert sorted(weights**2) == pytest.approx([count / sum(counts) for count in counts])
-
-
-def test_quality_is_the_weighted_vote_of_the_truly_nearest(corpus, models):
-    model = models["quality"]
-    texts = pa.array([f"{row.text} {'| ka ' * (row.doc_id % 30)}" for row in corpus.collect()])
-    cosines, average = model.embed(texts) @ model.examples.T, (model.labels.sum() + 1) / (len(model.labels) + 2)
-    nearest = np.argsort(-cosines, axis=1)[:, : model.neighbours]
-    weights = np.take_along_axis(cosines, nearest, axis=1) ** 8
-    expected = ((weights * model.labels[nearest]).sum(axis=1) + DOUBT * average) / (weights.sum(axis=1) + DOUBT)
-    assert model.votes(texts).to_pylist() == pytest.approx(expected, abs=1e-8)
+    uses = [3] * 40 + [1] * 12 + [0] * 108
+    texts = [prose(dice, 30) + f" {dice.choice(INSULTS[:2])}s!" * count for count in uses]
+    # The same words in other orders have the same vector, and more of them tie than there are neighbours.
+    texts += [" ".join(dice.sample(texts[-1].split(), 30)) for _ in range(20)]
+    labels = np.array([int(count > 1) for count in uses] + [0, 1] * 10)
+    texts += [f"{prose(dice, 50)} {INSULTS[0].upper() * (number % 2)}" for number in range(20)] + ["", "unheard"]
+    docs = table(DOCS, *enumerate(texts))
+    model = ToxicityModel.fit(docs, table("doc_id long, toxic int", *enumerate(labels.tolist())))
+
+    words = [[word.lower().strip(toxicity.PUNCTUATION) for word in text.split()] for text in texts]
+    stems = [Counter((length, word[:length]) for word in own for length in toxicity.STEM_LENGTHS) for own in words]
+    repeats = [Counter({("again", stem): count - 1 for stem, count in own.items()}) for own in stems]
+    counts = [Counter(own) + more + again for own, more, again in zip(words, stems, repeats)]
+    total, toxic = (Counter(t for own, on in zip(counts, mask) if on for t in own) for mask in (labels >= 0, labels))
+    rate = (labels.sum() + 1) / (len(labels) + 2)
+
+    def is_typical(term) -> bool:
+        sides = [(toxic[term], rate), (total[term] - toxic[term], 1 - rate)]
+        g = 2 * sum(seen * np.log(seen / total[term] / expected) for seen, expected in sides if seen)
+        return g >= 20 and 2 * toxic[term] >= total[term]
+
+    shares = {term: toxic[term] / total[term] for term in total if is_typical(term)}
+    telling = {term: 1000 for term in shares if term[0] != "again" or shares[term] > shares.get(term[1], 0)}
+    plain = [Counter(hashed(word) % toxicity.WORD_TERMS for word in own) for own in words]
+    vectors = plain_vectors([own + Counter({t: more[t] for t in telling}) for own, more in zip(plain, counts)], telling)
+    cosines = (vectors @ vectors[: len(labels)].T).round(12)
+
+    def vote(row: int, excluded: int = -1) -> tuple[list[int], float]:
+        nearest = [i for i in np.argsort(-cosines[row], kind="stable") if cosines[row, i] > 0 and i != excluded][:15]
+        return nearest, labels[nearest] @ cosines[row, nearest] ** 2 / (0.1 + np.square(cosines[row, nearest]).sum())
+
+    left_out = np.round([vote(row, excluded=row)[1] for row in range(len(labels))], 3)
+    intercept, slope = platt_curve(left_out, labels, np.ones(len(labels)))
+    assert any(term[0] == "again" for term in telling)
+    for row in model.score(docs).collect():
+        nearest, share = vote(row.doc_id)
+        assert [example.doc_id for example in row.evidence] == nearest
+        assert row.score == pytest.approx(1 / (1 + np.exp(-intercept - slope * share)))
+
+
+def test_quality_equals_a_plain_decomposition_and_vote_from_the_raw_texts_also_among_ties(table):
+    dice = random.Random(4)
+    texts = [prose(dice, 40).replace(" ", gap, dice.randrange(30)) for gap in [" ", "! ", " | ", ". A"] * 15]
+    # Texts that differ only in white space have the same vector, and more of them tie than there are neighbours.
+    texts = [*(texts[0] + " " * count for count in range(1, 12)), *texts, "", "UNHEARD"]
+    labels = np.array([dice.randrange(2) for _ in range(48)])
+    docs = table(DOCS, *enumerate(texts))
+    model = QualityModel.fit(docs, table("doc_id long, quality int", *enumerate(labels.tolist())))
+
+    def terms_of(words: list[str]) -> Counter:
+        shapes = [("" if w[-1].isalnum() else w[-1], w.isupper(), w.islower(), w.istitle()) for w in words]
+        doubled = ["again" for one, other in zip(words, words[1:]) if one == other]
+        return Counter([*(hashed(word.lower()) % quality.WORD_TERMS for word in words), *shapes, *doubled])
+
+    counts, average = [terms_of(text.split()) for text in texts], (labels.sum() + 1) / 50
+    vectors = plain_vectors(counts, {term: 4 for own in counts for term in own if not isinstance(term, int)})
+    points = unit_rows(vectors @ np.linalg.svd(vectors[:48], full_matrices=False)[2][:32].T)
+    cosines = points @ points[:48].T
+    weights = np.maximum(cosines, 0) ** 8 * (cosines >= np.sort(cosines)[:, [-9]] - 1e-9)
+    expected = (weights @ labels + 0.01 * average) / (weights.sum(axis=1) + 0.01)
+    assert np.count_nonzero(weights[0]) == 12
+    assert [row.score for row in model.score(docs).orderBy("doc_id").collect()] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_directions_of_a_larger_sample_hold_nearly_all_that_the_exact_ones_do():
+    dice = random.Random(5)
+    matrix = plain_vectors([Counter(prose(dice, 60).split()) for _ in range(400)])
+    vectors = Vectors(matrix.nonzero()[1], matrix[matrix > 0], np.count_nonzero(matrix, axis=1))
+    directions = main_directions(vectors, matrix.shape[1], 32)
+    assert directions.T @ directions == pytest.approx(np.eye(32), abs=1e-4)
+    assert np.square(matrix @ directions).sum() > 0.96 * np.square(np.linalg.svd(matrix, compute_uv=False)[:32]).sum()
 
 
 @pytest.mark.parametrize("k", [1, 15, 5000])
