@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
 from basketlift.functions.frames import require_columns, union_all
-from basketlift.llm.arrays import runs, to_lists, to_structs
+from basketlift.llm.arrays import runs, to_lists
 from basketlift.llm.qgram_filter import PassageIndex, Q, normalise
-from basketlift.llm.words import text_function
+from basketlift.llm.words import readable, text_chunks, text_function
 from basketlift.sources.scratch import materialize_columnar
 
+logger = logging.getLogger(__name__)
+
 MATCHES = "array<struct<item_id long, item_offset int, edits int, text_end long>>"
-# The most benchmark characters that are indexed and broadcast together, which makes an index of about 100 MB.
+# A task indexes this many benchmark characters at a time, which takes about 100 MB.
 CHARS_PER_INDEX = 1 << 19
+# The texts of this many such shards, 134 million characters, are broadcast together and share one scan of the corpus.
+SHARDS_PER_SCAN = 256
 # A longer item is indexed in pieces, which overlap so far that every passage lies whole in one of them.
 CHARS_PER_PIECE = 1 << 13
 
@@ -32,8 +41,9 @@ class MatchRule:
     Any `passage_chars` consecutive characters of an item are a passage, wherever they start; a shorter item is one
     passage. A document matches if it contains a passage with at most `edit_rate` insertions, deletions and
     substitutions per character, and with fewer than one per eight. Any `quote_words` consecutive words are a passage
-    too, which must occur unchanged. Case and the amount of white space are ignored. Items and quotes under
-    `min_chars` would occur by chance, and match nothing.
+    too, which must occur unchanged. Case and the amount of white space are ignored. Under `min_chars`, a quote
+    or a changed item would occur by chance, so only a whole item matches: unchanged, and not as part of a longer
+    word. An item without a single q-gram cannot be searched, and `unsearched_items` lists those.
     """
 
     passage_chars: int = 100
@@ -76,44 +86,82 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = Match
     return docs.join(matches, _row_key(docs) == matches["row_key"], "left_anti")
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The `item_id` and normalised `text` of the items that are not empty, but too short to be looked for."""
+    return _normalised_items(benchmark).where(F.length("text").between(1, Q - 1))
+
+
+def _normalised_items(benchmark: DataFrame) -> DataFrame:
+    require_columns(benchmark, ["item_id", "text"], "the benchmark")
+    normalised = text_function(lambda texts: pa.array(map(normalise, texts.to_pylist()), pa.string()), "string")
+    return benchmark.select(F.col("item_id").cast("long"), normalised(F.col("text")).alias("text"))
+
+
 def _row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """The `matches` of each contaminated `row_key`. Texts are searched where they lie, once per index."""
+    """The `matches` of each contaminated `row_key`. Texts are searched where they lie."""
     require_columns(docs, ["doc_id", "text"], "the documents")
-    require_columns(benchmark, ["item_id", "text"], "the benchmark")
     key = _row_key(docs).alias("row_key")
     found = [docs.limit(0).select(key, F.explode(F.array().cast(MATCHES)).alias("match"))]
-    for pieces in _piece_shards(benchmark, rule):
-        windows = [_windows(rule, **piece) for piece in pieces.select(["piece", "is_first", "is_last"]).to_pylist()]
-        index = PassageIndex.of(pieces["piece"].to_pylist(), rule.edit_rate, windows)
-        shared = docs.sparkSession.sparkContext.broadcast((index, pieces.select(["item_id", "item_offset"])))
-        search = text_function(lambda texts, shared=shared: _search(texts, *shared.value), MATCHES)
-        searched = docs.select(key, search(F.col("text")).alias("matches"))
+    for shards in _broadcast_shards(benchmark, rule):
+        searched = docs.select(key, _search_shards(readable("text"), shards).alias("matches"))
         found.append(materialize_columnar(searched.select("row_key", F.explode("matches").alias("match"))))
-        shared.destroy()
+        for shard in shards:
+            shard.destroy()
     matches = union_all(found).groupBy("row_key").agg(F.sort_array(F.collect_set("match")).alias("matches"))
     return materialize_columnar(matches)
 
 
-def _piece_shards(benchmark: DataFrame, rule: MatchRule) -> Iterator[pa.Table]:
-    """The pieces of all items, fetched one shard of about `CHARS_PER_INDEX` at a time."""
-    normalised = text_function(lambda texts: pa.array(map(normalise, texts.to_pylist()), pa.string()), "string")
-    items = benchmark.select(F.col("item_id").cast("long"), normalised(F.col("text")).alias("text"))
+@dataclass(frozen=True, eq=False)
+class _Shard:
+    """Pieces of items, about `CHARS_PER_INDEX` in all. They travel as text, and are indexed where they are used."""
+
+    pieces: pa.Table
+    rule: MatchRule
+
+
+def _broadcast_shards(benchmark: DataFrame, rule: MatchRule) -> Iterator[list[Broadcast[_Shard]]]:
+    """The shards for one scan of the corpus after another, which between them have all pieces of all items."""
+    items = materialize_columnar(_normalised_items(benchmark))
+    if n_unsearched := items.where(F.length("text").between(1, Q - 1)).count():
+        logger.warning("%d benchmark items have under %d characters and are not searched", n_unsearched, Q)
     last = F.greatest(F.length("text") - rule.passage_chars - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last, F.lit(CHARS_PER_PIECE))
-    cut = items.where(F.length("text") >= rule.min_chars).select("*", F.explode(starts).alias("item_offset"))
+    cut = items.where(F.length("text") >= Q).select("*", F.explode(starts).alias("item_offset"))
     offset, width = F.col("item_offset"), CHARS_PER_PIECE + rule.passage_chars
     piece = F.substring("text", offset + 1, width).alias("piece")
     edges = (offset == 0).alias("is_first"), (offset + width >= F.length("text")).alias("is_last")
     pieces = materialize_columnar(cut.select("item_id", "item_offset", piece, *edges).distinct())
 
     n_shards = math.ceil((pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) / CHARS_PER_INDEX)
-    for shard in range(n_shards):
-        if len(rows := pieces.where(F.pmod(F.xxhash64("*"), F.lit(n_shards)) == shard).toArrow()):
-            yield rows.combine_chunks()
+    for numbers in batched(range(n_shards), SHARDS_PER_SCAN):
+        dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(n_shards)))
+        rows = dealt.where(F.col("shard").between(numbers[0], numbers[-1])).toArrow()
+        shards = (rows.filter(rows["shard"].to_numpy() == number).combine_chunks() for number in numbers)
+        if len(rows):
+            yield [benchmark.sparkSession.sparkContext.broadcast(_Shard(own, rule)) for own in shards if len(own)]
+
+
+def _search_shards(text: Column, shards: Sequence[Broadcast[_Shard]]) -> Column:
+    """Each text's matches. A batch of texts is normalised once, and meets the shards' indexes one after another."""
+
+    def search(texts: pa.Array) -> pa.Array:
+        chunks = {rows.start: list(map(normalise, texts[rows].to_pylist())) for rows in text_chunks(texts)}
+        parts = (_search(chunk, first_row, shard.value) for shard in shards for first_row, chunk in chunks.items())
+        found = pa.concat_batches(list(parts)).sort_by("row")
+        return to_lists(found.drop_columns("row").to_struct_array(), np.bincount(found["row"], minlength=len(texts)))
+
+    return F.arrow_udf(search, MATCHES)(text)
+
+
+@lru_cache(maxsize=1)
+def _index_of(shard: _Shard) -> PassageIndex:
+    pieces = shard.pieces.select(["piece", "is_first", "is_last"]).to_pylist()
+    windows = [_windows(shard.rule, **piece) for piece in pieces]
+    return PassageIndex.of([piece["piece"] for piece in pieces], shard.rule.edit_rate, windows)
 
 
 def _windows(rule: MatchRule, piece: str, is_first: bool, is_last: bool) -> np.ndarray:
@@ -128,13 +176,14 @@ def _windows(rule: MatchRule, piece: str, is_first: bool, is_last: bool) -> np.n
     quotes = bounds[: -rule.quote_words] + 1
     lengths = bounds[rule.quote_words :] - quotes
     short = (rule.min_chars <= lengths) & (lengths < width)
-    return np.hstack([np.broadcast_arrays(starts, width, 1), np.broadcast_arrays(quotes[short], lengths[short], 0)])
+    passages = np.broadcast_arrays(starts, width, int(width >= rule.min_chars))
+    return np.hstack([passages, np.broadcast_arrays(quotes[short], lengths[short], 0)])
 
 
-def _search(texts: pa.Array, index: PassageIndex, pieces: pa.Table) -> pa.Array:
-    """For each text, the best occurrence in each stretch of overlapping passages that it contains."""
-    found = [np.empty((4, 0), np.int64)]
-    for occurrences in index.search([normalise(text) for text in texts.to_pylist()]):
+def _search(texts: list[str], first_row: int, shard: _Shard) -> pa.RecordBatch:
+    """The `row` and the best occurrence for each stretch of overlapping passages that a normalised text contains."""
+    index, pieces, found = _index_of(shard), shard.pieces, [np.empty((4, 0), np.int64)]
+    for occurrences in index.search(texts):
         found.append(np.array(occurrences))
         if sum(some.size for some in found) >= 2 * found[0].size:
             found = [_best_occurrences(found)]
@@ -146,13 +195,24 @@ def _search(texts: pa.Array, index: PassageIndex, pieces: pa.Table) -> pa.Array:
     best = np.lexsort((edits, stretches))[runs(stretches)[0]]
     piece = index.items[numbers[best]]
     item_offsets = pieces["item_offset"].to_numpy()[piece] + index.starts[numbers[best]] - index.item_starts[piece]
-    matches = to_structs(
-        item_id=pieces["item_id"].chunk(0).take(piece),
-        item_offset=item_offsets.astype(np.int32),
-        edits=edits[best].astype(np.int32),
-        text_end=ends[best],
-    )
-    return to_lists(matches, np.bincount(rows[best], minlength=len(texts)))
+    for match, number in zip(best, piece):
+        if len(item := pieces["piece"][number].as_py()) < shard.rule.min_chars:
+            ends[match] = _end_as_whole_words(item, texts[rows[match]])
+    matches = {
+        "row": first_row + rows[best],
+        "item_id": pieces["item_id"].chunk(0).take(piece),
+        "item_offset": item_offsets.astype(np.int32),
+        "edits": edits[best].astype(np.int32),
+        "text_end": ends[best],
+    }
+    return pa.record_batch(matches).filter(ends[best] >= 0)
+
+
+def _end_as_whole_words(item: str, text: str) -> int:
+    """Where an item first ends in a text without a word running on across either of its ends; -1 if nowhere."""
+    between_words = r"(?:(?<!\w)|(?!\w))"
+    found = re.search(between_words + re.escape(item) + between_words, text)
+    return found.end() if found else -1
 
 
 def _best_occurrences(found: list[np.ndarray]) -> np.ndarray:

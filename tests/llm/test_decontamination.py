@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from basketlift.errors import InputError
 from basketlift.llm import decontamination, qgram_filter
-from basketlift.llm.decontamination import MatchRule, decontaminate, find_contamination
+from basketlift.llm.decontamination import MatchRule, decontaminate, find_contamination, unsearched_items
 from basketlift.llm.qgram_filter import PassageIndex
+from basketlift.sources.scratch import materialize_columnar
 from tests.llm.corpora import DOCS, prose
 
 ITEMS = "item_id long, text string"
@@ -94,6 +95,37 @@ def test_the_matched_items_equal_a_full_alignment_of_every_window(table, letters
         assert found == {number: edits for number, edits in enumerate(aligned) if edits < 30 // qgram_filter.Q}
 
 
+@pytest.mark.parametrize(("shards_per_scan", "n_scans"), [(decontamination.SHARDS_PER_SCAN, 1), (6, 2)])
+def test_many_shards_share_a_scan_and_equal_a_full_alignment(table, monkeypatch, metered, shards_per_scan, n_scans):
+    # Made-up items, which fill twelve shards, and deliberately corrupted copies of them among many short texts.
+    monkeypatch.setattr(decontamination, "CHARS_PER_INDEX", 120)
+    monkeypatch.setattr(decontamination, "SHARDS_PER_SCAN", shards_per_scan)
+    dice = random.Random(0)
+    items = ["".join(dice.choices("abcdefgh", k=40)) for _ in range(36)]
+    texts = [f"{misspelt(dice, item, dice.randrange(9))} {dice.choice(items)}" for item in items]
+    docs = materialize_columnar(table(DOCS, *enumerate(texts), *[(-1, "clean")] * 10_000))
+    with metered() as cost:
+        report = find_contamination(docs, table(ITEMS, *enumerate(items)))
+    assert cost.rows_read // 10_000 == n_scans
+    found = report.selectExpr("doc_id", "inline(matches)").select("doc_id", "item_id", "edits")
+    aligned = [(i, j, fewest_edits(item, text)) for i, text in enumerate(texts) for j, item in enumerate(items)]
+    assert sorted(found.collect()) == [match for match in aligned if match[2] <= 4]
+
+
+def test_short_items_match_whole_and_the_shortest_are_reported(table, caplog):
+    benchmark = table(ITEMS, (1, "What is 17 times 23?"), (2, "the red fox"), (3, " 2 + 2 "), (4, " "))
+    texts = {
+        "Quiz:what is 17  TIMES 23?Think.": [(1, 0, 0, 25)],
+        "what is 17 times 24?": [],
+        "somewhat is 17 times 23?": [],
+        "the red foxes, the red fox.": [(2, 0, 0, 26)],
+        "2 + 2": [],
+    }
+    report = find_contamination(table(DOCS, *enumerate(texts)), benchmark).orderBy("doc_id")
+    assert [row.matches for row in report.collect()] == list(texts.values())
+    assert unsearched_items(benchmark).collect() == [(3, "2 + 2")] and "1 benchmark items" in caplog.text
+
+
 def test_separate_quotes_of_an_item_are_separate_matches(table):
     item = "".join(random.Random(0).choices("abcdefghijklmnop", k=500))
     docs = table(DOCS, (1, f"{item[23:123]} and {item[371:471]}"))
