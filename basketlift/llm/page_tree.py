@@ -16,7 +16,8 @@ CONTAINERS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol "
     "search section table td th ul".split()
 )
-PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("blockquote caption dd dt figcaption hr legend li p pre summary tr".split())
 UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -35,6 +36,13 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that say only where or in what shape something stands, as in "ad-slot-top". Beside any other word, as in
+# "share-price", a furniture word may well be meant otherwise.
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry form global icons inline inner "
+    "item items left link links list main mobile outer page panel post posts primary reader right secondary section "
+    "signup site slot stories thread tools top unit user wrap wrapper".split()
+)
 # Siblings of one class are told apart up to this place. The later ones are items of a list, and count as one node.
 NAMED_PLACES = 3
 
@@ -56,15 +64,19 @@ _OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
-    """What a start tag says about its element. `names` are the words of its class, id and role."""
+    """What a start tag says about its element. `names` are the words of its class, id and role.
+
+    It `is_furniture` by its tag, or if one of its classes, its id or its role says so and says nothing else.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     hidden: bool = False
+    is_furniture: bool = False
 
     @property
-    def is_furniture(self) -> bool:
-        return self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(self.names)
+    def hints_at_furniture(self) -> bool:
+        return not FURNITURE_WORDS.isdisjoint(self.names)
 
 
 @dataclass(slots=True)
@@ -117,9 +129,12 @@ def name_hash(text: str, seed: int = 0) -> int:
 @lru_cache(maxsize=4096)
 def _element(tag: str, attributes: str) -> Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    names = [{word.lower() for word in _NAME_WORD.findall(label)} for label in labels]
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return Element(tag.lower(), tuple(sorted({name.lower() for name in names})), hidden)
+    # The id of a heading usually just repeats its words.
+    is_named = tag.lower() not in HEADINGS and any(set() < words - LAYOUT_WORDS <= FURNITURE_WORDS for words in names)
+    return Element(tag.lower(), tuple(sorted(set().union(*names))), hidden, is_named or tag.lower() in FURNITURE_TAGS)
 
 
 class _PageBuilder:

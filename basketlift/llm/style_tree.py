@@ -9,115 +9,73 @@ The tree is a table that is built by aggregation, so no task ever holds the page
 
 from __future__ import annotations
 
-import re
-from collections import ChainMap, Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from basketlift.functions.columns import column
 from basketlift.functions.frames import require_columns
-from basketlift.llm.page_tree import PARAGRAPHS, Node, Page, name_hash, parse_page
+from basketlift.llm.bundles import Bundles, store_and_release
+from basketlift.llm.main_text import Importance, main_text
+from basketlift.llm.page_tree import name_hash, parse_page
 from basketlift.llm.words import readable, text_chunks
-from basketlift.sources.scratch import materialize_columnar
+from basketlift.sources.scratch import temporary_copy
 
+THRESHOLD = 0.5
 # Entropies are scaled as if a node had this many more pages, all different, so that two pages prove little.
 UNSEEN_PAGES = 2
-# With each further layout of a node, its children's share in its importance shrinks by this factor.
-ATTENUATION = 0.9
-# Dates and counters do not make a line of up to this length a different one.
-SHORT_LINE = 160
-# Nodes on this share of a host's pages travel in one list, which thus has at most 200 times the nodes of an average
-# page. The others are joined to the pages that have them, which makes no difference to a text.
-LISTED_SHARE = 0.005
-_DIGITS = re.compile(r"[0-9]+")
 
-
-class Importance(NamedTuple):
-    """How much a node's text and layout vary over a site, each from 0 to 1; its layouts and usual text length."""
-
-    content: float = 1.0
-    presentation: float = 0.0
-    n_layouts: int = 0
-    mean_chars: float = 0.0
+# A page as hashes: of its story, and of each node's layout (with 0 `chars`) and each of its blocks of text.
+OUTLINE = "bundle int, host string, story long, variants array<struct<node long, variant long, chars int>>"
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
     """Per `host` and `node`: `n_pages`, the importances `content` and `presentation`, `n_layouts` and `mean_chars`.
 
+    Pages of a host whose markup alone yields the same story count once, or its copies would pass for a template.
     A node on a single page is no part of a template and has no row. All others have one, however large their host.
     """
-    require_columns(pages, ["url", "html"], "the pages")
-    hosted = pages.select(host_of("url").alias("host"), readable("html").alias("html")).where("host != ''")
-    schema = "host string, node long, variant long, chars long, n_pages long"
-    is_layout = F.col("chars") == 0
-    variants = (
-        hosted.mapInArrow(_count_variants, schema)
-        .groupBy("host", "node", "variant", "chars")
-        .agg(F.sum("n_pages").alias("n"))
-    )
-    repetition = F.col("n") * F.log("n")
-    nodes = variants.groupBy("host", "node").agg(
-        F.sum(F.when(is_layout, F.col("n"))).alias("n_pages"),
-        F.count_if(is_layout).alias("n_layouts"),
-        F.sum(F.when(is_layout, repetition)).alias("layout_repetition"),
-        F.try_divide(F.sum(F.col("chars") * repetition), F.sum(F.col("chars") * F.col("n"))).alias("text_spread"),
-        F.sum(F.col("chars") * F.col("n")).alias("all_chars"),
-    )
-    nodes = materialize_columnar(nodes.where("n_pages > 1"))
-    most_entropy = F.log(F.col("n_pages") + UNSEEN_PAGES)
-    layout_entropy = F.log("n_pages") - F.col("layout_repetition") / F.col("n_pages")
-    return nodes.select(
-        "host",
-        "node",
-        "n_pages",
-        F.round(1 - F.coalesce("text_spread", F.lit(0)) / most_entropy, 9).alias("content"),
-        F.round(layout_entropy / most_entropy, 9).alias("presentation"),
-        "n_layouts",
-        (F.col("all_chars") / F.col("n_pages")).alias("mean_chars"),
-    ).join(nodes.where("node = 0").select("host"), "host", "left_semi")
+    with temporary_copy(_outlines(_bundled(pages))) as outlines:
+        return _tree_of(outlines)
 
 
-def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: DataFrame | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """Replace each page's `html` by its main `text`: one line per block, in page order, with single blanks.
 
     Branches whose importance is under `threshold` are removed. It comes from `tree`, by default the pages' own
     `site_style_tree`, and falls with the share of text in links. Entropy cannot tell readers' comments or changing
-    adverts from an article, nor judge a lone page, so branches that are marked up as such have no importance.
+    adverts from an article, nor judge a lone page, so branches that are plainly marked up as such have no importance.
+
+    Pages are dealt into bundles whatever their host, and each bundle is sent one copy of the nodes that it has.
 
     Null or empty html gives an empty text. A page without a host is judged by its markup alone, and so is one of
-    which nothing would be left, as when a site has only copies of it. Repeated rows are all returned. Other columns
-    pass through, but for one named `text`. Pages of any length and depth are read whole; no rows give no rows.
+    which nothing would be left. Repeated rows are all returned. Other columns pass through, but for one named
+    `text`. Pages of any length and depth are read whole; no rows give no rows.
     """
-    require_columns(pages, ["url", "html"], "the pages")
-    tree = site_style_tree(pages) if tree is None else tree
-    roots = tree.where("node = 0").select("host", F.col("n_pages").alias("host_pages"))
-    is_listed = F.coalesce(F.col("n_pages") >= F.col("host_pages") * LISTED_SHARE, F.lit(False)).alias("is_listed")
-    entry = F.struct("node", *Importance._fields).alias("entry")
-    nodes = materialize_columnar(tree.join(roots, "host", "left").select("host", "node", entry, is_listed))
-    sites = materialize_columnar(nodes.where("is_listed").groupBy("host").agg(F.collect_list("entry").alias("site")))
+    bundles = _bundled(pages)
+    with temporary_copy(_outlines(bundles)) as outlines:
+        tree = _tree_of(outlines) if tree is None else tree
+        wanted = outlines.select("bundle", "host", F.explode(F.array_distinct("variants.node")).alias("node"))
+        entries = store_and_release(wanted.distinct().join(tree, ["host", "node"]))
 
-    def importances(entries: pa.ListScalar) -> dict[int, Importance]:
-        return {node.pop("node"): Importance(**node) for node in entries.as_py() or ()}
+    schema = StructType([*bundles.rows.drop("doc_id", "host", "text", "bundle").schema]).add("text", "string")
+    # Carried timestamps arrive labelled with the session's time zone, but must go back labelled as UTC.
+    returned = to_arrow_schema(schema)
 
-    def extract(hosts: pa.Array, htmls: pa.Array, site_nodes: pa.Array, rare_nodes: pa.Array) -> pa.Array:
-        known, texts = {}, []
-        for row, host in enumerate(hosts.to_pylist()):
-            if host not in known:
-                known[host] = importances(site_nodes[row])
-            site = ChainMap(known[host], rare) if (rare := importances(rare_nodes[row])) else known[host]
-            texts.append(main_text(parse_page(htmls[row].as_py()), site, threshold))
-        return pa.array(texts, pa.string())
+    def extract(rows: pa.Table, known: pa.Table) -> pa.Table:
+        sites = defaultdict(dict)
+        for host, node, *figures in zip(*known.select(["host", "node", *Importance._fields]).to_pydict().values()):
+            sites[host][node] = Importance(*figures)
+        hosted = zip(rows["host"].to_pylist(), rows["text"])
+        texts = [main_text(parse_page(html.as_py()), sites[host], threshold) for host, html in hosted]
+        return rows.select(schema.names[:-1]).append_column("text", pa.array(texts, pa.string())).cast(returned)
 
-    carried = F.struct(*map(column, pages.drop("html", "text").columns)).alias("row")
-    rows = pages.select(carried, host_of("url").alias("host"), readable("html").alias("html"))
-    rows = rows.withColumn("page", F.unhex(F.sha2("html", 256)))
-    rare = _nodes_by_page(rows, nodes.where("NOT is_listed"))
-    text = F.arrow_udf(extract, "string")("host", "html", "site", "rare")
-    return rows.join(rare, ["host", "page"], "left").join(sites, "host", "left").select("row.*", text.alias("text"))
+    return bundles.apply_with(entries, extract, schema).toDF(*pages.drop("html", "text").columns, "text")
 
 
 def host_of(url: Column | str) -> Column:
@@ -125,139 +83,53 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(readable(url), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def main_text(page: Page, site: Mapping[int, Importance], threshold: float) -> str:
-    """The text of a page's important nodes, within its article if it has one."""
-    kept = _within_article(page.nodes, site, _important_nodes(page.nodes, site, threshold))
-    text = "\n".join(text for number, text in page.blocks if kept[number])
-    return text if text or not site else main_text(page, {}, threshold)
-
-
-def _nodes_by_page(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per `host` and `page`, the entries of those `nodes` that it has, as `rare`. Other hosts' pages are not parsed."""
-
-    def node_keys(htmls: pa.Array) -> pa.Array:
-        keys = (list({node.key for node in parse_page(html.as_py()).nodes}) for html in htmls)
-        return pa.array(keys, pa.list_(pa.int64()))
-
-    affected = rows.join(materialize_columnar(nodes.select("host").distinct()), "host", "left_semi")
-    own = affected.select("host", "page", F.explode_outer(F.arrow_udf(node_keys, "array<long>")("html")).alias("node"))
-    found = own.join(nodes, ["host", "node"]).groupBy("host", "page")
-    return materialize_columnar(found.agg(F.collect_set("entry").alias("rare")))
-
-
-def _count_variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each node has each layout (with 0 `chars`) and each block of text."""
-    for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["html"])):
-        counts = Counter()
-        for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
-            nodes, blocks = parse_page(html)
-            lines = {(number, _DIGITS.sub("0", text) if len(text) <= SHORT_LINE else text) for number, text in blocks}
-            counts.update((host, node.key, name_hash(",".join(node.layout)), 0) for node in nodes)
-            counts.update((host, nodes[number].key, name_hash(line), len(line)) for number, line in lines)
-        columns = [*map(list, zip(*counts)), list(counts.values())]
-        yield pa.record_batch(columns, ["host", "node", "variant", "chars", "n_pages"])
-
-
-def _important_nodes(nodes: list[Node], site: Mapping[int, Importance], threshold: float) -> list[bool]:
-    """Whether each node's own text is kept.
-
-    A branch goes if it is furniture, or if nothing in it reaches the threshold. In a branch that stays, a node's
-    own text stays if either that text or the node's layout varies enough. The plain parts of an element that is
-    marked as the article always stay.
-    """
-    furniture, articles = _furniture(nodes), [node.element.tag == "article" for node in nodes]
-    chars, in_article = _branch_sums(nodes, [node.chars for node in nodes]), _inherited(nodes, articles)
-    own, composite, peak = ([0.0] * len(nodes) for _ in range(3))
-    for number, node in reversed(list(enumerate(nodes))):
-        if furniture[number] or not chars[number]:
-            continue
-        content, presentation, n_layouts, _ = site.get(node.key, Importance())
-        links_are_prose = in_article[number] and node.element.tag in PARAGRAPHS
-        content *= (node.chars - (0 if links_are_prose else node.link_chars)) / max(node.chars, 1)
-        below = (content * node.chars + sum(composite[child] * chars[child] for child in node.children)) / chars[number]
-        share_below = ATTENUATION**n_layouts if node.children else 1
-        composite[number] = share_below * below + (1 - share_below) * presentation
-        own[number] = max(content, presentation)
-        peak[number] = max(content, composite[number], *(peak[child] for child in node.children))
-
-    plain = _inherited(nodes, articles, unless=[bool(node.element.names) for node in nodes])
-    return [not furniture[n] and (plain[n] or min(peak[n], own[n]) >= threshold) for n in range(len(nodes))]
-
-
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Whether each node lies in a branch that is marked up as surrounding the article.
-
-    A mark does not count on a wrapper of the page's content, such as `<div class="with-sidebar">`, and a header
-    within an article is the article's own.
-    """
-    chars = _branch_sums(nodes, [node.chars for node in nodes])
-    titles = _branch_sums(nodes, [node.has_title for node in nodes])
-    is_content = [_is_main(node) or node.element.tag == "article" for node in nodes]
-    in_content = _inherited(nodes, is_content)
-    mains = _branch_sums(nodes, [_is_main(node) or is_content[n] and titles[n] > 0 for n, node in enumerate(nodes)])
+def _bundled(pages: DataFrame) -> Bundles:
+    """Each page's `host`, its html as `text`, and its other columns under names that cannot clash."""
+    require_columns(pages, ["url", "html"], "the pages")
+    others = pages.drop("html", "text").schema
+    carried = [column(field.name).alias(f"carried_{number}") for number, field in enumerate(others)]
+    identity = F.xxhash64(*(column(own.name) for own in others if isinstance(own.dataType, NumericType | StringType)))
+    page = {"doc_id": identity, "host": host_of("url"), "text": readable("html")}
+    return Bundles.of(pages.select(*(value.alias(name) for name, value in page.items()), *carried))
 
-    def is_marked(number: int) -> bool:
-        node = nodes[number]
-        heads_content = in_content[number] or node.parent > 0 and 0 < titles[number] == titles[0]
-        wraps_content = mains[number] if mains[0] else titles[number] and 2 * chars[number] > chars[0]
-        return (node.element.is_furniture or _is_header(node) and not heads_content) and not wraps_content
 
-    return _inherited(nodes, list(map(is_marked, range(len(nodes)))))
+def _outlines(bundles: Bundles) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(OUTLINE))
 
+    def outline(page: dict) -> dict:
+        nodes, blocks = parsed = parse_page(page["text"])
+        layouts = [(node.key, name_hash(",".join(node.layout)), 0) for node in nodes]
+        lines = [(nodes[number].key, name_hash(text), len(text)) for number, text in dict.fromkeys(blocks)]
+        return page | {"story": name_hash(main_text(parsed, {}, THRESHOLD)), "variants": layouts + lines}
 
-def _within_article(nodes: list[Node], site: Mapping[int, Importance], kept: list[bool]) -> list[bool]:
-    """Narrow the kept nodes to the article, by the first of several ever weaker signs that the page shows.
+    def outline_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[rows] for batch in batches for rows in text_chunks(batch["text"])):
+            yield pa.RecordBatch.from_pylist(list(map(outline, chunk.to_pylist())), schema)
 
-    A node counts with the text that it usually has on its site, so that a short story does not lose to long comments.
-    """
-    own = [keep * (site[node.key].mean_chars if node.key in site else node.chars) for node, keep in zip(nodes, kept)]
-    chars, titles = _branch_sums(nodes, own), _branch_sums(nodes, [n.has_title and k for n, k in zip(nodes, kept)])
+    return bundles.rows.where("host != ''").select("bundle", "host", "text").mapInArrow(outline_all, OUTLINE)
 
-    def where(test: Callable[[int, Node], bool]) -> set[int]:
-        return {number for number, node in enumerate(nodes) if test(number, node)}
 
-    articles, mains = where(lambda _, node: node.element.tag == "article"), where(lambda _, node: _is_main(node))
-    titled, large = where(lambda n, _: titles[n] > 0), where(lambda n, _: 3 * chars[n] >= chars[0] > 0)
-    wordiest = own.index(max(own))
-    likely = titled & (large if _is_header(nodes[wordiest]) else large | {wordiest})
-    holds_likely = _branch_sums(nodes, [number in likely for number in range(len(nodes))])
-    sections = where(lambda _, node: _are_sections_of_one_text(node, nodes[wordiest]))
-    roots = (
-        titled & articles
-        or titled & mains
-        or (articles if 3 * sum(chars[number] for number in articles) >= chars[0] else None)
-        or large & mains
-        or {number for number in likely if holds_likely[number] == 1}
-        or (sections if wordiest in large and nodes[wordiest].key in site else None)
-        or {0}
+def _tree_of(outlines: DataFrame) -> DataFrame:
+    stories = outlines.groupBy("host", "story").agg(F.min("variants").alias("variants"))
+    variants = stories.select("host", F.inline("variants")).groupBy("host", "node", "variant", "chars").count()
+    count, chars = F.col("count"), F.col("chars")
+    repetition = count * F.log(count)
+    nodes = variants.groupBy("host", "node").agg(
+        F.sum(F.when(chars == 0, count)).alias("n_pages"),
+        F.count_if(chars == 0).alias("n_layouts"),
+        F.sum(F.when(chars == 0, repetition)).alias("layout_repetition"),
+        F.try_divide(F.sum(chars * repetition), F.sum(chars * count)).alias("text_spread"),
+        F.sum(chars * count).alias("all_chars"),
     )
-    inside = _inherited(nodes, [number in roots for number in range(len(nodes))])
-    return [keep and within for keep, within in zip(kept, inside)]
-
-
-def _are_sections_of_one_text(one: Node, other: Node) -> bool:
-    return (one.parent, one.element) == (other.parent, other.element) and "p" in one.layout and "p" in other.layout
-
-
-def _is_header(node: Node) -> bool:
-    return "header" in (node.element.tag, *node.element.names)
-
-
-def _is_main(node: Node) -> bool:
-    return node.element.tag == "main" or node.element.names == ("main",)
-
-
-def _inherited(nodes: list[Node], flags: list[bool], unless: list[bool] | None = None) -> list[bool]:
-    """For each node, whether it or one above it is flagged. A node in `unless` takes nothing from above."""
-    flags = list(flags)
-    for number in range(1, len(nodes)):
-        flags[number] = flags[number] or flags[nodes[number].parent] and not (unless and unless[number])
-    return flags
-
-
-def _branch_sums(nodes: list[Node], values: list[int]) -> list[int]:
-    """For each node, the sum of the values of it and all below it."""
-    sums = list(values)
-    for number in range(len(nodes) - 1, 0, -1):
-        sums[nodes[number].parent] += sums[number]
-    return sums
+    nodes = store_and_release(nodes.where("n_pages > 1"))
+    most_entropy = F.log(F.col("n_pages") + UNSEEN_PAGES)
+    layout_entropy = F.log("n_pages") - F.col("layout_repetition") / F.col("n_pages")
+    return nodes.select(
+        "host",
+        "node",
+        "n_pages",
+        F.round(1 - F.coalesce("text_spread", F.lit(0)) / most_entropy, 9).alias("content"),
+        F.round(layout_entropy / most_entropy, 9).alias("presentation"),
+        "n_layouts",
+        (F.col("all_chars") / F.col("n_pages")).alias("mean_chars"),
+    ).join(nodes.where("node = 0").select("host"), "host", "left_semi")

@@ -2,13 +2,15 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from basketlift.llm.main_text import Importance, main_text
 from basketlift.llm.page_tree import parse_page
-from basketlift.llm.style_tree import extract_main_text, main_text, site_style_tree
+from basketlift.llm.style_tree import extract_main_text, site_style_tree
 from tests.llm.corpora import prose
 
 PAGES = "page_id long, url string, html string"
@@ -35,6 +37,15 @@ def alone(html: str) -> str:
         ("<p hidden>no<p style='display: none'>no<p>yes<button>no</button><svg/><select><option>no</select>!", "yes!"),
         ("<article><p><a href=x>a link</a><p class=lead><a href=y>and another</a></article>", "a link\nand another"),
         ("<p>teaser<main><h1>T</h1><article>story</article></main>", "T\nstory"),
+        ("<article><h1>T</h1><section id=social-history><h2 id=related-work>a</h2><p>b</article>", "T\na\nb"),
+        ("<article><h1>T</h1><h2 id=cookies>Cookies</h2><p>bake<div class='x ad-slot-2'>no</div>", "T\nCookies\nbake"),
+        ("<p>Its <span class=share-price>42 euro</span> price", "Its 42 euro price"),
+        ("<nav>Home</nav><article class='post category-social'><h2>T</h2><p>story</article>", "T\nstory"),
+        ("<form><nav>Home</nav><article><h2>T</h2><p>story</article></form><footer>a long legal line", "T\nstory"),
+        ("<form><nav>Home</nav><div><h2>T</h2><p>the story</div></form>", "T\nthe story"),
+        ("<article><h1>T</h1><p>a<section><h2>Comments</h2><ol><li><article>nice</article></ol></section>", "T\na"),
+        ("<article><h2>T</h2><section><p>a</p><article><p>a far longer remark</article></section>", "T\na"),
+        ("<article><div><article><h2>T</h2><p>wrapped twice</article></div></article>", "T\nwrapped twice"),
         ("plain text</div></p>", "plain text"),
         ("<p>cut <script>var x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
@@ -127,6 +138,58 @@ def test_every_kind_of_template_yields_its_stories_although_some_are_copies(tabl
     assert {row.url for row in found if row.text != expected[row.page_id]} == set()
 
 
+def test_figures_headings_and_copies_are_not_taken_for_a_template(table):
+    # Made-up match reports, and one made-up story that a host has three times, between changing adverts.
+    dice = random.Random(0)
+    reports = [[prose(dice, 4), f"Final score {key % 7} to {key}", "Line-up", str(key % 2)] for key in range(30)]
+    report = "<article><h1>{}</h1><div class=x><p class=result>{}<h2 id=team>{}</h2><table><tr><td class=num>{}"
+    rows = [(key, "//sport", report.format(*lines)) for key, lines in enumerate(reports)]
+    copy = "<div class=ad>{}</div><article><h1>Title</h1><div class=body>the one story</div></article>"
+    rows += [(key, "//mirror", copy.format(key // 2)) for key in (30, 31, 32)]
+    expected = [*map("\n".join, reports), *["Title\nthe one story"] * 3]
+    assert [row.text for row in extract_main_text(table(PAGES, *rows)).orderBy("page_id").collect()] == expected
+
+
+def test_a_hint_in_a_name_counts_only_where_the_site_repeats_that_place(table):
+    dice = random.Random(0)
+    texts = [(prose(dice, 60), prose(dice, 10)) for _ in range(4)]
+    page = "<main><h1>T</h1><p>{}</p><div class=related-news>{}</div></main>"
+    rows = [(key, "//site" if key else "//lone", page.format(*own)) for key, own in enumerate(texts)]
+    expected = ["\n".join(["T", *texts[0]]), *(f"T\n{story}" for story, _ in texts[1:])]
+    assert [row.text for row in extract_main_text(table(PAGES, *rows)).orderBy("page_id").collect()] == expected
+
+
+def plain_style_tree(htmls: list[str]) -> dict[int, Importance]:
+    """The tree of one host, from lists of what each node holds on each distinct page."""
+    layouts, lines, tree = defaultdict(list), defaultdict(list), {}
+    for nodes, blocks in map(parse_page, set(htmls)):
+        for number, node in enumerate(nodes):
+            layouts[node.key].append(tuple(node.layout))
+            lines[node.key] += {text for owner, text in blocks if owner == number}
+    for key, seen in layouts.items():
+        base, chars = len(seen) + 2, sum(map(len, lines[key]))
+        sameness = sum(len(line) * math.log(lines[key].count(line), base) for line in lines[key]) / max(chars, 1)
+        variety = -sum(count / len(seen) * math.log(count / len(seen), base) for count in Counter(seen).values())
+        tree[key] = Importance(1 - sameness, variety, len(set(seen)), chars / len(seen))
+    return {key: importance for key, importance in tree.items() if len(layouts[key]) > 1}
+
+
+def test_the_tree_and_the_texts_equal_those_of_a_plain_tree_per_host(table):
+    dice, rows = random.Random(1), []
+    for host, template in TEMPLATES.items():
+        for _ in range(25):
+            body = "".join(f"<p>{prose(dice, dice.choice([1, 30]))}</p>" for _ in range(dice.randrange(1, 4)))
+            parts = {name: prose(dice, 1) for name in ("site", "menu", "offer", "teaser", "remarks")}
+            html = template.format(title=prose(dice, 9), body=body, classed_body=body, **parts)
+            rows += [(len(rows) + copy, f"//{host}", html) for copy in range(dice.choice([1, 1, 3]))]
+    plain = {host: plain_style_tree([html for _, url, html in rows if url == f"//{host}"]) for host in TEMPLATES}
+    tree = site_style_tree(table(PAGES, *rows))
+    found = {(host, node): figures for host, node, _, *figures in tree.collect()}
+    assert found == {(host, key): pytest.approx(own, abs=1e-8) for host in plain for key, own in plain[host].items()}
+    texts = dict(extract_main_text(table(PAGES, *rows), tree).select("page_id", "text").collect())
+    assert texts == {key: main_text(parse_page(html), plain[url[2:]], 0.5) for key, url, html in rows}
+
+
 def test_importances_are_scaled_entropies(table):
     stories = ["a", "<p>b", "c", "<p>d", "e", "<p>f"]
     pages = table(PAGES, *((1, "//host", f"<div>same</div><div>{story}</div>") for story in stories))
