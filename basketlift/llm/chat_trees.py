@@ -1,14 +1,15 @@
 """Formatting conversations as training sequences in which shared opening turns appear only once.
 
-Conversations that share their first turn are sorted by their turns, which puts them next to each other, in the order
-of a depth-first walk of their prefix tree. The sort is by ranges, so an opening that a third of all conversations
-share is spread over many tasks, and a task holds only the sequence that it is filling. Any other conversation is a
-tree of its own, and is formatted where its turns were gathered.
+Sorting conversations by their turns puts them in the order of a depth-first walk of their prefix tree. Each is
+gathered in a bundle by a hash of its id, and most are sorted and formatted right there: an opening as common as a
+system prompt is found in every bundle. Only conversations that share a rarer opening move again, to groups of
+neighbours in the walk. Bundles and groups follow from the rows alone, so every run gives the same sequences.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,8 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketlift.functions.frames import require_columns, union_all
+from basketlift.llm.bundles import store_and_release
 from basketlift.llm.chat_template import ChatTokenizer, parse_turns, unescape
 from basketlift.llm.words import readable
+from basketlift.operators.ranking import rank_by_score
 from basketlift.sources.scratch import materialize_columnar
 
 SEQUENCES = """
@@ -39,6 +42,10 @@ CONVERSATIONS = """
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 LEARNED_ROLE = "assistant"
 ROWS_PER_BATCH = 32
+BUNDLE_BYTES, MIN_BUNDLES = 1 << 20, 128
+# An opening is common if the average bundle has this many conversations that begin with it.
+COMMON_PER_BUNDLE = 4
+GROUP_CONVERSATIONS = 512
 
 Turn = tuple[str, str]
 
@@ -68,13 +75,18 @@ def format_conversations(
     def fill_sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(_sequences(_records(batches), shared.value, max_tokens), schema)
 
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    parts = _conversations(turns, max_turns)
-    alone, sharing = _split_by_opening(parts.where("name.part = 0").withColumn("path", path))
-    start = F.lit(0).alias("first_position"), F.lit(None).cast("long").alias("previous_part")
-    in_tree_order = [trees.select("name", "turns", *start) for trees in (alone, sharing.orderBy("path", "name"))]
-    later = _later_parts(parts.where("NOT name.is_whole"), shared)
-    return union_all(trees.mapInArrow(fill_sequences, SEQUENCES) for trees in (*in_tree_order, later))
+    def in_tree_order(parts: DataFrame, tree: str) -> DataFrame:
+        start = F.lit(0).alias("first_position"), F.lit(None).cast("long").alias("previous_part")
+        walked = parts.withColumn("path", F.transform("turns", _turn_hash)).sortWithinPartitions(tree, "path", "name")
+        return walked.select(F.col(tree).alias("tree"), "name", "turns", *start)
+
+    named = _named_turns(turns, max_turns)
+    first = _first_parts(named.where("name.part = 0"))
+    staying = in_tree_order(first.where("group IS NULL"), "bundle")
+    moving = in_tree_order(first.where("group IS NOT NULL").repartition("group"), "group")
+    cut = named.where("NOT name.is_whole").groupBy("name").agg(_ordered_turns())
+    later = _later_parts(cut, shared).withColumn("tree", F.col("name"))
+    return union_all(trees.mapInArrow(fill_sequences, SEQUENCES) for trees in (staying, moving, later))
 
 
 def read_conversations(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
@@ -119,22 +131,59 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     return in_order.mapInArrow(lambda batches: _batches(_digests(_records(batches)), schema), DIGESTS)
 
 
-def _conversations(turns: DataFrame, max_turns: int) -> DataFrame:
-    """One row per `name`, which is a `conv_id` and `part`, with its `turns` in order.
+def _named_turns(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each `turn` with the `name` of its part, which is a `conv_id`, a `part` and whether that `is_whole`.
 
     Parts are cut between bands of turn numbers, from the bands' counts, so a huge conversation is never sorted whole.
+    Only a band that null or repeated numbers have overfilled is sorted, by ranges, and cut within.
     """
     texts = [readable(name).alias(name) for name in ("role", "text")]
     place = F.struct(F.col("conv_id").cast("long").alias("conv_id"), F.floor(F.col("turn") / max_turns).alias("band"))
     rows = turns.select(place.alias("place"), F.struct(F.isnull("turn").alias("last"), "turn", *texts).alias("turn"))
-    earlier = F.sum("count").over(Window.partitionBy("place.conv_id").orderBy(F.asc_nulls_last("place.band")))
-    bands = rows.groupBy("place").count().select("place", F.floor((earlier - F.col("count")) / max_turns).alias("part"))
-    is_cut = F.max("part").over(Window.partitionBy("place.conv_id")) > 0
-    cut_bands = materialize_columnar(bands.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut"))
-    name = F.struct("place.conv_id", F.coalesce("part", F.lit(0)).alias("part"), F.isnull("part").alias("is_whole"))
-    parts = rows.join(cut_bands, "place", "left").select(name.alias("name"), "turn")
-    ordered = F.transform(F.sort_array(F.collect_list("turn")), lambda turn: turn.dropFields("last", "turn"))
-    return parts.groupBy("name").agg(ordered.alias("turns"))
+    conversation, is_overfull = Window.partitionBy("place.conv_id"), F.col("count") > max_turns
+    earlier = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("place.band"))) - F.col("count")
+    bands = rows.groupBy("place").count().select("place", earlier.alias("earlier"), is_overfull.alias("is_overfull"))
+    is_cut = F.bool_or(F.col("is_overfull") | (F.col("earlier") >= max_turns)).over(conversation)
+    cut_bands = store_and_release(bands.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut"))
+
+    placed = rows.join(cut_bands, "place", "left")
+    if not cut_bands.where("is_overfull").isEmpty():
+        ranked = rank_by_score(placed.where("is_overfull"), "earlier", key="turn", by=["place"])
+        crowded = ranked.withColumn("earlier", F.expr("earlier + rank - 1")).select(*placed.columns)
+        placed = placed.where("is_overfull IS NOT TRUE").union(crowded)
+    part = F.coalesce(F.expr(f"earlier DIV {max_turns}"), F.lit(0))
+    name = F.struct("place.conv_id", part.alias("part"), F.isnull("earlier").alias("is_whole"))
+    return placed.select(name.alias("name"), "turn")
+
+
+def _first_parts(named: DataFrame) -> DataFrame:
+    """Each conversation's `name` and `turns`, partitioned by `bundle`, with the `group` that it must move to, if any.
+
+    The groups are worked out from hashes, and travel to the bundles together with the turns.
+    """
+    hashed = F.struct("turn.last", "turn.turn", _turn_hash(F.col("turn")).alias("hash"))
+    path, size = F.sort_array(F.collect_list(hashed))["hash"], F.sum(F.octet_length("turn.text") + 64)
+    paths = store_and_release(named.groupBy("name").agg(path.alias("path"), size.alias("size")))
+    n_bundles = max(MIN_BUNDLES, math.ceil((paths.agg(F.sum("size")).first()[0] or 0) / BUNDLE_BYTES))
+
+    openings = F.explode(F.transform("path", lambda _, depth: F.xxhash64(F.slice("path", 1, depth + 1))))
+    opened = paths.select("name", openings.alias("opening"))
+    rare = opened.groupBy("opening").count().where(F.col("count").between(2, COMMON_PER_BUNDLE * n_bundles - 1))
+    movers = store_and_release(paths.join(opened.join(rare, "opening", "left_semi"), "name", "left_semi"))
+    walk = rank_by_score(movers.select(F.lit(0).alias("score"), F.struct("path", "name").alias("step")), key="step")
+    groups = walk.select("step.name", F.expr(f"(rank - 1) DIV {GROUP_CONVERSATIONS}").alias("group"))
+
+    bundled = union_all([named, groups]).withColumn("bundle", F.pmod(F.xxhash64("name"), F.lit(n_bundles)))
+    return bundled.repartition("bundle").groupBy("bundle", "name").agg(_ordered_turns(), F.max("group").alias("group"))
+
+
+def _ordered_turns() -> Column:
+    ordered = F.sort_array(F.collect_list("turn"))
+    return F.transform(ordered, lambda turn: turn.dropFields("last", "turn")).alias("turns")
+
+
+def _turn_hash(turn: Column) -> Column:
+    return F.xxhash64(turn["role"], turn["text"])
 
 
 def _later_parts(parts: DataFrame, tokenizer: Broadcast[ChatTokenizer]) -> DataFrame:
@@ -157,18 +206,6 @@ def _later_parts(parts: DataFrame, tokenizer: Broadcast[ChatTokenizer]) -> DataF
     return parts.join(starts.where("previous_part IS NOT NULL"), "name")
 
 
-def _split_by_opening(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The conversations whose first turn no other has, and the rest.
-
-    Only hashes travel to be counted. The answers come back by `name`, by which the turns are already partitioned.
-    """
-    openings = conversations.select("name", F.col("path")[0].alias("opening"))
-    counted = openings.groupBy("opening").agg(F.count("*").alias("n_conversations"), F.min("name").alias("name"))
-    lone = counted.where("n_conversations = 1").select("name", F.lit(True).alias("is_alone"))
-    marked = conversations.join(lone.hint("shuffle_hash"), "name", "left")
-    return marked.where("is_alone"), marked.where("is_alone IS NULL")
-
-
 @dataclass
 class _Sequence:
     """A sequence being filled. `path` has the turns of its latest conversation, each with the number of its node."""
@@ -182,9 +219,6 @@ class _Sequence:
 
     def add(self, conversation: dict, tokenizer: ChatTokenizer, max_tokens: int) -> bool:
         """Branch a conversation off the latest one where they first differ; false if there is no room for it."""
-        # A later part has a context of its own, so it shares no node even with a part that has the same turns.
-        if self.conversations and (self.conversations[0]["part"] or conversation["name"]["part"]):
-            return False
         turns = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
         both = min(len(turns), len(self.path))
         n_shared = next((depth for depth in range(both) if turns[depth] != self.path[depth][0]), both)
@@ -214,12 +248,13 @@ class _Sequence:
 
 
 def _sequences(conversations: Iterable[dict], tokenizer: ChatTokenizer, max_tokens: int) -> Iterator[dict]:
-    sequence = _Sequence()
-    for conversation in conversations:
-        while not sequence.add(conversation, tokenizer, max_tokens):
-            yield vars(sequence)
-            sequence = _Sequence()
-    if sequence.conversations:
+    """Fill sequences, each from one `tree`, so that it does not matter which trees share a task."""
+    for _, own in groupby(conversations, lambda conversation: conversation["tree"]):
+        sequence = _Sequence()
+        for conversation in own:
+            while not sequence.add(conversation, tokenizer, max_tokens):
+                yield vars(sequence)
+                sequence = _Sequence()
         yield vars(sequence)
 
 

@@ -114,13 +114,36 @@ def test_a_conversation_in_parts_has_the_digests_of_all_its_turns(spark, tokeniz
         assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
-def test_conversations_with_openings_of_their_own_are_shuffled_once(spark, tokenizer):
+@pytest.mark.parametrize("with_system_prompt", [False, True])
+def test_conversations_that_share_nothing_rare_are_shuffled_once(spark, tokenizer, with_system_prompt):
     # Made-up turns of 1,024 hexadecimal digits, which hardly compress.
     text = "array_join(transform(sequence(1, 8), piece -> sha2(concat(id, ' ', piece), 512)), '') AS text"
-    turns = spark.range(2000, numPartitions=2).selectExpr("id DIV 4 AS conv_id", "id AS turn", "'assistant' role", text)
+    turns = spark.range(2400, numPartitions=2).selectExpr("id DIV 4 AS conv_id", "id AS turn", "'assistant' role", text)
+    prompts = spark.range(600 * with_system_prompt).selectExpr("id", "-1", "'system'", "'be brief'")
     before = shuffled_bytes(spark)
-    assert len(chat_format_audit(turns, tokenizer).collect()) == 500
-    assert 0.5 < (shuffled_bytes(spark) - before) / (2000 * 1024) < 1.3
+    assert len(chat_format_audit(turns.union(prompts), tokenizer).collect()) == 600
+    assert 0.5 < (shuffled_bytes(spark) - before) / (2400 * 1024) < 1.3
+
+
+def test_any_run_gives_the_same_sequences_with_common_and_rare_openings_merged(spark, tokenizer, spark_settings):
+    # Made-up conversations: one system prompt for all, a question for every three, and an answer each.
+    text = "string(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id DIV 9 ELSE id END) AS text"
+    turns = spark.range(9000).selectExpr("id DIV 3 AS conv_id", "id % 3 AS turn", "'user' AS role", text)
+    turns = turns.where("conv_id < 1500 OR turn != 1")
+    first = format_conversations(turns, tokenizer).collect()
+    with spark_settings({"spark.sql.shuffle.partitions": 3}):
+        assert sorted(format_conversations(turns.repartition(5), tokenizer).collect()) == sorted(first)
+    n_below_the_prompt = sum(len(sequence.nodes) - 1 for sequence in first)
+    assert 3500 <= n_below_the_prompt <= 3505 and len(first) < 140
+
+
+@pytest.mark.parametrize("number", ["NULL", "7"])
+def test_turns_with_null_or_repeated_numbers_are_cut_into_parts_too(spark, tokenizer, number):
+    turns = spark.range(100).selectExpr("1 conv_id", f"if(id < 5, id, {number}) turn", "'user' role", "100 + id text")
+    sequences = format_conversations(turns.withColumn("text", turns.text.cast("string")), tokenizer, max_turns=30)
+    parts = read_conversations(sequences, tokenizer).orderBy("part").collect()
+    assert [len(part.turns) for part in parts] == [30, 30, 30, 10]
+    assert [int(turn.text) for part in parts for turn in part.turns] == list(range(100, 200))
 
 
 def test_an_empty_table(table, tokenizer):
