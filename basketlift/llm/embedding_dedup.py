@@ -40,7 +40,8 @@ def embedding_groups(
 
     Identical vectors, repeated rows included, are always linked, and are compared with others only once. A vector
     that is null, empty, zero or has a null or non-finite component links with nothing, nor do vectors of different
-    lengths. A row without an id links with nothing, has no component and is kept. Other columns are ignored.
+    lengths. A row without an id links with nothing, has no component and is kept. Other columns are ignored, and no
+    rows give no rows.
     """
     require_columns(embeddings, ["vec_id", "embedding"], "the embeddings")
     if not (0 < threshold < 1 and 0 < recall < 1):

@@ -70,7 +70,10 @@ class Mix:
         return allotted.withColumn("taken", F.col("size") * F.col("copies")).select("row.*", *results)
 
     def sample(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row once for every `epoch`, from 0, in which it is taken."""
+        """The mixed corpus: each row once for every `epoch`, from 0, in which it is taken.
+
+        That column replaces any of the same name, and all others pass through.
+        """
         taken = self._with_copies(docs, docs.drop("epoch").columns).where("copies > 0")
         return taken.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
 

@@ -25,6 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the quality classifier rejects. A fifth of the labels stays unused, to judge it by.
 
     Null and empty texts get the average score, so they stay unless most examples are bad. Without labels all stay.
+    A text of any length is scored whole, and repeated rows stay or go together. All columns pass through, also one
+    named `score`, and no rows give no rows.
     """
     model = QualityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~in_fold(0, 5)))
     scored = model.score(docs.select(F.struct("*").alias("row"), "text"))
@@ -34,7 +36,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard similarity of 0.8 on 5-word shingles, keep the one with the smallest id.
 
-    Rows without words or without an id stay, and so do all rows that have the kept id.
+    Rows without words or without an id stay, and so do all rows that have the kept id, such as its repeats.
+    Texts of any length are compared whole. All columns pass through whatever their names, and no rows give no rows.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -43,6 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 words or more that a document with a smaller id has, and bring `n_chars` up to date.
 
     A document that loses all its words goes. One that loses none, such as a null or empty one, stays as it is.
+    Texts of any length are searched whole, repeated rows take nothing from each other, and a null id counts as the
+    largest. Other columns pass through whatever their names, and no rows give no rows.
     """
     others = F.struct(*map(column, docs.drop("text").columns)).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others), window=50)
@@ -55,12 +60,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the benchmark. Null and empty texts contain none."""
+    """Drop the documents that contain a passage of the benchmark.
+
+    Null and empty texts contain none. A text of any length is searched whole, and repeated rows stay or go together.
+    All columns pass through whatever their names. No rows give no rows, and an empty benchmark drops none.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document once per `epoch` in which the standard mix takes it. A null source is a source of its own."""
+    """Each document once per `epoch` in which the standard mix takes it.
+
+    A null source is a source of its own, and a null or empty text has no words to spend the budget on. A text of any
+    length is taken whole, and repeated rows are taken alike. Other columns pass through, but for one named `epoch`,
+    which is replaced. No rows give no rows.
+    """
     return standard_mix(docs).sample(docs)
 
 

@@ -39,6 +39,19 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_at_any_size(n_vectors)
     assert (tables.codes(ones) == tables.codes(across)).mean() < 0.01
 
 
+def test_the_default_settings_find_pairs_just_above_the_threshold_and_none_just_below(table):
+    ones, across = np.linalg.qr(np.random.default_rng(3).normal(size=(2000, 64, 2)))[0].transpose(2, 0, 1)
+    cosines = 0.95 + 1e-9 * np.where(np.arange(2000) < 1500, 1, -1)[:, None]
+    vectors = np.vstack([ones, cosines * ones + np.sqrt(1 - cosines**2) * across])
+    dropped = embedding_groups(table(VECTORS, *enumerate(vectors.tolist()))).where("NOT kept").collect()
+    assert len(dropped) >= 0.997 * 1500 and all(row.vec_id - 2000 == row.component_id < 1500 for row in dropped)
+
+
+def test_a_pair_exactly_at_the_threshold_is_linked(table):
+    found = embedding_groups(table(VECTORS, (1, [1.0, 0.0, 0.0, 0.0, 0.0]), (2, [19.0, 6.0, 1.0, 1.0, 1.0])))
+    assert sorted(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_a_table_has_the_same_codes_in_whichever_pass_it_is_searched():
     vectors, tables = np.random.default_rng(2).normal(size=(50, 16)), SignTables(n_tables=7, n_bits=9, seed=0)
     in_passes = [tables.codes(vectors, chosen) for chosen in (range(0), range(3), range(3, 6), range(6, 7))]

@@ -69,6 +69,12 @@ def test_odd_rows_and_clashing_columns(table):
     ]
 
 
+def test_an_epoch_column_of_the_input_is_replaced(table):
+    docs = table(SOURCED, (1, "a b", "only")).selectExpr("*", "'old' AS epoch")
+    mix = Mix.plan(docs, table(WEIGHTS, ("only", 1)), budget=2, max_epochs=2)
+    assert mix.sample(docs).collect() == [(1, "a b", "only", 0), (1, "a b", "only", 1)]
+
+
 def test_an_empty_table(table):
     assert standard_mix(table(SOURCED)).sample(table(SOURCED)).collect() == []
 
