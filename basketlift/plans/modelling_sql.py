@@ -1,7 +1,14 @@
 """The results of `plans.modelling` that need no fit, stated in DuckDB SQL over views named like the raw tables."""
 
 from basketlift.plans.feature_reports_sql import NUMERIC_INPUTS
-from basketlift.plans.features_sql import CLIENT_FEATURES, FEATURE_STORE, HISTORY, UNFILLED_FEATURE_STORE
+from basketlift.plans.features_sql import (
+    CLIENT_FEATURES,
+    CUTOFF,
+    FEATURE_STORE,
+    HISTORY,
+    HISTORY_WITH_LATE_LINES,
+    UNFILLED_FEATURE_STORE,
+)
 from basketlift.plans.statistics_sql import stacked
 
 
@@ -80,3 +87,7 @@ GROUP BY client_id"""
 STORE_WITH_FAVOURITES = f"""
 SELECT store.*, coalesce(COLUMNS('^top_'), 'missing')
 FROM ({FEATURE_STORE}) AS store LEFT JOIN ({FAVOURITE_CATEGORIES}) USING (client_id)"""
+
+STORE_A_WEEK_LATER = FEATURE_STORE.replace(HISTORY, HISTORY_WITH_LATE_LINES).replace(
+    CUTOFF, f"SELECT ({CUTOFF}) + INTERVAL 7 DAY AS cutoff"
+)

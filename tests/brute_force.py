@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 
 LABELS = ["client_id", "treatment_flg", "target", "dataset_split"]
 
 
+def is_held_out(client_id: str) -> bool:
+    return zlib.crc32(client_id.encode()) % 5 == 0
+
+
 def design(rows: pd.DataFrame, terms: pd.Index | None = None) -> pd.DataFrame:
     """An intercept, the numbers and an indicator per category; with `terms`, exactly those columns."""
     matrix = pd.get_dummies(rows.drop(columns=LABELS, errors="ignore"), prefix_sep="=").assign(intercept=1)

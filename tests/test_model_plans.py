@@ -27,6 +27,9 @@ def results(spark, sample_dir, odd_dir):
         (modelling.cross_validated_uplift, sample_dir),
         (modelling.penalty_search, sample_dir),
         (modelling.treatment_propensity, odd_dir),
+        (modelling.propensity_adjusted_uplift, odd_dir),
+        (modelling.model_calibration, sample_dir),
+        (modelling.uplift_drivers, sample_dir),
     ]
 
     def run(plan, folder):
@@ -116,3 +119,37 @@ def test_propensities_are_those_of_the_exact_fit(results, odd_dir):
     found = results[modelling.treatment_propensity, odd_dir].sort_values("client_id")
     expected = brute_force.probability(rows, brute_force.minimiser(rows, outcome="treatment_flg"))
     assert found.propensity.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-5)
+
+
+def test_the_adjusted_uplift_weighs_each_client_by_its_inverse_propensity(results, odd_dir):
+    labels = run_sql("SELECT client_id, target FROM uplift_train WHERE target IS NOT NULL", odd_dir).to_pandas()
+    clients = results[modelling.treatment_propensity, odd_dir].merge(labels)
+    weighed = clients.assign(weight=1 / abs(1 - clients.treatment_flg - clients.propensity.clip(0.01, 0.99)))
+    (_, control), (_, treated) = weighed.groupby("treatment_flg")
+    rates = [np.average(arm.target, weights=arm.weight) for arm in (treated, control)]
+    expected = [len(treated), len(control), treated.target.mean() - control.target.mean(), *rates, rates[0] - rates[1]]
+    assert results[modelling.propensity_adjusted_uplift, odd_dir].iloc[0].tolist() == pytest.approx(expected)
+
+
+def test_calibration_uses_each_clients_own_arm_without_its_fold(results, sample_dir):
+    (train, _), found = splits(sample_dir), results[modelling.model_calibration, sample_dir].set_index("client_id")
+    for _, rows in train.groupby("treatment_flg"):
+        in_fold = found.fold[rows.client_id].to_numpy() == 1
+        exact = brute_force.probability(rows[in_fold], brute_force.minimiser(rows[~in_fold]))
+        assert found.probability[rows.client_id[in_fold]].tolist() == pytest.approx(exact.tolist(), abs=1e-4)
+    means = found.groupby(["treatment_flg", "decile"]).transform("mean")
+    assert np.allclose(found.gap, means.probability - means.target) and len(found) == len(train)
+
+
+def test_drivers_are_the_shifts_of_the_exact_scores(results, sample_dir):
+    (train, _), found = splits(sample_dir), results[modelling.uplift_drivers, sample_dir].sort_values("rank")
+    control, treated = (brute_force.minimiser(rows) for _, rows in train.groupby("treatment_flg"))
+
+    def scores(rows: pd.DataFrame) -> pd.Series:
+        return brute_force.probability(rows, treated) - brute_force.probability(rows, control)
+
+    for name, importance, mean_shift, _ in found.itertuples(index=False):
+        typical = train[name].mode()[0] if name == "gender" else train[name].median()
+        shifts = scores(train) - scores(train.assign(**{name: typical}))
+        assert (importance, mean_shift) == pytest.approx((shifts.abs().mean(), shifts.mean()), abs=1e-4)
+    assert len(found) == 48 and found.importance.is_monotonic_decreasing

@@ -4,18 +4,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketlift import Campaign
 from basketlift.jobs.modelling import report_calibration
-from basketlift.jobs.targeting import target_campaign
 from basketlift.models.uplift import UpliftModel
+from basketlift.plans import modelling
 from basketlift.plans.features_sql import FEATURE_STORE
 from tests import brute_force
 from tests.comparing import read_csv_folder, run_sql
 
 
-def test_the_contact_list_ends_where_the_out_of_fold_curve_peaks(spark, sample_dir, tmp_path):
+def test_the_contact_list_ends_where_the_out_of_fold_curve_peaks(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(modelling, "new_folder", lambda *_: str(tmp_path))
     (_, test), (_, train) = run_sql(FEATURE_STORE, sample_dir).to_pandas().groupby("dataset_split")
-    found = target_campaign(Campaign(spark, sample_dir), str(tmp_path)).toPandas()
+    found = modelling.campaign_targeting_job(spark, sample_dir).toPandas()
     best_first = found.sort_values(["uplift_score", "client_id"], ascending=[False, True])
     (_, to_contact), (_, held_out) = best_first.groupby("dataset_split")
 
