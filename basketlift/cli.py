@@ -31,7 +31,7 @@ from basketlift.jobs import (
     wide_model,
 )
 from basketlift.jobs import audience as audiences
-from basketlift.models.uplift import UpliftModel
+from basketlift.models.saved import load_model
 from basketlift.operators.assignment import STANDARD_SEED, STANDARD_STRATA
 from basketlift.operators.feature_store import TEST
 from basketlift.operators.uplift_metrics import STANDARD_SHARE
@@ -257,7 +257,7 @@ def stream_scores(
 ) -> None:
     """Score client ids as they land, from saved models and stored features."""
     arrivals = parquet_stream(spark, landing_dir, schemas.UPLIFT_TEST, files_per_batch, settings)
-    stored, model = features.read_features(spark, feature_dir, TEST, settings), UpliftModel.load(spark, model_dir)
+    stored, model = features.read_features(spark, feature_dir, TEST, settings), load_model(spark, model_dir)
     UpliftScoringStream(spark, output_dir).start(arrivals, stored, model, every).awaitTermination()
 
 

@@ -14,6 +14,7 @@ from basketlift.models.importance import input_importance
 from basketlift.models.saved import AnyUpliftModel, load_model
 from basketlift.models.uplift import UpliftModel
 from basketlift.models.validation import out_of_fold_scores, penalty_search, with_calibration, with_fold_quality
+from basketlift.models.wide import WideUpliftModel
 from basketlift.operators.feature_store import TEST, TRAIN, model_inputs
 from basketlift.operators.uplift_metrics import LABELLED_CLIENT, STANDARD_SHARE, ranking_quality, top_audience
 from basketlift.session import concurrently
@@ -33,7 +34,7 @@ AUDIENCE = "audience"
 class Training(NamedTuple):
     """What a training run produced. `train_scores` carries the in-sample `uplift_at_30` and `auuc` on every row."""
 
-    model: UpliftModel
+    model: AnyUpliftModel
     train_scores: DataFrame
     submission: DataFrame
 
@@ -47,7 +48,10 @@ def train_and_score(
     """
     train, test = (read_features(spark, feature_dir, split, settings) for split in (TRAIN, TEST))
     require_columns(test, model_inputs(train), "the test features")
-    model = UpliftModel.fit(train, c, settings.solver, stored=True)
+    if settings.wide_categories:
+        model = WideUpliftModel.fit(train, settings.wide_categories, c, stored=True)
+    else:
+        model = UpliftModel.fit(train, c, settings.solver, stored=True)
     model.save(spark, child(output_dir, MODELS))
     train_scores, submission = concurrently(
         spark,
@@ -126,7 +130,7 @@ def export_audience(
     return names.to_standard(write_csv(names.to_own(top_audience(scored, share, score)), child(output_dir, AUDIENCE)))
 
 
-def _rate_in_sample(model: UpliftModel, train: DataFrame, output_dir: str) -> DataFrame:
+def _rate_in_sample(model: AnyUpliftModel, train: DataFrame, output_dir: str) -> DataFrame:
     scores = materialize(model.transform(train).select(*LABELLED_CLIENT, "uplift_score"))
     quality = write_report(ranking_quality(scores, "uplift_score"), child(output_dir, METRICS), ["n"]).first()
     logger.info("in-sample on %d clients: uplift at 30%% %.6f, AUUC %.6f", *quality)

@@ -22,7 +22,7 @@ def train_with_favourites(campaign: Campaign, output_dir: str, c: float = 1.0) -
     categories = favourites(campaign.past_purchases, campaign.catalogue, campaign.cutoff)
     store = fill_gaps(attach_features(campaign.feature_store(filled=False), categories))
     splits = write_splits(write_features(store, output_dir, settings=settings), output_dir, settings)
-    WideUpliftModel.fit(splits[TRAIN], FAVOURITES, c, stored=True).save(spark, model_dir)
+    WideUpliftModel.fit(splits[TRAIN], [*FAVOURITES, *settings.wide_categories], c, stored=True).save(spark, model_dir)
 
     saved = WideUpliftModel.load(spark, model_dir)
     write_submission(saved, splits[TEST], output_dir, settings)

@@ -25,10 +25,6 @@ from basketlift.sources.staging import Release, published
 
 INPUTS_FILE = "boosted_inputs.json"
 
-# MLlib's names for the columns that it reads and adds. It adds none whose name is empty.
-COLUMNS = {"labelCol": "target", "featuresCol": "_terms", "probabilityCol": "_chances"}
-UNWANTED_COLUMNS = {"rawPredictionCol": "", "predictionCol": ""}
-
 
 class Boosting(NamedTuple):
     """How the trees are grown. Responses to a campaign are mostly noise, so they are few, shallow and cautious."""
@@ -64,9 +60,18 @@ class BoostedUpliftModel:
 
         def fit_arm(arm: int) -> BoostedResponse:
             rows = train.where(F.col("treatment_flg") == arm).select("target", _terms(encodings[arm]).alias("_terms"))
-            sizes = {"maxIter": boosting.n_trees, "maxDepth": boosting.depth, "stepSize": boosting.step}
-            learner = GBTClassifier(minInstancesPerNode=boosting.min_leaf_rows, seed=0, **sizes, **COLUMNS)
-            return BoostedResponse(encodings[arm], learner.setParams(**UNWANTED_COLUMNS).fit(rows))
+            learner = GBTClassifier(
+                labelCol="target",
+                featuresCol="_terms",
+                maxIter=boosting.n_trees,
+                maxDepth=boosting.depth,
+                stepSize=boosting.step,
+                minInstancesPerNode=boosting.min_leaf_rows,
+                seed=0,
+            )
+            # MLlib adds no column whose name is empty.
+            trees = learner.fit(rows).setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
+            return BoostedResponse(encodings[arm], trees)
 
         fitted = concurrently(spark, [partial(fit_arm, arm) for arm in ARM_NAMES])
         return cls(dict(zip(ARM_NAMES.values(), fitted)), model_inputs(train))

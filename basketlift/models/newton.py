@@ -41,7 +41,10 @@ def solve(rows: DataFrame, samples: Sequence[Sample], fits: Sequence[tuple[int,
     """The intercept and weights for each (sample, c), from rows of `_cell`, `_outcome` and the inputs."""
     widths = [len(sample.encoding.terms()) for sample in samples]
     if max(widths) > MAX_TERMS:
-        raise InputError(f"{max(widths)} terms are too many for Newton's method; choose the solver 'lbfgs'")
+        raise InputError(
+            f"{max(widths)} terms are too many for Newton's method; choose the solver 'lbfgs', "
+            "or name the columns with many values as wide_categories"
+        )
     descents = [Descent.from_zero(sample, widths[sample], c) for sample, c in fits]
     logger.info("%d logistic fits took %d passes", len(fits), descend(rows, samples, descents))
     return [descent.best.tolist() for descent in descents]

@@ -10,7 +10,7 @@ from basketlift.models.wide import CATEGORIES_FILE, WideUpliftModel
 from basketlift.sources import files
 from basketlift.sources.staging import published
 
-# Each has `transform`, which adds `p_treated`, `p_control` and `uplift_score`, and `save`.
+# Each has its `features`, `save`, and `transform`, which adds `p_treated`, `p_control` and `uplift_score`.
 AnyUpliftModel = UpliftModel | WideUpliftModel | BoostedUpliftModel
 
 # The file by which each kind is known. The last two replace their whole folder, so a plain model in it is the newer.

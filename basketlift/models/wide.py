@@ -56,12 +56,16 @@ class WideUpliftModel:
         both = weights[0].join(weights[1], ["category", "value"], "full")
         return cls(UpliftModel(*models, start.features), list(categories), both)
 
+    @property
+    def features(self) -> list[str]:
+        return [*self.narrow.features, *self.categories]
+
     def transform(self, clients: DataFrame) -> DataFrame:
         """Add `p_treated`, `p_control` and `uplift_score`, by one join per category.
 
         `unseen_treated` and `unseen_control` count a client's values that the arm never saw, which add nothing.
         """
-        require_columns(clients, [*self.narrow.features, *self.categories], "the table to score")
+        require_columns(clients, self.features, "the table to score")
         found = [f"_weights_{number}" for number in range(len(self.categories))]
         for name, alias in zip(self.categories, found):
             own = self.weights.where(F.col("category") == name)

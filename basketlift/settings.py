@@ -92,6 +92,8 @@ class Settings:
         keep_versions: How many versions of a table that is updated batch by batch stay readable.
         client_buckets: Into how many buckets new stored state and client tables are dealt. If unset, one for
             every 50,000 card holders.
+        wide_categories: Columns of the feature store, such as a postcode, that may have any number of values. The
+            training job keeps their weights in a table; see `models.wide`.
     """
 
     columns: ColumnNames = ColumnNames()
@@ -105,6 +107,7 @@ class Settings:
     keep_versions: int = 16
     ambiguous_dates: str = REFUSE
     client_buckets: int | None = None
+    wide_categories: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         whole_days = all(isinstance(days, int) and days >= 0 for days in self.windows)
@@ -129,6 +132,7 @@ class Settings:
             given["columns"] = ColumnNames(**given.get("columns", {}))
             given["files"] = FileNames(**given.get("files", {}))
             given["windows"] = tuple(given.get("windows", cls.windows))
+            given["wide_categories"] = tuple(given.get("wide_categories", ()))
             given["time_layouts"] = tuple(TimeLayout(*pair) for pair in dict(given.get("time_layouts", {})).items())
             if "cutoff" in given:
                 given["cutoff"] = datetime.fromisoformat(str(given["cutoff"]))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from basketlift.functions.columns import column
 from basketlift.functions.frames import require_columns, small_table
-from basketlift.models.uplift import UpliftModel
+from basketlift.models.saved import AnyUpliftModel
 from basketlift.operators.feature_store import fill_gaps
 from basketlift.sources.files import child
 from basketlift.sources.sinks import write_parquet
@@ -28,7 +28,7 @@ class UpliftScoringStream:
         self._prepared = child(folder, "prepared_scores")
 
     def start(
-        self, arrivals: DataFrame, features: DataFrame, model: UpliftModel, every: str | None = None
+        self, arrivals: DataFrame, features: DataFrame, model: AnyUpliftModel, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume. `features` has a row per client; an id without one is scored as a client without data."""
         require_columns(features, ["client_id", *model.features], "the stored features")

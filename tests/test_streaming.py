@@ -5,6 +5,7 @@ from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,6 +84,22 @@ def test_purchase_features(spark, odd_dir, landing, out, bumpy_run, halves):
     assert_same_rows(spark.read.parquet(f"{out}/purchase_features"), run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
 
 
+def test_features_follow_a_replayed_stream_from_the_buckets_with_new_lines(spark, odd_dir, landing, out, metered):
+    campaign = Campaign(spark, odd_dir, Settings(client_buckets=32))
+    lines = pq.read_table(f"{odd_dir}/purchases.parquet")
+    is_late = pc.equal(lines["client_id"], "c001").fill_null(False)
+    for wave, rows in enumerate([lines.filter(pc.invert(is_late)), lines.filter(is_late)]):
+        pq.write_table(rows, landing / f"wave-{wave}.parquet")
+        for commit in Path(out).glob("*_checkpoint/commits/*"):
+            commit.unlink()
+        job = PurchaseFeatureStream(campaign, out)
+        job.start(parquet_stream(spark, str(landing), schemas.PURCHASES)).awaitTermination()
+        with metered() as cost:
+            features = job.features()
+    assert cost.rows_read < spark.read.parquet(f"{out}/purchase_state/version-0000000000").count() / 3
+    assert_same_rows(features, run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
+
+
 @pytest.mark.usefixtures("either_merging")
 def test_purchase_totals(spark, odd_dir, landing, out, bumpy_run, halves):
     job, purchases = PurchaseTotalsStream(spark, out), parquet_stream(spark, str(landing), schemas.PURCHASES)

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketlift import Campaign
+from basketlift import Campaign, Settings, session
 from basketlift.cli import main
 from basketlift.errors import UnusableArmError
-from basketlift.models import category_weights
+from basketlift.jobs.features import write_splits
+from basketlift.jobs.modelling import train_and_score
+from basketlift.models import category_weights, newton
 from basketlift.models.saved import load_model
 from basketlift.models.wide import WideUpliftModel
 from basketlift.operators.favourites import FAVOURITES, favourites
@@ -85,6 +87,26 @@ def test_two_hundred_thousand_values_fit_save_and_score(spark, table, tmp_path,
     assert (wide.unseen_treated, wide.unseen_control, wide.uplift_score) == (1, 1, narrow.uplift_score)
 
 
+def test_the_training_job_takes_wide_categories_from_the_settings_and_survives_losses(
+    spark, tmp_path, monkeypatch, lose_executor_data
+):
+    store = spark.range(3000, numPartitions=1).selectExpr(
+        "string(id) AS client_id",
+        "int(id % 2) AS treatment_flg",
+        "int(pmod(hash(id), 10) < id % 7) AS target",
+        "if(id < 2800, 'train', 'test') AS dataset_split",
+        "id % 77 AS postcode",
+    )
+    descend = newton.descend
+    monkeypatch.setattr(newton, "descend", lambda *arguments: lose_executor_data() or descend(*arguments))
+    monkeypatch.setattr(session, "MAX_CONCURRENT_ACTIONS", 1)
+    write_splits(store, str(tmp_path))
+    training = train_and_score(spark, str(tmp_path), str(tmp_path), Settings.from_toml("wide_categories=['postcode']"))
+    (_, test), (_, train) = store.toPandas().astype({"postcode": str}).groupby("dataset_split")
+    expected = brute_force.uplift_scores(train, test).to_dict()
+    assert dict(training.submission.collect()) == pytest.approx(expected, abs=2e-3)
+
+
 def test_an_arm_with_one_outcome_is_refused(table):
     rows = [(f"c{n}", n % 2, int(n % 4 == 0), 30, "a", "b") for n in range(8)]
     with pytest.raises(UnusableArmError, match="'treatment_flg': 1"):
