@@ -90,8 +90,9 @@ def top_k_search(
         lists = pairs.applyInArrow(lambda block, shard: search.lists(block, shard), LISTS_SCHEMA)
         return store_and_release(merge_lists(lists, len(shards), k))
 
-    merged = union_all(search_blocks(blocks[first : first + blocks_per_pass]) for first in blocks[::blocks_per_pass])
-    ranked = merged.select("query_id", F.posexplode("best").alias("place", "hit"))
+    passes = [search_blocks(blocks[first : first + blocks_per_pass]) for first in blocks[::blocks_per_pass]]
+    lists = union_all(found.withColumn("shard", F.lit(number)) for number, found in enumerate(passes))
+    ranked = merge_lists(lists, len(passes), k).select("query_id", F.posexplode("best").alias("place", "hit"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.negated AS score")
 
 

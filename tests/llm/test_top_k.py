@@ -48,9 +48,10 @@ def test_scores_are_exact_at_every_magnitude(table, magnitude):
 def test_many_blocks_shards_passes_and_levels_of_merging(table, monkeypatch, lose_executor_data):
     monkeypatch.setattr(top_k, "FAN_IN", 3)
     rows = [(vec_id, [0.5] * 4 if vec_id % 3 == 0 else own) for vec_id, own in random_rows(400, 4, 0.5)]
-    found = top_k_search(table(EMBEDDINGS, *rows[::7]), table(EMBEDDINGS, *rows), k=7, part_rows=20)
+    queries = [(max(vec_id, 100), own) for vec_id, own in rows[::7]]
+    found = top_k_search(table(EMBEDDINGS, *queries), table(EMBEDDINGS, *rows), k=7, part_rows=20)
     lose_executor_data()
-    assert sorted(found.collect()) == all_pairs_search(rows[::7], rows, k=7)
+    assert sorted(found.collect()) == all_pairs_search(queries, rows, k=7)
 
 
 @pytest.mark.parametrize("k", [1, 4, 30])
