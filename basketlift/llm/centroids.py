@@ -87,7 +87,7 @@ def cluster_embeddings(
     rounds: int = 3,
     scale: float = 64,
     seed: int = 1,
-    n_pivots: int = 24,
+    n_pivots: int = 48,
 ) -> Clustering:
     """Lloyd's k-means on the vectors floor(scale * x) of all embeddings with `dimensions` finite components.
 
