@@ -235,11 +235,12 @@ def stream_csv(spark: SparkSession, settings: Settings, landing_dir, output_dir,
 
 
 def stream_features(
-    spark: SparkSession, settings: Settings, input_dir, landing_dir, output_dir, files_per_batch, new_catalogue
+    spark: SparkSession, settings: Settings, input_dir, landing_dir, output_dir, files_per_batch, new_catalogue, every
 ) -> None:
-    """Fold newly landed purchases into the per-client state, then write the purchase features."""
+    """Fold landed purchases into the per-client state; keep the features live, or export them once caught up."""
     job = PurchaseFeatureStream(Campaign(spark, input_dir, settings), output_dir, new_catalogue)
-    job.start(parquet_stream(spark, landing_dir, schemas.PURCHASES, files_per_batch, settings)).awaitTermination()
+    purchases = parquet_stream(spark, landing_dir, schemas.PURCHASES, files_per_batch, settings)
+    job.start(purchases, every).awaitTermination()
     job.write_features()
 
 

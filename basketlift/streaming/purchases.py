@@ -65,7 +65,7 @@ class PurchaseFeatureStream:
     """All purchase features from a stream, equal to the batch job's for any batching and order of arrival.
 
     Streaming aggregations cannot count distinct values exactly, so each batch is tallied into a `PurchaseState`.
-    The features follow on request, for the clients with new lines; `LiveFeatures` says what `new_catalogue` does.
+    The features then follow for the clients with new lines; `LiveFeatures` says how, and what `new_catalogue` does.
     """
 
     def __init__(self, campaign: Campaign, folder: str, new_catalogue: bool = False) -> None:
@@ -75,14 +75,27 @@ class PurchaseFeatureStream:
         self._features = LiveFeatures(campaign, self._state, features_dir, new_catalogue=new_catalogue)
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume folding batches into the state."""
-        history = client_history(purchases, self._state.cutoff)
-        return start_query(history, self._fold, self._state.table.folder, every)
+        """Start or resume folding batches into the state.
+
+        A stream that keeps running also refreshes the features after every batch. One that only catches up leaves
+        that to a single call of `features` at its end.
+        """
+
+        def take_batch(lines: DataFrame, batch_id: int) -> None:
+            self._fold(lines, batch_id)
+            if every is not None:
+                self._features.refresh()
+
+        return start_query(client_history(purchases, self._state.cutoff), take_batch, self._state.table.folder, every)
+
+    def read(self) -> DataFrame:
+        """The features as of the last finished refresh. This writes nothing, so it is safe beside a running stream."""
+        return self._features.read()
 
     def features(self) -> DataFrame:
         """Bring the stored features up to the last finished batch, and return them."""
         self._features.refresh()
-        return self._features.read()
+        return self.read()
 
     def write_features(self) -> DataFrame:
         """Export `features` as one plain Parquet table for other tools, and return its rows."""

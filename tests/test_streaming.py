@@ -87,7 +87,7 @@ def test_purchase_features(spark, odd_dir, landing, out, bumpy_run, halves):
 def test_features_follow_a_replayed_stream_from_the_buckets_with_new_lines(spark, odd_dir, landing, out, metered):
     campaign = Campaign(spark, odd_dir, Settings(client_buckets=32))
     lines = pq.read_table(f"{odd_dir}/purchases.parquet")
-    is_late = pc.equal(lines["client_id"], "c001").fill_null(False)
+    is_late = pc.equal(lines["client_id"], "c004").fill_null(False)
     for wave, rows in enumerate([lines.filter(pc.invert(is_late)), lines.filter(is_late)]):
         pq.write_table(rows, landing / f"wave-{wave}.parquet")
         for commit in Path(out).glob("*_checkpoint/commits/*"):
@@ -96,7 +96,7 @@ def test_features_follow_a_replayed_stream_from_the_buckets_with_new_lines(spark
         job.start(parquet_stream(spark, str(landing), schemas.PURCHASES)).awaitTermination()
         with metered() as cost:
             features = job.features()
-    assert cost.rows_read < spark.read.parquet(f"{out}/purchase_state/version-0000000000").count() / 3
+    assert 0 < cost.rows_read < spark.read.parquet(f"{out}/purchase_state/version-0000000000").count() / 3
     assert_same_rows(features, run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
 
 
@@ -214,6 +214,19 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, odd_dir, landing, o
     assert counted == pq.read_metadata(f"{odd_dir}/purchases.parquet").num_rows
 
 
+def test_a_running_feature_stream_refreshes_after_every_batch(spark, odd_dir, landing, out, halves):
+    job, land_wave = PurchaseFeatureStream(Campaign(spark, odd_dir), out), halves("purchases")
+    for wave in (0, 1):
+        land_wave(wave)
+    query = job.start(parquet_stream(spark, str(landing), schemas.PURCHASES, files_per_batch=1), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(list(Path(out).glob("live_features/version-*"))) == 2
+    assert_same_rows(job.read(), run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
+
+
 def test_a_file_written_long_ago_is_loaded_when_it_lands(spark, landing, out):
     job = PurchaseCsvStream(spark, str(landing), out)
     (landing / "new.csv").write_text(PURCHASE_FILES["plain.csv"])
