@@ -18,15 +18,14 @@ DECIMALS = 12
 class BlockMaxIndex:
     """Postings by term, cut wherever the vectors, numbered by `slot`, enter a new block.
 
-    The `n_pieces[t]` pieces of term `t` begin at `first_piece[t]`. Each has its block, its largest weight, and
-    its place and length among the postings.
+    The pieces of term `t` begin at `first_piece[t]` and end before the next term's. Each has its block, its largest
+    weight, and its place and length among the postings, which give a vector's place within that block.
     """
 
     vector_of_slot: np.ndarray
-    slots: np.ndarray
+    places_in_block: np.ndarray
     weights: np.ndarray
     first_piece: np.ndarray
-    n_pieces: np.ndarray
     piece_block: np.ndarray
     piece_max: np.ndarray
     piece_start: np.ndarray
@@ -46,8 +45,16 @@ class BlockMaxIndex:
         terms, slots, weights = vectors.terms[order], slot_of_vector[rows[order]], vectors.weights[order]
         starts, lengths = runs(terms, slots // BLOCK_SIZE)
         n_pieces = np.bincount(terms[starts], minlength=n_terms)
-        pieces = (slots[starts] // BLOCK_SIZE, np.maximum.reduceat(weights, starts), starts, lengths)
-        return cls(vector_of_slot, slots, weights, offsets(n_pieces), n_pieces, *pieces)
+        return cls(
+            vector_of_slot,
+            places_in_block=(slots % BLOCK_SIZE).astype(np.uint8),
+            weights=weights,
+            first_piece=offsets(n_pieces),
+            piece_block=(slots[starts] // BLOCK_SIZE).astype(np.int32),
+            piece_max=np.maximum.reduceat(weights, starts),
+            piece_start=starts.astype(np.int32),
+            piece_length=lengths.astype(np.uint8),
+        )
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and cosines of the `k` vectors nearest to a query among those that share a term with it.
@@ -55,8 +62,9 @@ class BlockMaxIndex:
         Blocks are scored in the order of their upper bounds, in growing batches, until no block that is left can
         reach the k-th best cosine. Ties go to the smaller number.
         """
-        pieces = ranges(self.first_piece[terms], self.n_pieces[terms])
-        blocks, query_weights = self.piece_block[pieces], np.repeat(weights, self.n_pieces[terms])
+        n_pieces = self.first_piece[terms + 1] - self.first_piece[terms]
+        pieces = ranges(self.first_piece[terms], n_pieces)
+        blocks, query_weights = self.piece_block[pieces].astype(np.int64), np.repeat(weights, n_pieces)
         bounds = np.bincount(blocks, query_weights * self.piece_max[pieces]).round(DECIMALS)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, cosines, batch_size = np.empty(0, np.int64), np.empty(0), 4
@@ -77,9 +85,9 @@ class BlockMaxIndex:
         self, pieces: np.ndarray, query_weights: np.ndarray, blocks: np.ndarray, places: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The vectors in some pieces, and their cosines. `places` says in which of the `blocks` each piece lies."""
-        lengths = self.piece_length[pieces]
+        lengths = self.piece_length[pieces].astype(np.int64)
         postings = ranges(self.piece_start[pieces], lengths)
-        cells = (places * BLOCK_SIZE).repeat(lengths) + self.slots[postings] % BLOCK_SIZE
+        cells = (places * BLOCK_SIZE).repeat(lengths) + self.places_in_block[postings]
         sums = np.bincount(cells, self.weights[postings] * query_weights.repeat(lengths))
         filled = np.flatnonzero(sums)
         slots = blocks[filled // BLOCK_SIZE] * BLOCK_SIZE + filled % BLOCK_SIZE

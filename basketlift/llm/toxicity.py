@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,9 +126,11 @@ class ToxicityModel:
         ids, example_labels, vectors = tf_idf.collect(_indexed_examples(examples, space, max_indexed))
         model = cls(tf_idf, BlockMaxIndex.of(vectors, space.size), ids, example_labels, neighbours)
 
-        with_self = replace(model, neighbours=neighbours + 1).score(examples)
+        one_more = docs.sparkSession.sparkContext.broadcast(replace(model, neighbours=neighbours + 1))
+        with_self = examples.withColumn("evidence", _evidence(one_more))
         others = F.slice(F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id")), 1, neighbours)
         votes = with_self.groupBy(F.round(_vote(others), 3).alias("vote"), "label").count().toArrow()
+        one_more.destroy()
         votes = votes.sort_by([("vote", "ascending"), ("label", "ascending")])
         return replace(model, calibration=platt_curve(*(values.to_numpy() for values in votes.columns)))
 
@@ -139,8 +142,7 @@ class ToxicityModel:
         equally near examples, smaller ids count. Other columns pass through, unless a result has their name, and no
         rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        evidence = text_function(lambda texts: shared.value.nearest_examples(texts), EVIDENCE)(F.col("text"))
+        evidence = _evidence(docs.sparkSession.sparkContext.broadcast(self))
         intercept, slope = self.calibration
         probability = 1 / (1 + F.exp(-intercept - slope * _vote(F.col("evidence"))))
         return docs.withColumn("evidence", evidence).withColumn("score", probability)
@@ -187,6 +189,10 @@ def platt_curve(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tu
     return float(curve[0]), float(curve[1])
 
 
+def _evidence(model: Broadcast[ToxicityModel]) -> Column:
+    return text_function(lambda texts: model.value.nearest_examples(texts), EVIDENCE)(F.col("text"))
+
+
 def _vote(evidence: Column) -> Column:
     """The toxic share of the neighbours' weights. A neighbour's weight falls to 0 as its cosine does."""
     toxic = F.aggregate(evidence, F.lit(0.0), lambda total, one: total + one["label"] * one["cosine"] ** 2)

@@ -196,7 +196,7 @@ def test_the_block_max_index_is_exact_also_among_ties_and_skips_blocks(k, monkey
         expected = [row for row in np.lexsort((np.arange(len(matrix)), -cosines))[:k] if cosines[row] > 0]
         found, found_cosines = index.nearest(query.nonzero()[0], query[query > 0], k)
         assert found.tolist() == expected and found_cosines == pytest.approx(cosines[expected])
-        listed += index.n_pieces[query > 0].sum()
+        listed += np.diff(index.first_piece)[query > 0].sum()
     assert len(read) == listed if k > len(matrix) else len(read) < listed / 2
 
 
