@@ -149,8 +149,10 @@ def _search_shards(text: Column, shards: Sequence[Broadcast[_Shard]]) -> Column:
     """Each text's matches. A batch of texts is normalised once, and meets the shards' indexes one after another."""
 
     def search(texts: pa.Array) -> pa.Array:
-        chunks = {rows.start: list(map(normalise, texts[rows].to_pylist())) for rows in text_chunks(texts)}
-        parts = (_search(chunk, first_row, shard.value) for shard in shards for first_row, chunk in chunks.items())
+        chunks = ((list(map(normalise, texts[rows].to_pylist())), rows.start) for rows in text_chunks(texts))
+        if len(shards) > 1:
+            chunks = list(chunks)
+        parts = (_search(*chunk, shard.value) for shard in shards for chunk in chunks)
         found = pa.concat_batches(list(parts)).sort_by("row")
         return to_lists(found.drop_columns("row").to_struct_array(), np.bincount(found["row"], minlength=len(texts)))
 
