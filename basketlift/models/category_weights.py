@@ -16,14 +16,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
-from operator import mul
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from basketlift.functions.columns import column, or_zero
+from basketlift.functions.columns import column, sql_text
 from basketlift.models import newton
 from basketlift.models.encoding import Sample
 from basketlift.models.logistic import ResponseModel, logistic, solver_rows
@@ -40,6 +39,8 @@ TOLERANCE = 1e-6
 SLOTS = ("weight", "last_step", "direction")
 UNCHANGED = (1.0, 0.0, 0.0)
 
+_CELL = "struct<category string, value string, weight double, last_weight double>"
+
 
 class _Values(NamedTuple):
     """The stored table of all values, and per category the sums of the products of every two of its `SLOTS`."""
@@ -95,17 +96,13 @@ def _next_values(
     joined: DataFrame, outcome: str, model: ResponseModel, slots: dict[str, list[str]], shares: np.ndarray, c: float
 ) -> _Values:
     """Combine each value's slots into its new weight, and find its next direction from the rows that have it."""
-    weights = [sum(map(mul, map(F.col, own), row)) for own, row in zip(slots.values(), shares.tolist())]
+    weights = [_dot(own, row) for own, row in zip(slots.values(), shares)]
     cells = [
-        F.struct(
-            F.lit(name).alias("category"),
-            category_value(name).alias("value"),
-            weight.alias("weight"),
-            (weight - F.col(own[0])).alias("last_step"),
-        )
+        F.struct(F.lit(name), category_value(name), weight, own[0]).cast(_CELL)
         for (name, own), weight in zip(slots.items(), weights)
     ]
-    fitted = logistic(sum(weights, model.log_odds()))
+    narrow = _dot(["1D", *model.encoding.terms().values()], np.array([model.intercept, *model.weights.values()]))
+    fitted = logistic(sum(weights, narrow))
     rows = joined.select(column(outcome).alias("outcome"), fitted.alias("fitted"), F.array(*cells).alias("cells"))
     sums = (
         rows.select("outcome", "fitted", F.inline("cells"))
@@ -113,21 +110,25 @@ def _next_values(
         .agg(
             F.count("*").alias("n_rows"),
             F.max("weight").alias("weight"),
-            F.max("last_step").alias("last_step"),
+            F.expr("max(weight - last_weight)").alias("last_step"),
             F.expr("sum(outcome - fitted)").alias("pull"),
             F.expr("sum(fitted * (1 - fitted))").alias("curvature"),
         )
     )
     direction = (F.col("pull") - F.col("weight") / c) / (F.col("curvature") + 1 / c)
-    products = [
-        or_zero(F.sum(F.when(F.col("category") == name, F.col(one) * F.col(other))))
-        for name, one, other in product(slots, SLOTS, SLOTS)
-    ]
+    pairs = product(map(sql_text, slots), SLOTS, SLOTS)
+    products = ", ".join(f"sum(if(category = {name}, {one} * {other}, 0))" for name, one, other in pairs)
     seen, table = Observation(), sums.withColumn("direction", direction).drop("pull", "curvature")
-    stored = materialize_columnar(table.observe(seen, F.array(*products).alias("products")))
+    stored = materialize_columnar(table.observe(seen, F.expr(f"array({products}) AS products")))
     return _Values(stored, np.reshape(seen.get["products"], (len(slots), len(SLOTS), len(SLOTS))))
 
 
+def _dot(terms: Sequence[str], coefficients: np.ndarray) -> Column:
+    """SQL terms times coefficients. As one array these are data, so Spark need not compile each round anew."""
+    products = F.zip_with(F.expr(f"array({', '.join(terms)})"), F.lit(coefficients), lambda term, own: term * own)
+    return F.aggregate(products, F.lit(0.0), lambda total, one: total + one)
+
+
 def _penalty(products: np.ndarray, n_coefficients: int) -> np.ndarray:
     """The matrix whose quadratic form is the sum of all squared weights, of the values and of the narrow terms."""
     penalty = np.diag([0.0] + [1.0] * (n_coefficients - 1))
