@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from basketlift.campaign import Campaign
 from basketlift.errors import InputError
 from basketlift.functions.frames import collect_small, small_table
 from basketlift.jobs.live_features import LiveFeatures
+from basketlift.session import concurrently
 from basketlift.sources.files import child
 from basketlift.sources.sinks import read_written_csv, write_report
 
@@ -44,20 +48,30 @@ class PurchaseFeatureTable:
 
     def load_log(self) -> None:
         """Write the initial table from the purchase log, unless an earlier run has."""
+        self.merge_all({})
+
+    def merge(self, delivery: str, lines: DataFrame) -> None:
+        """Add a delivery's lines. A delivery whose name is already known changes nothing."""
+        self.merge_all({delivery: lines})
+
+    def merge_all(self, deliveries: Mapping[str, DataFrame]) -> dict[str | None, list[tuple]]:
+        """Merge deliveries one at a time. Each is tallied while the features still take in the one before.
+
+        Returns the `thresholds` after each new delivery, and under None those before the first.
+        """
         if not self._state.table.has(0):
             self._record(self._campaign.past_purchases, version=0, deliveries=[])
+        history, last = {}, None
+        for name, lines in deliveries.items():
+            head = self._state.table.required_head()
+            if name in head.note["deliveries"]:
+                logger.info("delivery %s is already merged", name)
+                continue
+            record = partial(self._record, lines, head.version + 1, [*head.note["deliveries"], name])
+            concurrently(self._campaign.spark, [partial(self._features.refresh, head), record])
+            history[last], last = self.thresholds(), name
         self._features.refresh()
-
-    def merge(self, delivery: str, lines: DataFrame) -> bool:
-        """Add a delivery's lines, and tell whether it was new. One whose name is already known changes nothing."""
-        self.load_log()
-        head = self._state.table.head()
-        if delivery in head.note["deliveries"]:
-            logger.info("delivery %s is already merged", delivery)
-            return False
-        self._record(lines, head.version + 1, [*head.note["deliveries"], delivery])
-        self._features.refresh()
-        return True
+        return history | {last: self.thresholds()}
 
     def _record(self, lines: DataFrame, version: int, deliveries: list[str]) -> None:
         tallies = self._state.tally(lines)
@@ -76,12 +90,9 @@ def merge_late_purchases(campaign: Campaign, output_dir: str, new_catalogue: boo
     if None in dates:
         raise InputError("every late purchase needs a delivery_date")
     table = PurchaseFeatureTable(campaign, output_dir, new_catalogue)
-    table.load_log()
-    history = [(None, *figures) for figures in table.thresholds()]
-    for date in sorted(dates):
-        if table.merge(date.isoformat(), late.where(F.col("delivery_date") == date)):
-            history += [(date, *figures) for figures in table.thresholds()]
-    report = small_table(campaign.spark, history, HISTORY_SCHEMA)
+    history = table.merge_all({day.isoformat(): late.where(F.col("delivery_date") == day) for day in sorted(dates)})
+    rows = [(name and date.fromisoformat(name), *figures) for name, own in history.items() for figures in own]
+    report = small_table(campaign.spark, rows, HISTORY_SCHEMA)
     write_report(report, child(output_dir, THRESHOLD_HISTORY), ["delivery_date", "segment"])
     return table.read()
 

@@ -71,20 +71,20 @@ class LiveFeatures:
         note = self._table.required_head().note
         return [(segment, note["n_clients"], threshold) for segment, threshold in note["thresholds"].items()]
 
-    def refresh(self) -> None:
-        """Catch up with the state. A stop at any point leaves the table as it was."""
-        state_version, head = self._state.table.required_head().version, self._table.head()
-        version = 0 if head is None else head.version + 1
+    def refresh(self, as_of: Commit | None = None) -> None:
+        """Catch up with a commit of the state, by default its newest. A stop leaves the table as it was."""
+        as_of, head = as_of or self._state.table.required_head(), self._table.head()
+        version, conclude = 0 if head is None else head.version + 1, partial(self._conclude, as_of.version)
         if head is None or head.note["catalogue"] != self._fingerprint:
-            self._table.replace(self._rows(None, version), version, partial(self._conclude, state_version, None))
-        elif head.note["state_version"] < state_version:
-            with self._state.table.picking(self._state.changed_clients(head.note["state_version"])) as changed:
-                self._table.add(self._rows(changed, version), version, partial(self._conclude, state_version, changed))
+            self._table.replace(self._rows(None, as_of, version), version, partial(conclude, None))
+        elif (caught_up := head.note["state_version"]) < as_of.version:
+            with self._state.table.picking(self._state.changed_clients(caught_up, as_of)) as changed:
+                self._table.add(self._rows(changed, as_of, version), version, partial(conclude, changed))
 
-    def _rows(self, only: Picked | None, version: int) -> DataFrame:
+    def _rows(self, only: Picked | None, as_of: Commit, version: int) -> DataFrame:
         names = [name for name in purchase_feature_names(self._state.windows) if name not in SEGMENTS]
         added = self._extra | {REFRESH_COLUMN: F.lit(version)}
-        clients = self._state.clients(self._catalogue, only).withColumns(added)
+        clients = self._state.clients(self._catalogue, only, as_of).withColumns(added)
         return self._names.to_own(clients.select("client_id", *names, *added))
 
     def _conclude(self, state_version: int, changed: Picked | None, draft: Commit) -> dict:

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from basketlift.errors import StateMismatchError
 from basketlift.operators.purchase_features import with_derived_features
-from basketlift.operators.tallies import TALLY_KEY, Tallies, merge_tallies, summarise_clients, tally_lines
+from basketlift.operators.tallies import (
+    TALLY_KEY,
+    Tallies,
+    merge_tallies,
+    summarise_clients,
+    summarise_stacked,
+    tally_lines,
+)
 from basketlift.settings import DEFAULT_SETTINGS, MIN_CLIENT_BUCKETS
 from basketlift.sources.bucketed import BucketedTable, Picked
-from basketlift.sources.versioned import VersionedTable
+from basketlift.sources.versioned import Commit, VersionedTable
 
 
 class PurchaseState:
@@ -41,6 +48,8 @@ class PurchaseState:
         head = VersionedTable(spark, folder).head()
         if head is not None:
             n_buckets = head.note["definition"].get("buckets", n_buckets)
+        # One version may still be read while the next is added.
+        keep_versions = max(keep_versions, 2)
         self.table = BucketedTable(spark, folder, merge_tallies, keep_versions, "client_id", n_buckets, ["kind"])
         self._definition = {"cutoff": cutoff.isoformat(), "windows": self.windows, "buckets": n_buckets}
         if head is not None and head.note["definition"] != self._definition:
@@ -55,18 +64,19 @@ class PurchaseState:
         days = tallies.days.withColumn("last_version", F.lit(version).cast("long"))
         self.table.add(tallies._replace(days=days).stacked(), version, {"definition": self._definition, **note})
 
-    def changed_clients(self, after_version: int) -> DataFrame:
+    def changed_clients(self, after_version: int, as_of: Commit | None = None) -> DataFrame:
         """The distinct ids of the clients with lines in later versions, even if those were merged with older ones."""
-        days = Tallies.from_stacked(self.table.unmerged(after_version)).days
+        days = Tallies.from_stacked(self.table.unmerged(after_version, as_of)).days
         return days.where(F.col("last_version") > after_version).select("client_id").distinct()
 
-    def clients(self, products: DataFrame | None, only: Picked | None = None) -> DataFrame:
+    def clients(self, products: DataFrame | None, only: Picked | None = None, as_of: Commit | None = None) -> DataFrame:
         """Every feature except the segment flags, for all clients or `only` some that the table has picked."""
         if only is None:
-            stored = self.table.read()
+            tallies = Tallies.from_stacked(self.table.read(as_of))
+            summary = summarise_clients(tallies, products, self.cutoff, self.windows)
         else:
             # If the ids are too many to broadcast, the join shuffles by client. Dealing the rows anew afterwards
             # leaves Spark free to split the heaviest card in the join, and spreads it again for the merge.
-            stored = merge_tallies(self.table.unmerged_of(only).repartition(*TALLY_KEY))
-        summary = summarise_clients(Tallies.from_stacked(stored), products, self.cutoff, self.windows)
+            picked = merge_tallies(self.table.unmerged_of(only, as_of).repartition(*TALLY_KEY))
+            summary = summarise_stacked(picked, products, self.cutoff, self.windows)
         return with_derived_features(summary, self.cutoff)

@@ -115,6 +115,33 @@ def summarise_clients(
     return summary.fillna(0, [name for name in summary.columns if name != "top_category_lines"])
 
 
+def summarise_stacked(
+    stacked: DataFrame, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
+) -> DataFrame:
+    """What `summarise_clients` gives, from one pass over stacked tallies instead of one per kind.
+
+    Every figure is carried for every kind, so this suits the tallies of some clients, which are costly to pick out.
+    """
+    is_day, is_receipt, is_store, is_product = (F.col("kind") == kind for kind in Tallies._fields)
+    lines = F.when(is_product, F.col("rows_cnt"))
+    counts = {
+        "active_days": F.count_if(is_day),
+        "transaction_cnt": F.count_if(is_receipt),
+        "unique_store_cnt": F.count_if(is_store),
+        "unique_product_cnt": F.count_if(is_product),
+        **_recent_counts("trx", cutoff, windows, is_receipt),
+        **_recent_counts("unique_products", cutoff, windows, is_product),
+        "own_trademark_lines": F.sum(or_zero(lines * F.col("is_own_trademark"))),
+        "alcohol_lines": F.sum(or_zero(lines * F.col("is_alcohol"))),
+        "top_category_lines": F.sum(F.when(F.isnotnull("level_1"), lines)),
+        "rows_cnt": F.sum(F.when(is_day, F.col("rows_cnt"))),
+    }
+    members = with_product_attributes(stacked.withColumn("product_id", F.col("member")), products)
+    sums = _combined_figures(stacked.drop("rows_cnt"))
+    per_category = members.groupBy("client_id", "level_1").agg(*_named(counts), *sums)
+    return per_category.groupBy("client_id").agg(*_combined_figures(per_category.drop("level_1")))
+
+
 def _product_summary(
     bought: DataFrame, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
 ) -> DataFrame:
@@ -137,15 +164,17 @@ def _product_summary(
     )
 
 
-def _recent_counts(prefix: str, cutoff: datetime, windows: Sequence[int]) -> dict[str, Column]:
+def _recent_counts(
+    prefix: str, cutoff: datetime, windows: Sequence[int], only: Column | None = None
+) -> dict[str, Column]:
     """The number of members in each look-back: a member is in it if its last purchase is."""
-    last_purchase = F.col("last_purchase")
+    last_purchase = F.col("last_purchase") if only is None else F.when(only, F.col("last_purchase"))
     return {f"{prefix}_last_{days}d": F.count_if(within_days(last_purchase, cutoff, days)) for days in windows}
 
 
 def _combined_figures(tallies: DataFrame) -> list[Column]:
-    """Aggregates that combine tally rows: times and versions are extremes, and every other figure adds up."""
-    extremes = {"first_purchase": F.min, "last_purchase": F.max, "last_version": F.max}
+    """Aggregates that combine tally rows: a few figures are extremes, and all others add up."""
+    extremes = {"first_purchase": F.min, "last_purchase": F.max, "last_version": F.max, "top_category_lines": F.max}
     return [extremes.get(name, F.sum)(name).alias(name) for name in tallies.columns if name not in TALLY_KEY]
 
 

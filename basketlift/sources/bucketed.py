@@ -55,14 +55,14 @@ class BucketedTable(VersionedTable):
         with temporary_copy(keys.observe(seen, buckets)) as stored:
             yield Picked(stored, sorted(seen.get["buckets"]))
 
-    def unmerged_of(self, picked: Picked) -> DataFrame:
+    def unmerged_of(self, picked: Picked, commit: Commit | None = None) -> DataFrame:
         """The stored rows of the picked keys. Files in other buckets are neither read nor listed."""
-        head, wanted = self.required_head(), f"{BUCKET_COLUMN}={{{','.join(map(str, picked.buckets))}}}"
+        commit, wanted = commit or self.required_head(), f"{BUCKET_COLUMN}={{{','.join(map(str, picked.buckets))}}}"
         if len(picked.buckets) == self.n_buckets:
-            rows = self._read_parts(head, head.parts)
+            rows = self._read_parts(commit, commit.parts)
         else:
-            patterns = [files.child(self.part_folder(part), wanted) for part in head.parts]
-            rows = self._read_folders(head, [pattern for pattern in patterns if files.last_match(self.spark, pattern)])
+            patterns = [files.child(self.part_folder(part), wanted) for part in commit.parts]
+            rows = self._read_folders(commit, [own for own in patterns if files.last_match(self.spark, own)])
         return rows.join(picked.keys.toDF(self.key), self.key, "left_semi")
 
     def _write(self, rows: DataFrame, path: str) -> None:

@@ -81,10 +81,10 @@ class VersionedTable:
         rows = self._read_parts(commit, commit.parts)
         return rows if len(commit.parts) == 1 else self._merge(rows)
 
-    def unmerged(self, after_version: int = -1) -> DataFrame:
+    def unmerged(self, after_version: int = -1, commit: Commit | None = None) -> DataFrame:
         """The rows of the parts written after a version, as stored. Every key changed since then is among them."""
-        head = self.required_head()
-        return self._read_parts(head, [part for part in head.parts if part > after_version])
+        commit = commit or self.required_head()
+        return self._read_parts(commit, [part for part in commit.parts if part > after_version])
 
     def newest_part(self, commit: Commit) -> DataFrame:
         """The rows that a commit wrote: its own, merged with those of any parts that it absorbed."""

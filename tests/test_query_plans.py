@@ -54,7 +54,7 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, odd_dir, plan_
         assert "Broadcast" not in plan_of(features.enriched_purchase_lines(spark, odd_dir))
 
 
-def test_recomputing_a_few_clients_shuffles_only_their_tallies(spark, odd_dir, table, tmp_path, plan_of):
+def test_recomputing_a_few_clients_scans_once_and_shuffles_only_their_tallies(spark, odd_dir, table, tmp_path, plan_of):
     campaign = Campaign(spark, odd_dir)
     state = PurchaseState(spark, str(tmp_path), campaign.cutoff, [7])
     for version in (0, 1):
@@ -62,7 +62,7 @@ def test_recomputing_a_few_clients_shuffles_only_their_tallies(spark, odd_dir, t
     few = Picked(F.broadcast(table("client_id string", ("house",))), buckets=[0, 1])
     steps = re.findall(r"LeftSemi|Exchange hash|FileScan", plan_of(state.clients(None, few)))
     before_scans = [step for step, below in pairwise(steps) if below == "FileScan"]
-    assert before_scans == ["LeftSemi"] * 4
+    assert before_scans == ["LeftSemi"]
 
 
 def test_a_heavy_cards_sketches_are_merged_in_two_levels(spark, odd_dir, plan_of):
