@@ -115,6 +115,22 @@ def metered(spark):
     return meter
 
 
+@pytest.fixture
+def unreadable():
+    """Corrupts files on purpose for the length of a `with` block, to show that nothing in it opens them."""
+
+    @contextmanager
+    def corrupted(paths: list[Path]):
+        contents = {path: path.read_bytes() for path in paths}
+        for path in paths:
+            path.write_bytes(b"not Parquet")
+        yield
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+    return corrupted
+
+
 @pytest.fixture
 def lose_executor_data(spark):
     """Drops everything that executors hold: shuffle output and cached blocks."""

@@ -30,7 +30,7 @@ def assert_equals_rebuild(stored: PurchaseFeatureTable, campaign: Campaign, *del
     assert stored.thresholds() == [(name, n_clients, value) for name, value in segment_thresholds(rebuilt).items()]
 
 
-def test_a_one_client_delivery_opens_only_that_clients_bucket(spark, sample_dir, tmp_path, metered):
+def test_a_one_client_delivery_opens_only_that_clients_bucket(spark, sample_dir, tmp_path, metered, unreadable):
     campaign = Campaign(spark, sample_dir, Settings(client_buckets=32))
     stored = PurchaseFeatureTable(campaign, str(tmp_path))
     stored.load_log()
@@ -41,16 +41,9 @@ def test_a_one_client_delivery_opens_only_that_clients_bucket(spark, sample_dir,
     lines = campaign.raw.purchases.where(F.col("client_id") == client).withColumn("purchase_sum", F.lit(1e6))
     delivery = spark.createDataFrame(lines.toArrow(), lines.schema)
 
-    # The other buckets' tallies and features are made unreadable for as long as the delivery takes.
-    others = {path: path.read_bytes() for path in tmp_path.glob("*/*/bucket=*/*.parquet")}
-    others = {path: content for path, content in others.items() if path.parent.name != f"bucket={bucket}"}
-    for path in others:
-        path.write_bytes(b"not Parquet")
-    with metered() as cost:
+    others = [path for path in tmp_path.glob("*/*/bucket=*/*.parquet") if path.parent.name != f"bucket={bucket}"]
+    with unreadable(others), metered() as cost:
         stored.merge("one client", delivery)
-    for path, content in others.items():
-        path.write_bytes(content)
-
     stored_rows_read = cost.rows_read - campaign.catalogue.count()
     assert len(others) == 2 * 31 and stored_rows_read < sum(sizes.values()) / 4
     assert_equals_rebuild(stored, campaign, delivery)

@@ -84,7 +84,7 @@ def test_purchase_features(spark, odd_dir, landing, out, bumpy_run, halves):
     assert_same_rows(spark.read.parquet(f"{out}/purchase_features"), run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
 
 
-def test_features_follow_a_replayed_stream_from_the_buckets_with_new_lines(spark, odd_dir, landing, out, metered):
+def test_features_follow_a_replayed_stream_from_the_buckets_with_new_lines(spark, odd_dir, landing, out, unreadable):
     campaign = Campaign(spark, odd_dir, Settings(client_buckets=32))
     lines = pq.read_table(f"{odd_dir}/purchases.parquet")
     is_late = pc.equal(lines["client_id"], "c004").fill_null(False)
@@ -94,9 +94,11 @@ def test_features_follow_a_replayed_stream_from_the_buckets_with_new_lines(spark
             commit.unlink()
         job = PurchaseFeatureStream(campaign, out)
         job.start(parquet_stream(spark, str(landing), schemas.PURCHASES)).awaitTermination()
-        with metered() as cost:
+        touched = {path.name for path in Path(out).glob(f"purchase_state/version-*{wave}/bucket=*")}
+        others = [path for path in Path(out).glob("*/*/bucket=*/*.parquet") if path.parent.name not in touched]
+        with unreadable(others):
             features = job.features()
-    assert 0 < cost.rows_read < spark.read.parquet(f"{out}/purchase_state/version-0000000000").count() / 3
+    assert len(touched) == 1 and len(others) > 50
     assert_same_rows(features, run_sql(features_sql.PURCHASE_FEATURES, odd_dir))
 
 
