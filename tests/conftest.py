@@ -122,8 +122,8 @@ def unreadable():
     @contextmanager
     def corrupted(paths: list[Path]):
         contents = {path: path.read_bytes() for path in paths}
-        for path in paths:
-            path.write_bytes(b"not Parquet")
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
         yield
         for path, content in contents.items():
             path.write_bytes(content)
