@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlift.campaign import Campaign
 from basketlift.errors import StateMismatchError
+from basketlift.functions.columns import column
 from basketlift.operators.purchase_features import purchase_feature_names
 from basketlift.operators.purchase_lines import catalogue_fingerprint
 from basketlift.operators.purchase_state import PurchaseState
@@ -92,9 +93,11 @@ class LiveFeatures:
         written = self._table.newest_part(draft).where(F.col(REFRESH_COLUMN) == draft.version)
         changes = [weighted_values(segment_measures(written), 1)]
         if changed is not None:
-            replaced = self._newest(self._table.unmerged_of(changed))
-            absorbed = set(self._table.required_head().parts).difference(draft.parts)
-            changes += [weighted_values(segment_measures(replaced), -1), self._counts(absorbed).differences()]
+            needed = [column(self._table.key), REFRESH_COLUMN, *SEGMENTS.values()]
+            earlier = self._table.unmerged_of(changed).select(*needed)
+            changes.append(weighted_values(segment_measures(self._newest(earlier)), -1))
+            if absorbed := set(self._table.required_head().parts).difference(draft.parts):
+                changes.append(self._counts(absorbed).differences())
         write_differences(changes, self._counts_folder(draft.version))
 
         found = self._counts(draft.parts).quantile(SEGMENT_LEVEL)
