@@ -113,42 +113,6 @@ class HolderCounts:
         return (keys // np.uint64(math.ceil(2**32 / self.n_buckets))).astype(np.int64)
 
 
-@dataclass(frozen=True)
-class FirstHolders:
-    """The smallest id among the documents in which a key occurs.
-
-    A key's `route` is one hash, which only picks its bucket. Its `name` is another, whose 64 bits tell it from the
-    few million other keys of that bucket, and of a bundle.
-    """
-
-    SCHEMA = "bundle int, bucket int, keys array<long>, values array<long>"
-    NOBODY = np.iinfo(np.int64).max
-
-    n_buckets: int
-
-    def report(self, docs: pa.Table, routes: np.ndarray, names: np.ndarray, ids: np.ndarray) -> pa.Table:
-        """A bundle's own first holders, from the id of the document at each occurrence of a key."""
-        buckets = routes % np.uint64(self.n_buckets)
-        order = np.lexsort((names, buckets))
-        starts, _ = runs(buckets[order], names[order])
-        distinct = order[starts]
-        return _report(docs, buckets[distinct], names[distinct].view(np.int64), np.minimum.reduceat(ids[order], starts))
-
-    def answers(self, reports: DataFrame) -> DataFrame:
-        """The first holder of every reported key."""
-
-        def take_smallest(blocks: pa.Table) -> pa.Table:
-            firsts = _combined(blocks, np.minimum)
-            return _answer(blocks, firsts, firsts < self.NOBODY)
-
-        return reports.groupBy("bucket").applyInArrow(take_smallest, self.SCHEMA)
-
-    def look_up(self, answers: pa.Table, names: np.ndarray) -> np.ndarray:
-        """The first holder of each name; `NOBODY` for those that the bundle did not report."""
-        answered, firsts = from_lists(answers["keys"])[0], from_lists(answers["values"])[0]
-        return _look_up(answered, firsts, names.view(np.int64), default=self.NOBODY)
-
-
 def store_and_release(result: DataFrame) -> DataFrame:
     """Store a result of corpus-sized shuffles, and have Spark delete their files at once.
 

@@ -2,8 +2,8 @@
 
 Each round first replaces every run of one symbol by a new symbol. It then divides the symbols into left and right
 ones, and replaces every left symbol that is followed by a right one, together with it, by a new symbol. A new
-symbol is named by a hash of its parts and sides are drawn from names, so all tasks build one and the same grammar
-without exchanging a dictionary.
+symbol is named by a hash of its parts and sides are drawn from names, so all tasks build the same low levels without
+exchanging a dictionary. The high levels get their names from the Spark rounds of `grammar`.
 
 Only the symbols at the two ends of a window can merge with something outside it. Giving those up at every step
 leaves an interior that is the same wherever the window's words occur (Jeż, "Faster fully compressed pattern
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 
@@ -24,6 +24,8 @@ from basketlift.llm.words import SECOND_SEQUENCE_BASE, SEQUENCE_BASE
 
 # Runs are rare in prose, while naming them costs every interior a symbol at each end.
 PAIRINGS_PER_ROUND = 3
+# A pairing merges a quarter of all neighbours, so a round makes symbols this many times as long.
+GROWTH_PER_ROUND = (4 / 3) ** PAIRINGS_PER_ROUND
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,10 @@ def anchors(words: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndar
     found = np.empty(len(window_starts), np.uint64)
     level = Level(words, np.arange(len(words) + 1))
     windows, begin, end = np.arange(len(window_starts)), window_starts, window_starts + width
-    for compress in _steps():
+    for merge in _steps():
         if not len(windows):
             return found
-        step = compress(level)
+        step = merge(level)
         next_begin, next_end = step.new_begin[begin], step.new_end[end]
         rises = step.level.starts[next_end] - step.level.starts[next_begin] >= cover
         settled, rising = np.flatnonzero(~rises), np.flatnonzero(rises)
@@ -64,19 +66,29 @@ def anchors(words: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndar
         level, windows, begin, end = step.level, windows[rising], next_begin[rising], next_end[rising]
 
 
-def name_runs(level: Level) -> Step:
+def compress(names: np.ndarray, stretches: np.ndarray, n_rounds: int) -> Level:
+    """The level some rounds above the given symbols, of which only those with equal `stretches` ever merge."""
+    level = Level(names, np.arange(len(names) + 1))
+    for merge in islice(_steps(), n_rounds * (1 + PAIRINGS_PER_ROUND)):
+        level = merge(level, stretches=stretches[level.starts[:-1]]).level
+    return level
+
+
+def name_runs(level: Level, stretches: np.ndarray | None = None) -> Step:
     """Merge each run of equal symbols. An interior loses its first and last run, which may go on outside it."""
-    heads, lengths = runs(level.names)
+    heads, lengths = runs(level.names) if stretches is None else runs(level.names, stretches)
     names, long = level.names[heads], np.flatnonzero(lengths > 1)
     names[long] = scramble(names[long] * SECOND_SEQUENCE_BASE + lengths[long].astype(np.uint64))
     run_of = np.repeat(np.arange(len(heads)), lengths)
     return Step(_merged(level, heads, names), np.append(run_of + 1, len(heads)), np.append(0, run_of))
 
 
-def name_pairs(level: Level, draw: int) -> Step:
+def name_pairs(level: Level, draw: int, stretches: np.ndarray | None = None) -> Step:
     """Merge each left symbol with a right one after it. An interior loses a first right and a last left symbol."""
     is_left = (level.names >> np.uint64(draw % 64) & np.uint64(1)).astype(bool)
     pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
+    if stretches is not None:
+        pairs = pairs[stretches[pairs] == stretches[pairs + 1]]
     names = level.names.copy()
     names[pairs] = scramble(names[pairs] * SEQUENCE_BASE + names[pairs + 1])
     stays = np.ones(len(names) + 1, bool)
@@ -87,7 +99,7 @@ def name_pairs(level: Level, draw: int) -> Step:
     return Step(_merged(level, heads, names[heads]), new_begin, new_end)
 
 
-def _steps() -> Iterator[Callable[[Level], Step]]:
+def _steps() -> Iterator[Callable[..., Step]]:
     for draw in count():
         if draw % PAIRINGS_PER_ROUND == 0:
             yield name_runs

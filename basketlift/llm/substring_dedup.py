@@ -16,23 +16,27 @@ from basketlift.errors import InputError
 from basketlift.functions.columns import column
 from basketlift.functions.frames import require_columns
 from basketlift.llm import recompression
-from basketlift.llm.arrays import contiguous, offsets, owners, runs, to_lists, to_structs
-from basketlift.llm.bundles import Bundles, FirstHolders, HolderCounts, Holdings
+from basketlift.llm.arrays import contiguous, offsets, owners, ranges, runs, scramble, to_lists, to_structs
+from basketlift.llm.bundles import Bundles, HolderCounts, Holdings
+from basketlift.llm.dictionaries import NOBODY, RuleDictionary, WindowDictionary
+from basketlift.llm.grammar import Grammar, Parse
 from basketlift.llm.words import SECOND_SEQUENCE_BASE, Words, hash_windows
 
 RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<start long, end long>>"
 RESULT_COLUMNS = ("text", "n_words", "n_removed", "removed_spans")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, n_rounds: int = 3) -> DataFrame:
     """Remove every word inside `window` consecutive words that also occur in a document with a smaller `doc_id`.
 
     Windows are judged on the input, so the first document with a passage keeps it, however often it repeats it.
     Returns every row with `text` cut, `n_words` (before cutting), `n_removed`, and `removed_spans` (word positions
     from 0, the end excluded). A removed word takes the white space after it along; all else stays byte for byte.
 
-    Recompression gives each window an anchor of high-level symbols, and only anchors are counted over the whole
-    corpus. Windows whose anchor occurs in another document are then compared by two hashes of all their words.
+    Recompression gives each window an anchor of interior symbols, and shared anchors reveal the stretches that may
+    be repeats. `n_rounds` Spark rounds name ever longer symbols of these stretches, and a symbol that an earlier
+    document has verifies all windows within it. The others, such as those at the ends of a repeat, are compared by
+    two hashes of their words. More rounds leave fewer of them, and the result is the same for any number.
     No two documents are ever paired, so a passage in a third of the corpus costs no more than any other.
 
     A null text stays null, and texts shorter than the window stay whole. A null id counts as the largest. Rows
@@ -42,18 +46,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     require_columns(docs, ["doc_id", "text"], "the documents")
     if window < 1:
         raise InputError(f"a window needs at least one word, not {window}")
+    if n_rounds < 1:
+        raise InputError(f"n_rounds must be at least 1, not {n_rounds}")
     carried = {name: f"carried_{i}" for i, name in enumerate(docs.columns) if name.lower() not in RESULT_COLUMNS}
     rows = docs.select(F.col("doc_id").cast("long"), "text", *(column(old).alias(new) for old, new in carried.items()))
     schema = StructType([*(rows.schema[name] for name in carried.values()), *StructType.fromDDL(RESULT)])
 
     bundles = Bundles.of(rows)
-    search = _Search(window, HolderCounts(bundles.n_buckets), FirstHolders(bundles.n_buckets))
+    grammar = Grammar(window, n_rounds, RuleDictionary(bundles.n_buckets))
+    search = _Search(window, HolderCounts(bundles.n_buckets), grammar, WindowDictionary(bundles.n_buckets))
     shared_anchors = search.anchor_holders.answers(bundles.apply(search.report_anchors, HolderCounts.SCHEMA))
-    suspects = bundles.apply_with(shared_anchors, search.report_suspect_windows, FirstHolders.SCHEMA)
-    first_holders = search.window_holders.answers(suspects)
+    symbols = grammar.run(bundles.apply_with(shared_anchors, search.parse_suspects, RuleDictionary.QUESTIONS))
+    compared = search.windows.reply(bundles.apply_with(symbols, search.report_open_windows, WindowDictionary.QUESTIONS))
     # Carried timestamps arrive labelled with the session's time zone, but must go back labelled as UTC.
     returned = to_arrow_schema(schema)
-    cut = bundles.apply_with(first_holders, lambda *both: search.cut_repeats(*both).cast(returned), schema)
+    cut = bundles.apply_with(compared, lambda *both: search.cut_repeats(*both).cast(returned), schema)
 
     names = dict.fromkeys([*(name if name in carried else name.lower() for name in docs.columns), *RESULT_COLUMNS])
     return cut.select(*(F.col(carried.get(name, name)).alias(name) for name in names))
@@ -61,32 +68,48 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The three passes over a bundle of documents."""
+    """The four passes over a bundle of documents."""
 
     window: int
     anchor_holders: HolderCounts
-    window_holders: FirstHolders
+    grammar: Grammar
+    windows: WindowDictionary
 
     def report_anchors(self, docs: pa.Table) -> pa.Table:
-        _, hashes, starts, rows = self._windows(docs)
-        anchors = recompression.anchors(hashes, starts, self.window)
+        words, starts, rows = self._windows(docs)
+        anchors = recompression.anchors(words.hashes(), starts, self.window)
         heads, _ = runs(rows, anchors)
         return self.anchor_holders.report(docs, Holdings.of(rows[heads], anchors[heads]))
 
-    def report_suspect_windows(self, docs: pa.Table, shared_anchors: pa.Table) -> pa.Table:
-        _, hashes, starts, rows = self._windows(docs)
+    def parse_suspects(self, docs: pa.Table, shared_anchors: pa.Table) -> pa.Table:
+        words, starts, rows = self._windows(docs := _in_order(docs))
+        hashes = words.hashes()
         anchors = recompression.anchors(hashes, starts, self.window)
         heads, n_windows = runs(anchors)
         distinct, codes = np.unique(anchors[heads], return_inverse=True)
         suspect = np.repeat((self.anchor_holders.look_up(shared_anchors, distinct) > 0)[codes], n_windows)
-        routes = hash_windows(hashes, starts[suspect], self.window, SECOND_SEQUENCE_BASE)
-        names = hash_windows(hashes, starts[suspect], self.window)
-        return self.window_holders.report(docs, routes, names, _ids(docs)[rows[suspect]])
-
-    def cut_repeats(self, docs: pa.Table, first_holders: pa.Table) -> pa.Table:
-        words, hashes, starts, rows = self._windows(docs)
-        first = self.window_holders.look_up(first_holders, hash_windows(hashes, starts, self.window))
-        repeated = first < _ids(docs)[rows]
+        word_rows, covered = _covered_words(rows[suspect], starts[suspect], self.window)
+        places = np.array([word_rows, covered, covered + 1], np.int32)
+        spans = _spans_of(starts[suspect], self.window)
+        parse = Parse(_ids(docs), suspect=spans, verified=spans[:, :0], places=places, names=hashes[covered])
+        return self.grammar.first_rules(docs["bundle"][0].as_py(), parse)
+
+    def report_open_windows(self, docs: pa.Table, symbols: pa.Table) -> pa.Table:
+        words, starts, rows = self._windows(_in_order(docs))
+        parse = self.grammar.parse(symbols)
+        memo = {"suspect": parse.suspect, "verified": parse.verified}
+        _, is_open = self._verified_and_open(starts, **memo)
+        _, covered = _covered_words(rows[is_open], starts[is_open], self.window)
+        hashes, places = words.hashes()[covered], np.searchsorted(covered, starts[is_open])
+        highs = hash_windows(hashes, places, self.window)
+        lows = hash_windows(scramble(hashes), places, self.window, SECOND_SEQUENCE_BASE)
+        return self.windows.ask(docs["bundle"][0].as_py(), memo, highs, lows, parse.ids[rows[is_open]])
+
+    def cut_repeats(self, docs: pa.Table, compared: pa.Table) -> pa.Table:
+        words, starts, rows = self._windows(docs := _in_order(docs))
+        memo, found_earlier = self.windows.read(compared)
+        repeated, is_open = self._verified_and_open(starts, **memo)
+        repeated[is_open] = found_earlier
         span_rows, span_starts, span_ends = _merge_windows(rows[repeated], starts[repeated], self.window)
         text_start = offsets(words.lengths)[span_rows]
         spans = to_structs(start=span_starts - text_start, end=span_ends - text_start)
@@ -98,15 +121,46 @@ class _Search:
         }
         return pa.table({name: docs[name] for name in docs.column_names if name.startswith("carried_")} | results)
 
-    def _windows(self, docs: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        """The bundle's words and their hashes, and the first word and the row of each window."""
+    def _windows(self, docs: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The bundle's words, and the first word and the row of each window."""
         words = Words.of(docs["text"])
         starts, counts = words.windows(self.window)
-        return words, words.hashes(), starts, owners(counts)
+        return words, starts, owners(counts)
+
+    def _verified_and_open(
+        self, starts: np.ndarray, suspect: np.ndarray, verified: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows a symbol has shown to be repeats, and which are still to be compared."""
+        is_verified = _lie_within(starts, verified, self.window)
+        return is_verified, _lie_within(starts, suspect, self.window) & ~is_verified
+
+
+def _in_order(docs: pa.Table) -> pa.Table:
+    """The documents in an order that numbers their words alike in every pass, however the shuffle delivers them."""
+    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _ids(docs: pa.Table) -> np.ndarray:
-    return docs["doc_id"].fill_null(FirstHolders.NOBODY).to_numpy()
+    return docs["doc_id"].fill_null(NOBODY).to_numpy()
+
+
+def _spans_of(starts: np.ndarray, width: int) -> np.ndarray:
+    """Columns of first word and end, of the spans within which just the given windows lie."""
+    heads, counts = runs(starts - np.arange(len(starts)))
+    return np.array([starts[heads], starts[heads] + counts - 1 + width], np.int32)
+
+
+def _lie_within(starts: np.ndarray, spans: np.ndarray, width: int) -> np.ndarray:
+    """Whether each window lies wholly within one of the spans."""
+    within = np.zeros(starts.max(initial=0) + 1, bool)
+    within[ranges(spans[0], spans[1] - spans[0] - width + 1)] = True
+    return within[starts]
+
+
+def _covered_words(rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the number of every word in any of the windows."""
+    span_rows, span_starts, span_ends = _merge_windows(rows, starts, width)
+    return np.repeat(span_rows, span_ends - span_starts), ranges(span_starts, span_ends - span_starts)
 
 
 def _merge_windows(rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

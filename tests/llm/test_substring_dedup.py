@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
-from basketlift.llm import bundles
+from basketlift.llm import bundles, substring_dedup
 from basketlift.llm.arrays import scramble
+from basketlift.llm.dictionaries import WindowDictionary
 from basketlift.llm.recompression import anchors
 from basketlift.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import DOCS, edited, prose, words_of
@@ -47,8 +48,8 @@ def test_neighbouring_windows_share_anchors_and_unrelated_ones_do_not(window, mo
     assert not set(found[:9000]) & set(found[10_000:])
 
 
-@pytest.mark.parametrize("window", [1, 4, 13, 50])
-def test_the_result_equals_brute_force(table, monkeypatch, window):
+@pytest.mark.parametrize(("window", "n_rounds"), [(1, 3), (4, 3), (13, 3), (50, 3), (2, 1), (7, 5)])
+def test_the_result_equals_brute_force(table, monkeypatch, window, n_rounds):
     monkeypatch.setattr(bundles, "BUNDLE_BYTES", 3000)
     dice = random.Random(window)
     passage, popular = prose(dice, 60), prose(dice, 120)
@@ -58,7 +59,7 @@ def test_the_result_equals_brute_force(table, monkeypatch, window):
     texts += ["a " * length + "c" for length in (window - 1, window, window + 1, 200)] + ["x y " * 40, "y x " * 30]
     docs = dict(zip(dice.sample(range(-500, 500), len(texts)), texts))
 
-    found = remove_repeated_passages(table(DOCS, *docs.items()), window).collect()
+    found = remove_repeated_passages(table(DOCS, *docs.items()), window, n_rounds).collect()
     assert {row.doc_id: words_of(row.text) for row in found} == kept_words(docs, window)
     for row in found:
         words = words_of(docs[row.doc_id])
@@ -67,6 +68,35 @@ def test_the_result_equals_brute_force(table, monkeypatch, window):
         assert [word for place, word in enumerate(words) if place not in removed] == words_of(row.text)
 
 
+def test_symbols_alone_verify_the_bulk_of_long_repeats_and_nothing_else(table, monkeypatch):
+    class NeverFinds(WindowDictionary):
+        def read(self, replies):
+            memo, found = WindowDictionary.read(self, replies)
+            return memo, np.zeros_like(found)
+
+    monkeypatch.setattr(substring_dedup, "WindowDictionary", NeverFinds)
+    dice = random.Random(0)
+    passage = prose(dice, 3000)
+    docs = {doc_id: f"{prose(dice, 80)} {edited(dice, passage, doc_id % 3)} {prose(dice, 80)}" for doc_id in range(20)}
+    found = {row.doc_id: row for row in remove_repeated_passages(table(DOCS, *docs.items()), 13).collect()}
+
+    seen, n_due = set(), sum(len(words_of(docs[key])) - len(kept) for key, kept in kept_words(docs, 13).items())
+    for doc_id, text in docs.items():
+        words = words_of(text)
+        windows = [tuple(words[start : start + 13]) for start in range(len(words) - 12)]
+        due = {start + shift for start, window in enumerate(windows) if window in seen for shift in range(13)}
+        assert {place for span in found[doc_id].removed_spans for place in range(*span)} <= due
+        seen.update(windows)
+    assert 0.85 * n_due < sum(row.n_removed for row in found.values()) < n_due
+
+
+def test_no_symbol_spans_two_rows_of_one_id(table, monkeypatch):
+    monkeypatch.setattr(bundles.Bundles, "of", lambda docs: bundles.Bundles(docs.withColumn("bundle", F.lit(0)), 3))
+    rows = [(1, "a " * 20), (1, "b " * 20), (2, "a " * 20 + "b " * 20), (3, "a a b b")]
+    cut = remove_repeated_passages(table(DOCS, *rows), 4)
+    assert sorted(cut.select("doc_id", "n_removed").collect()) == [(1, 0), (1, 0), (2, 40), (3, 4)]
+
+
 def test_odd_rows(table):
     rows = [
         (1, " é\tb\x0bc  é b c\n"), (1, " é\tb\x0bc  é b c\n"), (2, "  keep\n\né b\r\nc\nme\xa0too "), (3, "é b c"),
@@ -102,9 +132,11 @@ def test_an_empty_table_and_an_empty_window(table):
     assert remove_repeated_passages(table(DOCS)).collect() == []
     with pytest.raises(InputError):
         remove_repeated_passages(table(DOCS), 0)
+    with pytest.raises(InputError):
+        remove_repeated_passages(table(DOCS), n_rounds=0)
 
 
-def test_texts_are_shuffled_once_for_all_three_passes(spark, sample_dir):
+def test_texts_are_shuffled_once_for_all_four_passes(spark, sample_dir):
     cut = remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     cut.collect()
-    assert cut._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 3
