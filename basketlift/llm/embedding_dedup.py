@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlift.errors import InputError
@@ -22,6 +22,8 @@ from basketlift.llm.tiles import tiled, whole_tiles
 BUCKET = ("dimensions", "table", "code")
 TYPICAL_BUCKET_ROWS = 256
 PART_ROWS = 2048
+# A code is stored as an int. Buckets begin to grow only beyond half a trillion distinct vectors.
+MAX_BITS = 31
 
 
 def embedding_groups(
@@ -35,8 +37,9 @@ def embedding_groups(
     for a pair right at the threshold to meet with probability `recall`, at any corpus size; closer pairs are
     missed far less often. Every link is verified in double precision, so none is false.
 
-    Each table shuffles a copy of the vectors, so the tables are searched `tables_per_pass` at a time, and a pass
-    frees its disk before the next begins. More tables per pass take fewer jobs and give the same result.
+    A vector's codes are computed once. Each table shuffles a copy of the vectors, so the tables are searched
+    `tables_per_pass` at a time, and a pass frees its disk before the next begins. More tables per pass take fewer
+    jobs and give the same result.
 
     Identical vectors, repeated rows included, are always linked, and are compared with others only once. A vector
     that is null, empty, zero or has a null or non-finite component links with nothing, nor do vectors of different
@@ -54,14 +57,15 @@ def embedding_groups(
     usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")))
     named = rows.where(usable).withColumn("fingerprint", fingerprint)
-    distinct = store_and_release(
-        named.groupBy("fingerprint", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    )
+    n_vectors = named.select("fingerprint").distinct().count()
+    tables = SignTables.reaching(recall, threshold, n_vectors, seed)
+    once = named.groupBy("fingerprint", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = store_and_release(_with_codes(once, tables))
 
-    tables = SignTables.reaching(recall, threshold, distinct.count(), seed)
     numbers, vectors = range(tables.n_tables), distinct.drop("fingerprint")
+    search = partial(_search, vectors, threshold, _part_rows(rows.sparkSession, n_vectors * tables_per_pass))
     passes = (numbers[first : first + tables_per_pass] for first in numbers[::tables_per_pass])
-    summaries = union_all(store_and_release(_search(vectors, tables, chosen, threshold)) for chosen in passes)
+    summaries = union_all(store_and_release(search(chosen)) for chosen in passes)
 
     members = named.join(distinct, "fingerprint").select("vec_id", "node", "copies")
     loners = rows.where(~usable).select("vec_id", F.col("vec_id").alias("node"), F.lit(1).alias("copies"))
@@ -80,7 +84,7 @@ class SignTables:
     @classmethod
     def reaching(cls, recall: float, cosine: float, n_vectors: int, seed: int) -> SignTables:
         """Enough bits to keep typical buckets small, and enough tables for the recall at that cosine."""
-        n_bits = max(8, math.ceil(math.log2(max(n_vectors, 1) / TYPICAL_BUCKET_ROWS)))
+        n_bits = min(max(8, math.ceil(math.log2(max(n_vectors, 1) / TYPICAL_BUCKET_ROWS))), MAX_BITS)
         meets_in_one = (1 - math.acos(cosine) / math.pi) ** n_bits
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-meets_in_one)), n_bits, seed)
 
@@ -96,37 +100,51 @@ class SignTables:
         sides = np.rint(_scaled(vectors) * 2**20) @ planes[:, own] >= 0
         return sides.reshape(len(vectors), len(chosen), self.n_bits) @ (1 << np.arange(self.n_bits))
 
-    def codes_of_column(self, embeddings: pa.Array, chosen: range) -> pa.Array:
-        """The codes of vectors of any lengths."""
+    def codes_of_column(self, embeddings: pa.Array) -> pa.Array:
+        """The codes of vectors of any lengths. They are projected in blocks, to bound the memory."""
         values, lengths = from_lists(embeddings)
-        codes = np.empty((len(lengths), len(chosen)), np.int64)
+        codes = np.empty((len(lengths), self.n_tables), np.int32)
         for length in np.unique(lengths):
             vectors = values[np.repeat(lengths == length, lengths)].reshape(-1, length)
-            codes[lengths == length] = self.codes(vectors, chosen)
-        return to_lists(codes.ravel(), np.full(len(lengths), len(chosen)))
+            blocks = (vectors[start : start + PART_ROWS] for start in range(0, len(vectors), PART_ROWS))
+            codes[lengths == length] = np.vstack([self.codes(block) for block in blocks])
+        return to_lists(codes.ravel(), np.full(len(lengths), self.n_tables))
 
 
-def _search(vectors: DataFrame, tables: SignTables, chosen: range, threshold: float) -> DataFrame:
-    """Summaries of the links between the vectors that first meet in one of the `chosen` tables."""
+def _with_codes(vectors: DataFrame, tables: SignTables) -> DataFrame:
+    """Add each vector's `dimensions` and its `codes` in all tables."""
 
     def codes(embeddings: pa.Array) -> pa.Array:
-        return tables.codes_of_column(embeddings, chosen)
+        return tables.codes_of_column(embeddings)
+
+    added = {"dimensions": F.size("embedding"), "codes": F.arrow_udf(codes, "array<int>")("embedding")}
+    return vectors.withColumns(added)
+
+
+def _part_rows(spark: SparkSession, n_entries: int) -> int:
+    """The size of a large bucket's parts: a task's fair share of a pass, within what fits in a task's memory."""
+    share = n_entries // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(share, TYPICAL_BUCKET_ROWS), PART_ROWS)
+
+
+def _search(vectors: DataFrame, threshold: float, part_rows: int, chosen: range) -> DataFrame:
+    """Summaries of the links between the vectors that first meet in one of the `chosen` tables."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return summarise_links(
-            _links_in_tile(tiles.slice(start, size), tables, threshold)
+            _links_in_tile(tiles.slice(start, size), threshold)
             for tiles, sizes in whole_tiles(batches, BUCKET)
             for start, size in zip(offsets(sizes), sizes)
             if size > 1
         )
 
-    places = F.posexplode(F.arrow_udf(codes, "array<long>")("embedding")).alias("table", "code")
-    bucket = {"dimensions": F.size("embedding"), "table": F.col("table") + chosen.start}
-    entries = vectors.select("*", places).withColumns(bucket)
-    return tiled(entries, BUCKET, ["node"], PART_ROWS).mapInArrow(verify, SUMMARY_SCHEMA)
+    in_tables = vectors.withColumn("table", F.explode(F.lit(list(chosen))))
+    own = {"code": F.get("codes", "table"), "earlier_codes": F.slice("codes", 1, "table")}
+    entries = in_tables.withColumns(own).drop("codes")
+    return tiled(entries, BUCKET, ["node"], part_rows).mapInArrow(verify, SUMMARY_SCHEMA)
 
 
-def _links_in_tile(tile: pa.RecordBatch, tables: SignTables, threshold: float) -> Links:
+def _links_in_tile(tile: pa.RecordBatch, threshold: float) -> Links:
     """The close pairs of a tile that met in no earlier table, so that each pair is reported exactly once."""
     vectors = from_lists(tile["embedding"])[0].reshape(len(tile), -1)
     nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
@@ -134,7 +152,8 @@ def _links_in_tile(tile: pa.RecordBatch, tables: SignTables, threshold: float) -
     low, high = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
 
     is_new = nodes[low, None] < nodes[high] if low_part == high_part else np.ones((len(low), len(high)), bool)
-    for earlier in tables.codes(vectors, range(table)).T.astype(np.min_scalar_type(2**tables.n_bits - 1)):
+    codes = from_lists(tile["earlier_codes"])[0].reshape(len(tile), table)
+    for earlier in codes.T.astype(np.min_scalar_type(codes.max(initial=0))):
         is_new &= earlier[low, None] != earlier[high]
     rows, columns = is_new.any(axis=1), is_new.any(axis=0)
     low, high, is_new = low[rows], high[columns], is_new[rows][:, columns]

@@ -58,6 +58,11 @@ def test_a_table_has_the_same_codes_in_whichever_pass_it_is_searched():
     assert np.array_equal(np.hstack(in_passes), tables.codes(vectors))
 
 
+def test_no_part_of_a_bucket_is_much_larger_than_a_fair_share(spark, spark_settings):
+    with spark_settings({"spark.sql.shuffle.partitions": 100}):
+        assert [embedding_dedup._part_rows(spark, n) for n in (0, 100_000, 10**9)] == [256, 1000, 2048]
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(1, [1e300, 2e300]), (2, [1e-300, 2e-300]), (2, [1e-300, 2e-300]), (3, [1.0, 2.0, 0.0]), (4, [-1.0, -2.0])]
