@@ -26,6 +26,8 @@ from basketlift.llm.words import SECOND_SEQUENCE_BASE, SEQUENCE_BASE
 PAIRINGS_PER_ROUND = 3
 # A pairing merges a quarter of all neighbours, so a round makes symbols this many times as long.
 GROWTH_PER_ROUND = (4 / 3) ** PAIRINGS_PER_ROUND
+# The arrays for the anchors of this many windows stay in the processor's cache.
+WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,19 @@ class Step:
 
 
 def anchors(words: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit anchor for each window of `width` word hashes. Equal windows get equal anchors.
+    """A 64-bit anchor for each window of `width` word hashes, by ascending start. Equal windows get equal anchors.
 
     The anchor names the first interior symbols that cover more than a third of the window, at the highest level
     where the interior is still that long. That is long enough to be rare, and neighbouring windows mostly share it.
     """
+    found = np.empty(len(window_starts), np.uint64)
+    for first in range(0, len(found), WINDOWS_AT_ONCE):
+        starts = window_starts[first : first + WINDOWS_AT_ONCE]
+        found[first : first + len(starts)] = _anchors(words[starts[0] : starts[-1] + width], starts - starts[0], width)
+    return found
+
+
+def _anchors(words: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarray:
     cover = width // 3 + 1
     found = np.empty(len(window_starts), np.uint64)
     level = Level(words, np.arange(len(words) + 1))

@@ -106,7 +106,9 @@ class _Search:
         return self.windows.ask(docs["bundle"][0].as_py(), memo, highs, lows, parse.ids[rows[is_open]])
 
     def cut_repeats(self, docs: pa.Table, compared: pa.Table) -> pa.Table:
-        words, starts, rows = self._windows(docs := _in_order(docs))
+        words = _WordBytes.of((docs := _in_order(docs))["text"])
+        n_windows = np.maximum(words.lengths - self.window + 1, 0)
+        starts, rows = ranges(offsets(words.lengths)[:-1], n_windows), owners(n_windows)
         memo, found_earlier = self.windows.read(compared)
         repeated, is_open = self._verified_and_open(starts, **memo)
         repeated[is_open] = found_earlier
@@ -114,7 +116,7 @@ class _Search:
         text_start = offsets(words.lengths)[span_rows]
         spans = to_structs(start=span_starts - text_start, end=span_ends - text_start)
         results = {
-            "text": _without_spans(contiguous(docs["text"]), span_rows, span_starts, span_ends),
+            "text": words.without(span_rows, span_starts, span_ends),
             "n_words": words.lengths,
             "n_removed": np.bincount(span_rows, span_ends - span_starts, len(docs)).astype(np.int64),
             "removed_spans": to_lists(spans, np.bincount(span_rows, minlength=len(docs))),
@@ -170,22 +172,33 @@ def _merge_windows(rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np
     return rows[heads], starts[heads], starts[heads + lengths - 1] + width
 
 
-def _without_spans(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Cut spans of words, numbered through all texts, out of the texts."""
-    if not len(rows):
-        return texts
-    filled = texts.fill_null("")
-    bounds = offsets(pc.binary_length(filled).to_numpy())
-    data = np.frombuffer(b"".join(filled.cast(pa.large_binary()).to_pylist()), np.uint8)
-
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    may_start = np.append(True, is_space)
-    may_start[bounds] = True
-    word_starts = np.append(np.flatnonzero(may_start[:-1] & ~is_space), len(data))
-    cut_from, cut_to = word_starts[starts], np.minimum(word_starts[ends], bounds[rows + 1])
-
-    pieces = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(data))
-    kept = data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
-    sizes = np.diff(bounds) - np.bincount(rows, cut_to - cut_from, len(texts)).astype(np.int64)
-    cut = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets(sizes)), pa.py_buffer(kept))
-    return pc.if_else(texts.is_null(), None, cut.cast(texts.type))
+@dataclass(frozen=True)
+class _WordBytes:
+    """Texts as one array of `data`, with the byte at which each text and each word starts, and each text's words."""
+
+    texts: pa.Array
+    data: np.ndarray
+    text_starts: np.ndarray
+    word_starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray) -> _WordBytes:
+        filled = texts.fill_null("")
+        text_starts = offsets(pc.binary_length(filled).to_numpy())
+        data = np.frombuffer(b"".join(filled.cast(pa.large_binary()).to_pylist()), np.uint8)
+        is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        may_start = np.append(True, is_space)
+        may_start[text_starts] = True
+        word_starts = np.append(np.flatnonzero(may_start[:-1] & ~is_space), len(data))
+        lengths = np.diff(np.searchsorted(word_starts, text_starts))
+        return cls(contiguous(texts), data, text_starts, word_starts, lengths)
+
+    def without(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts without some spans of words, which are numbered through all texts."""
+        cut_from, cut_to = self.word_starts[starts], np.minimum(self.word_starts[ends], self.text_starts[rows + 1])
+        pieces = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(self.data))
+        kept = self.data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
+        sizes = np.diff(self.text_starts) - np.bincount(rows, cut_to - cut_from, len(self.texts)).astype(np.int64)
+        cut = pa.LargeStringArray.from_buffers(len(self.texts), pa.py_buffer(offsets(sizes)), pa.py_buffer(kept))
+        return pc.if_else(self.texts.is_null(), None, cut.cast(self.texts.type))
