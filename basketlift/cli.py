@@ -224,6 +224,11 @@ def refresh_audience(spark: SparkSession, settings: Settings, input_dir, output_
     audiences.refresh_audience(spark, input_dir, output_dir, cutoff, settings, share)
 
 
+def report_drift(spark: SparkSession, settings: Settings, input_dir, feature_dir, report_dir, cutoff) -> None:
+    """Compare the test clients' features as of a later date with the stored training rows, to tell when to refit."""
+    audiences.report_drift(spark, input_dir, feature_dir, report_dir, cutoff, settings)
+
+
 def roll_back(spark: SparkSession, settings: Settings, result) -> None:
     """Put back the result that the last run replaced."""
     staging.roll_back(spark, result)
@@ -282,7 +287,7 @@ COMMANDS = (
     profile, audit, report_experiment, design_experiment,
     build_features, store_client_tables, assemble_features, report_features, split_features, backfill, merge_late,
     train, train_wide, challenge, learn_rules, validate_model, explain_model, score, report_ranking,
-    audience, launch_audience, refresh_audience, roll_back,
+    audience, launch_audience, refresh_audience, report_drift, roll_back,
     stream_csv, stream_features, stream_totals, stream_scores, monitor_missing, monitor_experiment,
 )
 

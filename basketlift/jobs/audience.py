@@ -11,23 +11,25 @@ from pyspark.sql import functions as F
 
 from basketlift.campaign import Campaign
 from basketlift.errors import InputError
-from basketlift.jobs.features import build_feature_store
+from basketlift.jobs.features import build_feature_store, read_features
 from basketlift.jobs.modelling import MODELS
 from basketlift.jobs.targeting import CONTACT_LIST
 from basketlift.models.saved import AnyUpliftModel, load_model
 from basketlift.models.uplift import UpliftModel
-from basketlift.operators.feature_store import TEST, attach_features, fill_gaps, split_rows
+from basketlift.operators.drift import drift_report
+from basketlift.operators.feature_store import TEST, TRAIN, attach_features, fill_gaps, model_inputs, split_rows
 from basketlift.operators.uplift_metrics import STANDARD_SHARE, ranked_audience
 from basketlift.session import concurrently
 from basketlift.settings import DEFAULT_SETTINGS, Settings
 from basketlift.sources.files import child, exists
 from basketlift.sources.scratch import materialize_columnar
-from basketlift.sources.sinks import write_together
+from basketlift.sources.sinks import write_report, write_together
 from basketlift.sources.staging import published
 from basketlift.sources.tables import RawTables
 
 RANKING = "audience_ranking"
 CHANGES = "audience_changes"
+DRIFT = "feature_drift"
 
 
 class Refresh(NamedTuple):
@@ -73,6 +75,25 @@ def refresh_audience(
     return Refresh(features, comparison)
 
 
+def report_drift(
+    spark: SparkSession,
+    input_dir: str,
+    feature_dir: str,
+    report_dir: str,
+    cutoff: datetime,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Tell whether models fitted on a stored feature table still suit the test clients as of a new cutoff.
+
+    Writes and returns `feature_drift`, the `drift_report` of every model input against the train split, with the
+    features that moved most first. The new features are those that `refresh_audience` would score.
+    """
+    train = split_rows(read_features(spark, feature_dir, settings=settings), TRAIN)
+    current = materialize_columnar(_features_as_of(spark, input_dir, replace(settings, cutoff=cutoff)))
+    report = drift_report(train, current, model_inputs(train))
+    return write_report(report, child(report_dir, DRIFT), [F.desc("psi"), "feature"])
+
+
 def _features_as_of(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:
     raw = RawTables(spark, input_dir, settings)
     lines = raw.purchases_until(settings.cutoff)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlift.campaign import Campaign
 from basketlift.functions.frames import numeric_columns
-from basketlift.jobs.audience import launch_audience, refresh_audience
+from basketlift.jobs.audience import launch_audience, refresh_audience, report_drift
 from basketlift.jobs.challenger import challenge_baseline
 from basketlift.jobs.end_to_end import raw_to_submission
 from basketlift.jobs.features import build_feature_store, read_features, write_splits
@@ -140,6 +140,13 @@ def audience_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_features(features.select("client_id", *shown), comparison.drop("old_rank"))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the test clients, a week into the campaign, has moved from the training rows."""
+    campaign, folder = Campaign(spark, data_dir), new_folder(spark, "drift")
+    build_feature_store(campaign, folder)
+    return report_drift(spark, data_dir, folder, folder, campaign.cutoff + timedelta(weeks=1))
+
+
 def boosted_challenger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let boosted trees challenge the logistic models on held-out clients, and score everyone with both."""
     folder = new_folder(spark, "challenge")

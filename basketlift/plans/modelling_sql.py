@@ -91,3 +91,39 @@ FROM ({FEATURE_STORE}) AS store LEFT JOIN ({FAVOURITE_CATEGORIES}) USING (client
 STORE_A_WEEK_LATER = FEATURE_STORE.replace(HISTORY, HISTORY_WITH_LATE_LINES).replace(
     CUTOFF, f"SELECT ({CUTOFF}) + INTERVAL 7 DAY AS cutoff"
 )
+
+FEATURE_DRIFT = f"""
+WITH clients AS MATERIALIZED (
+    FROM ({FEATURE_STORE}) WHERE dataset_split = 'train'
+    UNION ALL BY NAME
+    FROM ({STORE_A_WEEK_LATER}) WHERE dataset_split = 'test'
+), counts AS (
+    SELECT feature, round_even(value * 1e6, 0) AS millionths,
+        count(*) FILTER (dataset_split = 'train') AS olds, count(*) FILTER (dataset_split = 'test') AS news
+    FROM ({stacked("FROM clients", NUMERIC_INPUTS, ["dataset_split"])})
+    GROUP BY ALL
+), ranked AS (
+    SELECT *, sum(olds) OVER so_far AS olds_so_far, sum(olds) OVER overall AS all_olds,
+        sum(news) OVER so_far / sum(news) OVER overall AS new_share
+    FROM counts
+    WINDOW overall AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY millionths)
+), bins AS (
+    SELECT feature, sum(olds) AS n_old, sum(news) AS n_new, max(abs(olds_so_far / all_olds - new_share)) AS gap,
+        sum(news) FILTER (olds = 0 AND olds_so_far IN (0, all_olds)) AS novel
+    FROM ranked
+    GROUP BY feature, least(10 * (2 * olds_so_far - olds) // (2 * all_olds), 9)
+    UNION ALL
+    SELECT 'gender', count(*) FILTER (dataset_split = 'train') AS n_old, count(*) - n_old AS n_new, NULL,
+        if(n_old = 0, n_new, 0)
+    FROM clients
+    GROUP BY gender
+), shares AS (
+    SELECT *, (n_old + 0.5) / sum(n_old + 0.5) OVER overall AS p, (n_new + 0.5) / sum(n_new + 0.5) OVER overall AS q
+    FROM bins
+    WINDOW overall AS (PARTITION BY feature)
+)
+SELECT feature, sum(n_old)::BIGINT AS n_old, sum(n_new)::BIGINT AS n_new, sum((q - p) * ln(q / p)) AS psi,
+    max(gap) AS max_gap, coalesce(sum(novel), 0) / sum(n_new) AS novel_share,
+    CASE WHEN psi >= 0.25 THEN 'refit' WHEN psi >= 0.1 THEN 'watch' ELSE 'stable' END AS verdict
+FROM shares
+GROUP BY feature"""
