@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from basketlift.functions.columns import column, or_zero, quoted
 from basketlift.functions.frames import numeric_columns, small_table, stack, union_all
+from basketlift.functions.workload import estimate_workload
+from basketlift.session import concurrently
 
 
 def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,19 +23,16 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
         names = [quoted(column_name) for column_name in table.columns]
         nulls_in_row = F.expr(" + ".join(f"int({column_name} IS NULL)" for column_name in names))
         copies = F.col("_copies")
-        return (
-            table.groupBy(*names)
-            .agg(F.count("*").alias("_copies"))
-            .agg(
-                F.lit(name).alias("table_name"),
-                or_zero(F.sum(copies)).alias("n_rows"),
-                F.lit(len(names)).alias("n_cols"),
-                or_zero(F.sum(copies - 1)).alias("duplicates"),
-                or_zero(F.sum(copies * nulls_in_row)).alias("missing_total"),
-            )
+        return _distinct_rows(table).agg(
+            F.lit(name).alias("table_name"),
+            or_zero(F.sum(copies)).alias("n_rows"),
+            F.lit(len(names)).alias("n_cols"),
+            or_zero(F.sum(copies - 1)).alias("duplicates"),
+            or_zero(F.sum(copies * nulls_in_row)).alias("missing_total"),
         )
 
-    return union_all(overview(name, table) for name, table in tables.items())
+    spark = next(iter(tables.values())).sparkSession
+    return union_all(concurrently(spark, [partial(overview, name, table) for name, table in tables.items()]))
 
 
 def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,6 +120,22 @@ def first_rows(table: DataFrame, order: Sequence[Column | str], names: Sequence[
     return numbered.select((F.col("pos") + 1).alias("position"), "col.row.*")
 
 
+def _distinct_rows(table: DataFrame) -> DataFrame:
+    """Each distinct row with its number of `_copies`. A hash chooses a row's task, where rows are compared whole.
+
+    Rows with very many copies would crowd their task, so they are counted where they are read.
+    """
+    cells, copies = list(map(column, table.columns)), F.count("*").alias("_copies")
+    # The hash skips nulls, so their places are added to it.
+    hashed = table.withColumn("_hash", F.xxhash64(*cells, *map(F.isnull, cells)))
+    workload = estimate_workload(hashed, "_hash")
+    if workload is None:
+        return table.groupBy(*cells).agg(copies)
+    is_crowded = F.col("_hash").isin(workload.crowded)
+    shares = [hashed.where(~is_crowded).repartition(workload.n_tasks, "_hash"), hashed.where(is_crowded)]
+    return union_all(rows.groupBy("_hash", *cells).agg(copies).drop("_hash") for rows in shares)
+
+
 def _by_type(table: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
     """The named columns by SQL type name. Stacked type by type, values are compared without any conversion."""
     types, groups = dict(table.dtypes), defaultdict(list)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.errors import EmptyHistoryError, InputError
 from basketlift.functions.columns import or_zero
 from basketlift.functions.dates import wall_clock, whole_days
+from basketlift.functions.workload import Workload
 from basketlift.sources.schemas import PRODUCTS
 
 PRODUCT_ATTRIBUTES = ("level_1", "is_own_trademark", "is_alcohol")
+LOT_COLUMN = "_lot"
 
 
 def before_cutoff(purchases: DataFrame, cutoff: datetime) -> DataFrame:
@@ -25,6 +27,16 @@ def client_history(purchases: DataFrame, cutoff: datetime) -> DataFrame:
     return before_cutoff(purchases, cutoff).where(F.isnotnull("client_id"))
 
 
+def dealt_by_client(lines: DataFrame, workload: Workload, member: Column) -> DataFrame:
+    """Bring each client's lines into one task, except that crowded cards are spread over all tasks by `member`.
+
+    Lines that stay together share a `LOT_COLUMN`, and an aggregation with that among its keys needs no shuffle.
+    """
+    client = F.col("client_id")
+    lot = F.xxhash64(client, F.when(client.isin(workload.crowded), member))
+    return lines.withColumn(LOT_COLUMN, lot).repartition(workload.n_tasks, LOT_COLUMN)
+
+
 def require_history(purchases: DataFrame, cutoff: datetime) -> None:
     """Raise `EmptyHistoryError` unless some client bought before the cutoff. Stops reading at the first such line."""
     if client_history(purchases, cutoff).select("client_id").first() is None:

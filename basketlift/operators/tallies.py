@@ -7,6 +7,9 @@ spread over every task by its members, and reaches the second shuffle as one par
 Each kind of member is tallied from its own scan of just the columns it needs. Grouping sets would scan once, but
 carry every figure for every kind through the shuffle, which is slower.
 
+Days, receipts and stores repeat from line to line, and shrink where they are read. Products hardly do, so in a large
+log their lines are first dealt out by client. Tasks then stay small, and most clients are complete within one.
+
 Tallies of separate batches can be merged, so they are also the state of the incremental jobs.
 """
 
@@ -22,7 +25,14 @@ from pyspark.sql import functions as F
 from basketlift.functions.columns import or_zero
 from basketlift.functions.dates import within_days
 from basketlift.functions.frames import require_columns, union_all
-from basketlift.operators.purchase_lines import client_history, with_line_columns, with_product_attributes
+from basketlift.functions.workload import estimate_workload
+from basketlift.operators.purchase_lines import (
+    LOT_COLUMN,
+    client_history,
+    dealt_by_client,
+    with_line_columns,
+    with_product_attributes,
+)
 from basketlift.sources.schemas import PURCHASES
 
 # Each total and the line column that it sums.
@@ -77,6 +87,13 @@ def tally_lines(purchases: DataFrame, cutoff: datetime, windows: Sequence[int],
     def per(member: str) -> GroupedData:
         return lines.where(F.isnotnull(member)).groupBy("client_id", F.col(member).alias("member"))
 
+    def per_product() -> GroupedData:
+        workload = estimate_workload(lines, "client_id")
+        if workload is None:
+            return per("product_id")
+        dealt = dealt_by_client(lines.where(F.isnotnull("product_id")), workload, F.col("product_id"))
+        return dealt.groupBy(LOT_COLUMN, "client_id", F.col("product_id").alias("member"))
+
     return Tallies(
         days=lines.groupBy("client_id", (F.col("date_only") if by_day else F.lit(None)).alias("member")).agg(
             line_count,
@@ -86,7 +103,7 @@ def tally_lines(purchases: DataFrame, cutoff: datetime, windows: Sequence[int],
         ),
         receipts=per("transaction_id").agg(last_purchase),
         stores=per("store_id").agg(line_count),
-        products=per("product_id").agg(line_count, last_purchase),
+        products=per_product().agg(line_count, last_purchase).drop(LOT_COLUMN),
     )
 
 

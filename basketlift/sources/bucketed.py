@@ -43,7 +43,7 @@ class BucketedTable(VersionedTable):
         order: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, folder, merge, keep_versions)
-        self.key, self.n_buckets, self._order = key, n_buckets, [*order, key]
+        self.key, self.n_buckets, self._order = key, n_buckets, list(order)
 
     @contextmanager
     def picking(self, keys: DataFrame) -> Iterator[Picked]:
@@ -68,6 +68,7 @@ class BucketedTable(VersionedTable):
     def _write(self, rows: DataFrame, path: str) -> None:
         # Rebalancing gives a usual bucket one file, and spreads that of a very frequent key over several tasks.
         dealt = rows.withColumn(BUCKET_COLUMN, self._bucket(self.key)).hint("rebalance", BUCKET_COLUMN)
+        # Keys are picked by a join, which skips nothing within a file, so they are not worth the costly sort.
         ordered = dealt.sortWithinPartitions(BUCKET_COLUMN, *map(column, self._order))
         writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(BUCKET_COLUMN).parquet(path)
