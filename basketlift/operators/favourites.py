@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlift.functions.frames import require_columns, union_all
+from basketlift.functions.workload import estimate_workload
 from basketlift.operators.purchase_lines import client_history
 
 FAVOURITES = ("top_store", "top_product", "top_brand")
@@ -16,17 +17,40 @@ FAVOURITES = ("top_store", "top_product", "top_brand")
 def favourites(purchases: DataFrame, products: DataFrame, cutoff: datetime) -> DataFrame:
     """Each client's store, product and brand with the most history lines, the smallest on a tie; null without any.
 
-    Lines are counted per client and value first, so a house card is spread over all tasks by what it buys, and the
-    catalogue is joined to these counts rather than to the lines.
+    Lines are counted per client and value first, and the catalogue is joined to these counts rather than to the lines.
+    Products hardly repeat, so a large log is dealt out by client, and a client's product and brand are then settled
+    within one task. A house card is instead counted where it is read, and spread over all tasks by what it buys.
     """
     require_columns(products, ["product_id", "brand_id"], "the products table")
     history = client_history(purchases, cutoff)
-    stores, bought = (history.groupBy("client_id", name).count() for name in ("store_id", "product_id"))
-    brands = bought.join(products, "product_id").groupBy("client_id", "brand_id").agg(F.sum(bought["count"]))
-
-    def bids(name: str, counts: DataFrame) -> DataFrame:
-        known = counts.toDF("client_id", "value", "n_lines").where(F.isnotnull("value"))
-        return known.select("client_id", F.struct((-F.col("n_lines")).alias("order"), "value").alias(name))
-
-    stacked = union_all(map(bids, FAVOURITES, [stores, bought, brands]))
-    return stacked.groupBy("client_id").agg(*(F.min(name)["value"].alias(name) for name in FAVOURITES))
+    stores = history.where(F.isnotnull("store_id")).groupBy("client_id", "store_id").count()
+    bids = [stores.select("client_id", _bid("count", "store_id").alias("top_store"))]
+    bids += [_product_bids(lines, products) for lines in _shares(history.where(F.isnotnull("product_id")))]
+    return union_all(bids).groupBy("client_id").agg(*(F.min(name)["value"].alias(name) for name in FAVOURITES))
+
+
+def _shares(lines: DataFrame) -> list[DataFrame]:
+    """The lines of usual cards, dealt out by client, and those of crowded cards. A small log stays as it is."""
+    workload = estimate_workload(lines, "client_id")
+    if workload is None:
+        return [lines]
+    is_crowded = F.col("client_id").isin(workload.crowded)
+    return [lines.where(~is_crowded).repartition(workload.n_tasks, "client_id"), lines.where(is_crowded)]
+
+
+def _product_bids(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per client, the best bids for `top_product` and `top_brand`, both from one count of the lines."""
+    bought = lines.groupBy("client_id", "product_id").count()
+    per_brand = (
+        bought.join(products.select("product_id", "brand_id"), "product_id", "left")
+        .groupBy("client_id", "brand_id")
+        .agg(F.sum("count").alias("n_lines"), F.min(_bid("count", "product_id")).alias("top_product"))
+    )
+    return per_brand.groupBy("client_id").agg(
+        F.min("top_product").alias("top_product"), F.min(_bid("n_lines", "brand_id")).alias("top_brand")
+    )
+
+
+def _bid(n_lines: str, value: str) -> Column:
+    """A known value with its lines, arranged so that the smallest bid is the favourite."""
+    return F.when(F.isnotnull(value), F.struct((-F.col(n_lines)).alias("order"), F.col(value).alias("value")))

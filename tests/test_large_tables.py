@@ -1,12 +1,19 @@
 """Large tables are cut into tasks of a bounded size, and give the same results as small ones."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from basketlift import Settings
+from basketlift.functions import workload
+from basketlift.operators.favourites import favourites
 from basketlift.sources import schemas, sinks
 from basketlift.sources.tables import RawTables
 
+CUTOFF = datetime(2024, 4, 1)
+
 
 @pytest.fixture
 def lines(spark):
@@ -22,6 +29,26 @@ def lines(spark):
     return spark.range(4000, numPartitions=2).select(*columns)
 
 
+@pytest.fixture
+def products(spark):
+    attributes = ["string(nullif(id % 4, 0)) AS level_1", "int(id % 2) AS is_own_trademark", "0 AS is_alcohol"]
+    return spark.range(50).selectExpr("string(id) AS product_id", "string(nullif(id % 6, 0)) AS brand_id", *attributes)
+
+
+@pytest.fixture
+def shrink_tasks(monkeypatch):
+    """Makes a few thousand rows count as a large table from the call on."""
+    return lambda: monkeypatch.setattr(workload, "ROWS_PER_TASK", 200)
+
+
+def dealt_tasks(plan: str) -> list[int]:
+    return [int(number) for number in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def rows_of(table) -> list[tuple]:
+    return sorted(map(tuple, table.collect()))
+
+
 def test_a_large_partition_is_written_as_several_csv_files_that_read_back_whole(lines, spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "CELLS_PER_CSV_FILE", 1000 * len(lines.columns))
     broken = lines.withColumn("store_id", F.concat("store_id", F.lit("\nrear"))).coalesce(1)
@@ -29,3 +56,17 @@ def test_a_large_partition_is_written_as_several_csv_files_that_read_back_whole(
     assert len(list(tmp_path.glob("purchases.csv/*.csv"))) == 4
     found = RawTables(spark, str(tmp_path), Settings(multiline_csv=True)).purchases
     assert sorted(found.collect(), key=repr) == sorted(broken.collect(), key=repr)
+
+
+def test_favourites_of_a_large_log_take_one_dealing_and_equal_a_plain_count(lines, products, shrink_tasks, plan_of):
+    history = lines.where("client_id IS NOT NULL AND transaction_datetime < TIMESTAMP_NTZ '2024-04-01 00:00:00'")
+    bought = history.join(products, "product_id", "left").toPandas()
+    expected = [
+        (client, *(min(own[name].mode(), default=None) for name in ("store_id", "product_id", "brand_id")))
+        for client, own in bought.dropna(subset=["store_id", "product_id"], how="all").groupby("client_id")
+    ]
+    assert rows_of(favourites(lines, products, CUTOFF)) == expected
+    shrink_tasks()
+    found = favourites(lines, products, CUTOFF)
+    assert len(dealt_tasks(plan_of(found))) == 1
+    assert rows_of(found) == expected
