@@ -126,8 +126,9 @@ def _distinct_rows(table: DataFrame) -> DataFrame:
     Rows with very many copies would crowd their task, so they are counted where they are read.
     """
     cells, copies = list(map(column, table.columns)), F.count("*").alias("_copies")
-    # The hash skips nulls, so their places are added to it.
-    hashed = table.withColumn("_hash", F.xxhash64(*cells, *map(F.isnull, cells)))
+    # The hash refuses maps, and it skips nulls, so their places are added to it.
+    hashable = [column(name) for name, data_type in table.dtypes if "map<" not in data_type]
+    hashed = table.withColumn("_hash", F.xxhash64(*hashable, *map(F.isnull, cells)))
     workload = estimate_workload(hashed, "_hash")
     if workload is None:
         return table.groupBy(*cells).agg(copies)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketlift import Settings
 from basketlift.functions import workload
 from basketlift.operators.favourites import favourites
+from basketlift.operators.profiling import table_overview
 from basketlift.sources import schemas, sinks
 from basketlift.sources.tables import RawTables
 
@@ -58,6 +59,14 @@ def test_a_large_partition_is_written_as_several_csv_files_that_read_back_whole(
     assert sorted(found.collect(), key=repr) == sorted(broken.collect(), key=repr)
 
 
+def test_repeats_are_counted_exactly_in_tasks_that_follow_the_table(spark, shrink_tasks, plan_of):
+    shrink_tasks()
+    cells = ["if(id < 3000, NULL, id % 2500) AS a", "if(id % 2 = 0, 0D, -0D) AS b", "map('k', 1) AS c"]
+    overview = table_overview({"t": spark.range(8000, numPartitions=2).selectExpr(*cells)})
+    assert dealt_tasks(plan_of(overview))[0] >= 35
+    assert overview.collect() == [("t", 8000, 3, 8000 - 2501, 3000)]
+
+
 def test_favourites_of_a_large_log_take_one_dealing_and_equal_a_plain_count(lines, products, shrink_tasks, plan_of):
     history = lines.where("client_id IS NOT NULL AND transaction_datetime < TIMESTAMP_NTZ '2024-04-01 00:00:00'")
     bought = history.join(products, "product_id", "left").toPandas()
