@@ -4,12 +4,14 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from basketlift import Settings
 from basketlift.functions import workload
 from basketlift.operators.favourites import favourites
 from basketlift.operators.profiling import table_overview
+from basketlift.operators.purchase_state import PurchaseState
 from basketlift.sources import schemas, sinks
 from basketlift.sources.tables import RawTables
 
@@ -79,3 +81,14 @@ def test_favourites_of_a_large_log_take_one_dealing_and_equal_a_plain_count(line
     found = favourites(lines, products, CUTOFF)
     assert len(dealt_tasks(plan_of(found))) == 1
     assert rows_of(found) == expected
+
+
+def test_large_state_is_stored_without_a_sort_by_client(lines, spark, tmp_path, shrink_tasks, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: plans.append(plan_of(own._df)) or write(own, to))
+    shrink_tasks()
+    state = PurchaseState(spark, str(tmp_path), CUTOFF, [7])
+    state.add(state.tally(lines), 0)
+    (plan,) = plans
+    (sort,) = re.findall(r"Sort \[.*", plan)
+    assert "client_id" not in sort and len(dealt_tasks(plan)) == 1
