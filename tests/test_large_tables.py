@@ -11,6 +11,7 @@ from basketlift import Settings
 from basketlift.functions import workload
 from basketlift.operators.favourites import favourites
 from basketlift.operators.profiling import table_overview
+from basketlift.operators.purchase_features import LIFETIME_FEATURES, purchase_features
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.sources import schemas, sinks
 from basketlift.sources.tables import RawTables
@@ -83,6 +84,15 @@ def test_favourites_of_a_large_log_take_one_dealing_and_equal_a_plain_count(line
     assert rows_of(found) == expected
 
 
+def test_features_of_a_large_log_are_dealt_by_client_and_stay_the_same(lines, products, shrink_tasks, plan_of):
+    expected = rows_of(purchase_features(lines, products, CUTOFF, names=LIFETIME_FEATURES))
+    shrink_tasks()
+    assert workload.estimate_workload(lines.dropna(subset="client_id"), "client_id").crowded.count("house") == 1
+    found = purchase_features(lines, products, CUTOFF, names=LIFETIME_FEATURES)
+    assert len(dealt_tasks(plan_of(found))) == 1
+    assert rows_of(found) == expected
+
+
 def test_large_state_is_stored_without_a_sort_by_client(lines, spark, tmp_path, shrink_tasks, plan_of, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: plans.append(plan_of(own._df)) or write(own, to))
