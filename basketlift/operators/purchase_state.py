@@ -13,6 +13,7 @@ from basketlift.operators.purchase_features import with_derived_features
 from basketlift.operators.tallies import (
     TALLY_KEY,
     Tallies,
+    merge_each_kind,
     merge_tallies,
     summarise_clients,
     summarise_stacked,
@@ -72,7 +73,10 @@ class PurchaseState:
     def clients(self, products: DataFrame | None, only: Picked | None = None, as_of: Commit | None = None) -> DataFrame:
         """Every feature except the segment flags, for all clients or `only` some that the table has picked."""
         if only is None:
-            tallies = Tallies.from_stacked(self.table.read(as_of))
+            as_of = as_of or self.table.required_head()
+            tallies = Tallies.from_stacked(self.table.unmerged(commit=as_of))
+            if len(as_of.parts) > 1:
+                tallies = merge_each_kind(tallies)
             summary = summarise_clients(tallies, products, self.cutoff, self.windows)
         else:
             # If the ids are too many to broadcast, the join shuffles by client. Dealing the rows anew afterwards

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -33,6 +34,7 @@ from basketlift.operators.purchase_lines import (
     with_line_columns,
     with_product_attributes,
 )
+from basketlift.session import concurrently
 from basketlift.sources.schemas import PURCHASES
 
 # Each total and the line column that it sums.
@@ -112,6 +114,23 @@ def merge_tallies(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy(*TALLY_KEY).agg(*_combined_figures(stacked))
 
 
+def merge_each_kind(tallies: Tallies) -> Tallies:
+    """What `merge_tallies` gives, for the tallies of a whole log that is about to be summarised.
+
+    Few members recur from batch to batch, so a large table is dealt out by client instead of being merged where it
+    is read. Tasks then stay small, and hand on little more than a row per client.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        figures, workload = _combined_figures(rows), estimate_workload(rows, "client_id")
+        if workload is None:
+            return rows.groupBy("client_id", "member").agg(*figures)
+        dealt = dealt_by_client(rows, workload, F.col("member"))
+        return dealt.groupBy(LOT_COLUMN, "client_id", "member").agg(*figures).drop(LOT_COLUMN)
+
+    return Tallies(*concurrently(tallies.days.sparkSession, [partial(merged, rows) for rows in tallies]))
+
+
 def summarise_clients(
     tallies: Tallies, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
 ) -> DataFrame:

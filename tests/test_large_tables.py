@@ -102,3 +102,14 @@ def test_large_state_is_stored_without_a_sort_by_client(lines, spark, tmp_path,
     (plan,) = plans
     (sort,) = re.findall(r"Sort \[.*", plan)
     assert "client_id" not in sort and len(dealt_tasks(plan)) == 1
+
+
+def test_large_batches_are_merged_by_client_and_equal_one_log(lines, products, spark, tmp_path, shrink_tasks, plan_of):
+    expected = rows_of(purchase_features(lines, products, CUTOFF, names=LIFETIME_FEATURES))
+    state = PurchaseState(spark, str(tmp_path), CUTOFF, [7])
+    for version, batch in enumerate(["purchase_sum < 4", "purchase_sum >= 4"]):
+        state.add(state.tally(lines.where(batch)), version)
+    shrink_tasks()
+    found = state.clients(products).select("client_id", *LIFETIME_FEATURES)
+    assert len(dealt_tasks(plan_of(found))) == 4
+    assert rows_of(found) == expected
