@@ -16,6 +16,7 @@ from basketlift.operators.purchase_lines import catalogue_fingerprint
 from basketlift.operators.purchase_state import PurchaseState
 from basketlift.operators.running_quantiles import ValueCounts, weighted_values, write_differences
 from basketlift.operators.segments import SEGMENT_LEVEL, SEGMENTS, segment_measures, with_segment_flags
+from basketlift.operators.tallies import few_categories
 from basketlift.sources.bucketed import BucketedTable, Picked
 from basketlift.sources.files import child
 from basketlift.sources.versioned import Commit, newest_per_key
@@ -50,7 +51,7 @@ class LiveFeatures:
     ) -> None:
         self._spark, self._state, self._extra = campaign.spark, state, dict(extra or {})
         self._names, self._catalogue = campaign.settings.columns, campaign.catalogue
-        self._fingerprint = catalogue_fingerprint(self._catalogue)
+        self._fingerprint, self._categories = catalogue_fingerprint(self._catalogue), few_categories(self._catalogue)
         key, keep_versions = self._names.client_id, campaign.settings.keep_versions
         self._newest = newest_per_key(key, REFRESH_COLUMN)
         self._table = BucketedTable(self._spark, folder, self._newest, keep_versions, key, state.table.n_buckets)
@@ -85,7 +86,7 @@ class LiveFeatures:
     def _rows(self, only: Picked | None, as_of: Commit, version: int) -> DataFrame:
         names = [name for name in purchase_feature_names(self._state.windows) if name not in SEGMENTS]
         added = self._extra | {REFRESH_COLUMN: F.lit(version)}
-        clients = self._state.clients(self._catalogue, only, as_of).withColumns(added)
+        clients = self._state.clients(self._catalogue, only, as_of, self._categories).withColumns(added)
         return self._names.to_own(clients.select("client_id", *names, *added))
 
     def _conclude(self, state_version: int, changed: Picked | None, draft: Commit) -> dict:

@@ -70,17 +70,26 @@ class PurchaseState:
         days = Tallies.from_stacked(self.table.unmerged(after_version, as_of)).days
         return days.where(F.col("last_version") > after_version).select("client_id").distinct()
 
-    def clients(self, products: DataFrame | None, only: Picked | None = None, as_of: Commit | None = None) -> DataFrame:
-        """Every feature except the segment flags, for all clients or `only` some that the table has picked."""
+    def clients(
+        self,
+        products: DataFrame | None,
+        only: Picked | None = None,
+        as_of: Commit | None = None,
+        categories: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Every feature except the segment flags, for all clients or `only` some that the table has picked.
+
+        `categories`, the `few_categories` of the same products, save a shuffle and change no result.
+        """
         if only is None:
             as_of = as_of or self.table.required_head()
             tallies = Tallies.from_stacked(self.table.unmerged(commit=as_of))
             if len(as_of.parts) > 1:
                 tallies = merge_each_kind(tallies)
-            summary = summarise_clients(tallies, products, self.cutoff, self.windows)
+            summary = summarise_clients(tallies, products, self.cutoff, self.windows, categories)
         else:
             # If the ids are too many to broadcast, the join shuffles by client. Dealing the rows anew afterwards
             # leaves Spark free to split the heaviest card in the join, and spreads it again for the merge.
             picked = merge_tallies(self.table.unmerged_of(only, as_of).repartition(*TALLY_KEY))
-            summary = summarise_stacked(picked, products, self.cutoff, self.windows)
+            summary = summarise_stacked(picked, products, self.cutoff, self.windows, categories)
         return with_derived_features(summary, self.cutoff)

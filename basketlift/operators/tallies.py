@@ -49,6 +49,9 @@ TOTALS = {
 
 TALLY_KEY = ("kind", "client_id", "member")
 
+# Up to this many categories each get a sum in the client's row. More take a row each, and one more shuffle.
+MAX_CATEGORY_SUMS = 24
+
 
 class Tallies(NamedTuple):
     """Four tables keyed by `client_id` and `member`, each with only the figures that its features need."""
@@ -131,13 +134,26 @@ def merge_each_kind(tallies: Tallies) -> Tallies:
     return Tallies(*concurrently(tallies.days.sparkSession, [partial(merged, rows) for rows in tallies]))
 
 
+def few_categories(products: DataFrame | None) -> list[str] | None:
+    """All categories of a catalogue, for the summaries below; None if there are more than `MAX_CATEGORY_SUMS`."""
+    if products is None or "level_1" not in products.columns:
+        return []
+    found = products.select("level_1").dropna().distinct().take(MAX_CATEGORY_SUMS + 1)
+    return sorted(row.level_1 for row in found) if len(found) <= MAX_CATEGORY_SUMS else None
+
+
 def summarise_clients(
-    tallies: Tallies, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
+    tallies: Tallies,
+    products: DataFrame | None,
+    cutoff: datetime,
+    windows: Sequence[int],
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per client: sums, first and last purchase, distinct counts, and lines per product attribute.
 
     The four parts are already partitioned by client, so joining them shuffles nothing. Spark drops the join, and
-    the scan behind it, of any part whose columns are not selected later.
+    the scan behind it, of any part whose columns are not selected later. `categories`, the `few_categories` of the
+    same catalogue, save a shuffle and change no result.
     """
     active_days = F.count("member").alias("active_days")
     receipt_counts = {"transaction_cnt": F.count("*"), **_recent_counts("trx", cutoff, windows)}
@@ -145,14 +161,18 @@ def summarise_clients(
     for part in (
         tallies.receipts.groupBy("client_id").agg(*_named(receipt_counts)),
         tallies.stores.groupBy("client_id").agg(F.count("*").alias("unique_store_cnt")),
-        _product_summary(tallies.products, products, cutoff, windows),
+        _product_summary(tallies.products, products, cutoff, windows, categories),
     ):
         summary = summary.join(part.hint("merge"), "client_id", "left")
     return summary.fillna(0, [name for name in summary.columns if name != "top_category_lines"])
 
 
 def summarise_stacked(
-    stacked: DataFrame, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
+    stacked: DataFrame,
+    products: DataFrame | None,
+    cutoff: datetime,
+    windows: Sequence[int],
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """What `summarise_clients` gives, from one pass over stacked tallies instead of one per kind.
 
@@ -169,17 +189,19 @@ def summarise_stacked(
         **_recent_counts("unique_products", cutoff, windows, is_product),
         "own_trademark_lines": F.sum(or_zero(lines * F.col("is_own_trademark"))),
         "alcohol_lines": F.sum(or_zero(lines * F.col("is_alcohol"))),
-        "top_category_lines": F.sum(F.when(F.isnotnull("level_1"), lines)),
         "rows_cnt": F.sum(F.when(is_day, F.col("rows_cnt"))),
     }
     members = with_product_attributes(stacked.withColumn("product_id", F.col("member")), products)
     sums = _combined_figures(stacked.drop("rows_cnt"))
-    per_category = members.groupBy("client_id", "level_1").agg(*_named(counts), *sums)
-    return per_category.groupBy("client_id").agg(*_combined_figures(per_category.drop("level_1")))
+    return _with_top_category(members, [*_named(counts), *sums], lines, categories)
 
 
 def _product_summary(
-    bought: DataFrame, products: DataFrame | None, cutoff: datetime, windows: Sequence[int]
+    bought: DataFrame,
+    products: DataFrame | None,
+    cutoff: datetime,
+    windows: Sequence[int],
+    categories: Sequence[str] | None,
 ) -> DataFrame:
     """Per client: distinct products, lines with each flag, and lines in the top category, null if none is known."""
     bought = with_product_attributes(bought.withColumnRenamed("member", "product_id"), products)
@@ -189,15 +211,23 @@ def _product_summary(
         "own_trademark_lines": F.expr("sum(rows_cnt * is_own_trademark)"),
         "alcohol_lines": F.expr("sum(rows_cnt * is_alcohol)"),
     }
-    category_lines = F.sum(F.when(F.isnotnull("level_1"), F.col("rows_cnt"))).alias("category_lines")
     # Without a catalogue there is one null category, which is not worth a shuffle.
-    keys = ["client_id"] if products is None else ["client_id", "level_1"]
-    return (
-        bought.groupBy(*keys)
-        .agg(category_lines, *_named(counts))
-        .groupBy("client_id")
-        .agg(F.max("category_lines").alias("top_category_lines"), *(F.sum(name).alias(name) for name in counts))
-    )
+    return _with_top_category(bought, _named(counts), F.col("rows_cnt"), [] if products is None else categories)
+
+
+def _with_top_category(
+    members: DataFrame, figures: list[Column], lines: Column, categories: Sequence[str] | None
+) -> DataFrame:
+    """Per client: the `figures`, and as `top_category_lines` the most `lines` that it has in one known category."""
+    category = F.col("level_1")
+    if categories is None:
+        own_lines = F.sum(F.when(category.isNotNull(), lines)).alias("top_category_lines")
+        per_category = members.groupBy("client_id", category).agg(*figures, own_lines)
+        return per_category.groupBy("client_id").agg(*_combined_figures(per_category.drop("level_1")))
+    # A sum without nulls is much cheaper to keep up, and no tally has zero lines.
+    sums = [F.sum(F.when(category == name, or_zero(lines)).otherwise(0)) for name in categories]
+    most = F.array_max(F.array(F.lit(0).cast("long"), *sums))
+    return members.groupBy("client_id").agg(*figures, F.when(most > 0, most).alias("top_category_lines"))
 
 
 def _recent_counts(

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from basketlift import Settings
+from basketlift import Campaign, Settings
 from basketlift.functions import workload
+from basketlift.jobs.late_purchases import PurchaseFeatureTable
+from basketlift.operators import tallies
 from basketlift.operators.favourites import favourites
 from basketlift.operators.profiling import table_overview
 from basketlift.operators.purchase_features import LIFETIME_FEATURES, purchase_features
@@ -113,3 +115,22 @@ def test_large_batches_are_merged_by_client_and_equal_one_log(lines, products, s
     found = state.clients(products).select("client_id", *LIFETIME_FEATURES)
     assert len(dealt_tasks(plan_of(found))) == 4
     assert rows_of(found) == expected
+
+
+def shuffles_by_category(plan: str) -> int:
+    return len(re.findall(r"Exchange hashpartitioning\(.*level_1", plan))
+
+
+def test_stored_features_need_no_shuffle_by_category(lines, products, spark, tmp_path, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, to: plans.append(plan_of(own._df)) or write(own, to))
+    given = {"purchases": lines.where("purchase_sum < 7"), "products": products}
+    campaign = Campaign(spark, str(tmp_path), Settings(cutoff=CUTOFF, client_buckets=2), given)
+    stored = PurchaseFeatureTable(campaign, str(tmp_path))
+    stored.load_log()
+    stored.merge("the rest", lines.where("purchase_sum >= 7"))
+    assert [shuffles_by_category(plan) for plan in plans if "category_top1_share" in plan] == [0, 0]
+
+    monkeypatch.setattr(tallies, "MAX_CATEGORY_SUMS", 0)
+    expected = purchase_features(lines, products, CUTOFF, names=LIFETIME_FEATURES)
+    assert rows_of(stored.read().select("client_id", *LIFETIME_FEATURES)) == rows_of(expected)
