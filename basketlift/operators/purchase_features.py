@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlift.functions.columns import cents
 from basketlift.functions.dates import wall_clock, whole_days
 from basketlift.operators.segments import SEGMENTS, segment_thresholds, with_segment_flags
-from basketlift.operators.tallies import summarise_clients, tally_lines
+from basketlift.operators.tallies import few_categories, summarise_clients, tally_lines
 from basketlift.settings import DEFAULT_SETTINGS
 from basketlift.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def purchase_features(
     """`client_id` and the named features, by default all. Only the parts of the log that these need are read."""
     names = purchase_feature_names(windows) if names is None else names
     tallies = tally_lines(purchases, cutoff, windows, by_day=any(name in DAY_FEATURES for name in names))
-    summary = summarise_clients(tallies, products, cutoff, windows)
+    summary = summarise_clients(tallies, products, cutoff, windows, few_categories(products))
     return select_features(with_derived_features(summary, cutoff), names)
 
 

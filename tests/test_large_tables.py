@@ -134,3 +134,17 @@ def test_stored_features_need_no_shuffle_by_category(lines, products, spark, tmp
     monkeypatch.setattr(tallies, "MAX_CATEGORY_SUMS", 0)
     expected = purchase_features(lines, products, CUTOFF, names=LIFETIME_FEATURES)
     assert rows_of(stored.read().select("client_id", *LIFETIME_FEATURES)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("most_sums, n_shuffles", [(3, 0), (2, 1)])
+def test_few_categories_need_no_shuffle_of_their_own(lines, products, plan_of, monkeypatch, most_sums, n_shuffles):
+    monkeypatch.setattr(tallies, "MAX_CATEGORY_SUMS", most_sums)
+    history = lines.where("client_id IS NOT NULL AND transaction_datetime < TIMESTAMP_NTZ '2024-04-01 00:00:00'")
+    bought = history.join(products, "product_id", "left").toPandas()
+    expected = [
+        (client, max(own.value_counts()) / len(own) if own.count() else None)
+        for client, own in bought.groupby("client_id")["level_1"]
+    ]
+    found = purchase_features(lines, products, CUTOFF, names=["category_top1_share"])
+    assert shuffles_by_category(plan_of(found)) == n_shuffles
+    assert rows_of(found) == expected and None in dict(expected).values()
