@@ -108,7 +108,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
     found = [docs.limit(0).select(key, F.explode(F.array().cast(MATCHES)).alias("match"))]
     for shards in _broadcast_shards(benchmark, rule):
         searched = docs.select(key, _search_shards(readable("text"), shards).alias("matches"))
-        found.append(materialize_columnar(searched.select("row_key", F.explode("matches").alias("match"))))
+        # For a plain `explode`, Spark first drops the empty lists by a second copy of the search. That takes a second
+        # Python worker per task, which stays in the executor's pool and adds to the memory of every later job.
+        listed = searched.select("row_key", F.explode_outer("matches").alias("match"))
+        found.append(materialize_columnar(listed.where(F.col("match").isNotNull())))
         for shard in shards:
             shard.destroy()
     matches = union_all(found).groupBy("row_key").agg(F.sort_array(F.collect_set("match")).alias("matches"))

@@ -1,10 +1,15 @@
-"""Large shuffles are deleted as soon as their result is stored."""
+"""Large shuffles are deleted as soon as their result is stored, and memory is given back after each bundle."""
 
+import mmap
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Event
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from basketlift.llm import bundles
 
 
@@ -38,3 +43,24 @@ def test_overlapping_calls_leave_the_setting_as_it_was(spark, monkeypatch):
         first_began.wait()
         assert bundles.store_and_release(rows) == "true"
     assert spark.conf.get(bundles.SHUFFLE_CLEANUP) == "false"
+
+
+@pytest.mark.parametrize("with_answers", [False, True])
+def test_a_worker_gives_back_the_memory_of_a_finished_bundle(spark, spark_settings, with_answers):
+    survivors, schema = [], "before long, during long"
+
+    def resident_mb() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE >> 20
+
+    def work(*_) -> pa.Table:
+        # 128 MB each in NumPy and Arrow. The last array lives on, so the heap cannot simply shrink from its end.
+        before, arrays = resident_mb(), [(pa.repeat(1, 1 << 13), np.ones(1 << 13)) for _ in range(2048)]
+        survivors.append(arrays[-1])
+        return pa.table({"before": [before], "during": [resident_mb()]})
+
+    dealt = bundles.Bundles(spark.range(2).selectExpr("int(id) AS bundle"), 1)
+    answers = spark.range(2).selectExpr("int(id) AS bundle")
+    with spark_settings({"spark.sql.shuffle.partitions": 1}):
+        sizes = dealt.apply_with(answers, work, schema) if with_answers else dealt.apply(work, schema)
+        first, second = sizes.collect()
+    assert first.during - second.before > 200

@@ -112,6 +112,23 @@ def test_many_shards_share_a_scan_and_equal_a_full_alignment(table, monkeypatch,
     assert sorted(found.collect()) == [match for match in aligned if match[2] <= 4]
 
 
+@pytest.mark.parametrize("operator", [decontaminate, find_contamination])
+def test_a_scan_runs_the_search_once_and_stores_only_matches(table, monkeypatch, plan_of, operator):
+    scans = []
+
+    def store(result):
+        plan, stored = plan_of(result), materialize_columnar(result)
+        if "search(" in plan:
+            scans.append((plan.count("ArrowEvalPython"), stored.select("row_key.doc_id", "match.item_id").collect()))
+        return stored
+
+    monkeypatch.setattr(decontamination, "materialize_columnar", store)
+    item = "what is the capital of the made-up land"
+    docs = materialize_columnar(table(DOCS, (1, item), (2, "clean"), (3, None)))
+    operator(docs, table(ITEMS, (9, item)))
+    assert scans == [(1, [(1, 9)])]
+
+
 def test_short_items_match_whole_and_the_shortest_are_reported(table, caplog):
     benchmark = table(ITEMS, (1, "What is 17 times 23?"), (2, "the red fox"), (3, " 2 + 2 "), (4, " "))
     texts = {
